@@ -41,7 +41,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [f"{value:.6e}" if isinstance(value, float) and value % 1 else repr(value) for value in row]
+    return [f"{item:.6e}" if isinstance(item, float) and item % 1 else repr(item) for item in row]
 
 
 def _same_value(found, wanted) -> bool:

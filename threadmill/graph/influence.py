@@ -41,8 +41,9 @@ def user_influence_rank(
 
 
 def _reply_totals(edges: DataFrame) -> DataFrame:
-    ends = edges.select("source", "count", F.lit(0)).union(edges.select("target", F.lit(0), "count"))
-    totals = ends.toDF("node", "sent", "received").groupBy("node")
+    sent = edges.select("source", "count", F.lit(0))
+    received = edges.select("target", F.lit(0), "count")
+    totals = sent.union(received).toDF("node", "sent", "received").groupBy("node")
     return totals.agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.scratch import scratch_path
+
 _HASHED_FEATURES = 2**17
 
 
@@ -34,5 +36,8 @@ def with_probability(
     examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, examples):
         return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    predicted = estimator.fit(training).transform(scored)
+    # A saved model is rid of its training summary, which holds the session and cannot be shipped.
+    path = scratch_path(scored.sparkSession)
+    estimator.fit(training).save(path)
+    predicted = LogisticRegressionModel.load(path).transform(scored)
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))

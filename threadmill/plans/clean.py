@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.filesystem import FileSystem
 from threadmill.operators.cleaning import clean, note_present_fields, require_fields
 from threadmill.operators.parsing import (
     drop_parsed_text,
@@ -18,15 +16,12 @@ from threadmill.operators.parsing import (
     require_no_rejects,
 )
 from threadmill.schemas import RecordKind
-from threadmill.scratch import materialize
+from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import object_format, scan_lines, write_cleaned, write_rejects
-from threadmill.sources.layout import Themes, raw_paths, theme_list
-from threadmill.sources.positions import number_lines, scanned_theme
+from threadmill.sources.layout import Themes, theme_list
+from threadmill.sources.positions import number_lines
 from threadmill.sources.theme_files import write_file
 from threadmill.sources.tsv import write_tsv
-from threadmill.sources.zst import DamagedDumpError, DumpFile, is_size_row, read_zst
-
-Conversion = Callable[[DataFrame, RecordKind], DataFrame]
 
 
 def clean_to_jsonl(
@@ -43,7 +38,7 @@ def clean_to_jsonl(
     fail the job before anything is written. Returns the records with their raw line numbers.
     """
     themes = theme_list(themes)
-    parsed = read_dumps(spark, root, themes, kind, clean, strict)
+    parsed = parse_dumps(spark, root, themes, kind, clean, strict)
     write_cleaned(records_of(parsed), root, themes, kind, single_file)
     write_rejects(parsed, root, themes, kind)
     return records_of(parsed)
@@ -72,50 +67,20 @@ def extract_to_tsv(
     write_file(rejects_of(parsed), rejected, object_format(["line_no", "json_line"]), ["line_no"])
 
 
-def read_dumps(
+def parse_dumps(
     spark: SparkSession,
     root: str,
     themes: Themes,
     kind: RecordKind,
-    convert: Conversion,
+    convert: Callable[[DataFrame, RecordKind], DataFrame],
     strict: bool = False,
 ) -> DataFrame:
-    """Parse, ``convert`` and number every line of the themes' raw dumps, reading each once.
-
-    A theme's dump is ``<theme>_<kind>`` or, where only that exists, ``<theme>_<kind>.zst``.
-    """
+    """Every line of the themes' dumps with its outcome and its fields after ``convert``."""
 
     def parse(lines: DataFrame) -> DataFrame:
         return drop_parsed_text(convert(parse_records(lines, kind.field_names), kind))
 
-    plain, compressed = _find_dumps(FileSystem(spark, root), raw_paths(root, themes, kind), kind)
-    parts = []
-    if plain or not compressed:
-        parts.append(number_lines(parse(scan_lines(spark, plain, scanned_theme(spark, root)))))
-    if compressed:
-        parts.append(_require_undamaged(materialize(parse(read_zst(spark, compressed)))))
-    parsed = reduce(DataFrame.unionByName, parts)
+    parsed = read_dumps(spark, root, themes, kind, parse)
     if strict:
         require_no_rejects(parsed)
     return parsed.select("line_no", "theme", "outcome", "json_line", *kind.field_names)
-
-
-def _find_dumps(
-    files: FileSystem, paths: Mapping[str, str], kind: RecordKind
-) -> tuple[list[str], list[DumpFile]]:
-    plain, compressed = [], []
-    for theme, path in paths.items():
-        if files.exists(path):
-            plain.append(path)
-        elif files.exists(packed := f"{path}.zst"):
-            compressed.append(DumpFile(files.uri(packed), files.size(packed), theme, kind))
-        else:
-            raise FileNotFoundError(f"neither {path} nor {packed} exists")
-    return plain, compressed
-
-
-def _require_undamaged(decoded: DataFrame) -> DataFrame:
-    damaged = decoded.where(is_size_row() & F.col("content_bytes").isNull()).first()
-    if damaged:
-        raise DamagedDumpError(f"the compressed dump of {damaged.theme} is damaged")
-    return decoded.where(~is_size_row()).drop("content_bytes")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.operators.cleaning import clean
 from threadmill.operators.normalizing import normalize, normalize_cleaned
 from threadmill.operators.parsing import drop_parsed_text, parse_records, records_of, rejects_of
-from threadmill.plans.clean import read_dumps
+from threadmill.plans.clean import parse_dumps
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import object_format, read_cleaned, write_rejects
@@ -41,7 +41,7 @@ def load_raw(
     before anything is written.
     """
     themes = theme_list(themes)
-    parsed = read_dumps(spark, root, themes, kind, normalize, strict)
+    parsed = parse_dumps(spark, root, themes, kind, normalize, strict)
     write_rejects(parsed, root, themes, kind)
     table = RecordTable(spark, root, kind)
     table.load(records_of(parsed), load_id, themes)

@@ -32,7 +32,8 @@ def write_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return tsv.read_tsv(spark, path, comments.schema)
 
 
-WRITE_TSV_SQL = f"SELECT line_no, theme, {sql.tsv_values(COMMENTS)} FROM forum_comments"
+WRITE_TSV_SQL = f"""
+    SELECT line_no, nullif(theme, '') AS theme, {sql.tsv_values(COMMENTS)} FROM forum_comments"""
 
 
 def write_stamped_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from threadmill.sources.theme_files import Order, TextFormat, write_file
 
-# Spark's defaults would trim spaces and escape quotes with a backslash.
+# Spark's defaults would trim spaces, escape quotes with a backslash and lose a NUL beside a quote.
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -30,10 +30,6 @@ _ALWAYS_LARGE_BYTES = 2**29
 _BYTES_PER_TASK = 2**26
 
 
-class DamagedDumpError(ValueError):
-    """A compressed dump that a job needs cannot be decompressed to its end."""
-
-
 @dataclass(frozen=True)
 class DumpFile:
     """A downloaded file. ``theme`` and ``kind`` are ``None`` if its name is not a dump's."""

@@ -11,8 +11,8 @@ from tests.builders import all_texts, lines, tuples
 from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.analytics.profiles import field_type_profile, key_drift, key_profile
 from threadmill.operators.cleaning import MissingFieldsError, clean_lines, clean_strictly
-from threadmill.operators.normalizing import normalize
-from threadmill.operators.parsing import parse_records, records_of
+from threadmill.operators.normalizing import parse_and_normalize
+from threadmill.operators.parsing import parse_records
 from threadmill.plans.validate import faulty_lines
 
 OUTCOMES = {
@@ -56,10 +56,6 @@ VALUES = [
 ]
 
 
-def raw(spark, texts, kind):
-    return records_of(parse_records(lines(spark, texts), kind.field_names))
-
-
 def test_only_a_single_json_object_is_a_record(spark):
     parsed = parse_records(lines(spark, OUTCOMES), SUBMISSIONS.field_names)
     assert dict(tuples(parsed, "json_line", "outcome")) == OUTCOMES
@@ -107,17 +103,17 @@ def test_media_is_canonical_json(spark):
 def test_strict_cleaning_names_the_fields_that_never_occur(spark):
     always_null = json.dumps(dict.fromkeys(COMMENTS.field_names[2:]))
     with pytest.raises(MissingFieldsError) as caught:
-        clean_strictly(raw(spark, [always_null], COMMENTS), COMMENTS)
+        clean_strictly(lines(spark, [always_null]), COMMENTS)
     assert caught.value.field_names == ["author", "subreddit"]
 
-    complete = raw(spark, [always_null, '{"author":"a","subreddit":null}'], COMMENTS)
+    complete = lines(spark, [always_null, '{"author":"a","subreddit":null}'])
     assert clean_strictly(complete, COMMENTS).count() == 2
 
 
 def test_null_flags_and_empty_media_of_posts_get_defaults(spark):
     nulls = dict.fromkeys(SUBMISSIONS.field_names)
     texts = [json.dumps(nulls | {"media": media}) for media in (None, [], {}, "", 0, 0.0, False)]
-    stored = normalize(raw(spark, texts, SUBMISSIONS), SUBMISSIONS)
+    stored = parse_and_normalize(lines(spark, texts), SUBMISSIONS)
     columns = ("is_self", "over_18", "edited", "stickied", "media", "title", "score")
     assert set(tuples(stored, *columns)) == {(0, 0, -1, -1, "unknown", None, None)}
 

@@ -66,6 +66,12 @@ def forest(spark, parents):
     return comments(spark, [*rows, {"id": "c5", "parent_id": "t3_p"}, {"parent_id": "t1_c0"}])
 
 
+@pytest.fixture(params=[1, 40, 10_000], ids="batches of {}".format)
+def any_batch_size(request, settings, like_a_cluster):
+    """From every comment being a fragment of its own to nearly whole trees in one batch."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(request.param)})
+
+
 def chain_of(name, parents):
     chain = [name]
     while (link := parents[chain[-1]] or "").startswith("t1_") and link[3:] in parents:
@@ -75,7 +81,7 @@ def chain_of(name, parents):
     return chain
 
 
-def test_depths(forest, parents, like_a_cluster):
+def test_depths(forest, parents, any_batch_size):
     def expected(name):
         if not (chain := chain_of(name, parents)):
             return name, "demo", None, None, "loop"
@@ -85,7 +91,7 @@ def test_depths(forest, parents, like_a_cluster):
     assert_same_rows(comment_depths(forest).collect(), map(expected, parents))
 
 
-def test_subtree_sizes(forest, parents, like_a_cluster):
+def test_subtree_sizes(forest, parents, any_batch_size):
     below = defaultdict(list)
     for name in parents:
         for steps, ancestor in enumerate(chain_of(name, parents) or []):

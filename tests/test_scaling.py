@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import comments, tuples
 from tests.comparison import assert_same_rows
+from threadmill import SUBMISSIONS
 from threadmill.analytics.affinity import co_commenter_pairs, similar_users
 from threadmill.operators import overlap
+from threadmill.operators.cleaning import clean_lines
+from threadmill.operators.dedup import new_rows_only
 from threadmill.operators.runs import runs_of
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.queries import cleaning, store, summaries, threads
+from threadmill.queries import summaries, threads
 from threadmill.scratch import materialize
+from threadmill.sources.archive import Archive
 
 
 def plan_of(rows) -> str:
@@ -24,7 +28,8 @@ def plan_of(rows) -> str:
 
 
 def test_cleaning_parses_each_line_once_without_python_or_a_shuffle(spark, sample_archive):
-    plan = plan_of(cleaning.clean_submissions(spark, sample_archive))
+    lines = spark.read.parquet(Archive(spark, sample_archive).raw_path(SUBMISSIONS))
+    plan = plan_of(clean_lines(lines, SUBMISSIONS))
     assert plan.count("from_json(") == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
@@ -41,7 +46,8 @@ def test_an_author_filter_reaches_the_scan(spark, sample_archive):
 
 
 def test_a_load_reduces_copies_before_its_one_wide_shuffle(spark, sample_archive, like_a_cluster):
-    plan = plan_of(store.new_rows_only(spark, sample_archive))
+    archive = Archive(spark, sample_archive)
+    plan = plan_of(new_rows_only(archive.comments, archive.comments))
     assert "partial_min_by" in plan and plan.count("Exchange") == 2
     assert "ReadSchema: struct<theme:string,id:string>" in plan
 

@@ -17,7 +17,7 @@ from threadmill.queries import sql_parts, streams
 from threadmill.queries.cleaning import PARSE_RECORDS_SQL
 from threadmill.schemas import LINE_SCHEMA
 from threadmill.sources.record_table import RecordTable
-from threadmill.streaming import aggregates, early_comments, ingest, sessions
+from threadmill.streaming import aggregates, early_comments, ingest, sessions, trending
 from threadmill.streaming.runner import parquet_stream
 
 SCHEMAS = {
@@ -77,8 +77,8 @@ def test_hourly_activity(spark, mixed_archive, deliver):
 
 
 def test_trending_posts(spark, mixed_archive, deliver):
-    output = deliver(aggregates.start_trending_posts, "forum_comments")
-    result = aggregates.trending_posts_table(spark, output).read()
+    output = deliver(trending.start_trending_posts, "forum_comments")
+    result = trending.trending_posts_table(spark, output).read()
     assert_matches_sql(result, streams.STREAM_TRENDING_POSTS_SQL, mixed_archive)
 
 

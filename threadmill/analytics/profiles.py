@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.json_values import as_epoch_seconds, json_type
 from threadmill.functions.times import is_dated, month_label, month_number
-from threadmill.operators.parsing import parse_all_keys, parse_records, records_of
+from threadmill.operators.parsing import RECORD, parse_all_keys, parse_records, records_of
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """Each top-level key with the number and the share of the records that have it."""
-    counts = materialize(_count_keys(parse_all_keys(lines)))
+    counts = materialize(_count_keys(_key_lists(_records(lines))))
     all_records = counts.where(F.col("json_key").isNull()).agg(F.sum("records")).scalar()
     keys = counts.where(F.col("json_key").isNotNull())
     return keys.withColumn("share", F.col("records") / all_records)
@@ -26,9 +26,9 @@ def key_profile(lines: DataFrame) -> DataFrame:
 def key_set_shapes(lines: DataFrame) -> DataFrame:
     """Each distinct set of top-level keys, with its number of records and its first line."""
     return (
-        parse_all_keys(lines)
-        .groupBy(F.sort_array(_distinct_keys()).alias("keys"))
-        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("records"))
+        _key_lists(_records(lines))
+        .groupBy(F.sort_array("keys").alias("keys"))
+        .agg(F.min("first_line_no").alias("first_line_no"), F.sum("records").alias("records"))
         .select(
             "first_line_no",
             F.array_join("keys", ",").alias("key_list"),
@@ -53,15 +53,13 @@ def key_drift(lines: DataFrame) -> DataFrame:
 
     ``records`` counts the key in whichever of the two months has it.
     """
-    created = F.map_values("record")[_last_index(F.lit("created_utc"))]
-    seconds = F.when(F.map_contains_key("record", "created_utc"), created)
     dated = (
-        parse_all_keys(lines)
-        .withColumn("created_utc", seconds)
+        _records(lines, "created_utc")
         .withColumn("created_utc", as_epoch_seconds(F.col("created_utc")))
         .where(is_dated())
+        .withColumn("month", month_number())
     )
-    counts = materialize(_count_keys(dated.withColumn("month", month_number()), "month"))
+    counts = materialize(_count_keys(_key_lists(dated, "month"), "month"))
 
     def with_neighbours(rows: DataFrame, previous: str, following: str) -> DataFrame:
         by_month = Window.partitionBy("json_key").orderBy("month")
@@ -106,25 +104,32 @@ def required_fields_report(lines: DataFrame, kind: RecordKind) -> DataFrame:
     return tallies.select("theme", F.inline("fields"))
 
 
-def _count_keys(records: DataFrame, *groups: str) -> DataFrame:
-    """Records per group and key. The null key counts all of the group's records."""
-    key = F.explode(F.array_append(_distinct_keys(), F.lit(None).cast("string")))
-    keyed = records.select(*groups, key.alias("json_key"))
-    return keyed.groupBy(*groups, "json_key").agg(F.count("*").alias("records"))
+def _records(lines: DataFrame, *field_names: str) -> DataFrame:
+    return parse_records(lines, field_names).where(F.col("outcome") == RECORD)
 
 
-def _distinct_keys() -> Column:
-    return F.array_distinct(F.map_keys("record"))
+def _key_lists(records: DataFrame, *groups: str) -> DataFrame:
+    """Count records by their keys as written. A dump has few such lists and many records."""
+    return (
+        records.groupBy(*groups, F.json_object_keys("json_line").alias("keys"))
+        .agg(F.count("*").alias("records"), F.min("line_no").alias("first_line_no"))
+        .withColumn("keys", F.array_distinct("keys"))
+    )
 
 
-def _last_index(key: Column) -> Column:
-    """Where a key that the record has occurs last, counted from 0."""
-    from_end = F.array_position(F.reverse(F.map_keys("record")), key)
-    return (F.size("record") - from_end).cast("int")
+def _count_keys(key_lists: DataFrame, *groups: str) -> DataFrame:
+    """Records per group and key. The null key counts all of the group's records."""
+    key = F.explode(F.array_append("keys", F.lit(None).cast("string")))
+    keyed = key_lists.select(*groups, "records", key.alias("json_key"))
+    return keyed.groupBy(*groups, "json_key").agg(F.sum("records").alias("records"))
 
 
 def _last_entries() -> Column:
-    """The record's keys and values. Of a repeated key only the last value counts."""
-    entries = F.map_entries("record")
-    last_only = F.filter(entries, lambda entry, index: index == _last_index(entry["key"]))
-    return F.when(F.size(_distinct_keys()) == F.size("record"), entries).otherwise(last_only)
+    """The keys and values of the map ``record``. Of a repeated key only the last counts."""
+    keys, entries = F.map_keys("record"), F.map_entries("record")
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return index + F.array_position(F.reverse(keys), entry["key"]) == F.size(keys)
+
+    has_no_repeat = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(has_no_repeat, entries).otherwise(F.filter(entries, is_last))

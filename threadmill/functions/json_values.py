@@ -26,9 +26,9 @@ def is_missing(value: Column) -> Column:
 
 def is_number(value: Column) -> Column:
     """True for a JSON number or a quoted integer; never null."""
-    return F.coalesce(
-        json_type(value).isin("integer", "float") | _is_integer_text(value), F.lit(False)
-    )
+    stored_as = F.schema_of_variant(value)
+    is_numeric = stored_as.isin("BIGINT", "DOUBLE") | stored_as.startswith("DECIMAL")
+    return F.coalesce(is_numeric | _is_integer_text(value), F.lit(False))
 
 
 def json_type(value: Column) -> Column:

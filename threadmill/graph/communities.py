@@ -42,14 +42,14 @@ def louvain(edges: DataFrame, edge_count: int) -> DataFrame:
     total_weight, modularity = _weight_and_modularity(edges)
     gain = 1.0
     while edge_count and gain >= _LEAST_GAIN:
-        labels = _move_nodes(edges, edge_count, total_weight, level=len(levels))
+        labels, count = _move_nodes(edges, edge_count, total_weight, level=len(levels))
         merged = relabel(edges, edge_count, labels).groupBy("source", "target")
         edges, edge_count = materialize_counted(merged.agg(F.sum("weight").alias("weight")))
         gain = _weight_and_modularity(edges)[1] - modularity
         modularity += gain
         if gain > 0:
-            levels.append(labels)
-    return compose(levels or [unmerged])
+            levels.append((labels, count))
+    return compose(levels) if levels else unmerged
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def _weight_and_modularity(edges: DataFrame) -> tuple[int, float]:
     return weight, (inside * weight - int(squares)) / weight**2 if weight else 0.0
 
 
-def _move_nodes(edges: DataFrame, edge_count: int, total_weight: int, level: int) -> DataFrame:
+def _move_nodes(
+    edges: DataFrame, edge_count: int, total_weight: int, level: int
+) -> tuple[DataFrame, int]:
     nodes, node_count = materialize_counted(
         _degrees(edges).select("node", "degree", F.col("node").alias("label"))
     )
@@ -79,7 +81,7 @@ def _move_nodes(edges: DataFrame, edge_count: int, total_weight: int, level: int
         for sweep in range(_SWEEPS_PER_LEVEL):
             seed = level * _SWEEPS_PER_LEVEL + sweep
             nodes = materialize(_sweep(nodes, node_count, send, total_weight, seed))
-    return nodes.select("node", "label")
+    return nodes.select("node", "label"), node_count
 
 
 def _sweep(nodes: DataFrame, count: int, send: Send, total_weight: int, seed: int) -> DataFrame:

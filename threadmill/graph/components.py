@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.graph.network import partners
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize, materialize_counted
+from threadmill.scratch import materialize_counted
 
 
 def mutual_reply_components(comments: DataFrame) -> DataFrame:
@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
     while edge_count or not levels:
         first = F.min(F.least(_hashed("source", len(levels)), _hashed("target", len(levels))))
         nodes = edges.groupBy(F.col("source").alias("node"))
-        levels.append(materialize(nodes.agg(first["name"].alias("label"))))
-        merged = relabel(edges, edge_count, levels[-1]).where(F.col("source") != F.col("target"))
+        labels, count = materialize_counted(nodes.agg(first["name"].alias("label")))
+        levels.append((labels, count))
+        merged = relabel(edges, edge_count, labels).where(F.col("source") != F.col("target"))
         edges, edge_count = materialize_counted(merged.distinct())
     return compose(levels)
 
@@ -49,15 +50,16 @@ def relabel(edges: DataFrame, edge_count: int, labels: DataFrame) -> DataFrame:
     return renamed.select(*edges.columns)
 
 
-def compose(levels: list[DataFrame]) -> DataFrame:
+def compose(levels: list[tuple[DataFrame, int]]) -> DataFrame:
     """Follow the nodes of the first level through all later ones, smallest level first.
 
-    The nodes of a level are labels of the one before. A label that a level lacks is final.
+    Each level comes with its row count, and its nodes are labels of the one before. A label
+    that the next level lacks is final.
     """
-    labels = levels[-1]
-    for level in reversed(levels[:-1]):
+    labels, _ = levels[-1]
+    for level, count in reversed(levels[:-1]):
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("later"))
-        hot = hot_keys(level, "label")
+        hot = hot_keys(level, "label", count)
         joined = lookup_join(level, onward, "label", hot=hot, spread_by="node", how="left")
         labels = joined.select("node", F.coalesce("later", "label").alias("label"))
     return labels

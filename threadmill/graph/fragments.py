@@ -1,0 +1,54 @@
+"""The part of the tree analyses that runs inside tasks, on one bounded batch of comments.
+
+A *fragment* is a maximal piece of a reply tree that lies within one batch. This module imports
+nothing from the package, so it can be sent to executors on which the package is not installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def place_in_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each comment's fragment ``top``, its ``depth`` below it and the top's ``ending``.
+
+    ``top`` is null for a comment that runs into a loop within its batch.
+    """
+    for batch in batches:
+        parents = _parent_rows(batch)
+        top = np.where(parents < 0, np.arange(len(batch)), parents)
+        depth = (parents >= 0).astype(np.int64)
+        for _ in range(len(batch).bit_length()):
+            depth, top = depth + depth[top], top[top]
+        tops = pa.array(top, mask=parents[top] >= 0)
+        yield (
+            batch.select(["id", "theme", "parent"])
+            .append_column("top", batch["id"].take(tops))
+            .append_column("depth", pa.array(depth))
+            .append_column("ending", batch["ending"].take(tops))
+        )
+
+
+def add_up_fragments(comments: pa.Table) -> pa.Table:
+    """Pass ``direct_replies``, ``size`` and ``height`` up whole fragments, level by level."""
+    parents, depths = _parent_rows(comments), comments["depth"].to_numpy()
+    replies, size, height = (
+        comments[name].to_numpy().copy() for name in ("direct_replies", "size", "height")
+    )
+    deepest_first = np.argsort(-depths)[: np.count_nonzero(depths)]
+    for level in np.split(deepest_first, np.flatnonzero(np.diff(depths[deepest_first])) + 1):
+        np.add.at(replies, parents[level], 1)
+        np.add.at(size, parents[level], size[level])
+        np.maximum.at(height, parents[level], height[level] + 1)
+    totals = {"direct_replies": replies, "descendants": size - 1, "height": height.astype(np.int32)}
+    return pa.table({"id": comments["id"], "theme": comments["theme"], **totals})
+
+
+def _parent_rows(comments: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The row of each comment's parent, or -1 if it is not among these comments."""
+    rows = pc.index_in(comments["parent"], value_set=comments["id"])
+    return rows.fill_null(-1).to_numpy()

@@ -1,21 +1,31 @@
 """Reply trees of any depth, with missing parents and loops.
 
-Both analyses double the reach of a pointer in each iteration. A chain of depth ``d`` takes
-``log2(d)`` iterations, and only the comments that are deeper than the reach so far take part.
+Nearly every parent is in the same thread as its reply. Comments are therefore sorted by thread
+and cut into batches of fixed size, and each batch resolves the tree fragments inside it. What
+is left is a far smaller forest with one node per fragment whose parent lies in another batch.
+That forest is resolved by pointer doubling, in a number of joins logarithmic in its depth.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.ids import COMMENT_PREFIX, answers_a_post
+from threadmill.functions.ids import COMMENT_PREFIX, answers_a_comment, answers_a_post
+from threadmill.graph import fragments
 from threadmill.operators.dedup import first_copies
-from threadmill.operators.replies import join_parent
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize_measured
+from threadmill.scratch import materialize_counted, materialize_measured
+from threadmill.session import shuffle_partitions
+
+cloudpickle.register_pickle_by_value(fragments)
+
+_PLACED_SCHEMA = "id string, theme string, parent string, top string, depth bigint, ending string"
+_SIZES_SCHEMA = "id string, theme string, direct_replies bigint, descendants bigint, height int"
+_COMMENTS_PER_GROUP = 100_000
 
 
 def comment_depths(comments: DataFrame) -> DataFrame:
@@ -24,100 +34,141 @@ def comment_depths(comments: DataFrame) -> DataFrame:
     ``status`` is ``rooted`` if the top answers a post, ``orphaned`` if its parent is missing,
     and ``loop`` if the chain never ends.
     """
-    forest, replies = _forest(comments)
-    is_top = F.col("ancestor").isNull()
-    ending = F.when(F.col("answers_post"), "rooted").otherwise("orphaned")
-    walks = forest.select(
+    placed, _ = _place_in_fragments(comments)
+    roots = _follow_to_roots(*_links_between_fragments(placed))
+    is_linked = F.col("steps").isNotNull()
+    ending = F.when(is_linked, F.col("root_ending")).otherwise(F.col("ending"))
+    depth = F.col("depth") + F.coalesce("steps", F.lit(0))
+    return _join_on_fragment(placed, roots, "left").select(
         "id",
         "theme",
-        F.coalesce("ancestor", "id").alias("top_id"),
-        (~is_top).cast("int").alias("depth"),
-        F.when(is_top, ending).alias("status"),
+        F.when(ending.isNotNull(), F.coalesce("above", "top")).alias("top_id"),
+        F.when(ending.isNotNull(), depth).cast("int").alias("depth"),
+        F.coalesce(ending, F.lit("loop")).alias("status"),
     )
-    is_open = F.col("status").isNull()
-    finished, unfinished, remaining = [walks.where(~is_open)], walks.where(is_open), replies
-    while remaining:
-        onward = reduce(DataFrame.union, [unfinished, *finished]).drop("theme")
-        onward = onward.toDF("top_id", "next_top", "more_depth", "next_status")
-        hot = hot_keys(unfinished, "top_id", remaining)
-        longer = lookup_join(unfinished, onward, "top_id", hot=hot, spread_by="id").select(
-            "id",
-            "theme",
-            F.col("next_top").alias("top_id"),
-            F.try_add("depth", "more_depth").alias("depth"),
-            F.col("next_status").alias("status"),
-        )
-        walks, still_open = materialize_measured(longer, F.count_if(is_open))
-        finished.append(walks.where(~is_open))
-        unfinished = walks.where(is_open)
-        # As long as some open chain has an end, its shallowest comment finishes.
-        remaining = 0 if still_open == remaining else still_open
-    loops = unfinished.select("id", "theme", F.lit(None), F.lit(None), F.lit("loop"))
-    return reduce(DataFrame.union, [*finished, loops])
 
 
 def comment_subtree_sizes(comments: DataFrame) -> DataFrame:
     """Each comment's direct replies, all its descendants and the height of its subtree.
 
     Comments whose chain of parents never ends are left out.
-
-    With a reach of ``r``, every comment knows the size and height of its subtree less than
-    ``r`` levels down. It reports them to its ancestor ``r`` levels up, which thereby learns
-    about levels ``r`` to ``2r - 1``. A comment without such an ancestor has nothing more to
-    report, and what it is told from then on is added up at the end.
     """
-    forest, remaining = _forest(comments)
-    state = forest.select(
-        "id",
-        "theme",
-        "ancestor",
-        F.lit(0).cast("bigint").alias("direct_replies"),
-        F.lit(1).cast("bigint").alias("size"),
-        F.lit(0).alias("height"),
+    placed, count = _place_in_fragments(comments)
+    links, link_count = _links_between_fragments(placed)
+    own = (
+        _join_on_fragment(placed, links, "left_semi")
+        .groupBy("top")
+        .agg(F.count("*").alias("size"), F.max("depth").alias("height"))
     )
-    reports = F.col("ancestor").isNotNull()
-    settled, reach = [state.where(~reports)], 1
-    while remaining:
-        state, still_reporting = materialize_measured(
-            _report_upward(state.where(reports), reach, remaining), F.count("ancestor")
+    subtrees = _sum_subtrees(links.join(own, "top"), link_count)
+    hanging = (
+        subtrees.join(links, "top")
+        .groupBy(F.col("parent").alias("id"))
+        .agg(
+            F.count("*").alias("direct_replies"),
+            (F.sum("size") + 1).alias("size"),
+            (F.max("height") + 1).alias("height"),
         )
-        settled.append(state.where(~reports))
-        remaining = 0 if still_reporting == remaining else still_reporting
-        reach *= 2
-    return _add_up(reduce(DataFrame.unionByName, settled)).select(
-        "id", "theme", "direct_replies", (F.col("size") - 1).alias("descendants"), "height"
+    )
+    endless = _follow_to_roots(links, link_count).where(F.col("root_ending").isNull())
+    groups = max(4 * shuffle_partitions(comments.sparkSession), count // _COMMENTS_PER_GROUP)
+    return (
+        _join_on_fragment(placed, endless, "left_anti")
+        .join(hanging, "id", "left")
+        .fillna({"direct_replies": 0, "size": 1, "height": 0})
+        .groupBy(F.pmod(F.xxhash64("top"), F.lit(groups)))
+        .applyInArrow(fragments.add_up_fragments, _SIZES_SCHEMA)
     )
 
 
-def _forest(comments: DataFrame) -> tuple[DataFrame, int]:
-    """Each comment with its parent's id as ``ancestor``, and the number that have a parent."""
-    linked = join_parent(first_copies(comments, "theme", "parent_id"), comments)
-    parent = F.when(F.col("has_parent"), F.substr("parent_id", F.lit(len(COMMENT_PREFIX) + 1)))
-    forest = linked.select(
-        "id", "theme", parent.alias("ancestor"), answers_a_post().alias("answers_post")
-    )
-    return materialize_measured(forest, F.count("ancestor"))
-
-
-def _report_upward(reporting: DataFrame, reach: int, count: int) -> DataFrame:
-    onward = reporting.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("beyond"))
-    hot = hot_keys(reporting, "ancestor", count)
-    moved = lookup_join(reporting, onward, "ancestor", hot=hot, spread_by="id", how="left")
-    told = reporting.select(
-        F.col("ancestor").alias("id"),
-        F.lit(int(reach == 1)).alias("direct_replies"),
-        "size",
-        (F.col("height") + reach).alias("height"),
+def _place_in_fragments(comments: DataFrame) -> tuple[DataFrame, int]:
+    parent = F.when(answers_a_comment(), F.substr("parent_id", F.lit(len(COMMENT_PREFIX) + 1)))
+    ending = F.when(answers_a_post(), "rooted").otherwise("orphaned")
+    return materialize_counted(
+        first_copies(comments, "line_no", "theme", "link_id", "parent_id")
+        .orderBy("link_id", "line_no")
+        .select("id", "theme", parent.alias("parent"), ending.alias("ending"))
+        .mapInArrow(fragments.place_in_fragments, _PLACED_SCHEMA)
     )
-    kept = moved.drop("ancestor").withColumnRenamed("beyond", "ancestor")
-    return _add_up(kept.unionByName(told, allowMissingColumns=True))
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("id").agg(
-        F.max("theme").alias("theme"),
-        F.max("ancestor").alias("ancestor"),
-        F.sum("direct_replies").alias("direct_replies"),
-        F.sum("size").alias("size"),
-        F.max("height").alias("height"),
+def _links_between_fragments(placed: DataFrame) -> tuple[DataFrame, int]:
+    """For each ``top`` that has a parent: the top ``above`` it and the ``steps`` up to there."""
+    open_tops = placed.where((F.col("depth") == 0) & F.col("parent").isNotNull())
+    parents = placed.select(
+        F.col("id").alias("parent"),
+        F.col("top").alias("above"),
+        (F.col("depth") + 1).alias("steps"),
+        F.col("ending").alias("root_ending"),
     )
+    hot = hot_keys(open_tops, "parent")
+    return materialize_counted(
+        lookup_join(open_tops.select("top", "parent"), parents, "parent", hot=hot, spread_by="top")
+    )
+
+
+def _join_on_fragment(placed: DataFrame, per_fragment: DataFrame, how: str) -> DataFrame:
+    """No fragment exceeds a batch. Only the comments in loops, which have none, could skew."""
+    joined = placed.where(F.col("top").isNotNull()).join(per_fragment, "top", how)
+    if how != "left":
+        return joined
+    return joined.unionByName(placed.where(F.col("top").isNull()), allowMissingColumns=True)
+
+
+def _with_onward_link(links: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Add ``onward``: the given columns of the link that starts where this one ends."""
+    onward = links.select(F.col("top").alias("above"), F.struct(*columns).alias("onward"))
+    hot = hot_keys(links, "above", count)
+    return lookup_join(links, onward, "above", hot=hot, spread_by="top", how="left")
+
+
+def _follow_to_roots(links: DataFrame, count: int) -> DataFrame:
+    """Stretch every link up to its root. ``root_ending`` is null if there is none."""
+    carried = ["above", "steps", "root_ending"]
+    moved = F.col("onward").isNotNull()
+    links, moving = links.withColumn("moved", F.lit(False)), count
+    while moving:
+        stretched = _with_onward_link(links, count, *carried).select(
+            "top",
+            F.when(moved, F.col("onward.above")).otherwise(F.col("above")).alias("above"),
+            (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
+            F.when(moved, F.col("onward.root_ending"))
+            .otherwise(F.col("root_ending"))
+            .alias("root_ending"),
+            moved.alias("moved"),
+        )
+        links, still_moving = materialize_measured(stretched, F.count_if("moved"))
+        # While any chain with an end is moving, its shortest part comes to rest each time.
+        moving = 0 if still_moving == moving else still_moving
+    ending = F.when(~F.col("moved"), F.col("root_ending"))
+    return links.select("top", "above", "steps", ending.alias("root_ending"))
+
+
+def _sum_subtrees(links: DataFrame, count: int) -> DataFrame:
+    """The ``size`` and ``height`` of each linked fragment together with all those below it.
+
+    When links span ``r`` fragments, each fragment knows its subtree less than ``r`` fragments
+    down. It reports that along its link, so the receiver learns about the next ``r`` levels,
+    and the link is doubled. A fragment whose link cannot be doubled has no more to report.
+    """
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = (F.max(name).alias(name) for name in ("above", "steps", "height"))
+        return parts.groupBy("top").agg(*sums, F.sum("size").alias("size"))
+
+    reporting = links.select("top", "above", "steps", "height", "size")
+    settled = [reporting.limit(0)]
+    while count:
+        doubled = _with_onward_link(reporting, count, "above", "steps").select(
+            "top", "onward.above", F.col("steps") + F.col("onward.steps"), "height", "size"
+        )
+        reports = reporting.select(
+            "above", F.lit(None), F.lit(None), F.col("height") + F.col("steps"), "size"
+        )
+        state, still_reporting = materialize_measured(
+            add_up(doubled.union(reports).toDF(*reporting.columns)), F.count("above")
+        )
+        settled.append(state.where(F.col("above").isNull()))
+        reporting = state.where(F.col("above").isNotNull())
+        count = 0 if still_reporting == count else still_reporting
+    return add_up(reduce(DataFrame.unionByName, settled)).select("top", "size", "height")

@@ -1,4 +1,4 @@
-"""Raw fields to cleaned fields: fixed names and types, and null for whatever is missing."""
+"""Raw lines to cleaned fields: fixed names and types, and null for whatever is missing."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.json_values import as_type
-from threadmill.operators.parsing import parse_records, records_of
-from threadmill.schemas import RecordKind
+from threadmill.operators.parsing import drop_parsed_text, parse_records, records_of
+from threadmill.schemas import RecordKind, ValueType
+from threadmill.scratch import materialize
 
 
 class MissingFieldsError(ValueError):
@@ -18,37 +19,40 @@ class MissingFieldsError(ValueError):
         self.field_names = field_names
 
 
-def clean(raw: DataFrame, kind: RecordKind) -> DataFrame:
-    """Convert the kind's VARIANT fields to their cleaned types. Other columns pass through."""
-    return raw.withColumns(
-        {field.name: as_type(F.col(field.name), field.value_type) for field in kind.fields}
-    )
+def parse_and_clean(lines: DataFrame, kind: RecordKind) -> DataFrame:
+    """Every line with its ``outcome`` and cleaned fields. Only rejected lines keep their text."""
+    texts = [field.name for field in kind.fields if field.value_type is ValueType.TEXT]
+    typed = {
+        field.name: as_type(F.col(field.name), field.value_type)
+        for field in kind.fields
+        if field.name not in texts
+    }
+    return drop_parsed_text(parse_records(lines, kind.field_names, texts).withColumns(typed))
 
 
 def clean_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
     """The cleaned records among raw lines, for callers that do not need the rejected ones."""
-    return clean(records_of(parse_records(lines, kind.field_names)), kind)
+    return records_of(parse_and_clean(lines, kind))
 
 
-def note_present_fields(raw: DataFrame, kind: RecordKind) -> DataFrame:
-    """Record which keys each row has, since cleaning erases the difference to a null."""
-    flags = (F.col(name).isNotNull().alias(name) for name in kind.field_names)
-    return raw.withColumn("present", F.struct(*flags))
+def clean_strictly(lines: DataFrame, kind: RecordKind) -> DataFrame:
+    """As :func:`clean_lines`, but fail at once if some field appears in no record."""
+    cleaned = materialize(clean_lines(lines, kind))
+    require_fields(cleaned, lines, kind)
+    return cleaned
 
 
-def require_fields(noted: DataFrame, kind: RecordKind) -> DataFrame:
-    """Check and drop the notes of :func:`note_present_fields`.
+def require_fields(cleaned: DataFrame, lines: DataFrame, kind: RecordKind) -> None:
+    """Raise :class:`MissingFieldsError` for the fields that no record of ``lines`` has.
 
-    Raises :class:`MissingFieldsError` for the fields that no row has. A field that is always
-    null is present.
+    A field that is always null is present. Cleaning erases that difference, so the lines are
+    parsed again, but only if ``cleaned`` has no value at all in some field.
     """
-    seen = noted.agg(*(F.bool_or(F.col("present")[name]) for name in kind.field_names)).first()
-    missing = [name for name, present in zip(kind.field_names, seen) if not present]
-    if missing:
+    never_filled = _always_null(cleaned, kind.field_names)
+    if never_filled and (missing := _always_null(parse_records(lines, never_filled), never_filled)):
         raise MissingFieldsError(missing)
-    return noted.drop("present")
 
 
-def clean_strictly(raw: DataFrame, kind: RecordKind) -> DataFrame:
-    """As :func:`clean`, but fail at once if some field appears in no record."""
-    return clean(require_fields(note_present_fields(raw, kind), kind), kind)
+def _always_null(rows: DataFrame, names: list[str]) -> list[str]:
+    counts = rows.agg(*map(F.count, names)).first()
+    return [name for name, count in zip(names, counts) if not count]

@@ -1,4 +1,4 @@
-"""Raw or cleaned fields to the form in which the stored tables hold them."""
+"""Raw lines or cleaned records to the form in which the stored tables hold them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import stored_values
+from threadmill.operators.parsing import drop_parsed_text, parse_records
 from threadmill.schemas import COMMENTS, SUBMISSIONS, Field, RecordKind, ValueType
 
 # The fields that are never stored as null, each with its own conversion from a raw value.
@@ -21,8 +22,8 @@ _NEVER_NULL = {
 }
 
 
-def normalize(raw: DataFrame, kind: RecordKind) -> DataFrame:
-    """Convert VARIANT fields to their stored form, with defaults for the absent keys."""
+def parse_and_normalize(lines: DataFrame, kind: RecordKind) -> DataFrame:
+    """Every raw line with its ``outcome`` and its stored fields, defaulting the absent keys."""
 
     def stored(field: Field) -> Column:
         value = F.col(field.name)
@@ -30,7 +31,8 @@ def normalize(raw: DataFrame, kind: RecordKind) -> DataFrame:
             return _NEVER_NULL[kind][field.name](value)
         return stored_values.default_if_absent(value, field.value_type, field.if_absent)
 
-    return raw.withColumns({field.name: stored(field) for field in kind.fields})
+    raw = parse_records(lines, kind.field_names)
+    return drop_parsed_text(raw.withColumns({field.name: stored(field) for field in kind.fields}))
 
 
 def normalize_cleaned(cleaned: DataFrame, kind: RecordKind) -> DataFrame:

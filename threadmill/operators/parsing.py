@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 RECORD = "record"
 BLANK = "blank"
@@ -34,13 +26,20 @@ class MalformedLineError(ValueError):
     """A job in strict mode met a line that is neither blank nor one JSON object."""
 
 
-def parse_records(lines: DataFrame, field_names: Sequence[str]) -> DataFrame:
+def parse_records(
+    lines: DataFrame, field_names: Sequence[str], as_text: Collection[str] = ()
+) -> DataFrame:
     """Add each line's ``outcome`` and one VARIANT column per named top-level key.
 
     No row is dropped. A field is SQL NULL where the key is absent or the line is no record,
     and a variant null where the JSON says ``null``. Other keys are skipped, not decoded.
+
+    Fields in ``as_text`` come as strings instead, with other values as their JSON text. That is
+    faster, but makes a JSON null look like an absent key.
     """
-    schema = StructType([StructField(name, VariantType()) for name in [*field_names, _MARKER]])
+    schema = StructType()
+    for name in [*field_names, _MARKER]:
+        schema.add(name, StringType() if name in as_text else VariantType())
     outcome = (
         F.when(F.col("record").isNotNull(), RECORD)
         .when(F.btrim("json_line", F.lit(" \t\r\n")) == "", BLANK)
@@ -79,9 +78,7 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
 
 def require_no_rejects(parsed: DataFrame) -> None:
     """Raise :class:`MalformedLineError`, naming the first rejected line, if there is one."""
-    count, first = (
-        rejects_of(parsed).agg(F.count("*"), F.min(F.struct("theme", "line_no"))).first()
-    )
+    count, first = rejects_of(parsed).agg(F.count("*"), F.min(F.struct("theme", "line_no"))).first()
     if count:
         raise MalformedLineError(
             f"{count} malformed line(s); the first is line {first.line_no} of {first.theme}"

@@ -20,11 +20,9 @@ def runs_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     chunks of equal size by range, runs are found within each chunk, and one summary row per
     group and chunk says how the chunks fit together.
     """
-    # Range boundaries come from a sample, so the chunk numbers are saved before they are used.
-    chunked = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("chunk", F.spark_partition_id())
-    )
-    pieces = _runs_within_chunks(chunked, keys, order, value)
+    chunked = rows.repartitionByRange(*keys, *order).withColumn("chunk", F.spark_partition_id())
+    # Range boundaries come from a sample, so both uses must read one saved set of chunks.
+    pieces = materialize(_runs_within_chunks(chunked, keys, order, value))
     placed = pieces.join(_chunk_seams(pieces, keys, value), [*keys, "chunk"])
     return placed.groupBy(
         *keys, (F.col("runs_before") + F.col("piece_no")).alias("run_no"), value

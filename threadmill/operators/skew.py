@@ -48,6 +48,8 @@ def lookup_join(
     Rows with a ``hot`` or null key are spread over all tasks by their ``spread_by`` column,
     and only the lookup rows of the hot keys are repeated to meet them.
     """
+    if how == "inner" and not hot:
+        return rows.join(lookup, key)
     salted = scatter(rows, key, hot, spread_by)
     return salted.join(replicate(lookup, key, hot), [key, SALT], how).drop(SALT)
 

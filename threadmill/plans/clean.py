@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.cleaning import clean, note_present_fields, require_fields
-from threadmill.operators.parsing import (
-    drop_parsed_text,
-    parse_records,
-    records_of,
-    rejects_of,
-    require_no_rejects,
-)
+from threadmill.operators.cleaning import parse_and_clean, require_fields
+from threadmill.operators.parsing import records_of, rejects_of, require_no_rejects
 from threadmill.schemas import RecordKind
 from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import object_format, scan_lines, write_cleaned, write_rejects
@@ -38,7 +30,9 @@ def clean_to_jsonl(
     fail the job before anything is written. Returns the records with their raw line numbers.
     """
     themes = theme_list(themes)
-    parsed = parse_dumps(spark, root, themes, kind, clean, strict)
+    parsed = read_dumps(spark, root, themes, kind, parse_and_clean)
+    if strict:
+        require_no_rejects(parsed)
     write_cleaned(records_of(parsed), root, themes, kind, single_file)
     write_rejects(parsed, root, themes, kind)
     return records_of(parsed)
@@ -57,30 +51,11 @@ def extract_to_tsv(
     Unlike cleaning, this refuses an input in which some field never occurs. Malformed lines go
     to ``<target>.rejected.jsonl`` or, if ``strict``, fail the job before anything is written.
     """
-    raw = parse_records(scan_lines(spark, [source], F.lit(source)), kind.field_names)
-    noted = number_lines(drop_parsed_text(clean(note_present_fields(raw, kind), kind)))
+    lines = scan_lines(spark, [source], F.lit(source))
+    parsed = number_lines(parse_and_clean(lines, kind))
     if strict:
-        require_no_rejects(noted)
-    parsed = require_fields(noted, kind)
+        require_no_rejects(parsed)
+    require_fields(parsed, lines, kind)
     write_tsv(records_of(parsed), target, kind.field_names, ["line_no"], single_file)
     rejected = f"{target.rstrip('/')}.rejected.jsonl"
     write_file(rejects_of(parsed), rejected, object_format(["line_no", "json_line"]), ["line_no"])
-
-
-def parse_dumps(
-    spark: SparkSession,
-    root: str,
-    themes: Themes,
-    kind: RecordKind,
-    convert: Callable[[DataFrame, RecordKind], DataFrame],
-    strict: bool = False,
-) -> DataFrame:
-    """Every line of the themes' dumps with its outcome and its fields after ``convert``."""
-
-    def parse(lines: DataFrame) -> DataFrame:
-        return drop_parsed_text(convert(parse_records(lines, kind.field_names), kind))
-
-    parsed = read_dumps(spark, root, themes, kind, parse)
-    if strict:
-        require_no_rejects(parsed)
-    return parsed.select("line_no", "theme", "outcome", "json_line", *kind.field_names)

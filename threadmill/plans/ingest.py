@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from threadmill.filesystem import unique_name
-from threadmill.operators.cleaning import clean
+from threadmill.operators.cleaning import parse_and_clean
 from threadmill.operators.dedup import last_by
-from threadmill.operators.parsing import BLANK, RECORD, REJECTED, drop_parsed_text, parse_records
+from threadmill.operators.parsing import BLANK, RECORD, REJECTED
 from threadmill.schemas import LINE_SCHEMA, RecordKind
 from threadmill.sources.archive import for_both_kinds
 from threadmill.sources.batches import Batch, BatchFolder, batch_number
@@ -82,14 +82,14 @@ class IngestedDumps:
     def _write_kind(self, dumps: Sequence[DumpFile], kind: RecordKind, staged: str) -> DataFrame:
         """Write the kind's lines, sorted into folders by outcome, and tally the sound files."""
         lines = read_zst(self._spark, [dump for dump in dumps if dump.kind is kind])
-        parsed = clean(parse_records(lines, kind.field_names), kind).withColumns(
+        parsed = parse_and_clean(lines, kind).withColumns(
             {
                 "outcome": F.when(is_size_row(), "size").otherwise(F.col("outcome")),
                 "file_name": F.concat("theme", F.lit(f"_{kind.name}.zst")),
             }
         )
         path = f"{staged}/{kind.name}"
-        drop_parsed_text(parsed).write.partitionBy("outcome").parquet(path)
+        parsed.write.partitionBy("outcome").parquet(path)
         counts = (
             F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in _COUNTS.items()
         )

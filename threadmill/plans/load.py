@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.operators.cleaning import clean
-from threadmill.operators.normalizing import normalize, normalize_cleaned
-from threadmill.operators.parsing import drop_parsed_text, parse_records, records_of, rejects_of
-from threadmill.plans.clean import parse_dumps
+from threadmill.operators.cleaning import parse_and_clean
+from threadmill.operators.normalizing import normalize_cleaned, parse_and_normalize
+from threadmill.operators.parsing import records_of, rejects_of, require_no_rejects
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
+from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import object_format, read_cleaned, write_rejects
 from threadmill.sources.layout import Themes, folder_name, theme_list
 from threadmill.sources.record_table import RecordTable
@@ -41,7 +41,9 @@ def load_raw(
     before anything is written.
     """
     themes = theme_list(themes)
-    parsed = parse_dumps(spark, root, themes, kind, normalize, strict)
+    parsed = read_dumps(spark, root, themes, kind, parse_and_normalize)
+    if strict:
+        require_no_rejects(parsed)
     write_rejects(parsed, root, themes, kind)
     table = RecordTable(spark, root, kind)
     table.load(records_of(parsed), load_id, themes)
@@ -62,7 +64,7 @@ def load_delivery(lines: DataFrame, root: str, kind: RecordKind, load_id: str) -
 
     Malformed lines go to ``<root>/rejected/<kind>.<load_id>.jsonl``.
     """
-    parsed = materialize(drop_parsed_text(clean(parse_records(lines, kind.field_names), kind)))
+    parsed = materialize(parse_and_clean(lines, kind))
     rejects = rejects_of(parsed)
     path = f"{root}/rejected/{kind.name}.{folder_name(load_id)}.jsonl"
     write_file(rejects.hint("rebalance"), path, object_format(rejects.columns))

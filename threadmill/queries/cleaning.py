@@ -37,12 +37,12 @@ PARSE_RECORDS_SQL = f"""
 
 def clean_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The raw comments cut down to their 15 typed fields."""
-    return cleaning.clean(_raw(spark, folder, COMMENTS), COMMENTS)
+    return cleaning.clean_lines(Archive(spark, folder).raw(COMMENTS), COMMENTS)
 
 
 def strict_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The same, but failing if some field occurs in no comment."""
-    return cleaning.clean_strictly(_raw(spark, folder, COMMENTS), COMMENTS)
+    return cleaning.clean_strictly(Archive(spark, folder).raw(COMMENTS), COMMENTS)
 
 
 CLEAN_COMMENTS_SQL = STRICT_COMMENTS_SQL = f"SELECT * FROM {sql.cleaned_records(COMMENTS)}"
@@ -50,12 +50,12 @@ CLEAN_COMMENTS_SQL = STRICT_COMMENTS_SQL = f"SELECT * FROM {sql.cleaned_records(
 
 def clean_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The raw submissions cut down to their 21 typed fields."""
-    return cleaning.clean(_raw(spark, folder, SUBMISSIONS), SUBMISSIONS)
+    return cleaning.clean_lines(Archive(spark, folder).raw(SUBMISSIONS), SUBMISSIONS)
 
 
 def strict_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The same, but failing if some field occurs in no submission."""
-    return cleaning.clean_strictly(_raw(spark, folder, SUBMISSIONS), SUBMISSIONS)
+    return cleaning.clean_strictly(Archive(spark, folder).raw(SUBMISSIONS), SUBMISSIONS)
 
 
 CLEAN_SUBMISSIONS_SQL = STRICT_SUBMISSIONS_SQL = f"SELECT * FROM {sql.cleaned_records(SUBMISSIONS)}"
@@ -79,12 +79,13 @@ NORMALIZE_POSTS_SQL = f"SELECT * FROM {sql.normalized_records(SUBMISSIONS)}"
 
 def default_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Three comment fields, one of each type, with defaults for absent keys but not for nulls."""
+    names = ("author", "score", "ups")
     values = (
         stored_values.default_if_absent(F.col(f.name), f.value_type, f.if_absent).alias(f.name)
         for f in COMMENTS.fields
-        if f.name in ("author", "score", "ups")
+        if f.name in names
     )
-    return _raw(spark, folder, COMMENTS).select("line_no", *values)
+    return _raw(spark, folder, COMMENTS, *names).select("line_no", *values)
 
 
 DEFAULT_IF_ABSENT_SQL = f"SELECT line_no, author, score, ups FROM ({NORMALIZE_COMMENTS_SQL})"
@@ -132,11 +133,12 @@ MEDIA_TEXT_SQL = f"SELECT line_no, media FROM ({NORMALIZE_POSTS_SQL})"
 
 def _raw(spark: SparkSession, folder: str, kind: RecordKind, *names: str) -> DataFrame:
     lines = Archive(spark, folder).raw(kind)
-    return parsing.records_of(parsing.parse_records(lines, names or kind.field_names))
+    return parsing.records_of(parsing.parse_records(lines, names))
 
 
 def _normalized(spark: SparkSession, folder: str, kind: RecordKind) -> DataFrame:
-    return normalizing.normalize(_raw(spark, folder, kind), kind).to(kind.stored_schema)
+    parsed = normalizing.parse_and_normalize(Archive(spark, folder).raw(kind), kind)
+    return parsing.records_of(parsed).to(kind.stored_schema)
 
 
 def _converted(

@@ -11,14 +11,14 @@ from threadmill.queries.summaries import USER_SUMMARY_SQL
 from threadmill.schemas import COMMENTS, LINE_SCHEMA, SUBMISSIONS, RecordKind
 from threadmill.scratch import scratch_path
 from threadmill.sources.archive import Archive
-from threadmill.streaming import aggregates, early_comments, ingest, sessions
+from threadmill.streaming import aggregates, early_comments, ingest, sessions, trending
 from threadmill.streaming.runner import parquet_stream
 
 
 def stream_clean_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw comment lines as they arrive, writing each record exactly once."""
-    lines = parquet_stream(spark, Archive(spark, folder).raw_path(COMMENTS), LINE_SCHEMA)
-    output = scratch_path(spark)
+    archive, output = Archive(spark, folder), scratch_path(spark)
+    lines = archive.spread(parquet_stream(spark, archive.raw_path(COMMENTS), LINE_SCHEMA), COMMENTS)
     ingest.start_cleaning(lines, output, COMMENTS).awaitTermination()
     return records_of(ingest.read_cleaning_output(spark, output, COMMENTS))
 
@@ -55,8 +55,8 @@ STREAM_HOURLY_ACTIVITY_SQL = f"""
 def stream_trending_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Spot the threads that receive ten or more comments within a sliding hour."""
     output = scratch_path(spark)
-    aggregates.start_trending_posts(_stream(spark, folder, COMMENTS), output).awaitTermination()
-    return aggregates.trending_posts_table(spark, output).read()
+    trending.start_trending_posts(_stream(spark, folder, COMMENTS), output).awaitTermination()
+    return trending.trending_posts_table(spark, output).read()
 
 
 STREAM_TRENDING_POSTS_SQL = f"""

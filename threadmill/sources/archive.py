@@ -47,7 +47,16 @@ class Archive:
         return self._read(self.cleaned_path(kind), kind.cleaned_schema)
 
     def raw(self, kind: RecordKind) -> DataFrame:
-        return self._read(self.raw_path(kind), LINE_SCHEMA)
+        return self.spread(self._read(self.raw_path(kind), LINE_SCHEMA), kind)
+
+    def spread(self, lines: DataFrame, kind: RecordKind) -> DataFrame:
+        """Deal a raw table's lines out to all cores if its scan would leave most of them idle.
+
+        Raw lines compress twentyfold and are costly to parse, so a small file is a lot of work.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = self._read(self.raw_path(kind), LINE_SCHEMA).rdd.getNumPartitions()
+        return lines.repartition(cores, "line_no") if 2 * splits <= cores else lines
 
     def cleaned_path(self, kind: RecordKind) -> str:
         return self.path(f"forum_{kind.table}")

@@ -68,7 +68,9 @@ class BatchFolder:
         """The Parquet rows in the subfolder ``part`` of the given batches, or of all."""
         chosen = self.batches() if batches is None else batches
         paths = [path for batch in chosen if self.files.exists(path := f"{batch.path}/{part}")]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # Telling Spark that there is nothing lets it drop whole joins against an empty folder.
+        return rows if paths else rows.where(F.lit(False))
 
 
 def batch_number() -> Column:

@@ -26,7 +26,7 @@ def read_dumps(
     root: str,
     themes: Themes,
     kind: RecordKind,
-    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    prepare: Callable[[DataFrame, RecordKind], DataFrame] = lambda lines, _kind: lines,
 ) -> DataFrame:
     """``line_no``, ``theme`` and ``json_line`` of every line, reading each dump once.
 
@@ -36,9 +36,10 @@ def read_dumps(
     plain, compressed = _find_dumps(FileSystem(spark, root), raw_paths(root, themes, kind), kind)
     parts = []
     if plain or not compressed:
-        parts.append(number_lines(prepare(scan_lines(spark, plain, scanned_theme(spark, root)))))
+        lines = scan_lines(spark, plain, scanned_theme(spark, root))
+        parts.append(number_lines(prepare(lines, kind)))
     if compressed:
-        parts.append(_require_undamaged(materialize(prepare(read_zst(spark, compressed)))))
+        parts.append(_require_undamaged(materialize(prepare(read_zst(spark, compressed), kind))))
     return reduce(DataFrame.unionByName, parts)
 
 

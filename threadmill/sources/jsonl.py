@@ -7,7 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 from threadmill.functions.json_values import as_json_text
 from threadmill.operators.parsing import rejects_of
@@ -36,7 +36,7 @@ def read_cleaned(
 ) -> DataFrame:
     """The themes' cleaned records: ``theme``, the fields and, if ``numbered``, ``line_no``.
 
-    Numbers and flags are read as VARIANT first, because files cleaned by other tools hold
+    Integers and flags are read as VARIANT first, because files cleaned by other tools hold
     ``5.0`` or ``false`` in integer fields. A malformed line fails the job.
     """
     fields = [field for field in kind.fields if field_names is None or field.name in field_names]
@@ -98,8 +98,9 @@ def _json_object(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_NULLS)
 
 
-def _type_in_file(field: Field) -> StringType | VariantType:
-    return StringType() if field.value_type is ValueType.TEXT else VariantType()
+def _type_in_file(field: Field) -> DataType:
+    reads_directly = field.value_type in (ValueType.TEXT, ValueType.REAL)
+    return field.cleaned_type if reads_directly else VariantType()
 
 
 def _cleaned_value(field: Field) -> Column:

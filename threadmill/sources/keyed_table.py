@@ -22,7 +22,7 @@ class KeyedTable:
     """A snapshot plus the batches of changes merged since. Keys must not be null.
 
     A merge writes only the changed rows, so its cost follows the change and not the table.
-    Once the changes outweigh the snapshot, the next merge folds them into a new one.
+    Once the changes outweigh the snapshot, they are folded into a new one.
     """
 
     def __init__(
@@ -58,11 +58,14 @@ class KeyedTable:
         if deletions is not None:
             removed = deletions.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removed, allowMissingColumns=True)
+        live = self._live_batches()
         with self._folder.commit(merge_id) as staged:
-            if self._snapshot_is_due():
-                self._apply(self.read(), changes).write.parquet(f"{staged}/{_SNAPSHOT}")
-            else:
+            if live:
                 changes.write.parquet(f"{staged}/{_CHANGES}")
+            else:
+                upserts.to(self.schema).write.parquet(f"{staged}/{_SNAPSHOT}")
+        if self._compaction_is_due():
+            self.compact()
 
     def compact(self) -> str:
         """Fold all changes into a snapshot and return its path, a plain Parquet table."""
@@ -84,6 +87,6 @@ class KeyedTable:
                 return batches[index:]
         return []
 
-    def _snapshot_is_due(self) -> bool:
+    def _compaction_is_due(self) -> bool:
         sizes = [self._folder.files.size(batch.path) for batch in self._live_batches()]
-        return not sizes or len(sizes) > _MAX_CHANGE_BATCHES or sum(sizes[1:]) > sizes[0]
+        return len(sizes) > _MAX_CHANGE_BATCHES or sum(sizes[1:]) > sizes[0]

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmill.filesystem import replacing
 
+_SLICES_PER_THEME = 16
+
 
 def cluster_by_theme(rows: DataFrame, *then_by: str) -> DataFrame:
     """Arrange rows for writing so that a filter on ``theme`` skips most row groups.
 
-    Rebalancing splits a large theme over many files and packs small themes together, where a
-    folder per theme would leave tens of thousands of tiny files.
+    Each theme is cut into a few even slices. Rebalancing splits large slices further and packs
+    small ones together, where a folder per theme would leave tens of thousands of tiny files.
     """
-    return rows.hint("rebalance", "theme").sortWithinPartitions("theme", *then_by)
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), F.lit(_SLICES_PER_THEME)))
+    arranged = sliced.hint("rebalance", "theme", "_slice").drop("_slice")
+    return arranged.sortWithinPartitions("theme", *then_by)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ def start_early_comments(
     comments: DataFrame,
     posts: DataFrame,
     output: str,
-    salts: int = 8,
+    salts: int = 4,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each comment written within an hour of its post to ``output``, once.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadmill.operators.cleaning import clean
-from threadmill.operators.parsing import BLANK, drop_parsed_text, parse_records
+from threadmill.operators.cleaning import parse_and_clean
+from threadmill.operators.parsing import BLANK
 from threadmill.plans.ingest import IngestedDumps
 from threadmill.plans.load import load_records
 from threadmill.plans.routes import load_ingested
@@ -24,7 +24,7 @@ def start_cleaning(
     lines: DataFrame, output: str, kind: RecordKind, interval: str | None = None
 ) -> StreamingQuery:
     """Append raw ``lines`` to ``output``: cleaned under ``outcome=record``, or as rejected."""
-    parsed = drop_parsed_text(clean(parse_records(lines, kind.field_names), kind))
+    parsed = parse_and_clean(lines, kind)
     writer = parsed.where(F.col("outcome") != BLANK).writeStream.partitionBy("outcome")
     return start(writer.format("parquet").option("path", output), output, interval)
 

@@ -15,9 +15,8 @@ from threadmill.sources.keyed_table import KeyedTable
 
 BATCH_BYTES = 2**36
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def parquet_stream(
@@ -56,8 +55,7 @@ def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
             # The table has this batch, but the stream's own state needs it computed again.
             changed.write.format("noop").mode("append").save()
         else:
-            with cached(changed):
-                table.merge(changed, merge_id)
+            table.merge(changed, merge_id)
 
     return for_each_batch(updates, merge).outputMode("update")
 
@@ -79,8 +77,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     Its partitions are never merged, so there is one per core rather than a fixed 200.
     """
     defaults = {
-        _STATE_PROVIDER: _ROCKSDB,
-        _CHANGELOG: "true",
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

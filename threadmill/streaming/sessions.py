@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from threadmill.functions.predicates import has_link, is_user
 from threadmill.functions.times import is_dated, period_number
-from threadmill.sources.batches import BatchFolder
 from threadmill.sources.keyed_table import KeyedTable
+from threadmill.streaming.history import in_weeks_of, remember
 from threadmill.streaming.runner import cached, for_each_batch, start
 
 SILENCE = 1_800
@@ -27,9 +27,6 @@ _SESSION_SCHEMA = (
     "author string, session_start bigint, session_end bigint, comment_count bigint, "
     "unique_posts bigint"
 )
-_VISIT_SCHEMA = (
-    "author string, slot bigint, link_id string, first bigint, last bigint, comments bigint"
-)
 
 
 def sessions_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -48,22 +45,15 @@ def start_user_sessions(
 
 def add_to_sessions(comments: DataFrame, output: str, name: str) -> None:
     """Save a batch's visits, then update the sessions. A replay skips what is committed."""
-    spark = comments.sparkSession
-    table, visits = sessions_table(spark, output), BatchFolder(spark, f"{output}/visits")
+    table = sessions_table(comments.sparkSession, output)
     if name in table:
         return
-    if name not in visits:
-        with visits.commit(name) as staged:
-            _visits(comments).write.parquet(staged)
-    arrived = visits.read(_VISIT_SCHEMA, batches=visits.batches()[-1:])
-
+    arrived, earlier = remember(_visits(comments), f"{output}/visits", name, "first")
     with cached(_touched_spans(arrived, table.read())) as spans:
+        visits = arrived.union(in_weeks_of(earlier, spans, "first", "last"))
         absorbed = spans.where(~F.col("is_new") & (F.col("first") != F.col("session_start")))
-        table.merge(
-            _sessions(spans, visits.read(_VISIT_SCHEMA)),
-            name,
-            deletions=absorbed.select("author", F.col("first").alias("session_start")),
-        )
+        deletions = absorbed.select("author", F.col("first").alias("session_start"))
+        table.merge(_sessions(spans, visits), name, deletions)
 
 
 def _visits(comments: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.json_values import as_epoch_seconds, json_type
 from threadmill.functions.times import is_dated, month_label, month_number
-from threadmill.operators.parsing import RECORD, parse_all_keys, parse_records, records_of
+from threadmill.operators.parsing import parse_all_keys, parse_records, records_of
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """Each top-level key with the number and the share of the records that have it."""
-    counts = materialize(_count_keys(_key_lists(_records(lines))))
+    counts = materialize(_count_keys(_key_lists(_with_keys(lines))))
     all_records = counts.where(F.col("json_key").isNull()).agg(F.sum("records")).scalar()
     keys = counts.where(F.col("json_key").isNotNull())
     return keys.withColumn("share", F.col("records") / all_records)
@@ -26,7 +26,7 @@ def key_profile(lines: DataFrame) -> DataFrame:
 def key_set_shapes(lines: DataFrame) -> DataFrame:
     """Each distinct set of top-level keys, with its number of records and its first line."""
     return (
-        _key_lists(_records(lines))
+        _key_lists(_with_keys(lines))
         .groupBy(F.sort_array("keys").alias("keys"))
         .agg(F.min("first_line_no").alias("first_line_no"), F.sum("records").alias("records"))
         .select(
@@ -54,10 +54,10 @@ def key_drift(lines: DataFrame) -> DataFrame:
     ``records`` counts the key in whichever of the two months has it.
     """
     dated = (
-        _records(lines, "created_utc")
+        parse_records(lines, ["created_utc"])
         .withColumn("created_utc", as_epoch_seconds(F.col("created_utc")))
         .where(is_dated())
-        .withColumn("month", month_number())
+        .withColumns({"month": month_number(), "keys": F.json_object_keys("json_line")})
     )
     counts = materialize(_count_keys(_key_lists(dated, "month"), "month"))
 
@@ -104,14 +104,14 @@ def required_fields_report(lines: DataFrame, kind: RecordKind) -> DataFrame:
     return tallies.select("theme", F.inline("fields"))
 
 
-def _records(lines: DataFrame, *field_names: str) -> DataFrame:
-    return parse_records(lines, field_names).where(F.col("outcome") == RECORD)
+def _with_keys(lines: DataFrame) -> DataFrame:
+    return parse_all_keys(lines, as_text=True).withColumn("keys", F.map_keys("record"))
 
 
 def _key_lists(records: DataFrame, *groups: str) -> DataFrame:
-    """Count records by their keys as written. A dump has few such lists and many records."""
+    """Count records by their ``keys`` as written. A dump has few such lists and many records."""
     return (
-        records.groupBy(*groups, F.json_object_keys("json_line").alias("keys"))
+        records.groupBy(*groups, "keys")
         .agg(F.count("*").alias("records"), F.min("line_no").alias("first_line_no"))
         .withColumn("keys", F.array_distinct("keys"))
     )

@@ -16,19 +16,20 @@ import pyarrow.compute as pc
 def place_in_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each comment's fragment ``top``, its ``depth`` below it and the top's ``ending``.
 
-    ``top`` is null for a comment that runs into a loop within its batch.
+    A comment that runs into a loop within its batch becomes a fragment of its own.
     """
     for batch in batches:
-        parents = _parent_rows(batch)
-        top = np.where(parents < 0, np.arange(len(batch)), parents)
+        parents, rows = _parent_rows(batch), np.arange(len(batch))
+        top = np.where(parents < 0, rows, parents)
         depth = (parents >= 0).astype(np.int64)
         for _ in range(len(batch).bit_length()):
             depth, top = depth + depth[top], top[top]
-        tops = pa.array(top, mask=parents[top] >= 0)
+        is_endless = parents[top] >= 0
+        tops = pa.array(np.where(is_endless, rows, top))
         yield (
             batch.select(["id", "theme", "parent"])
             .append_column("top", batch["id"].take(tops))
-            .append_column("depth", pa.array(depth))
+            .append_column("depth", pa.array(np.where(is_endless, 0, depth)))
             .append_column("ending", batch["ending"].take(tops))
         )
 

@@ -4,6 +4,7 @@ Nearly every parent is in the same thread as its reply. Comments are therefore s
 and cut into batches of fixed size, and each batch resolves the tree fragments inside it. What
 is left is a far smaller forest with one node per fragment whose parent lies in another batch.
 That forest is resolved by pointer doubling, in a number of joins logarithmic in its depth.
+No fragment is larger than a batch, so joining or grouping by fragment cannot skew.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from threadmill.functions.ids import COMMENT_PREFIX, answers_a_comment, answers_
 from threadmill.graph import fragments
 from threadmill.operators.dedup import first_copies
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize_counted, materialize_measured
+from threadmill.scratch import materialize, materialize_counted, materialize_measured
 from threadmill.session import shuffle_partitions
 
 cloudpickle.register_pickle_by_value(fragments)
@@ -36,15 +37,13 @@ def comment_depths(comments: DataFrame) -> DataFrame:
     """
     placed, _ = _place_in_fragments(comments)
     roots = _follow_to_roots(*_links_between_fragments(placed))
-    is_linked = F.col("steps").isNotNull()
-    ending = F.when(is_linked, F.col("root_ending")).otherwise(F.col("ending"))
-    depth = F.col("depth") + F.coalesce("steps", F.lit(0))
-    return _join_on_fragment(placed, roots, "left").select(
+    ends = ~F.coalesce("is_endless", F.lit(False))
+    return placed.join(roots, "top", "left").select(
         "id",
         "theme",
-        F.when(ending.isNotNull(), F.coalesce("above", "top")).alias("top_id"),
-        F.when(ending.isNotNull(), depth).cast("int").alias("depth"),
-        F.coalesce(ending, F.lit("loop")).alias("status"),
+        F.when(ends, F.coalesce("above", "top")).alias("top_id"),
+        F.when(ends, F.col("depth") + F.coalesce("steps", F.lit(0))).cast("int").alias("depth"),
+        F.when(ends, F.coalesce("ending_above", "ending")).otherwise("loop").alias("status"),
     )
 
 
@@ -56,25 +55,20 @@ def comment_subtree_sizes(comments: DataFrame) -> DataFrame:
     placed, count = _place_in_fragments(comments)
     links, link_count = _links_between_fragments(placed)
     own = (
-        _join_on_fragment(placed, links, "left_semi")
+        placed.join(links, "top", "left_semi")
         .groupBy("top")
         .agg(F.count("*").alias("size"), F.max("depth").alias("height"))
     )
-    subtrees = _sum_subtrees(links.join(own, "top"), link_count)
-    hanging = (
-        subtrees.join(links, "top")
-        .groupBy(F.col("parent").alias("id"))
-        .agg(
-            F.count("*").alias("direct_replies"),
-            (F.sum("size") + 1).alias("size"),
-            (F.max("height") + 1).alias("height"),
-        )
+    subtrees, endless = _sum_subtrees(materialize(links.join(own, "top")), link_count)
+    hanging = subtrees.groupBy(F.col("parent").alias("id")).agg(
+        F.count("*").alias("direct_replies"),
+        (F.sum("size") + 1).alias("size"),
+        (F.max("height") + 1).alias("height"),
     )
-    endless = _follow_to_roots(links, link_count).where(F.col("root_ending").isNull())
     groups = max(4 * shuffle_partitions(comments.sparkSession), count // _COMMENTS_PER_GROUP)
     return (
-        _join_on_fragment(placed, endless, "left_anti")
-        .join(hanging, "id", "left")
+        placed.join(endless, "top", "left_anti")
+        .join(materialize(hanging), "id", "left")
         .fillna({"direct_replies": 0, "size": 1, "height": 0})
         .groupBy(F.pmod(F.xxhash64("top"), F.lit(groups)))
         .applyInArrow(fragments.add_up_fragments, _SIZES_SCHEMA)
@@ -99,7 +93,7 @@ def _links_between_fragments(placed: DataFrame) -> tuple[DataFrame, int]:
         F.col("id").alias("parent"),
         F.col("top").alias("above"),
         (F.col("depth") + 1).alias("steps"),
-        F.col("ending").alias("root_ending"),
+        F.col("ending").alias("ending_above"),
     )
     hot = hot_keys(open_tops, "parent")
     return materialize_counted(
@@ -107,14 +101,6 @@ def _links_between_fragments(placed: DataFrame) -> tuple[DataFrame, int]:
     )
 
 
-def _join_on_fragment(placed: DataFrame, per_fragment: DataFrame, how: str) -> DataFrame:
-    """No fragment exceeds a batch. Only the comments in loops, which have none, could skew."""
-    joined = placed.where(F.col("top").isNotNull()).join(per_fragment, "top", how)
-    if how != "left":
-        return joined
-    return joined.unionByName(placed.where(F.col("top").isNull()), allowMissingColumns=True)
-
-
 def _with_onward_link(links: DataFrame, count: int, *columns: str) -> DataFrame:
     """Add ``onward``: the given columns of the link that starts where this one ends."""
     onward = links.select(F.col("top").alias("above"), F.struct(*columns).alias("onward"))
@@ -123,29 +109,24 @@ def _with_onward_link(links: DataFrame, count: int, *columns: str) -> DataFrame:
 
 
 def _follow_to_roots(links: DataFrame, count: int) -> DataFrame:
-    """Stretch every link up to its root. ``root_ending`` is null if there is none."""
-    carried = ["above", "steps", "root_ending"]
-    moved = F.col("onward").isNotNull()
+    """Stretch every link up to its root, or mark it ``is_endless`` if there is none."""
     links, moving = links.withColumn("moved", F.lit(False)), count
     while moving:
-        stretched = _with_onward_link(links, count, *carried).select(
+        stretched = _with_onward_link(links, count, "above", "steps", "ending_above").select(
             "top",
-            F.when(moved, F.col("onward.above")).otherwise(F.col("above")).alias("above"),
+            F.coalesce("onward.above", "above").alias("above"),
             (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
-            F.when(moved, F.col("onward.root_ending"))
-            .otherwise(F.col("root_ending"))
-            .alias("root_ending"),
-            moved.alias("moved"),
+            F.coalesce("onward.ending_above", "ending_above").alias("ending_above"),
+            F.col("onward").isNotNull().alias("moved"),
         )
         links, still_moving = materialize_measured(stretched, F.count_if("moved"))
-        # While any chain with an end is moving, its shortest part comes to rest each time.
+        # While a chain that has a root is moving, its uppermost link comes to rest each time.
         moving = 0 if still_moving == moving else still_moving
-    ending = F.when(~F.col("moved"), F.col("root_ending"))
-    return links.select("top", "above", "steps", ending.alias("root_ending"))
+    return links.select("top", "above", "steps", "ending_above", F.col("moved").alias("is_endless"))
 
 
-def _sum_subtrees(links: DataFrame, count: int) -> DataFrame:
-    """The ``size`` and ``height`` of each linked fragment together with all those below it.
+def _sum_subtrees(links: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The linked fragments with the ``size`` and ``height`` of all below, and the endless ones.
 
     When links span ``r`` fragments, each fragment knows its subtree less than ``r`` fragments
     down. It reports that along its link, so the receiver learns about the next ``r`` levels,
@@ -153,22 +134,23 @@ def _sum_subtrees(links: DataFrame, count: int) -> DataFrame:
     """
 
     def add_up(parts: DataFrame) -> DataFrame:
-        sums = (F.max(name).alias(name) for name in ("above", "steps", "height"))
-        return parts.groupBy("top").agg(*sums, F.sum("size").alias("size"))
+        kept = (F.max(name).alias(name) for name in ("parent", "above", "steps", "height"))
+        return parts.groupBy("top").agg(*kept, F.sum("size").alias("size"))
 
-    reporting = links.select("top", "above", "steps", "height", "size")
+    reporting = links.drop("ending_above")
     settled = [reporting.limit(0)]
     while count:
-        doubled = _with_onward_link(reporting, count, "above", "steps").select(
-            "top", "onward.above", F.col("steps") + F.col("onward.steps"), "height", "size"
+        doubled = _with_onward_link(reporting, count, "above", "steps").withColumns(
+            {"above": F.col("onward.above"), "steps": F.col("steps") + F.col("onward.steps")}
         )
         reports = reporting.select(
-            "above", F.lit(None), F.lit(None), F.col("height") + F.col("steps"), "size"
+            F.col("above").alias("top"), (F.col("height") + F.col("steps")).alias("height"), "size"
         )
         state, still_reporting = materialize_measured(
-            add_up(doubled.union(reports).toDF(*reporting.columns)), F.count("above")
+            add_up(doubled.unionByName(reports, allowMissingColumns=True)), F.count("above")
         )
         settled.append(state.where(F.col("above").isNull()))
         reporting = state.where(F.col("above").isNotNull())
         count = 0 if still_reporting == count else still_reporting
-    return add_up(reduce(DataFrame.unionByName, settled)).select("top", "size", "height")
+    subtrees = add_up(reduce(DataFrame.unionByName, settled))
+    return subtrees.where(F.col("parent").isNotNull()), reporting

@@ -52,12 +52,13 @@ def parse_records(
     )
 
 
-def parse_all_keys(lines: DataFrame) -> DataFrame:
-    """Keep the records and add ``record``, a map from every top-level key to its VARIANT.
+def parse_all_keys(lines: DataFrame, as_text: bool = False) -> DataFrame:
+    """Keep the records and add ``record``, a map from every top-level key to its value.
 
-    A key that a line repeats is in the map once per occurrence, in line order.
+    Values are VARIANT, or strings if ``as_text``. A key that a line repeats is in the map once
+    per occurrence, in line order.
     """
-    parsed = _with_record(lines, MapType(StringType(), VariantType()))
+    parsed = _with_record(lines, MapType(StringType(), StringType() if as_text else VariantType()))
     return parsed.where(F.col("record").isNotNull())
 
 

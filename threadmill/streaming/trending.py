@@ -45,12 +45,12 @@ def start_trending_posts(
 
 def _touched_windows(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     slot = F.col("slot")
-    reach = (
+    reach = arrived.withColumns({"first": slot - _REACH, "last": slot + _REACH})
+    nearby_slots = (
         arrived.select("link_id", "slot")
         .distinct()
-        .withColumns({"first": slot - _REACH, "last": slot + _REACH})
+        .select("link_id", _every_slot(slot - _REACH, slot + _REACH).alias("slot"))
     )
-    nearby_slots = reach.select("link_id", _every_slot(slot - _REACH, slot + _REACH).alias("slot"))
     nearby = in_weeks_of(earlier, reach, "first", "last").join(
         nearby_slots, ["link_id", "slot"], "left_semi"
     )

@@ -86,7 +86,7 @@ def tsv_of(path: Path) -> list[list[str]]:
 
 def forget_last_commit(output: Path) -> None:
     """Leave a stream as a crash would: its output has the last batch, its checkpoint has not."""
-    (commits,) = output.glob("**/_checkpoints/*/commits")
+    (commits,) = output.glob("**/_checkpoint/commits")
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)

@@ -67,9 +67,10 @@ def test_a_hot_key_and_null_keys_are_spread_over_the_join(spark, like_a_cluster,
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
     rows = spark.range(300_000).withColumn("key", key)
     lookup = spark.range(0, 300_000, 2).select(F.col("id").alias("key"), F.lit(1).alias("found"))
-    assert hot_keys(rows, "key") == [0]
+    hot = hot_keys(rows, "key")
+    assert list(hot) == [0]
 
-    joined = lookup_join(rows, lookup, "key", hot=[0], spread_by="id", how="left")
+    joined = lookup_join(rows, lookup, "key", hot=hot, spread_by="id", how="left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
     assert [sum(task[n] for task in tasks) for n in (1, 2)] == [300_000, 150_000]
     assert max(task[1] for task in tasks) < 30_000

@@ -69,7 +69,6 @@ def _popular_themes(history: DataFrame, themes: DataFrame, places: int) -> DataF
     """Faint votes for enough popular themes that ``places`` of them are new to the user."""
     wanted = history.groupBy("author").agg((F.count("*") + places).cast("int").alias("wanted"))
     ranks = wanted.select("author", F.explode(F.sequence(F.lit(1), "wanted")).alias("popularity"))
-    # Every user asks for the first few ranks, and many for the next ones.
-    hot = list(range(1, 10 * places))
+    hot = hot_keys(ranks, "popularity")
     popular = lookup_join(ranks, themes, "popularity", hot=hot, spread_by="author")
     return popular.select("author", "theme", 1e-12 / F.col("popularity"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators import activity
 from threadmill.scratch import materialize, materialize_counted
+from threadmill.session import side_by_side
 
 _STARTS = 3
 
@@ -26,14 +27,21 @@ def segment_users(comments: DataFrame, posts: DataFrame, segments: int = 5) -> D
         )
     )
     points, point_count = materialize_counted(users.groupBy(*activity.COUNT_COLUMNS).count())
-    if point_count < 2:
-        return users.withColumn("segment", F.lit(0))
+    if point_count <= segments:
+        own = F.row_number().over(Window.orderBy(*activity.COUNT_COLUMNS)) - 1
+        numbered = F.broadcast(points.withColumn("segment", own))
+        return users.join(numbered, list(activity.COUNT_COLUMNS)).select(*users.columns, "segment")
 
     features = array_to_vector(F.array(*map(F.log1p, activity.COUNT_COLUMNS)))
-    estimator = KMeans(
-        k=min(segments, point_count), weightCol="count", predictionCol="segment", tol=0.01
-    )
     training = points.withColumn("features", features)
-    models = [estimator.setSeed(seed).fit(training) for seed in range(_STARTS)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        estimator = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01)
+        return estimator.setSeed(seed).fit(training)
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        empty_segments = segments - sum(size > 0 for size in model.summary.clusterSizes)
+        return empty_segments, model.summary.trainingCost
+
+    best = min(side_by_side(fit, range(_STARTS)), key=shortcomings)
     return best.transform(users.withColumn("features", features)).drop("features")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators.parsing import parse_records, records_of
+from threadmill.operators.skew import small_side
 from threadmill.scratch import materialize
 
 HEAD_SIZE = 10_000
@@ -25,7 +26,7 @@ def random_sample(lines: DataFrame, size: int = RANDOM_SIZE, seed: int = 0) -> D
     draw = F.xxhash64(F.lit(seed), "theme", "line_no").alias("draw")
     records = materialize(records_of(parse_records(lines, []))).select("*", draw)
     sizes = records.groupBy("theme").agg(F.count("*").alias("theme_records"))
-    picks = materialize(_lowest(records, "draw", size).join(sizes, "theme"))
+    picks = small_side(_lowest(records, "draw", size).join(sizes, "theme"))
     return lines.join(picks, ["theme", "line_no"]).select(*lines.columns, "theme_records")
 
 
@@ -41,7 +42,7 @@ def _lowest(rows: DataFrame, order: str, size: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("theme").orderBy(order))
     bucket = F.pmod(F.xxhash64(order), F.lit(2 * size))
     minima = rows.groupBy("theme", bucket).agg(F.min(order).alias(order))
-    bounds = materialize(
+    bounds = small_side(
         minima.withColumn("place", place)
         .where(F.col("place") == size)
         .select("theme", F.col(order).alias("_bound"))

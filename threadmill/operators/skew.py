@@ -1,37 +1,53 @@
-"""Joins that stay balanced when one thread, author or parent holds much of the data.
+"""Joins that stay balanced when one theme, thread, author or parent holds much of the data.
 
 Adaptive execution splits a skewed join only in some plan shapes and only above a byte
-threshold, so the many-to-one joins of this package salt their heaviest keys themselves.
+threshold, so the many-to-one joins of this package take care of their heaviest keys themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.scratch import materialize_counted
 from threadmill.session import shuffle_partitions
 
+# Heavy values of a key, each with the number of salts over which its rows are spread.
+HotKeys = Mapping[Any, int]
+
 SALT = "_salt"
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 500
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 200
+MAX_BROADCAST_ROWS = 500_000
 _SAMPLE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 4
+_ROWS_PER_SALT = 2_000
+_MOST_SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list[Any]:
+def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
     """The heaviest values of ``key``, estimated from a sample of that one column.
 
-    The list only steers how work is divided, never a result. A value that misses it is small
+    They only steer how work is divided, never a result. A value that is not among them is small
     or holds less than one row in ``MAX_HOT_KEYS``. A known small ``row_count`` saves the scan.
     """
     if row_count is not None and row_count < HOT_KEY_ROWS:
-        return []
-    sample = rows.select(key).where(F.col(key).isNotNull()).sample(_SAMPLE_FRACTION, seed=0)
-    heavy = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+        return {}
+    heaviest = (
+        rows.select(key)
+        .dropna()
+        .sample(_SAMPLE_FRACTION, seed=0)
+        .groupBy(key)
+        .agg((F.count("*") / _SAMPLE_FRACTION).alias("_rows"))
+        .where(F.col("_rows") >= HOT_KEY_ROWS)
+        .orderBy(F.desc("_rows"))
+        .limit(MAX_HOT_KEYS)
+    )
+    most = _MOST_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return {value: min(math.ceil(n / _ROWS_PER_SALT), most) for value, n in heaviest.collect()}
 
 
 def lookup_join(
@@ -39,13 +55,13 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     *,
-    hot: Sequence[Any],
+    hot: HotKeys,
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``lookup`` that has few rows per ``key``.
 
-    Rows with a ``hot`` or null key are spread over all tasks by their ``spread_by`` column,
+    Rows with a ``hot`` or null key are spread over many tasks by their ``spread_by`` column,
     and only the lookup rows of the hot keys are repeated to meet them.
     """
     if how == "inner" and not hot:
@@ -54,18 +70,30 @@ def lookup_join(
     return salted.join(replicate(lookup, key, hot), [key, SALT], how).drop(SALT)
 
 
-def scatter(rows: DataFrame, key: str, hot: Sequence[Any], spread_by: str) -> DataFrame:
+def scatter(rows: DataFrame, key: str, hot: HotKeys, spread_by: str) -> DataFrame:
     """Salt the large side of a join. The salt is a hash, so a retried task repeats it."""
-    is_heavy = F.col(key).isNull() | F.col(key).isin(*hot)
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))).cast("int")
-    return rows.withColumn(SALT, F.when(is_heavy, salt).otherwise(0))
+    mixed = F.hash(spread_by)
+    salt = F.when(F.col(key).isNull(), mixed).otherwise(F.pmod(mixed, _salt_count(key, hot)))
+    return rows.withColumn(SALT, salt)
 
 
-def replicate(lookup: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
+def replicate(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Give the small side of a join every salt that :func:`scatter` can give to its key."""
-    last_salt = F.when(F.col(key).isin(*hot), _salt_count(lookup) - 1).otherwise(0)
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salt_count(key, hot) - 1)))
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """Save a table of short rows, such as one per theme, and broadcast it if they are few.
+
+    Beyond ``MAX_BROADCAST_ROWS`` it is joined by an ordinary shuffle.
+    """
+    saved, count = materialize_counted(rows)
+    return F.broadcast(saved) if count <= MAX_BROADCAST_ROWS else saved
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _salt_count(key: str, hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(1)
+    counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    # A map is searched entry by entry, so the other rows are ruled out by a set first.
+    return F.when(F.col(key).isin(list(hot)), counts[F.col(key)]).otherwise(1)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.operators.skew import small_side
 from threadmill.schemas import KINDS, LINE_SCHEMA
-from threadmill.scratch import materialize
 from threadmill.sources.archive import Archive
 from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import read_cleaned
@@ -26,7 +26,7 @@ def build_archive(
     """
     themes, archive = theme_list(themes), Archive(spark, folder)
     starts = [(theme, index * _LINES_PER_THEME) for index, theme in enumerate(themes)]
-    ranges = materialize(spark.createDataFrame(starts, "theme string, start bigint"))
+    ranges = small_side(spark.createDataFrame(starts, "theme string, start bigint"))
 
     def renumbered(rows: DataFrame) -> DataFrame:
         return rows.join(ranges, "theme").withColumn("line_no", F.col("start") + F.col("line_no"))

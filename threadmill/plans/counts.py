@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from threadmill.operators import activity
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
 from threadmill.scratch import materialize
+from threadmill.session import side_by_side
 from threadmill.sources.jsonl import read_cleaned
 from threadmill.sources.layout import Themes, theme_list, theme_paths
 from threadmill.sources.positions import scanned_theme
@@ -98,6 +99,5 @@ def count_and_rank(
 ) -> DataFrame:
     """Write both count files and the ranked summary of each theme, and return the summaries."""
     themes = theme_list(themes)
-    for kind in KINDS:
-        counts_to_tsv(spark, root, themes, kind, single_file)
+    side_by_side(lambda kind: counts_to_tsv(spark, root, themes, kind, single_file), KINDS)
     return rank_counts(spark, root, themes, single_file)

@@ -20,11 +20,7 @@ def load_cleaned(
     spark: SparkSession, root: str, themes: Themes, kind: RecordKind, load_id: str | None = None
 ) -> RecordTable:
     """Load the themes' cleaned files."""
-    themes = theme_list(themes)
-    records = read_cleaned(spark, root, themes, kind, numbered=True)
-    table = RecordTable(spark, root, kind)
-    table.load(normalize_cleaned(records, kind), load_id, themes)
-    return table
+    return load_records(read_cleaned(spark, root, themes, kind, numbered=True), root, kind, load_id)
 
 
 def load_raw(
@@ -46,7 +42,7 @@ def load_raw(
         require_no_rejects(parsed)
     write_rejects(parsed, root, themes, kind)
     table = RecordTable(spark, root, kind)
-    table.load(records_of(parsed), load_id, themes)
+    table.load(records_of(parsed), load_id)
     return table
 
 

@@ -13,8 +13,9 @@ from threadmill.filesystem import FileSystem, replacing
 from threadmill.operators import activity
 from threadmill.plans.ingest import IngestedDumps, ingest_dumps
 from threadmill.plans.load import load_records
-from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS
+from threadmill.schemas import COMMENTS, KINDS, RecordKind
 from threadmill.scratch import materialize
+from threadmill.session import side_by_side
 from threadmill.sources.parquet import cluster_by_theme
 from threadmill.sources.record_table import RecordTable
 from threadmill.sources.tsv import read_tsv, save_tsv, write_tsv
@@ -23,21 +24,19 @@ from threadmill.sources.tsv import read_tsv, save_tsv, write_tsv
 def dumps_to_user_summary(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Ingest, count and rank. Returns the summary as ``<root>/user_summary.tsv`` reads back.
 
-    The cleaned records stay in ``ingested`` and the counts in ``comment_counts`` and
-    ``post_counts``, all as Parquet with a ``theme`` column.
+    The cleaned records stay in ``ingested`` and the counts in ``counts/comments`` and
+    ``counts/posts``, all as Parquet with a ``theme`` column.
     """
     ingested = ingest_dumps(spark, folder, root)
     version = "".join(batch.name for batch in ingested.batches()[-1:])
 
-    def counts(rows: DataFrame, name: str) -> DataFrame:
-        path = f"{root}/{name}"
+    def counts(kind: RecordKind) -> DataFrame:
+        count = activity.comment_counts if kind is COMMENTS else activity.post_counts
+        rows, path = count(ingested.records(kind)), f"{root}/counts/{kind.table}"
         _write_once(cluster_by_theme(rows, "first_line_no"), path, version, DataFrameWriter.parquet)
         return spark.read.schema(rows.schema).parquet(path)
 
-    summary = activity.user_summary(
-        counts(activity.comment_counts(ingested.records(COMMENTS)), "comment_counts"),
-        counts(activity.post_counts(ingested.records(SUBMISSIONS)), "post_counts"),
-    )
+    summary = activity.user_summary(*side_by_side(counts, KINDS))
     _write_once(activity.sort_summary(summary), f"{root}/user_summary.tsv", version, save_tsv)
     return read_tsv(spark, f"{root}/user_summary.tsv", summary.schema)
 
@@ -53,12 +52,15 @@ def dumps_to_stored_tables(spark: SparkSession, folder: str, root: str) -> DataF
 
 def load_ingested(spark: SparkSession, ingested: IngestedDumps, root: str) -> None:
     """Load each ingested batch under its own name, so that none is ever loaded twice."""
-    for kind in KINDS:
+
+    def load(kind: RecordKind) -> None:
         loaded = set(RecordTable(spark, root, kind).load_ids())
         for batch in ingested.batches():
             if batch.name not in loaded:
                 load_records(ingested.records(kind, [batch]), root, kind, batch.name)
 
+    side_by_side(load, KINDS)
+
 
 def _write_once(
     rows: DataFrame, path: str, version: str, save: Callable[[DataFrameWriter, str], None]

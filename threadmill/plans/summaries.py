@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import activity
+from threadmill.operators.skew import small_side
 from threadmill.schemas import COMMENTS, SUBMISSIONS
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import read_cleaned
@@ -53,9 +54,12 @@ def summarize_stored(
 def write_stamped_summary(
     summary: DataFrame, totals: DataFrame, root: str, themes: Themes, single_file: bool = False
 ) -> DataFrame:
-    """Write each theme's summary, sorted by user, and return it with its ``file_name``."""
+    """Write each theme's summary, sorted by user, and return it with its ``file_name``.
+
+    ``totals`` has at most one row for each of ``themes``; only the names are collected.
+    """
     name = F.format_string(STAMPED_NAME, "comment_count", "post_count", "user_count")
-    names = materialize(totals.select("theme", name.alias("file_name")))
+    names = small_side(totals.select("theme", name.alias("file_name")))
     name_of = dict(names.collect())
     paths = {
         theme: f"{theme_folder(root, theme)}/{name_of.get(theme, STAMPED_NAME % (0, 0, 0))}"

@@ -21,6 +21,7 @@ from threadmill.plans.summaries import summarize_stored
 from threadmill.queries import sql_parts as sql
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
 from threadmill.scratch import scratch_path
+from threadmill.session import side_by_side
 from threadmill.sources.archive import Archive, for_both_kinds
 from threadmill.sources.layout import themes_of
 from threadmill.sources.record_table import RecordTable
@@ -234,7 +235,7 @@ QUERY_STORED_TABLES_SQL = f"""
 
 
 def query_table(spark: SparkSession, folder: str, author: str = DELETED) -> DataFrame:
-    """SQL with a positional parameter: one author's stored comments and posts by theme."""
+    """SQL with a positional parameter: one author's stored comments in each theme."""
     text = """
         SELECT theme, count(*) AS num_comments, count(DISTINCT link_id) AS num_comments_unique_posts
         FROM comments WHERE author = ? GROUP BY theme"""
@@ -248,6 +249,5 @@ QUERY_TABLE_SQL = f"""
 
 def _loaded_store(archive: Archive) -> str:
     root = scratch_path(archive.spark)
-    for kind in KINDS:
-        load_records(archive.cleaned(kind), root, kind)
+    side_by_side(lambda kind: load_records(archive.cleaned(kind), root, kind), KINDS)
     return root

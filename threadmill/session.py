@@ -1,11 +1,17 @@
-"""Session set-up for the command line. Every job also runs in a session built elsewhere."""
+"""Setting up a session and working within one. Jobs also run in a session built elsewhere."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,3 +37,20 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def side_by_side(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit a few independent jobs at once, so that each fills the cores the others leave idle.
+
+    They keep the caller's job group and scheduler pool. All finish before a failure is raised.
+    """
+    spark = SparkSession.active()
+    with ThreadPoolExecutor() as pool:
+        # Wrapping copies the caller's properties, and each thread needs a copy of its own.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in running]

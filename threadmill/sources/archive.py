@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.schemas import COMMENTS, KINDS, LINE_SCHEMA, SUBMISSIONS, RecordKind
+from threadmill.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -73,5 +73,7 @@ class Archive:
 
 def for_both_kinds(build: Callable[[RecordKind], DataFrame]) -> DataFrame:
     """The results of ``build`` for comments and submissions under a leading ``kind`` column."""
-    parts = (build(kind).select(F.lit(kind.name).alias("kind"), "*") for kind in KINDS)
-    return reduce(DataFrame.unionByName, parts)
+    comments, submissions = side_by_side(
+        lambda kind: build(kind).select(F.lit(kind.name).alias("kind"), "*"), KINDS
+    )
+    return comments.unionByName(submissions)

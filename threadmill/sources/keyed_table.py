@@ -28,6 +28,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
     ) -> None:
+        self.path = path
         self.schema = schema
         self.keys = list(keys)
         self._folder = BatchFolder(spark, path)

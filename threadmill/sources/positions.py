@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import FileSystem
+from threadmill.operators.skew import small_side
 from threadmill.scratch import materialize
 from threadmill.sources.layout import theme_of_folder
 
@@ -50,7 +51,7 @@ def number_lines(rows: DataFrame) -> DataFrame:
     part_number = F.regexp_extract("_file", r"\Apart-(\d+)", 1).try_cast("bigint")
     file_order = Window.partitionBy("theme").orderBy(part_number, *_BLOCK)
     lines_before = F.sum("lines").over(file_order) - F.col("lines")
-    offsets = materialize(
+    offsets = small_side(
         blocks.select("theme", *_BLOCK, (lines_before - F.col("first_row") + 1).alias("_offset"))
     )
     return (

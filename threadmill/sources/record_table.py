@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.filesystem import unique_name
 from threadmill.operators.dedup import dedup_first, new_rows_only
@@ -14,6 +15,8 @@ from threadmill.sources.batches import BatchFolder, batch_name
 from threadmill.sources.layout import Themes, table_path, theme_list
 from threadmill.sources.parquet import cluster_by_theme
 
+_MAX_THEMES_IN_FILTER = 10_000
+
 
 class RecordTable:
     """The stored table of one kind below ``root``. The first load creates it.
@@ -37,27 +40,37 @@ class RecordTable:
             rows = rows.withColumn("load_id", batch_name())
         return rows if themes is None else rows.where(rows.theme.isin(theme_list(themes)))
 
-    def load(
-        self, rows: DataFrame, load_id: str | None = None, themes: Themes | None = None
-    ) -> None:
+    def load(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the first line of each id that is not stored yet, and every row without an id.
 
         ``rows`` are in stored form. Repeating a ``load_id`` does nothing, which makes a retry
-        safe even for rows without an id. If ``themes`` names all themes of ``rows``, only their
-        stored ids are read.
+        safe even for rows without an id.
         """
         if load_id is None or load_id not in self._loads:
-            with self.loading(rows, load_id, themes):
+            with self.loading(rows, load_id):
                 pass
 
     @contextmanager
-    def loading(
-        self, rows: DataFrame, load_id: str | None = None, themes: Themes | None = None
-    ) -> Iterator[DataFrame]:
+    def loading(self, rows: DataFrame, load_id: str | None = None) -> Iterator[DataFrame]:
         """Write a load and yield the rows it would add; commit only if the block succeeds."""
         schema = self.kind.stored_schema
         with self._loads.commit(load_id or unique_name()) as staged:
-            typed = rows.to(schema)
-            new = new_rows_only(typed, self.read(themes)) if self.load_ids() else dedup_first(typed)
-            cluster_by_theme(new, "author").write.parquet(staged)
+            cluster_by_theme(self._unseen(rows.to(schema)), "author").write.parquet(staged)
             yield rows.sparkSession.read.schema(schema).parquet(staged)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """Compare only with the stored rows of the same themes and the same range of ids.
+
+        Ids grow with time, so the scan skips most earlier loads by their Parquet statistics.
+        """
+        if not self.load_ids():
+            return dedup_first(rows)
+        extents = rows.groupBy("theme").agg(F.min("id"), F.max("id")).dropna()
+        found = extents.limit(_MAX_THEMES_IN_FILTER + 1).collect()
+        if not found:
+            return dedup_first(rows)
+        if len(found) > _MAX_THEMES_IN_FILTER:
+            return new_rows_only(rows, self.read())
+        themes, lowest, highest = zip(*found)
+        nearby = self.read(themes).where(F.col("id").between(min(lowest), max(highest)))
+        return new_rows_only(rows, nearby)

@@ -17,7 +17,7 @@ from threadmill.operators.activity import (
     countable_posts,
 )
 from threadmill.sources.keyed_table import KeyedTable
-from threadmill.streaming.runner import start, upsert_into
+from threadmill.streaming.runner import start_upserting
 
 _SUMMARY_SCHEMA = (
     "theme string, author string, comment_count bigint, unique_posts bigint, post_count bigint"
@@ -52,8 +52,7 @@ def start_user_summary(
         .groupBy(*PER_THEME)
         .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in COUNT_COLUMNS))
     )
-    table = user_summary_table(comments.sparkSession, output)
-    return start(upsert_into(summary, table), output, interval)
+    return start_upserting(summary, user_summary_table(comments.sparkSession, output), interval)
 
 
 def hourly_activity_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -74,5 +73,4 @@ def start_hourly_activity(
             total("score").alias("score_sum"),
         )
     )
-    table = hourly_activity_table(comments.sparkSession, output)
-    return start(upsert_into(hours, table), output, interval)
+    return start_upserting(hours, hourly_activity_table(comments.sparkSession, output), interval)

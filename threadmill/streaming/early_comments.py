@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.ids import POST_PREFIX, post_key
 from threadmill.functions.times import HOUR, is_dated, period_number
-from threadmill.streaming.runner import start
+from threadmill.streaming.runner import start_appending
 
 _SCHEMA = "post_id string, comment_id string, delay_seconds bigint"
 
@@ -59,7 +59,7 @@ def start_early_comments(
         .select("post_id", "comment_id", delay.alias("delay_seconds"))
         .dropDuplicates()
     )
-    return start(matches.writeStream.format("parquet").option("path", output), output, interval)
+    return start_appending(matches, output, interval)
 
 
 def read_early_comments(spark: SparkSession, output: str) -> DataFrame:

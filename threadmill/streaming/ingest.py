@@ -15,7 +15,7 @@ from threadmill.plans.routes import load_ingested
 from threadmill.schemas import RecordKind
 from threadmill.sources.layout import table_path
 from threadmill.sources.zst import DumpFile
-from threadmill.streaming.runner import for_each_batch, start
+from threadmill.streaming.runner import start_appending, start_batches
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,9 +24,8 @@ def start_cleaning(
     lines: DataFrame, output: str, kind: RecordKind, interval: str | None = None
 ) -> StreamingQuery:
     """Append raw ``lines`` to ``output``: cleaned under ``outcome=record``, or as rejected."""
-    parsed = parse_and_clean(lines, kind)
-    writer = parsed.where(F.col("outcome") != BLANK).writeStream.partitionBy("outcome")
-    return start(writer.format("parquet").option("path", output), output, interval)
+    parsed = parse_and_clean(lines, kind).where(F.col("outcome") != BLANK)
+    return start_appending(parsed, output, interval, "outcome")
 
 
 def read_cleaning_output(spark: SparkSession, output: str, kind: RecordKind) -> DataFrame:
@@ -43,8 +42,11 @@ def start_loading(
     The table itself remembers the ids, so the stream holds no state and shares it with the
     batch loads that came before.
     """
-    writer = for_each_batch(records, lambda batch, name: load_records(batch, root, kind, name))
-    return start(writer, table_path(root, kind), interval)
+
+    def load(batch: DataFrame, name: str) -> None:
+        load_records(batch, root, kind, name)
+
+    return start_batches(records, load, table_path(root, kind), interval)
 
 
 def watch_dumps(
@@ -70,4 +72,4 @@ def watch_dumps(
     # Downloads often keep the age of the original, and Spark skips old files by default.
     files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(folder)
     arrivals = files.select("_metadata.file_path", "_metadata.file_size")
-    return start(for_each_batch(arrivals, ingest), root, interval, "dumps")
+    return start_batches(arrivals, ingest, root, interval)

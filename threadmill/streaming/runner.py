@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from threadmill.session import is_local
 from threadmill.sources.keyed_table import KeyedTable
 
 BATCH_BYTES = 2**36
@@ -30,24 +31,28 @@ def parquet_stream(
     return reader.parquet(pattern)
 
 
-def start(
-    writer: DataStreamWriter, output: str, interval: str | None, name: str = "stream"
+def start_batches(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    output: str,
+    interval: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream whose checkpoint is hidden in its ``output`` folder."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/_checkpoints/{name}")
-    with _state_defaults(SparkSession.active()):
-        return writer.trigger(**trigger).start()
+    """Pass each batch to ``handle`` with a commit name that a replay of the batch repeats."""
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"stream-{number}"))
+    return _start(writer.outputMode(mode), output, interval)
 
 
-def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, str], None], name: str = "stream"
-) -> DataStreamWriter:
-    """Pass each batch to ``handle`` with a commit name that a replay of the batch repeats."""
-    return rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+def start_appending(
+    rows: DataFrame, output: str, interval: str | None, *partition_by: str
+) -> StreamingQuery:
+    """Append the rows to the Parquet table ``output``, each exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
+    with _state_defaults(rows.sparkSession):
+        return _start(writer, output, interval)
 
 
-def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def start_upserting(updates: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
     """Merge the rows that each batch changes in a streaming aggregate into ``table``."""
 
     def merge(changed: DataFrame, merge_id: str) -> None:
@@ -57,16 +62,14 @@ def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
         else:
             table.merge(changed, merge_id)
 
-    return for_each_batch(updates, merge).outputMode("update")
+    with _state_defaults(updates.sparkSession):
+        return start_batches(updates, merge, table.path, interval, mode="update")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block that reads them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    """The checkpoint is hidden in the output, so that the two cannot get out of step."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
 
 
 @contextmanager
@@ -74,14 +77,15 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Defaults that a stream copies as it starts. What the session has set itself stands.
 
     State without a watermark grows with the archive, so it belongs on disk and not on the heap.
-    Its partitions are never merged, so there is one per core rather than a fixed 200.
+    Its partitions are never merged, so a single machine gets one per core rather than 200.
     """
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -19,7 +19,7 @@ from threadmill.functions.predicates import has_link, is_user
 from threadmill.functions.times import is_dated, period_number
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.streaming.history import in_weeks_of, remember
-from threadmill.streaming.runner import cached, for_each_batch, start
+from threadmill.streaming.runner import start_batches
 
 SILENCE = 1_800
 
@@ -38,9 +38,12 @@ def start_user_sessions(
     comments: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep all sessions, open ones included, in :func:`sessions_table`."""
+
+    def update(batch: DataFrame, name: str) -> None:
+        add_to_sessions(batch, output, name)
+
     rows = comments.where(is_user() & is_dated()).select("author", "link_id", "created_utc")
-    writer = for_each_batch(rows, lambda batch, name: add_to_sessions(batch, output, name))
-    return start(writer, output, interval)
+    return start_batches(rows, update, output, interval)
 
 
 def add_to_sessions(comments: DataFrame, output: str, name: str) -> None:
@@ -49,11 +52,14 @@ def add_to_sessions(comments: DataFrame, output: str, name: str) -> None:
     if name in table:
         return
     arrived, earlier = remember(_visits(comments), f"{output}/visits", name, "first")
-    with cached(_touched_spans(arrived, table.read())) as spans:
+    spans = _touched_spans(arrived, table.read()).persist()
+    try:
         visits = arrived.union(in_weeks_of(earlier, spans, "first", "last"))
         absorbed = spans.where(~F.col("is_new") & (F.col("first") != F.col("session_start")))
         deletions = absorbed.select("author", F.col("first").alias("session_start"))
         table.merge(_sessions(spans, visits), name, deletions)
+    finally:
+        spans.unpersist()
 
 
 def _visits(comments: DataFrame) -> DataFrame:
@@ -70,7 +76,10 @@ def _touched_spans(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     slots = arrived.groupBy("author", "slot").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
-    earlier = stored.join(arrived.select("author").distinct(), "author", "left_semi")
+    oldest = arrived.agg(F.min("first") - SILENCE).scalar()
+    earlier = stored.where(F.col("session_end") >= oldest).join(
+        arrived.select("author").distinct(), "author", "left_semi"
+    )
     spans = slots.select("author", "first", "last", F.lit(True).alias("is_new")).union(
         earlier.select("author", "session_start", "session_end", F.lit(False))
     )

@@ -11,7 +11,7 @@ from threadmill.functions.predicates import has_link
 from threadmill.functions.times import HOUR, is_dated, period_number
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.streaming.history import in_weeks_of, remember
-from threadmill.streaming.runner import for_each_batch, start
+from threadmill.streaming.runner import start_batches
 
 _SCHEMA = "link_id string, window_start bigint, comment_count bigint"
 _SLIDE = HOUR // 4
@@ -40,7 +40,7 @@ def start_trending_posts(
 
     usable = comments.where(F.col("id").isNotNull() & has_link() & is_dated())
     rows = usable.select("link_id", (period_number(_SLIDE) * _SLIDE).alias("slot"), "id")
-    return start(for_each_batch(rows, update), output, interval)
+    return start_batches(rows, update, output, interval)
 
 
 def _touched_windows(arrived: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ DUMPS = {
     "none_comments.zst": compress(b""),
     "zero_comments.zst": b"",
     "_comments.zst": compress(CONTENT),
+    "_hidden_comments.zst": compress(CONTENT),
     "notes.txt": b"not a dump",
 }
 

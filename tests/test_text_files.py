@@ -10,20 +10,23 @@ from tests.builders import (
     as_content,
     comments,
     compress,
+    lines,
     objects_of,
     parts_of,
+    posts,
     tsv_of,
     tuples,
     write_lines,
 )
 from threadmill import COMMENTS, SUBMISSIONS
+from threadmill.analytics.profiles import cleaning_yield
 from threadmill.filesystem import replacing
 from threadmill.operators.parsing import MalformedLineError
 from threadmill.plans.clean import clean_to_jsonl, extract_to_tsv
 from threadmill.plans.counts import counts_to_tsv
 from threadmill.plans.load import load_raw
 from threadmill.sources.dumps import DamagedDumpError
-from threadmill.sources.jsonl import read_cleaned, write_cleaned
+from threadmill.sources.jsonl import read_cleaned, write_cleaned, write_jsonl
 from threadmill.sources.tsv import read_tsv, write_tsv
 
 FAULTY = [{"id": "a"}, "", '{"id":', '{"id":\r"b"}']
@@ -65,6 +68,14 @@ def test_rejected_lines_are_set_aside_from_plain_and_compressed_dumps(spark, tmp
         assert rejected == [{"line_no": 3, "json_line": '{"id":'}]
 
 
+def test_the_dry_run_predicts_what_cleaning_writes(spark, tmp_path):
+    texts = ['{"title":"\\u00e9\\n","media":{"b":[1],"a":{}},"other":1}', "", "{", '{"ups":"5"}']
+    dump = write_lines(tmp_path / "demo/demo_submissions", texts)
+    clean_to_jsonl(spark, str(tmp_path), "demo", SUBMISSIONS, single_file=True)
+    sizes = dump.stat().st_size, dump.with_suffix(".jsonl").stat().st_size
+    assert tuples(cleaning_yield(lines(spark, texts), SUBMISSIONS)) == [("demo", 2, 1, 1, *sizes)]
+
+
 def test_a_damaged_dump_fails_its_theme(spark, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t/t_comments.zst").write_bytes(compress(as_content(FAULTY))[:-1])
@@ -115,6 +126,13 @@ def test_any_theme_name_stays_inside_the_root(spark, tmp_path):
     assert sorted(found) == sorted(zip(themes, themes))
 
 
+def test_media_text_that_is_not_json_cannot_break_a_line(spark, tmp_path):
+    rows = posts(spark, [{"media": '{"a":\n1}'}, {"media": "{made-up fault"}])
+    write_jsonl(rows, str(tmp_path / "posts.jsonl"), SUBMISSIONS, order=["line_no"])
+    written = [record["media"] for record in objects_of(tmp_path / "posts.jsonl")]
+    assert written == [{"a": 1}, "{made-up fault"]
+
+
 def test_cleaned_files_of_other_tools_may_mix_number_types(spark, tmp_path):
     write_lines(tmp_path / "t/t_comments.jsonl", ['{"score":5.0,"edited":false,"ups":1}'])
     records = read_cleaned(spark, str(tmp_path), "t", COMMENTS)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from threadmill.functions.aggregates import total
 from threadmill.functions.ids import answers_a_comment
 from threadmill.functions.predicates import DELETED, has_link, is_user
+from threadmill.functions.times import DAY, label_months, month_number
 from threadmill.operators.activity import PER_THEME, drop_null_authors
-from threadmill.operators.dedup import dedup_first, first_copies
+from threadmill.operators.dedup import dated_first_copies, dedup_first, first_copies
 from threadmill.operators.replies import join_parent, join_post
 from threadmill.operators.skew import hot_keys, replicate, scatter
 from threadmill.schemas import COMMENTS, RecordKind
@@ -119,3 +120,40 @@ def dangling_references(comments: DataFrame, posts: DataFrame) -> DataFrame:
         F.count_if(F.col("link_id") != F.col("parent_link_id")).alias("link_mismatch"),
         F.count_if(F.col("created_utc") < F.col("parent_created_utc")).alias("before_parent"),
     )
+
+
+def lookalike_authors(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Names that differ only in case or outer spaces, which the summaries count separately.
+
+    ``main_spelling`` is the one with the most records, ties to the smallest.
+    """
+    names = comments.select("author").union(posts.select("author")).where(is_user())
+    alike = Window.partitionBy(F.lower(F.trim("author")))
+    main = F.min_by("author", F.struct(-F.col("records"), "author"))
+    return (
+        names.groupBy("author")
+        .agg(F.count("*").alias("records"))
+        .withColumns({"main_spelling": main.over(alike), "spellings": F.count("*").over(alike)})
+        .where(F.col("spellings") > 1)
+    )
+
+
+def crawl_lag(comments: DataFrame, settling_time: int = 7 * DAY) -> DataFrame:
+    """By theme and month, how long after being written the comments were crawled.
+
+    A score read within ``settling_time`` may still have been moving, so months with a high
+    ``unsettled_share`` are not comparable with the others.
+    """
+    lag = F.when(~F.isnan("retrieved_on"), F.col("retrieved_on") - F.col("created_utc"))
+    known = F.when(lag >= 0, lag)
+    cells = (
+        dated_first_copies(comments, "theme", "retrieved_on")
+        .groupBy("theme", month_number().alias("month"))
+        .agg(
+            F.count("*").alias("comment_count"),
+            F.count(known).alias("with_crawl_time"),
+            (F.avg(known) / DAY).alias("mean_lag_days"),
+            F.avg((known < settling_time).cast("int")).alias("unsettled_share"),
+        )
+    )
+    return label_months(cells)

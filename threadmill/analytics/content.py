@@ -11,7 +11,7 @@ from threadmill.functions.aggregates import share_of
 from threadmill.functions.json_values import as_text, is_string
 from threadmill.functions.predicates import DELETED, REMOVED, has_media, is_user
 from threadmill.functions.text import terms_in
-from threadmill.functions.times import month_label, month_number
+from threadmill.functions.times import label_months, month_number
 from threadmill.operators.dedup import dated_first_copies, first_copies
 from threadmill.operators.parsing import parse_records
 from threadmill.schemas import RecordKind
@@ -22,7 +22,7 @@ def link_domain_stats(posts: DataFrame) -> DataFrame:
     site = F.regexp_replace(F.lower("domain"), r"\Awww\.", "").alias("site")
     return (
         first_copies(posts, "theme", "is_self", site, "author", "url", "score")
-        .where(~F.col("is_self").cast("boolean") & (F.col("site") != ""))
+        .where(_is_link_post() & (F.col("site") != ""))
         .groupBy("theme", "site")
         .agg(
             F.count("*").alias("post_count"),
@@ -33,6 +33,26 @@ def link_domain_stats(posts: DataFrame) -> DataFrame:
     )
 
 
+def reposted_links(posts: DataFrame) -> DataFrame:
+    """The addresses that link posts share, with the earliest post and the best-scoring one."""
+    copies = dated_first_copies(posts, "line_no", "theme", "is_self", "url", "score")
+    earliest = F.struct("created_utc", "line_no")
+    best = F.when(F.isnotnull("score"), F.struct(-F.col("score").cast("decimal(19,0)"), earliest))
+    return (
+        copies.where(_is_link_post() & (F.col("url") != ""))
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("post_count"),
+            F.count_distinct("theme").alias("theme_count"),
+            F.min_by("id", earliest).alias("first_post_id"),
+            F.min_by("score", earliest).alias("first_score"),
+            F.min_by("id", best).alias("best_post_id"),
+            F.max("score").alias("best_score"),
+        )
+        .where(F.col("post_count") > 1)
+    )
+
+
 def media_type_stats(posts: DataFrame) -> DataFrame:
     """Each theme's posts by media provider: its ``type``, ``none`` or ``other``."""
     copies = first_copies(posts, "theme", "over_18", F.col("media").alias("json_line"))
@@ -71,7 +91,7 @@ def deletion_and_edit_rates(records: DataFrame, kind: RecordKind) -> DataFrame:
             *(share_of(F.col(name)).alias(f"{name}_share") for name in conditions),
         )
     )
-    return cells.select("theme", month_label().alias("year_month"), *cells.columns[2:])
+    return label_months(cells)
 
 
 def term_mentions(comments: DataFrame, posts: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -98,4 +118,8 @@ def term_mentions(comments: DataFrame, posts: DataFrame, terms: Sequence[str]) -
             F.count_if("is_post").alias("post_count"),
         )
     )
-    return cells.select("theme", month_label().alias("year_month"), *cells.columns[2:])
+    return label_months(cells)
+
+
+def _is_link_post() -> Column:
+    return ~F.col("is_self").cast("boolean")

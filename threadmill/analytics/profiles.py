@@ -8,11 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.aggregates import total
 from threadmill.functions.json_values import as_epoch_seconds, json_type
 from threadmill.functions.times import is_dated, month_label, month_number
-from threadmill.operators.parsing import parse_all_keys, parse_records, records_of
+from threadmill.operators.cleaning import parse_and_clean
+from threadmill.operators.parsing import (
+    RECORD,
+    outcome_counts,
+    parse_all_keys,
+    parse_records,
+    records_of,
+)
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
+from threadmill.sources.jsonl import record_line
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
@@ -104,6 +113,21 @@ def required_fields_report(lines: DataFrame, kind: RecordKind) -> DataFrame:
     return tallies.select("theme", F.inline("fields"))
 
 
+def cleaning_yield(lines: DataFrame, kind: RecordKind) -> DataFrame:
+    """What cleaning would do to each theme: its lines by outcome, and bytes before and after."""
+    sized = lines.withColumn("raw_bytes", F.octet_length("json_line") + 1)
+    written = F.when(F.col("outcome") == RECORD, F.octet_length(record_line(kind)) + 1)
+    return (
+        parse_and_clean(sized, kind)
+        .groupBy("theme")
+        .agg(
+            *outcome_counts(),
+            F.sum("raw_bytes").alias("raw_bytes"),
+            total(written).alias("cleaned_bytes"),
+        )
+    )
+
+
 def _with_keys(lines: DataFrame) -> DataFrame:
     return parse_all_keys(lines, as_text=True).withColumn("keys", F.map_keys("record"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.aggregates import total
 from threadmill.functions.ids import answers_a_comment, answers_a_post, comment_key, post_key
 from threadmill.functions.predicates import has_link, has_readable_body, is_user
-from threadmill.functions.times import HOUR, month_label, month_number
+from threadmill.functions.times import HOUR, label_months, month_number
 from threadmill.operators.activity import zero_fill
 from threadmill.operators.dedup import dated_first_copies, first_copies
 from threadmill.operators.medians import with_middle_values
@@ -104,7 +104,7 @@ def first_response_times(comments: DataFrame, posts: DataFrame) -> DataFrame:
             F.avg("middle").alias("median_wait"),
         )
     )
-    return cells.select("theme", month_label().alias("year_month"), *cells.columns[2:])
+    return label_months(cells)
 
 
 def reply_edges(comments: DataFrame, posts: DataFrame) -> DataFrame:

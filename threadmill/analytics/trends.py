@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.aggregates import total
 from threadmill.functions.predicates import is_user
-from threadmill.functions.times import day_number, is_dated, month_label, month_number
+from threadmill.functions.times import day_number, is_dated, label_months, month_label, month_number
 from threadmill.operators.dedup import dated_first_copies
 
 
@@ -57,7 +57,7 @@ def with_grand_total(cells: DataFrame) -> DataFrame:
     nothing = cells.sparkSession.range(1, numPartitions=1).select()
     padded = cells.unionByName(nothing, allowMissingColumns=True)
     merged = padded.groupBy("theme", "month").agg(*(total(name).alias(name) for name in measures))
-    return merged.select("theme", month_label().alias("year_month"), *measures)
+    return label_months(merged)
 
 
 def cohort_retention(comments: DataFrame, posts: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.operators.cleaning import MissingFieldsError
 from threadmill.operators.parsing import MalformedLineError
@@ -105,7 +106,9 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     jobs = {"summary": routes.dumps_to_user_summary, "tables": routes.dumps_to_stored_tables}
     jobs.get(args.then, ingest.ingest_dumps)(spark, args.dumps, args.root)
     report = ingest.IngestedDumps(spark, args.root).report()
-    report.groupBy("status").agg({"*": "count", "records": "sum", "rejected_lines": "sum"}).show()
+    sums = (F.sum(name).alias(name) for name in ("records", "rejected_lines"))
+    report.groupBy("status").agg(F.count("*").alias("files"), *sums).show()
+    report.where(F.col("status") != "ok").select("file_name", "status").show(truncate=False)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:

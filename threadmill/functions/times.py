@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = 3_600
@@ -41,3 +41,8 @@ def month_label(month: str = "month") -> Column:
     """The ``yyyy-MM`` text of a column of month numbers."""
     first_day = F.add_months(F.date_from_unix_date(F.lit(0)), F.col(month))
     return F.substring(first_day.cast("string"), 1, 7)
+
+
+def label_months(rows: DataFrame) -> DataFrame:
+    """Turn the column ``month`` of month numbers into ``year_month``, keeping its place."""
+    return rows.withColumn("month", month_label()).withColumnRenamed("month", "year_month")

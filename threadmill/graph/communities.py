@@ -73,10 +73,7 @@ def _move_nodes(
     nodes, node_count = materialize_counted(
         _degrees(edges).select("node", "degree", F.col("node").alias("label"))
     )
-    # A weightless loop tells each node about its own community along with its neighbours'.
-    links = edges.where(F.col("source") != F.col("target")).union(
-        nodes.select("node", "node", F.lit(0))
-    )
+    links = _links(edges, edge_count, nodes)
     with message_passing(links, edge_count + node_count) as send:
         for sweep in range(_SWEEPS_PER_LEVEL):
             seed = level * _SWEEPS_PER_LEVEL + sweep
@@ -84,19 +81,30 @@ def _move_nodes(
     return nodes.select("node", "label"), node_count
 
 
+def _links(edges: DataFrame, edge_count: int, nodes: DataFrame) -> DataFrame:
+    """The edges between different nodes, each with its target's ``degree``.
+
+    A weightless loop is added so that each node hears about its own community too.
+    """
+    between = edges.where(F.col("source") != F.col("target"))
+    targets = nodes.select(F.col("node").alias("target"), "degree")
+    hubs = hot_keys(edges, "target", edge_count)
+    linked = lookup_join(between, targets, "target", hot=hubs, spread_by="source")
+    return linked.unionByName(targets.withColumns({"source": F.col("target"), "weight": F.lit(0)}))
+
+
 def _sweep(nodes: DataFrame, count: int, send: Send, total_weight: int, seed: int) -> DataFrame:
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     hot = hot_keys(nodes, "label", count)
-    members = lookup_join(nodes, volumes, "label", hot=hot, spread_by="node")
+    members = lookup_join(nodes.drop("degree"), volumes, "label", hot=hot, spread_by="node")
 
     is_own = F.col("source") == F.col("target")
     may_move = F.pmod(F.xxhash64(F.lit(seed), "target"), F.lit(100)) < _MOVING_PERCENT
     options = (
         send(members)
         .where(is_own | may_move)
-        .groupBy(F.col("target").alias("node"), "label", "volume")
+        .groupBy(F.col("target").alias("node"), "degree", "label", "volume")
         .agg(F.sum("weight").alias("pull"), F.bool_or(is_own).alias("is_own"))
-        .join(nodes.select("node", "degree"), "node")
     )
     degree = F.col("degree")
     others = F.col("volume") - F.when(F.col("is_own"), degree).otherwise(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
@@ -77,6 +77,12 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == REJECTED).select("theme", "line_no", "json_line")
 
 
+def outcome_counts() -> list[Column]:
+    """Aggregates of parsed lines: ``records``, ``blank_lines`` and ``rejected_lines``."""
+    names = {RECORD: "records", BLANK: "blank_lines", REJECTED: "rejected_lines"}
+    return [F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in names.items()]
+
+
 def require_no_rejects(parsed: DataFrame) -> None:
     """Raise :class:`MalformedLineError`, naming the first rejected line, if there is one."""
     count, first = rejects_of(parsed).agg(F.count("*"), F.min(F.struct("theme", "line_no"))).first()

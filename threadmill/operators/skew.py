@@ -22,7 +22,7 @@ HotKeys = Mapping[Any, int]
 SALT = "_salt"
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 200
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 _SAMPLE_FRACTION = 0.01
 _ROWS_PER_SALT = 2_000
 _MOST_SALTS_PER_PARTITION = 8

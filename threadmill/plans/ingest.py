@@ -7,12 +7,12 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from threadmill.filesystem import unique_name
 from threadmill.operators.cleaning import parse_and_clean
 from threadmill.operators.dedup import last_by
-from threadmill.operators.parsing import BLANK, RECORD, REJECTED
+from threadmill.operators.parsing import RECORD, REJECTED, outcome_counts
 from threadmill.schemas import LINE_SCHEMA, RecordKind
 from threadmill.sources.archive import for_both_kinds
 from threadmill.sources.batches import Batch, BatchFolder, batch_number
@@ -21,10 +21,9 @@ from threadmill.sources.zst import DumpFile, is_size_row, list_dumps, read_zst
 # The compressed bytes per commit, and so the most work that a stop can cost.
 BATCH_BYTES = 2**40
 
-_COUNTS = {"records": RECORD, "blank_lines": BLANK, "rejected_lines": REJECTED}
-_REPORT_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in ("file_name", "theme", "kind", "status")]
-    + [StructField(name, LongType()) for name in (*_COUNTS, "content_bytes", "file_bytes")]
+_REPORT_SCHEMA = (
+    "file_name string, theme string, kind string, status string, records bigint, "
+    "blank_lines bigint, rejected_lines bigint, content_bytes bigint, version string"
 )
 
 
@@ -53,18 +52,16 @@ class IngestedDumps:
 
     def report(self) -> DataFrame:
         """Each file's latest status (``ok``, ``damaged`` or ``ignored``) and line counts."""
-        return self._latest_attempts().drop("file_bytes")
+        return self._latest_attempts().drop("version")
 
     def unfinished(self, dumps: Sequence[DumpFile]) -> list[DumpFile]:
-        """The dumps that are new, or that were damaged and have since changed in size."""
+        """The dumps that are new, or that were damaged and have changed since."""
         if not self.batches():
             return list(dumps)
-        known = self._latest_attempts().select(
-            "file_name", "status", F.col("file_bytes").alias("bytes_then")
-        )
-        changed = (F.col("status") == "damaged") & (F.col("file_bytes") != F.col("bytes_then"))
-        due = self._listing(dumps).join(known, "file_name", "left")
-        names = {row.file_name for row in due.where(F.col("status").isNull() | changed).collect()}
+        listed, known = self._listing(dumps), self._latest_attempts()
+        is_settled = (known.status != "damaged") | (known.version == listed.version)
+        due = listed.join(known, (known.file_name == listed.file_name) & is_settled, "left_anti")
+        names = {row.file_name for row in due.collect()}
         return [dump for dump in dumps if dump.name in names]
 
     def add(self, dumps: Sequence[DumpFile]) -> None:
@@ -77,7 +74,7 @@ class IngestedDumps:
                 .otherwise("ok")
             )
             report = self._listing(dumps).join(tallies, ["theme", "kind"], "left")
-            report.withColumn("status", status).to(_REPORT_SCHEMA).write.parquet(f"{staged}/files")
+            report.withColumn("status", status).write.parquet(f"{staged}/files")
 
     def _write_kind(self, dumps: Sequence[DumpFile], kind: RecordKind, staged: str) -> DataFrame:
         """Write the kind's lines, sorted into folders by outcome, and tally the sound files."""
@@ -90,14 +87,11 @@ class IngestedDumps:
         )
         path = f"{staged}/{kind.name}"
         parsed.write.partitionBy("outcome").parquet(path)
-        counts = (
-            F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in _COUNTS.items()
-        )
         return (
             self._spark.read.schema("theme string, content_bytes bigint, outcome string")
             .parquet(path)
             .groupBy("theme")
-            .agg(*counts, F.max("content_bytes").alias("content_bytes"))
+            .agg(*outcome_counts(), F.max("content_bytes").alias("content_bytes"))
             .where(F.col("content_bytes").isNotNull())
         )
 
@@ -110,7 +104,7 @@ class IngestedDumps:
             "file_name": pa.array((dump.name for dump in dumps), pa.string()),
             "theme": pa.array((dump.theme for dump in dumps), pa.string()),
             "kind": pa.array((dump.kind and dump.kind.name for dump in dumps), pa.string()),
-            "file_bytes": pa.array((dump.size for dump in dumps), pa.int64()),
+            "version": pa.array((dump.version for dump in dumps), pa.string()),
         }
         return self._spark.createDataFrame(pa.table(columns))
 

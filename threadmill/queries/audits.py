@@ -100,3 +100,35 @@ DANGLING_REFERENCES_SQL = f"""
     LEFT JOIN {sql.first_copies("forum_comments")} parent ON c.parent_id = 't1_' || parent.id
     LEFT JOIN {sql.first_copies("forum_posts")} post ON c.link_id = 't3_' || post.id
     GROUP BY c.theme"""
+
+
+def lookalike_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that differ only in case or outer spaces and may split one user's counts."""
+    archive = Archive(spark, folder)
+    return audits.lookalike_authors(archive.comments, archive.posts)
+
+
+LOOKALIKE_AUTHORS_SQL = f"""
+    WITH names AS (
+        SELECT author, count(*) AS records
+        FROM (SELECT author FROM forum_comments UNION ALL SELECT author FROM forum_posts)
+        WHERE {sql.IS_USER} GROUP BY author)
+    SELECT a.author, a.records, first(b.author ORDER BY b.records DESC, b.author) AS main_spelling,
+        count(*) AS spellings
+    FROM names a JOIN names b ON lower(trim(a.author, ' ')) = lower(trim(b.author, ' '))
+    GROUP BY a.author, a.records HAVING spellings > 1"""
+
+
+def crawl_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """By theme and month, how soon comments were crawled, and so whether scores had settled."""
+    return audits.crawl_lag(Archive(spark, folder).comments)
+
+
+CRAWL_LAG_SQL = f"""
+    SELECT theme, {sql.MONTH} AS year_month, count(*) AS comment_count,
+        count(days) AS with_crawl_time, avg(days) AS mean_lag_days,
+        count(*) FILTER (days < 7) / nullif(count(days), 0) AS unsettled_share
+    FROM (SELECT *, CASE WHEN NOT isnan(retrieved_on) AND retrieved_on >= created_utc
+              THEN (retrieved_on - created_utc) / 86400 END AS days
+          FROM {sql.dated_first_copies("forum_comments")})
+    GROUP BY theme, year_month"""

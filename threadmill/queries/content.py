@@ -26,6 +26,22 @@ LINK_DOMAIN_STATS_SQL = f"""
     FROM {sql.first_copies("forum_posts")} WHERE NOT is_self AND site <> '' GROUP BY ALL"""
 
 
+def reposted_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses that were posted more than once, and whether the first post did best."""
+    return content.reposted_links(Archive(spark, folder).posts)
+
+
+REPOSTED_LINKS_SQL = f"""
+    SELECT url, count(*) AS post_count, count(DISTINCT theme) AS theme_count,
+        first(id ORDER BY created_utc, line_no) AS first_post_id,
+        first(score ORDER BY created_utc, line_no) AS first_score,
+        first(id ORDER BY score DESC, created_utc, line_no) FILTER (score IS NOT NULL)
+            AS best_post_id,
+        max(score) AS best_score
+    FROM {sql.dated_first_copies("forum_posts")} WHERE NOT is_self AND url <> ''
+    GROUP BY url HAVING post_count > 1"""
+
+
 def media_type_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each theme's posts by media provider."""
     return content.media_type_stats(Archive(spark, folder).posts)

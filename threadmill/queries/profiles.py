@@ -103,6 +103,12 @@ REQUIRED_FIELDS_REPORT_SQL = sql.both_kinds(
 )
 
 
+def cleaning_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of cleaning: each theme's kept and lost lines, and its size before and after."""
+    archive = Archive(spark, folder)
+    return for_both_kinds(lambda kind: profiles.cleaning_yield(archive.raw(kind), kind))
+
+
 def dump_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the faulty raw lines and list each with its problem."""
     archive, target = Archive(spark, folder), scratch_path(spark)

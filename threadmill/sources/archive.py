@@ -20,9 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.filesystem import FileSystem
 from threadmill.schemas import COMMENTS, KINDS, LINE_SCHEMA, SUBMISSIONS, RecordKind
 from threadmill.session import side_by_side
 
+_WORTH_SPREADING_BYTES = 2**18
+_SMALLEST_SPLIT_BYTES = 2**22
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -54,9 +58,10 @@ class Archive:
 
         Raw lines compress twentyfold and are costly to parse, so a small file is a lot of work.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = self._read(self.raw_path(kind), LINE_SCHEMA).rdd.getNumPartitions()
-        return lines.repartition(cores, "line_no") if 2 * splits <= cores else lines
+        cores, path = self.spark.sparkContext.defaultParallelism, self.raw_path(kind)
+        size = FileSystem(self.spark, path).size(path)
+        is_underused = _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES
+        return lines.repartition(cores, "line_no") if is_underused else lines
 
     def cleaned_path(self, kind: RecordKind) -> str:
         return self.path(f"forum_{kind.table}")

@@ -61,15 +61,20 @@ def object_format(columns: Sequence[str]) -> TextFormat:
 
 
 def record_format(kind: RecordKind) -> TextFormat:
-    """As :func:`object_format` for a kind's fields, with JSON text nested rather than quoted."""
+    """One cleaned record per row."""
+    return line_format(record_line(kind))
+
+
+def record_line(kind: RecordKind) -> Column:
+    """A kind's fields as a JSON object, in which JSON text is nested rather than quoted."""
     members = []
     for nested, run in groupby(kind.fields, lambda field: field.value_type is ValueType.JSON):
         names = [field.name for field in run]
         if nested:
-            members += [F.concat(F.lit(f'"{n}":'), F.coalesce(n, F.lit("null"))) for n in names]
+            members += [F.concat(F.lit(f'"{name}":'), _nested(F.col(name))) for name in names]
         else:
             members.append(F.btrim(_json_object(names), F.lit("{}")))
-    return line_format(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
 def write_jsonl(
@@ -98,6 +103,12 @@ def _json_object(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_NULLS)
 
 
+def _nested(text: Column) -> Column:
+    """JSON text on one line. Text that is not JSON is quoted, so it cannot break the record."""
+    value = F.coalesce(F.try_parse_json(text), text.cast("variant"))
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
 def _type_in_file(field: Field) -> DataType:
     reads_directly = field.value_type in (ValueType.TEXT, ValueType.REAL)
     return field.cleaned_type if reads_directly else VariantType()

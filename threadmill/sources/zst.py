@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -38,13 +38,19 @@ class DumpFile:
     size: int
     theme: str | None = None
     kind: RecordKind | None = None
+    modified_utc: int = 0
 
     @classmethod
-    def at(cls, uri: str, size: int) -> DumpFile:
+    def at(cls, uri: str, size: int, modified_utc: int) -> DumpFile:
         """The file at ``uri``, with the theme and kind that its name gives."""
-        unnamed = cls(uri, size)
-        match = _DUMP_NAME.fullmatch(unnamed.name)
-        return cls(uri, size, match[1], _KIND_BY_NAME[match[2]]) if match else unnamed
+        file = cls(uri, size, modified_utc=modified_utc)
+        match = _DUMP_NAME.fullmatch(file.name)
+        return replace(file, theme=match[1], kind=_KIND_BY_NAME[match[2]]) if match else file
+
+    @property
+    def version(self) -> str:
+        """A text that changes when the file is downloaded again."""
+        return f"{self.size} bytes at {self.modified_utc}"
 
     @property
     def name(self) -> str:
@@ -57,9 +63,9 @@ def list_dumps(spark: SparkSession, folder: str) -> list[DumpFile]:
     files, path = zst_decoder.locate(folder_uri)
     entries = files.get_file_info(pyarrow.fs.FileSelector(path))
     return [
-        DumpFile.at(f"{folder_uri}/{quote(entry.base_name)}", entry.size)
-        for entry in sorted(entries, key=lambda entry: entry.base_name)
-        if entry.is_file
+        DumpFile.at(f"{folder_uri}/{quote(file.base_name)}", file.size, int(file.mtime.timestamp()))
+        for file in sorted(entries, key=lambda entry: entry.base_name)
+        if file.is_file
     ]
 
 

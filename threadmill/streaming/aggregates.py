@@ -17,6 +17,7 @@ from threadmill.operators.activity import (
     countable_posts,
 )
 from threadmill.sources.keyed_table import KeyedTable
+from threadmill.streaming.duplicates import first_occurrences
 from threadmill.streaming.runner import start_upserting
 
 _SUMMARY_SCHEMA = (
@@ -47,7 +48,7 @@ def start_user_summary(
 
     summary = (
         events(visits, "comment_count")
-        .union(events(visits.dropDuplicates(), "unique_posts"))
+        .union(events(first_occurrences(visits), "unique_posts"))
         .union(events(countable_posts(posts), "post_count"))
         .groupBy(*PER_THEME)
         .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in COUNT_COLUMNS))

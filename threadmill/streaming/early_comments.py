@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.ids import POST_PREFIX, post_key
 from threadmill.functions.times import HOUR, is_dated, period_number
+from threadmill.streaming.duplicates import first_occurrences
 from threadmill.streaming.runner import start_appending
 
 _SCHEMA = "post_id string, comment_id string, delay_seconds bigint"
@@ -28,22 +29,16 @@ def start_early_comments(
     """
     is_usable = F.col("id").isNotNull() & is_dated()
     hour = period_number(HOUR)
-    replies = (
-        comments.where(is_usable & F.col("link_id").startswith(POST_PREFIX))
-        .select("link_id", "id", "created_utc")
-        .dropDuplicates()
-        .select(
-            "link_id",
-            hour.alias("hour"),
-            F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
-            F.col("id").alias("comment_id"),
-            F.col("created_utc").alias("written"),
-        )
+    on_posts = comments.where(is_usable & F.col("link_id").startswith(POST_PREFIX))
+    replies = first_occurrences(on_posts.select("link_id", "id", "created_utc")).select(
+        "link_id",
+        hour.alias("hour"),
+        F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
+        F.col("id").alias("comment_id"),
+        F.col("created_utc").alias("written"),
     )
     heads = (
-        posts.where(is_usable)
-        .select("id", "created_utc")
-        .dropDuplicates()
+        first_occurrences(posts.where(is_usable).select("id", "created_utc"))
         .select(
             post_key().alias("link_id"),
             F.explode(F.array(hour, hour + 1)).alias("hour"),

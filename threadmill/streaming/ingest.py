@@ -14,7 +14,7 @@ from threadmill.plans.load import load_records
 from threadmill.plans.routes import load_ingested
 from threadmill.schemas import RecordKind
 from threadmill.sources.layout import table_path
-from threadmill.sources.zst import DumpFile
+from threadmill.sources.zst import DumpFile, list_dumps
 from threadmill.streaming.runner import start_appending, start_batches
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -63,13 +63,20 @@ def watch_dumps(
 
     def ingest(arrivals: DataFrame, _name: str) -> None:
         ingested = IngestedDumps(spark, root)
-        dumps = [DumpFile.at(file.file_path, file.file_size) for file in arrivals.collect()]
-        if unfinished := ingested.unfinished(dumps):
+        dumps = [DumpFile.at(*file) for file in arrivals.collect()]
+        if unfinished := ingested.unfinished([*dumps, *_never_announced(spark, folder)]):
             ingested.add(unfinished)
         load_ingested(spark, ingested, root)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # Downloads often keep the age of the original, and Spark skips old files by default.
     files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(folder)
-    arrivals = files.select("_metadata.file_path", "_metadata.file_size")
+    modified = F.unix_seconds("_metadata.file_modification_time")
+    arrivals = files.select("_metadata.file_path", "_metadata.file_size", modified)
     return start_batches(arrivals, ingest, root, interval)
+
+
+def _never_announced(spark: SparkSession, folder: str) -> list[DumpFile]:
+    """The dumps that Spark's file source passes over: empty ones and those with hidden names."""
+    dumps = (dump for dump in list_dumps(spark, folder) if dump.kind)
+    return [dump for dump in dumps if not dump.size or dump.name.startswith(("_", "."))]

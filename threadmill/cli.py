@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -44,8 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:32}{query.summary}")
         return 0
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(spark, args)
     except _USER_ERRORS as error:
         print(f"threadmill: {error}", file=sys.stderr)
         return 1
@@ -128,7 +128,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="threadmill", description="Process discussion-forum archives.")
-    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    known = _arguments()
+    for option in ("--master", "--conf"):
+        parser.add_argument(option, **known[option])
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(run: Command, *arguments: str) -> None:
@@ -136,7 +138,7 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for argument in arguments:
-            subparser.add_argument(argument, **_arguments()[argument])
+            subparser.add_argument(argument, **known[argument])
 
     command(_clean, "root", "themes", "--kind", "--strict", "--single-file")
     command(_extract, "kind", "source", "target", "--strict", "--single-file")
@@ -157,6 +159,7 @@ def _parser() -> ArgumentParser:
 def _arguments() -> dict[str, dict[str, Any]]:
     kinds = [kind.name for kind in KINDS]
     switch = {"action": "store_true"}
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     return {
         "root": {"help": "the folder that holds the theme folders and the stored tables"},
         "themes": {"nargs": "+", "help": "names of communities"},
@@ -174,7 +177,9 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "--raw": {**switch, "help": "read the raw dumps"},
         "--load-id": {"help": "a name that makes a repeat of this load do nothing"},
         "--size": {"type": int, "default": HEAD_SIZE, "help": "records per sample"},
-        "--arg": {"type": _parameter, "action": "append", "default": [], "metavar": "NAME=VALUE"},
+        "--arg": {**assignments, "help": "a parameter of the query, bound as text"},
+        "--conf": {**assignments, "help": "a Spark setting, such as the memory to use"},
+        "--master": {"help": "the Spark master, if not set by spark-submit"},
         "--output": {"help": "write Parquet here, or TSV if it ends in .tsv, instead of printing"},
         "--then": {"choices": ["summary", "tables"], "help": "the route to continue on"},
         "--interval": {"help": "keep watching at this interval, such as '5 minutes'"},
@@ -182,15 +187,12 @@ def _arguments() -> dict[str, dict[str, Any]]:
     }
 
 
-def _parameter(text: str) -> tuple[str, Any]:
-    """``name=value``, where a value that is valid JSON has its JSON type and any other is text."""
+def _assignment(text: str) -> tuple[str, str]:
+    """``name=value``. The value stays text, so an author called 007 is not taken for 7."""
     name, separator, value = text.partition("=")
     if not separator:
         raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+    return name, value
 
 
 def _kinds(args: Namespace) -> list[RecordKind]:

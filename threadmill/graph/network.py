@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,11 +11,13 @@ from pyspark.sql import functions as F
 from threadmill.functions.predicates import is_user
 from threadmill.operators.dedup import first_copies
 from threadmill.operators.replies import join_parent
-from threadmill.operators.skew import HOT_KEY_ROWS, SALT, hot_keys, replicate, scatter
+from threadmill.operators.skew import SALT, hot_keys, replicate, scatter
 from threadmill.session import shuffle_partitions
 
 Send = Callable[[DataFrame], DataFrame]
 
+_LEAST_EDGES_PER_TASK = 50_000
+
 
 def replies_between_users(comments: DataFrame) -> DataFrame:
     """One row per comment by ``source`` whose parent comment is by another user, ``target``."""
@@ -60,7 +61,8 @@ def message_passing(edges: DataFrame, edge_count: int) -> Iterator[Send]:
     partitions, so an iteration moves only the values and the combined messages.
     """
     hubs = hot_keys(edges, "source", edge_count)
-    width = min(shuffle_partitions(edges.sparkSession), math.ceil((edge_count + 1) / HOT_KEY_ROWS))
+    # Spark does not merge the partitions of a cached table, so a small graph asks for few.
+    width = min(shuffle_partitions(edges.sparkSession), 2 + edge_count // _LEAST_EDGES_PER_TASK)
     laid_out = (
         scatter(edges, "source", hubs, "target")
         .repartition(width, "source", SALT)

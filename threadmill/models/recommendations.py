@@ -9,7 +9,10 @@ from threadmill.functions.predicates import is_user
 from threadmill.operators.dedup import dated_first_copies
 from threadmill.operators.overlap import themes_sharing_users
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize, materialize_counted
+from threadmill.scratch import materialize, materialize_counted, materialize_measured
+
+# Below any real vote, which is at least one user in a theme's members.
+_FAINT_VOTE = 1e-12
 
 
 def recommend_themes(
@@ -25,12 +28,7 @@ def recommend_themes(
         is_user() & (F.col("created_utc") < cutoff)
     )
     history, count = materialize_counted(past.groupBy("author", "theme").count())
-    by_size = Window.orderBy(F.desc("members"), "theme")
-    themes = materialize(
-        history.groupBy("theme")
-        .agg(F.count("*").alias("members"))
-        .withColumn("popularity", F.row_number().over(by_size))
-    )
+    themes = materialize(history.groupBy("theme").agg(F.count("*").alias("members")))
 
     related = materialize(_related_themes(history, themes, neighbours))
     hot = hot_keys(history, "theme", count)
@@ -68,7 +66,11 @@ def _related_themes(history: DataFrame, themes: DataFrame, neighbours: int) -> D
 def _popular_themes(history: DataFrame, themes: DataFrame, places: int) -> DataFrame:
     """Faint votes for enough popular themes that ``places`` of them are new to the user."""
     wanted = history.groupBy("author").agg((F.count("*") + places).cast("int").alias("wanted"))
+    wanted, most_wanted = materialize_measured(wanted, F.max("wanted"))
+    by_size = [F.desc("members"), F.asc("theme")]
+    top = themes.orderBy(by_size).limit(most_wanted or 0)
+    ranked = top.withColumn("popularity", F.row_number().over(Window.orderBy(by_size)))
     ranks = wanted.select("author", F.explode(F.sequence(F.lit(1), "wanted")).alias("popularity"))
     hot = hot_keys(ranks, "popularity")
-    popular = lookup_join(ranks, themes, "popularity", hot=hot, spread_by="author")
-    return popular.select("author", "theme", 1e-12 / F.col("popularity"))
+    popular = lookup_join(ranks, ranked, "popularity", hot=hot, spread_by="author")
+    return popular.select("author", "theme", _FAINT_VOTE / F.col("popularity"))

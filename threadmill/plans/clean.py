@@ -33,9 +33,9 @@ def clean_to_jsonl(
     parsed = read_dumps(spark, root, themes, kind, parse_and_clean)
     if strict:
         require_no_rejects(parsed)
-    write_cleaned(records_of(parsed), root, themes, kind, single_file)
     write_rejects(parsed, root, themes, kind)
-    return records_of(parsed)
+    write_cleaned(records_of(parsed), root, themes, kind, single_file)
+    return records_of(parsed).to(kind.cleaned_schema)
 
 
 def extract_to_tsv(

@@ -41,7 +41,7 @@ def clean_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, but failing if some field occurs in no comment."""
+    """The cleaned comments, or an error if some field occurs in no comment."""
     return cleaning.clean_strictly(Archive(spark, folder).raw(COMMENTS), COMMENTS)
 
 
@@ -54,7 +54,7 @@ def clean_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, but failing if some field occurs in no submission."""
+    """The cleaned submissions, or an error if some field occurs in no submission."""
     return cleaning.clean_strictly(Archive(spark, folder).raw(SUBMISSIONS), SUBMISSIONS)
 
 

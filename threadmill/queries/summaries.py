@@ -58,7 +58,7 @@ def comment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_seen_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The same in the order of the count files: users as they first appear in a theme."""
+    """The comment counts in the order of their files: users as they first appear in a theme."""
     return activity.first_seen_order(comment_counts(spark, folder))
 
 
@@ -80,7 +80,7 @@ POST_COUNTS_SQL = f"""
 
 
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Both sides joined, with nulls where a user only comments or only posts."""
+    """Comment and post counts joined, with nulls where a user only comments or only posts."""
     return activity.merge_counts(comment_counts(spark, folder), post_counts(spark, folder))
 
 

@@ -26,27 +26,29 @@ def scan_lines(spark: SparkSession, paths: Iterable[str], theme: Column) -> Data
     return with_block_position(scan.select(theme.alias("theme"), F.col("value").alias("json_line")))
 
 
+def read_jsonl(spark: SparkSession, paths: str | Iterable[str], kind: RecordKind) -> DataFrame:
+    """The kind's fields from files of cleaned records. A malformed line fails the job.
+
+    Integers and flags are read as VARIANT first, because files cleaned by other tools hold
+    ``5.0`` or ``false`` in integer fields. Only the fields that are used get decoded.
+    """
+    schema = StructType([StructField(field.name, _type_in_file(field)) for field in kind.fields])
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    records = spark.read.schema(schema).json(paths, mode="FAILFAST")
+    return records.select(*map(_cleaned_value, kind.fields))
+
+
 def read_cleaned(
     spark: SparkSession,
     root: str,
     themes: Themes,
     kind: RecordKind,
-    field_names: Sequence[str] | None = None,
+    field_names: Sequence[str] = ("*",),
     numbered: bool = False,
 ) -> DataFrame:
-    """The themes' cleaned records: ``theme``, the fields and, if ``numbered``, ``line_no``.
-
-    Integers and flags are read as VARIANT first, because files cleaned by other tools hold
-    ``5.0`` or ``false`` in integer fields. A malformed line fails the job.
-    """
-    fields = [field for field in kind.fields if field_names is None or field.name in field_names]
-    schema = StructType([StructField(field.name, _type_in_file(field)) for field in fields])
-    paths = list(cleaned_paths(root, themes, kind).values())
-    records = (
-        spark.read.schema(schema)
-        .json(paths, mode="FAILFAST")
-        .select(scanned_theme(spark, root).alias("theme"), *map(_cleaned_value, fields))
-    )
+    """The themes' cleaned records: ``theme``, the fields and, if ``numbered``, ``line_no``."""
+    scan = read_jsonl(spark, cleaned_paths(root, themes, kind).values(), kind)
+    records = scan.select(scanned_theme(spark, root).alias("theme"), *field_names)
     return number_lines(with_block_position(records)) if numbered else records
 
 

@@ -68,7 +68,7 @@ def forest(spark, parents):
 
 @pytest.fixture(params=[1, 40, 10_000], ids="batches of {}".format)
 def any_batch_size(request, settings, like_a_cluster):
-    """From every comment being a fragment of its own to nearly whole trees in one batch."""
+    """From leaving all the work to the joins to doing nearly all of it within one batch."""
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(request.param)})
 
 
@@ -115,7 +115,7 @@ def test_influence_is_twenty_iterations_of_weighted_pagerank(spark):
     assert_same_rows(result, [(user, rank[user], received[user]) for user in users])
 
 
-def test_components_follow_long_chains_but_not_one_way_replies(spark):
+def test_components_follow_long_chains_but_not_one_way_replies(spark, any_batch_size):
     chain, leaves = names("c", 120), names("leaf", 30)
     random.Random(0).shuffle(chain)
     mutual = both_ways([*pairwise(chain), *(("star", leaf) for leaf in leaves), ("x", "y")])

@@ -13,6 +13,7 @@ from tests.builders import comments, tuples
 from tests.comparison import assert_same_rows
 from threadmill import SUBMISSIONS
 from threadmill.analytics.affinity import co_commenter_pairs, similar_users
+from threadmill.graph.network import replies_between_users
 from threadmill.operators import overlap
 from threadmill.operators.cleaning import clean_lines
 from threadmill.operators.dedup import new_rows_only
@@ -52,6 +53,13 @@ def test_a_load_reduces_copies_before_its_one_wide_shuffle(spark, sample_archive
     assert "ReadSchema: struct<theme:string,id:string>" in plan
 
 
+def test_both_sides_of_the_parent_join_share_one_shuffle(spark, sample_archive, like_a_cluster):
+    replies = replies_between_users(Archive(spark, sample_archive).comments)
+    replies.collect()
+    final_plan = plan_of(replies).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_top_comments_are_limited_before_the_shuffle(spark, sample_archive):
     plan = plan_of(threads.top_comments_per_post(spark, sample_archive))
     assert re.search(r"WindowGroupLimit .*Partial", plan)

@@ -14,7 +14,8 @@ from threadmill.operators.overlap import themes_sharing_users, users_sharing_pos
 
 def theme_overlap(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """The common users of each pair of themes that has any, with the Jaccard index."""
-    members = all_users(comments, posts).where(is_user())
+    # The joins would add the null test to one branch only, which would then scan on its own.
+    members = all_users(comments, posts).where(is_user() & F.isnotnull("theme"))
     sizes = members.groupBy("theme").count()
     return (
         themes_sharing_users(members)

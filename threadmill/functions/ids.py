@@ -11,12 +11,12 @@ POST_PREFIX = "t3_"
 
 def comment_key() -> Column:
     """The ``parent_id`` that a reply to this comment has."""
-    return F.concat(F.lit(COMMENT_PREFIX), F.col("id"))
+    return _cited_as(COMMENT_PREFIX)
 
 
 def post_key() -> Column:
     """The ``link_id`` that a comment on this post has."""
-    return F.concat(F.lit(POST_PREFIX), F.col("id"))
+    return _cited_as(POST_PREFIX)
 
 
 def answers_a_comment() -> Column:
@@ -25,3 +25,12 @@ def answers_a_comment() -> Column:
 
 def answers_a_post() -> Column:
     return F.col("parent_id").startswith(POST_PREFIX)
+
+
+def _cited_as(prefix: str) -> Column:
+    """The prefixed id of a row that has one.
+
+    The result is never null, so a join adds no null filter below it. Such a filter on one side
+    of a self-join would keep the two sides from sharing their shuffle.
+    """
+    return F.concat_ws("", F.lit(prefix), "id")

@@ -3,3 +3,9 @@
 Every iteration ends in a scratch table, so plans stay short and a lost executor costs at most
 one iteration.
 """
+
+from pyspark import cloudpickle
+
+from threadmill.graph import within_batch
+
+cloudpickle.register_pickle_by_value(within_batch)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.graph import within_batch
 from threadmill.graph.network import partners
 from threadmill.operators.skew import hot_keys, lookup_join
 from threadmill.scratch import materialize_counted
@@ -24,14 +25,13 @@ def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
     """``node`` and a ``label`` that connected nodes share, for saved edges in both directions.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes the name
-    of the neighbour, or itself, that comes first in a hashed order, and nodes of one name merge.
-    The graph shrinks by a constant factor each time, even if it is one long chain.
+    of a connected node that comes first in a hashed order, and nodes of one name merge. Looking
+    at the neighbours alone would shrink even a long chain by a constant factor each time; each
+    task also looks as far as the edges of its batch reach.
     """
     levels = []
     while edge_count or not levels:
-        first = F.min(F.least(_hashed("source", len(levels)), _hashed("target", len(levels))))
-        nodes = edges.groupBy(F.col("source").alias("node"))
-        labels, count = materialize_counted(nodes.agg(first["name"].alias("label")))
+        labels, count = materialize_counted(_first_in_sight(edges, seed=len(levels)))
         levels.append((labels, count))
         merged = relabel(edges, edge_count, labels).where(F.col("source") != F.col("target"))
         edges, edge_count = materialize_counted(merged.distinct())
@@ -75,5 +75,11 @@ def name_groups(labels: DataFrame, name: str) -> DataFrame:
     return lookup_join(labels, groups, "label", hot=hot, spread_by="node").drop("label")
 
 
-def _hashed(end: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("name"))
+def _first_in_sight(edges: DataFrame, seed: int) -> DataFrame:
+    orders = {f"{end}_order": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    return (
+        edges.withColumns(orders)
+        .mapInArrow(within_batch.first_within_reach, "node string, label string, order bigint")
+        .groupBy("node")
+        .agg(F.min_by("label", "order").alias("label"))
+    )

@@ -11,19 +11,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.ids import COMMENT_PREFIX, answers_a_comment, answers_a_post
-from threadmill.graph import fragments
+from threadmill.graph import within_batch
 from threadmill.operators.dedup import first_copies
 from threadmill.operators.skew import hot_keys, lookup_join
 from threadmill.scratch import materialize, materialize_counted, materialize_measured
 from threadmill.session import shuffle_partitions
 
-cloudpickle.register_pickle_by_value(fragments)
-
 _PLACED_SCHEMA = "id string, theme string, parent string, top string, depth bigint, ending string"
 _SIZES_SCHEMA = "id string, theme string, direct_replies bigint, descendants bigint, height int"
 _COMMENTS_PER_GROUP = 100_000
@@ -71,7 +68,7 @@ def comment_subtree_sizes(comments: DataFrame) -> DataFrame:
         .join(materialize(hanging), "id", "left")
         .fillna({"direct_replies": 0, "size": 1, "height": 0})
         .groupBy(F.pmod(F.xxhash64("top"), F.lit(groups)))
-        .applyInArrow(fragments.add_up_fragments, _SIZES_SCHEMA)
+        .applyInArrow(within_batch.add_up_fragments, _SIZES_SCHEMA)
     )
 
 
@@ -82,7 +79,7 @@ def _place_in_fragments(comments: DataFrame) -> tuple[DataFrame, int]:
         first_copies(comments, "line_no", "theme", "link_id", "parent_id")
         .orderBy("link_id", "line_no")
         .select("id", "theme", parent.alias("parent"), ending.alias("ending"))
-        .mapInArrow(fragments.place_in_fragments, _PLACED_SCHEMA)
+        .mapInArrow(within_batch.place_in_fragments, _PLACED_SCHEMA)
     )
 
 

@@ -1,7 +1,7 @@
-"""The part of the tree analyses that runs inside tasks, on one bounded batch of comments.
+"""The graph steps that run inside tasks, each on one bounded batch of rows.
 
-A *fragment* is a maximal piece of a reply tree that lies within one batch. This module imports
-nothing from the package, so it can be sent to executors on which the package is not installed.
+They only shorten the paths that Spark's joins then have to follow. This module imports nothing
+from the package, so it can be sent to executors on which the package is not installed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 def place_in_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each comment's fragment ``top``, its ``depth`` below it and the top's ``ending``.
 
-    A comment that runs into a loop within its batch becomes a fragment of its own.
+    A fragment is a maximal piece of a reply tree within one batch. A comment that runs into a
+    loop within its batch becomes a fragment of its own.
     """
     for batch in batches:
         parents, rows = _parent_rows(batch), np.arange(len(batch))
@@ -49,6 +50,27 @@ def add_up_fragments(comments: pa.Table) -> pa.Table:
     return pa.table({"id": comments["id"], "theme": comments["theme"], **totals})
 
 
+def first_within_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each node with the node of lowest order that the batch's edges connect it to."""
+    for edges in batches:
+        ends = pa.concat_arrays([edges["source"], edges["target"]])
+        orders = np.concatenate([edges["source_order"], edges["target_order"]])
+        by_order = np.argsort(orders)
+        nodes = pc.unique(ends.take(by_order))
+        ranks = pc.index_in(ends, value_set=nodes).to_numpy()
+        node_orders = np.empty(len(nodes), np.int64)
+        node_orders[ranks] = orders
+
+        source, target = np.split(ranks, 2)
+        first = np.arange(len(nodes))
+        while ((a := first[source]) != (b := first[target])).any():
+            np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
+            while (first != first[first]).any():
+                first = first[first]
+        columns = {"node": nodes, "label": nodes.take(first), "order": node_orders[first]}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def _parent_rows(comments: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The row of each comment's parent, or -1 if it is not among these comments."""
     rows = pc.index_in(comments["parent"], value_set=comments["id"])

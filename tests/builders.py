@@ -10,12 +10,14 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from threadmill.schemas import COMMENTS, LINE_SCHEMA, SUBMISSIONS
+from threadmill.schemas import COMMENTS, KINDS, LINE_SCHEMA, SUBMISSIONS
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -41,6 +43,21 @@ def lines(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(table(({"json_line": text} for text in texts), LINE_SCHEMA))
 
 
+def generated(spark: SparkSession, count: int, **columns: str) -> DataFrame:
+    """Rows numbered ``n`` from 0 whose other columns are SQL expressions."""
+    columns = {"line_no": "n", "id": "string(n)", "theme": "'demo'", **columns}
+    rows = spark.range(count, numPartitions=5).toDF("n")
+    return rows.select(*(F.expr(text).alias(name) for name, text in columns.items()))
+
+
+def write_archive(folder: Path, **tables: Iterable[dict]) -> str:
+    """An archive with the given rows in ``forum_comments`` or ``forum_posts``."""
+    for kind in KINDS:
+        name = f"forum_{kind.table}"
+        pq.write_table(table(tables.get(name, []), kind.cleaned_schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 

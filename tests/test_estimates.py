@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import pytest
-from pyspark.sql import functions as F
 
-from tests.builders import comments, lines, lines_of, posts, tuples
-from threadmill import COMMENTS
+from tests.builders import comments, generated, posts, tuples
+from tests.comparison import assert_matches_sql, connect
 from threadmill.analytics import estimates
-from threadmill.operators.sampling import head_sample, random_sample
-from threadmill.plans.samples import write_random_samples
-
-
-def generated(spark, count, **columns):
-    """Rows numbered ``n`` from 0 whose other columns are SQL expressions."""
-    columns = {"line_no": "n", "id": "string(n)", "theme": "'demo'", **columns}
-    rows = spark.range(count, numPartitions=5).toDF("n")
-    return rows.select(*(F.expr(text).alias(name) for name, text in columns.items()))
+from threadmill.queries import estimates as named
+from threadmill.queries import sql_parts as sql
+from threadmill.queries.summaries import USER_SUMMARY_SQL
 
 
 def test_distinct_posts(spark):
@@ -67,24 +62,50 @@ def test_heavy_hitters_among_far_more_values_than_counters(spark):
     ]
 
 
-def test_head_sample_is_exact_with_wide_gaps_between_line_numbers(spark):
-    rows = generated(spark, 20_000, line_no="-n * n * n", theme="if(n < 7, 'small', 'large')")
-    found = tuples(head_sample(rows, 50), "theme", "place", "id")
-    assert sorted(found) == [
-        *(("large", place, str(20_000 - place)) for place in range(1, 51)),
-        *(("small", place, str(7 - place)) for place in range(1, 8)),
+def exact(archive: str, text: str) -> list[tuple]:
+    with connect(archive) as connection:
+        return connection.sql(text).fetchall()
+
+
+def test_user_summary_estimate_on_odd_rows(spark, mixed_archive):
+    found = named.approx_user_summary(spark, mixed_archive)
+    columns = ("theme", "author", "comment_count", "unique_posts_estimate", "post_count")
+    expected = [
+        (*user, pytest.approx(unique, rel=0.05), posted)
+        for *user, unique, posted in sorted(exact(mixed_archive, USER_SUMMARY_SQL))
     ]
+    assert sorted(tuples(found, *columns)) == expected
 
 
-def test_random_sample_is_even_and_independent_of_layout(spark):
-    rows = generated(spark, 8_000, theme="string(n % 20)", json_line="'{}'").drop("id")
-    picks = sorted(tuples(random_sample(rows), "line_no", "theme_records"))
-    assert len(picks) == 20 * 25 and {records for _, records in picks} == {400}
-    assert sum(line < 4_000 for line, _ in picks) == pytest.approx(250, abs=40)
-    assert sorted(tuples(random_sample(rows.repartition(3)), "line_no", "theme_records")) == picks
+def test_active_users_are_exact_while_they_fit_the_sketch(spark, mixed_archive):
+    rows = sql.both_kinds(lambda kind: f"SELECT theme, author, created_utc FROM forum_{kind.table}")
+    expected = f"""
+        SELECT theme, {sql.MONTH} AS year_month, count(*) AS row_count,
+            count(DISTINCT author) AS users_estimate
+        FROM ({rows}) WHERE {sql.IS_USER} AND {sql.IS_DATED} GROUP BY CUBE (theme, year_month)"""
+    assert_matches_sql(named.approx_active_users(spark, mixed_archive), expected, mixed_archive)
 
 
-def test_random_sample_writes_only_records_and_leaves_them_unchanged(spark, tmp_path):
-    texts = [' {"b": 1,  "a": "\\u00e9"}', "", "[]", "{}", "{}"]
-    write_random_samples(lines(spark, texts), str(tmp_path), COMMENTS)
-    assert lines_of(tmp_path / "demo/demo_comments.random.jsonl") == [texts[0], "{}", "{}"]
+def test_score_quantiles_on_odd_rows(spark, mixed_archive):
+    scores = sql.both_kinds(
+        lambda kind: f"""SELECT theme, list(score ORDER BY score)
+            FROM {sql.first_copies(f"forum_{kind.table}")} WHERE score IS NOT NULL GROUP BY theme"""
+    )
+    groups = {(kind, theme): values for kind, theme, values in exact(mixed_archive, scores)}
+    found = named.approx_score_quantiles(spark, mixed_archive).collect()
+    assert len(found) == len(groups)
+    for row in found:
+        values = groups[row.kind, row.theme]
+        assert row[2:5] == (len(values), values[0], values[-1])
+        for fraction, estimate in zip((0.5, 0.9, 0.99), row[5:]):
+            rank = fraction * len(values)
+            assert bisect_left(values, estimate) - 1 <= rank <= bisect_right(values, estimate) + 1
+
+
+def test_heavy_hitters_are_exact_while_they_fit_the_counters(spark, mixed_archive):
+    expected = """
+        SELECT field_name, field_value, count(*) AS rows_estimate,
+            CAST(sum(count(*)) OVER (PARTITION BY field_name) AS BIGINT) AS total_rows
+        FROM forum_comments UNPIVOT (field_value FOR field_name IN (author, link_id))
+        GROUP BY field_name, field_value QUALIFY rows_estimate >= 0.004 * total_rows"""
+    assert_matches_sql(named.approx_heavy_hitters(spark, mixed_archive), expected, mixed_archive)

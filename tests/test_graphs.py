@@ -8,26 +8,34 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.builders import comments, tuples
+from tests.builders import comments, write_archive
 from tests.comparison import assert_same_rows
-from threadmill.graph.communities import reply_communities
-from threadmill.graph.components import mutual_reply_components
-from threadmill.graph.cores import reply_core_numbers
-from threadmill.graph.influence import user_influence_rank
 from threadmill.graph.trees import comment_depths, comment_subtree_sizes
+from threadmill.queries.graphs import (
+    mutual_reply_components,
+    reply_communities,
+    reply_core_numbers,
+    user_influence_rank,
+)
 
 # Replies that are not between two different users and must leave no trace.
 NON_EDGES = [("u1", "u1"), ("u1", "[deleted]"), ("[deleted]", "u1"), ("", "u2"), ("u2", None)]
 
 
-def conversation(spark, replies):
-    """For each pair, a comment by the second user and an answer to it by the first."""
-    rows = []
-    for n, (source, target) in enumerate([*replies, *NON_EDGES]):
-        rows.append({"id": f"q{n}", "author": target})
-        rows.append({"id": f"a{n}", "author": source, "parent_id": f"t1_q{n}"})
-    later_copy = {"id": "a0", "author": "impostor", "parent_id": "t1_q0"}
-    return comments(spark, [*rows, later_copy, later_copy | {"id": None}])
+@pytest.fixture
+def analyse(spark, tmp_path):
+    """Run a query on pairs: a comment by the second user and an answer to it by the first."""
+
+    def run(query, replies):
+        rows = []
+        for n, (source, target) in enumerate([*replies, *NON_EDGES]):
+            rows.append({"id": f"q{n}", "author": target})
+            rows.append({"id": f"a{n}", "author": source, "parent_id": f"t1_q{n}"})
+        later_copy = {"id": "a0", "author": "impostor", "parent_id": "t1_q0"}
+        rows += [later_copy, later_copy | {"id": None}]
+        return query(spark, write_archive(tmp_path, forum_comments=rows)).collect()
+
+    return run
 
 
 def both_ways(pairs):
@@ -100,7 +108,7 @@ def test_subtree_sizes(forest, parents, any_batch_size):
     assert_same_rows(comment_subtree_sizes(forest).collect(), expected)
 
 
-def test_influence_is_twenty_iterations_of_weighted_pagerank(spark):
+def test_influence_is_twenty_iterations_of_weighted_pagerank(analyse):
     replies = [*random_pairs(names("u", 12), 60), ("u0", "silent"), ("ignored", "u1")]
     users, sent = {u for pair in replies for u in pair}, Counter(source for source, _ in replies)
     rank = dict.fromkeys(users, 1 / len(users))
@@ -111,11 +119,11 @@ def test_influence_is_twenty_iterations_of_weighted_pagerank(spark):
         rank = {user: 0.15 / len(users) + 0.85 * inflow[user] for user in users}
 
     received = Counter(target for _, target in replies)
-    result = user_influence_rank(conversation(spark, replies)).collect()
+    result = analyse(user_influence_rank, replies)
     assert_same_rows(result, [(user, rank[user], received[user]) for user in users])
 
 
-def test_components_follow_long_chains_but_not_one_way_replies(spark, any_batch_size):
+def test_components_follow_long_chains_but_not_one_way_replies(analyse, any_batch_size):
     chain, leaves = names("c", 120), names("leaf", 30)
     random.Random(0).shuffle(chain)
     mutual = both_ways([*pairwise(chain), *(("star", leaf) for leaf in leaves), ("x", "y")])
@@ -126,10 +134,10 @@ def test_components_follow_long_chains_but_not_one_way_replies(spark, any_batch_
         for user in group
     ]
     replies = [*mutual, ("x", "y"), ("star", "c0"), ("lonely", "x")]
-    assert_same_rows(mutual_reply_components(conversation(spark, replies)).collect(), expected)
+    assert_same_rows(analyse(mutual_reply_components, replies), expected)
 
 
-def test_core_numbers_equal_those_from_peeling(spark):
+def test_core_numbers_equal_those_from_peeling(analyse):
     pairs = [*random_pairs(names("u", 40), 90), *combinations(names("u", 7), 2)]
     edges = set(both_ways([*pairs, *pairwise(["u0", *names("tail", 8)])]))
     partners, cores, k = Counter(source for source, _ in edges), {}, 0
@@ -138,23 +146,22 @@ def test_core_numbers_equal_those_from_peeling(spark):
         weakest = min(partners.keys() - cores, key=lambda user: left[user])
         cores[weakest] = k = max(k, left[weakest])
 
-    result = reply_core_numbers(conversation(spark, sorted(edges))).collect()
+    result = analyse(reply_core_numbers, sorted(edges))
     assert_same_rows(result, [(user, partners[user], cores[user]) for user in partners])
 
 
-def test_communities_recover_planted_groups_whatever_the_partitioning(spark, like_a_cluster):
+def test_communities_recover_planted_groups(analyse, like_a_cluster):
     groups = [names(prefix, 12) for prefix in "abcd"]
     replies = [pair for seed, group in enumerate(groups) for pair in random_pairs(group, 150, seed)]
     replies += random_pairs([user for group in groups for user in group], 20)
     weights = Counter(user for pair in replies for user in pair)
     expected = [(user, weights[user], min(group), 12) for group in groups for user in group]
-    result = reply_communities(conversation(spark, replies).repartition(5))
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(analyse(reply_communities, replies), expected)
 
 
 @pytest.mark.parametrize(
     "analysis",
     [user_influence_rank, mutual_reply_components, reply_core_numbers, reply_communities],
 )
-def test_a_network_without_edges_has_no_rows(spark, analysis):
-    assert tuples(analysis(conversation(spark, []))) == []
+def test_a_network_without_edges_has_no_rows(analyse, analysis):
+    assert analyse(analysis, []) == []

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import comments, posts, tuples
+from tests.builders import comments, posts, tuples, write_archive
 from tests.comparison import connect
 from threadmill.models.controversy import predict_controversial_comments
 from threadmill.models.engagement import predict_post_comments
@@ -35,6 +35,30 @@ def test_controversy_is_predicted_on_later_comments(spark, sample_archive):
     assert area_under_curve(labelled.controversiality == 1, labelled.probability) > 0.8
 
 
+def test_controversy_learns_a_planted_word_and_nothing_from_later_labels(spark):
+    def written(time, body, label, count=1):
+        return [{"created_utc": time, "body": body, "controversiality": label}] * count
+
+    rows = written(1, "Pineapple!", 1, 30) + written(1, "basil", 0, 30)
+    rows += written(1, "basil", 7, 99) + written(0, "basil", 1, 99) + written(1, None, None)
+    rows += written(9, "pineapple", 0, 99) + written(9, "basil", 1, 99) + written(9, None, None)
+    numbered = comments(spark, [row | {"id": str(n)} for n, row in enumerate(rows)])
+    scored = tuples(predict_controversial_comments(numbered, 9), "controversiality", "probability")
+    assert len(scored) == 199
+    assert dict(scored) == pytest.approx({0: 1, 1: 0, None: 0.5}, abs=0.1)
+
+
+def test_discussion_learns_a_planted_question_mark(spark):
+    def posted(time, title, replies, count=1):
+        return [{"created_utc": time, "title": title, "num_comments": replies}] * count
+
+    rows = posted(1, "Why?", 50, 900) + posted(1, "Why", 0, 900) + posted(1, "Why?", -1, 900)
+    rows += posted(1, None, None) + posted(9, "How?", 0) + posted(9, "How", 50)
+    numbered = posts(spark, [row | {"id": str(n)} for n, row in enumerate(rows)])
+    predicted = dict(tuples(predict_post_comments(numbered, 9), "num_comments", "prediction"))
+    assert predicted[0] > math.log(51) - 1 and predicted[50] < 1
+
+
 def test_discussion_is_predicted_better_than_by_any_constant(spark, sample_archive):
     scored = models.predict_post_comments(spark, sample_archive).toPandas()
     assert np.isfinite(scored.prediction).all()
@@ -43,8 +67,8 @@ def test_discussion_is_predicted_better_than_by_any_constant(spark, sample_archi
     assert math.sqrt(((target - known.prediction) ** 2).mean()) < 0.93 * target.std(ddof=0)
 
 
-def test_return_is_predicted_from_the_past_alone(spark, sample_archive):
-    everything = Archive(spark, sample_archive).comments
+def test_return_is_predicted_from_the_past_alone(spark, mixed_archive):
+    everything = Archive(spark, mixed_archive).comments
     scored = predict_user_return(everything, CUTOFF).toPandas().set_index("author")
     assert area_under_curve(scored.returned, scored.probability) > 0.75
 
@@ -54,9 +78,9 @@ def test_return_is_predicted_from_the_past_alone(spark, sample_archive):
     assert np.allclose(blind.probability, scored.probability[blind.author])
 
 
-def test_most_users_who_branch_out_go_where_it_was_suggested(spark, sample_archive):
-    suggested = set(tuples(models.recommend_themes(spark, sample_archive), "author", "theme"))
-    with connect(sample_archive) as connection:
+def test_most_users_who_branch_out_go_where_it_was_suggested(spark, mixed_archive):
+    suggested = set(tuples(models.recommend_themes(spark, mixed_archive), "author", "theme"))
+    with connect(mixed_archive) as connection:
         memberships = connection.sql(
             f"""SELECT author, theme, min(created_utc) < {CUTOFF}
                 FROM {sql_parts.dated_first_copies("forum_comments")}
@@ -80,8 +104,8 @@ def test_unrelated_themes_fill_the_places_by_popularity(spark):
     assert sorted(tuples(found)) == [("a", 1, "tiny"), ("f", 1, "big"), ("f", 2, "mid")]
 
 
-def test_segments_are_compact(spark, sample_archive):
-    users = models.segment_users(spark, sample_archive).toPandas()
+def test_segments_are_compact(spark, mixed_archive):
+    users = models.segment_users(spark, mixed_archive).toPandas()
     points = np.log1p(users[["comment_count", "unique_posts", "post_count"]])
     centres = points.groupby(users.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
@@ -108,7 +132,7 @@ def test_without_training_data_the_models_fall_back_to_a_constant(spark):
     assert tuples(discover_post_topics(posts(spark, [row]))) == []
 
 
-def test_topics_separate_themes_with_their_own_words(spark):
+def test_topics_separate_themes_with_their_own_words(spark, tmp_path):
     rng = random.Random(0)
     themes = ("baking", "sailing", "chess")
     words = {theme: [f"{theme}{n}" for n in range(12)] for theme in themes}
@@ -119,7 +143,8 @@ def test_topics_separate_themes_with_their_own_words(spark):
         for n in range(60)
     ]
     wordless = {"id": "x", "theme": "chess", "created_utc": 1}
-    mix = discover_post_topics(posts(spark, [*rows, wordless]), topics=6).toPandas()
+    archive = write_archive(tmp_path, forum_posts=[*rows, wordless])
+    mix = models.discover_post_topics(spark, archive).toPandas()
     assert np.allclose(mix.groupby("theme").share.sum(), 1) and set(mix.post_count) == {60}
     leading = mix.loc[mix.groupby("theme").share.idxmax()]
     assert leading.topic.is_unique

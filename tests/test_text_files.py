@@ -11,6 +11,7 @@ from tests.builders import (
     comments,
     compress,
     lines,
+    lines_of,
     objects_of,
     parts_of,
     posts,
@@ -149,6 +150,15 @@ def test_any_text_survives_a_tsv(spark, tmp_path):
     assert tsv_of(path)[1:] == [[text, str(n), text] for text, n, _ in rows]
 
 
+def test_crawl_times_are_written_without_an_exponent(spark, tmp_path):
+    rows = comments(spark, [{"retrieved_on": 1_644_112_095.0, "ups": 2.5}])
+    write_jsonl(rows, str(tmp_path / "out.jsonl"), COMMENTS)
+    write_tsv(rows, str(tmp_path / "out.tsv"), ["ups", "downs", "retrieved_on"])
+    (line,) = lines_of(tmp_path / "out.jsonl")
+    assert '"ups":2.5,"downs":null,' in line and '"retrieved_on":1644112095.0,' in line
+    assert tsv_of(tmp_path / "out.tsv")[1] == ["2.5", "", "1644112095.0"]
+
+
 def test_tsv_quotes_only_where_needed(spark, tmp_path):
     values = (" a,\\ ", 'say "x"', None, "b\tc")
     rows = spark.createDataFrame([values], "a string, b string, c int, d string")

@@ -1,4 +1,4 @@
-"""Words of a text."""
+"""Words of a text, and numbers as text."""
 
 from __future__ import annotations
 
@@ -24,3 +24,10 @@ def terms_in(text: Column, terms: Sequence[str]) -> Column:
     """
     may_match = reduce(or_, (F.lower(text).contains(term) for term in terms))
     return F.when(may_match, F.array_intersect(words(text), F.array(*map(F.lit, terms))))
+
+
+def real_text(number: Column) -> Column:
+    """A double as text, with whole numbers such as epoch times spelled without an exponent."""
+    whole = number.try_cast("bigint")
+    spelled_out = F.concat(whole.cast("string"), F.lit(".0"))
+    return F.when((whole == number) & (whole != 0), spelled_out).otherwise(number.cast("string"))

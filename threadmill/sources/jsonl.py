@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 from threadmill.functions.json_values import as_json_text
+from threadmill.functions.text import real_text
 from threadmill.operators.parsing import rejects_of
 from threadmill.schemas import Field, RecordKind, ValueType
 from threadmill.sources.layout import Themes, cleaned_paths, rejected_paths
@@ -69,11 +70,13 @@ def record_format(kind: RecordKind) -> TextFormat:
 
 def record_line(kind: RecordKind) -> Column:
     """A kind's fields as a JSON object, in which JSON text is nested rather than quoted."""
+    spellings = {ValueType.JSON: _nested, ValueType.REAL: _real}
     members = []
-    for nested, run in groupby(kind.fields, lambda field: field.value_type is ValueType.JSON):
+    for spell, run in groupby(kind.fields, lambda field: spellings.get(field.value_type)):
         names = [field.name for field in run]
-        if nested:
-            members += [F.concat(F.lit(f'"{name}":'), _nested(F.col(name))) for name in names]
+        if spell:
+            values = {name: F.coalesce(spell(F.col(name)), F.lit("null")) for name in names}
+            members += [F.concat(F.lit(f'"{name}":'), value) for name, value in values.items()]
         else:
             members.append(F.btrim(_json_object(names), F.lit("{}")))
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
@@ -107,8 +110,13 @@ def _json_object(columns: Sequence[str]) -> Column:
 
 def _nested(text: Column) -> Column:
     """JSON text on one line. Text that is not JSON is quoted, so it cannot break the record."""
-    value = F.coalesce(F.try_parse_json(text), text.cast("variant"))
-    return F.coalesce(F.to_json(value), F.lit("null"))
+    return F.to_json(F.coalesce(F.try_parse_json(text), text.cast("variant")))
+
+
+def _real(number: Column) -> Column:
+    """JSON has no NaN or infinity, so those are quoted, which is how Spark reads them back."""
+    quote = F.when(F.abs(number) < float("inf"), "").otherwise('"')
+    return F.concat(quote, real_text(number), quote)
 
 
 def _type_in_file(field: Field) -> DataType:

@@ -33,7 +33,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._folder = BatchFolder(spark, path)
 
-    def __contains__(self, merge_id: str) -> bool:
+    def has_merged(self, merge_id: str) -> bool:
         return merge_id in self._folder
 
     def read(self) -> DataFrame:
@@ -46,14 +46,15 @@ class KeyedTable:
         changes = self._folder.read(schema, _CHANGES, live[1:])
         if len(live) > 2:
             changes = last_by(changes.withColumn("_batch", batch_number()), self.keys, "_batch")
-        return self._apply(snapshot, changes)
+        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.to(self.schema).union(changes.where(~F.col(_DELETED)).to(self.schema))
 
     def merge(self, upserts: DataFrame, merge_id: str, deletions: DataFrame | None = None) -> None:
         """Insert or replace ``upserts`` and remove the keys in ``deletions``, all or nothing.
 
         A key may occur only once in the two together. Repeating a ``merge_id`` does nothing.
         """
-        if merge_id in self:
+        if self.has_merged(merge_id):
             return
         changes = upserts.to(self.schema).withColumn(_DELETED, F.lit(False))
         if deletions is not None:
@@ -75,11 +76,6 @@ class KeyedTable:
                 self.read().write.parquet(f"{staged}/{_SNAPSHOT}")
         return f"{self._live_batches()[0].path}/{_SNAPSHOT}"
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        upserts = changes.where(~F.col(_DELETED))
-        return untouched.select(*self.schema.names).union(upserts.select(*self.schema.names))
-
     def _live_batches(self) -> list[Batch]:
         """The newest snapshot and everything after it."""
         batches = self._folder.batches()

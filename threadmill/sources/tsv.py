@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.functions.text import real_text
 from threadmill.sources.theme_files import Order, TextFormat, write_file
 
 # Spark's defaults would trim spaces, escape quotes with a backslash and lose a NUL beside a quote.
@@ -47,7 +48,13 @@ def write_tsv(
     single_file: bool = False,
 ) -> None:
     """Replace ``path`` by the given columns of ``rows``, or all of them."""
-    text = tsv_format({name: name for name in columns or rows.columns})
+    types = dict(rows.dtypes)
+
+    def cell(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return real_text(value).alias(name) if types[name] == "double" else value
+
+    text = TextFormat([cell(name) for name in columns or rows.columns], save_tsv)
     write_file(rows, path, text, order, single_file)
 
 

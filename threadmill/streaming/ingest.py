@@ -59,12 +59,14 @@ def watch_dumps(
     """Ingest and load each dump that appears in ``folder``, once.
 
     A file is looked at a single time, so move downloads into the folder only when complete.
+    The stream carries just the names, at most ``files_per_batch``; tasks read the content.
     """
 
     def ingest(arrivals: DataFrame, _name: str) -> None:
         ingested = IngestedDumps(spark, root)
-        dumps = [DumpFile.at(*file) for file in arrivals.collect()]
-        if unfinished := ingested.unfinished([*dumps, *_never_announced(spark, folder)]):
+        announced = [DumpFile.at(*file) for file in arrivals.collect()]
+        dumps = {dump.name: dump for dump in [*announced, *_never_announced(spark, folder)]}
+        if unfinished := ingested.unfinished(list(dumps.values())):
             ingested.add(unfinished)
         load_ingested(spark, ingested, root)
 

@@ -56,7 +56,7 @@ def start_upserting(updates: DataFrame, table: KeyedTable, interval: str | None)
     """Merge the rows that each batch changes in a streaming aggregate into ``table``."""
 
     def merge(changed: DataFrame, merge_id: str) -> None:
-        if merge_id in table:
+        if table.has_merged(merge_id):
             # The table has this batch, but the stream's own state needs it computed again.
             changed.write.format("noop").mode("append").save()
         else:

@@ -49,7 +49,7 @@ def start_user_sessions(
 def add_to_sessions(comments: DataFrame, output: str, name: str) -> None:
     """Save a batch's visits, then update the sessions. A replay skips what is committed."""
     table = sessions_table(comments.sparkSession, output)
-    if name in table:
+    if table.has_merged(name):
         return
     arrived, earlier = remember(_visits(comments), f"{output}/visits", name, "first")
     spans = _touched_spans(arrived, table.read()).persist()

@@ -155,7 +155,7 @@ def test_crawl_times_are_written_without_an_exponent(spark, tmp_path):
     write_jsonl(rows, str(tmp_path / "out.jsonl"), COMMENTS)
     write_tsv(rows, str(tmp_path / "out.tsv"), ["ups", "downs", "retrieved_on"])
     (line,) = lines_of(tmp_path / "out.jsonl")
-    assert '"ups":2.5,"downs":null,' in line and '"retrieved_on":1644112095.0,' in line
+    assert '"ups":2.5,"downs":null,' in line and '"retrieved_on":1644112095,' in line
     assert tsv_of(tmp_path / "out.tsv")[1] == ["2.5", "", "1644112095.0"]
 
 

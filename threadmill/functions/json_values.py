@@ -61,7 +61,9 @@ def as_integer(value: Column) -> Column:
 def as_real(value: Column) -> Column:
     """As :func:`as_integer`, but fractions stay. A number too large for a double is null."""
     number = _as_number(value, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # A cast from VARIANT is several times faster when it asks for the type that is stored.
+    is_integer, integer = F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")
+    return F.when(is_integer, integer.cast("double")).when(F.abs(number) < float("inf"), number)
 
 
 def as_flag(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Words of a text, and numbers as text."""
+"""Checking texts and splitting them into words."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
+def is_utf8(text: Column) -> Column:
+    """Whether the bytes survive decoding. On long lines this beats ``is_valid_utf8`` by far."""
+    return F.format_string("%s", text) == text
+
+
 def words(text: Column) -> Column:
     """The maximal runs of letters, marks and digits, in lower case. Null has no words."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
@@ -24,10 +29,3 @@ def terms_in(text: Column, terms: Sequence[str]) -> Column:
     """
     may_match = reduce(or_, (F.lower(text).contains(term) for term in terms))
     return F.when(may_match, F.array_intersect(words(text), F.array(*map(F.lit, terms))))
-
-
-def real_text(number: Column) -> Column:
-    """A double as text, with whole numbers such as epoch times spelled without an exponent."""
-    whole = number.try_cast("bigint")
-    spelled_out = F.concat(whole.cast("string"), F.lit(".0"))
-    return F.when((whole == number) & (whole != 0), spelled_out).otherwise(number.cast("string"))

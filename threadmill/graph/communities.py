@@ -19,7 +19,8 @@ from threadmill.scratch import materialize, materialize_counted
 
 _SWEEPS_PER_LEVEL = 5
 _MOVING_PERCENT = 65
-_LEAST_GAIN = 0.02
+# Another level is tried only if the last one supplied this share of the modularity so far.
+_LEAST_RELATIVE_GAIN = 0.1
 
 
 def reply_communities(comments: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def louvain(edges: DataFrame, edge_count: int) -> DataFrame:
     unmerged = _degrees(edges).select("node", F.col("node").alias("label"))
     total_weight, modularity = _weight_and_modularity(edges)
     gain = 1.0
-    while edge_count and gain >= _LEAST_GAIN:
+    while edge_count and gain > _LEAST_RELATIVE_GAIN * abs(modularity):
         labels, count = _move_nodes(edges, edge_count, total_weight, level=len(levels))
         merged = relabel(edges, edge_count, labels).groupBy("source", "target")
         edges, edge_count = materialize_counted(merged.agg(F.sum("weight").alias("weight")))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
+from threadmill.functions.text import is_utf8
+
 RECORD = "record"
 BLANK = "blank"
 REJECTED = "rejected"
@@ -104,13 +106,11 @@ def _with_record(lines: DataFrame, record_type: DataType) -> DataFrame:
 
     wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), "json_line", F.lit(f',{{"{_MARKER}":0}}]}}'))
     envelope = StructType().add(_MARKER, ArrayType(record_type)).add("_syntax_error", StringType())
-    values = F.col(_MARKER)
-    is_one_object = (
-        F.col("_syntax_error").isNull()
-        & (F.size(values) == 2)
-        & F.get(values, 1)[_MARKER].isNotNull()
-        & F.is_valid_utf8("json_line")
-    )
+    decoded = F.from_json(F.when(is_utf8(F.col("json_line")), wrapped), envelope, _STANDARD_JSON)
     # Filters are not pushed through a generator, so ``inline`` keeps it to one parse per line.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))))
-    return parsed.select(*lines.columns, F.when(is_one_object, F.get(values, 0)).alias("record"))
+    parsed = lines.select("*", F.inline(F.array(decoded)))
+
+    values = F.col(_MARKER)
+    marker_is_second = (F.size(values) == 2) & F.get(values, 1)[_MARKER].isNotNull()
+    record = F.when(F.col("_syntax_error").isNull() & marker_is_second, F.get(values, 0))
+    return parsed.select(*lines.columns, record.alias("record"))

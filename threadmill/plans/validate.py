@@ -31,8 +31,10 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .when(~has_time, "bad_time")
         .when(~is_missing(score) & ~is_number(score), "bad_score")
     )
-    judged = parse_records(lines, ["id", "created_utc", "score"])
-    return judged.select(*lines.columns, problem.alias("problem")).dropna(subset="problem")
+    parsed = parse_records(lines, ["id", "created_utc", "score"])
+    # Exploding a list of at most one problem drops the sound lines with a single evaluation.
+    found = F.explode(F.array_compact(F.array(problem)))
+    return parsed.select(*lines.columns, found.alias("problem"))
 
 
 def quarantine(lines: DataFrame, folder: str, kind: RecordKind) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 from threadmill.functions.json_values import as_json_text
-from threadmill.functions.text import real_text
+from threadmill.functions.numbers import whole_number
 from threadmill.operators.parsing import rejects_of
 from threadmill.schemas import Field, RecordKind, ValueType
 from threadmill.sources.layout import Themes, cleaned_paths, rejected_paths
@@ -70,16 +69,7 @@ def record_format(kind: RecordKind) -> TextFormat:
 
 def record_line(kind: RecordKind) -> Column:
     """A kind's fields as a JSON object, in which JSON text is nested rather than quoted."""
-    spellings = {ValueType.JSON: _nested, ValueType.REAL: _real}
-    members = []
-    for spell, run in groupby(kind.fields, lambda field: spellings.get(field.value_type)):
-        names = [field.name for field in run]
-        if spell:
-            values = {name: F.coalesce(spell(F.col(name)), F.lit("null")) for name in names}
-            members += [F.concat(F.lit(f'"{name}":'), value) for name, value in values.items()]
-        else:
-            members.append(F.btrim(_json_object(names), F.lit("{}")))
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+    return _json_object([_value_in_file(field).alias(field.name) for field in kind.fields])
 
 
 def write_jsonl(
@@ -104,19 +94,18 @@ def write_rejects(parsed: DataFrame, root: str, themes: Themes, kind: RecordKind
     write_theme_files(rejects_of(parsed), root, paths, text, ["line_no"])
 
 
-def _json_object(columns: Sequence[str]) -> Column:
+def _json_object(columns: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_NULLS)
 
 
-def _nested(text: Column) -> Column:
-    """JSON text on one line. Text that is not JSON is quoted, so it cannot break the record."""
-    return F.to_json(F.coalesce(F.try_parse_json(text), text.cast("variant")))
-
-
-def _real(number: Column) -> Column:
-    """JSON has no NaN or infinity, so those are quoted, which is how Spark reads them back."""
-    quote = F.when(F.abs(number) < float("inf"), "").otherwise('"')
-    return F.concat(quote, real_text(number), quote)
+def _value_in_file(field: Field) -> Column:
+    value = F.col(field.name)
+    if field.value_type is ValueType.JSON:
+        # Text that is not JSON is written as a string, so that it cannot break the line.
+        return F.coalesce(F.try_parse_json(value), value.cast("variant"))
+    if field.value_type is ValueType.REAL:
+        return F.coalesce(whole_number(value).cast("variant"), value.cast("variant"))
+    return value
 
 
 def _type_in_file(field: Field) -> DataType:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.functions.text import real_text
+from threadmill.functions.numbers import real_text
 from threadmill.sources.theme_files import Order, TextFormat, write_file
 
 # Spark's defaults would trim spaces, escape quotes with a backslash and lose a NUL beside a quote.

@@ -12,6 +12,7 @@ from tests import plain_dumps
 from tests.builders import as_content, compress, forget_last_commit, tsv_of, tuples
 from tests.comparison import assert_same_rows
 from threadmill import COMMENTS, KINDS
+from threadmill.cli import main
 from threadmill.plans import routes
 from threadmill.plans.ingest import ingest_dumps
 from threadmill.sources import zst_decoder
@@ -80,6 +81,17 @@ def test_every_file_is_reported_and_a_repaired_one_is_taken_again(spark, tmp_pat
     assert records == len(list(plain_dumps.records(repaired)))
 
 
+def test_a_large_download_is_committed_and_loaded_in_several_batches(spark, tmp_path, capsys):
+    dumps = {f"{theme}_comments.zst": compress(CONTENT) for theme in "abc"}
+    folder, root = download(tmp_path / "dumps", dumps), str(tmp_path / "root")
+    ingested = ingest_dumps(spark, folder, root, batch_bytes=2 * len(compress(CONTENT)))
+    assert len(ingested.batches()) == 2
+
+    assert main(["ingest", folder, root, "--then", "tables"]) == 0
+    assert "|ok|3|18|3|" in capsys.readouterr().out.replace(" ", "")
+    assert RecordTable(spark, root, COMMENTS).read().count() == len(plain_dumps.stored_rows(dumps))
+
+
 def test_the_decoder_streams_a_long_file_in_bounded_batches(tmp_path):
     rng = random.Random(0)
     lines = [rng.randbytes(rng.randrange(600)).hex().encode() for _ in range(20_000)]

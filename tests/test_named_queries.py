@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.builders import tuples
+from tests.comparison import assert_matches_sql, connect
+from threadmill.cli import main
 from threadmill.queries.catalog import named_queries
 
 EXACT = {name: query for name, query in named_queries().items() if query.sql}
@@ -14,3 +16,16 @@ EXACT = {name: query for name, query in named_queries().items() if query.sql}
 def test_query_matches_its_sql(spark, mixed_archive, like_a_cluster, name):
     query = EXACT[name]
     assert_matches_sql(query.run(spark, mixed_archive), query.sql, mixed_archive)
+
+
+@pytest.mark.parametrize("name", ["sort_summary", "first_seen_order"])
+def test_sorted_query_has_the_order_of_its_sql(spark, mixed_archive, like_a_cluster, name):
+    query = EXACT[name]
+    with connect(mixed_archive) as connection:
+        assert tuples(query.run(spark, mixed_archive)) == connection.sql(query.sql).fetchall()
+
+
+def test_the_command_line_lists_every_query(capsys):
+    assert main(["reports"]) == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())

@@ -14,7 +14,7 @@ from tests.comparison import assert_same_rows
 from threadmill import SUBMISSIONS
 from threadmill.analytics.affinity import co_commenter_pairs, similar_users
 from threadmill.graph.network import replies_between_users
-from threadmill.operators import overlap
+from threadmill.operators import overlap, skew
 from threadmill.operators.cleaning import clean_lines
 from threadmill.operators.dedup import new_rows_only
 from threadmill.operators.runs import runs_of
@@ -70,6 +70,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_side_is_broadcast_only_while_it_is_small(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 5)
+    few, many = (spark.range(9).join(skew.small_side(spark.range(n)), "id") for n in (5, 6))
+    assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
+
+
 def test_a_hot_key_and_null_keys_are_spread_over_the_join(spark, like_a_cluster, settings):
     settings({"spark.sql.shuffle.partitions": "24"})
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 
 import pytest
 from pyspark.sql.types import StructType
@@ -48,6 +49,17 @@ def test_a_load_is_invisible_until_it_commits_and_loses_to_a_faster_one(spark, t
     assert table.load_ids() == ["fast"]
 
 
+def test_what_a_killed_load_leaves_behind_is_invisible_and_in_nobodys_way(spark, tmp_path):
+    rows = comments(spark, [{"id": "a"}, {}])
+    with RecordTable(spark, str(tmp_path / "running"), COMMENTS).loading(rows, "monday"):
+        shutil.copytree(tmp_path / "running", tmp_path / "killed")
+
+    table = RecordTable(spark, str(tmp_path / "killed"), COMMENTS)
+    assert table.read().count() == 0
+    table.load(rows, "monday")
+    assert spark.read.parquet(str(tmp_path / "killed/tables/comments")).count() == 2
+
+
 def test_a_load_name_cannot_be_a_path(spark, tmp_path):
     with pytest.raises(ValueError):
         load_records(comments(spark, [{}]), str(tmp_path), COMMENTS, "../x")

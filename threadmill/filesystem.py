@@ -65,6 +65,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder that this run made."""
+        self._fs.delete(self._path(folder), True)
+
     def publish(self, staged: str, target: str) -> None:
         """Put ``staged`` at ``target``. An earlier output is kept beside it in ``_replaced``."""
         if self.exists(target):
@@ -79,7 +83,7 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)
 
     def application_folder(self, parent: str) -> str:
         """Make a new folder in ``parent`` that is removed when the application ends."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.graph import within_batch
 from threadmill.graph.network import partners
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize_counted
+from threadmill.scratch import materialize_counted, release
 
 
 def mutual_reply_components(comments: DataFrame) -> DataFrame:
@@ -34,7 +34,11 @@ def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
         labels, count = materialize_counted(_first_in_sight(edges, seed=len(levels)))
         levels.append((labels, count))
         merged = relabel(edges, edge_count, labels).where(F.col("source") != F.col("target"))
-        edges, edge_count = materialize_counted(merged.distinct())
+        contracted, edge_count = materialize_counted(merged.distinct())
+        if len(levels) > 1:
+            release(edges)
+        edges = contracted
+    release(edges)
     return compose(levels)
 
 
@@ -77,9 +81,10 @@ def name_groups(labels: DataFrame, name: str) -> DataFrame:
 
 def _first_in_sight(edges: DataFrame, seed: int) -> DataFrame:
     orders = {f"{end}_order": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    kind = edges.schema["source"].dataType.simpleString()
     return (
         edges.withColumns(orders)
-        .mapInArrow(within_batch.first_within_reach, "node string, label string, order bigint")
+        .mapInArrow(within_batch.first_within_reach, f"node {kind}, label {kind}, order bigint")
         .groupBy("node")
         .agg(F.min_by("label", "order").alias("label"))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from threadmill.filesystem import FileSystem, unique_name
 from threadmill.session import is_local
 
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path on shared storage whose content lasts until the application ends."""
@@ -27,7 +30,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table."""
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _PATHS[saved] = path
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        path = _PATHS.pop(table)
+        FileSystem(table.sparkSession, path).remove(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

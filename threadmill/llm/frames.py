@@ -47,6 +47,14 @@ def balanced_join(
     return lookup_join(rows, saved, key, hot=hot_keys(rows, key), spread_by=spread_by, how=how)
 
 
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The unchanged rows whose ``key`` is not in the one-column table ``unwanted``."""
+    name, mark = unused_name(rows, "key"), unused_name(rows, "unwanted")
+    marks = unwanted.toDF(name).distinct().withColumn(mark, F.lit(True))
+    marked = balanced_join(rows.withColumn(name, key), marks, name, spread_by=name, how="left")
+    return marked.where(F.col(mark).isNull()).drop(name, mark)
+
+
 def number_within(saved: DataFrame, group: str, order_by: list[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0, in a hashed order of ``order_by``.
 

@@ -12,16 +12,37 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm import language_id, packing, sharding, token_counts
+from threadmill.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    neighbours,
+    packing,
+    sharding,
+    token_counts,
+    url_filter,
+    warc,
+)
+from threadmill.llm.jaccard_join import JaccardJoin
+from threadmill.scratch import scratch_path
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 SHARD_COUNT = 40
 ROW_OVERHEAD_BYTES = 16
+QUERY_EVERY = 50
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +100,61 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.train_language_model(docs.where(~F.col("held_out")))
     identified = language_id.identify_languages(docs, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the evidence."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's component under links of 85% similarity in four-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return JaccardJoin(docs, width=4, threshold=0.85).components()
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict by the listed rules or, failing those, by rules mined from the labels.
+
+    A page's path ends in the number of the document that it shows. The page is a bad example if
+    that document is labelled toxic or of low quality.
+    """
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]+)[^0-9]*$", 1)
+    shown = pages.select("url", number.try_cast("bigint").alias("doc_id")).dropna()
+    is_bad = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0))
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(is_bad.alias("is_bad"))
+    listed = url_filter.listed_rules(url_filter.rule_list(spark, URL_RULES))
+    rules = listed.unionByName(url_filter.mine_rules(shown.join(labels, "doc_id")))
+    return url_filter.judge_urls(pages, rules).drop("url")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, by wrappers inferred from all pages."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.infer_wrappers(pages))
+    length = F.length("text").cast("bigint")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all vectors, for each vector whose id is a multiple of 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), asked, count=5)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's record as it reads back from freshly written web archives."""
+    folder = scratch_path(spark)
+    chunks = warc.chunk_pages(read_table(spark, sf_dir, "pages"), captured=datetime.now(UTC))
+    warc.write_archives(chunks, folder)
+    # A response is described by the bytes that were read, and a revisit by its headers.
+    digest = F.when(F.col("record_type") == "response", F.col("running_digest")).otherwise(
+        F.substring_index("payload_digest", ":", -1)
+    )
+    records = warc.read_archives(spark, folder).where("is_last")
+    return records.select(
+        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
+    )

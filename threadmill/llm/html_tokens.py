@@ -21,7 +21,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b|\d{5,}")
+_SET_APART = re.compile(r" (?:hidden|ads?|adsbygoogle|advert\w*|sponsor\w*)(?!\S)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -63,7 +64,7 @@ def tokenize(page: str) -> tuple[Part, list[str]]:
 
 class _Reader:
     def __init__(self) -> None:
-        self.open, self.tags = [Part("html", is_present=True)], ["html"]
+        self.open, self.tags = [Part("html", is_present=True)], [""]
         self.texts, self.leaves, self._pieces = [], [], []
         self._in_link, self._linked = False, 0
 
@@ -76,15 +77,13 @@ class _Reader:
     def add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
-        elif tag == "br":
+        if tag == "br":
             self._pieces.append(" ")
-        elif tag not in _INLINE:
+        elif tag not in _INLINE or self._is_set_apart(tag, attributes, is_end):
             self.end_block()
-            if tag in _EMPTY:
-                return
             if is_end:
                 self._close(tag)
-            elif not attributes.endswith("/"):
+            elif tag not in _EMPTY and not attributes.endswith("/"):
                 self._open(tag, attributes)
 
     def end_block(self) -> None:
@@ -96,15 +95,24 @@ class _Reader:
             self.texts.append(text)
         self._pieces, self._linked = [], 0
 
+    def _is_set_apart(self, tag: str, attributes: str, is_end: bool) -> bool:
+        """Whether an inline tag belongs to a hidden element or an advert, and so is a token."""
+        if is_end:
+            return self.tags[-1] == tag
+        return bool(attributes and _SET_APART.search(_label(tag, attributes)))
+
     def _open(self, tag: str, attributes: str) -> None:
         ended = _ENDS.get(tag, ())
         while self.tags[-1] in ended or self.tags[-1] == "p" and tag not in _WITHIN_PARAGRAPH:
             del self.open[-1], self.tags[-1]
         # As in a browser, elements beyond a great depth add their content to their ancestor.
-        element = self.open[-1]
+        element = parent = self.open[-1]
         if len(self.open) < _DEEPEST:
+            # Boxes without a name can be told apart only by what they start with.
+            if not parent.parts and parent.label in ("div", "td", "section"):
+                parent.label += f"/{tag}"
             element = Part(_label(tag, attributes) if attributes else tag, is_present=True)
-            self.open[-1].parts.append(element)
+            parent.parts.append(element)
         self.open.append(element)
         self.tags.append(tag)
 
@@ -119,9 +127,11 @@ class _Reader:
 def _label(tag: str, source: str) -> str:
     """The tag and the names that its author gave it, without the numbers that differ by page."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
-    names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
-    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    return " ".join([tag, *sorted(set(_DIGITS.sub("", names).split())), *["hidden"] * bool(is_hidden)])
+    given = " ".join(values.get(name, "") for name in ("id", "class", "role"))
+    names = set(_SERIAL_NUMBER.sub("", given).split())
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        names.add("hidden")
+    return " ".join([tag, *sorted(names)])
 
 
 def _digest(text: str) -> int:

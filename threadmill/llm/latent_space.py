@@ -127,7 +127,7 @@ def right_singular_vectors(product: np.ndarray, gaussian: np.ndarray) -> np.ndar
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
-    strongest_first = np.flatnonzero(values > 1e-6 * max(values[-1], 0))[::-1]
+    strongest_first = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
     return vectors[:, strongest_first] / np.sqrt(values[strongest_first])
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from threadmill.llm.wrappers import TEXT, VARIES, Part
 
 # Elements that hold other blocks, elements that are page furniture, and the words in ids, classes
-# and roles that commonly name furniture.
+# and roles that commonly name furniture or an article.
 _BOXES = {"html", "main", "article", "section", "div", "td", "form", "center"}
 _FURNITURE_TAGS = set("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_NAMES = re.compile(
@@ -22,6 +22,7 @@ _FURNITURE_NAMES = re.compile(
     r"|hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
     r"|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
 )
+_ARTICLE_NAMES = re.compile(r"article|body|content|entry|post|story|text")
 _LEAST_TEMPLATE_SIGHTINGS = 3
 _MENU_LINK_SHARE = 0.8
 _HEADLINE_BONUS = 3
@@ -47,10 +48,10 @@ class _Layout:
     def main_blocks(self) -> Iterator[int]:
         # A box is listed after those within it, so the tighter one wins a tie.
         declared, _, box, siblings = max(self._regions, key=lambda region: region[:2])
-        continues = box.label not in ("div", "td")
-        has_headline = any(_tag(part) == "h1" for part in box.walk())
+        continues = _ARTICLE_NAMES.search(box.label)
+        has_headline = any(part.tag == "h1" for part in box.walk())
         for part in siblings:
-            is_headline = not has_headline and _tag(part) == "h1"
+            is_headline = not has_headline and _is_headline(part)
             if part is box or is_headline or continues and part.label == box.label:
                 yield from self._blocks(part, is_declared=declared > 0)
 
@@ -60,12 +61,12 @@ class _Layout:
         """The varying, unlinked text within a part. Text in an inner box counts half."""
         if part.label == TEXT:
             return 0 if self._is_template(part) else part.chars - part.linked
-        tag = _tag(part)
+        tag = part.tag
         is_in_main = is_in_main or tag == "main"
         prose, headline_at = 0.0, None
         inner_parts = [inner for inner in part.parts if not self._is_furniture(inner)]
         for place, inner in enumerate(inner_parts):
-            headline_at = place if _tag(inner) == "h1" else headline_at
+            headline_at = place if _is_headline(inner) else headline_at
             weight = self._weigh(inner, inner_parts, is_in_main, headline_at == place - 1)
             prose += weight / 2 if _is_box(inner) else weight
         if _is_box(part) and part.is_present:
@@ -77,16 +78,17 @@ class _Layout:
 
     def _blocks(self, part: Part, is_declared: bool) -> Iterator[int]:
         # Where the markup says that this is the article, a plain paragraph is never template.
-        is_trusted = is_declared and " " not in part.label and part.label != "div"
-        for inner in part.parts:
+        is_trusted = is_declared and " " not in part.label and part.tag != "div"
+        paragraphs = [place for place, inner in enumerate(part.parts) if inner.tag == "p"]
+        for place, inner in enumerate(part.parts):
             if inner.label == TEXT:
                 yield from inner.blocks if is_trusted or not self._is_template(inner) else ()
-            elif not inner.is_present:
+            elif not inner.is_present or paragraphs and place > paragraphs[-1] and _is_feed(inner):
                 continue
             elif not self._is_furniture(inner) and not _is_menu(inner):
                 yield from self._blocks(inner, is_declared)
-            elif _tag(part) == "article":
-                headlines = (own for own in inner.parts if _tag(own) == "h1")
+            elif part.tag == "article":
+                headlines = (own for own in inner.parts if own.tag == "h1")
                 yield from (block for own in headlines for block in self._blocks(own, is_declared))
 
     def _is_template(self, text: Part) -> bool:
@@ -94,27 +96,34 @@ class _Layout:
         return is_usual and text.text != VARIES and text.page == VARIES
 
     def _is_furniture(self, part: Part) -> bool:
-        tag, _, names = part.label.partition(" ")
+        tag, names = part.tag, part.label.partition(" ")[2]
         is_named = names and not tag.startswith("(") and _FURNITURE_NAMES.search(names)
         if not (tag in _FURNITURE_TAGS or is_named):
             return False
         # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-        holds_article = any(_tag(inner) in ("h1", "main") for inner in part.walk())
+        holds_article = any(inner.tag in ("h1", "main") for inner in part.walk())
         return not (holds_article and _is_box(part) and 2 * _prose(part) > _prose(self._root))
 
 
-def _tag(part: Part) -> str:
-    return part.label.partition(" ")[0]
-
-
 def _is_box(part: Part) -> bool:
     """Whether a part holds blocks. A repeated box of bare text serves as a paragraph."""
     is_paragraph = part.is_repeated and all(inner.label == TEXT for inner in part.parts)
-    return _tag(part) in _BOXES and not is_paragraph
+    return part.tag in _BOXES and not is_paragraph and not _is_headline(part)
+
+
+def _is_headline(part: Part) -> bool:
+    is_wrapping = part.tag in ("div", "section") and len(part.parts) == 1
+    return part.tag == "h1" or is_wrapping and _is_headline(part.parts[0])
+
+
+def _is_feed(part: Part) -> bool:
+    """Whether a box lists records of several fields, as the comments after an article are."""
+    records = (inner for inner in part.parts if inner.is_repeated and len(inner.parts) > 1)
+    return _is_box(part) and any(record.tag in ("div", "article") for record in records)
 
 
 def _is_menu(part: Part) -> bool:
-    if _tag(part) not in ("div", "section", "ul", "ol"):
+    if part.tag not in ("div", "section", "ul", "ol"):
         return False
     return _prose(part) < (1 - _MENU_LINK_SHARE) * sum(inner.chars for inner in part.walk())
 

@@ -42,6 +42,10 @@ class Part:
     is_present: bool = False
     blocks: list[int] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(" ")[0].partition("/")[0]
+
     def walk(self) -> Iterator[Part]:
         """This part and all within it, each before its own parts."""
         waiting = [self]

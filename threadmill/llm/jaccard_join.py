@@ -19,7 +19,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.graph.components import connected_components, name_groups
@@ -33,6 +33,7 @@ from threadmill.scratch import materialize, materialize_counted, materialize_mea
 
 _COUNTERS = 2**22
 _TILE_ROWS = 1024
+_COPY_SALTS = 512
 _DESCRIBED_BYTES = 2**22
 _SKETCH_WORDS = SKETCH_BITS // 64
 _SET_SCHEMA = (
@@ -66,7 +67,7 @@ class JaccardJoin:
         self._texts = docs.select(
             F.col(key).cast("bigint").alias("id"), text_or_empty(text).alias("text")
         )
-        self._sets, self._count = materialize_counted(self._describe(self._frequency_levels()))
+        self._sets = materialize(self._describe(self._frequency_levels()))
         self._copies = materialize(self._find_copies())
 
     def copies(self) -> DataFrame:
@@ -142,10 +143,11 @@ class JaccardJoin:
         return self._sets.where(F.col("id").isNotNull() & (F.col("size") > 0))
 
     def _find_copies(self) -> DataFrame:
-        rows = self._linkable().select("id", "fingerprint")
-        classes = rows.groupBy("fingerprint").agg(F.min("id").alias("representative"))
-        hot = hot_keys(rows, "fingerprint", self._count)
-        members = lookup_join(rows, classes, "fingerprint", hot=hot, spread_by="id")
+        salt = F.pmod(F.xxhash64("id"), F.lit(_COPY_SALTS)).alias("salt")
+        rows = self._linkable().select("id", "fingerprint", salt)
+        smallest = F.min(F.min("id")).over(Window.partitionBy("fingerprint"))
+        classes = rows.groupBy("fingerprint", "salt").agg(smallest.alias("representative"))
+        members = rows.join(classes, ["fingerprint", "salt"]).drop("salt")
         return members.where(F.col("id") != F.col("representative"))
 
     def _shared_postings(self) -> DataFrame:

@@ -106,12 +106,14 @@ def fit_latent_space(
                 for total, column in zip(product, _row_sums(probe.value, terms).T.copy()):
                     np.add.at(total, terms.ravel(), column.repeat(STRIDE))
 
-    product = sum_over(texts, multiply, gaussian.T.shape, np.float32).T * weights[:, None]
+    product = sum_over(texts, multiply, gaussian.T.shape, np.float32).T
+    product *= weights[:, None]
     probe.destroy()
     directions = right_singular_vectors(product, gaussian)[:, common:]
     # Unseen terms, and dimensions beyond the rank of the corpus, keep their random coordinates.
-    space, is_seen = gaussian[:, :rank].copy(), product.any(axis=1)
-    space[is_seen, : directions.shape[1]] = _unit(directions[is_seen]) * directions.shape[1] ** 0.5
+    space, filled = gaussian[:, :rank], directions.shape[1]
+    is_seen = product.any(axis=1, keepdims=True)
+    np.copyto(space[:, :filled], _unit(directions) * filled**0.5, where=is_seen)
     return _unit(space) * weights[:, None]
 
 
@@ -120,7 +122,6 @@ def right_singular_vectors(product: np.ndarray, gaussian: np.ndarray) -> np.ndar
 
     ``G'A'AG`` gives the ``W`` that makes ``Q = AGW`` orthonormal, and then ``A'Q = A'AGW``.
     """
-    product = product.astype(np.float64)
     projected = product @ _whitening(gaussian.T @ product)
     return projected @ _whitening(projected.T @ projected)
 

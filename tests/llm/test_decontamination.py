@@ -40,7 +40,8 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark, sample
     docs = tuples(queries.read_table(spark, sample_archive, "documents"), "doc_id", "text")
     items = tuples(queries.read_table(spark, sample_archive, "benchmark"), "item_id", "text")
     quoted = {(d, i) for d, text in docs for i, item in items if item.lower() in text.lower()}
-    assert quoted == set(tuples(queries.benchmark_leaks(spark, sample_archive), "doc_id", "item_id"))
+    leaks = queries.benchmark_leaks(spark, sample_archive)
+    assert quoted == set(tuples(leaks, "doc_id", "item_id"))
 
 
 def test_copies_and_rewordings_are_found_and_lookalikes_are_not(spark, monkeypatch):

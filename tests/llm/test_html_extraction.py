@@ -30,7 +30,7 @@ TEMPLATES = {
     "inner replies": """<div>{menu}</div><article><h1>{title}</h1>{body}<div class=q><h3>Readers
         say</h3>{replies}</div></article><div>{noise}</div>""",
     "tables": """<form><table><tr><td>{menu}<td><h1>{title}</h1><div>{body}</div><td>{noise}
-        <tr><td>All rights reserved, and a good many more words that never change.</table></form>""",
+        <tr><td>All rights reserved, and many more words that never change.</table></form>""",
 }
 
 

@@ -49,7 +49,7 @@ def links_of(sets):
             yield a, b, len(first & second), len(first | second)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (50, 80, 85, 100)])
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(threshold):
     rng = np.random.default_rng(0)
     for _ in range(1_500):

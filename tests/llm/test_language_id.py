@@ -25,8 +25,9 @@ def test_held_out_documents_are_identified(spark, sample_archive):
 def test_odd_rows_and_the_whole_of_a_long_text(spark):
     rng = random.Random(0)
     low, high = (" ".join(prose(rng, 9_000, letters)) for letters in ("abcdé", "wxyzß"))
-    examples = [(1, low, "low"), (2, high, "high"), (3, low, None), (4, None, "mute"), (5, "7", "sum")]
-    model = language_id.train_language_model(with_clashing_columns(frame(spark, examples, LABELLED)))
+    examples = [(1, low, "low"), (2, high, "high"), (3, low, None)]
+    labelled = frame(spark, [*examples, (4, None, "mute"), (5, "7", "sum")], LABELLED)
+    model = language_id.train_language_model(with_clashing_columns(labelled))
     assert model.languages == ["high", "low"]
 
     texts = [None, "", "12 !?", "ABÉ!! CAD", "ABÉ!! CAD", f"{low} {high} {high}"]
@@ -37,7 +38,8 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark):
     assert [round(row.score) for row in rows] == [0, 0, 0, 1, 1, 1]
     assert_extras_unchanged(found, rows[0])
     kept = language_id.keep_identified(docs, model, ["low"])
-    assert kept.columns == docs.columns and tuples(kept, "text", "score") == [(texts[3], "extra")] * 2
+    assert kept.columns == docs.columns
+    assert tuples(kept, "text", "score") == [(texts[3], "extra")] * 2
 
 
 def test_a_tie_goes_to_the_first_language(spark):

@@ -32,7 +32,8 @@ def encode(vocabulary):
 def test_cached_words_give_the_ids_of_whole_texts(vocabulary, encode):
     definition = Path(vocabulary).read_text(encoding="utf-8")
     encoder = byte_bpe.Encoder(definition, byte_bpe.merge_ranks(definition))
-    texts = all_texts("s' é\n\u00a01", 5) + [f"a{chr(c)}1 {chr(c)}. {chr(c)} " for c in range(0x900)]
+    texts = all_texts("s' é\n\u00a01", 5)
+    texts += [f"a{chr(c)}1 {chr(c)}. {chr(c)} " for c in range(0x900)]
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [*map(encode, texts)]
 
 
@@ -47,7 +48,8 @@ def test_the_solver_meets_the_conditions_of_an_optimum():
     repeats = packing_plan.solve_repeats(combinations, wanted)
     matrix = np.array([np.bincount(row, minlength=25)[1:] for row in combinations])
     gains = matrix @ (wanted[1:] - repeats @ matrix)
-    assert repeats.min() >= 0 and gains.max() < 1e-4 and np.allclose(gains[repeats > 0], 0, atol=1e-4)
+    assert repeats.min() >= 0 and gains.max() < 1e-4
+    assert np.allclose(gains[repeats > 0], 0, atol=1e-4)
 
 
 def test_the_plan_beats_greedy_packing():
@@ -75,7 +77,8 @@ def test_documents_come_back_out_of_their_sequences(spark, like_a_cluster, vocab
     docs = with_clashing_columns(frame(spark, rows), "start", "length")
     pieces = packing.tokenize_pieces(docs, vocabulary, end_id=1, window=64)
     placed = packing.pack_pieces(with_clashing_columns(pieces, "offset", "slot"), window=64)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 7, 64).collect()}
+    assembled = packing.assemble_sequences(placed, pad_id=7, window=64)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     assert sorted(sequences) == list(range(len(sequences)))
 
     found, used = [], defaultdict(int)
@@ -85,7 +88,7 @@ def test_documents_come_back_out_of_their_sequences(spark, like_a_cluster, vocab
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
         found.append((piece.doc_id, piece.start, piece.doc_tokens, ids.tolist()))
     whole = [(key, [*encode(text), 1]) for key, text in rows]
-    cut = [(k, at, len(ids), ids[at : at + 64]) for k, ids in whole for at in range(0, len(ids), 64)]
+    cut = [(k, at, len(ids), ids[at:][:64]) for k, ids in whole for at in range(0, len(ids), 64)]
     assert sorted(found, key=str) == sorted(cut, key=str)
     for number, size in used.items():
         assert np.frombuffer(sequences[number].ids, "<u4")[size:].tolist() == [7] * (64 - size)

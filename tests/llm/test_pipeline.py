@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 def write_tables(spark, folder, rows, item):
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), "score", "length", "start")
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = frame(spark, [(0, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs.columns
 
 

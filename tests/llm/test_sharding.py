@@ -20,7 +20,8 @@ def scalar_jump(key: int, shard_count: int) -> int:
 def test_all_keys_jump_as_one_does():
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *range(1_000, 1_500)]
     for count in (1, 2, 40, 100_000):
-        assert sharding.jump_hash(np.array(keys), count).tolist() == [scalar_jump(k, count) for k in keys]
+        expected = [scalar_jump(key, count) for key in keys]
+        assert sharding.jump_hash(np.array(keys), count).tolist() == expected
 
 
 def test_a_new_shard_takes_its_share_and_nothing_else_moves():
@@ -33,7 +34,7 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark, like_a_cluster
     rows = [*enumerate(ODD_TEXTS * 9), (None, "a"), (None, None), (7, "twice"), (7, "twice")]
     docs = with_clashing_columns(frame(spark, rows), "shard", "slot")
     first, second = (
-        sharding.number_slots(sharding.assign_shards(docs.repartition(count), 3)) for count in (1, 5)
+        sharding.number_slots(sharding.assign_shards(docs.repartition(n), 3)) for n in (1, 5)
     )
     placed = sorted(tuples(first, "shard", "slot", "doc_id", "text"))
     assert placed == sorted(tuples(second, "shard", "slot", "doc_id", "text"))

@@ -51,6 +51,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, like_a_cluster, mon
     for limit, is_broadcast in ((1_000, True), (10, False)):
         monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
         joined = frames.balanced_join(rows, lookup, "key", spread_by="id", how="left")
-        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Broadcast" in plan) == is_broadcast
         results.append(sorted(tuples(joined)))
     assert results[0] == results[1] and len(results[0]) == 9

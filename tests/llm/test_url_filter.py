@@ -51,15 +51,17 @@ def test_mined_rules_are_the_minimal_confident_combinations(spark, like_a_cluste
         words = rng.sample(["free", "bets", "news", "cheap", "shop", "pills", "wiki", "maps"], 3)
         is_bad = {"free", "bets"} <= set(words[:2]) or words[2] == "pills" or rng.random() < 0.05
         rows.append(("http://{}-{}.test/{}".format(*words), is_bad))
-    wide = "http://x.test/?" + "&".join(a + b for a, b in combinations("abcdefgh", 2))
-    rows += [(wide, True)] * 12
+    # A wide URL that is bad although each of its halves is harmless.
+    halves = ["&".join(a + b for a, b in combinations(own, 2)) for own in ("abcde", "vwxyz")]
+    rows += [(f"http://x.test/?{q}", q not in halves) for q in [*halves, "&".join(halves)]] * 12
     labelled = frame(spark, rows, LABELLED)
 
     labels = defaultdict(list)
     for tokens, is_bad in tuples(labelled.dropna(), url_filter.url_tokens(F.col("url")), "is_bad"):
         for rule in (rule for size in (1, 2, 3) for rule in combinations(sorted(tokens), size)):
             labels[rule].append(is_bad)
-    good = {rule: mean(seen) for rule, seen in labels.items() if sum(seen) >= 10 and mean(seen) >= 0.7}
+    supported = {rule: mean(seen) for rule, seen in labels.items() if sum(seen) >= 10}
+    good = {rule: confidence for rule, confidence in supported.items() if confidence >= 0.7}
     expected = {
         " & ".join(rule): confidence
         for rule, confidence in good.items()
@@ -67,7 +69,7 @@ def test_mined_rules_are_the_minimal_confident_combinations(spark, like_a_cluste
     }
     mined = url_filter.mine_rules(with_clashing_columns(labelled))
     assert dict(tuples(mined, "name", "strength")) == pytest.approx(expected)
-    assert {"host:bets & host:free", "path:pills", "query:ab"} <= expected.keys()
+    assert {"host:bets & host:free", "path:pills", "query:ab & query:yz"} <= expected.keys()
 
     listed = url_filter.listed_rules(url_filter.rule_list(spark, [("allow", "clinic.test", "/")]))
     urls = ["http://bets.free.new/", "http://free.new/", "http://clinic.test/pills"]

@@ -89,8 +89,8 @@ def _connect(
     targets, firsts, counts = np.unique(chosen[rows, columns][by_target], True, return_counts=True)
     for count in np.unique(counts):
         nodes = targets[counts == count]
-        offered = np.hstack([links[nodes], sources[firsts[counts == count, None] + np.arange(count)]])
-        offered = _distinct_first(offered)
+        incoming = sources[firsts[counts == count, None] + np.arange(count)]
+        offered = _distinct_first(np.hstack([links[nodes], incoming]))
         is_full = offered[:, 2 * degree] != NO_NODE
         links[nodes] = offered[:, : 2 * degree]
         links[nodes[is_full]] = _diverse(vectors, nodes[is_full], offered[is_full], 2 * degree)

@@ -43,7 +43,8 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     wrappers = samples.mapInArrow(from_pages, _SCHEMA)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
         together = wrappers.select("host", "wrapper").repartition(*keys)
-        wrappers = together.sortWithinPartitions("host", "wrapper").mapInArrow(from_wrappers, _SCHEMA)
+        in_order = together.sortWithinPartitions("host", "wrapper")
+        wrappers = in_order.mapInArrow(from_wrappers, _SCHEMA)
     return wrappers
 
 

@@ -152,11 +152,10 @@ class JaccardJoin:
 
     def _shared_postings(self) -> DataFrame:
         """``signature``, ``id``, ``size`` and ``reach`` wherever representatives share one."""
-        entries = ("id", "size", "signature", "reach")
-        representatives = materialize(
-            self._linkable().join(self._copies, ["id", "fingerprint"], "left_anti").select(*entries)
-        )
-        postings = representatives.select("id", "size", F.inline(F.arrays_zip("signature", "reach")))
+        originals = self._linkable().join(self._copies, ["id", "fingerprint"], "left_anti")
+        representatives = materialize(originals.select("id", "size", "signature", "reach"))
+        entries = F.inline(F.arrays_zip("signature", "reach"))
+        postings = representatives.select("id", "size", entries)
         buckets, largest = materialize_measured(
             postings.groupBy("signature").count().where(F.col("count") > 1), F.max("count")
         )
@@ -168,7 +167,7 @@ class JaccardJoin:
         return shared
 
     def _pairs_with_hubs(self, postings: DataFrame) -> DataFrame:
-        """Pair each posting with its bucket's hub: the set with the least ahead of the signature."""
+        """Pair each posting with its bucket's hub: the set with the fewest rarer shingles."""
         centrality = F.struct(F.col("reach") / F.col("size"), "id", "size", "reach")
         hubs = postings.groupBy("signature").agg(F.max(centrality).alias("other"))
         return self._possible_pairs(_with_bucket(postings, hubs))
@@ -223,11 +222,13 @@ class JaccardJoin:
 
         @F.arrow_udf("bigint")
         def differing_bits(first: pa.Array, second: pa.Array) -> pa.Array:
-            return pa.array(map(_bitmap_distance, first.to_pylist(), second.to_pylist()), pa.int64())
+            distances = map(_bitmap_distance, first.to_pylist(), second.to_pylist())
+            return pa.array(distances, pa.int64())
 
         def overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = (shingle_sets(batch[end].field("text"), width) for end in ("first", "second"))
+                texts = batch["first"].field("text"), batch["second"].field("text")
+                sets = (shingle_sets(side, width) for side in texts)
                 counts = [(np.intersect1d(a, b, True).size, a.size + b.size) for a, b in zip(*sets)]
                 common, sizes = np.array(counts, np.int64).reshape(-1, 2).T
                 ends = {end: batch[end] for end in ("source", "target")}

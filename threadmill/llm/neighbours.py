@@ -51,7 +51,7 @@ def build_index(
             ids[node][member] = None
         layers = hnsw.build_layers(_unit(distinct[shuffled]), degree, beam, shard_key[1].as_py())
         nodes = np.arange(len(distinct), dtype=np.int32)
-        links = [np.concatenate([rows[node] for rows in layers if node < len(rows)]) for node in nodes]
+        links = [np.concatenate([layer[n] for layer in layers if n < len(layer)]) for n in nodes]
         columns = [pa.repeat(value, len(nodes)) for value in shard_key]
         columns += [nodes, [list(ids[node]) for node in shuffled], list(distinct[shuffled]), links]
         return pa.table(columns, [field.split()[0] for field in _INDEX_SCHEMA.split(", ")])

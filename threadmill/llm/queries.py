@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import os
+import string
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,27 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return JaccardJoin(docs, width=4, threshold=0.85).components()
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+    WITH RECURSIVE texts AS (
+        SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+            '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    sets AS (
+        SELECT doc_id, list_distinct([array_to_string(words[start : start + 3], ' ')
+            FOR start IN generate_series(1, greatest(len(words) - 3, sign(len(words))))]) AS own
+        FROM texts),
+    shingles AS (SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets),
+    links AS (
+        SELECT a.doc_id AS source, b.doc_id AS target
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS other FROM sets
+        UNION SELECT doc_id, target FROM reached JOIN links ON source = other)
+    SELECT doc_id, len(own) AS n_shingles, min(other) AS component_id
+    FROM sets JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's verdict by the listed rules or, failing those, by rules mined from the labels.
 
@@ -158,3 +180,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select(
         "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+ARCHIVED_PAGES_SQL = """
+    SELECT * EXCLUDE (first), if(page_id > first, 'revisit', 'response') AS record_type,
+        if(page_id > first, first, NULL) AS refers_to
+    FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+              if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload), NULL) AS first
+          FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""

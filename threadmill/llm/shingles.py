@@ -5,7 +5,7 @@ ordered from rare to frequent. A rare one is a signature by itself. Frequent one
 groups, and only a pair or a triple from one group is a signature, which far fewer sets share.
 
 Of a group's ``m`` shingles in a prefix, another set must lack ``m - k + 1`` to share none of their
-``k``-combinations. The prefix is extended until this *coverage* exceeds what a similar set may lack.
+``k``-combinations. The prefix grows until this *coverage* exceeds what a similar set may lack.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,8 @@ def url_tokens(url: Column) -> Column:
     """The host and its parent domains, and the words of the host, the path and the query."""
     host = url_host(url)
     depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(_MOST_DNS_LABELS)))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    last_labels = partial(F.call_function, "substring_index", host, F.lit("."))
+    domains = F.transform(depths, lambda count: last_labels(-count))
     words = (
         _tagged(tag, F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}+"), 0))
         for group, tag in enumerate(("host", "path", "query"), 1)
@@ -91,23 +93,27 @@ def mine_rules(
         F.count_if("is_bad"),
     )
     least = max(min_count, math.ceil(min_support * bad_count), 1)
-    token_counts = materialize(
+    tokens = materialize(
         baskets.select(F.explode("held").alias("token"), "is_bad")
         .groupBy("token")
         .agg(F.count("*").alias("urls"), F.count_if("is_bad").alias("bad"))
         .where(F.col("bad") >= least)
     )
+    # A token that is a rule by itself could only be part of redundant longer ones.
+    is_rule = F.col("bad") / F.col("urls") >= min_confidence
+    confidence = F.count_if("is_bad") / F.count("*")
     candidates = (
-        _frequent_combinations(baskets.where("is_bad"), token_counts, least, max_tokens)
+        _frequent_combinations(baskets.where("is_bad"), tokens.where(~is_rule), least, max_tokens)
+        .union(tokens.where(is_rule).select(F.array("token")))
         .withColumn("token", F.explode("tokens"))
-        .join(token_counts, "token")
+        .join(tokens, "token")
         .groupBy("tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
     )
     confident = materialize(
         _lookup(baskets, candidates)
         .groupBy("anchor", "tokens")
-        .agg(F.count_if("is_bad").alias("bad"), F.avg(F.col("is_bad").cast("int")).alias("strength"))
+        .agg(F.count_if("is_bad").alias("bad"), confidence.alias("strength"))
         .where((F.col("bad") >= least) & (F.col("strength") >= min_confidence))
     )
     extensions = _lookup(confident.select(F.col("tokens").alias("held")), confident).where(
@@ -181,7 +187,8 @@ def _frequent_combinations(
 
     Such a combination is in half that many of the narrow baskets, or of the wide ones.
     """
-    urls = baskets.groupBy("url", "held").count().withColumn("token", F.explode("held")).drop("held")
+    distinct = baskets.groupBy("url", "held").count()
+    urls = distinct.select("url", "count", F.explode("held").alias("token"))
     is_narrow = F.size("items") <= _WIDEST_TREE_BASKET
     reduced, narrow_count = materialize_measured(
         balanced_join(urls, frequent.select("token"), "token", spread_by="url")
@@ -201,10 +208,7 @@ def _frequent_combinations(
         grown = grown.withColumn("next", F.explode("items")).where(F.col("next") > last)
         grown = grown.withColumn("tokens", F.array_append("tokens", F.col("next")))
         direct.append(grown.groupBy("tokens").agg(F.sum("copies").alias("copies")))
-    found = direct.pop()
-    for shorter in direct:
-        found = found.union(shorter)
-    found = found.where(F.col("copies") >= half).select("tokens")
+    found = reduce(DataFrame.union, direct).where(F.col("copies") >= half).select("tokens")
 
     if (narrow_count or 0) < half:
         return found

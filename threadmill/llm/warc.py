@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from threadmill.filesystem import FileSystem
 from threadmill.llm.frames import balanced_join
 from threadmill.llm.warc_format import decode_records, encode_records
 from threadmill.session import shuffle_partitions
+from threadmill.sources.zst import locate
 
 CHUNK_BYTES = 2**16
 
@@ -67,10 +67,10 @@ def chunk_pages(
     joined = balanced_join(records, originals, "payload_digest", spread_by="page_id", how="left")
 
     is_revisit = F.col("first.page_id") < F.col("page_id")
-    stored = joined.withColumn("payload", F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")))
+    kept = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
     chunks = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
-    rows = stored.select(
+    rows = joined.withColumn("payload", kept).select(
         "record_id",
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         F.lit(f"{captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
@@ -101,7 +101,7 @@ def write_archives(chunks: DataFrame, folder: str) -> None:
         files.write_text(f"{staging}/complete/_SUCCESS", "")
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = pyarrow.fs.FileSystem.from_uri(staging_uri)
+            store, root = locate(staging_uri)
             attempt, name = uuid.uuid4().hex, f"part-{TaskContext.get().partitionId():06}.warc.gz"
             rows = (row for batch in batches for row in _rows(batch))
             with store.open_output_stream(f"{root}/{attempt}", None, _BATCH_BYTES) as output:
@@ -126,7 +126,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for uri in (row["file_path"] for batch in batches for row in _rows(batch)):
-            store, path = pyarrow.fs.FileSystem.from_uri(uri)
+            store, path = locate(uri)
             with io.BufferedReader(store.open_input_stream(path, None), _BATCH_BYTES) as raw:
                 stream = gzip.open(raw) if path.endswith(".gz") else raw
                 for chunk in decode_records(stream, chunk_bytes):
@@ -138,7 +138,8 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     listing = reader.format("binaryFile").load(folder).select("_metadata.file_path")
-    return listing.repartitionByRange(shuffle_partitions(spark), "file_path").mapInArrow(read, schema)
+    dealt = listing.repartitionByRange(shuffle_partitions(spark), "file_path")
+    return dealt.mapInArrow(read, schema)
 
 
 def _record_id(*identity: str) -> Column:

@@ -161,8 +161,8 @@ def _fold_known(parts: list[Part], known: set[str]) -> list[Part]:
         body, run = next((body for body in bodies if _group_label(body) in known), None), []
         while body and labels[at : at + len(body)] == body:
             inner = parts[at : (at := at + len(body))]
-            is_present = any(part.is_present for part in inner)
-            run.append(Part(_group_label(body), seen=inner[0].seen, parts=inner, is_present=is_present))
+            run.append(Part(_group_label(body), seen=inner[0].seen, parts=inner))
+            run[-1].is_present = any(part.is_present for part in inner)
         folded.append(_repetition(run) if run else parts[at])
         at += not run
     return folded

@@ -51,6 +51,7 @@ VALUES = [
     ("false", "false", 0, 0.0, False),
     ("null", None, None, None, None),
     ("[1, 2]", "[1,2]", None, None, None),
+    ("12345678.5", "12345678.5", 12345678, 12345678.5, True),
     ("9223372036854775807", "9223372036854775807", 2**63 - 1, 2.0**63, True),
     ("9223372036854775808", "9223372036854775808", None, 2.0**63, True),
 ]
@@ -100,6 +101,29 @@ def test_media_is_canonical_json(spark):
     ]
 
 
+def test_cleaning_and_the_raw_load_give_one_text_whatever_the_key_order(spark):
+    values = ['{"b":1,"a":{"y":2,"x":3}}', '{"a": {"x":3,"y":2}, "b":1}', "12345678.5"]
+    raw = lines(spark, [f'{{"body":{value}}}' for value in values])
+    expected = [('{"a":{"x":3,"y":2},"b":1}',)] * 2 + [("12345678.5",)]
+    assert tuples(clean_lines(raw, COMMENTS), "body") == expected
+    assert tuples(parse_and_normalize(raw, COMMENTS), "body") == expected
+
+
+def test_numbers_in_media_keep_their_own_text(spark):
+    numbers = f"[1.0,1e2,-0.50,{'7' * 45},true]"
+    texts = [f'{{"x":{{"media":1}},"media": {{"b": {numbers}, "a": "5 \\" 6"}}}}', '{"media":0e0}']
+    expected = f'{{"a":"5 \\" 6","b":{numbers}}}'
+    raw = lines(spark, texts)
+    assert tuples(clean_lines(raw, SUBMISSIONS), "media") == [(expected,), ("0e0",)]
+    assert tuples(parse_and_normalize(raw, SUBMISSIONS), "media") == [(expected,), ("unknown",)]
+
+
+def test_the_type_of_a_long_number_follows_its_spelling(spark):
+    text = f'{{"{"1" * 30}":{"9" * 40},"b":{"9" * 20}.0}}'
+    found = tuples(field_type_profile(lines(spark, [text])), "json_key", "json_type")
+    assert sorted(found) == [("1" * 30, "integer"), ("b", "float")]
+
+
 def test_strict_cleaning_names_the_fields_that_never_occur(spark):
     always_null = json.dumps(dict.fromkeys(COMMENTS.field_names[2:]))
     with pytest.raises(MissingFieldsError) as caught:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.builders import (
@@ -25,9 +26,9 @@ from threadmill.filesystem import replacing
 from threadmill.operators.parsing import MalformedLineError
 from threadmill.plans.clean import clean_to_jsonl, extract_to_tsv
 from threadmill.plans.counts import counts_to_tsv
-from threadmill.plans.load import load_raw
+from threadmill.plans.load import load_cleaned, load_raw
 from threadmill.sources.dumps import DamagedDumpError
-from threadmill.sources.jsonl import read_cleaned, write_cleaned, write_jsonl
+from threadmill.sources.jsonl import read_cleaned, write_cleaned, write_cleaned, write_jsonl
 from threadmill.sources.tsv import read_tsv, write_tsv
 
 FAULTY = [{"id": "a"}, "", '{"id":', '{"id":\r"b"}']
@@ -134,6 +135,20 @@ def test_media_text_that_is_not_json_cannot_break_a_line(spark, tmp_path):
     assert written == [{"a": 1}, "{made-up fault"]
 
 
+def test_a_load_stores_media_exactly_as_the_cleaned_file_has_it(spark, tmp_path):
+    texts = ['{"b":1.0,"a":2}', '[1e2, {"media": "}"}]', '"\\u00e9"', "0.0"]
+    write_cleaned(posts(spark, [{"media": t} for t in texts]), str(tmp_path), "demo", SUBMISSIONS)
+    stored = load_cleaned(spark, str(tmp_path), "demo", SUBMISSIONS).read()
+    assert [row.media for row in stored.orderBy("line_no").collect()] == texts
+
+
+@pytest.mark.parametrize("line", ['{"id":"a"}{"id":"b","author":"x"}', '{"id":"a"} junk', "[]"])
+def test_a_glued_line_in_a_cleaned_file_fails_the_job(spark, tmp_path, line):
+    write_lines(tmp_path / "t/t_comments.jsonl", [line])
+    with pytest.raises(PySparkException, match="malformed line"):
+        read_cleaned(spark, str(tmp_path), "t", COMMENTS).where("author = 'x'").count()
+
+
 def test_cleaned_files_of_other_tools_may_mix_number_types(spark, tmp_path):
     write_lines(tmp_path / "t/t_comments.jsonl", ['{"score":5.0,"edited":false,"ups":1}'])
     records = read_cleaned(spark, str(tmp_path), "t", COMMENTS)

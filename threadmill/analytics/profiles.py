@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.aggregates import total
+from threadmill.functions.json_text import with_short_numbers
 from threadmill.functions.json_values import as_epoch_seconds, json_type
 from threadmill.functions.times import is_dated, month_label, month_number
 from threadmill.operators.cleaning import parse_and_clean
@@ -50,7 +51,7 @@ def key_set_shapes(lines: DataFrame) -> DataFrame:
 def field_type_profile(lines: DataFrame) -> DataFrame:
     """Which JSON types each top-level key holds, how often, and where each first occurs."""
     return (
-        parse_all_keys(lines)
+        parse_all_keys(lines.withColumn("json_line", with_short_numbers(F.col("json_line"))))
         .select("line_no", F.inline(_last_entries()))
         .groupBy(F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("records"), F.min("line_no").alias("first_line_no"))

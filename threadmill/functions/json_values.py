@@ -32,16 +32,15 @@ def is_number(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """Name the type as written: null, boolean, string, array, object, integer or float."""
+    """Name the type: null, boolean, string, array, object, integer (of 64 bits) or float."""
     stored_as = F.schema_of_variant(value)
-    beyond_64_bits = _is_whole_decimal(value) & value.try_cast("bigint").isNull()
     return (
         F.when(stored_as == "VOID", "null")
         .when(stored_as == "STRING", "string")
         .when(stored_as == "BOOLEAN", "boolean")
         .when(stored_as.startswith("ARRAY"), "array")
         .when(stored_as.startswith("OBJECT"), "object")
-        .when((stored_as == "BIGINT") | beyond_64_bits, "integer")
+        .when(stored_as == "BIGINT", "integer")
         .when(value.isNotNull(), "float")
     )
 

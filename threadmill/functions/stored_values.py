@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadmill.functions.json_text import as_written, canonical
 from threadmill.functions.json_values import as_integer, as_json_text, as_type, is_missing
 from threadmill.functions.predicates import has_media
 from threadmill.schemas import UNKNOWN_NUMBER, UNKNOWN_TEXT, ValueType
@@ -37,8 +38,9 @@ def comment_edited(value: Column) -> Column:
 
 
 def media_text(value: Column) -> Column:
-    """A post's media as JSON text, or ``unknown`` if there is none."""
-    return media_or_unknown(as_json_text(value))
+    """A post's media in ``json_line`` as JSON text, or ``unknown`` if it is empty or any zero."""
+    text = canonical(as_written(F.col("json_line"), "media", value))
+    return media_or_unknown(F.when(~as_json_text(value).isin("0", "0.0", "-0.0"), text))
 
 
 def media_or_unknown(media: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.json_text import as_written, canonical
 from threadmill.functions.json_values import as_type
 from threadmill.operators.parsing import drop_parsed_text, parse_records, records_of
-from threadmill.schemas import RecordKind, ValueType
+from threadmill.schemas import Field, RecordKind, ValueType
 from threadmill.scratch import materialize
 
 
@@ -21,13 +22,16 @@ class MissingFieldsError(ValueError):
 
 def parse_and_clean(lines: DataFrame, kind: RecordKind) -> DataFrame:
     """Every line with its ``outcome`` and cleaned fields. Only rejected lines keep their text."""
-    texts = [field.name for field in kind.fields if field.value_type is ValueType.TEXT]
-    typed = {
-        field.name: as_type(F.col(field.name), field.value_type)
-        for field in kind.fields
-        if field.name not in texts
-    }
-    return drop_parsed_text(parse_records(lines, kind.field_names, texts).withColumns(typed))
+    typed = {field.name: cleaned_value(field) for field in kind.fields}
+    return drop_parsed_text(parse_records(lines, kind.field_names).withColumns(typed))
+
+
+def cleaned_value(field: Field) -> Column:
+    """The cleaned form of a parsed field. Nested JSON takes its numbers from ``json_line``."""
+    value = F.col(field.name)
+    if field.value_type is ValueType.JSON:
+        return canonical(as_written(F.col("json_line"), field.name, value))
+    return as_type(value, field.value_type)
 
 
 def clean_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:

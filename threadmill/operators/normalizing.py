@@ -50,3 +50,16 @@ def normalize_cleaned(cleaned: DataFrame, kind: RecordKind) -> DataFrame:
     return cleaned.withColumns(
         {field.name: stored(field) for field in kind.fields if field.name in _NEVER_NULL[kind]}
     )
+
+
+def as_cleaned(stored: DataFrame, kind: RecordKind) -> DataFrame:
+    """Undo :func:`normalize_cleaned`, except that a flag stored as 0 reads as false."""
+
+    def cleaned(field: Field) -> Column:
+        value = F.col(field.name)
+        known = F.nullif(value, F.lit(field.if_absent)) if field.if_absent else value
+        return known.cast(field.cleaned_type)
+
+    return stored.withColumns(
+        {field.name: cleaned(field) for field in kind.fields if field.name in _NEVER_NULL[kind]}
+    )

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from threadmill.functions.text import is_utf8
 
@@ -28,25 +36,14 @@ class MalformedLineError(ValueError):
     """A job in strict mode met a line that is neither blank nor one JSON object."""
 
 
-def parse_records(
-    lines: DataFrame, field_names: Sequence[str], as_text: Collection[str] = ()
-) -> DataFrame:
+def parse_records(lines: DataFrame, field_names: Sequence[str]) -> DataFrame:
     """Add each line's ``outcome`` and one VARIANT column per named top-level key.
 
     No row is dropped. A field is SQL NULL where the key is absent or the line is no record,
     and a variant null where the JSON says ``null``. Other keys are skipped, not decoded.
-
-    Fields in ``as_text`` come as strings instead, with other values as their JSON text. That is
-    faster, but makes a JSON null look like an absent key.
     """
-    schema = StructType()
-    for name in [*field_names, _MARKER]:
-        schema.add(name, StringType() if name in as_text else VariantType())
-    outcome = (
-        F.when(F.col("record").isNotNull(), RECORD)
-        .when(F.btrim("json_line", F.lit(" \t\r\n")) == "", BLANK)
-        .otherwise(REJECTED)
-    )
+    schema = StructType([StructField(name, VariantType()) for name in [*field_names, _MARKER]])
+    outcome = F.when(F.isnotnull("record"), RECORD).when(is_blank(), BLANK).otherwise(REJECTED)
     return _with_record(lines, schema).select(
         *lines.columns,
         outcome.alias("outcome"),
@@ -54,6 +51,20 @@ def parse_records(
     )
 
 
+def parse_or_fail(lines: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Add the ``fields`` of each line. A line that is not exactly one JSON object fails the job."""
+    parsed = _with_record(lines, StructType([*fields, StructField(_MARKER, VariantType())]))
+    fault = F.raise_error(F.concat(F.lit("malformed line: "), F.left("json_line", F.lit(200))))
+    # Behind a generator, no filter on a field can drop a faulty line before it has been noticed.
+    checked = F.inline(F.array(F.coalesce("record", fault)))
+    return parsed.select(*lines.columns, checked).drop(_MARKER)
+
+
+def is_blank() -> Column:
+    """Whether ``json_line`` holds nothing but white space."""
+    return ~F.col("json_line").startswith("{") & (F.btrim("json_line", F.lit(" \t\r\n")) == "")
+
+
 def parse_all_keys(lines: DataFrame, as_text: bool = False) -> DataFrame:
     """Keep the records and add ``record``, a map from every top-level key to its value.
 

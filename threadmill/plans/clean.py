@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.cleaning import parse_and_clean, require_fields
 from threadmill.operators.parsing import records_of, rejects_of, require_no_rejects
 from threadmill.schemas import RecordKind
+from threadmill.session import together
 from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import object_format, scan_lines, write_cleaned, write_rejects
 from threadmill.sources.layout import Themes, theme_list
@@ -33,8 +34,10 @@ def clean_to_jsonl(
     parsed = read_dumps(spark, root, themes, kind, parse_and_clean)
     if strict:
         require_no_rejects(parsed)
-    write_rejects(parsed, root, themes, kind)
-    write_cleaned(records_of(parsed), root, themes, kind, single_file)
+    together(
+        lambda: write_cleaned(records_of(parsed), root, themes, kind, single_file),
+        lambda: write_rejects(parsed, root, themes, kind),
+    )
     return records_of(parsed).to(kind.cleaned_schema)
 
 
@@ -56,6 +59,8 @@ def extract_to_tsv(
     if strict:
         require_no_rejects(parsed)
     require_fields(parsed, lines, kind)
-    write_tsv(records_of(parsed), target, kind.field_names, ["line_no"], single_file)
-    rejected = f"{target.rstrip('/')}.rejected.jsonl"
-    write_file(rejects_of(parsed), rejected, object_format(["line_no", "json_line"]), ["line_no"])
+    rejected, text = f"{target.rstrip('/')}.rejected.jsonl", object_format(["line_no", "json_line"])
+    together(
+        lambda: write_tsv(records_of(parsed), target, kind.field_names, ["line_no"], single_file),
+        lambda: write_file(rejects_of(parsed), rejected, text, ["line_no"]),
+    )

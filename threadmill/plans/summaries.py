@@ -26,8 +26,8 @@ def summarize_cleaned(
     themes = theme_list(themes)
     stats = materialize(
         activity.author_stats(
-            read_cleaned(spark, root, themes, COMMENTS),
-            read_cleaned(spark, root, themes, SUBMISSIONS),
+            read_cleaned(spark, root, themes, COMMENTS, ["author", "link_id"]),
+            read_cleaned(spark, root, themes, SUBMISSIONS, ["author", "id"]),
         )
     )
     summary = activity.user_summary_all(stats)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import stored_values
+from threadmill.functions.json_text import with_short_numbers
 from threadmill.functions.json_values import json_type
 from threadmill.operators import cleaning, normalizing, parsing
 from threadmill.queries import sql_parts as sql
@@ -18,7 +19,9 @@ from threadmill.sources.archive import Archive
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw comment line with its outcome and the JSON types of four fields."""
     names = ["id", "created_utc", "score", "edited"]
-    parsed = parsing.parse_records(Archive(spark, folder).raw(COMMENTS), names)
+    lines = Archive(spark, folder).raw(COMMENTS)
+    shortened = lines.withColumn("json_line", with_short_numbers(lines.json_line))
+    parsed = parsing.parse_records(shortened, names)
     types = (json_type(F.col(name)).alias(f"{name}_type") for name in names)
     return parsed.select("line_no", "theme", "outcome", *types)
 
@@ -133,7 +136,7 @@ MEDIA_TEXT_SQL = f"SELECT line_no, media FROM ({NORMALIZE_POSTS_SQL})"
 
 def _raw(spark: SparkSession, folder: str, kind: RecordKind, *names: str) -> DataFrame:
     lines = Archive(spark, folder).raw(kind)
-    return parsing.records_of(parsing.parse_records(lines, names))
+    return parsing.parse_records(lines, names).where(F.col("outcome") == parsing.RECORD)
 
 
 def _normalized(spark: SparkSession, folder: str, kind: RecordKind) -> DataFrame:

@@ -54,3 +54,8 @@ def side_by_side(work: Callable[[Item], Result], items: Iterable[Item]) -> list[
         # Wrapping copies the caller's properties, and each thread needs a copy of its own.
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in running]
+
+
+def together(*jobs: Callable[[], object]) -> None:
+    """Run a few different jobs :func:`side_by_side`."""
+    side_by_side(lambda job: job(), jobs)

@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
-from threadmill.functions.json_values import as_json_text
+from threadmill.functions.json_text import as_written, is_one_value
 from threadmill.functions.numbers import whole_number
-from threadmill.operators.parsing import rejects_of
+from threadmill.operators.parsing import is_blank, parse_or_fail, rejects_of
 from threadmill.schemas import Field, RecordKind, ValueType
 from threadmill.sources.layout import Themes, cleaned_paths, rejected_paths
-from threadmill.sources.positions import number_lines, scanned_theme, with_block_position
+from threadmill.sources.positions import RUN, number_lines, scanned_theme, with_block_position
 from threadmill.sources.theme_files import Order, TextFormat, write_file, write_theme_files
 
 # Spark leaves null keys out by default, which would make a later load apply its defaults.
 _WRITE_NULLS = {"ignoreNullFields": "false"}
+_MEDIA = "media"
 
 
 def scan_lines(spark: SparkSession, paths: Iterable[str], theme: Column) -> DataFrame:
@@ -30,12 +31,10 @@ def read_jsonl(spark: SparkSession, paths: str | Iterable[str], kind: RecordKind
     """The kind's fields from files of cleaned records. A malformed line fails the job.
 
     Integers and flags are read as VARIANT first, because files cleaned by other tools hold
-    ``5.0`` or ``false`` in integer fields. Only the fields that are used get decoded.
+    ``5.0`` or ``false`` in integer fields. ``media`` is the very text that the line has.
     """
-    schema = StructType([StructField(field.name, _type_in_file(field)) for field in kind.fields])
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    records = spark.read.schema(schema).json(paths, mode="FAILFAST")
-    return records.select(*map(_cleaned_value, kind.fields))
+    lines = _record_lines(spark, [paths] if isinstance(paths, str) else paths)
+    return _parse_cleaned(lines, kind.fields)
 
 
 def read_cleaned(
@@ -43,13 +42,19 @@ def read_cleaned(
     root: str,
     themes: Themes,
     kind: RecordKind,
-    field_names: Sequence[str] = ("*",),
+    field_names: Sequence[str] | None = None,
     numbered: bool = False,
 ) -> DataFrame:
-    """The themes' cleaned records: ``theme``, the fields and, if ``numbered``, ``line_no``."""
-    scan = read_jsonl(spark, cleaned_paths(root, themes, kind).values(), kind)
-    records = scan.select(scanned_theme(spark, root).alias("theme"), *field_names)
-    return number_lines(with_block_position(records)) if numbered else records
+    """The themes' cleaned records: ``theme``, the fields and, if ``numbered``, ``line_no``.
+
+    Naming the fields that are needed saves decoding the others.
+    """
+    scan = _record_lines(spark, cleaned_paths(root, themes, kind).values())
+    lines = scan.select(scanned_theme(spark, root).alias("theme"), "json_line")
+    fields = [field for field in kind.fields if field_names is None or field.name in field_names]
+    if numbered:
+        return number_lines(_parse_cleaned(with_block_position(lines), fields)).drop(RUN)
+    return _parse_cleaned(lines, fields)
 
 
 def line_format(line: Column | str) -> TextFormat:
@@ -68,8 +73,13 @@ def record_format(kind: RecordKind) -> TextFormat:
 
 
 def record_line(kind: RecordKind) -> Column:
-    """A kind's fields as a JSON object, in which JSON text is nested rather than quoted."""
-    return _json_object([_value_in_file(field).alias(field.name) for field in kind.fields])
+    """A kind's fields as a JSON object, in which the text of ``media`` stands as it is, nested."""
+    values = [_value_in_file(field).alias(field.name) for field in kind.fields]
+    if _MEDIA not in kind.field_names:
+        return _json_object(values)
+    at = kind.field_names.index(_MEDIA)
+    before, after = (F.btrim(_json_object(v), F.lit("{}")) for v in (values[:at], values[at + 1 :]))
+    return F.format_string(f'{{%s,"{_MEDIA}":%s,%s}}', before, _nested_text(F.col(_MEDIA)), after)
 
 
 def write_jsonl(
@@ -88,33 +98,45 @@ def write_cleaned(
 
 
 def write_rejects(parsed: DataFrame, root: str, themes: Themes, kind: RecordKind) -> None:
-    """Replace each theme's list of rejected lines and their numbers."""
+    """Replace each theme's list of rejected lines and their numbers, unless it never had any."""
     paths = rejected_paths(root, themes, kind)
     text = object_format(["line_no", "json_line"])
-    write_theme_files(rejects_of(parsed), root, paths, text, ["line_no"])
+    write_theme_files(rejects_of(parsed), root, paths, text, ["line_no"], even_if_empty=False)
+
+
+def _record_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    return spark.read.schema("json_line string").text(list(paths), lineSep="\n").where(~is_blank())
+
+
+def _parse_cleaned(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    in_file = [StructField(field.name, _type_in_file(field)) for field in fields]
+    values = {field.name: _cleaned_value(field) for field in fields}
+    return parse_or_fail(lines, in_file).withColumns(values).drop("json_line")
 
 
 def _json_object(columns: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_NULLS)
 
 
+def _nested_text(text: Column) -> Column:
+    """Text that is not one JSON value is written as a string, so that it cannot break the line."""
+    on_one_line = F.when(is_one_value(text), F.translate(text, "\r\n", "  "))
+    return F.coalesce(on_one_line, F.to_json(text.cast("variant")), F.lit("null"))
+
+
 def _value_in_file(field: Field) -> Column:
     value = F.col(field.name)
-    if field.value_type is ValueType.JSON:
-        # Text that is not JSON is written as a string, so that it cannot break the line.
-        return F.coalesce(F.try_parse_json(value), value.cast("variant"))
     if field.value_type is ValueType.REAL:
         return F.coalesce(whole_number(value).cast("variant"), value.cast("variant"))
     return value
 
 
 def _type_in_file(field: Field) -> DataType:
-    reads_directly = field.value_type in (ValueType.TEXT, ValueType.REAL)
-    return field.cleaned_type if reads_directly else VariantType()
+    return field.cleaned_type if field.value_type is ValueType.TEXT else VariantType()
 
 
 def _cleaned_value(field: Field) -> Column:
     value = F.col(field.name)
     if field.value_type is ValueType.JSON:
-        return as_json_text(value).alias(field.name)
-    return value.try_cast(field.cleaned_type).alias(field.name)
+        return as_written(F.col("json_line"), field.name, value)
+    return value.try_cast(field.cleaned_type)

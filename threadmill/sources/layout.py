@@ -16,7 +16,6 @@ from threadmill.schemas import RecordKind
 
 Themes = str | Iterable[str]
 
-MAX_THEME_FOLDERS = 1_000_000
 _EMPTY_THEME = "%"
 
 
@@ -27,10 +26,7 @@ def theme_list(themes: Themes) -> list[str]:
 
 def themes_of(rows: DataFrame) -> list[str]:
     """The themes that occur in ``rows``, for jobs that give each of them a folder."""
-    found = rows.select("theme").distinct().limit(MAX_THEME_FOLDERS + 1).collect()
-    if len(found) > MAX_THEME_FOLDERS:
-        raise ValueError(f"more than {MAX_THEME_FOLDERS} themes cannot each have a folder")
-    return sorted(row.theme for row in found)
+    return sorted(row.theme for row in rows.select("theme").distinct().toLocalIterator())
 
 
 def folder_name(theme: str) -> str:

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import FileSystem
-from threadmill.operators.skew import small_side
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, materialize_counted
 from threadmill.sources.layout import theme_of_folder
 
+# Names a run of consecutive lines that one task reads. The names sort in line order.
+RUN = "line_run"
+
 _BLOCK = ["_file", "_block"]
+_MOST_BLOCKS_TO_BROADCAST = 2_000_000
 
 
 def scanned_theme(spark: SparkSession, root: str) -> Column:
@@ -41,8 +44,9 @@ def with_block_position(scan: DataFrame) -> DataFrame:
 def number_lines(rows: DataFrame) -> DataFrame:
     """Save ``rows`` and replace their block position by ``line_no``, from 1 in each theme.
 
-    No row may have been dropped since the scan. The window and the small side of the join
-    hold one row per block, not per line.
+    No row may have been dropped since the position was noted. The window and the small side of
+    the join hold one row per block, not per line. Where that side is broadcast, the rows also get
+    their ``RUN``, with which they can be written in line order without a shuffle.
     """
     saved = materialize(rows)
     blocks = saved.groupBy("theme", *_BLOCK).agg(
@@ -51,11 +55,16 @@ def number_lines(rows: DataFrame) -> DataFrame:
     part_number = F.regexp_extract("_file", r"\Apart-(\d+)", 1).try_cast("bigint")
     file_order = Window.partitionBy("theme").orderBy(part_number, *_BLOCK)
     lines_before = F.sum("lines").over(file_order) - F.col("lines")
-    offsets = small_side(
-        blocks.select("theme", *_BLOCK, (lines_before - F.col("first_row") + 1).alias("_offset"))
+    offsets, block_count = materialize_counted(
+        blocks.select("theme", *_BLOCK, "first_row", lines_before.alias("_before"))
     )
-    return (
-        saved.join(offsets, ["theme", *_BLOCK])
-        .select((F.col("_row") + F.col("_offset")).alias("line_no"), "*")
-        .drop(*_BLOCK, "_row", "_offset")
+    stay_in_place = block_count <= _MOST_BLOCKS_TO_BROADCAST
+    line_no = F.col("_before") + F.col("_row") - F.col("first_row") + 1
+    run = F.concat(F.lpad("_before", 15, "0"), F.lit("x"), F.lpad("_split", 15, "0"))
+    numbered = (
+        saved.withColumn("_split", F.col("_metadata.file_block_start"))
+        .join(F.broadcast(offsets) if stay_in_place else offsets, ["theme", *_BLOCK])
+        .select(line_no.alias("line_no"), "*", run.alias(RUN))
+        .drop(*_BLOCK, "_row", "first_row", "_before", "_split")
     )
+    return numbered if stay_in_place else numbered.drop(RUN)

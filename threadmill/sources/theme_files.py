@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import FileSystem, only_part, replacing
+from threadmill.sources.positions import RUN
 
 Order = Sequence[Column | str]
 
@@ -31,12 +32,9 @@ def write_file(
     rows: DataFrame, path: str, text: TextFormat, order: Order = (), single_file: bool = False
 ) -> None:
     """Replace ``path`` by a folder of ordered parts or, through one task, by a plain file."""
-    if single_file:
-        rows = rows.repartition(1)
-    if order:
-        rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
     with replacing(rows.sparkSession, path, single_file) as staged:
-        text.save(rows.select(*text.columns).write, staged)
+        if _save(rows, staged, text, [], order, single_file):
+            _gather_runs(FileSystem(rows.sparkSession, staged), staged, text)
 
 
 def write_theme_files(
@@ -46,30 +44,61 @@ def write_theme_files(
     text: TextFormat,
     order: Order,
     single_file: bool = False,
+    even_if_empty: bool = True,
 ) -> None:
     """Replace the file of every theme in ``paths`` by that theme's rows in the given order.
 
-    By default each file is a folder of parts cut by range, so a large theme is written by many
-    tasks and a small one by one. ``single_file`` gives plain files and one task per theme.
+    By default each file is a folder of parts, so a large theme is written by many tasks and a
+    small one by one. ``single_file`` gives plain files and one task per theme. Unless
+    ``even_if_empty``, a theme without rows gets a file only to replace an earlier one.
     """
-    # A digest is a safe folder name whatever the theme is called.
-    keyed = rows.withColumn(_THEME_KEY, F.md5("theme"))
-    if single_file:
-        arranged = keyed.repartition(_THEME_KEY).sortWithinPartitions(_THEME_KEY, *order)
-    else:
-        arranged = keyed.orderBy(_THEME_KEY, *order)
-
     files = FileSystem(rows.sparkSession, root)
     with files.staging_folder(root) as staging:
-        written = f"{staging}/output"
-        text.save(arranged.select(_THEME_KEY, *text.columns).write.partitionBy(_THEME_KEY), written)
+        # A digest is a safe folder name whatever the theme is called.
+        keyed, written = rows.withColumn(_THEME_KEY, F.md5("theme")), f"{staging}/output"
+        in_runs = _save(keyed, written, text, [_THEME_KEY], order, single_file)
+        with_rows = set(files.names_in(written))
 
         def publish(theme: str) -> None:
-            digest = hashlib.md5(theme.encode(), usedforsecurity=False).hexdigest()
-            folder = f"{written}/{_THEME_KEY}={digest}"
-            if not files.exists(folder):
+            name = f"{_THEME_KEY}={hashlib.md5(theme.encode(), usedforsecurity=False).hexdigest()}"
+            folder = f"{written}/{name}"
+            if name not in with_rows:
+                if not (even_if_empty or files.exists(paths[theme])):
+                    return
                 files.write_text(f"{folder}/part-00000", text.empty_content)
+            elif in_runs:
+                _gather_runs(files, folder, text)
             files.publish(only_part(files, folder) if single_file else folder, paths[theme])
 
         with ThreadPoolExecutor(_RENAME_THREADS) as pool:
             list(pool.map(publish, paths))
+
+
+def _save(
+    rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order, single_file: bool
+) -> bool:
+    """Write a folder for each value of ``keys``, and tell whether it has one more for each run.
+
+    Rows that still have their ``RUN`` from the scan and are wanted in line order stay where they
+    are. Any other order needs a shuffle by range.
+    """
+    in_runs = not single_file and RUN in rows.columns and list(map(str, order)) == ["line_no"]
+    if in_runs:
+        keys = [*keys, RUN]
+    elif single_file:
+        rows = rows.repartition(*keys or [1])
+    if order:
+        is_local = in_runs or single_file
+        rows = rows.sortWithinPartitions(*keys, *order) if is_local else rows.orderBy(*keys, *order)
+    text.save(rows.select(*keys, *text.columns).write.partitionBy(*keys), path)
+    return in_runs
+
+
+def _gather_runs(files: FileSystem, folder: str, text: TextFormat) -> None:
+    """Turn the run folders that :func:`_save` has just written into numbered parts."""
+    runs = files.names_in(folder)
+    for number, run in enumerate(runs):
+        files.rename(only_part(files, f"{folder}/{run}"), f"{folder}/part-{number:07}")
+        files.remove(f"{folder}/{run}")
+    if not runs:
+        files.write_text(f"{folder}/part-00000", text.empty_content)

@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import comments, write_archive
 from tests.comparison import assert_same_rows
+from threadmill.graph import cores
 from threadmill.graph.trees import comment_depths, comment_subtree_sizes
 from threadmill.queries.graphs import (
     mutual_reply_components,
@@ -140,14 +141,23 @@ def test_components_follow_long_chains_but_not_one_way_replies(analyse, any_batc
 def test_core_numbers_equal_those_from_peeling(analyse):
     pairs = [*random_pairs(names("u", 40), 90), *combinations(names("u", 7), 2)]
     edges = set(both_ways([*pairs, *pairwise(["u0", *names("tail", 8)])]))
-    partners, cores, k = Counter(source for source, _ in edges), {}, 0
-    while len(cores) < len(partners):
-        left = Counter(a for a, b in edges if a not in cores and b not in cores)
-        weakest = min(partners.keys() - cores, key=lambda user: left[user])
-        cores[weakest] = k = max(k, left[weakest])
+    partners, peeled, k = Counter(source for source, _ in edges), {}, 0
+    while len(peeled) < len(partners):
+        left = Counter(a for a, b in edges if a not in peeled and b not in peeled)
+        weakest = min(partners.keys() - peeled, key=lambda user: left[user])
+        peeled[weakest] = k = max(k, left[weakest])
 
     result = analyse(reply_core_numbers, sorted(edges))
-    assert_same_rows(result, [(user, partners[user], cores[user]) for user in partners])
+    assert_same_rows(result, [(user, partners[user], peeled[user]) for user in partners])
+
+
+def test_core_numbers_of_a_long_chain_take_few_steps(analyse, monkeypatch):
+    steps, h_index = [], cores._h_index
+    monkeypatch.setattr(cores, "_h_index", lambda answers: steps.append(1) or h_index(answers))
+    chain, ring = names("c", 10_000), names("r", 30)
+    result = analyse(reply_core_numbers, both_ways(pairwise([*chain, *ring, ring[0]])))
+    expected = dict.fromkeys(chain, 1) | dict.fromkeys(ring, 2)
+    assert {row.author: row.core_number for row in result} == expected and len(steps) < 12
 
 
 def test_communities_recover_planted_groups(analyse, like_a_cluster):

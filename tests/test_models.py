@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import comments, posts, tuples, write_archive
+from tests.builders import comments, generated, posts, tuples, write_archive
 from tests.comparison import connect
 from threadmill.models.controversy import predict_controversial_comments
 from threadmill.models.engagement import predict_post_comments
@@ -129,7 +129,8 @@ def test_without_training_data_the_models_fall_back_to_a_constant(spark):
     assert tuples(controversy) == [("a", "demo", None, 0.5)]
     assert tuples(predict_post_comments(posts(spark, [row]), cutoff=5)) == [("a", "demo", None, 0)]
     assert tuples(predict_user_return(comments(spark, [row]), 20)) == [("ann", 1, 10, False, 0.5)]
-    assert tuples(discover_post_topics(posts(spark, [row]))) == []
+    wordless = ("demo", "1970-01", None, None, 1, 1.0)
+    assert tuples(discover_post_topics(posts(spark, [row]))) == [wordless]
 
 
 def test_topics_separate_themes_with_their_own_words(spark, tmp_path):
@@ -145,7 +146,28 @@ def test_topics_separate_themes_with_their_own_words(spark, tmp_path):
     wordless = {"id": "x", "theme": "chess", "created_utc": 1}
     archive = write_archive(tmp_path, forum_posts=[*rows, wordless])
     mix = models.discover_post_topics(spark, archive).toPandas()
-    assert np.allclose(mix.groupby("theme").share.sum(), 1) and set(mix.post_count) == {60}
+    assert np.allclose(mix.groupby("theme").share.sum(), 1)
+    assert dict(zip(mix.theme, mix.post_count)) == {"baking": 60, "sailing": 60, "chess": 61}
     leading = mix.loc[mix.groupby("theme").share.idxmax()]
     assert leading.topic.is_unique
     assert all(row.top_words.startswith(row.theme) for row in leading.itertuples())
+
+
+def test_topics_account_for_every_post_of_a_large_vocabulary(spark):
+    title = "concat_ws(' ', transform(sequence(1, 20), w -> concat('w', n, 'x', w)))"
+    columns = {"theme": "string(n % 4)", "title": title, "selftext": "''", "created_utc": "1"}
+    rows = generated(spark, 2_000, **columns)
+    mix = discover_post_topics(rows, topics=2).where("topic IS NOT NULL").toPandas()
+    assert list(mix.post_count) == [500] * 8 and np.allclose(mix.groupby("theme").share.sum(), 1)
+
+
+def test_the_weakest_of_many_related_themes_still_votes(spark):
+    joined = [f"t{n}" for n in range(100)]
+    members = {"ann": joined, "bob": [*joined, "rare"], "cy": ["big"], "di": ["big"]}
+    rows = [
+        {"id": theme + user, "theme": theme, "author": user, "created_utc": 1}
+        for user, themes in members.items()
+        for theme in themes
+    ]
+    found = recommend_themes(comments(spark, rows), cutoff=2).where("author = 'ann'")
+    assert sorted(tuples(found)) == [("ann", 1, "rare"), ("ann", 2, "big")]

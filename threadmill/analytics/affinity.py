@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from threadmill.functions.predicates import is_user
 from threadmill.operators.activity import all_users, countable_comments
 from threadmill.operators.overlap import themes_sharing_users, users_sharing_posts
+from threadmill.scratch import materialize
 
 
 def theme_overlap(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """The common users of each pair of themes that has any, with the Jaccard index."""
-    # The joins would add the null test to one branch only, which would then scan on its own.
-    members = all_users(comments, posts).where(is_user() & F.isnotnull("theme"))
+    members = materialize(all_users(comments, posts).where(is_user()))
     sizes = members.groupBy("theme").count()
     return (
         themes_sharing_users(members)

@@ -2,8 +2,9 @@
 
 Nodes move to the neighbouring community that raises modularity most (Blondel and others, 2008).
 If all moved at once, neighbours would keep swapping places, so a hash picks who may move in
-each sweep. Communities then become the nodes of a smaller graph. Weights are integers and ties
-go by name, so every run gives the same split.
+each sweep. When sweeps no longer raise modularity, communities become the nodes of a smaller graph,
+and so on until that gains nothing either. Weights are integers and ties go by name, so every run
+gives the same split.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from threadmill.functions.aggregates import total
 from threadmill.graph.components import compose, name_groups, relabel
 from threadmill.graph.network import Send, both_directions, message_passing, replies_between_users
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize, materialize_counted
+from threadmill.scratch import materialize_counted, materialize_measured, release
 
-_SWEEPS_PER_LEVEL = 5
 _MOVING_PERCENT = 65
-# Another level is tried only if the last one supplied this share of the modularity so far.
-_LEAST_RELATIVE_GAIN = 0.1
+# One sweep may fail by its choice of movers, so modularity has stopped rising only after two.
+_FRUITLESS_SWEEPS = 2
 
 
 def reply_communities(comments: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def louvain(edges: DataFrame, edge_count: int) -> DataFrame:
     unmerged = _degrees(edges).select("node", F.col("node").alias("label"))
     total_weight, modularity = _weight_and_modularity(edges)
     gain = 1.0
-    while edge_count and gain > _LEAST_RELATIVE_GAIN * abs(modularity):
+    while edge_count and gain > 0:
         labels, count = _move_nodes(edges, edge_count, total_weight, level=len(levels))
         merged = relabel(edges, edge_count, labels).groupBy("source", "target")
         edges, edge_count = materialize_counted(merged.agg(F.sum("weight").alias("weight")))
@@ -74,12 +74,22 @@ def _move_nodes(
     nodes, node_count = materialize_counted(
         _degrees(edges).select("node", "degree", F.col("node").alias("label"))
     )
-    links = _links(edges, edge_count, nodes)
+    singletons, links = nodes, _links(edges, edge_count, nodes)
+    best, best_quality, sweep, fruitless = nodes, None, 0, 0
     with message_passing(links, edge_count + node_count) as send:
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            seed = level * _SWEEPS_PER_LEVEL + sweep
-            nodes = materialize(_sweep(nodes, node_count, send, total_weight, seed))
-    return nodes.select("node", "label"), node_count
+        while fruitless < _FRUITLESS_SWEEPS:
+            sweep += 1
+            swept = _sweep(nodes, node_count, send, total_weight, seed=f"{level}.{sweep}")
+            moved, quality = materialize_measured(swept, F.sum("quality"))
+            if best_quality is None or quality > best_quality:
+                spent, best, best_quality, fruitless = best, nodes, quality, 0
+            else:
+                spent, fruitless = nodes, fruitless + 1
+            if spent is not singletons:
+                release(spent)
+            nodes = moved
+    release(nodes)
+    return best.select("node", "label"), node_count
 
 
 def _links(edges: DataFrame, edge_count: int, nodes: DataFrame) -> DataFrame:
@@ -94,10 +104,11 @@ def _links(edges: DataFrame, edge_count: int, nodes: DataFrame) -> DataFrame:
     return linked.unionByName(targets.withColumns({"source": F.col("target"), "weight": F.lit(0)}))
 
 
-def _sweep(nodes: DataFrame, count: int, send: Send, total_weight: int, seed: int) -> DataFrame:
+def _sweep(nodes: DataFrame, count: int, send: Send, total_weight: int, seed: str) -> DataFrame:
+    """New labels, and each node's part in the ``quality`` of the old ones: modularity, rescaled."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     hot = hot_keys(nodes, "label", count)
-    members = lookup_join(nodes.drop("degree"), volumes, "label", hot=hot, spread_by="node")
+    members = lookup_join(nodes["node", "label"], volumes, "label", hot=hot, spread_by="node")
 
     is_own = F.col("source") == F.col("target")
     may_move = F.pmod(F.xxhash64(F.lit(seed), "target"), F.lit(100)) < _MOVING_PERCENT
@@ -111,4 +122,6 @@ def _sweep(nodes: DataFrame, count: int, send: Send, total_weight: int, seed: in
     others = F.col("volume") - F.when(F.col("is_own"), degree).otherwise(0)
     benefit = F.col("pull") - degree * (others / total_weight)
     best = F.max(F.struct(benefit, "is_own", "label"))["label"]
-    return options.groupBy("node", "degree").agg(best.alias("label"))
+    pull, volume = (F.col(name).cast("decimal(18,0)") for name in ("pull", "volume"))
+    quality = F.max(F.when(F.col("is_own"), pull * total_weight - volume * degree))
+    return options.groupBy("node", "degree").agg(best.alias("label"), quality.alias("quality"))

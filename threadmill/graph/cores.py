@@ -2,45 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.graph.network import message_passing, partners
-from threadmill.scratch import materialize, materialize_counted, materialize_measured
+from threadmill.graph.components import connected_components
+from threadmill.graph.network import Send, message_passing, partners
+from threadmill.operators.skew import hot_keys, lookup_join
+from threadmill.scratch import materialize, materialize_counted, materialize_measured, release
+
+_STEPS_BETWEEN_COLLAPSES = 8
 
 
 def reply_core_numbers(comments: DataFrame) -> DataFrame:
     """Each user's partners, and the largest ``k`` for which they are in the ``k``-core.
 
     An estimate starts at the degree and falls to the h-index of the neighbours' estimates until
-    none moves (Montresor, De Pellegrini and Miorandi, 2013). Estimates never rise, so an
-    unchanged sum means that all are final.
+    none moves (Montresor, De Pellegrini and Miorandi, 2013). Only the neighbours of users who
+    have just moved are looked at again, and now and then whole chains are lowered at once.
     """
     edges, edge_count = materialize_counted(partners(comments))
-    degrees = materialize(
-        edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("partners"))
-    )
-    estimates = degrees.withColumnRenamed("partners", "core")
-    previous_sum, current_sum = None, edge_count
+    hubs = hot_keys(edges, "target", edge_count)
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("partners"))
+    nodes = due = materialize(degrees.withColumn("core", F.col("partners")))
+
     with message_passing(edges, edge_count) as send:
-        while current_sum != previous_sum:
-            previous_sum = current_sum
-            estimates, current_sum = materialize_measured(_h_index(send(estimates)), F.sum("core"))
-    return degrees.join(estimates, "node").select(
+
+        def ask(askers: DataFrame, values: DataFrame) -> DataFrame:
+            heard = values.select(F.col("node").alias("target"), F.col("core").alias("heard"))
+            return lookup_join(send(askers), heard, "target", hot=hubs, spread_by="source")
+
+        for step in count(1):
+            bounds = _h_index(ask(due.select("node"), nodes))
+            if step % _STEPS_BETWEEN_COLLAPSES == 0:
+                both = bounds.unionByName(_collapse_chains(nodes.select("node", "core"), ask))
+                bounds = both.groupBy("node").agg(F.min("bound").alias("bound"))
+            lowered = nodes.join(bounds, "node", "left").withColumns(
+                {"moved": F.col("bound") < F.col("core"), "core": F.least("core", "bound")}
+            )
+            lowered, moved = materialize_measured(lowered.drop("bound"), F.count_if("moved"))
+            release(nodes)
+            nodes, due = lowered, _neighbours(lowered.where("moved"), send)
+            if not moved:
+                break
+    return nodes.select(
         F.col("node").alias("author"), "partners", F.col("core").cast("int").alias("core_number")
     )
 
 
-def _h_index(messages: DataFrame) -> DataFrame:
-    """The largest ``h`` such that ``h`` neighbours have an estimate of ``h`` or more.
+def _neighbours(nodes: DataFrame, send: Send) -> DataFrame:
+    return send(nodes.select("node")).select(F.col("target").alias("node")).distinct()
+
+
+def _asker() -> Column:
+    return F.col("source").alias("node")
+
+
+def _h_index(answers: DataFrame) -> DataFrame:
+    """The largest ``bound`` such that so many neighbours have an estimate of that or more.
 
     Equal estimates are counted first, so a hub sorts its distinct values, not its neighbours.
     """
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("heard")))
     return (
-        messages.groupBy(F.col("target").alias("node"), "core")
+        answers.groupBy(_asker(), "heard")
         .count()
-        .withColumn("supported", F.least("core", at_least))
+        .withColumn("supported", F.least("heard", at_least))
         .groupBy("node")
-        .agg(F.max("supported").alias("core"))
+        .agg(F.max("supported").alias("bound"))
     )
+
+
+def _collapse_chains(nodes: DataFrame, ask: Callable[..., DataFrame]) -> DataFrame:
+    """A lower ``bound`` for users who would otherwise fall one after the other.
+
+    A user at ``k`` with no more than ``k`` neighbours that high needs all of them. If one such
+    user has too few, every one connected to them at the same ``k`` must fall as well.
+    """
+    support = F.count_if(F.col("heard") >= F.col("core")).alias("support")
+    supported = ask(nodes, nodes).groupBy(_asker(), "core").agg(support)
+    fragile = materialize(supported.where(F.col("support") <= F.col("core")))
+    links = ask(fragile, fragile).where(F.col("heard") == F.col("core")).select("source", "target")
+    members = materialize(connected_components(*materialize_counted(links)).join(fragile, "node"))
+    falling = members.where(F.col("support") < F.col("core")).select("label").distinct()
+    hot = hot_keys(members, "label")
+    doomed = lookup_join(members, falling, "label", hot=hot, spread_by="node")
+    return doomed.select("node", (F.col("core") - 1).alias("bound"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.graph.network import message_passing, replies_between_users
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize_counted, materialize_measured
+from threadmill.scratch import materialize_counted, materialize_measured, release
 
 
 def user_influence_rank(
@@ -26,12 +26,15 @@ def user_influence_rank(
     even_share = 1 / max(user_count, 1)
     inflows = users.select("node", F.lit(0.0).alias("inflow"))
     with message_passing(_shares(edges, edge_count, users), edge_count + user_count) as send:
-        for _ in range(iterations):
+        for iteration in range(iterations):
             flow = F.col("share") * (even_share + damping * F.col("inflow"))
             arriving = send(inflows).groupBy(F.col("target").alias("node"))
-            inflows, moved = materialize_measured(
+            arrived, moved = materialize_measured(
                 arriving.agg(F.sum(flow).alias("inflow")), F.sum("inflow")
             )
+            if iteration:
+                release(inflows)
+            inflows = arrived
             even_share = (1 - damping * (moved or 0)) / max(user_count, 1)
     return users.join(inflows, "node").select(
         F.col("node").alias("author"),

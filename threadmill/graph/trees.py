@@ -18,7 +18,7 @@ from threadmill.functions.ids import COMMENT_PREFIX, answers_a_comment, answers_
 from threadmill.graph import within_batch
 from threadmill.operators.dedup import first_copies
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize, materialize_counted, materialize_measured
+from threadmill.scratch import materialize, materialize_counted, materialize_measured, release
 from threadmill.session import shuffle_partitions
 
 _PLACED_SCHEMA = "id string, theme string, parent string, top string, depth bigint, ending string"
@@ -107,7 +107,7 @@ def _with_onward_link(links: DataFrame, count: int, *columns: str) -> DataFrame:
 
 def _follow_to_roots(links: DataFrame, count: int) -> DataFrame:
     """Stretch every link up to its root, or mark it ``is_endless`` if there is none."""
-    links, moving = links.withColumn("moved", F.lit(False)), count
+    saved, links, moving = links, links.withColumn("moved", F.lit(False)), count
     while moving:
         stretched = _with_onward_link(links, count, "above", "steps", "ending_above").select(
             "top",
@@ -117,6 +117,8 @@ def _follow_to_roots(links: DataFrame, count: int) -> DataFrame:
             F.col("onward").isNotNull().alias("moved"),
         )
         links, still_moving = materialize_measured(stretched, F.count_if("moved"))
+        release(saved)
+        saved = links
         # While a chain that has a root is moving, its uppermost link comes to rest each time.
         moving = 0 if still_moving == moving else still_moving
     return links.select("top", "above", "steps", "ending_above", F.col("moved").alias("is_endless"))

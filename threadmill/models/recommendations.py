@@ -15,13 +15,11 @@ from threadmill.scratch import materialize, materialize_counted, materialize_mea
 _FAINT_VOTE = 1e-12
 
 
-def recommend_themes(
-    comments: DataFrame, cutoff: int, places: int = 3, neighbours: int = 30
-) -> DataFrame:
+def recommend_themes(comments: DataFrame, cutoff: int, places: int = 3) -> DataFrame:
     """The best new themes for each user, learned from the comments before ``cutoff``.
 
-    This is an item-to-item neighbourhood model. Each of a user's themes votes for its
-    ``neighbours`` by the share of its members who are also there, weighted by how much the user
+    This is an item-to-item model. Each of a user's themes votes for every theme that shares a
+    member with it, by the share of its members who are also there, weighted by how much the user
     wrote in it. Every other theme ranks below those by popularity, so no place stays empty.
     """
     past = dated_first_copies(comments, "theme", "author").where(
@@ -30,7 +28,7 @@ def recommend_themes(
     history, count = materialize_counted(past.groupBy("author", "theme").count())
     themes = materialize(history.groupBy("theme").agg(F.count("*").alias("members")))
 
-    related = materialize(_related_themes(history, themes, neighbours))
+    related = materialize(_related_themes(history, themes))
     hot = hot_keys(history, "theme", count)
     votes = lookup_join(history, related, "theme", hot=hot, spread_by="author").select(
         "author", F.col("other").alias("theme"), (F.log1p("count") * F.col("share")).alias("vote")
@@ -49,15 +47,12 @@ def recommend_themes(
     )
 
 
-def _related_themes(history: DataFrame, themes: DataFrame, neighbours: int) -> DataFrame:
+def _related_themes(history: DataFrame, themes: DataFrame) -> DataFrame:
     forward = F.struct(F.col("theme_a").alias("theme"), F.col("theme_b").alias("other"))
     backward = F.struct(F.col("theme_b").alias("theme"), F.col("theme_a").alias("other"))
-    closest = Window.partitionBy("theme").orderBy(F.desc("shared_users"), "other")
     return (
         themes_sharing_users(history)
         .select(F.inline(F.array(forward, backward)), "shared_users")
-        .withColumn("closeness", F.row_number().over(closest))
-        .where(F.col("closeness") <= neighbours)
         .join(themes, "theme")
         .select("theme", "other", (F.col("shared_users") / F.col("members")).alias("share"))
     )

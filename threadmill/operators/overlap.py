@@ -12,7 +12,7 @@ from threadmill.scratch import materialize, materialize_counted
 from threadmill.session import shuffle_partitions
 
 _PAIR = ["author_a", "author_b", "posts_a", "posts_b"]
-_USERS_PER_TILE = 1_000
+_ROWS_PER_TILE = 500
 
 
 def users_sharing_posts(
@@ -63,27 +63,36 @@ def users_sharing_posts(
 def themes_sharing_users(members: DataFrame) -> DataFrame:
     """``shared_users`` of each ``theme_a`` before ``theme_b``, from distinct memberships.
 
-    Users with the same set of themes are counted together first, so each set is expanded once
-    however many users have it. A set is at most as long as the list of themes, and it is dealt
-    out by its first theme before the second is expanded.
+    The pairs of a user who is in very many themes are made by many tasks.
     """
-    theme_sets = (
-        members.groupBy("author")
-        .agg(F.sort_array(F.collect_list("theme")).alias("themes"))
-        .where(F.size("themes") > 1)
-        .groupBy("themes")
-        .agg(F.count("*").alias("users"))
-    )
-    later_themes = F.slice("themes", F.col("index") + 2, F.size("themes"))
-    return (
-        theme_sets.select("*", F.posexplode("themes").alias("index", "theme_a"))
-        .select("theme_a", "users", later_themes.alias("later_themes"))
-        .groupBy("theme_a", "later_themes")
-        .agg(F.sum("users").alias("users"))
-        .select("theme_a", "users", F.explode("later_themes").alias("theme_b"))
-        .groupBy("theme_a", "theme_b")
-        .agg(F.sum("users").alias("shared_users"))
+    pairs = pairs_within(members.select("author", "theme"), "author", "theme")
+    in_order = pairs.where(F.col("theme_a") < F.col("theme_b"))
+    return in_order.groupBy("theme_a", "theme_b").agg(F.count("*").alias("shared_users"))
+
+
+def pairs_within(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Every two rows of one ``group``, with their other columns suffixed ``_a`` and ``_b``.
+
+    A large group is cut, by ``member``, into a grid of tiles that go to different tasks.
+    """
+    grids = (
+        rows.groupBy(group)
+        .agg(F.ceil(F.count("*") / _ROWS_PER_TILE).cast("int").alias("grid"))
+        .where(F.col("grid") > 1)
     )
+    tiled = lookup_join(
+        rows, grids, group, hot=hot_keys(rows, group), spread_by=member, how="left"
+    ).fillna({"grid": 1})
+
+    def side(name: str, own_axis: str, other_axis: str) -> DataFrame:
+        return tiled.select(
+            group,
+            F.pmod(F.hash(member), "grid").alias(own_axis),
+            F.explode(F.sequence(F.lit(0), F.col("grid") - 1)).alias(other_axis),
+            *(F.col(other).alias(f"{other}_{name}") for other in rows.columns if other != group),
+        ).repartition(shuffle_partitions(rows.sparkSession), group, "row", "column")
+
+    return side("a", "row", "column").join(side("b", "column", "row"), [group, "row", "column"])
 
 
 def _mark_kept_visits(visits: DataFrame, least_for_user: Callable[[Column], Column]) -> DataFrame:
@@ -116,34 +125,12 @@ def _mark_kept_visits(visits: DataFrame, least_for_user: Callable[[Column], Colu
 
 
 def _meetings(kept: DataFrame, needed: Column) -> DataFrame:
-    """One row per thread that two users both kept. User ``a`` has the lower crowd limit.
-
-    A thread that many users kept is cut into a grid of tiles that go to different tasks.
-    """
-    grids = (
-        kept.groupBy("link_id")
-        .agg(F.ceil(F.count("*") / _USERS_PER_TILE).cast("int").alias("grid"))
-        .where(F.col("grid") > 1)
-    )
-    tiled = lookup_join(
-        kept, grids, "link_id", hot=hot_keys(kept, "link_id"), spread_by="author", how="left"
-    ).fillna({"grid": 1})
-
-    def side(name: str, own_axis: str, other_axis: str) -> DataFrame:
-        return tiled.select(
-            "link_id",
-            F.pmod(F.hash("author"), "grid").alias(own_axis),
-            F.explode(F.sequence(F.lit(0), F.col("grid") - 1)).alias(other_axis),
-            *(F.col(c).alias(f"{c}_{name}") for c in ("author", "posts", "aside", "crowd_limit")),
-        ).repartition(shuffle_partitions(kept.sparkSession), "link_id", "row", "column")
-
+    """One row per thread that two users both kept. User ``a`` has the lower crowd limit."""
+    visits = kept.select("link_id", "author", "posts", "aside", "crowd_limit")
     limit_a, limit_b = F.col("crowd_limit_a"), F.col("crowd_limit_b")
     in_order = (limit_a < limit_b) | (limit_a == limit_b) & (F.col("author_a") < F.col("author_b"))
-    return (
-        side("a", "row", "column")
-        .join(side("b", "column", "row"), ["link_id", "row", "column"])
-        .where(in_order & (F.least("posts_a", "posts_b") >= needed))
-    )
+    pairs = pairs_within(visits, "link_id", "author")
+    return pairs.where(in_order & (F.least("posts_a", "posts_b") >= needed))
 
 
 def _meetings_set_aside(proposed: DataFrame, count: int, marked: DataFrame) -> DataFrame:

@@ -99,8 +99,8 @@ def test_the_decoder_streams_a_long_file_in_bounded_batches(tmp_path):
     path.write_bytes(compress(b"\n".join(lines) + b"\n"))
     request = pa.RecordBatch.from_pylist([{"theme": "t", "path": path.as_uri()}])
 
-    size_row, *batches = zst_decoder.decode_files([request])
-    assert size_row["content_bytes"].to_pylist() == [sum(map(len, lines)) + len(lines)]
+    *batches, status = zst_decoder.decode_files([request])
+    assert status["content_bytes"].to_pylist() == [sum(map(len, lines)) + len(lines)]
     assert len(batches) > 2 and all(batch.nbytes < 5_000_000 for batch in batches)
     decoded = pa.Table.from_batches(batches)
     assert decoded["json_line"].to_pylist() == lines
@@ -158,3 +158,50 @@ def test_the_watcher_loads_each_arrival_once_even_if_a_batch_is_replayed(spark,
         for row in RecordTable(spark, str(root), kind).read().collect()
     ]
     assert_same_rows(stored, plain_dumps.stored_rows(DUMPS))
+
+
+def test_the_watcher_finds_a_hidden_name_that_arrives_alone(spark, tmp_path):
+    root = str(tmp_path / "root")
+    for dumps in ({}, {"_t_comments.zst": compress(as_content([{"id": "1"}]))}):
+        watch_dumps(spark, download(tmp_path / "dumps", dumps), root).awaitTermination()
+    assert tuples(RecordTable(spark, root, COMMENTS).read(), "theme", "id") == [("_t", "1")]
+
+
+def growing_dump(size: int) -> dict[str, bytes]:
+    records = [{"id": str(n) if n else None, "author": "ann", "link_id": "p"} for n in range(size)]
+    return {"t_comments.zst": compress(as_content(records))}
+
+
+def test_a_replaced_dump_adds_what_is_new_and_a_repeated_one_nothing(spark, tmp_path):
+    root, cut = str(tmp_path / "root"), {"t_comments.zst": b"\x28"}
+    downloads = (growing_dump(2), growing_dump(50), {}, cut, growing_dump(50))
+    logs = [
+        tuples(routes.sync_dumps(spark, download(tmp_path / "dumps", dumps), root))[0][1:]
+        for dumps in downloads
+    ]
+    repeats = [("unchanged", 0, 51), ("damaged", 0, 51), ("unchanged", 0, 51)]
+    assert logs == [("new", 2, 2), ("replaced", 49, 51), *repeats]
+    summary = routes.dumps_to_user_summary(spark, str(tmp_path / "dumps"), root)
+    assert tuples(summary) == [("t", "ann", 50, 1, 0)]
+
+
+def test_no_line_of_a_long_dump_that_is_cut_off_counts(spark, tmp_path):
+    long = compress(as_content([{"id": "1", "body": "x" * 2**20}] * 6))
+    folder = download(tmp_path / "dumps", {"t_comments.zst": long + long[:-5]})
+    ingested = ingest_dumps(spark, folder, str(tmp_path / "root"))
+    assert tuples(ingested.report(), "status", "records") == [("damaged", None)]
+    assert ingested.records(COMMENTS).count() == 0
+
+
+def test_one_command_goes_from_dumps_to_plain_files_per_theme(spark, tmp_path):
+    dumps = {"a_comments.zst": compress(CONTENT), "zero_comments.zst": b""}
+    folder, root = download(tmp_path / "dumps", dumps), tmp_path / "root"
+    assert main(["ingest", folder, str(root), "--then", "folders", "--single-file"]) == 0
+    assert [path.is_file() for path in root.glob("a/a_*")] == [True] * 7
+    assert not (root / "zero").exists()
+    assert (root / "a/a_user_summary.tsv").read_text().split("\n")[:3] == [
+        "Author\t#comments\t#comments_on_unique_posts\t#posts",
+        "zed\t2\t2\t0",
+        "ann\t1\t1\t0",
+    ]
+    assert (root / "a/a_user_post_count.tsv").read_text() == "Author\tPost Count\n"

@@ -9,19 +9,19 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import comments, tuples
+from tests.builders import comments, generated, tuples
 from tests.comparison import assert_same_rows
-from threadmill import SUBMISSIONS
+from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.analytics.affinity import co_commenter_pairs, similar_users
 from threadmill.graph.network import replies_between_users
 from threadmill.operators import overlap, skew
 from threadmill.operators.cleaning import clean_lines
-from threadmill.operators.dedup import new_rows_only
 from threadmill.operators.runs import runs_of
 from threadmill.operators.skew import hot_keys, lookup_join
 from threadmill.queries import summaries, threads
 from threadmill.scratch import materialize
 from threadmill.sources.archive import Archive
+from threadmill.sources.record_table import RecordTable
 
 
 def plan_of(rows) -> str:
@@ -46,11 +46,21 @@ def test_an_author_filter_reaches_the_scan(spark, sample_archive):
     assert "EqualTo(author,ann)" in plan_of(summaries.by_author(spark, sample_archive, "ann"))
 
 
-def test_a_load_reduces_copies_before_its_one_wide_shuffle(spark, sample_archive, like_a_cluster):
-    archive = Archive(spark, sample_archive)
-    plan = plan_of(new_rows_only(archive.comments, archive.comments))
-    assert "partial_min_by" in plan and plan.count("Exchange") == 2
-    assert "ReadSchema: struct<theme:string,id:string>" in plan
+def test_a_load_reduces_copies_before_its_one_wide_shuffle(spark, tmp_path, like_a_cluster):
+    rows, table = comments(spark, [{"id": "a"}]), RecordTable(spark, str(tmp_path), COMMENTS)
+    plan = plan_of(table.additions(rows))
+    assert "partial_min_by" in plan and plan.count("Exchange") == 1
+
+    table.load(rows)
+    plan = plan_of(table.additions(rows))
+    assert plan.count("Exchange") == 2 and "ReadSchema: struct<theme:string,id:string>" in plan
+
+
+def test_the_theme_pairs_of_one_author_are_spread_over_all_tasks(spark):
+    members = generated(spark, 5_000, author="'bot'", theme="string(n)").select("author", "theme")
+    pairs = overlap.pairs_within(members, "author", "theme")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5_000**2 and len(per_task) == 3 and max(per_task) < 5_000**2 / 2
 
 
 def test_both_sides_of_the_parent_join_share_one_shuffle(spark, sample_archive, like_a_cluster):
@@ -127,7 +137,7 @@ def all_overlaps(post_sets):
 
 
 def test_co_commenters_are_exact_when_threads_are_tiled(spark, post_sets, monkeypatch):
-    monkeypatch.setattr(overlap, "_USERS_PER_TILE", 3)
+    monkeypatch.setattr(overlap, "_ROWS_PER_TILE", 3)
     expected = [pair for pair in all_overlaps(post_sets) if pair[2] >= 5]
     assert_same_rows(co_commenter_pairs(visits_of(spark, post_sets)).collect(), expected)
 

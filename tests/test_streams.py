@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -17,7 +19,7 @@ from threadmill.queries import sql_parts, streams
 from threadmill.queries.cleaning import PARSE_RECORDS_SQL
 from threadmill.schemas import LINE_SCHEMA
 from threadmill.sources.record_table import RecordTable
-from threadmill.streaming import aggregates, early_comments, ingest, sessions, trending
+from threadmill.streaming import aggregates, early_comments, history, ingest, sessions, trending
 from threadmill.streaming.runner import parquet_stream
 
 SCHEMAS = {
@@ -26,11 +28,15 @@ SCHEMAS = {
     "raw_comments": LINE_SCHEMA,
 }
 DELIVERIES = 3
+YEAR = 365 * 86_400
 
 
 @pytest.fixture
 def deliver(spark, mixed_archive, tmp_path):
-    """Feed tables to a job in three runs, the second of which has to be replayed."""
+    """Feed tables to a job in three runs, the second of which has to be replayed.
+
+    Each delivery's files are dated a year before those of the last, as in a backfill.
+    """
 
     def run(start: Callable, *tables: str, in_order: bool = False) -> str:
         output = tmp_path / "output"
@@ -41,6 +47,8 @@ def deliver(spark, mixed_archive, tmp_path):
                 part = rows.slice(number * size, size) if in_order else rows[number::DELIVERIES]
                 (tmp_path / name).mkdir(exist_ok=True)
                 pq.write_table(part, tmp_path / name / f"{number}.parquet")
+                modified = time.time() - number * YEAR
+                os.utime(tmp_path / name / f"{number}.parquet", (modified, modified))
             inputs = (parquet_stream(spark, str(tmp_path / name), SCHEMAS[name]) for name in tables)
             start(*inputs, str(output)).awaitTermination()
             if number == 1:
@@ -102,3 +110,12 @@ def test_a_late_comment_joins_two_sessions_at_exactly_the_permitted_silence(spar
 
     assert len(add("first", (1_000, "p"), (4_600, "p"), (6_401, ""))) == 3
     assert add("late", (2_800, "q")) == [(1_000, 4_600, 3, 2), (6_401, 6_401, 1, 0)]
+
+
+def test_a_history_is_merged_without_losing_rows_or_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "MAX_BATCHES", 2)
+    for number in (0, 1, 2, 3, 3):
+        rows = spark.range(number, number + 1)
+        arrived, earlier = history.remember(rows, str(tmp_path), f"batch-{number}", "id")
+    assert (tuples(arrived, "id"), sorted(tuples(earlier, "id"))) == ([(3,)], [(0,), (1,), (2,)])
+    assert len(list(tmp_path.iterdir())) == 2

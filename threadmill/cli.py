@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from threadmill.operators.cleaning import MissingFieldsError
 from threadmill.operators.parsing import MalformedLineError
 from threadmill.operators.sampling import HEAD_SIZE
-from threadmill.plans import clean, counts, ingest, load, lookup, routes, samples, summaries
+from threadmill.plans import clean, counts, ingest, load, lookup, routes, samples, summaries, upkeep
 from threadmill.plans.archive import build_archive
+from threadmill.plans.reports import ReportUsageError, run_report
+from threadmill.plans.threads import export_threads
 from threadmill.queries.catalog import named_queries
 from threadmill.schemas import KINDS, RecordKind
 from threadmill.session import build_session
@@ -26,6 +28,11 @@ from threadmill.streaming.ingest import watch_dumps
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_ROUTES = {
+    "summary": routes.dumps_to_user_summary,
+    "tables": routes.dumps_to_stored_tables,
+    "folders": routes.publish_theme_folders,
+}
 # Faults in the input or the arguments, which deserve a message and not a traceback.
 _USER_ERRORS = (
     AnalysisException,
@@ -33,6 +40,7 @@ _USER_ERRORS = (
     FileNotFoundError,
     MalformedLineError,
     MissingFieldsError,
+    ReportUsageError,
 )
 
 
@@ -102,15 +110,40 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """clean a folder of compressed dumps, and optionally go on to a summary or the tables"""
-    jobs = {"summary": routes.dumps_to_user_summary, "tables": routes.dumps_to_stored_tables}
-    jobs.get(args.then, ingest.ingest_dumps)(spark, args.dumps, args.root)
+    """clean a folder of compressed dumps, and go on to a summary, the tables or theme folders"""
+    if args.then:
+        _ROUTES[args.then](spark, args.dumps, args.root, args.single_file)
+    else:
+        ingest.ingest_dumps(spark, args.dumps, args.root)
     report = ingest.IngestedDumps(spark, args.root).report()
     sums = (F.sum(name).alias(name) for name in ("records", "rejected_lines"))
     report.groupBy("status").agg(F.count("*").alias("files"), *sums).show()
     report.where(F.col("status") != "ok").select("file_name", "status").show(truncate=False)
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """load the compressed dumps that are new or replaced, and show what changed"""
+    log = routes.sync_dumps(spark, args.dumps, args.root)
+    _deliver(log if args.output else log.where(F.col("action") != "unchanged"), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """merge the files that many loads have left in the stored tables"""
+    for folder in upkeep.compact_tables(spark, args.root):
+        print(f"superseded, and safe to delete: {folder}")
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """erase authors from the stored tables and keep later loads from bringing them back"""
+    for folder in upkeep.erase_authors(spark, args.root, args.names):
+        print(f"may still hold erased rows; delete it to complete the erasure: {folder}")
+
+
+def _threads(spark: SparkSession, args: Namespace) -> None:
+    """write each theme's stored discussions in reading order, as JSON lines"""
+    export_threads(spark, args.root)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """load compressed dumps into the stored tables as they arrive"""
     watch_dumps(spark, args.dumps, args.root, args.interval).awaitTermination()
@@ -118,12 +151,13 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """run SQL over the stored tables comments and posts"""
-    _deliver(lookup.query_table(spark, args.root, args.text, dict(args.arg)), args.output)
+    _deliver(lookup.query_table(spark, args.root, args.text, dict(args.arg)), args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """run a named query over an archive of Parquet tables"""
-    _deliver(named_queries()[args.name].run(spark, args.archive), args.output)
+    """run a named query over the stored tables or an archive of Parquet tables"""
+    report = named_queries()[args.name].run
+    _deliver(run_report(spark, report, args.archive, dict(args.arg), args.authors), args)
 
 
 def _parser() -> ArgumentParser:
@@ -147,11 +181,15 @@ def _parser() -> ArgumentParser:
     command(_summarize, "root", "themes", "--stored", "--single-file")
     command(_load, "root", "themes", "--kind", "--raw", "--strict", "--load-id")
     command(_sample, "root", "themes", "--kind", "--size")
-    command(_sql, "root", "text", "--arg", "--output")
-    command(_ingest, "dumps", "root", "--then")
+    command(_sql, "root", "text", "--arg", "--output", "--single-file")
+    command(_ingest, "dumps", "root", "--then", "--single-file")
+    command(_sync, "dumps", "root", "--output", "--single-file")
     command(_watch, "dumps", "root", "--interval")
+    command(_compact, "root")
+    command(_erase, "root", "names")
+    command(_threads, "root")
     command(_archive, "root", "themes", "--to", "--raw")
-    command(_report, "name", "archive", "--output")
+    command(_report, "name", "archive", "--arg", "--authors", "--output", "--single-file")
     commands.add_parser("reports", help="list the named queries")
     return parser
 
@@ -169,7 +207,9 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "dumps": {"help": "a folder of <theme>_comments.zst and <theme>_submissions.zst"},
         "text": {"help": "the query, with :name for parameters"},
         "name": {"choices": named_queries(), "metavar": "name", "help": "see the reports command"},
-        "archive": {"help": "a folder written by the archive command"},
+        "archive": {"help": "the root of the stored tables, or a folder written by archive"},
+        "names": {"help": "a file with one author on each line"},
+        "--authors": {"help": "only the authors in this file, one on each line"},
         "--kind": {"choices": kinds, "help": "only this kind instead of both"},
         "--strict": {**switch, "help": "fail on a malformed line instead of setting it aside"},
         "--single-file": {**switch, "help": "write plain files, each through one task"},
@@ -177,11 +217,11 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "--raw": {**switch, "help": "read the raw dumps"},
         "--load-id": {"help": "a name that makes a repeat of this load do nothing"},
         "--size": {"type": int, "default": HEAD_SIZE, "help": "records per sample"},
-        "--arg": {**assignments, "help": "a parameter of the query, bound as text"},
+        "--arg": {**assignments, "help": "a parameter of the query or report"},
         "--conf": {**assignments, "help": "a Spark setting, such as the memory to use"},
         "--master": {"help": "the Spark master, if not set by spark-submit"},
         "--output": {"help": "write Parquet here, or TSV if it ends in .tsv, instead of printing"},
-        "--then": {"choices": ["summary", "tables"], "help": "the route to continue on"},
+        "--then": {"choices": list(_ROUTES), "help": "the route to continue on"},
         "--interval": {"help": "keep watching at this interval, such as '5 minutes'"},
         "--to": {"required": True, "help": "the folder for the tables"},
     }
@@ -199,10 +239,10 @@ def _kinds(args: Namespace) -> list[RecordKind]:
     return [kind for kind in KINDS if args.kind in (None, kind.name)]
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output is None:
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output is None:
         result.show()
-    elif output.endswith(".tsv"):
-        write_tsv(result, output)
+    elif args.output.endswith(".tsv"):
+        write_tsv(result, args.output, single_file=args.single_file)
     else:
-        replace_table(result, output)
+        replace_table(result, args.output)

@@ -48,6 +48,14 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small new file."""
         stream = self._fs.create(self._path(path), False)

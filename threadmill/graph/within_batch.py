@@ -50,6 +50,30 @@ def add_up_fragments(comments: pa.Table) -> pa.Table:
     return pa.table({"id": comments["id"], "theme": comments["theme"], **totals})
 
 
+def walk_threads(comments: pa.Table) -> pa.Table:
+    """The ``place`` and ``depth`` in reading order of every comment of some whole threads."""
+    keys = ("thread", "created_utc", "line_no")
+    comments = comments.sort_by([(key, "ascending") for key in keys])
+    parents = np.append(_parent_rows(comments), -1)
+    far = parents
+    for _ in range(len(comments).bit_length()):
+        far = far[far]
+    # Only the members of loops are anybody's ancestors from that far away.
+    parents[far] = -1
+
+    replies = [[] for _ in parents]
+    for row, parent in reversed(list(enumerate(parents[:-1].tolist()))):
+        replies[parent].append(row)
+    order, depths, waiting = [], np.zeros(len(parents), np.int64), replies[-1]
+    while waiting:
+        order.append(row := waiting.pop())
+        depths[row] = depths[parents[row]] + 1
+        waiting.extend(replies[row])
+    first_rows = pc.index_in(comments["thread"], value_set=comments["thread"]).to_numpy()
+    places = np.argsort(order) - first_rows + 1
+    return pa.table({"line_no": comments["line_no"], "place": places, "depth": depths[:-1]})
+
+
 def first_within_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node with the node of lowest order that the batch's edges connect it to."""
     for edges in batches:

@@ -72,8 +72,15 @@ def counts_to_tsv(
     Users appear in the order of their first counted line. Returns the counts.
     """
     themes = theme_list(themes)
+    records = read_cleaned(spark, root, themes, kind, _COUNTS[kind].reads, numbered=True)
+    return write_counts(records, root, themes, kind, single_file)
+
+
+def write_counts(
+    records: DataFrame, root: str, themes: Themes, kind: RecordKind, single_file: bool = False
+) -> DataFrame:
+    """As :func:`counts_to_tsv`, for numbered records that are at hand."""
     count = _COUNTS[kind]
-    records = read_cleaned(spark, root, themes, kind, count.reads, numbered=True)
     counts = materialize(count.compute(records))
     count.file.write(counts, root, themes, ["first_line_no"], single_file)
     return counts

@@ -13,17 +13,20 @@ from threadmill.filesystem import unique_name
 from threadmill.operators.cleaning import parse_and_clean
 from threadmill.operators.dedup import last_by
 from threadmill.operators.parsing import RECORD, REJECTED, outcome_counts
+from threadmill.operators.skew import small_side
 from threadmill.schemas import LINE_SCHEMA, RecordKind
 from threadmill.sources.archive import for_both_kinds
 from threadmill.sources.batches import Batch, BatchFolder, batch_number
-from threadmill.sources.zst import DumpFile, is_size_row, list_dumps, read_zst
+from threadmill.sources.zst import DumpFile, digest_dumps, is_status_row, list_dumps, read_zst
 
 # The compressed bytes per commit, and so the most work that a stop can cost.
 BATCH_BYTES = 2**40
 
+_FIGURES = ["records", "blank_lines", "rejected_lines", "content_bytes"]
 _REPORT_SCHEMA = (
     "file_name string, theme string, kind string, status string, records bigint, "
-    "blank_lines bigint, rejected_lines bigint, content_bytes bigint, version string"
+    "blank_lines bigint, rejected_lines bigint, content_bytes bigint, version string, "
+    "digest string, action string"
 )
 
 
@@ -31,7 +34,8 @@ class IngestedDumps:
     """The cleaned content of all dumps ingested into ``<root>/ingested``.
 
     Each batch holds ``<kind>/outcome=record`` and ``<kind>/outcome=rejected`` as Parquet, and
-    in ``files`` the report on the files it covers.
+    in ``files`` the report on the files it covers. The report says which lines count: not those
+    of a file that turned out to be damaged, nor those of a download that a later one replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -42,62 +46,106 @@ class IngestedDumps:
         return self._folder.batches()
 
     def records(self, kind: RecordKind, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """Cleaned records with their theme and their line in its dump."""
-        return self._folder.read(kind.cleaned_schema, f"{kind.name}/outcome={RECORD}", batches)
+        """Cleaned records with their theme and line, from each dump's latest sound download."""
+        return self._lines(kind, RECORD, kind.cleaned_schema, batches)
 
     def rejected_lines(self, kind: RecordKind) -> DataFrame:
         """The lines that are not one JSON object, with their file name and line number."""
         schema = StructType([StructField("file_name", StringType()), *LINE_SCHEMA])
-        return self._folder.read(schema, f"{kind.name}/outcome={REJECTED}")
+        return self._lines(kind, REJECTED, schema)
 
     def report(self) -> DataFrame:
         """Each file's latest status (``ok``, ``damaged`` or ``ignored``) and line counts."""
-        return self._latest_attempts().drop("version")
+        return self.attempts().select("file_name", "theme", "kind", "status", *_FIGURES)
+
+    def attempts(self) -> DataFrame:
+        """The report with each file's latest ``batch`` and what was done with the file then.
+
+        That ``action`` is ``new``, ``replaced`` or ``unchanged``, or else the status.
+        """
+        return last_by(self._log(), ["file_name"], "batch")
+
+    def sound_files(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """The entry of each file's latest download that gave records."""
+        log = self._log(batches)
+        decoded = log.where((log.status == "ok") & ~log.action.eqNullSafe("unchanged"))
+        return last_by(decoded, ["file_name"], "batch")
 
     def unfinished(self, dumps: Sequence[DumpFile]) -> list[DumpFile]:
-        """The dumps that are new, or that were damaged and have changed since."""
+        """The dumps that are new, or whose size or time has changed since they were last seen."""
         if not self.batches():
             return list(dumps)
-        listed, known = self._listing(dumps), self._latest_attempts()
-        is_settled = (known.status != "damaged") | (known.version == listed.version)
-        due = listed.join(known, (known.file_name == listed.file_name) & is_settled, "left_anti")
-        names = {row.file_name for row in due.collect()}
-        return [dump for dump in dumps if dump.name in names]
+        due = self._listing(dumps).join(self.attempts(), ["file_name", "version"], "left_anti")
+        return _among(dumps, due)
 
     def add(self, dumps: Sequence[DumpFile]) -> None:
-        """Decode, clean and commit ``dumps`` as one batch. A damaged file gives no records."""
+        """Decode, clean and commit ``dumps`` as one batch.
+
+        A damaged file gives no records, and neither does one with the bytes that it had before.
+        """
+        earlier, unchanged = self.sound_files(), set(self._unchanged(dumps))
+        changed = [dump for dump in dumps if dump not in unchanged]
         with self._folder.commit(unique_name()) as staged:
-            tallies = for_both_kinds(lambda kind: self._write_kind(dumps, kind, staged))
+            tallies = for_both_kinds(lambda kind: self._write_kind(changed, kind, staged))
+            repeats = earlier.join(self._listing(list(unchanged)), "file_name", "left_semi")
             status = (
                 F.when(F.col("kind").isNull(), "ignored")
                 .when(F.col("content_bytes").isNull(), "damaged")
                 .otherwise("ok")
             )
-            report = self._listing(dumps).join(tallies, ["theme", "kind"], "left")
-            report.withColumn("status", status).write.parquet(f"{staged}/files")
+            action = (
+                F.when(status != "ok", status)
+                .when(F.col("before").isNull(), "new")
+                .when(F.col("before.digest") == F.col("digest"), "unchanged")
+                .otherwise("replaced")
+            )
+            before = earlier.select("file_name", F.struct("digest").alias("before"))
+            report = (
+                self._listing(dumps)
+                .join(tallies.union(repeats.select(tallies.columns)), ["theme", "kind"], "left")
+                .join(before, "file_name", "left")
+                .withColumns({"status": status, "action": action})
+            )
+            report.drop("before").write.parquet(f"{staged}/files")
+
+    def _unchanged(self, dumps: Sequence[DumpFile]) -> list[DumpFile]:
+        """The dumps that were only touched or downloaded again, found without decoding them."""
+        if not self.batches() or not (known := _among(dumps, self.sound_files())):
+            return []
+        digests = digest_dumps(self._spark, known)
+        return _among(known, digests.join(self.sound_files(), ["file_name", "digest"], "left_semi"))
 
     def _write_kind(self, dumps: Sequence[DumpFile], kind: RecordKind, staged: str) -> DataFrame:
         """Write the kind's lines, sorted into folders by outcome, and tally the sound files."""
         lines = read_zst(self._spark, [dump for dump in dumps if dump.kind is kind])
         parsed = parse_and_clean(lines, kind).withColumns(
             {
-                "outcome": F.when(is_size_row(), "size").otherwise(F.col("outcome")),
+                "outcome": F.when(is_status_row(), "status").otherwise(F.col("outcome")),
                 "file_name": F.concat("theme", F.lit(f"_{kind.name}.zst")),
             }
         )
         path = f"{staged}/{kind.name}"
         parsed.write.partitionBy("outcome").parquet(path)
-        return (
-            self._spark.read.schema("theme string, content_bytes bigint, outcome string")
-            .parquet(path)
-            .groupBy("theme")
-            .agg(*outcome_counts(), F.max("content_bytes").alias("content_bytes"))
-            .where(F.col("content_bytes").isNotNull())
-        )
-
-    def _latest_attempts(self) -> DataFrame:
-        attempts = self._folder.read(_REPORT_SCHEMA, "files").withColumn("batch", batch_number())
-        return last_by(attempts, ["file_name"], "batch").drop("batch")
+        schema = "theme string, content_bytes bigint, digest string, outcome string"
+        status = (F.max(name).alias(name) for name in ("content_bytes", "digest"))
+        written = self._spark.read.schema(schema).parquet(path).groupBy("theme")
+        return written.agg(*outcome_counts(), *status).where(F.col("content_bytes").isNotNull())
+
+    def _lines(
+        self,
+        kind: RecordKind,
+        outcome: str,
+        schema: StructType,
+        batches: Sequence[Batch] | None = None,
+    ) -> DataFrame:
+        lines = self._folder.read(schema, f"{kind.name}/outcome={outcome}", batches)
+        sound = self.sound_files(batches).where(F.col("kind") == kind.name).select("theme", "batch")
+        numbered = lines.withColumn("batch", batch_number())
+        return numbered.join(small_side(sound), sound.columns, "left_semi").select(schema.names)
+
+    def _log(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        entries = self._folder.read(_REPORT_SCHEMA, "files", batches)
+        return entries.withColumn("batch", batch_number())
 
     def _listing(self, dumps: Sequence[DumpFile]) -> DataFrame:
         columns = {
@@ -112,13 +160,18 @@ class IngestedDumps:
 def ingest_dumps(
     spark: SparkSession, folder: str, root: str, batch_bytes: int = BATCH_BYTES
 ) -> IngestedDumps:
-    """Ingest the files of ``folder`` that ``root`` does not have yet. Safe to run again."""
+    """Ingest the files of ``folder`` that are new to ``root`` or replaced. Safe to run again."""
     ingested = IngestedDumps(spark, root)
     for dumps in _in_batches(ingested.unfinished(list_dumps(spark, folder)), batch_bytes):
         ingested.add(dumps)
     return ingested
 
 
+def _among(dumps: Sequence[DumpFile], files: DataFrame) -> list[DumpFile]:
+    names = {row.file_name for row in files.select("file_name").collect()}
+    return [dump for dump in dumps if dump.name in names]
+
+
 def _in_batches(dumps: Sequence[DumpFile], batch_bytes: int) -> Iterator[list[DumpFile]]:
     """Largest first, so that the files that take longest are decoded side by side."""
     batch, size = [], 0

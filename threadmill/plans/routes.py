@@ -1,6 +1,6 @@
-"""From a folder of compressed dumps to a summary in one call, for any number of themes.
+"""From a folder of compressed dumps to a result in one call, for any number of themes.
 
-Both routes can be stopped and started again, and both pick up dumps that arrived since.
+Every route can be stopped and started again, and picks up dumps that arrived or changed since.
 """
 
 from __future__ import annotations
@@ -8,20 +8,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.filesystem import FileSystem, replacing
 from threadmill.operators import activity
+from threadmill.plans.counts import SUMMARY_FILE, write_counts
 from threadmill.plans.ingest import IngestedDumps, ingest_dumps
 from threadmill.plans.load import load_records
+from threadmill.plans.samples import write_head_samples
 from threadmill.schemas import COMMENTS, KINDS, RecordKind
 from threadmill.scratch import materialize
 from threadmill.session import side_by_side
+from threadmill.sources.archive import for_both_kinds
+from threadmill.sources.jsonl import write_cleaned
+from threadmill.sources.layout import themes_of
 from threadmill.sources.parquet import cluster_by_theme
 from threadmill.sources.record_table import RecordTable
 from threadmill.sources.tsv import read_tsv, save_tsv, write_tsv
 
 
-def dumps_to_user_summary(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def dumps_to_user_summary(
+    spark: SparkSession, folder: str, root: str, single_file: bool = False
+) -> DataFrame:
     """Ingest, count and rank. Returns the summary as ``<root>/user_summary.tsv`` reads back.
 
     The cleaned records stay in ``ingested`` and the counts in ``counts/comments`` and
@@ -37,19 +45,74 @@ def dumps_to_user_summary(spark: SparkSession, folder: str, root: str) -> DataFr
         return spark.read.schema(rows.schema).parquet(path)
 
     summary = activity.user_summary(*side_by_side(counts, KINDS))
-    _write_once(activity.sort_summary(summary), f"{root}/user_summary.tsv", version, save_tsv)
-    return read_tsv(spark, f"{root}/user_summary.tsv", summary.schema)
+    path = f"{root}/user_summary.tsv"
+    if single_file:
+        write_tsv(summary, path, order=["theme", *activity.summary_ranking()], single_file=True)
+    else:
+        _write_once(activity.sort_summary(summary), path, version, save_tsv)
+    return read_tsv(spark, path, summary.schema)
 
 
-def dumps_to_stored_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def dumps_to_stored_tables(
+    spark: SparkSession, folder: str, root: str, single_file: bool = False
+) -> DataFrame:
     """Ingest, load and summarise the stored tables into ``<root>/stored_user_summary.tsv``."""
     load_ingested(spark, ingest_dumps(spark, folder, root), root)
     comments, posts = (RecordTable(spark, root, kind).read() for kind in KINDS)
     summary = materialize(activity.user_summary_stored(activity.author_stats(comments, posts)))
-    write_tsv(summary, f"{root}/stored_user_summary.tsv", order=activity.PER_THEME)
+    path = f"{root}/stored_user_summary.tsv"
+    write_tsv(summary, path, order=activity.PER_THEME, single_file=single_file)
     return summary
 
 
+def publish_theme_folders(
+    spark: SparkSession, folder: str, root: str, single_file: bool = True
+) -> list[str]:
+    """Give each theme with a sound dump its cleaned records, samples, counts and ranked summary.
+
+    All seven files are written even if empty, as plain files that any tool opens. A theme too
+    large for one task needs ``single_file=False``. Returns the themes.
+    """
+    ingested = ingest_dumps(spark, folder, root)
+    themes = themes_of(ingested.sound_files())
+
+    def publish(kind: RecordKind) -> DataFrame:
+        records = ingested.records(kind)
+        write_cleaned(records, root, themes, kind, single_file)
+        write_head_samples(records, root, kind, themes=themes)
+        return write_counts(records, root, themes, kind, single_file)
+
+    summary = activity.user_summary(*side_by_side(publish, KINDS))
+    SUMMARY_FILE.write(summary, root, themes, activity.summary_ranking(), single_file)
+    return themes
+
+
+def sync_dumps(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the dumps that are new or replaced, and return what this run did with each file.
+
+    ``action`` is ``new``, ``replaced``, ``unchanged`` or ``damaged``. ``added_rows`` and
+    ``stored_rows`` are counted in the tables afterwards. No stored row is ever updated.
+    """
+    before = {kind: RecordTable(spark, root, kind).load_ids() for kind in KINDS}
+    load_ingested(spark, ingested := ingest_dumps(spark, folder, root), root)
+
+    def count(kind: RecordKind) -> DataFrame:
+        rows = RecordTable(spark, root, kind).read(with_load_id=True).groupBy("theme")
+        added = F.count_if(~F.col("load_id").isin(before[kind]))
+        return rows.agg(added.alias("added_rows"), F.count("*").alias("stored_rows"))
+
+    settled = set.intersection(*map(set, before.values()))
+    fresh = [batch.number for batch in ingested.batches() if batch.name not in settled]
+    is_news = F.col("batch").isin(fresh) | (F.col("status") == "damaged")
+    files = ingested.attempts().where(F.col("kind").isNotNull())
+    log = files.join(for_both_kinds(count), ["kind", "theme"], "left").select(
+        "file_name",
+        F.when(is_news, F.col("action")).otherwise("unchanged").alias("action"),
+        *("added_rows", "stored_rows"),
+    )
+    return activity.zero_fill(log, ["added_rows", "stored_rows"])
+
+
 def load_ingested(spark: SparkSession, ingested: IngestedDumps, root: str) -> None:
     """Load each ingested batch under its own name, so that none is ever loaded twice."""
 

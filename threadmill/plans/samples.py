@@ -21,11 +21,15 @@ def sample_cleaned(
 
 
 def write_head_samples(
-    records: DataFrame, root: str, kind: RecordKind, size: int = HEAD_SIZE
+    records: DataFrame,
+    root: str,
+    kind: RecordKind,
+    size: int = HEAD_SIZE,
+    themes: Themes | None = None,
 ) -> DataFrame:
     """Write each theme's first records to ``<theme>_<kind>.<size>.jsonl`` and return them."""
     sample = head_sample(records, size)
-    return _write(sample, root, f"{kind.name}.{size}.jsonl", record_format(kind))
+    return _write(sample, root, f"{kind.name}.{size}.jsonl", record_format(kind), themes)
 
 
 def write_random_samples(
@@ -36,8 +40,10 @@ def write_random_samples(
     return _write(sample, root, f"{kind.name}.random.jsonl", line_format("json_line"))
 
 
-def _write(sample: DataFrame, root: str, suffix: str, text: TextFormat) -> DataFrame:
+def _write(
+    sample: DataFrame, root: str, suffix: str, text: TextFormat, themes: Themes | None = None
+) -> DataFrame:
     saved = materialize(sample)
-    paths = theme_paths(root, themes_of(saved), suffix)
+    paths = theme_paths(root, themes_of(saved) if themes is None else themes, suffix)
     write_theme_files(saved, root, paths, text, ["line_no"], single_file=True)
     return saved

@@ -29,6 +29,6 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return for_both_kinds(lambda kind: estimates.approx_score_quantiles(archive.cleaned(kind)))
 
 
-def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, folder: str, least_share: float = 0.004) -> DataFrame:
     """The authors and threads that hold a large share of all comments."""
-    return estimates.approx_heavy_hitters(Archive(spark, folder).comments)
+    return estimates.approx_heavy_hitters(Archive(spark, folder).comments, least_share=least_share)

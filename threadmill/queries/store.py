@@ -1,30 +1,37 @@
-"""Loading, maintaining and querying the stored tables. Each query starts from an empty store."""
+"""Loading, maintaining and querying the stored tables. Those that load start a new store."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.aggregates import total
 from threadmill.functions.predicates import DELETED
 from threadmill.operators import dedup
 from threadmill.operators.activity import zero_fill
 from threadmill.operators.cleaning import clean_lines
 from threadmill.operators.normalizing import normalize_cleaned
-from threadmill.plans import lookup
+from threadmill.plans import lookup, threads
 from threadmill.plans.latest import merge_delivery
 from threadmill.plans.load import load_delivery, load_records
 from threadmill.plans.refresh import SavedSummary
+from threadmill.plans.reports import run_report
 from threadmill.plans.summaries import summarize_stored
+from threadmill.plans.upkeep import erase_authors
 from threadmill.queries import sql_parts as sql
+from threadmill.queries import users
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
-from threadmill.scratch import scratch_path
+from threadmill.scratch import materialize, scratch_path
 from threadmill.session import side_by_side
 from threadmill.sources.archive import Archive, for_both_kinds
 from threadmill.sources.layout import themes_of
+from threadmill.sources.names import read_names
 from threadmill.sources.record_table import RecordTable
+from threadmill.sources.tsv import read_tsv, write_tsv
 
 _COMMENTS = sql.stored_table(COMMENTS)
 _POSTS = sql.stored_table(SUBMISSIONS)
@@ -181,10 +188,10 @@ USER_SUMMARY_REFRESH_SQL = f"""
     GROUP BY theme, author"""
 
 
-def author_history(spark: SparkSession, folder: str) -> DataFrame:
+def author_history(spark: SparkSession, folder: str, authors: str | None = None) -> DataFrame:
     """Everything that the requested authors have in the stored tables."""
     archive = Archive(spark, folder)
-    return lookup.author_history(archive.author_lookups, _loaded_store(archive))
+    return lookup.author_history(_requests(archive, authors), _loaded_store(archive))
 
 
 AUTHOR_HISTORY_SQL = sql.both_kinds(
@@ -195,10 +202,10 @@ AUTHOR_HISTORY_SQL = sql.both_kinds(
 )
 
 
-def author_stats_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def author_stats_lookup(spark: SparkSession, folder: str, authors: str | None = None) -> DataFrame:
     """Each request with its author's counts in the stored tables."""
     archive = Archive(spark, folder)
-    return lookup.author_stats_lookup(archive.author_lookups, _loaded_store(archive))
+    return lookup.author_stats_lookup(_requests(archive, authors), _loaded_store(archive))
 
 
 AUTHOR_STATS_LOOKUP_SQL = f"""
@@ -247,7 +254,71 @@ QUERY_TABLE_SQL = f"""
     FROM {_COMMENTS} WHERE author = '[deleted]' GROUP BY theme"""
 
 
+def report_from_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """An analyst's report as one TSV: the requested authors among each month's 25 most active."""
+    archive, path = Archive(spark, folder), f"{scratch_path(spark)}/report.tsv"
+    root, authors = _loaded_store(archive), archive.path("author_lookups")
+    result = run_report(spark, users.top_users_by_month, root, {"places": "25"}, authors)
+    write_tsv(result, path, single_file=True)
+    return read_tsv(spark, path, result.schema)
+
+
+def export_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every stored discussion in reading order, and list the rows written."""
+    rows = threads.export_threads(spark, _loaded_store(Archive(spark, folder)))
+    return rows.select("theme", "thread_id", "place", "depth", "id", "author", "content")
+
+
+def erase_requested_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """A drill on a copy: erase the requested authors, load the raw delivery, and count the rows."""
+    archive = Archive(spark, folder)
+    root = _new_store(archive)
+
+    def count(name: str, rows_of: Callable[[RecordTable], DataFrame]) -> DataFrame:
+        rows = for_both_kinds(lambda kind: rows_of(RecordTable(spark, root, kind)).select("theme"))
+        return materialize(rows.groupBy("kind", "theme").agg(F.count("*").alias(name)))
+
+    delivery = {kind: materialize(clean_lines(archive.raw(kind), kind)) for kind in KINDS}
+    counts = [count("before", RecordTable.read), count("offered", lambda t: delivery[t.kind])]
+    erase_authors(spark, root, archive.path("author_lookups"))
+    counts.append(count("kept", RecordTable.read))
+    counts.append(count("permitted", lambda table: table.permitted(delivery[table.kind])))
+    counts.append(count("after", lambda t: load_records(delivery[t.kind], root, t.kind).read()))
+
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    return stacked.groupBy("kind", "theme").agg(
+        total("before").alias("stored_before"),
+        (total("before") - total("kept")).alias("erased_rows"),
+        (total("offered") - total("permitted")).alias("blocked_records"),
+        total("after").alias("stored_after"),
+    )
+
+
+_IS_REQUESTED = f"(author IN (SELECT author FROM author_lookups WHERE {sql.IS_USER})) IS TRUE"
+ERASE_REQUESTED_AUTHORS_SQL = sql.both_kinds(
+    lambda kind: f"""
+    WITH stored AS (SELECT theme, id, {_IS_REQUESTED} AS is_out FROM {sql.stored_table(kind)})
+    SELECT theme, count(*) FILTER (is_old) AS stored_before,
+        count(*) FILTER (is_old AND is_out) AS erased_rows,
+        count(*) FILTER (is_out AND NOT is_old) AS blocked_records,
+        count(DISTINCT id) FILTER (NOT is_out) + count(*) FILTER (id IS NULL AND NOT is_out)
+            AS stored_after
+    FROM (SELECT *, true AS is_old FROM stored
+          UNION ALL SELECT theme, id, {_IS_REQUESTED} OR coalesce(is_out, false), false
+          FROM {sql.cleaned_records(kind)} LEFT JOIN stored USING (theme, id))
+    GROUP BY theme"""
+)
+
+
+def _requests(archive: Archive, authors: str | None) -> DataFrame:
+    return read_names(archive.spark, authors or archive.path("author_lookups"))
+
+
 def _loaded_store(archive: Archive) -> str:
+    return archive.folder if archive.is_store else _new_store(archive)
+
+
+def _new_store(archive: Archive) -> str:
     root = scratch_path(archive.spark)
     side_by_side(lambda kind: load_records(archive.cleaned(kind), root, kind), KINDS)
     return root

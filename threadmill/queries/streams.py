@@ -18,7 +18,7 @@ from threadmill.streaming.runner import parquet_stream
 def stream_clean_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw comment lines as they arrive, writing each record exactly once."""
     archive, output = Archive(spark, folder), scratch_path(spark)
-    lines = archive.spread(parquet_stream(spark, archive.raw_path(COMMENTS), LINE_SCHEMA), COMMENTS)
+    lines = parquet_stream(spark, archive.raw_path(COMMENTS), LINE_SCHEMA)
     ingest.start_cleaning(lines, output, COMMENTS).awaitTermination()
     return records_of(ingest.read_cleaning_output(spark, output, COMMENTS))
 

@@ -44,9 +44,9 @@ COMMENTS_WITH_CONTEXT_SQL = f"""
     LEFT JOIN {_COMMENTS} parent ON c.parent_id = 't1_' || parent.id"""
 
 
-def top_comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
+def top_comments_per_post(spark: SparkSession, folder: str, places: int = 3) -> DataFrame:
     """The three highest-scored readable comments of every thread."""
-    return threads.top_comments_per_post(Archive(spark, folder).comments)
+    return threads.top_comments_per_post(Archive(spark, folder).comments, places)
 
 
 TOP_COMMENTS_PER_POST_SQL = f"""

@@ -68,9 +68,16 @@ ROLLING_ACTIVE_USERS_SQL = f"""
     GROUP BY d.theme, d.utc_day"""
 
 
-def activity_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def activity_spikes(
+    spark: SparkSession,
+    folder: str,
+    baseline_days: int = 28,
+    deviations: int = 3,
+    least_comments: int = 20,
+) -> DataFrame:
     """The days on which a theme's comment volume jumps far above its recent level."""
-    return trends.activity_spikes(Archive(spark, folder).comments)
+    comments = Archive(spark, folder).comments
+    return trends.activity_spikes(comments, baseline_days, deviations, least_comments)
 
 
 ACTIVITY_SPIKES_SQL = f"""

@@ -24,9 +24,9 @@ USER_SUMMARY_ACROSS_THEMES_SQL = f"""
     GROUP BY author"""
 
 
-def top_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def top_users_by_month(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """The ten users who commented on the most distinct posts in each theme and month."""
-    return users.top_users_by_month(Archive(spark, folder).comments)
+    return users.top_users_by_month(Archive(spark, folder).comments, places)
 
 
 TOP_USERS_BY_MONTH_SQL = f"""
@@ -69,9 +69,11 @@ USER_SCORE_PROFILE_SQL = f"""
     FROM {sql.dated_first_copies("forum_comments")} WHERE {sql.IS_USER} GROUP BY author"""
 
 
-def repetitive_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def repetitive_accounts(
+    spark: SparkSession, folder: str, least_comments: int = 10, least_share: float = 0.5
+) -> DataFrame:
     """Bot-like accounts that post the same comment again and again."""
-    return users.repetitive_accounts(Archive(spark, folder).comments)
+    return users.repetitive_accounts(Archive(spark, folder).comments, least_comments, least_share)
 
 
 REPETITIVE_ACCOUNTS_SQL = f"""
@@ -119,9 +121,9 @@ THEME_OVERLAP_SQL = f"""
     GROUP BY a.theme, b.theme, a.users, b.users"""
 
 
-def co_commenter_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def co_commenter_pairs(spark: SparkSession, folder: str, least_shared: int = 5) -> DataFrame:
     """The pairs of users who commented on at least five of the same posts."""
-    return affinity.co_commenter_pairs(Archive(spark, folder).comments)
+    return affinity.co_commenter_pairs(Archive(spark, folder).comments, least_shared)
 
 
 def approx_similar_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,23 +9,26 @@
 ==================  ==========================================================
 
 ``line_no`` is unique within a table and gives the order of arrival. Any field may be null.
+
+The root of a store serves as an archive too, with its two tables as the cleaned ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.filesystem import FileSystem
+from threadmill.operators.normalizing import as_cleaned
 from threadmill.schemas import COMMENTS, KINDS, LINE_SCHEMA, SUBMISSIONS, RecordKind
 from threadmill.session import side_by_side
-
-_WORTH_SPREADING_BYTES = 2**18
-_SMALLEST_SPLIT_BYTES = 2**22
+from threadmill.sources.layout import table_path
+from threadmill.sources.record_table import RecordTable
 
 
 @dataclass(frozen=True)
@@ -43,25 +46,21 @@ class Archive:
     def posts(self) -> DataFrame:
         return self.cleaned(SUBMISSIONS)
 
-    @property
-    def author_lookups(self) -> DataFrame:
-        return self._read(self.path("author_lookups"), "request_id bigint, author string")
+    @cached_property
+    def is_store(self) -> bool:
+        """Whether the folder has stored tables in place of the cleaned ones."""
+        files = FileSystem(self.spark, self.folder)
+        if files.exists(self.cleaned_path(COMMENTS)):
+            return False
+        return any(files.exists(table_path(self.folder, kind)) for kind in KINDS)
 
     def cleaned(self, kind: RecordKind) -> DataFrame:
+        if self.is_store:
+            return as_cleaned(RecordTable(self.spark, self.folder, kind).read_in_order(), kind)
         return self._read(self.cleaned_path(kind), kind.cleaned_schema)
 
     def raw(self, kind: RecordKind) -> DataFrame:
-        return self.spread(self._read(self.raw_path(kind), LINE_SCHEMA), kind)
-
-    def spread(self, lines: DataFrame, kind: RecordKind) -> DataFrame:
-        """Deal a raw table's lines out to all cores if its scan would leave most of them idle.
-
-        Raw lines compress twentyfold and are costly to parse, so a small file is a lot of work.
-        """
-        cores, path = self.spark.sparkContext.defaultParallelism, self.raw_path(kind)
-        size = FileSystem(self.spark, path).size(path)
-        is_underused = _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES
-        return lines.repartition(cores, "line_no") if is_underused else lines
+        return self._read(self.raw_path(kind), LINE_SCHEMA)
 
     def cleaned_path(self, kind: RecordKind) -> str:
         return self.path(f"forum_{kind.table}")

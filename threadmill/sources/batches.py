@@ -3,23 +3,28 @@
 A batch is written to a hidden folder and then renamed to ``batch=<number>-<name>``. That one
 rename is the commit: a stopped job leaves nothing that readers see, and a retried job finds its
 name and does nothing. It needs a file system with atomic rename and one writer at a time.
+
+A *snapshot* is a batch that stands for all before it and lists their names.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.filesystem import FileSystem
+from threadmill.filesystem import REPLACED_FOLDER, FileSystem, unique_name
 
 _NAME = r"[A-Za-z0-9_.-]+"
 _FOLDER = rf"batch=([0-9]+)-({_NAME})"
+_SNAPSHOT = "snapshot."
+_COVERED_NAMES = "_covers"
+_WRITTEN_BY_THIS_RUN: set[Batch] = set()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -32,6 +37,10 @@ class Batch:
     name: str
     path: str
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.name.startswith(_SNAPSHOT)
+
 
 class BatchFolder:
     """The committed batches below ``path``."""
@@ -42,36 +51,80 @@ class BatchFolder:
         self.files = FileSystem(spark, path)
 
     def batches(self) -> list[Batch]:
-        """The committed batches, oldest first."""
-        matches = (re.fullmatch(_FOLDER, name) for name in self.files.names_in(self.path))
-        return sorted(Batch(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
+        """The committed batches from the latest snapshot on, oldest first."""
+        batches = self._all_batches()
+        snapshots = [place for place, batch in enumerate(batches) if batch.is_snapshot]
+        return batches[max(snapshots, default=0) :]
+
+    def names(self) -> list[str]:
+        """The names that have been committed, oldest first, whether or not a snapshot has them."""
+        names = []
+        for batch in self.batches():
+            if batch.is_snapshot:
+                names += self.files.read_text(f"{batch.path}/{_COVERED_NAMES}").split()
+            else:
+                names.append(batch.name)
+        return names
 
     def __contains__(self, name: str) -> bool:
-        return any(batch.name == name for batch in self.batches())
+        return name in self.names()
 
-    @contextmanager
-    def commit(self, name: str) -> Iterator[str]:
+    def commit(self, name: str) -> AbstractContextManager[str]:
         """Yield a path to write to, which becomes the next batch if the block succeeds."""
-        if not re.fullmatch(_NAME, name):
-            raise ValueError(f"a batch name must match {_NAME}, which {name!r} does not")
-        before = self.batches()
-        number = before[-1].number + 1 if before else 1
-        with self.files.staging_folder(self.path) as staging:
-            yield f"{staging}/batch"
-            if self.batches() != before:
-                raise ConcurrentWriteError(f"{self.path} changed while {name} was written")
-            self.files.rename(f"{staging}/batch", f"{self.path}/batch={number:06d}-{name}")
+        if not re.fullmatch(_NAME, name) or name.startswith(_SNAPSHOT):
+            raise ValueError(f"{name!r} must match {_NAME} and not start with {_SNAPSHOT!r}")
+        return self._commit(name)
+
+    @contextmanager
+    def snapshot(self) -> Iterator[str]:
+        """As :meth:`commit`, for content that takes the place of all batches so far.
+
+        Those that this run wrote are then deleted. Those of earlier runs are kept, out of every
+        reader's sight, and :meth:`retired` lists them.
+        """
+        with self._commit(f"{_SNAPSHOT}{unique_name()}") as staged:
+            yield staged
+            self.files.write_text(f"{staged}/{_COVERED_NAMES}", "\n".join(self.names()))
+        superseded = set(self._all_batches()) - set(self.batches())
+        for batch in superseded - _WRITTEN_BY_THIS_RUN:
+            name = batch.path.rpartition("/")[2]
+            self.files.rename(batch.path, f"{self.path}/{REPLACED_FOLDER}/{name}")
+        for batch in _WRITTEN_BY_THIS_RUN & superseded:
+            self.files.remove(batch.path)
+            _WRITTEN_BY_THIS_RUN.remove(batch)
+
+    def retired(self) -> list[str]:
+        """The folders of superseded batches that are still kept."""
+        folder = f"{self.path}/{REPLACED_FOLDER}"
+        return [f"{folder}/{name}" for name in self.files.names_in(folder)]
 
     def read(
         self, schema: StructType | str, part: str = "", batches: Sequence[Batch] | None = None
     ) -> DataFrame:
         """The Parquet rows in the subfolder ``part`` of the given batches, or of all."""
         chosen = self.batches() if batches is None else batches
-        paths = [path for batch in chosen if self.files.exists(path := f"{batch.path}/{part}")]
+        paths = [f"{batch.path}/{part}" for batch in chosen]
+        paths = [path for path in paths if not part or self.files.exists(path)]
         rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         # Telling Spark that there is nothing lets it drop whole joins against an empty folder.
         return rows if paths else rows.where(F.lit(False))
 
+    def _all_batches(self) -> list[Batch]:
+        matches = (re.fullmatch(_FOLDER, name) for name in self.files.names_in(self.path))
+        return sorted(Batch(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
+
+    @contextmanager
+    def _commit(self, name: str) -> Iterator[str]:
+        before = self.batches()
+        number = before[-1].number + 1 if before else 1
+        batch = Batch(number, name, f"{self.path}/batch={number:06d}-{name}")
+        with self.files.staging_folder(self.path) as staging:
+            yield f"{staging}/batch"
+            if self.batches() != before:
+                raise ConcurrentWriteError(f"{self.path} changed while {name} was written")
+            self.files.rename(f"{staging}/batch", batch.path)
+        _WRITTEN_BY_THIS_RUN.add(batch)
+
 
 def batch_number() -> Column:
     """The number of the batch that a row of :meth:`BatchFolder.read` belongs to."""

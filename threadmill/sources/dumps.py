@@ -13,8 +13,8 @@ from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import scan_lines
 from threadmill.sources.layout import Themes, raw_paths
-from threadmill.sources.positions import number_lines, scanned_theme
-from threadmill.sources.zst import DumpFile, is_size_row, read_zst
+from threadmill.sources.positions import RUN, number_lines, scanned_theme
+from threadmill.sources.zst import DumpFile, is_status_row, read_zst
 
 
 class DamagedDumpError(ValueError):
@@ -40,7 +40,7 @@ def read_dumps(
         parts.append(number_lines(prepare(lines, kind)))
     if compressed:
         parts.append(_require_undamaged(materialize(prepare(read_zst(spark, compressed), kind))))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(lambda plain, packed: plain.drop(RUN).unionByName(packed), parts)
 
 
 def _find_dumps(
@@ -58,7 +58,7 @@ def _find_dumps(
 
 
 def _require_undamaged(decoded: DataFrame) -> DataFrame:
-    damaged = decoded.where(is_size_row() & F.col("content_bytes").isNull()).first()
+    damaged = decoded.where(is_status_row() & F.col("content_bytes").isNull()).first()
     if damaged:
         raise DamagedDumpError(f"the compressed dump of {damaged.theme} is damaged")
-    return decoded.where(~is_size_row()).drop("content_bytes")
+    return decoded.where(~is_status_row()).drop("content_bytes", "digest")

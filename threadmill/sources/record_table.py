@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from threadmill.filesystem import unique_name
 from threadmill.operators.dedup import dedup_first, new_rows_only
+from threadmill.operators.skew import small_side
 from threadmill.schemas import RecordKind
-from threadmill.sources.batches import BatchFolder, batch_name
+from threadmill.sources.batches import BatchFolder, batch_name, batch_number
 from threadmill.sources.layout import Themes, table_path, theme_list
 from threadmill.sources.parquet import cluster_by_theme
 
 _MAX_THEMES_IN_FILTER = 10_000
+# A snapshot states each row's load in these columns. Elsewhere the folder's name tells it.
+_LOAD_FIELDS = [StructField("load_id", StringType()), StructField("load_no", LongType())]
+_ERASED_AUTHORS, _ERASED_IDS = "_erased/authors", "_erased/ids"
 
 
 class RecordTable:
@@ -31,15 +36,33 @@ class RecordTable:
 
     def load_ids(self) -> list[str]:
         """The names of the completed loads, oldest first."""
-        return [batch.name for batch in self._loads.batches()]
+        return self._loads.names()
 
     def read(self, themes: Themes | None = None, with_load_id: bool = False) -> DataFrame:
         """The rows of all loads completed so far, for the given themes or for all."""
-        rows = self._loads.read(self.kind.stored_schema)
         if with_load_id:
-            rows = rows.withColumn("load_id", batch_name())
+            rows = self._with_loads().drop("load_no")
+        else:
+            rows = self._loads.read(self.kind.stored_schema)
         return rows if themes is None else rows.where(rows.theme.isin(theme_list(themes)))
 
+    def read_in_order(self) -> DataFrame:
+        """All rows, with a ``line_no`` that is unique in the table and rises from load to load.
+
+        The lines of each load and theme are shifted to a range of their own. Numbers too far apart
+        for that are not those of files, and are left as they are.
+        """
+        rows, keys = self._with_loads(), ["load_no", "theme"]
+        line = F.col("line_no").cast("decimal(28,0)")
+        ranges = rows.groupBy(*keys).agg(
+            (F.max(line) - F.min(line) + 1).alias("span"), F.max(line).alias("last")
+        )
+        fits = F.sum("span").over(Window.partitionBy()) < 2**62
+        shift = F.when(fits, F.sum("span").over(Window.orderBy(*keys)) - F.col("last")).otherwise(0)
+        shifted = rows.join(small_side(ranges.select(*keys, shift.alias("shift"))), keys)
+        renumbered = shifted.withColumn("line_no", (line + F.col("shift")).cast("bigint"))
+        return renumbered.select(self.kind.stored_schema.names)
+
     def load(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the first line of each id that is not stored yet, and every row without an id.
 
@@ -53,17 +76,71 @@ class RecordTable:
     @contextmanager
     def loading(self, rows: DataFrame, load_id: str | None = None) -> Iterator[DataFrame]:
         """Write a load and yield the rows it would add; commit only if the block succeeds."""
-        schema = self.kind.stored_schema
         with self._loads.commit(load_id or unique_name()) as staged:
-            cluster_by_theme(self._unseen(rows.to(schema)), "author").write.parquet(staged)
-            yield rows.sparkSession.read.schema(schema).parquet(staged)
+            self.additions(rows).write.parquet(staged)
+            yield rows.sparkSession.read.schema(self.kind.stored_schema).parquet(staged)
+
+    def additions(self, rows: DataFrame) -> DataFrame:
+        """What a load writes. Whole rows are shuffled once; clustering is left to compaction."""
+        unseen = self._unseen(self.permitted(rows.to(self.kind.stored_schema)))
+        return unseen.sortWithinPartitions("theme", "author")
+
+    def permitted(self, rows: DataFrame) -> DataFrame:
+        """The rows that are neither by an erased author nor a copy of an erased record."""
+        if not self._has_erasures():
+            return rows
+        authors, ids = self._erasures()
+        by_others = rows.join(small_side(authors), "author", "left_anti")
+        return by_others.join(small_side(ids), ["theme", "id"], "left_anti").select(rows.columns)
+
+    def compact(self) -> None:
+        """Replace all loads by one batch, clustered by theme, whose files follow its size."""
+        with self._loads.snapshot() as staged:
+            cluster_by_theme(self._with_loads(), "author").write.parquet(staged)
+            if self._has_erasures():
+                self._write_erasures(staged, *self._erasures())
+
+    @contextmanager
+    def erasing(self, authors: DataFrame) -> Iterator[None]:
+        """Write the table without the rows of each ``author``; commit if the block succeeds."""
+        earlier_authors, earlier_ids = self._erasures()
+        rows, names = self._with_loads(), small_side(authors.union(earlier_authors).distinct())
+        ids = rows.join(names, "author", "left_semi").select("theme", "id").dropna()
+        kept = rows.join(names, "author", "left_anti").select(rows.columns)
+        with self._loads.snapshot() as staged:
+            cluster_by_theme(kept, "author").write.parquet(staged)
+            self._write_erasures(staged, names, ids.union(earlier_ids))
+            yield
+
+    def retired_folders(self) -> list[str]:
+        """Superseded batches of earlier runs, which are kept but no longer read."""
+        return self._loads.retired()
+
+    def _with_loads(self) -> DataFrame:
+        rows = self._loads.read(StructType([*self.kind.stored_schema, *_LOAD_FIELDS]))
+        origin = {"load_id": batch_name(), "load_no": batch_number()}
+        return rows.withColumns({name: F.coalesce(name, value) for name, value in origin.items()})
+
+    def _has_erasures(self) -> bool:
+        oldest = self._loads.batches()[:1]
+        return any(self._loads.files.exists(f"{batch.path}/{_ERASED_AUTHORS}") for batch in oldest)
+
+    def _erasures(self) -> tuple[DataFrame, DataFrame]:
+        oldest = self._loads.batches()[:1]
+        authors = self._loads.read("author string", _ERASED_AUTHORS, oldest)
+        return authors, self._loads.read("theme string, id string", _ERASED_IDS, oldest)
+
+    @staticmethod
+    def _write_erasures(staged: str, authors: DataFrame, ids: DataFrame) -> None:
+        authors.write.parquet(f"{staged}/{_ERASED_AUTHORS}")
+        ids.hint("rebalance").write.parquet(f"{staged}/{_ERASED_IDS}")
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """Compare only with the stored rows of the same themes and the same range of ids.
 
         Ids grow with time, so the scan skips most earlier loads by their Parquet statistics.
         """
-        if not self.load_ids():
+        if not self._loads.batches():
             return dedup_first(rows)
         extents = rows.groupBy("theme").agg(F.min("id"), F.max("id")).dropna()
         found = extents.limit(_MAX_THEMES_IN_FILTER + 1).collect()

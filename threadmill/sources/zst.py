@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadmill.filesystem import FileSystem
+from threadmill.operators.skew import small_side
 from threadmill.schemas import KINDS, RecordKind
+from threadmill.scratch import materialize
 from threadmill.session import shuffle_partitions
 from threadmill.sources import zst_decoder
+from threadmill.sources.zst_decoder import locate
 
 cloudpickle.register_pickle_by_value(zst_decoder)
 
@@ -38,19 +41,19 @@ class DumpFile:
     size: int
     theme: str | None = None
     kind: RecordKind | None = None
-    modified_utc: int = 0
+    modified_ns: int = 0
 
     @classmethod
-    def at(cls, uri: str, size: int, modified_utc: int) -> DumpFile:
+    def at(cls, uri: str, size: int, modified_ns: int) -> DumpFile:
         """The file at ``uri``, with the theme and kind that its name gives."""
-        file = cls(uri, size, modified_utc=modified_utc)
+        file = cls(uri, size, modified_ns=modified_ns)
         match = _DUMP_NAME.fullmatch(file.name)
         return replace(file, theme=match[1], kind=_KIND_BY_NAME[match[2]]) if match else file
 
     @property
     def version(self) -> str:
         """A text that changes when the file is downloaded again."""
-        return f"{self.size} bytes at {self.modified_utc}"
+        return f"{self.size} bytes at {self.modified_ns}"
 
     @property
     def name(self) -> str:
@@ -60,10 +63,10 @@ class DumpFile:
 def list_dumps(spark: SparkSession, folder: str) -> list[DumpFile]:
     """Every file in ``folder``, including the empty and hidden ones that Spark's scans skip."""
     folder_uri = FileSystem(spark, folder).uri(folder).rstrip("/")
-    files, path = zst_decoder.locate(folder_uri)
+    files, path = locate(folder_uri)
     entries = files.get_file_info(pyarrow.fs.FileSelector(path))
     return [
-        DumpFile.at(f"{folder_uri}/{quote(file.base_name)}", file.size, int(file.mtime.timestamp()))
+        DumpFile.at(f"{folder_uri}/{quote(file.base_name)}", file.size, file.mtime_ns)
         for file in sorted(entries, key=lambda entry: entry.base_name)
         if file.is_file
     ]
@@ -72,8 +75,8 @@ def list_dumps(spark: SparkSession, folder: str) -> list[DumpFile]:
 def read_zst(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
     """``theme``, ``line_no`` and ``json_line`` of dumps of one kind.
 
-    Each file also gives one row with ``line_no`` 0 and no line. Its ``content_bytes`` is the
-    decompressed size, or null for a damaged file, which gives no other rows.
+    Each file also gives one status row, with ``line_no`` 0, its ``digest``, and its decompressed
+    size as ``content_bytes``. That is null for a damaged file, whose other rows do not count.
 
     A compressed stream cannot be split, so one task decodes each file. Small files are parsed
     where they are decoded. The lines of a large one are dealt out to all tasks first.
@@ -88,12 +91,31 @@ def read_zst(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
     return lines.withColumn("json_line", F.col("json_line").cast("string"))
 
 
-def is_size_row() -> Column:
+def read_sound_lines(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
+    """``theme``, ``line_no`` and ``json_line`` of those dumps that decompress to their end."""
+    decoded = materialize(read_zst(spark, dumps))
+    sound = small_side(decoded.where(F.col("content_bytes").isNotNull()).select("theme"))
+    lines = decoded.where(~is_status_row()).select("theme", "line_no", "json_line")
+    return lines.join(sound, "theme", "left_semi")
+
+
+def is_status_row() -> Column:
     """Tells the one extra row that :func:`read_zst` gives for each file from its lines."""
     return F.col("line_no") == 0
 
 
+def digest_dumps(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
+    """Each ``file_name`` with the ``digest`` that :func:`read_zst` would give, without decoding."""
+    schema = "file_name string, digest string"
+    return _deal(spark, dumps).mapInArrow(zst_decoder.digest_files, schema)
+
+
 def _decode(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
+    schema = from_arrow_schema(zst_decoder.SCHEMA)
+    return _deal(spark, dumps).mapInArrow(zst_decoder.decode_files, schema)
+
+
+def _deal(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
     wanted = sum(dump.size for dump in dumps) // _BYTES_PER_TASK
     tasks = max(1, min(len(dumps), max(spark.sparkContext.defaultParallelism, wanted)))
     largest_first = sorted(dumps, key=lambda dump: -dump.size)
@@ -102,7 +124,7 @@ def _decode(spark: SparkSession, dumps: Sequence[DumpFile]) -> DataFrame:
             "task": pa.array((index % tasks for index in range(len(dumps))), pa.int32()),
             "theme": pa.array((dump.theme for dump in largest_first), pa.string()),
             "path": pa.array((dump.uri for dump in largest_first), pa.string()),
+            "file_name": pa.array((dump.name for dump in largest_first), pa.string()),
         }
     )
-    dealt = spark.createDataFrame(files).repartitionById(tasks, "task")
-    return dealt.mapInArrow(zst_decoder.decode_files, from_arrow_schema(zst_decoder.SCHEMA))
+    return spark.createDataFrame(files).repartitionById(tasks, "task")

@@ -7,7 +7,8 @@ from the package, so it can be sent to executors on which the package is not ins
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -21,6 +22,7 @@ SCHEMA = pa.schema(
         ("line_no", pa.int64()),
         ("json_line", pa.binary()),
         ("content_bytes", pa.int64()),
+        ("digest", pa.string()),
     ]
 )
 
@@ -41,65 +43,77 @@ def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``theme`` and ``path`` into each file's size row and then its lines.
+    """Turn rows of ``theme`` and ``path`` into each file's lines and, last, its status row.
 
-    A file is decompressed once without output first. That is cheap next to parsing it, and it
-    means that no line of a file that turns out to be cut short is ever passed on.
+    A file is read once, so lines may come before it turns out to be damaged. Its status row then
+    has no ``content_bytes``.
     """
-    for batch in batches:
-        for file in batch.to_pylist():
-            size = _content_size(file["path"])
-            row = {"theme": file["theme"], "line_no": 0, "content_bytes": size}
-            yield pa.RecordBatch.from_pylist([row], SCHEMA)
-            if size:
-                yield from _numbered_lines(file["theme"], _decompress(file["path"]))
-
-
-def _content_size(path: str) -> int | None:
-    try:
-        return sum(map(len, _decompress(path)))
-    except zstandard.ZstdError:
-        return None
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        digest, size, next_line = hashlib.sha256(), 0, 1
+        try:
+            for text in _whole_lines(_decompress(_read(file["path"], digest.update))):
+                yield (lines := _numbered_lines(file["theme"], text, next_line))
+                size, next_line = size + len(text), next_line + len(lines)
+        except zstandard.ZstdError:
+            size = None
+        status = {"line_no": 0, "content_bytes": size, "digest": digest.hexdigest()}
+        yield pa.RecordBatch.from_pylist([file | status], SCHEMA)
+
+
+def digest_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``file_name`` and ``path`` into the name and the digest of the file's bytes."""
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        files, name = locate(file["path"])
+        with files.open_input_stream(name, compression=None) as stream:
+            digest = hashlib.file_digest(stream, "sha256").hexdigest()
+        yield pa.record_batch({"file_name": [file["file_name"]], "digest": [digest]})
+
+
+def _read(path: str, observe: Callable[[bytes], None]) -> Iterator[bytes]:
+    files, name = locate(path)
+    with files.open_input_stream(name, compression=None, buffer_size=_READ_BYTES) as stream:
+        while data := stream.read(_FEED_BYTES):
+            observe(data)
+            yield data
 
 
-def _decompress(path: str) -> Iterator[bytes]:
-    """The content of all frames. Raises ``ZstdError`` unless the file ends with a frame."""
+def _decompress(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of all frames. Raises ``ZstdError`` unless the input ends with a frame."""
     decompressor = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW)
     frame = decompressor.decompressobj()
-    files, name = locate(path)
-    with files.open_input_stream(name, compression=None, buffer_size=_READ_BYTES) as stream:
-        while data := stream.read(_FEED_BYTES):
-            while data:
-                if frame.eof:
-                    frame = decompressor.decompressobj()
-                yield frame.decompress(data)
-                data = frame.unused_data if frame.eof else b""
+    for data in pieces:
+        while data:
+            if frame.eof:
+                frame = decompressor.decompressobj()
+            yield frame.decompress(data)
+            data = frame.unused_data if frame.eof else b""
     if not frame.eof:
-        raise zstandard.ZstdError(f"{path} ends in the middle of a frame")
+        raise zstandard.ZstdError("the file ends in the middle of a frame")
 
 
-def _whole_lines(pieces: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """Regroup pieces of text into lists of lines. A non-empty unterminated last line counts."""
+def _whole_lines(pieces: Iterable[bytes]) -> Iterator[bytearray]:
+    """Regroup pieces of text so that all but the last end with a line feed."""
     pending = bytearray()
     for piece in pieces:
         pending += piece
         if len(pending) >= _BATCH_BYTES and b"\n" in piece:
-            *lines, rest = bytes(pending).split(b"\n")
-            pending = bytearray(rest)
-            yield lines
+            end = pending.rindex(b"\n") + 1
+            yield pending[:end]
+            pending = pending[end:]
     if pending:
-        yield bytes(pending).removesuffix(b"\n").split(b"\n")
-
-
-def _numbered_lines(theme: str, pieces: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
-    next_line = 1
-    for lines in _whole_lines(pieces):
-        count = len(lines)
-        columns = [
-            pa.repeat(theme, count),
-            pa.array(np.arange(next_line, next_line + count, dtype=np.int64)),
-            pa.array(lines, pa.binary()),
-            pa.nulls(count, pa.int64()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
-        next_line += count
+        yield pending
+
+
+def _numbered_lines(theme: str, text: bytearray, first_line: int) -> pa.RecordBatch:
+    """Lines as offsets into one buffer. An unterminated last line counts."""
+    feeds = np.flatnonzero(np.frombuffer(text, np.uint8)[:-1] == ord("\n"))
+    joined, count = text.replace(b"\n", b""), len(feeds) + 1
+    offsets = np.concatenate([[0], feeds - np.arange(len(feeds)), [len(joined)]], dtype=np.int32)
+    columns = [
+        pa.repeat(theme, count),
+        pa.array(np.arange(first_line, first_line + count, dtype=np.int64)),
+        pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, (offsets, joined))]),
+        pa.nulls(count, pa.int64()),
+        pa.nulls(count, pa.string()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, schema=SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.times import DAY, period_number
 from threadmill.sources.batches import BatchFolder
 
+MAX_BATCHES = 256
 _WEEK = 7 * DAY
 
 
@@ -16,10 +17,15 @@ def remember(rows: DataFrame, path: str, name: str, time: str) -> tuple[DataFram
 
     Parquet holds such a history far more compactly than a state store with a key per row. It is
     sorted by the ``week`` of the column ``time``, so that :func:`in_weeks_of` can skip most of it.
+    Once it has ``MAX_BATCHES``, they are merged into one.
     """
     history = BatchFolder(rows.sparkSession, path)
     dated = rows.withColumn("week", period_number(_WEEK, time))
     if name not in history:
+        if len(history.batches()) >= MAX_BATCHES:
+            with history.snapshot() as staged:
+                merged = history.read(dated.schema).hint("rebalance", "week")
+                merged.sortWithinPartitions("week").write.parquet(staged)
         with history.commit(name) as staged:
             dated.sortWithinPartitions("week").write.parquet(staged)
     *earlier, current = history.batches()

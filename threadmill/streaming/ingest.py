@@ -9,16 +9,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from threadmill.operators.cleaning import parse_and_clean
 from threadmill.operators.parsing import BLANK
-from threadmill.plans.ingest import IngestedDumps
+from threadmill.plans.ingest import ingest_dumps
 from threadmill.plans.load import load_records
 from threadmill.plans.routes import load_ingested
 from threadmill.schemas import RecordKind
 from threadmill.sources.layout import table_path
-from threadmill.sources.zst import DumpFile, list_dumps
 from threadmill.streaming.runner import start_appending, start_batches
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def start_cleaning(
     lines: DataFrame, output: str, kind: RecordKind, interval: str | None = None
@@ -50,35 +47,17 @@ def start_loading(
 
 
 def watch_dumps(
-    spark: SparkSession,
-    folder: str,
-    root: str,
-    interval: str | None = None,
-    files_per_batch: int = 10_000,
+    spark: SparkSession, folder: str, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Ingest and load each dump that appears in ``folder``, once.
+    """Ingest and load each dump that appears in ``folder``, or replaces one there, once.
 
-    A file is looked at a single time, so move downloads into the folder only when complete.
-    The stream carries just the names, at most ``files_per_batch``; tasks read the content.
+    Spark's file source never announces a replaced or an empty file, nor one whose name starts with
+    ``_``. Each trigger therefore compares the folder with the report on the files seen so far,
+    which also makes a replayed trigger harmless. Tasks read the content.
     """
 
-    def ingest(arrivals: DataFrame, _name: str) -> None:
-        ingested = IngestedDumps(spark, root)
-        announced = [DumpFile.at(*file) for file in arrivals.collect()]
-        dumps = {dump.name: dump for dump in [*announced, *_never_announced(spark, folder)]}
-        if unfinished := ingested.unfinished(list(dumps.values())):
-            ingested.add(unfinished)
-        load_ingested(spark, ingested, root)
-
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # Downloads often keep the age of the original, and Spark skips old files by default.
-    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(folder)
-    modified = F.unix_seconds("_metadata.file_modification_time")
-    arrivals = files.select("_metadata.file_path", "_metadata.file_size", modified)
-    return start_batches(arrivals, ingest, root, interval)
-
-
-def _never_announced(spark: SparkSession, folder: str) -> list[DumpFile]:
-    """The dumps that Spark's file source passes over: empty ones and those with hidden names."""
-    dumps = (dump for dump in list_dumps(spark, folder) if dump.kind)
-    return [dump for dump in dumps if not dump.size or dump.name.startswith(("_", "."))]
+    def catch_up(_tick: DataFrame, _name: str) -> None:
+        load_ingested(spark, ingest_dumps(spark, folder, root), root)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_batches(ticks, catch_up, root, interval)

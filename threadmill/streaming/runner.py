@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from threadmill.filesystem import FileSystem
 from threadmill.session import is_local
 from threadmill.sources.keyed_table import KeyedTable
 
 BATCH_BYTES = 2**36
+# Copies and downloads often keep the original's age, and Spark skips files over a week old.
+ANY_FILE_AGE = "36500d"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,11 +27,13 @@ def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream a Parquet file, or the files that arrive in a folder, oldest first."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(path)
     # A file stream accepts a plain file only when it is named by a pattern.
     folder, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(folder, f"{{{re.escape(name)}}}")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(pattern)
 
 
 def start_batches(

@@ -88,34 +88,34 @@ def mine_rules(
     it, at least ``min_confidence``. A rule that extends another is redundant and is pruned.
     Repeated rows count each time, and no bad rows give no rules.
     """
+    totals = [F.sum(name).alias(name) for name in ("urls", "bad")]
     baskets, bad_count = materialize_measured(
-        labelled.select("url", "is_bad").dropna().withColumn("held", url_tokens(F.col("url"))),
-        F.count_if("is_bad"),
+        labelled.select("url", "is_bad")
+        .dropna()
+        .groupBy(url_tokens(F.col("url")).alias("held"))
+        .agg(F.count("*").alias("urls"), F.count_if("is_bad").alias("bad")),
+        F.sum("bad"),
     )
-    least = max(min_count, math.ceil(min_support * bad_count), 1)
+    least = max(min_count, math.ceil(min_support * (bad_count or 0)), 1)
     tokens = materialize(
-        baskets.select(F.explode("held").alias("token"), "is_bad")
+        baskets.withColumn("token", F.explode("held"))
         .groupBy("token")
-        .agg(F.count("*").alias("urls"), F.count_if("is_bad").alias("bad"))
+        .agg(*totals)
         .where(F.col("bad") >= least)
     )
+    confidence = F.col("bad") / F.col("urls")
+    is_rule = (F.col("bad") >= least) & (confidence >= min_confidence)
     # A token that is a rule by itself could only be part of redundant longer ones.
-    is_rule = F.col("bad") / F.col("urls") >= min_confidence
-    confidence = F.count_if("is_bad") / F.count("*")
     candidates = (
-        _frequent_combinations(baskets.where("is_bad"), tokens.where(~is_rule), least, max_tokens)
+        _frequent_combinations(baskets.where("bad > 0"), tokens.where(~is_rule), least, max_tokens)
         .union(tokens.where(is_rule).select(F.array("token")))
         .withColumn("token", F.explode("tokens"))
         .join(tokens, "token")
         .groupBy("tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
     )
-    confident = materialize(
-        _lookup(baskets, candidates)
-        .groupBy("anchor", "tokens")
-        .agg(F.count_if("is_bad").alias("bad"), confidence.alias("strength"))
-        .where((F.col("bad") >= least) & (F.col("strength") >= min_confidence))
-    )
+    counted = _lookup(baskets, candidates).groupBy("anchor", "tokens").agg(*totals)
+    confident = materialize(counted.where(is_rule))
     extensions = _lookup(confident.select(F.col("tokens").alias("held")), confident).where(
         F.size("tokens") < F.size("held")
     )
@@ -125,7 +125,7 @@ def mine_rules(
         "tokens",
         F.lit("").alias("prefix"),
         F.lit(False).alias("is_listed"),
-        "strength",
+        confidence.alias("strength"),
         F.lit(BLOCK).alias("verdict"),
         F.array_join("tokens", " & ").alias("name"),
     )
@@ -187,16 +187,17 @@ def _frequent_combinations(
 
     Such a combination is in half that many of the narrow baskets, or of the wide ones.
     """
-    distinct = baskets.groupBy("url", "held").count()
-    urls = distinct.select("url", "count", F.explode("held").alias("token"))
+    entries = baskets.select(F.xxhash64("held").alias("basket"), "bad", "held").withColumn(
+        "token", F.explode("held")
+    )
     is_narrow = F.size("items") <= _WIDEST_TREE_BASKET
     reduced, narrow_count = materialize_measured(
-        balanced_join(urls, frequent.select("token"), "token", spread_by="url")
-        .groupBy("url", "count")
+        balanced_join(entries.drop("held"), frequent.select("token"), "token", spread_by="basket")
+        .groupBy("basket", "bad")
         .agg(F.sort_array(F.collect_list("token")).alias("items"))
         .groupBy("items")
         # Further copies of a basket could not make anything more than frequent.
-        .agg(F.least(F.sum("count"), F.lit(least)).alias("copies")),
+        .agg(F.least(F.sum("bad"), F.lit(least)).alias("copies")),
         F.sum(F.when(is_narrow, F.col("copies"))),
     )
     half = math.ceil(least / 2)

@@ -48,5 +48,13 @@ def test_a_real_vocabulary_with_byte_fallback(spark):
     assert found[:4] == [*map(len, pieces.encode(short)), 0, 0]
 
 
+def test_the_audit_gives_the_count_of_the_models_own_encoder(spark):
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    texts = [*ODD_TEXTS, *all_texts("ab é\n▁", 4), " ".join(prose(random.Random(0), 2_000))]
+    counted = count_tokens(frame(spark, enumerate(texts)), vocabulary, audit=True).collect()
+    encode = SentencePieceProcessor(model_proto=vocabulary.model).encode
+    assert [row.model_tokens for row in counted] == [len(encode(text or "")) for text in texts]
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(frame(spark, []), UnigramVocabulary({"a": 0.0})).collect() == []

@@ -72,11 +72,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The number of unigram tokens in every document."""
+    """Every document's unigram tokens, beside the count that the vocabulary's own model gives."""
     model = tokenizer_file("piece_bpe_32k.model")
     vocabulary = token_counts.UnigramVocabulary.from_sentencepiece(model)
-    counted = token_counts.count_tokens(read_table(spark, sf_dir, "documents"), vocabulary)
-    return counted.select("doc_id", "source", "lang", "n_tokens")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "lang", "text")
+    return token_counts.count_tokens(docs, vocabulary, audit=True).drop("text")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

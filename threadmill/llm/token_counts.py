@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from operator import itemgetter
 from pathlib import Path
@@ -19,14 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
-from threadmill.llm.frames import text_or_empty
+from threadmill.llm.frames import text_or_empty, with_fields
 from threadmill.llm.text_arrays import WordCache, slices
 
 # How SentencePiece spells a space, and how far below every piece it scores an unknown character.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+# The protocol-buffer fields that, appended to a model, stop it from adding or removing spaces.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _NORMALIZED_BYTES = 2**22
 
 
@@ -53,37 +56,54 @@ class UnigramVocabulary:
         return cls(scores, any(map(pieces.is_byte, range(len(pieces)))), model)
 
 
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: UnigramVocabulary, text: str = "text", audit: bool = False
+) -> DataFrame:
     """Add ``n_tokens``, the length of each whole text's best segmentation. Nothing is shuffled.
 
     Scores add up in double precision. Of equal scores the one with the longest last piece wins,
     as in the unigram models of SentencePiece and Hugging Face. Null and empty texts have 0
-    tokens, repeated rows are each counted, and a column named ``n_tokens`` is replaced.
+    tokens, repeated rows are each counted, and columns with the added names are replaced.
+
+    ``audit`` also adds ``model_tokens``, the count that the vocabulary's own model gives. The two
+    differ if that model merges pieces (BPE) instead of choosing the best segmentation.
     """
-    if not vocabulary.scores:
-        raise ValueError("the vocabulary has no pieces")
+    if not vocabulary.scores or audit and not vocabulary.model:
+        raise ValueError("the vocabulary has no pieces, or no model to audit them with")
     scores = {piece.replace(_SPACE_MARK, " "): score for piece, score in vocabulary.scores.items()}
     pieces_span_words = any(" " in piece.lstrip(" ") for piece in scores)
     shared = docs.sparkSession.sparkContext.broadcast(
         (scores, vocabulary.byte_fallback, vocabulary.model)
     )
+    names = ["n_tokens", "model_tokens"][: 1 + audit]
+    counts_type = pa.struct(dict.fromkeys(names, pa.int64()))
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf(from_arrow_type(counts_type))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores, byte_fallback, model = shared.value
         normalize = SentencePieceProcessor(model_proto=model).normalize if model else str
-        counter = _PieceCounter(scores, byte_fallback)
-        cache = WordCache(counter.count, pa.int64())
+        best, encode = _PieceCounter(scores, byte_fallback).count, audit and _own_encoder(model)
+
+        def count_word(word: str) -> tuple[int, ...]:
+            return (best(word), len(encode(word))) if audit else (best(word),)
+
+        cache = WordCache(count_word, counts_type)
         for batch in batches:
             for part in slices(batch, _NORMALIZED_BYTES):
                 texts = [normalize(t).replace(_SPACE_MARK, " ") for t in batch[part].to_pylist()]
                 if pieces_span_words:
-                    yield pa.array(map(counter.count, texts), pa.int64())
+                    yield pa.array(map(count_word, texts), counts_type)
                     continue
-                for counts, offsets in cache.apply(pa.array(texts, pa.large_string())):
-                    yield pa.array(np.diff(np.append(0, np.cumsum(counts))[offsets]))
+                for words, offsets in cache.apply(pa.array(texts, pa.large_string())):
+                    sums = (np.diff(np.append(0, np.cumsum(n))[offsets]) for n in words.flatten())
+                    yield pa.StructArray.from_arrays(list(sums), names)
+
+    return with_fields(docs, count(text_or_empty(text)))
+
 
-    return docs.withColumn("n_tokens", count(text_or_empty(text)))
+def _own_encoder(model: bytes) -> Callable[[str], list[int]]:
+    """The model's encoder, for text that it has normalised already."""
+    return SentencePieceProcessor(model_proto=model + _KEEP_SPACES).encode
 
 
 class _PieceCounter:

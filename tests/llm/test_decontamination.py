@@ -57,16 +57,18 @@ def test_copies_and_rewordings_are_found_and_lookalikes_are_not(spark, monkeypat
         return " ".join([*prose(rng, size + rng.randrange(8)), *words, *prose(rng, size)])
 
     reworded = [word if place % 4 else "other" for place, word in enumerate(story)]
+    loose = [word if place % 8 else "other" for place, word in enumerate(question[18:])]
     planted = [
         (1, " ".join(story)),
         (1, within(story, 30_000)),
         (1, within([f"“{word.upper()}”!" for word in story])),
         (1, within(reworded)),
-        (2, within([*question[20:], "It", "is", "forty-two."])),
+        (1, within(story[10:30])),
+        (2, within([*loose, "It", "is", "forty-two."])),
         (3, within(short)),
         (4, within([f"前文。{eastern}，后文"])),
     ]
-    clean = [within(question[20:]), within(story[::-1]), within(["forty", "two"]), *ODD_TEXTS]
+    clean = [within(loose), within(story[::-1]), within(["forty", "two"]), *ODD_TEXTS]
     rows = [*enumerate([*(text for _, text in planted), *clean]), (0, planted[0][1])]
     docs = with_clashing_columns(frame(spark, rows), "item_id", "cosine")
     leaks = decontamination.find_leaks(docs, frame(spark, items, ITEMS), answer="answer")

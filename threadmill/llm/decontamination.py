@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from functools import reduce
 
 import numpy as np
@@ -26,7 +27,10 @@ from threadmill.scratch import materialize, materialize_measured
 # The benchmark is searched for in blocks of about this much text, each broadcast in turn.
 BLOCK_BYTES = 2**20
 _CLOSING_WORDS = 5
-_EVIDENCE = "cosine double, common_words bigint, item_words bigint, answer_found boolean"
+_EVIDENCE = (
+    "cosine double, common_words bigint, longest_run bigint, item_words bigint, "
+    "answer_found boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,14 @@ class LeakRules:
 
     A passage needs ``min_cosine`` to be looked at. Around it, ``min_overlap`` of the item's words
     must occur in order, or ``min_overlap_with_answer`` if its answer stands there word for word.
+    A quotation of ``min_run`` consecutive words is enough however long the item is.
     Items of fewer than ``min_item_words`` cannot be told from chance and match nothing.
     """
 
     min_cosine: float = 0.5
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
+    min_run: int = 13
     min_item_words: int = 6
 
 
@@ -160,12 +166,18 @@ class _ItemIndex:
                 candidates[place] = max(candidates.get(place, 0), min(round(cosine, 4), 1.0))
         return candidates
 
-    def _check(self, words: np.ndarray, item: int, start: int) -> tuple[int, int, bool] | None:
+    def _check(self, words: np.ndarray, item: int, start: int) -> tuple | None:
+        rules = self._rules
         wanted, answer = self._items.words_of(item), self._answers.words_of(item)
         slack = PASSAGE_WORDS + len(wanted) // 4
         around = words[max(start - slack, 0) : start + len(wanted) + len(answer) + slack]
         common = common_subsequence(wanted.tolist(), around.tolist())
         answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
         has_answer = answer.tobytes() in around.tobytes()
-        needed = self._rules.min_overlap_with_answer if has_answer else self._rules.min_overlap
-        return (common, len(wanted), has_answer) if common / len(wanted) >= needed else None
+        needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
+        overlaps = common / len(wanted) >= needed
+        if not overlaps and common < rules.min_run:
+            return None
+        matcher = SequenceMatcher(None, wanted.tolist(), around.tolist(), autojunk=False)
+        run = matcher.find_longest_match().size
+        return (common, run, len(wanted), has_answer) if overlaps or run >= rules.min_run else None

@@ -33,8 +33,11 @@ def write_file(
 ) -> None:
     """Replace ``path`` by a folder of ordered parts or, through one task, by a plain file."""
     with replacing(rows.sparkSession, path, single_file) as staged:
-        if _save(rows, staged, text, [], order, single_file):
-            _gather_runs(FileSystem(rows.sparkSession, staged), staged, text)
+        if _is_in_runs(rows, order, single_file):
+            _save(rows, f"{staged}-runs", text, [RUN], order, single_file)
+            _gather_runs(FileSystem(rows.sparkSession, staged), f"{staged}-runs", staged, text)
+        else:
+            _save(rows, staged, text, [], order, single_file)
 
 
 def write_theme_files(
@@ -56,7 +59,8 @@ def write_theme_files(
     with files.staging_folder(root) as staging:
         # A digest is a safe folder name whatever the theme is called.
         keyed, written = rows.withColumn(_THEME_KEY, F.md5("theme")), f"{staging}/output"
-        in_runs = _save(keyed, written, text, [_THEME_KEY], order, single_file)
+        keys = [_THEME_KEY, RUN] if _is_in_runs(rows, order, single_file) else [_THEME_KEY]
+        _save(keyed, written, text, keys, order, single_file)
         with_rows = set(files.names_in(written))
 
         def publish(theme: str) -> None:
@@ -66,39 +70,36 @@ def write_theme_files(
                 if not (even_if_empty or files.exists(paths[theme])):
                     return
                 files.write_text(f"{folder}/part-00000", text.empty_content)
-            elif in_runs:
-                _gather_runs(files, folder, text)
+            elif RUN in keys:
+                runs, folder = folder, f"{staging}/{name}"
+                _gather_runs(files, runs, folder, text)
             files.publish(only_part(files, folder) if single_file else folder, paths[theme])
 
         with ThreadPoolExecutor(_RENAME_THREADS) as pool:
             list(pool.map(publish, paths))
 
 
+def _is_in_runs(rows: DataFrame, order: Order, single_file: bool) -> bool:
+    """Rows that still have their ``RUN`` from the scan need no shuffle to be in line order."""
+    return not single_file and RUN in rows.columns and list(map(str, order)) == ["line_no"]
+
+
 def _save(
     rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order, single_file: bool
-) -> bool:
-    """Write a folder for each value of ``keys``, and tell whether it has one more for each run.
-
-    Rows that still have their ``RUN`` from the scan and are wanted in line order stay where they
-    are. Any other order needs a shuffle by range.
-    """
-    in_runs = not single_file and RUN in rows.columns and list(map(str, order)) == ["line_no"]
-    if in_runs:
-        keys = [*keys, RUN]
-    elif single_file:
-        rows = rows.repartition(*keys or [1])
+) -> None:
+    """Write a folder of ordered parts for each value of ``keys``."""
+    if single_file:
+        rows = rows.repartition(*keys) if keys else rows.repartition(1)
     if order:
-        is_local = in_runs or single_file
+        is_local = single_file or RUN in keys
         rows = rows.sortWithinPartitions(*keys, *order) if is_local else rows.orderBy(*keys, *order)
     text.save(rows.select(*keys, *text.columns).write.partitionBy(*keys), path)
-    return in_runs
 
 
-def _gather_runs(files: FileSystem, folder: str, text: TextFormat) -> None:
-    """Turn the run folders that :func:`_save` has just written into numbered parts."""
-    runs = files.names_in(folder)
+def _gather_runs(files: FileSystem, source: str, target: str, text: TextFormat) -> None:
+    """Make the one file of each run below ``source`` a numbered part of ``target``."""
+    runs = files.names_in(source)
     for number, run in enumerate(runs):
-        files.rename(only_part(files, f"{folder}/{run}"), f"{folder}/part-{number:07}")
-        files.remove(f"{folder}/{run}")
+        files.rename(only_part(files, f"{source}/{run}"), f"{target}/part-{number:07}")
     if not runs:
-        files.write_text(f"{folder}/part-00000", text.empty_content)
+        files.write_text(f"{target}/part-00000", text.empty_content)

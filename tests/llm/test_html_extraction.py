@@ -77,10 +77,12 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<nav>menu</nav><article></article><div>elsewhere</div>", ""),
         ("<article>a<div hidden>b</div><div class='ad-slot'>c</div><ul><li>d<li>e</ul>", "a d e"),
         ("<div class='has-sidebar'><p>story</p><div id=sidebar>links</div></div>", "story"),
+        ("<h1>a</h1><section><h2>b</h2><p>long</section><section><h2>c</h2><p>d", "a b long c d"),
+        ("<article><h1>a</h1><p>the story<article><p>reply</article></article>", "a the story"),
         ("<div>" * 3_000 + "deep", "deep"),
         ("<p>" + "long " * 200_000, "long " * 199_999 + "long"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_a_page_without_a_wrapper(page, text):
     assert alone(page) == text

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import tuples
 from tests.llm.corpus import frame, with_clashing_columns
@@ -63,6 +64,21 @@ def test_repeated_rows_and_chunks_that_lost_their_order(spark, tmp_path):
         assert tuples(found, "data") == [(b"abcde",)] * copies
 
 
+def test_a_writer_that_dies_halfway_leaves_each_record_once(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    pages = frame(spark, [(key, "u", f"page {key}") for key in range(90)], PAGES)
+    chunks = warc.chunk_pages(pages, CAPTURED)
+    warc.write_archives(chunks.mapInArrow(die_once, chunks.schema), str(tmp_path / "archive"))
+    found = tuples(warc.read_archives(spark, str(tmp_path)), "page_id")
+    assert sorted(found) == list(zip(range(90))) and len(list(tmp_path.iterdir())) == 1
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     warc.write_archives(warc.chunk_pages(frame(spark, [], PAGES), CAPTURED), str(tmp_path / "a"))
     assert warc.read_archives(spark, str(tmp_path / "a")).isEmpty()

@@ -79,11 +79,11 @@ class _Layout:
     def _blocks(self, part: Part, is_declared: bool) -> Iterator[int]:
         # Where the markup says that this is the article, a plain paragraph is never template.
         is_trusted = is_declared and " " not in part.label and part.tag != "div"
-        paragraphs = [place for place, inner in enumerate(part.parts) if inner.tag == "p"]
-        for place, inner in enumerate(part.parts):
+        comments = _reader_comments(part)
+        for inner in part.parts:
             if inner.label == TEXT:
                 yield from inner.blocks if is_trusted or not self._is_template(inner) else ()
-            elif not inner.is_present or paragraphs and place > paragraphs[-1] and _is_feed(inner):
+            elif not inner.is_present or inner in comments:
                 continue
             elif not self._is_furniture(inner) and not _is_menu(inner):
                 yield from self._blocks(inner, is_declared)
@@ -106,9 +106,13 @@ class _Layout:
 
 
 def _is_box(part: Part) -> bool:
-    """Whether a part holds blocks. A repeated box of bare text serves as a paragraph."""
-    is_paragraph = part.is_repeated and all(inner.label == TEXT for inner in part.parts)
-    return part.tag in _BOXES and not is_paragraph and not _is_headline(part)
+    """Whether a part holds blocks, and is not just a paragraph, a chapter or a headline."""
+    if part.tag not in _BOXES:
+        return False
+    tags = {inner.tag for inner in part.parts}
+    is_paragraph = part.is_repeated and tags <= {TEXT}
+    is_chapter = part.tag == "section" and "p" in tags and not tags.isdisjoint({"h2", "h3"})
+    return not (is_paragraph or is_chapter and "h1" not in tags or _is_headline(part))
 
 
 def _is_headline(part: Part) -> bool:
@@ -116,10 +120,17 @@ def _is_headline(part: Part) -> bool:
     return part.tag == "h1" or is_wrapping and _is_headline(part.parts[0])
 
 
-def _is_feed(part: Part) -> bool:
-    """Whether a box lists records of several fields, as the comments after an article are."""
-    records = (inner for inner in part.parts if inner.is_repeated and len(inner.parts) > 1)
-    return _is_box(part) and any(record.tag in ("div", "article") for record in records)
+def _reader_comments(body: Part) -> list[Part]:
+    """Articles within an article, and lists of records that some pages have after their prose."""
+    found = [part for part in body.parts if body.tag == part.tag == "article"]
+    feeds = []
+    for part in reversed(body.parts):
+        if part.tag == "p":
+            return found + feeds if part.is_repeated else found
+        records = (own for own in part.parts if own.is_repeated and len(own.parts) > 1)
+        if any(_is_box(own) and (own.is_optional or part.is_optional) for own in records):
+            feeds.append(part)
+    return found
 
 
 def _is_menu(part: Part) -> bool:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.frames import text_or_empty, without_keys
 from threadmill.llm.latent_space import PASSAGE_WORDS, Stretches, fit_latent_space
 from threadmill.llm.text_arrays import slices
+from threadmill.llm.workers import map_batches
 from threadmill.scratch import materialize, materialize_measured
 
 # The benchmark is searched for in blocks of about this much text, each broadcast in turn.
@@ -124,7 +125,7 @@ def _search(
                     yield pa.record_batch([*ids, *evidence], names)
 
     key_type, item_type = (rows.dtypes[0][1] for rows in (texts, items))
-    return texts.mapInArrow(search, f"key {key_type}, item_id {item_type}, {_EVIDENCE}")
+    return map_batches(texts, search, f"key {key_type}, item_id {item_type}, {_EVIDENCE}")
 
 
 class _ItemIndex:

@@ -28,6 +28,7 @@ from threadmill.llm.frames import balanced_join, text_or_empty, unused_name
 from threadmill.llm.shingles import SKETCH_BITS, fold, parity_bitmap, shingle_sets, signatures
 from threadmill.llm.text_arrays import slices
 from threadmill.llm.totals import sum_over
+from threadmill.llm.workers import map_batches
 from threadmill.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join
 from threadmill.scratch import materialize, materialize_counted, materialize_measured, release
 
@@ -137,7 +138,7 @@ class JaccardJoin:
                     fields = zip(*map(describe_set, shingle_sets(batch["text"][part], width)))
                     yield pa.record_batch([batch["id"][part], *map(pa.array, fields)], names)
 
-        return self._texts.mapInArrow(describe, _SET_SCHEMA)
+        return map_batches(self._texts, describe, _SET_SCHEMA)
 
     def _linkable(self) -> DataFrame:
         return self._sets.where(F.col("id").isNotNull() & (F.col("size") > 0))

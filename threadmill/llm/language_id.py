@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.frames import text_or_empty, unused_name, with_fields
 from threadmill.llm.text_arrays import SPACE
 from threadmill.llm.totals import sum_over
+from threadmill.llm.workers import limit_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -105,6 +106,7 @@ def keep_identified(
 def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    limit_batches(docs.sparkSession)
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
 

@@ -20,6 +20,7 @@ from threadmill.llm.byte_bpe import Encoder, merge_ranks
 from threadmill.llm.frames import number_within, text_or_empty, unused_name
 from threadmill.llm.packing_plan import Layout, plan_windows
 from threadmill.llm.text_arrays import slices
+from threadmill.llm.workers import map_batches
 from threadmill.scratch import materialize
 
 _ENCODED_BYTES = 2**22
@@ -59,7 +60,7 @@ def tokenize_pieces(
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts.mapInArrow(cut, schema).withColumnRenamed("key", key)
+    return map_batches(texts, cut, schema).withColumnRenamed("key", key)
 
 
 def pack_pieces(

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.llm.workers import map_batches
 from threadmill.session import shuffle_partitions
 
 _SCHEMA = "start bigint, cells binary"
@@ -45,7 +46,7 @@ def sum_over(
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     width = max(cores, shuffle_partitions(spark) // _PARTITIONS_PER_TASK)
-    blocks = rows.coalesce(width).mapInArrow(add_rows, _SCHEMA)
+    blocks = map_batches(rows.coalesce(width), add_rows, _SCHEMA)
     while True:
         width = math.ceil(width / _FAN_IN)
         branches = blocks.withColumn("branch", F.pmod(F.xxhash64("cells"), F.lit(width)))

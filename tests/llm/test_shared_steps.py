@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ def test_words_hash_alike_exactly_if_they_are_alike(texts):
 
 @given(TEXTS)
 def test_the_cached_words_of_a_text_add_up_to_it(texts):
-    runs = text_arrays.WordCache(str, pa.string()).apply(pa.array(texts, pa.string()))
+    runs = text_arrays.WordCache(lambda words: words).apply(pa.array(texts, pa.string()))
     rebuilt = [
         "".join(words[start:end].to_pylist())
         for words, offsets in runs
@@ -34,6 +37,19 @@ def test_the_cached_words_of_a_text_add_up_to_it(texts):
     assert rebuilt == texts
 
 
+@pytest.mark.parametrize("limit", [300, 10**6])
+def test_a_word_is_computed_again_only_after_the_cache_was_full(monkeypatch, limit):
+    monkeypatch.setattr(text_arrays, "_CACHE_BYTES", limit)
+    monkeypatch.setattr(text_arrays, "_CACHE_PAGE_BYTES", 100)
+    computed = Counter()
+    cache = text_arrays.WordCache(lambda words: computed.update(words.to_pylist()) or words)
+    for numbers in np.random.default_rng(0).integers(0, 200, (100, 5)):
+        text = "".join(f" {word}" for word in ["the", *numbers])
+        ((words, _),) = cache.apply(pa.array([text]))
+        assert "".join(words.to_pylist()) == text
+    assert computed[" the"] == 1 and (max(computed.values()) > 1) == (limit == 300)
+
+
 def test_arrays_are_summed_through_several_levels(spark, monkeypatch):
     monkeypatch.setattr(totals, "_FAN_IN", 2)
 

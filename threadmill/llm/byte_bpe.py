@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -19,7 +20,10 @@ from threadmill.llm.text_arrays import WordCache, utf8
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Short words in Latin, Greek or Cyrillic script, whose character classes no regex engine disputes.
-_PLAIN_WORD = re.compile(r"[\t\n\r\x20-\x7e\xa1-ӿ]{1,200}")
+_PLAIN, _LONGEST_PLAIN_WORD = r"[\t\n\r\x20-\x7e\xa1-ӿ]", 200
+_PLAIN_WORD = re.compile(rf"{_PLAIN}{{1,{_LONGEST_PLAIN_WORD}}}")
+# Plain words from a space to a visible character, which keep their tokens when strung together.
+_JOINABLE_WORD = rf"^ {_PLAIN}*[\x21-\x7e\xc0-ӿ]$"
 
 
 def merge_ranks(definition: str) -> dict[bytes, int]:
@@ -50,7 +54,7 @@ class Encoder:
     """Gives the ids that ``tokenizers`` gives, with the names of special tokens as plain text.
 
     Each distinct word is encoded once. Plain words take the faster merge loop of ``tiktoken``
-    over the same ranks, and all others go to ``tokenizers`` itself.
+    over the same ranks, many to a call, and all others go to ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str, ranks: dict[bytes, int]) -> None:
@@ -58,7 +62,9 @@ class Encoder:
         self._plain = tiktoken.Encoding(
             "plain", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
-        self._cache = WordCache(self._encode_word, pa.large_binary())
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._token_bytes[list(ranks.values())] = [*map(len, ranks)]
+        self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -67,6 +73,19 @@ class Encoder:
             for start, end in pairwise(offsets[first_words].tolist()):
                 yield data[start:end].view(np.uint32)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_PLAIN_WORD)
+        is_joinable = np.array(pc.and_(is_short, pc.match_substring_regex(words, _JOINABLE_WORD)))
+        joined, offsets = utf8(words.filter(is_joinable))
+        ids = np.array(self._plain.encode_ordinary(joined.tobytes().decode()), np.uint32)
+        first_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
+        buffers = [None, pa.py_buffer(first_ids * ids.itemsize), pa.py_buffer(ids)]
+        together = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        singly = map(self._encode_word, words.filter(~is_joinable).to_pylist())
+        encoded = pa.concat_arrays([together, pa.array(singly, pa.large_binary())])
+        ranks = np.where(is_joinable, is_joinable.cumsum(), len(together) + (~is_joinable).cumsum())
+        return encoded.take(ranks - 1)
+
     def _encode_word(self, word: str) -> bytes:
         if _PLAIN_WORD.fullmatch(word):
             return array("I", self._plain.encode_ordinary(word)).tobytes()

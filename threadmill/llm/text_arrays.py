@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 SPACE = 0x20
 _SLICE_BYTES = 2**19
-_CACHE_SLICE_BYTES = 2**22
-_CACHE_BYTES = 2**27
-_CACHE_BYTES_PER_WORD = 150
+_CACHE_SLICE_BYTES = 2**21
+_CACHE_BYTES = 3 * 2**23
+_CACHE_PAGE_BYTES = 2**21
 _LONG_WORD_BYTES = 48
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -64,23 +64,18 @@ def hash_words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes, starts
 
 
-class WordCache(dict):
+class WordCache:
     """Applies a costly function to the words of texts, once per distinct word, in bounded memory.
 
     A word here keeps its leading white space, so the words of a text add up to that text. Texts
     are cut only before a space that follows a visible character, which no subword token spans.
+    Words and results are kept in pages of Arrow arrays, not as an object each. A full cache drops
+    its newest page, since the words that come first are the frequent ones.
     """
 
-    def __init__(self, compute: Callable[[str], Any], result_type: pa.DataType) -> None:
-        self._compute, self._result_type, self._bytes = compute, result_type, 0
-
-    def __missing__(self, word: bytes) -> Any:
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        self._bytes += _CACHE_BYTES_PER_WORD + 4 * len(word)
-        result = self[word] = self._compute(word.decode())
-        return result
+    def __init__(self, compute: Callable[[pa.LargeStringArray], pa.Array]) -> None:
+        self._compute = compute
+        self._pages: list[pa.RecordBatch] = []
 
     def apply(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """For each run of texts: every word's result, and the offsets of the texts among them."""
@@ -96,6 +91,31 @@ class WordCache(dict):
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
             words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
             words = words.dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False)
-            results = pa.array([self[word] for word in distinct], self._result_type)
+            results = self._results(words.dictionary)
             yield results.take(words.indices), np.searchsorted(cuts, offsets)
+        pa.default_memory_pool().release_unused()
+
+    def _results(self, distinct: pa.Array) -> pa.Array:
+        known = pa.chunked_array([page["word"] for page in self._pages], distinct.type)
+        found, start = pc.index_in(known, distinct).fill_null(-1).to_numpy(), 0
+        is_new, places, results = np.ones(len(distinct), bool), [], []
+        for page in self._pages:
+            own = found[start : (start := start + len(page))]
+            places.append(own[hits := np.flatnonzero(own >= 0)])
+            results.append(page["result"].take(hits))
+            is_new[places[-1]] = False
+        places.append(np.flatnonzero(is_new))
+        results.append(self._add(distinct.take(places[-1])))
+        order = np.empty(len(distinct), np.intp)
+        order[np.concatenate(places)] = np.arange(len(distinct))
+        return pa.concat_arrays(results).take(order)
+
+    def _add(self, words: pa.Array) -> pa.Array:
+        results = self._compute(words.cast(pa.large_string()))
+        page = pa.record_batch({"word": words, "result": results})
+        while sum(kept.nbytes for kept in self._pages) > _CACHE_BYTES:
+            self._pages.pop()
+        if self._pages and self._pages[-1].nbytes < _CACHE_PAGE_BYTES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
+        return results

@@ -84,15 +84,16 @@ def count_tokens(
         normalize = SentencePieceProcessor(model_proto=model).normalize if model else str
         best, encode = _PieceCounter(scores, byte_fallback).count, audit and _own_encoder(model)
 
-        def count_word(word: str) -> tuple[int, ...]:
-            return (best(word), len(encode(word))) if audit else (best(word),)
+        def count_each(texts: list[str]) -> pa.Array:
+            counts = [map(best, texts), *([map(len, encode(texts))] if audit else [])]
+            return pa.StructArray.from_arrays([np.fromiter(n, np.int64) for n in counts], names)
 
-        cache = WordCache(count_word, counts_type)
+        cache = WordCache(lambda words: count_each(words.to_numpy(zero_copy_only=False).tolist()))
         for batch in batches:
             for part in slices(batch, _NORMALIZED_BYTES):
                 texts = [normalize(t).replace(_SPACE_MARK, " ") for t in batch[part].to_pylist()]
                 if pieces_span_words:
-                    yield pa.array(map(count_word, texts), counts_type)
+                    yield count_each(texts)
                     continue
                 for words, offsets in cache.apply(pa.array(texts, pa.large_string())):
                     sums = (np.diff(np.append(0, np.cumsum(n))[offsets]) for n in words.flatten())
@@ -101,9 +102,9 @@ def count_tokens(
     return with_fields(docs, count(text_or_empty(text)))
 
 
-def _own_encoder(model: bytes) -> Callable[[str], list[int]]:
-    """The model's encoder, for text that it has normalised already."""
-    return SentencePieceProcessor(model_proto=model + _KEEP_SPACES).encode
+def _own_encoder(model: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """The model's encoder, for texts that it has normalised already."""
+    return SentencePieceProcessor(model_proto=model + _KEEP_SPACES, num_threads=1).encode
 
 
 class _PieceCounter:

@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_extras_unchanged, frame, prose, w
 from threadmill.llm import frames, jaccard_join
 from threadmill.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from threadmill.llm.shingles import signatures
+from threadmill.scratch import materialize
 
 
 def shingles_of(text, width):
@@ -87,6 +88,17 @@ def test_links_copies_and_components_are_exact(spark, like_a_cluster, monkeypatc
     assert_same_rows(join.copies().collect(), copies)
 
 
+@pytest.mark.parametrize("hubs", [{}, {0: 4}])
+def test_both_ends_of_pairs_get_their_texts_from_one_scan(spark, like_a_cluster, hubs):
+    texts = materialize(spark.range(40).selectExpr("id % 20 AS id", "string(id % 20) AS text"))
+    pairs = materialize(spark.range(1, 10).selectExpr("0L AS source", "id AS target"))
+    joined = jaccard_join._with_ends(pairs, 9, hubs, texts)
+    found = sorted((row.first.text, row.second.text) for row in joined.collect())
+    assert found == [("0", str(target)) for target in range(1, 10)]
+    plan = joined._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     base = " ".join(prose(random.Random(0), 100))
     rows = [(5, base), (2, f"{base} more"), (9, base), (3, "twice"), (3, "twice"), (None, base)]

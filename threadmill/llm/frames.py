@@ -33,6 +33,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return nested.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def broadcast_within(rows: DataFrame, most_bytes: int) -> DataFrame:
+    """Broadcast ``rows`` if ``most_bytes``, a known bound on their size, allows it."""
+    return F.broadcast(rows) if most_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner"
 ) -> DataFrame:

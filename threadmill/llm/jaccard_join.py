@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 
 from threadmill.graph.components import connected_components, name_groups
 from threadmill.graph.network import both_directions
-from threadmill.llm.frames import balanced_join, text_or_empty, unused_name
+from threadmill.llm.frames import balanced_join, broadcast_within, text_or_empty, unused_name
 from threadmill.llm.shingles import SKETCH_BITS, fold, parity_bitmap, shingle_sets, signatures
 from threadmill.llm.text_arrays import slices
 from threadmill.llm.totals import sum_over
 from threadmill.llm.workers import map_batches
-from threadmill.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join
+from threadmill.operators.skew import HOT_KEY_ROWS, HotKeys, hot_keys, lookup_join
 from threadmill.scratch import materialize, materialize_counted, materialize_measured, release
 
 _COUNTERS = 2**22
 _TILE_ROWS = 1024
 _COPY_SALTS = 512
 _DESCRIBED_BYTES = 2**22
+_PAIR_BYTES = 16
 _SKETCH_WORDS = SKETCH_BITS // 64
 _SET_SCHEMA = (
     "id bigint, size bigint, fingerprint binary, bitmap binary, sketch array<bigint>, "
@@ -77,8 +78,11 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between representatives: ``source``, ``target``, ``common`` and ``union``."""
-        postings = self._shared_postings().withColumn("label", F.col("id"))
-        return self._verify(self._pairs_across_labels(postings))
+        postings, hot = self._shared_postings()
+        labelled = self._sketches().withColumn("label", F.col("id"))
+        links = self._verify(*self._pairs_across_labels(postings, hot, labelled))
+        release(postings)
+        return links
 
     def components(self) -> DataFrame:
         """Each row's key, ``n_shingles`` and ``component_id``, the smallest key that links reach.
@@ -87,12 +91,13 @@ class JaccardJoin:
         connects a large group of near copies in linear work, and leaves only the pairs from
         different components to be examined.
         """
-        postings = self._shared_postings()
-        early = materialize(_components(self._verify(self._pairs_with_hubs(postings))))
-        labelled = postings.join(early.withColumnRenamed("node", "id"), "id", "left")
+        postings, hot = self._shared_postings()
+        early = materialize(_components(self._verify(*self._pairs_with_hubs(postings, hot))))
+        labelled = self._sketches().join(early.withColumnRenamed("node", "id"), "id", "left")
         labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-        late = self._verify(self._pairs_across_labels(labelled)).select("source", "target")
-        edges = late.union(early).union(self._copies.select("id", "representative"))
+        late = self._verify(*self._pairs_across_labels(postings, hot, labelled))
+        copies = self._copies.select("id", "representative")
+        edges = late.select("source", "target").union(early).union(copies)
         named = name_groups(_components(edges), "smallest").withColumnRenamed("node", "id")
         release(postings)
         rows = self._sets.select("id", "size")
@@ -151,44 +156,52 @@ class JaccardJoin:
         members = rows.join(classes, ["fingerprint", "salt"]).drop("salt")
         return members.where(F.col("id") != F.col("representative"))
 
-    def _shared_postings(self) -> DataFrame:
-        """``signature``, ``id``, ``size`` and ``reach`` wherever representatives share one."""
+    def _sketches(self) -> DataFrame:
+        return self._linkable().select("id", "size", "sketch").distinct()
+
+    def _shared_postings(self) -> tuple[DataFrame, HotKeys]:
+        """The postings of the buckets that could hold a link, and the heaviest signatures.
+
+        A posting has a representative's ``id`` and ``size``, a ``signature`` and its ``reach``.
+        """
         originals = self._linkable().join(self._copies, ["id", "fingerprint"], "left_anti")
         representatives = materialize(originals.select("id", "size", "signature", "reach"))
         entries = F.inline(F.arrays_zip("signature", "reach"))
         postings = representatives.select("id", "size", entries)
+        counts = postings.groupBy("signature").agg(
+            F.count("*").alias("count"),
+            # Without a set that could be the smaller end of a link, a bucket holds no link.
+            F.bool_or(self._suffices(F.col("reach"), 2 * F.col("size"))).alias("is_indexed"),
+        )
         buckets, largest = materialize_measured(
-            postings.groupBy("signature").count().where(F.col("count") > 1), F.max("count")
+            counts.where("count > 1 AND is_indexed").drop("is_indexed"), F.max("count")
         )
         hot = hot_keys(postings, "signature") if (largest or 0) >= HOT_KEY_ROWS else {}
-        shared = materialize(
-            lookup_join(postings, buckets.drop("count"), "signature", hot=hot, spread_by="id")
-        )
+        shared = materialize(_with_bucket(postings, buckets.drop("count"), hot))
         release(representatives, buckets)
-        return shared
+        return shared, hot
 
-    def _pairs_with_hubs(self, postings: DataFrame) -> DataFrame:
+    def _pairs_with_hubs(self, postings: DataFrame, hot: HotKeys) -> tuple[DataFrame, int]:
         """Pair each posting with its bucket's hub: the set with the fewest rarer shingles."""
         centrality = F.struct(F.col("reach") / F.col("size"), "id", "size", "reach")
         hubs = postings.groupBy("signature").agg(F.max(centrality).alias("other"))
-        return self._possible_pairs(_with_bucket(postings, hubs))
+        return self._possible_pairs(_with_bucket(postings, hubs, hot))
 
-    def _pairs_across_labels(self, labelled: DataFrame) -> DataFrame:
-        """Every possible pair within a bucket whose two sets have different labels.
+    def _pairs_across_labels(
+        self, shared: DataFrame, hot: HotKeys, labelled: DataFrame
+    ) -> tuple[DataFrame, int]:
+        """Every possible pair within a bucket whose ``labelled`` sketches differ in their label.
 
         Such a pair has an end outside the hub's label. Only those ends probe the bucket, which is
         cut into tiles of bounded size.
         """
-        sketches = self._linkable().select("id", "size", "sketch").distinct()
-        postings = materialize(labelled.join(sketches, ["id", "size"]))
+        postings = materialize(shared.join(labelled, ["id", "size"]))
         buckets = postings.groupBy("signature").agg(
             F.max(F.struct(F.col("reach") / F.col("size"), "label"))["label"].alias("hub_label"),
             F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"),
             (F.min("label") < F.max("label")).alias("is_mixed"),
-            # Without a set that could be the smaller end of a link, a bucket holds no link.
-            F.bool_or(self._suffices(F.col("reach"), 2 * F.col("size"))).alias("is_indexed"),
         )
-        members = materialize(_with_bucket(postings, buckets.where("is_mixed AND is_indexed")))
+        members = materialize(_with_bucket(postings, buckets.where("is_mixed"), hot))
         tiles = members.select(
             "signature",
             F.pmod(F.xxhash64("id"), "tiles").alias("tile"),
@@ -210,14 +223,14 @@ class JaccardJoin:
         release(postings, members)
         return pairs
 
-    def _possible_pairs(self, meetings: DataFrame) -> DataFrame:
+    def _possible_pairs(self, meetings: DataFrame) -> tuple[DataFrame, int]:
         reach, sizes = F.least("reach", "other.reach"), F.col("size") + F.col("other.size")
         pairs = meetings.where(self._suffices(reach, sizes)).select(
             F.least("id", "other.id").alias("source"), F.greatest("id", "other.id").alias("target")
         )
-        return materialize(pairs.where(F.col("source") != F.col("target")).distinct())
+        return materialize_counted(pairs.where(F.col("source") != F.col("target")).distinct())
 
-    def _verify(self, pairs: DataFrame) -> DataFrame:
+    def _verify(self, pairs: DataFrame, count: int) -> DataFrame:
         """The saved ``pairs`` that are links: bitmaps refute most others, and the texts decide."""
         width = self._width
 
@@ -237,13 +250,14 @@ class JaccardJoin:
 
         sizes = F.col("first.size") + F.col("second.size")
         most_common = (sizes - differing_bits("first.bitmap", "second.bitmap")) / 2
-        likely = materialize(
-            _with_ends(pairs, self._linkable().select("id", "size", "bitmap"))
+        hubs = hot_keys(_ends(pairs), "id", count)
+        likely, likely_count = materialize_counted(
+            _with_ends(pairs, count, hubs, self._linkable().select("id", "size", "bitmap"))
             .where(self._suffices(most_common, sizes))
             .select("source", "target")
         )
         release(pairs)
-        counted = _with_ends(likely, self._texts).mapInArrow(
+        counted = _with_ends(likely, likely_count, hubs, self._texts).mapInArrow(
             overlaps, "source bigint, target bigint, common bigint, union bigint"
         )
         return counted.where(self._suffices(F.col("common"), F.col("common") + F.col("union")))
@@ -293,16 +307,21 @@ def _bitmap_distance(first: bytes, second: bytes) -> int:
     return int(np.bitwise_count(fold(a, words) ^ fold(b, words)).sum())
 
 
-def _with_bucket(postings: DataFrame, buckets: DataFrame) -> DataFrame:
-    hot = hot_keys(postings, "signature")
+def _with_bucket(postings: DataFrame, buckets: DataFrame, hot: HotKeys) -> DataFrame:
     return lookup_join(postings, buckets, "signature", hot=hot, spread_by="id")
 
 
-def _with_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the ``values`` of both ends of saved pairs as the structs ``first`` and ``second``."""
-    ids = pairs.select(F.explode(F.array("source", "target")).alias("id"))
-    hubs = hot_keys(ids, "id")
-    involved = materialize(balanced_join(values, ids.distinct(), "id", spread_by="id").distinct())
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("source", "target")).alias("id"))
+
+
+def _with_ends(pairs: DataFrame, count: int, hubs: HotKeys, values: DataFrame) -> DataFrame:
+    """Add the ``values`` of both ends of ``count`` saved pairs as ``first`` and ``second``.
+
+    Both joins read one shuffle of the values that are involved, so ``values`` is scanned once.
+    """
+    ids = broadcast_within(_ends(pairs).distinct(), count * _PAIR_BYTES)
+    involved = values.join(ids, "id", "left_semi").distinct()
     for end, other, name in (("source", "target", "first"), ("target", "source", "second")):
         lookup = involved.select(F.col("id").alias(end), F.struct("*").alias(name))
         pairs = lookup_join(pairs, lookup, end, hot=hubs, spread_by=other)

@@ -76,6 +76,56 @@ def test_copies_and_rewordings_are_found_and_lookalikes_are_not(spark, monkeypat
     assert sorted(tuples(leaks, "doc_id", "item_id")) == expected
 
 
+@pytest.mark.parametrize("answer", [None, "forty two"])
+def test_rewordings_at_the_limits_are_found_whatever_their_cosine(spark, answer):
+    # Made-up items whose rare words are all replaced, so that only everyday words are left.
+    rng, items, rows, expected = random.Random(1), [], [], set()
+    for item in range(4):
+        everyday = [f"{word}{item}" for word in prose(rng, 30)]
+        rare = set(rng.sample(range(25), 12))
+        words = [f"rare{word}" if n in rare else word for n, word in enumerate(everyday)]
+        items.append((item, " ".join(words), answer))
+        rows += [(None, " ".join(everyday[::-1]))] * 50
+        places = [place for place in range(30) if place not in rare]
+        ending = [answer] if answer else []
+        cases = [(places, [], True), (places[6:], ending, True), (places[7:], ending, False)]
+        for kept, tail, is_leak in [*cases, (places[:-1], [], False)]:
+            for offset in range(8):
+                copy = [word if n in kept else prose(rng, 1)[0] for n, word in enumerate(words)]
+                text = " ".join([*prose(rng, 9 * offset), *copy, *tail, *prose(rng, 9 * offset)])
+                expected |= {(len(rows), item, len(kept))} if is_leak else set()
+                rows.append((len(rows), text))
+    benchmark = frame(spark, items, ITEMS)
+    leaks = decontamination.find_leaks(frame(spark, rows), benchmark, answer="answer")
+    assert set(tuples(leaks, "doc_id", "item_id", "common_words")) == expected
+    assert -1 <= min(row.cosine for row in leaks.collect()) < 0.5
+
+
+def test_leaks_equal_those_of_trying_every_window(spark):
+    # Made-up texts of so few different words that many windows are close to a limit by chance.
+    rng = random.Random(2)
+    vocabulary = [f"w{number:02}" for number in range(24)]
+    items = [rng.choices(vocabulary, k=size) for size in (6, 9, 12, 14, 16, 20, 70)]
+    answers = [rng.choices(vocabulary, k=size) for size in (0, 7, 0, 2, 1, 1, 0)]
+    docs = [rng.choices(vocabulary, k=rng.randrange(200)) for _ in range(60)]
+    docs += [[*prose(rng, size), *items[-1][size : size + 13]] for size in range(16)]
+
+    expected = {}
+    for item, (wanted, answer) in enumerate(zip(items, answers)):
+        width = len(wanted) + len(answer) + 2 * (16 + len(wanted) // 4)
+        quotations = [" ".join(wanted[n : n + 13]) for n in range(len(wanted) - 12)]
+        for doc, words in enumerate(docs):
+            for window in (words[start : start + width] for start in range(len(words))):
+                common, text = decontamination.common_subsequence(wanted, window), " ".join(window)
+                needed = 0.4 if " ".join(answer or wanted[-5:]) in text else 0.6
+                if common / len(wanted) >= needed or any(run in text for run in quotations):
+                    expected[doc, item] = max(expected.get((doc, item), 0), common)
+    benchmark = zip(range(len(items)), map(" ".join, items), map(" ".join, answers))
+    rows = frame(spark, enumerate(map(" ".join, docs)))
+    leaks = decontamination.find_leaks(rows, frame(spark, benchmark, ITEMS), answer="answer")
+    assert {(row.doc_id, row.item_id): row.common_words for row in leaks.collect()} == expected
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     item = " ".join(prose(random.Random(0), 30))
     rows = [(1, item), (1, "shares a key"), (None, item), (None, "no key"), (2, None)]

@@ -1,13 +1,16 @@
 """Finding benchmark items in training documents, whether copied or reworded.
 
-Every passage of every document is compared by cosine, in a latent semantic space, with the
-passages of the benchmark. A close passage only nominates its surroundings: the longest common
-subsequence with the item, and the presence of its answer, then decide. No text is shuffled.
+Every document is searched for clues that no leak can lack: an item's rare words, its answer or a
+quotation. The passages of those that have one are compared by cosine, in a latent semantic space,
+with the passages of the benchmark. A close passage nominates its surroundings, and so does a clue,
+since a rewording of the telling words can have any cosine. The longest common subsequence with the
+item, and the presence of its answer, then decide. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -19,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.llm.clues import Clue, ClueIndex, run_hashes
 from threadmill.llm.frames import text_or_empty, without_keys
-from threadmill.llm.latent_space import PASSAGE_WORDS, Stretches, fit_latent_space
+from threadmill.llm.latent_space import PASSAGE_WORDS, Stretches, fit_latent_space, rarities
 from threadmill.llm.text_arrays import slices
 from threadmill.llm.workers import map_batches
 from threadmill.scratch import materialize, materialize_measured
@@ -38,8 +42,10 @@ _EVIDENCE = (
 class LeakRules:
     """When a document holds an item.
 
-    A passage needs ``min_cosine`` to be looked at. Around it, ``min_overlap`` of the item's words
-    must occur in order, or ``min_overlap_with_answer`` if its answer stands there word for word.
+    Within some window, ``min_overlap`` of the item's words must occur in order, or
+    ``min_overlap_with_answer`` if its answer stands there word for word. A window is as long as
+    the item and its answer, plus a passage and a quarter of the item on either side. Windows around
+    passages of ``min_cosine`` are looked at first, but a leak is found whatever its cosine.
     A quotation of ``min_run`` consecutive words is enough however long the item is.
     Items of fewer than ``min_item_words`` cannot be told from chance and match nothing.
     """
@@ -143,13 +149,37 @@ class _ItemIndex:
         self._attainable = np.sqrt(np.minimum(lengths / PASSAGE_WORDS, 1))
         scales = (lengths >= rules.min_item_words) / self._attainable
         self._vectors = np.ascontiguousarray(vectors.T * scales, np.float32)
+        clues = defaultdict(list)
+        for item in range(len(items)):
+            for size, clue in self._clues_to(item):
+                clues[size].append(clue)
+        self._clues = [ClueIndex(*of_size) for of_size in clues.items()]
 
     def leaks_in(self, docs: Stretches) -> list[tuple]:
-        best = {}
-        for (doc, item, start), cosine in self._candidates(docs).items():
-            if evidence := self._check(docs.words_of(doc), item, start):
-                best[doc, item] = max(best.get((doc, item), ()), (*evidence, cosine))
-        return [(*pair, cosine, *evidence) for pair, (*evidence, cosine) in best.items()]
+        regions = defaultdict(list)
+        for clues in self._clues:
+            for doc, item, low, high in clues.regions(docs):
+                # No window has more evidence than the whole region around it.
+                if bound := self._check(docs.words_of(doc)[low:high], item):
+                    regions[doc].append((item, low, high, bound))
+        return [
+            (doc, item, cosine, *evidence)
+            for doc, own in regions.items()
+            for item, (*evidence, cosine) in self._best_evidence(docs, doc, own).items()
+        ]
+
+    def _best_evidence(self, docs: Stretches, doc: int, regions: list[tuple]) -> dict:
+        words, best = docs.words_of(doc), {}
+        for (_, item, start), cosine in self._candidates(docs.excerpt(doc, 0, len(words))).items():
+            slack, width = self._window(item)
+            if evidence := self._check(words[max(start - slack, 0) : start - slack + width], item):
+                best[item] = max(best.get(item, ()), (*evidence, cosine))
+        for item, low, high, bound in regions:
+            if better := self._best_window(words[low:high], item, best.get(item, ())[:-1], bound):
+                evidence, start, end = better
+                window = docs.excerpt(doc, low + start, low + end)
+                best[item] = (*evidence, self._cosine(window, item))
+        return best
 
     def _candidates(self, docs: Stretches) -> dict[tuple[int, int, int], float]:
         """The best cosine for each document, item and word at which that item would start."""
@@ -167,15 +197,59 @@ class _ItemIndex:
                 candidates[place] = max(candidates.get(place, 0), min(round(cosine, 4), 1.0))
         return candidates
 
-    def _check(self, words: np.ndarray, item: int, start: int) -> tuple | None:
-        rules = self._rules
-        wanted, answer = self._items.words_of(item), self._answers.words_of(item)
-        slack = PASSAGE_WORDS + len(wanted) // 4
-        around = words[max(start - slack, 0) : start + len(wanted) + len(answer) + slack]
+    def _window(self, item: int) -> tuple[int, int]:
+        """The words that a window has to spare on either side of an item, and its whole width."""
+        length = len(self._items.words_of(item))
+        slack = PASSAGE_WORDS + length // 4
+        return slack, length + len(self._answers.words_of(item)) + 2 * slack
+
+    def _answer(self, item: int) -> np.ndarray:
+        answer = self._answers.words_of(item)
+        return answer if len(answer) else self._items.words_of(item)[-_CLOSING_WORDS:]
+
+    def _clues_to(self, item: int) -> Iterator[tuple[int, Clue]]:
+        """For each rule, a run length and a clue that every window accepted by that rule has."""
+        rules, wanted, (_, width) = self._rules, self._items.words_of(item), self._window(item)
+        if len(wanted) < max(rules.min_item_words, 1):
+            return
+        # A window may lack only ``spare`` words, so it has ``least`` of any ``spare + least``.
+        needed = int(np.sum(np.arange(len(wanted)) / len(wanted) < rules.min_overlap))
+        spare, least = len(wanted) - needed, needed // 3 + 1
+        rarest = wanted[np.argsort(-rarities(self._space, wanted))[: spare + least]]
+        yield 1, Clue(item, rarest, least, width)
+        opening = self._answer(item)[:_CLOSING_WORDS]
+        yield len(opening), Clue(item, run_hashes(opening, len(opening)), 1, width)
+        if len(wanted) >= rules.min_run:
+            yield rules.min_run, Clue(item, run_hashes(wanted, rules.min_run), 1, width)
+
+    def _best_window(
+        self, region: np.ndarray, item: int, known: tuple, bound: tuple
+    ) -> tuple | None:
+        """The evidence, start and end of the region's best window, if that beats ``known``."""
+        if bound <= known:
+            return None
+        (_, width), best = self._window(item), None
+        # A window loses nothing by moving on to its first word of the item or the answer.
+        telling = np.append(self._items.words_of(item), self._answer(item))
+        for start in np.flatnonzero(np.isin(region, telling)).tolist():
+            window = region[start : start + width]
+            if (evidence := self._check(window, item) or ()) > known:
+                known, best = evidence, (evidence, start, start + len(window))
+            if known == bound or start + width >= len(region):
+                break
+        return best
+
+    def _cosine(self, window: Stretches, item: int) -> float:
+        own = slice(*np.searchsorted(self._owners, [item, item + 1]))
+        passages = self._vectors[:, own] * self._attainable[own]
+        scores = (vectors @ passages for _, vectors in window.passages(self._space))
+        return min(round(max(float(part.max(initial=-1)) for part in scores), 4), 1.0)
+
+    def _check(self, around: np.ndarray, item: int) -> tuple | None:
+        rules, wanted = self._rules, self._items.words_of(item)
         common = common_subsequence(wanted.tolist(), around.tolist())
-        answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
-        has_answer = answer.tobytes() in around.tobytes()
-        needed = rules.min_overlap_with_answer if has_answer else rules.min_overlap
+        has_answer = self._answer(item).tobytes() in around.tobytes()
+        needed = min(rules.min_overlap, rules.min_overlap_with_answer if has_answer else math.inf)
         overlaps = common / len(wanted) >= needed
         if not overlaps and common < rules.min_run:
             return None

@@ -66,6 +66,13 @@ class Stretches:
         """The word hashes of one text."""
         return self.words[self.first_words[text] : self.first_words[text + 1]]
 
+    def excerpt(self, text: int, start: int, end: int) -> Stretches:
+        """The whole rows that hold the words of one text from ``start`` to ``end``, as a text."""
+        first, last = start // STRIDE, -(-end // STRIDE)
+        words = self.words_of(text)[first * STRIDE : last * STRIDE]
+        terms = self.terms[self.first_rows[text] + first : self.first_rows[text] + last]
+        return Stretches(words, np.array([0, len(words)]), terms, np.array([0, len(terms)]))
+
     def locate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text of each row, and the number of its words before that row."""
         texts = np.searchsorted(self.first_rows, rows, side="right") - 1
@@ -117,6 +124,11 @@ def fit_latent_space(
     return _unit(space) * weights[:, None]
 
 
+def rarities(space: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The inverse document frequency of each hashed word."""
+    return np.linalg.norm(space[words >> (64 - _TERM_BITS)], axis=1)
+
+
 def right_singular_vectors(product: np.ndarray, gaussian: np.ndarray) -> np.ndarray:
     """The leading right singular vectors of ``A``, as columns, from ``A'AG`` and ``G``.
 

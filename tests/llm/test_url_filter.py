@@ -77,6 +77,20 @@ def test_mined_rules_are_the_minimal_confident_combinations(spark, like_a_cluste
     assert dict(tuples(judged, "url", "verdict")) == dict(zip(urls, ["block", "allow", "allow"]))
 
 
+@pytest.mark.parametrize("filler", [0, 40])
+def test_rules_are_as_long_as_it_takes_to_tell_bad_urls_apart(spark, filler):
+    # Made-up URLs that are bad with all their words, and harmless if any one is missing.
+    query, rows = "&".join("q" * (size + 1) for size in range(filler)), []
+    for words in ("abcd", "vwxyz"):
+        for held in (words, *combinations(words, len(words) - 1)):
+            rows += [(f"http://x.test/{'/'.join(held)}?{query}", held == words)] * 12
+    mined = url_filter.mine_rules(frame(spark, rows, LABELLED))
+    expected = [(" & ".join(f"path:{word}" for word in words), 1) for words in ("abcd", "vwxyz")]
+    assert sorted(tuples(mined, "name", "strength")) == expected
+    judged = url_filter.judge_urls(frame(spark, rows, LABELLED), mined)
+    assert set(tuples(judged, "is_bad", "verdict")) == {(True, "block"), (False, "allow")}
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     empty = frame(spark, [], LABELLED)
     assert url_filter.judge_urls(empty, url_filter.mine_rules(empty)).isEmpty()

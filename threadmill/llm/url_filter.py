@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 from pyspark.ml.fpm import FPGrowth
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import balanced_join, unused_name
-from threadmill.scratch import materialize, materialize_measured
+from threadmill.scratch import materialize, materialize_counted, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _MOST_DNS_LABELS = 127
-# FP-growth lists every subset of a frequent basket, so wider baskets are combined directly.
+# FP-growth lists every subset of a frequent basket, so wider ones are combined token by token.
 _WIDEST_TREE_BASKET = 12
 
 
@@ -79,11 +79,10 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.7,
-    max_tokens: int = 3,
 ) -> DataFrame:
     """Blocking rules from rows of ``url`` and boolean ``is_bad``; null in either ignores the row.
 
-    A rule is a combination of up to ``max_tokens`` tokens that ``min_support`` of the bad URLs,
+    A rule is a combination of any number of tokens that ``min_support`` of the bad URLs,
     and at least ``min_count``, hold. Its ``strength`` is the share of bad URLs among all that hold
     it, at least ``min_confidence``. A rule that extends another is redundant and is pruned.
     Repeated rows count each time, and no bad rows give no rules.
@@ -107,7 +106,7 @@ def mine_rules(
     is_rule = (F.col("bad") >= least) & (confidence >= min_confidence)
     # A token that is a rule by itself could only be part of redundant longer ones.
     candidates = (
-        _frequent_combinations(baskets.where("bad > 0"), tokens.where(~is_rule), least, max_tokens)
+        _frequent_combinations(baskets, tokens.where(~is_rule), least, is_rule)
         .union(tokens.where(is_rule).select(F.array("token")))
         .withColumn("token", F.explode("tokens"))
         .join(tokens, "token")
@@ -181,38 +180,76 @@ def _lookup(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _frequent_combinations(
-    baskets: DataFrame, frequent: DataFrame, least: int, max_tokens: int
+    baskets: DataFrame, frequent: DataFrame, least: int, is_rule: Column
 ) -> DataFrame:
-    """Sorted ``tokens`` that include every combination held by ``least`` of the baskets.
+    """Sorted ``tokens`` that include every minimal rule made of ``frequent`` tokens.
 
-    Such a combination is in half that many of the narrow baskets, or of the wide ones.
+    Such a rule is held by half of ``least`` bad URLs among the narrow baskets, or the wide ones.
     """
-    entries = baskets.select(F.xxhash64("held").alias("basket"), "bad", "held").withColumn(
-        "token", F.explode("held")
+    entries = baskets.where("bad > 0").select(
+        F.xxhash64("held").alias("basket"), "bad", F.explode("held").alias("token")
     )
     is_narrow = F.size("items") <= _WIDEST_TREE_BASKET
-    reduced, narrow_count = materialize_measured(
-        balanced_join(entries.drop("held"), frequent.select("token"), "token", spread_by="basket")
+    reduced, (narrow_count, wide_count) = materialize_measured(
+        balanced_join(entries, frequent.select("token"), "token", spread_by="basket")
         .groupBy("basket", "bad")
         .agg(F.sort_array(F.collect_list("token")).alias("items"))
         .groupBy("items")
         # Further copies of a basket could not make anything more than frequent.
         .agg(F.least(F.sum("bad"), F.lit(least)).alias("copies")),
-        F.sum(F.when(is_narrow, F.col("copies"))),
+        F.array(*(F.sum(F.when(side, F.col("copies"))) for side in (is_narrow, ~is_narrow))),
     )
     half = math.ceil(least / 2)
 
-    grown = reduced.where(~is_narrow).withColumn("tokens", F.array().cast("array<string>"))
-    direct = []
-    for _ in range(max_tokens):
-        last = F.coalesce(F.try_element_at("tokens", F.lit(-1)), F.lit(""))
-        grown = grown.withColumn("next", F.explode("items")).where(F.col("next") > last)
-        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("next")))
-        direct.append(grown.groupBy("tokens").agg(F.sum("copies").alias("copies")))
-    found = reduce(DataFrame.union, direct).where(F.col("copies") >= half).select("tokens")
-
-    if (narrow_count or 0) < half:
-        return found
-    narrow = reduced.where(is_narrow).select("items", F.explode(F.sequence(F.lit(1), "copies")))
-    mined = FPGrowth(minSupport=(half - 0.5) / narrow_count).fit(narrow).freqItemsets
-    return found.union(mined.where(F.size("items") <= max_tokens).select(F.sort_array("items")))
+    found = [reduced.select(F.col("items").alias("tokens")).limit(0)]
+    if (wide_count or 0) >= half:
+        wide = reduced.where(~is_narrow).withColumnRenamed("items", "held")
+        found += _grown_rules(baskets, wide, frequent, least, is_rule)
+    if (narrow_count or 0) >= half:
+        narrow = reduced.where(is_narrow).select("items", F.explode(F.sequence(F.lit(1), "copies")))
+        mined = FPGrowth(minSupport=(half - 0.5) / narrow_count).fit(narrow).freqItemsets
+        found.append(mined.select(F.sort_array("items")))
+    return reduce(DataFrame.union, found)
+
+
+def _grown_rules(
+    baskets: DataFrame, wide: DataFrame, frequent: DataFrame, least: int, is_rule: Column
+) -> Iterator[DataFrame]:
+    """The ``tokens`` of the rules in ``wide`` baskets, one length after another until none is left.
+
+    Every part of a minimal rule is frequent without being a rule. Each of its tokens also shuts out
+    some good URL that the others let in, or the rule would be as confident without that token.
+    Only such combinations are extended, so tokens that always go together are never combined.
+    """
+    good, rarest = (F.col("urls") - F.col("bad")).alias("good"), F.struct("urls", "token")
+    anchor = F.col("rarest")["token"].alias("anchor")
+    growing = frequent.select(F.array("token").alias("tokens"), rarest.alias("rarest"), good)
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    while True:
+        longer, count = materialize_counted(
+            _lookup(wide, growing.select("tokens", anchor))
+            .withColumn("next", F.explode("held"))
+            .where(F.col("next") > F.element_at("tokens", -1))
+            .groupBy(F.array_append("tokens", F.col("next")).alias("tokens"))
+            .agg(F.sum("copies").alias("copies"))
+            .where(2 * F.col("copies") >= least)
+            .withColumn("part", F.explode(parts))
+            .join(growing.withColumnRenamed("tokens", "part"), "part")
+            .groupBy("tokens")
+            .agg(
+                F.count("*").alias("parts"),
+                F.min("good").alias("good_before"),
+                F.min("rarest").alias("rarest"),
+            )
+            .where(F.col("parts") == F.size("tokens"))
+        )
+        if not count:
+            return
+        counted = materialize(
+            _lookup(baskets, longer.select("*", anchor))
+            .groupBy("tokens", "rarest", "good_before")
+            .agg(F.sum("urls").alias("urls"), F.sum("bad").alias("bad"))
+            .where((F.col("bad") >= least) & (good < F.col("good_before")))
+        )
+        yield counted.where(is_rule).select("tokens")
+        growing = counted.where(~is_rule).select("tokens", "rarest", good)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.builders import (
@@ -11,6 +14,7 @@ from tests.builders import (
     as_content,
     comments,
     compress,
+    generated,
     lines,
     lines_of,
     objects_of,
@@ -28,8 +32,9 @@ from threadmill.plans.clean import clean_to_jsonl, extract_to_tsv
 from threadmill.plans.counts import counts_to_tsv
 from threadmill.plans.load import load_cleaned, load_raw
 from threadmill.sources.dumps import DamagedDumpError
-from threadmill.sources.jsonl import read_cleaned, write_cleaned, write_jsonl
-from threadmill.sources.tsv import read_tsv, write_tsv
+from threadmill.sources.jsonl import line_format, read_cleaned, write_cleaned, write_jsonl
+from threadmill.sources.theme_files import write_theme_files
+from threadmill.sources.tsv import read_tsv, tsv_format, write_tsv
 
 FAULTY = [{"id": "a"}, "", '{"id":', '{"id":\r"b"}']
 
@@ -174,6 +179,31 @@ def test_crawl_times_are_written_without_an_exponent(spark, tmp_path):
     assert tsv_of(tmp_path / "out.tsv")[1] == ["2.5", "", "1644112095.0"]
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+@pytest.mark.parametrize("header", [[], [["Line", "Task"]]])
+def test_many_tasks_write_one_plain_file(spark, tmp_path, like_a_cluster, header, mounted):
+    root = str(folder := tmp_path / "plain 100%")
+    if mounted:
+        table = f"mount{len(header)}"
+        link = f"fs.viewfs.mounttable.{table}.link./out"
+        spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        root, folder = f"viewfs://{table}/out/plain", tmp_path / "plain"
+    rows = generated(spark, 3_000, theme="if(n = 0, 'small', 'large')")
+    cells = [F.col("line_no").alias("Line"), F.spark_partition_id().alias("Task")]
+    with_header = replace(tsv_format({"line": "Line", "task": "Task"}), columns=cells)
+    text = with_header if header else line_format(F.concat_ws("\t", *cells))
+    expected = {"empty": [], "large": list(range(1, 3_000)), "small": [0]}
+    paths = {theme: f"{root}/{theme}" for theme in expected}
+    write_theme_files(rows, root, paths, text, ["line_no"], single_file=True)
+
+    assert sorted(path.name for path in folder.glob("[!.]*")) == list(expected)
+    for theme, numbers in expected.items():
+        written = [line.split("\t") for line in (folder / theme).read_text().splitlines()]
+        assert written[: len(header)] == header
+        assert [int(line) for line, _ in written[len(header) :]] == numbers
+        assert len({task for _, task in written[len(header) :]}) == min(len(numbers), 3)
+
+
 def test_tsv_quotes_only_where_needed(spark, tmp_path):
     values = (" a,\\ ", 'say "x"', None, "b\tc")
     rows = spark.createDataFrame([values], "a string, b string, c int, d string")

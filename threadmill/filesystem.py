@@ -9,8 +9,8 @@ from __future__ import annotations
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
@@ -64,6 +65,17 @@ class FileSystem:
         finally:
             stream.close()
 
+    def join(self, parts: Iterable[str], target: str, header: bytes) -> None:
+        """Stream ``parts``, which all start with ``header``, into a new file that has it once."""
+        streams = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
+        with closing(self._fs.create(self._path(target), False)) as output:
+            output.write(header)
+            for path in parts:
+                with closing(self._fs.open(self._path(path))) as part:
+                    if part.readNBytes(len(header)) != header:
+                        raise ValueError(f"{path} does not start with {header!r}")
+                    streams.copyBytes(part, output, 2**16)
+
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, which must not exist yet."""
         destination = self._path(target)

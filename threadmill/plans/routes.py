@@ -70,8 +70,8 @@ def publish_theme_folders(
 ) -> list[str]:
     """Give each theme with a sound dump its cleaned records, samples, counts and ranked summary.
 
-    All seven files are written even if empty, as plain files that any tool opens. A theme too
-    large for one task needs ``single_file=False``. Returns the themes.
+    All seven files are written even if empty, as plain files that any tool opens. Many tasks write
+    a large theme, and ``single_file=False`` leaves their parts unjoined. Returns the themes.
     """
     ingested = ingest_dumps(spark, folder, root)
     themes = themes_of(ingested.sound_files())

@@ -1,4 +1,4 @@
-"""Write one ordered text file per theme, for any number of themes, in a single Spark job."""
+"""Write one ordered text file per theme, for any number of themes, in a single Spark write."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import FileSystem, only_part, replacing
+from threadmill.sources.parts import join_parts
 from threadmill.sources.positions import RUN
 
 Order = Sequence[Column | str]
@@ -51,32 +52,38 @@ def write_theme_files(
 ) -> None:
     """Replace the file of every theme in ``paths`` by that theme's rows in the given order.
 
-    By default each file is a folder of parts, so a large theme is written by many tasks and a
-    small one by one. ``single_file`` gives plain files and one task per theme. Unless
+    A large theme is sorted and written by many tasks and a small one by one. By default each file
+    is the folder of those parts; ``single_file`` joins their bytes into a plain file. Unless
     ``even_if_empty``, a theme without rows gets a file only to replace an earlier one.
     """
     files = FileSystem(rows.sparkSession, root)
     with files.staging_folder(root) as staging:
         # A digest is a safe folder name whatever the theme is called.
         keyed, written = rows.withColumn(_THEME_KEY, F.md5("theme")), f"{staging}/output"
-        keys = [_THEME_KEY, RUN] if _is_in_runs(rows, order, single_file) else [_THEME_KEY]
-        _save(keyed, written, text, keys, order, single_file)
+        keys = [_THEME_KEY, RUN] if _is_in_runs(rows, order, single_file=False) else [_THEME_KEY]
+        _save(keyed, written, text, keys, order, single_file=False)
         with_rows = set(files.names_in(written))
 
-        def publish(theme: str) -> None:
+        def folder_of(theme: str) -> str | None:
             name = f"{_THEME_KEY}={hashlib.md5(theme.encode(), usedforsecurity=False).hexdigest()}"
             folder = f"{written}/{name}"
             if name not in with_rows:
                 if not (even_if_empty or files.exists(paths[theme])):
-                    return
+                    return None
                 files.write_text(f"{folder}/part-00000", text.empty_content)
             elif RUN in keys:
                 runs, folder = folder, f"{staging}/{name}"
                 _gather_runs(files, runs, folder, text)
-            files.publish(only_part(files, folder) if single_file else folder, paths[theme])
+            return folder
 
         with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(publish, paths))
+            folders = zip(pool.map(folder_of, paths), paths.values())
+            targets = {folder: path for folder, path in folders if folder}
+            if single_file:
+                parts = dict(zip(targets, pool.map(files.names_in, targets)))
+                joined = join_parts(rows.sparkSession, files, parts, text.empty_content.encode())
+                targets = {joined[folder]: path for folder, path in targets.items()}
+            list(pool.map(files.publish, targets, targets.values()))
 
 
 def _is_in_runs(rows: DataFrame, order: Order, single_file: bool) -> bool:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import all_texts, lines, tuples
 from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.analytics.profiles import field_type_profile, key_drift, key_profile
+from threadmill.functions.json_text import as_written, is_one_value
 from threadmill.operators.cleaning import MissingFieldsError, clean_lines, clean_strictly
 from threadmill.operators.normalizing import parse_and_normalize
 from threadmill.operators.parsing import parse_records
@@ -118,6 +121,55 @@ def test_numbers_in_media_keep_their_own_text(spark):
     assert tuples(parse_and_normalize(raw, SUBMISSIONS), "media") == [(expected,), ("unknown",)]
 
 
+@pytest.mark.parametrize("depth", [1, 25, 200])
+def test_neither_depth_nor_order_nor_escaping_changes_media(spark, depth):
+    deep = '[{"media":' * depth + "1.50" + "}]" * depth
+    media = f'{{"a":1.0,"b":{deep}}}'
+    texts = [
+        f'{{"x":{deep},"media":{media}}}',
+        f'{{"media":{media},"x":{deep}}}',
+        f'{{"\\u006Ded\\u0069a" : {{"b": {deep}, "a": 1.0}} }}',
+        f'{{"media":{media.replace("1.0", "1.00")},"title":"\\"media\\":[","media":{media}}}',
+    ]
+    raw = lines(spark, texts)
+    assert tuples(clean_lines(raw, SUBMISSIONS), "media") == [(media,)] * 4
+    assert tuples(parse_and_normalize(raw, SUBMISSIONS), "media") == [(media,)] * 4
+
+
+def test_the_extent_of_any_value_is_found_among_any_others(spark):
+    rng = random.Random(0)
+    keys = ['"media"', '"medi\\u0061"', '"Media"', '"media "', '"a\\"media"', '""']
+    scalars = [*keys, "-1.0e+2", "true", "null", '"}]\\\\"', '"😀 \\"media\\": {["', "{}", "[ ]"]
+
+    def gap():
+        return rng.choice(["", "", " ", "\t\r"])
+
+    def members(depth):
+        return [(rng.choice(keys), value(depth)) for _ in range(rng.randrange(5))]
+
+    def spelled(pairs):
+        return "{" + ",".join(f"{gap()}{k}{gap()}:{gap()}{v}{gap()}" for k, v in pairs) + "}"
+
+    def value(depth):
+        if not depth or rng.random() < 0.4:
+            return rng.choice(scalars)
+        inner = members(depth - 1)
+        return rng.choice([spelled(inner), f"[{','.join(own for _, own in inner)}]"])
+
+    records = [members(4) for _ in range(1_500)]
+    found = parse_records(lines(spark, map(spelled, records)), ["media"]).select(
+        as_written(F.col("json_line"), "media", F.col("media"))
+    )
+    last = [{json.loads(key): own for key, own in pairs}.get("media") for pairs in records]
+    assert [row[0] for row in found.collect()] == [None if own == "null" else own for own in last]
+
+
+def test_nothing_can_follow_a_deep_value_unnoticed(spark):
+    deep = "[" * 60 + "]" * 60
+    texts = {deep: True, f" {deep} ": True, f"{deep},0] x": False, f"{deep},1": False, "": False}
+    assert dict(tuples(lines(spark, texts), "json_line", is_one_value(F.col("json_line")))) == texts
+
+
 def test_the_type_of_a_long_number_follows_its_spelling(spark):
     text = f'{{"{"1" * 30}":{"9" * 40},"b":{"9" * 20}.0}}'
     found = tuples(field_type_profile(lines(spark, [text])), "json_key", "json_type")

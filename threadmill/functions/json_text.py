@@ -6,45 +6,60 @@ also reads, and it has the last word on what is valid and what a value is.
 
 from __future__ import annotations
 
+import re
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.functions.json_values import as_json_text
+from threadmill.functions.json_values import is_missing
 
-_DEEPEST = 24
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = reduce(
-    lambda inner, _: rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{inner})*+[\]}}]', range(_DEEPEST), "(?!)"
-)
-_VALUE = rf"(?:{_STRING}|{_NESTED}|[-+.\w]++)"
-# A prefix that no input can contain, because it is drawn anew in every process.
-_NUMBER_MARK = f"number_{uuid.uuid4().hex}"
+_BARE_WORD = r"[-+.\w]++"
+# A text that no input can contain, because it is drawn anew in every process.
+_MARK = f"mark_{uuid.uuid4().hex}"
 
 
 def is_one_value(text: Column) -> Column:
     """Whether a text is exactly one JSON value, so that it can stand inside a line."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2) & (
-        F.try_parse_json(text).isNotNull() & ~text.rlike(rf"\A\s*{_VALUE}\s*+\S")
-    )
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    return F.try_variant_get(listed, "$[1]", "string").eqNullSafe(_MARK)
 
 
 def as_written(line: Column, key: str, value: Column) -> Column:
-    """The text that the top-level ``key``, parsed as ``value``, has in ``line``."""
-    others = rf'(?:\s*+(?!"{key}"){_STRING}\s*:\s*{_VALUE}\s*,)*+'
-    written = F.regexp_extract(line, rf'\A\s*\{{{others}\s*"{key}"\s*:\s*({_VALUE})', 1)
-    parsed = as_json_text(value)
-    agreeing = F.filter(F.array(written), lambda text: F.to_json(F.try_parse_json(text)) == parsed)
-    return F.when(parsed.isNotNull(), F.coalesce(F.get(agreeing, 0), parsed))
+    """The text that the top-level ``key``, parsed as ``value``, has in ``line``.
+
+    The line is cut at its brackets and at the key, however that is escaped. Counting the open
+    brackets tells the key from nested ones of the same name and finds the end of its value, at any
+    depth. Of a repeated key the last counts. Lines in which the value is missing are not read.
+    """
+    named = rf'"{"".join(map(_any_spelling, key))}"\s*+:\s*+'
+    between = rf'(?:(?!{named}){_STRING}|[^"\[\]{{}}]++)++'
+    pieces = F.regexp_extract_all(line, F.lit(rf"{named}|[\[\]{{}}]|{between}"), 0)
+
+    def advance(seen: Column, piece: Column) -> Column:
+        read = seen["read"] + F.length(piece)
+        step = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        depth = seen["depth"] + step
+        end = F.when((seen["end"] == 0) & (depth == 1), read).otherwise(seen["end"])
+        at_key = (seen["depth"] == 1) & piece.startswith('"') & piece.rlike(rf"\A{named}")
+        return F.when(at_key, _scan_state(read, depth, read, F.lit(0))).otherwise(
+            _scan_state(read, depth, seen["start"], end)
+        )
+
+    def cut(seen: Column) -> Column:
+        text = F.substr(line, seen["start"] + 1, seen["end"] - seen["start"])
+        return F.regexp_extract(text, rf"(?s)\A(?:[\[{{].*|{_STRING}|{_BARE_WORD})", 0)
+
+    found = F.aggregate(pieces, _scan_state(*[F.lit(0)] * 4), advance, cut)
+    return F.when(~is_missing(value), found)
 
 
 def canonical(text: Column) -> Column:
     """Valid JSON made compact, with sorted keys, unescaped non-ASCII and numbers as they are."""
-    number = rf'\G((?:{_STRING}|[^"0-9-]++)*+)([-+.\w]++)'
-    quoted = F.regexp_replace(text, number, f'$1"{_NUMBER_MARK}$2"')
-    return F.regexp_replace(F.to_json(F.try_parse_json(quoted)), f'"{_NUMBER_MARK}([^"]+)"', "$1")
+    number = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_BARE_WORD})'
+    quoted = F.regexp_replace(text, number, f'$1"{_MARK}$2"')
+    return F.regexp_replace(F.to_json(F.try_parse_json(quoted)), f'"{_MARK}([^"]+)"', "$1")
 
 
 def with_short_numbers(line: Column) -> Column:
@@ -52,3 +67,13 @@ def with_short_numbers(line: Column) -> Column:
     before = rf'(?:{_STRING}|[^"0-9]++|[0-9]{{1,17}}+(?![0-9]))*+'
     shortened = F.regexp_replace(line, rf"\G({before}[0-9]{{2}})[0-9]++", "$1")
     return F.when(line.rlike("[0-9]{18}") & F.is_valid_utf8(line), shortened).otherwise(line)
+
+
+def _any_spelling(character: str) -> str:
+    return rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))"
+
+
+def _scan_state(read: Column, depth: Column, start: Column, end: Column) -> Column:
+    """The characters read, the open brackets, and the value's extent; 0 is an unknown ``end``."""
+    fields = {"read": read, "depth": depth, "start": start, "end": end}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

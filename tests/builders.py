@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadmill.schemas import COMMENTS, KINDS, LINE_SCHEMA, SUBMISSIONS
+from threadmill.sources.parts import part_order
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -80,7 +81,8 @@ def compress(content: bytes, window_log: int = 31) -> bytes:
 
 
 def parts_of(path: Path) -> list[Path]:
-    return [path] if path.is_file() else sorted(path.glob("part-*"))
+    parts = [path] if path.is_file() else path.glob("part-*")
+    return sorted(parts, key=lambda part: part_order(part.name))
 
 
 def lines_of(path: Path) -> list[str]:

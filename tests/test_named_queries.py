@@ -18,7 +18,7 @@ def test_query_matches_its_sql(spark, mixed_archive, like_a_cluster, name):
     assert_matches_sql(query.run(spark, mixed_archive), query.sql, mixed_archive)
 
 
-@pytest.mark.parametrize("name", ["sort_summary", "first_seen_order"])
+@pytest.mark.parametrize("name", ["sort_summary", "first_seen_order", "write_sorted_tsv"])
 def test_sorted_query_has_the_order_of_its_sql(spark, mixed_archive, like_a_cluster, name):
     query = EXACT[name]
     with connect(mixed_archive) as connection:

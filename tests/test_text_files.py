@@ -52,7 +52,7 @@ def test_order_survives_many_input_blocks_and_output_parts(spark, tmp_path, sett
         records = ({"score": n + 1, "body": "x" * (n // 99)} for n in range(size))
         write_lines(tmp_path / theme / f"{theme}_comments", records)
 
-    cleaned = clean_to_jsonl(spark, root, sizes, COMMENTS)
+    cleaned = clean_to_jsonl(spark, root, sizes, COMMENTS, single_file=False)
     assert cleaned.where("line_no != score").count() == 0
     assert len(parts_of(tmp_path / "big/big_comments.jsonl")) > 1
     for theme, size in sizes.items():
@@ -62,6 +62,10 @@ def test_order_survives_many_input_blocks_and_output_parts(spark, tmp_path, sett
     reread = read_cleaned(spark, root, sizes, COMMENTS, numbered=True)
     assert reread.where("line_no = score").count() == sum(sizes.values())
 
+    in_parts = lines_of(tmp_path / "big/big_comments.jsonl")
+    clean_to_jsonl(spark, root, sizes, COMMENTS)
+    assert (tmp_path / "big/big_comments.jsonl").read_text().splitlines() == in_parts
+
 
 def test_rejected_lines_are_set_aside_from_plain_and_compressed_dumps(spark, tmp_path):
     write_lines(tmp_path / "plain/plain_comments", FAULTY)
@@ -142,6 +146,7 @@ def test_media_text_that_is_not_json_cannot_break_a_line(spark, tmp_path):
 
 def test_a_load_stores_media_exactly_as_the_cleaned_file_has_it(spark, tmp_path):
     texts = ['{"b":1.0,"a":2}', '[1e2, {"media": "}"}]', '"\\u00e9"', "0.0"]
+    texts += ['{"z": [' * n + '{"b":1.0,"a":2}' + '], "a": 0.50}' * n for n in (12, 100)]
     write_cleaned(posts(spark, [{"media": t} for t in texts]), str(tmp_path), "demo", SUBMISSIONS)
     stored = load_cleaned(spark, str(tmp_path), "demo", SUBMISSIONS).read()
     assert [row.media for row in stored.orderBy("line_no").collect()] == texts

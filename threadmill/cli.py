@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -212,7 +212,11 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "--authors": {"help": "only the authors in this file, one on each line"},
         "--kind": {"choices": kinds, "help": "only this kind instead of both"},
         "--strict": {**switch, "help": "fail on a malformed line instead of setting it aside"},
-        "--single-file": {**switch, "help": "write plain files, each through one task"},
+        "--single-file": {
+            "action": BooleanOptionalAction,
+            "default": True,
+            "help": "join the parts of each output into a plain file (default), or leave a folder",
+        },
         "--stored": {**switch, "help": "read the stored tables instead of the cleaned files"},
         "--raw": {**switch, "help": "read the raw dumps"},
         "--load-id": {"help": "a name that makes a repeat of this load do nothing"},

@@ -65,15 +65,18 @@ class FileSystem:
         finally:
             stream.close()
 
-    def join(self, parts: Iterable[str], target: str, header: bytes) -> None:
-        """Stream ``parts``, which all start with ``header``, into a new file that has it once."""
+    def head(self, path: str, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of a file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def join(self, parts: Iterable[str], target: str, header_bytes: int) -> None:
+        """Stream ``parts``, which all start with one header, into a new file that has it once."""
         streams = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
         with closing(self._fs.create(self._path(target), False)) as output:
-            output.write(header)
-            for path in parts:
+            for number, path in enumerate(parts):
                 with closing(self._fs.open(self._path(path))) as part:
-                    if part.readNBytes(len(header)) != header:
-                        raise ValueError(f"{path} does not start with {header!r}")
+                    part.readNBytes(header_bytes if number else 0)
                     streams.copyBytes(part, output, 2**16)
 
     def rename(self, source: str, target: str) -> None:
@@ -119,19 +122,10 @@ class FileSystem:
 
 
 @contextmanager
-def replacing(spark: SparkSession, target: str, single_file: bool = False) -> Iterator[str]:
-    """Yield a path to write to; what it holds becomes ``target`` if the block succeeds.
-
-    With ``single_file``, the only part file written there is published instead of the folder.
-    """
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a path to write to; what it holds becomes ``target`` if the block succeeds."""
     files = FileSystem(spark, target)
     with files.staging_folder(posixpath.dirname(target.rstrip("/"))) as staging:
         output = f"{staging}/output"
         yield output
-        files.publish(only_part(files, output) if single_file else output, target)
-
-
-def only_part(files: FileSystem, folder: str) -> str:
-    """The path of the part file in a folder that a single task wrote."""
-    (name,) = files.names_in(folder)
-    return f"{folder}/{name}"
+        files.publish(output, target)

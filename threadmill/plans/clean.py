@@ -23,7 +23,7 @@ def clean_to_jsonl(
     themes: Themes,
     kind: RecordKind,
     strict: bool = False,
-    single_file: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
     """Clean each theme's dump into ``<theme>_<kind>.jsonl``, keeping the order of its lines.
 
@@ -47,7 +47,7 @@ def extract_to_tsv(
     target: str,
     kind: RecordKind,
     strict: bool = False,
-    single_file: bool = False,
+    single_file: bool = True,
 ) -> None:
     """Write the kept fields of the JSON-lines file ``source`` to the TSV ``target``.
 

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from threadmill.functions.predicates import has_link, is_user
 from threadmill.operators import activity
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
 from threadmill.scratch import materialize
 from threadmill.session import side_by_side
-from threadmill.sources.jsonl import read_cleaned
+from threadmill.sources.jsonl import scan_cleaned
 from threadmill.sources.layout import Themes, theme_list, theme_paths
+from threadmill.sources.line_counts import POSITION, LineCounts
 from threadmill.sources.positions import scanned_theme
 from threadmill.sources.theme_files import Order, write_theme_files
 from threadmill.sources.tsv import read_tsv, tsv_format
@@ -45,7 +47,10 @@ class UserFile:
 
 @dataclass(frozen=True)
 class _Count:
-    reads: tuple[str, ...]
+    """Which records of a kind count, the field whose distinct values do, and where they go."""
+
+    is_counted: Callable[[], Column]
+    distinct: str | None
     compute: Callable[[DataFrame], DataFrame]
     file: UserFile
 
@@ -59,25 +64,32 @@ POST_COUNT_FILE = UserFile("user_post_count.tsv", {"author": "Author", "post_cou
 SUMMARY_FILE = UserFile("user_summary.tsv", activity.SUMMARY_HEADINGS)
 
 _COUNTS = {
-    COMMENTS: _Count(("author", "link_id"), activity.comment_counts, COMMENT_COUNT_FILE),
-    SUBMISSIONS: _Count(("author",), activity.post_counts, POST_COUNT_FILE),
+    COMMENTS: _Count(
+        lambda: is_user() & has_link(), "link_id", activity.comment_counts, COMMENT_COUNT_FILE
+    ),
+    SUBMISSIONS: _Count(is_user, None, activity.post_counts, POST_COUNT_FILE),
 }
 
 
 def counts_to_tsv(
-    spark: SparkSession, root: str, themes: Themes, kind: RecordKind, single_file: bool = False
+    spark: SparkSession, root: str, themes: Themes, kind: RecordKind, single_file: bool = True
 ) -> DataFrame:
     """Count each user's cleaned records and write the themes' count files.
 
-    Users appear in the order of their first counted line. Returns the counts.
+    Users appear in the order of their first counted line. The files are read once, and only a row
+    per user and per block of lines is saved. Returns the counts with that ``first_line_no``.
     """
-    themes = theme_list(themes)
-    records = read_cleaned(spark, root, themes, kind, _COUNTS[kind].reads, numbered=True)
-    return write_counts(records, root, themes, kind, single_file)
+    themes, count = theme_list(themes), _COUNTS[kind]
+    records = scan_cleaned(spark, root, themes, kind, ["author", count.distinct or "author"])
+    counted = records.withColumn("author", F.when(count.is_counted(), F.col("author")))
+    totals = LineCounts(counted, "author", count.distinct)
+    names = ["theme", *count.file.headings]
+    count.file.write(totals.counts.toDF(*names, POSITION), root, themes, [POSITION], single_file)
+    return totals.numbered().toDF(*names, "first_line_no")
 
 
 def write_counts(
-    records: DataFrame, root: str, themes: Themes, kind: RecordKind, single_file: bool = False
+    records: DataFrame, root: str, themes: Themes, kind: RecordKind, single_file: bool = True
 ) -> DataFrame:
     """As :func:`counts_to_tsv`, for numbered records that are at hand."""
     count = _COUNTS[kind]
@@ -87,7 +99,7 @@ def write_counts(
 
 
 def rank_counts(
-    spark: SparkSession, root: str, themes: Themes, single_file: bool = False
+    spark: SparkSession, root: str, themes: Themes, single_file: bool = True
 ) -> DataFrame:
     """Merge each theme's two count files into its summary, most distinct posts first.
 
@@ -102,7 +114,7 @@ def rank_counts(
 
 
 def count_and_rank(
-    spark: SparkSession, root: str, themes: Themes, single_file: bool = False
+    spark: SparkSession, root: str, themes: Themes, single_file: bool = True
 ) -> DataFrame:
     """Write both count files and the ranked summary of each theme, and return the summaries."""
     themes = theme_list(themes)

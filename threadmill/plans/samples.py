@@ -8,7 +8,7 @@ from threadmill.operators.sampling import HEAD_SIZE, RANDOM_SIZE, head_sample, r
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import line_format, read_cleaned, record_format
-from threadmill.sources.layout import Themes, theme_paths, themes_of
+from threadmill.sources.layout import Themes, paths_for, theme_paths
 from threadmill.sources.theme_files import TextFormat, write_theme_files
 
 
@@ -44,6 +44,6 @@ def _write(
     sample: DataFrame, root: str, suffix: str, text: TextFormat, themes: Themes | None = None
 ) -> DataFrame:
     saved = materialize(sample)
-    paths = theme_paths(root, themes_of(saved) if themes is None else themes, suffix)
+    paths = paths_for(saved, root, suffix) if themes is None else theme_paths(root, themes, suffix)
     write_theme_files(saved, root, paths, text, ["line_no"], single_file=True)
     return saved

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.aggregates import total
 from threadmill.operators import activity
 from threadmill.operators.skew import small_side
 from threadmill.schemas import COMMENTS, SUBMISSIONS
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import read_cleaned
-from threadmill.sources.layout import Themes, theme_folder, theme_list
+from threadmill.sources.layout import Themes, in_theme_folder, theme_list
 from threadmill.sources.record_table import RecordTable
 from threadmill.sources.theme_files import write_theme_files
 from threadmill.sources.tsv import tsv_format
@@ -20,7 +22,7 @@ STAMPED_NAME = "user_summary_%dcomments_%dposts_%dusers.tsv"
 
 
 def summarize_cleaned(
-    spark: SparkSession, root: str, themes: Themes, single_file: bool = False
+    spark: SparkSession, root: str, themes: Themes, single_file: bool = True
 ) -> DataFrame:
     """Summarise every author of the themes' cleaned files, repeats and deleted ones included."""
     themes = theme_list(themes)
@@ -36,7 +38,7 @@ def summarize_cleaned(
 
 
 def summarize_stored(
-    spark: SparkSession, root: str, themes: Themes, single_file: bool = False
+    spark: SparkSession, root: str, themes: Themes, single_file: bool = True
 ) -> DataFrame:
     """Summarise every author of the themes from the stored, de-duplicated tables."""
     themes = theme_list(themes)
@@ -52,19 +54,19 @@ def summarize_stored(
 
 
 def write_stamped_summary(
-    summary: DataFrame, totals: DataFrame, root: str, themes: Themes, single_file: bool = False
+    summary: DataFrame, totals: DataFrame, root: str, themes: Themes = (), single_file: bool = True
 ) -> DataFrame:
     """Write each theme's summary, sorted by user, and return it with its ``file_name``.
 
-    ``totals`` has at most one row for each of ``themes``; only the names are collected.
+    Every theme of ``totals`` gets a file, and so do any further ``themes``, which have no records.
+    The names are a column from first to last: tasks compute them and move the files there.
     """
-    name = F.format_string(STAMPED_NAME, "comment_count", "post_count", "user_count")
-    names = small_side(totals.select("theme", name.alias("file_name")))
-    name_of = dict(names.collect())
-    paths = {
-        theme: f"{theme_folder(root, theme)}/{name_of.get(theme, STAMPED_NAME % (0, 0, 0))}"
-        for theme in theme_list(themes)
-    }
+    listed = pa.table({"theme": pa.array(theme_list(themes), pa.string())})
+    further = totals.sparkSession.createDataFrame(listed)
+    every = totals.unionByName(further, allowMissingColumns=True)
+    name = F.format_string(STAMPED_NAME, *map(total, ("comment_count", "post_count", "user_count")))
+    names = small_side(every.groupBy("theme").agg(name.alias("file_name")))
+    paths = names.select("theme", in_theme_folder(root, F.col("file_name")))
     counts = {column: column for column in summary.columns if column in activity.STAT_COLUMNS}
     text = tsv_format({"author": "user", **counts})
     write_theme_files(summary, root, paths, text, ["author"], single_file)

@@ -11,7 +11,7 @@ from threadmill.graph.reading_order import reading_order
 from threadmill.schemas import KINDS
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import object_format
-from threadmill.sources.layout import theme_paths, themes_of
+from threadmill.sources.layout import paths_for
 from threadmill.sources.record_table import RecordTable
 from threadmill.sources.theme_files import write_theme_files
 
@@ -25,7 +25,7 @@ def export_threads(spark: SparkSession, root: str) -> DataFrame:
     from place 1. Rows without an id, and comments that name no post, belong to no thread.
     """
     comments, posts = (RecordTable(spark, root, kind).read_in_order() for kind in KINDS)
-    themes = themes_of(comments.select("theme").union(posts.select("theme")))
+    paths = paths_for(comments.select("theme").union(posts.select("theme")), root, "threads.jsonl")
     comments = comments.where(F.col("id").isNotNull() & has_link())
     replies = comments.join(reading_order(comments), "line_no").withColumns(
         {"thread_id": F.col("link_id"), "content": F.col("body"), "selftext": F.lit(None)}
@@ -34,6 +34,5 @@ def export_threads(spark: SparkSession, root: str) -> DataFrame:
         {"thread_id": post_key(), "content": F.col("title"), "place": F.lit(0), "depth": F.lit(0)}
     )
     rows = materialize(replies.select("theme", *_WRITTEN).union(heads.select("theme", *_WRITTEN)))
-    paths = theme_paths(root, themes, "threads.jsonl")
     write_theme_files(rows, root, paths, object_format(_WRITTEN), ["thread_id", "place"])
     return rows

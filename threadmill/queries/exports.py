@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.operators import activity, sampling
 from threadmill.plans import samples, summaries
@@ -36,6 +37,18 @@ WRITE_TSV_SQL = f"""
     SELECT line_no, nullif(theme, '') AS theme, {sql.tsv_values(COMMENTS)} FROM forum_comments"""
 
 
+def write_sorted_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """The posts after a round trip through one plain TSV, written best score first."""
+    posts, path = Archive(spark, folder).posts, f"{scratch_path(spark)}/posts.tsv"
+    tsv.write_tsv(posts, path, order=[F.desc("score"), "line_no"], single_file=True)
+    return tsv.read_tsv(spark, path, posts.schema)
+
+
+WRITE_SORTED_TSV_SQL = f"""
+    SELECT line_no, nullif(theme, '') AS theme, {sql.tsv_values(SUBMISSIONS)} FROM forum_posts
+    ORDER BY score DESC NULLS LAST, line_no"""
+
+
 def write_stamped_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The unfiltered summary of the tables, with the name of each theme's file."""
     archive = Archive(spark, folder)
@@ -44,7 +57,6 @@ def write_stamped_summary(spark: SparkSession, folder: str) -> DataFrame:
         activity.user_summary_all(stats),
         activity.dataset_totals(stats, count_null_author=False),
         scratch_path(spark),
-        themes_of(stats),
     )
 
 

@@ -49,12 +49,21 @@ def read_cleaned(
 
     Naming the fields that are needed saves decoding the others.
     """
-    scan = _record_lines(spark, cleaned_paths(root, themes, kind).values())
-    lines = scan.select(scanned_theme(spark, root).alias("theme"), "json_line")
-    fields = [field for field in kind.fields if field_names is None or field.name in field_names]
     if numbered:
-        return number_lines(_parse_cleaned(with_block_position(lines), fields)).drop(RUN)
-    return _parse_cleaned(lines, fields)
+        return number_lines(scan_cleaned(spark, root, themes, kind, field_names)).drop(RUN)
+    return _parse_cleaned(_cleaned_lines(spark, root, themes, kind), _chosen(kind, field_names))
+
+
+def scan_cleaned(
+    spark: SparkSession,
+    root: str,
+    themes: Themes,
+    kind: RecordKind,
+    field_names: Sequence[str] | None = None,
+) -> DataFrame:
+    """As :func:`read_cleaned`, with each record's block position. Nothing is saved."""
+    lines = with_block_position(_cleaned_lines(spark, root, themes, kind))
+    return _parse_cleaned(lines, _chosen(kind, field_names))
 
 
 def line_format(line: Column | str) -> TextFormat:
@@ -104,6 +113,15 @@ def write_rejects(parsed: DataFrame, root: str, themes: Themes, kind: RecordKind
     write_theme_files(rejects_of(parsed), root, paths, text, ["line_no"], even_if_empty=False)
 
 
+def _cleaned_lines(spark: SparkSession, root: str, themes: Themes, kind: RecordKind) -> DataFrame:
+    scan = _record_lines(spark, cleaned_paths(root, themes, kind).values())
+    return scan.select(scanned_theme(spark, root).alias("theme"), "json_line")
+
+
+def _chosen(kind: RecordKind, field_names: Sequence[str] | None) -> list[Field]:
+    return [field for field in kind.fields if field_names is None or field.name in field_names]
+
+
 def _record_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema("json_line string").text(list(paths), lineSep="\n").where(~is_blank())
 

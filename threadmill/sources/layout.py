@@ -6,7 +6,7 @@ up the file. Jobs read both forms.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from threadmill.schemas import RecordKind
 
 Themes = str | Iterable[str]
+# Each theme's file: a mapping, or a table of ``theme`` and ``path`` that need never be collected.
+ThemePaths = Mapping[str, str] | DataFrame
 
 _EMPTY_THEME = "%"
 
@@ -25,7 +27,7 @@ def theme_list(themes: Themes) -> list[str]:
 
 
 def themes_of(rows: DataFrame) -> list[str]:
-    """The themes that occur in ``rows``, for jobs that give each of them a folder."""
+    """The themes that occur in ``rows``, for jobs that read each one's files by name."""
     return sorted(row.theme for row in rows.select("theme").distinct().toLocalIterator())
 
 
@@ -40,6 +42,15 @@ def folder_name(theme: str) -> str:
     return name or _EMPTY_THEME
 
 
+def folder_of_theme(theme: Column) -> Column:
+    """As :func:`folder_name`, for a column. Spark's encoder differs in three characters."""
+    name = F.url_encode(theme)
+    for spelled, wanted in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        name = F.replace(name, F.lit(spelled), F.lit(wanted))
+    visible = F.regexp_replace(F.regexp_replace(name, r"\A_", "%5F"), r"\A\.", "%2E")
+    return F.when(theme == "", _EMPTY_THEME).otherwise(visible)
+
+
 def theme_of_folder(name: Column) -> Column:
     """The inverse of :func:`folder_name`."""
     unescaped = F.when(name == _EMPTY_THEME, "").otherwise(F.url_decode(name))
@@ -50,6 +61,18 @@ def theme_folder(root: str, theme: str) -> str:
     return f"{root.rstrip('/')}/{folder_name(theme)}"
 
 
+def in_theme_folder(root: str, name: Column) -> Column:
+    """The ``path`` of the file ``name`` in the folder of each row's theme."""
+    folder = folder_of_theme(F.col("theme"))
+    return F.concat_ws("/", F.lit(root.rstrip("/")), folder, name).alias("path")
+
+
+def paths_for(rows: DataFrame, root: str, suffix: str) -> DataFrame:
+    """As :func:`theme_paths`, for all the themes that occur in ``rows``, as a table."""
+    name = F.concat(folder_of_theme(F.col("theme")), F.lit(f"_{suffix}"))
+    return rows.select("theme").distinct().select("theme", in_theme_folder(root, name))
+
+
 def theme_paths(root: str, themes: Themes, suffix: str) -> dict[str, str]:
     """The path of the file with the given suffix for each theme."""
     return {

@@ -1,57 +1,143 @@
-"""Joining folders of finished, ordered parts into plain files without parsing them again."""
+"""Turning a folder of finished, ordered parts into a published file, without parsing them again.
+
+This runs inside tasks, so every step can be repeated after a task has died at any point. It needs
+nothing of the package but the decoder's ``locate``, and is sent to executors together with that.
+"""
 
 from __future__ import annotations
 
+import posixpath
+import re
 import shutil
 import uuid
-from collections.abc import Mapping, Sequence
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
-from threadmill.filesystem import FileSystem
-from threadmill.sources import zst_decoder
+import pyarrow.fs
 
-cloudpickle.register_pickle_by_value(zst_decoder)
+if TYPE_CHECKING:
+    from threadmill.filesystem import FileSystem
 
 _COPY_BYTES = 2**20
+_FIRST_RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+")*+\n')
+
 
+def part_order(name: str) -> tuple[int, str]:
+    """The key that sorts the parts of a file: by number, however long, and then by name."""
+    number = re.match(r"part-([0-9]+)", name)
+    return int(number[1]) if number else -1, name
 
-def join_parts(
-    spark: SparkSession, files: FileSystem, parts: Mapping[str, Sequence[str]], header: bytes
-) -> dict[str, str]:
-    """For each folder, the path of one file in it that holds its named ``parts`` in order.
 
-    Every part starts with ``header``, which is kept once. A lone part is that file already. The
-    others are streamed by one task per folder or, on a file system that Arrow cannot open, by the
-    session's own Hadoop client.
+@dataclass(frozen=True)
+class Publication:
+    """How the folders of one write become files.
+
+    Every part starts with a header record, unless ``header`` is empty; ``header`` itself is the
+    content of a file without rows. ``retired`` gives the place of a replaced file, relative to its
+    folder, when it is formatted with the file's name.
     """
 
-    def join(job: tuple[str, Sequence[str]]) -> str | None:
-        uri, names = job
+    header: str
+    single_file: bool
+    even_if_empty: bool
+    retired: str
+
+    def publish(self, files: TaskFiles | FileSystem, folder: str, target: str) -> None:
+        """Put the content of ``folder``, which is missing if it has no rows, at ``target``."""
+        ready, marker = f"{folder}.ready", f"{folder}.prepared"
+        if not files.exists(marker):
+            if not files.exists(ready):
+                if not (self.even_if_empty or files.exists(folder) or files.exists(target)):
+                    return
+                files.rename(self._content(files, folder), ready)
+            files.write_text(marker, "")
+        if files.exists(ready):
+            self._swap(files, ready, target)
+
+    def _content(self, files: TaskFiles | FileSystem, folder: str) -> str:
+        """The folder with its parts side by side, or the one file that holds them all."""
+        for run in (name for name in files.names_in(folder) if "=" in name):
+            for name in files.names_in(f"{folder}/{run}"):
+                files.rename(f"{folder}/{run}/{name}", f"{folder}/part-{run.split('=')[1]}-{name}")
+            files.remove(f"{folder}/{run}")
+        parts = [f"{folder}/{name}" for name in sorted(files.names_in(folder), key=part_order)]
         # Each attempt has a file of its own, so a retried task never meets a half-written one.
-        joined = f"joined-{uuid.uuid4().hex}"
+        draft = f"{folder}.{uuid.uuid4().hex}"
+        if not parts:
+            parts = [f"{folder}/part-00000"]
+            files.write_text(draft, self.header)
+            files.rename(draft, parts[0])
+        if not self.single_file:
+            return folder
+        if len(parts) == 1:
+            return parts[0]
+        files.join(parts, draft, self._header_bytes(files, parts[0]))
+        return draft
+
+    def _header_bytes(self, files: TaskFiles | FileSystem, part: str) -> int:
+        """The length of the header as Spark wrote it. Quoting at most triples a heading."""
+        if not self.header:
+            return 0
+        return _FIRST_RECORD.match(files.head(part, 3 * len(self.header.encode()))).end()
+
+    def _swap(self, files: TaskFiles | FileSystem, ready: str, target: str) -> None:
+        folder, name = posixpath.split(target)
+        retired = posixpath.join(folder, self.retired.format(name))
+        if replaces := files.exists(target):
+            files.rename(target, retired)
         try:
-            store, folder = zst_decoder.locate(uri)
-            output = store.open_output_stream(f"{folder}/{joined}", compression=None)
-        except (pa.ArrowException, OSError):
-            return None
-        with output:
-            output.write(header)
-            for name in names:
-                with store.open_input_stream(f"{folder}/{name}", compression=None) as part:
-                    if part.read(len(header)) != header:
-                        raise ValueError(f"{uri}/{name} does not start with {header!r}")
+            files.rename(ready, target)
+        except OSError:
+            if replaces:
+                files.rename(retired, target)
+            raise
+
+
+class TaskFiles:
+    """What a publication needs of the session's file system, on an Arrow one that tasks can use."""
+
+    def __init__(self, store: pyarrow.fs.FileSystem) -> None:
+        self._store = store
+
+    def exists(self, path: str) -> bool:
+        return self._store.get_file_info(path).type != pyarrow.fs.FileType.NotFound
+
+    def names_in(self, folder: str) -> list[str]:
+        entries = self._store.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+        return sorted(e.base_name for e in entries if not e.base_name.startswith(("_", ".")))
+
+    def head(self, path: str, size: int) -> bytes:
+        with self._store.open_input_stream(path, compression=None) as stream:
+            return stream.read(size)
+
+    def write_text(self, path: str, text: str) -> None:
+        self._store.create_dir(posixpath.dirname(path))
+        with self._store.open_output_stream(path, compression=None) as stream:
+            stream.write(text.encode())
+
+    def join(self, parts: Sequence[str], target: str, header_bytes: int) -> None:
+        with self._store.open_output_stream(target, compression=None) as output:
+            for number, path in enumerate(parts):
+                with self._store.open_input_stream(path, compression=None) as part:
+                    part.read(header_bytes if number else 0)
                     shutil.copyfileobj(part, output, _COPY_BYTES)
-        return joined
-
-    whole = {folder: f"{folder}/{names[0]}" for folder, names in parts.items() if len(names) == 1}
-    if divided := [folder for folder in parts if folder not in whole]:
-        jobs = [(files.uri(folder), parts[folder]) for folder in divided]
-        results = spark.sparkContext.parallelize(jobs, len(jobs)).map(join).collect()
-        for folder, joined in zip(divided, results):
-            whole[folder] = f"{folder}/{joined or 'joined'}"
-            if not joined:
-                files.join([f"{folder}/{name}" for name in parts[folder]], whole[folder], header)
-    return whole
+
+    def rename(self, source: str, target: str) -> None:
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._store.create_dir(posixpath.dirname(target))
+        if self.exists(checksum := _checksum_file(source)):
+            self._store.move(checksum, _checksum_file(target))
+        elif self.exists(_checksum_file(target)):
+            # Hadoop would hold the new file to this stale checksum. Its own rename deals with that.
+            raise FileExistsError(_checksum_file(target))
+        self._store.move(source, target)
+
+    def remove(self, folder: str) -> None:
+        self._store.delete_dir(folder)
+
+
+def _checksum_file(path: str) -> str:
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.crc"

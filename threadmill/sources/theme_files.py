@@ -1,112 +1,127 @@
-"""Write one ordered text file per theme, for any number of themes, in a single Spark write."""
+"""Ordered text files: a single one, or one for each of any number of themes, in one Spark write.
+
+Rows are sorted by range, so that many tasks write the parts of a large file. Other tasks then
+take a file each: they join the bytes of its parts, if it is to be a plain file, and move it into
+place. Neither rows nor the list of files pass through the process that runs the job.
+"""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.filesystem import FileSystem, only_part, replacing
-from threadmill.sources.parts import join_parts
+from threadmill.filesystem import REPLACED_FOLDER, FileSystem, unique_name
+from threadmill.sources import parts, zst_decoder
+from threadmill.sources.layout import ThemePaths
 from threadmill.sources.positions import RUN
 
+cloudpickle.register_pickle_by_value(parts)
+cloudpickle.register_pickle_by_value(zst_decoder)
+
 Order = Sequence[Column | str]
 
 _THEME_KEY = "theme_key"
-_RENAME_THREADS = 16
 
 
 @dataclass(frozen=True)
 class TextFormat:
-    """How rows become text: the columns to write, the writer, and a file without rows."""
+    """How rows become text: the columns to write, the writer, and the line that heads each part."""
 
     columns: Sequence[Column | str]
     save: Callable[[DataFrameWriter, str], None]
-    empty_content: str = ""
+    header: str = ""
 
 
 def write_file(
     rows: DataFrame, path: str, text: TextFormat, order: Order = (), single_file: bool = False
 ) -> None:
-    """Replace ``path`` by a folder of ordered parts or, through one task, by a plain file."""
-    with replacing(rows.sparkSession, path, single_file) as staged:
-        if _is_in_runs(rows, order, single_file):
-            _save(rows, f"{staged}-runs", text, [RUN], order, single_file)
-            _gather_runs(FileSystem(rows.sparkSession, staged), f"{staged}-runs", staged, text)
-        else:
-            _save(rows, staged, text, [], order, single_file)
+    """Replace ``path`` by a folder of ordered parts or, if ``single_file``, by a plain file."""
+    spark, (root, name) = rows.sparkSession, posixpath.split(path.rstrip("/"))
+    with FileSystem(spark, path).staging_folder(root) as staging:
+        _save(rows, f"{staging}/output", text, [], order)
+        job = _table(spark, folder=[f"{posixpath.basename(staging)}/output"], target=[name])
+        _publish(job, root or ".", _publication(text, single_file, even_if_empty=True))
 
 
 def write_theme_files(
     rows: DataFrame,
     root: str,
-    paths: Mapping[str, str],
+    paths: ThemePaths,
     text: TextFormat,
     order: Order,
     single_file: bool = False,
     even_if_empty: bool = True,
 ) -> None:
-    """Replace the file of every theme in ``paths`` by that theme's rows in the given order.
+    """Replace the file of every theme in ``paths``, all below ``root``, by its rows in order.
 
-    A large theme is sorted and written by many tasks and a small one by one. By default each file
-    is the folder of those parts; ``single_file`` joins their bytes into a plain file. Unless
-    ``even_if_empty``, a theme without rows gets a file only to replace an earlier one.
+    Each file is the folder of its parts; ``single_file`` joins their bytes into a plain file.
+    Unless ``even_if_empty``, a theme without rows gets a file only to replace an earlier one.
     """
-    files = FileSystem(rows.sparkSession, root)
-    with files.staging_folder(root) as staging:
+    spark = rows.sparkSession
+    if isinstance(paths, DataFrame):
+        targets = paths.repartition(spark.sparkContext.defaultParallelism, "theme")
+    else:
+        targets = _table(spark, theme=list(paths), path=list(paths.values()))
+    with FileSystem(spark, root).staging_folder(root) as staging:
         # A digest is a safe folder name whatever the theme is called.
-        keyed, written = rows.withColumn(_THEME_KEY, F.md5("theme")), f"{staging}/output"
-        keys = [_THEME_KEY, RUN] if _is_in_runs(rows, order, single_file=False) else [_THEME_KEY]
-        _save(keyed, written, text, keys, order, single_file=False)
-        with_rows = set(files.names_in(written))
-
-        def folder_of(theme: str) -> str | None:
-            name = f"{_THEME_KEY}={hashlib.md5(theme.encode(), usedforsecurity=False).hexdigest()}"
-            folder = f"{written}/{name}"
-            if name not in with_rows:
-                if not (even_if_empty or files.exists(paths[theme])):
-                    return None
-                files.write_text(f"{folder}/part-00000", text.empty_content)
-            elif RUN in keys:
-                runs, folder = folder, f"{staging}/{name}"
-                _gather_runs(files, runs, folder, text)
-            return folder
-
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            folders = zip(pool.map(folder_of, paths), paths.values())
-            targets = {folder: path for folder, path in folders if folder}
-            if single_file:
-                parts = dict(zip(targets, pool.map(files.names_in, targets)))
-                joined = join_parts(rows.sparkSession, files, parts, text.empty_content.encode())
-                targets = {joined[folder]: path for folder, path in targets.items()}
-            list(pool.map(files.publish, targets, targets.values()))
-
-
-def _is_in_runs(rows: DataFrame, order: Order, single_file: bool) -> bool:
-    """Rows that still have their ``RUN`` from the scan need no shuffle to be in line order."""
-    return not single_file and RUN in rows.columns and list(map(str, order)) == ["line_no"]
-
-
-def _save(
-    rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order, single_file: bool
-) -> None:
-    """Write a folder of ordered parts for each value of ``keys``."""
-    if single_file:
-        rows = rows.repartition(*keys) if keys else rows.repartition(1)
-    if order:
-        is_local = single_file or RUN in keys
-        rows = rows.sortWithinPartitions(*keys, *order) if is_local else rows.orderBy(*keys, *order)
+        keyed = rows.withColumn(_THEME_KEY, F.md5("theme"))
+        _save(keyed, f"{staging}/output", text, [_THEME_KEY], order)
+        written = F.lit(f"{posixpath.basename(staging)}/output/{_THEME_KEY}=")
+        jobs = targets.select(
+            F.concat(written, F.md5("theme")).alias("folder"),
+            F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("target"),
+        )
+        _publish(jobs, root, _publication(text, single_file, even_if_empty))
+
+
+def _save(rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order) -> None:
+    """Write a folder of ordered parts for each value of ``keys``.
+
+    Rows that still have their ``RUN`` from the scan need no shuffle to be in line order.
+    """
+    if RUN in rows.columns and list(map(str, order)) == ["line_no"]:
+        keys = [*keys, RUN]
+        rows = rows.sortWithinPartitions(*keys, *order)
+    elif order:
+        rows = rows.orderBy(*keys, *order)
     text.save(rows.select(*keys, *text.columns).write.partitionBy(*keys), path)
 
 
-def _gather_runs(files: FileSystem, source: str, target: str, text: TextFormat) -> None:
-    """Make the one file of each run below ``source`` a numbered part of ``target``."""
-    runs = files.names_in(source)
-    for number, run in enumerate(runs):
-        files.rename(only_part(files, f"{source}/{run}"), f"{target}/part-{number:07}")
-    if not runs:
-        files.write_text(f"{target}/part-00000", text.empty_content)
+def _publish(jobs: DataFrame, root: str, publication: parts.Publication) -> None:
+    """Make each ``folder`` its ``target``. Both are relative to ``root``.
+
+    Where Arrow cannot do that, as on a file system that it does not know, the session's own client
+    finishes the work, a partition of the list at a time.
+    """
+    files = FileSystem(jobs.sparkSession, root)
+    uri = files.uri(root)
+
+    def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            try:
+                store, base = zst_decoder.locate(uri)
+                for job in batch.to_pylist():
+                    paths = (posixpath.join(base, job[name]) for name in ("folder", "target"))
+                    publication.publish(parts.TaskFiles(store), *paths)
+            except (pa.ArrowException, OSError) as error:
+                yield pa.record_batch({"obstacle": [repr(error)]})
+
+    if jobs.mapInArrow(publish, "obstacle string").collect():
+        for job in jobs.toLocalIterator():
+            publication.publish(files, *(posixpath.join(root, path) for path in job))
+
+
+def _publication(text: TextFormat, single_file: bool, even_if_empty: bool) -> parts.Publication:
+    retired = f"{REPLACED_FOLDER}/{{}}.{unique_name()}"
+    return parts.Publication(text.header, single_file, even_if_empty, retired)
+
+
+def _table(spark: SparkSession, **columns: list[str]) -> DataFrame:
+    arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))

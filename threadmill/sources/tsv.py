@@ -5,6 +5,8 @@ Every text survives a round trip, except that an empty string reads back as null
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -37,7 +39,7 @@ def read_tsv(spark: SparkSession, paths: str | Iterable[str], schema: StructType
 def tsv_format(headings: Mapping[str, str]) -> TextFormat:
     """Write the columns that are the keys of ``headings`` under its values."""
     columns = [F.col(name).alias(heading) for name, heading in headings.items()]
-    return TextFormat(columns, save_tsv, empty_content="\t".join(headings.values()) + "\n")
+    return TextFormat(columns, save_tsv, _header(headings.values()))
 
 
 def write_tsv(
@@ -47,16 +49,25 @@ def write_tsv(
     order: Order = (),
     single_file: bool = False,
 ) -> None:
-    """Replace ``path`` by the given columns of ``rows``, or all of them."""
-    types = dict(rows.dtypes)
+    """Replace ``path`` by the given columns of ``rows``, or all of them.
+
+    Many tasks sort and write the rows, also for a ``single_file``: that only joins their bytes.
+    """
+    names, types = list(columns or rows.columns), dict(rows.dtypes)
 
     def cell(name: str) -> Column:
         value = F.col(f"`{name}`")
         return real_text(value).alias(name) if types[name] == "double" else value
 
-    text = TextFormat([cell(name) for name in columns or rows.columns], save_tsv)
+    text = TextFormat([cell(name) for name in names], save_tsv, _header(names))
     write_file(rows, path, text, order, single_file)
 
 
 def save_tsv(writer: DataFrameWriter, path: str) -> None:
     writer.csv(path, emptyValue="", **_DIALECT)
+
+
+def _header(headings: Iterable[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, delimiter="\t", lineterminator="\n").writerow(headings)
+    return line.getvalue()

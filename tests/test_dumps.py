@@ -136,7 +136,8 @@ def test_reporting_route_resumes_and_reuses_finished_stages(spark, tmp_path, mon
 
 def test_storage_route_resumes_without_loading_a_file_twice(spark, tmp_path, monkeypatch):
     folder, root = download(tmp_path / "dumps"), tmp_path / "root"
-    fail_on_call(monkeypatch, "load_records", 2)
+    ingest_dumps(spark, folder, str(root), batch_bytes=sum(map(len, DUMPS.values())) * 2 // 3)
+    fail_on_call(monkeypatch, "load_together", 2)
     with pytest.raises(InterruptedError):
         routes.dumps_to_stored_tables(spark, folder, str(root))
 

@@ -22,7 +22,9 @@ def test_query_matches_its_sql(spark, mixed_archive, like_a_cluster, name):
 def test_sorted_query_has_the_order_of_its_sql(spark, mixed_archive, like_a_cluster, name):
     query = EXACT[name]
     with connect(mixed_archive) as connection:
-        assert tuples(query.run(spark, mixed_archive)) == connection.sql(query.sql).fetchall()
+        expected = connection.sql(query.sql).fetchall()
+    # Rows are compared as they print, because NaN does not equal itself.
+    assert list(map(repr, tuples(query.run(spark, mixed_archive)))) == list(map(repr, expected))
 
 
 def test_the_command_line_lists_every_query(capsys):

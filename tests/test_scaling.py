@@ -18,8 +18,10 @@ from threadmill.operators import overlap, skew
 from threadmill.operators.cleaning import clean_lines
 from threadmill.operators.runs import runs_of
 from threadmill.operators.skew import hot_keys, lookup_join
+from threadmill.plans.load import load_records
 from threadmill.queries import summaries, threads
 from threadmill.scratch import materialize
+from threadmill.sources import table_layout
 from threadmill.sources.archive import Archive
 from threadmill.sources.record_table import RecordTable
 
@@ -46,14 +48,21 @@ def test_an_author_filter_reaches_the_scan(spark, sample_archive):
     assert "EqualTo(author,ann)" in plan_of(summaries.by_author(spark, sample_archive, "ann"))
 
 
-def test_a_load_reduces_copies_before_its_one_wide_shuffle(spark, tmp_path, like_a_cluster):
-    rows, table = comments(spark, [{"id": "a"}]), RecordTable(spark, str(tmp_path), COMMENTS)
-    plan = plan_of(table.additions(rows))
-    assert "partial_min_by" in plan and plan.count("Exchange") == 1
-
-    table.load(rows)
-    plan = plan_of(table.additions(rows))
-    assert plan.count("Exchange") == 2 and "ReadSchema: struct<theme:string,id:string>" in plan
+def test_a_load_shuffles_its_own_rows_once_and_no_stored_id(
+    spark, tmp_path, like_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(table_layout, "ROWS_PER_BUCKET", 1)
+    table = RecordTable(spark, str(tmp_path), COMMENTS)
+    for known in (0, 8, 16):
+        rows = materialize(comments(spark, [{"id": str(n)} for n in range(known + 8)]))
+        offered, count = table.offer(rows)
+        written = table_layout.buckets_for(spark, count).arrange(offered)
+        assert sum(row.is_reserve for row in written.collect()) == known
+        plan = plan_of(written).partition("== Initial Plan ==")[0]
+        assert "partial_min_by" in plan and plan.count("Exchange") == 1
+        load_records(rows, str(tmp_path), COMMENTS)
+    assert "struct<theme:string,id:string,spread:bigint>, SelectedBucketsCount: 3 out of 3" in plan
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_the_theme_pairs_of_one_author_are_spread_over_all_tasks(spark):

@@ -16,6 +16,7 @@ from threadmill.plans.refresh import SavedSummary
 from threadmill.sources.batches import ConcurrentWriteError
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 
 
 def test_a_later_load_adds_only_unseen_ids_and_rows_without_id(spark, tmp_path):
@@ -23,7 +24,7 @@ def test_a_later_load_adds_only_unseen_ids_and_rows_without_id(spark, tmp_path):
     first = [{"id": "1", "body": "late", "line_no": 9}, {"id": "1"}, {"id": ""}, {"line_no": 1}]
     load_records(comments(spark, first), root, COMMENTS)
     second = ['{"id":"1","body":"changed"}', '{"id":""}', "{}", '{"id":"3"}', "made-up fault"]
-    load_delivery(lines(spark, second), root, COMMENTS, "second")
+    load_delivery({COMMENTS: lines(spark, second)}, root, "second")
     table = load_records(comments(spark, [{"id": "1", "theme": "other"}]), root, COMMENTS)
 
     stored = tuples(table.read("demo").orderBy("id"), "id", "body")
@@ -42,21 +43,22 @@ def test_a_retry_under_the_same_name_adds_nothing(spark, tmp_path):
 
 def test_a_load_is_invisible_until_it_commits_and_loses_to_a_faster_one(spark, tmp_path):
     table, rows = RecordTable(spark, str(tmp_path), COMMENTS), comments(spark, [{"id": "a"}])
-    with pytest.raises(ConcurrentWriteError), table.loading(rows, "slow") as pending:
-        assert (pending.count(), table.read().count()) == (1, 0)
-        table.load(rows, "fast")
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(ConcurrentWriteError), store.loading({COMMENTS: rows}, "slow"):
+        assert (len(list(tmp_path.rglob("*.parquet"))), table.read().count()) == (1, 0)
+        store.load({COMMENTS: rows}, "fast")
         assert table.read().count() == 1
     assert table.load_ids() == ["fast"]
 
 
 def test_what_a_killed_load_leaves_behind_is_invisible_and_in_nobodys_way(spark, tmp_path):
     rows = comments(spark, [{"id": "a"}, {}])
-    with RecordTable(spark, str(tmp_path / "running"), COMMENTS).loading(rows, "monday"):
+    with Store(spark, str(tmp_path / "running")).loading({COMMENTS: rows}, "monday"):
         shutil.copytree(tmp_path / "running", tmp_path / "killed")
 
     table = RecordTable(spark, str(tmp_path / "killed"), COMMENTS)
     assert table.read().count() == 0
-    table.load(rows, "monday")
+    load_records(rows, str(tmp_path / "killed"), COMMENTS, "monday")
     assert spark.read.parquet(str(tmp_path / "killed/tables/comments")).count() == 2
 
 

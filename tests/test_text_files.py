@@ -148,7 +148,7 @@ def test_a_load_stores_media_exactly_as_the_cleaned_file_has_it(spark, tmp_path)
     texts = ['{"b":1.0,"a":2}', '[1e2, {"media": "}"}]', '"\\u00e9"', "0.0"]
     texts += ['{"z": [' * n + '{"b":1.0,"a":2}' + '], "a": 0.50}' * n for n in (12, 100)]
     write_cleaned(posts(spark, [{"media": t} for t in texts]), str(tmp_path), "demo", SUBMISSIONS)
-    stored = load_cleaned(spark, str(tmp_path), "demo", SUBMISSIONS).read()
+    stored = load_cleaned(spark, str(tmp_path), "demo", SUBMISSIONS)[SUBMISSIONS].read()
     assert [row.media for row in stored.orderBy("line_no").collect()] == texts
 
 

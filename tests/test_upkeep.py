@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,7 @@ from threadmill.cli import main
 from threadmill.plans.load import load_records
 from threadmill.plans.upkeep import compact_tables, erase_authors
 from threadmill.sources.archive import Archive
-from threadmill.sources.batches import BatchFolder
-from threadmill.sources.layout import table_path
+from threadmill.sources.manifest import Manifest
 from threadmill.sources.record_table import RecordTable
 
 
@@ -34,12 +34,11 @@ def test_a_hundred_loads_compact_to_the_same_rows_and_are_remembered(spark, tmp_
     assert spark.read.parquet(str(folder)).count() == 200
 
 
-def test_a_stopped_compaction_loses_nothing(spark, tmp_path):
+def test_a_stopped_compaction_loses_nothing(spark, tmp_path, monkeypatch):
     stored = load_records(comments(spark, [{}]), str(tmp_path), COMMENTS, "monday")
-    loads = BatchFolder(spark, table_path(str(tmp_path), COMMENTS))
-    with pytest.raises(InterruptedError), loads.snapshot() as staged:
-        spark.range(0).write.parquet(staged)
-        raise InterruptedError
+    monkeypatch.setattr(Manifest, "_write", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        compact_tables(spark, str(tmp_path))
     assert (stored.load_ids(), stored.read().count()) == (["monday"], 1)
 
 
@@ -48,10 +47,10 @@ def test_erased_authors_and_their_ids_stay_out_even_after_compaction(spark, tmp_
     first = [{"id": "1", "author": "ann"}, {"id": "2", "author": "[deleted]"}, {"author": "Ann"}]
     load_records(comments(spark, first), str(root), COMMENTS)
     assert erase_authors(spark, str(root), str(names)) == []
-    files = [pq.read_table(path) for path in root.glob("tables/comments/*/*.parquet")]
+    files = [pq.read_table(path) for path in root.glob("tables/**/shelf=*/*.parquet")]
     assert sorted(n for rows in files for n in rows["author"].to_pylist()) == ["Ann", "[deleted]"]
 
-    RecordTable(spark, str(root), COMMENTS).compact()
+    compact_tables(spark, str(root))
     later = [{"id": "1"}, {"id": "3", "author": "ann"}, {"id": "1", "theme": "other"}]
     stored = load_records(comments(spark, later), str(root), COMMENTS).read()
     assert set(tuples(stored, "theme", "id")) == {("demo", "2"), ("demo", None), ("other", "1")}

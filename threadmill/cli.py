@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -16,13 +17,18 @@ from threadmill.operators.parsing import MalformedLineError
 from threadmill.operators.sampling import HEAD_SIZE
 from threadmill.plans import clean, counts, ingest, load, lookup, routes, samples, summaries, upkeep
 from threadmill.plans.archive import build_archive
+from threadmill.plans.period import retrieve_period
 from threadmill.plans.reports import ReportUsageError, run_report
+from threadmill.plans.split import split_mixed_dumps
 from threadmill.plans.threads import export_threads
 from threadmill.queries.catalog import named_queries
 from threadmill.schemas import KINDS, RecordKind
 from threadmill.session import build_session
+from threadmill.sources.archive import for_both_kinds
 from threadmill.sources.dumps import DamagedDumpError
+from threadmill.sources.jsonl import read_cleaned
 from threadmill.sources.parquet import replace_table
+from threadmill.sources.store import Store, WithdrawalError
 from threadmill.sources.tsv import write_tsv
 from threadmill.streaming.ingest import watch_dumps
 
@@ -41,6 +47,7 @@ _USER_ERRORS = (
     MalformedLineError,
     MissingFieldsError,
     ReportUsageError,
+    WithdrawalError,
 )
 
 
@@ -60,6 +67,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """split dumps that mix all communities into a raw file for each theme"""
+    (kind,) = _kinds(args)
+    lines = split_mixed_dumps(spark, args.sources, args.root, kind, args.theme, args.single_file)
+    lines.orderBy(F.desc("lines")).show(truncate=False)
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """cut raw dumps down to the kept fields, as JSON lines"""
     for kind in _kinds(args):
@@ -91,11 +105,37 @@ def _summarize(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """add records with new ids to the stored tables"""
-    for kind in _kinds(args):
-        if args.raw:
-            load.load_raw(spark, args.root, args.themes, kind, args.load_id, args.strict)
-        else:
-            load.load_cleaned(spark, args.root, args.themes, kind, args.load_id)
+    if args.raw:
+        load.load_raw(spark, args.root, args.themes, _kinds(args), args.load_id, args.strict)
+    else:
+        load.load_cleaned(spark, args.root, args.themes, _kinds(args), args.load_id)
+
+
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """show how many cleaned records a load would add, and why it would skip the others"""
+    tables = Store(spark, args.root).tables()
+
+    def preview(kind: RecordKind) -> DataFrame:
+        records = read_cleaned(spark, args.root, args.themes, kind, ["id", "author"], numbered=True)
+        return load.preview_load(records, tables[kind])
+
+    _deliver(for_both_kinds(preview), args)
+
+
+def _loads(spark: SparkSession, args: Namespace) -> None:
+    """list the loads of the stored tables and the rows that each accounts for"""
+    _deliver(upkeep.delivery_log(spark, args.root), args)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """take a load back out of the stored tables, restoring the later copies that it blocked"""
+    for folder in upkeep.withdraw_delivery(spark, args.root, args.load):
+        print(f"superseded, and safe to delete while no job runs: {folder}")
+
+
+def _period(spark: SparkSession, args: Namespace) -> None:
+    """write what the themes wrote in a period, with every comment and post that it answers"""
+    retrieve_period(spark, args.root, args.theme, (args.start, args.end), args.to, args.single_file)
 
 
 def _sample(spark: SparkSession, args: Namespace) -> None:
@@ -129,8 +169,8 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """merge the files that many loads have left in the stored tables"""
-    for folder in upkeep.compact_tables(spark, args.root):
-        print(f"superseded, and safe to delete: {folder}")
+    for folder in upkeep.compact_tables(spark, args.root, args.settle):
+        print(f"superseded, and safe to delete while no job runs: {folder}")
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +181,7 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 
 def _threads(spark: SparkSession, args: Namespace) -> None:
     """write each theme's stored discussions in reading order, as JSON lines"""
-    export_threads(spark, args.root)
+    export_threads(spark, args.root, args.single_file)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +191,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """run SQL over the stored tables comments and posts"""
-    _deliver(lookup.query_table(spark, args.root, args.text, dict(args.arg)), args)
+    _deliver(lookup.query_table(spark, args.root, args.text, dict(args.arg), args.theme), args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -174,20 +214,25 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **known[argument])
 
+    command(_split, "kind", "root", "sources", "--theme", "--single-file")
     command(_clean, "root", "themes", "--kind", "--strict", "--single-file")
     command(_extract, "kind", "source", "target", "--strict", "--single-file")
     command(_count, "root", "themes", "--kind", "--single-file")
     command(_rank, "root", "themes", "--single-file")
     command(_summarize, "root", "themes", "--stored", "--single-file")
     command(_load, "root", "themes", "--kind", "--raw", "--strict", "--load-id")
+    command(_preview, "root", "themes", "--output", "--single-file")
     command(_sample, "root", "themes", "--kind", "--size")
-    command(_sql, "root", "text", "--arg", "--output", "--single-file")
+    command(_sql, "root", "text", "--arg", "--theme", "--output", "--single-file")
+    command(_period, "root", "start", "end", "--to", "--theme", "--single-file")
     command(_ingest, "dumps", "root", "--then", "--single-file")
     command(_sync, "dumps", "root", "--output", "--single-file")
     command(_watch, "dumps", "root", "--interval")
-    command(_compact, "root")
+    command(_loads, "root", "--output", "--single-file")
+    command(_withdraw, "root", "load")
+    command(_compact, "root", "--settle")
     command(_erase, "root", "names")
-    command(_threads, "root")
+    command(_threads, "root", "--single-file")
     command(_archive, "root", "themes", "--to", "--raw")
     command(_report, "name", "archive", "--arg", "--authors", "--output", "--single-file")
     commands.add_parser("reports", help="list the named queries")
@@ -203,6 +248,12 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "themes": {"nargs": "+", "help": "names of communities"},
         "kind": {"choices": kinds},
         "source": {"help": "a JSON-lines file"},
+        "sources": {"nargs": "+", "help": "dumps of any communities, plain or .zst, in order"},
+        "start": {"type": _moment, "help": "the start of the period, such as 2023-01-01 (UTC)"},
+        "end": {"type": _moment, "help": "the first day or moment after the period"},
+        "load": {"help": "a load's name, as the loads command shows it"},
+        "--theme": {"action": "append", "help": "only this community; may be given many times"},
+        "--settle": {**switch, "help": "free the blocked copies; no load can be withdrawn then"},
         "target": {"help": "the TSV to write"},
         "dumps": {"help": "a folder of <theme>_comments.zst and <theme>_submissions.zst"},
         "text": {"help": "the query, with :name for parameters"},
@@ -227,7 +278,7 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "--output": {"help": "write Parquet here, or TSV if it ends in .tsv, instead of printing"},
         "--then": {"choices": list(_ROUTES), "help": "the route to continue on"},
         "--interval": {"help": "keep watching at this interval, such as '5 minutes'"},
-        "--to": {"required": True, "help": "the folder for the tables"},
+        "--to": {"required": True, "help": "the folder to write to"},
     }
 
 
@@ -239,13 +290,19 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _moment(text: str) -> int:
+    """The epoch seconds of an ISO date or time, which is in UTC unless it says otherwise."""
+    moment = datetime.fromisoformat(text)
+    return int(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp())
+
+
 def _kinds(args: Namespace) -> list[RecordKind]:
     return [kind for kind in KINDS if args.kind in (None, kind.name)]
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output is None:
-        result.show()
+        result.show(truncate=40)
     elif args.output.endswith(".tsv"):
         write_tsv(result, args.output, single_file=args.single_file)
     else:

@@ -15,6 +15,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
+STAGING_PREFIX = "_staging"
 
 
 def unique_name() -> str:
@@ -30,10 +31,13 @@ class FileSystem:
         self._jvm = spark._jvm
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """``path`` made absolute, with its file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """The absolute URI of ``path``, spelled the way Spark's file metadata spells it."""
-        qualified = self._fs.makeQualified(self._path(path)).toString()
-        return self._path(qualified).toUri().toString()
+        return self._path(self.qualified(path)).toUri().toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -42,12 +46,12 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names of the entries that are not hidden; none if the folder is missing."""
+    def names_in(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted names in a folder, if it exists; those with a leading ``_`` if ``hidden``."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith("." if hidden else ("_", ".")))
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
@@ -102,7 +106,7 @@ class FileSystem:
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """Make a new hidden folder in ``parent`` and remove what is left of it afterwards."""
-        folder = self._new_folder(parent, "_staging")
+        folder = self._new_folder(parent, STAGING_PREFIX)
         try:
             yield folder
         finally:

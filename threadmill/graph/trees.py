@@ -62,14 +62,51 @@ def comment_subtree_sizes(comments: DataFrame) -> DataFrame:
         (F.sum("size") + 1).alias("size"),
         (F.max("height") + 1).alias("height"),
     )
-    groups = max(4 * shuffle_partitions(comments.sparkSession), count // _COMMENTS_PER_GROUP)
-    return (
-        placed.join(endless, "top", "left_anti")
-        .join(materialize(hanging), "id", "left")
-        .fillna({"direct_replies": 0, "size": 1, "height": 0})
-        .groupBy(F.pmod(F.xxhash64("top"), F.lit(groups)))
-        .applyInArrow(within_batch.add_up_fragments, _SIZES_SCHEMA)
-    )
+    ending = placed.join(endless, "top", "left_anti").join(materialize(hanging), "id", "left")
+    return _add_up(ending.fillna({"direct_replies": 0, "size": 1, "height": 0}), count)
+
+
+def with_ancestors(comments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``id`` of each comment in the one-column table ``wanted``, and of all above it.
+
+    A chain that runs into a loop takes in the whole loop. Ids that no comment has are ignored.
+    """
+    placed, count = _place_in_fragments(comments)
+    links, link_count = _links_between_fragments(placed)
+    entries = materialize(wanted.toDF("id").dropna().distinct())
+    if link_count:
+        tops = _tops_above(placed.join(entries, "id", "left_semi"), links, link_count)
+        entries = entries.union(links.join(tops, "top", "left_semi").select("parent")).distinct()
+    # Only the comments at which a chain enters a fragment have a size, so their ancestors get one.
+    marked = placed.join(entries.withColumn("size", F.lit(1).cast("bigint")), "id", "left")
+    nothing = dict.fromkeys(["direct_replies", "height"], F.lit(0).cast("bigint"))
+    sums = _add_up(marked.fillna({"size": 0}).withColumns(nothing), count)
+    return sums.where(F.col("descendants") + 1 > 0).select("id")
+
+
+def _add_up(placed: DataFrame, count: int) -> DataFrame:
+    groups = max(4 * shuffle_partitions(placed.sparkSession), count // _COMMENTS_PER_GROUP)
+    fragments = placed.groupBy(F.pmod(F.xxhash64("top"), F.lit(groups)))
+    return fragments.applyInArrow(within_batch.add_up_fragments, _SIZES_SCHEMA)
+
+
+def _tops_above(starts: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The fragments of ``starts`` and all above them.
+
+    When links span ``r`` fragments, all that are fewer than ``r`` away have been reached. If
+    following those links reaches no other, then none is farther.
+    """
+    reached, size = materialize_counted(starts.select("top").distinct())
+    jumps = materialize(links.select("top", "above"))
+    while True:
+        farther = jumps.join(reached, "top", "left_semi").select("above")
+        wider, new_size = materialize_counted(reached.union(farther).distinct())
+        if new_size == size:
+            return wider
+        doubled = _with_onward_link(jumps, count, "above").select("top", "onward.above")
+        longer, count = materialize_counted(doubled.dropna())
+        release(reached, jumps)
+        reached, size, jumps = wider, new_size, longer
 
 
 def _place_in_fragments(comments: DataFrame) -> tuple[DataFrame, int]:

@@ -12,7 +12,8 @@ from threadmill.session import together
 from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import object_format, scan_lines, write_cleaned, write_rejects
 from threadmill.sources.layout import Themes, theme_list
-from threadmill.sources.positions import number_lines
+from threadmill.sources.positions import RUN, number_lines
+from threadmill.sources.record_table import RecordTable
 from threadmill.sources.theme_files import write_file
 from threadmill.sources.tsv import write_tsv
 
@@ -28,17 +29,21 @@ def clean_to_jsonl(
     """Clean each theme's dump into ``<theme>_<kind>.jsonl``, keeping the order of its lines.
 
     Lines that are not one JSON object go to ``<theme>_<kind>.rejected.jsonl`` or, if ``strict``,
-    fail the job before anything is written. Returns the records with their raw line numbers.
+    fail the job before anything is written. Records that have been erased from the store below
+    ``root`` are left out. Returns the records with their raw line numbers.
     """
     themes = theme_list(themes)
     parsed = read_dumps(spark, root, themes, kind, parse_and_clean)
     if strict:
         require_no_rejects(parsed)
+    records, table = records_of(parsed), RecordTable(spark, root, kind)
+    if table.state.erasures:
+        records = table.permitted(records.drop(RUN))
     together(
-        lambda: write_cleaned(records_of(parsed), root, themes, kind, single_file),
+        lambda: write_cleaned(records, root, themes, kind, single_file),
         lambda: write_rejects(parsed, root, themes, kind),
     )
-    return records_of(parsed).to(kind.cleaned_schema)
+    return records.to(kind.cleaned_schema)
 
 
 def extract_to_tsv(

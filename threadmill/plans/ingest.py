@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from threadmill.operators.skew import small_side
 from threadmill.schemas import LINE_SCHEMA, RecordKind
 from threadmill.sources.archive import for_both_kinds
 from threadmill.sources.batches import Batch, BatchFolder, batch_number
+from threadmill.sources.store import Store
 from threadmill.sources.zst import DumpFile, digest_dumps, is_status_row, list_dumps, read_zst
 
 # The compressed bytes per commit, and so the most work that a stop can cost.
@@ -39,15 +41,25 @@ class IngestedDumps:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
+        self._spark, self._store = spark, Store(spark, root)
         self._folder = BatchFolder(spark, f"{root}/ingested")
 
     def batches(self) -> list[Batch]:
         return self._folder.batches()
 
     def records(self, kind: RecordKind, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """Cleaned records with their theme and line, from each dump's latest sound download."""
-        return self._lines(kind, RECORD, kind.cleaned_schema, batches)
+        """Cleaned records with their theme and line, from each dump's latest sound download.
+
+        What has been erased from the store beside them is left out, so that no route publishes it.
+        """
+        records = self._lines(kind, RECORD, kind.cleaned_schema, batches)
+        return self._store.tables()[kind].permitted(records)
+
+    def version(self) -> str:
+        """A name that changes whenever the records do."""
+        erasures = [table.state.erasures for table in self._store.tables().values()]
+        latest = [batch.name for batch in self.batches()[-1:]]
+        return hashlib.sha256(repr([*latest, *erasures]).encode()).hexdigest()
 
     def rejected_lines(self, kind: RecordKind) -> DataFrame:
         """The lines that are not one JSON object, with their file name and line number."""

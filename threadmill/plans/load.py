@@ -1,67 +1,119 @@
-"""Load records into the stored tables. The first line of an id wins and is never updated."""
+"""Load records into the stored tables. The first line of an id wins and is never updated.
+
+Each job takes one kind of record or both. What it loads becomes visible at once, in both tables.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.operators.cleaning import parse_and_clean
 from threadmill.operators.normalizing import normalize_cleaned, parse_and_normalize
 from threadmill.operators.parsing import records_of, rejects_of, require_no_rejects
-from threadmill.schemas import RecordKind
+from threadmill.schemas import KINDS, RecordKind
 from threadmill.scratch import materialize
+from threadmill.session import side_by_side
 from threadmill.sources.dumps import read_dumps
 from threadmill.sources.jsonl import object_format, read_cleaned, write_rejects
 from threadmill.sources.layout import Themes, folder_name, theme_list
 from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 from threadmill.sources.theme_files import write_file
 
+Kinds = RecordKind | Iterable[RecordKind]
+Tables = dict[RecordKind, RecordTable]
+
 
 def load_cleaned(
-    spark: SparkSession, root: str, themes: Themes, kind: RecordKind, load_id: str | None = None
-) -> RecordTable:
-    """Load the themes' cleaned files."""
-    return load_records(read_cleaned(spark, root, themes, kind, numbered=True), root, kind, load_id)
+    spark: SparkSession, root: str, themes: Themes, kinds: Kinds = KINDS, load_id: str | None = None
+) -> Tables:
+    """Load the themes' cleaned files, and return the tables as that leaves them."""
+    themes = theme_list(themes)
+    records = _each(kinds, lambda kind: read_cleaned(spark, root, themes, kind, numbered=True))
+    return load_together(records, root, load_id)
 
 
 def load_raw(
     spark: SparkSession,
     root: str,
     themes: Themes,
-    kind: RecordKind,
+    kinds: Kinds = KINDS,
     load_id: str | None = None,
     strict: bool = False,
-) -> RecordTable:
+) -> Tables:
     """Load the themes' raw dumps without cleaning them, so that absent keys get defaults.
 
     Malformed lines go to ``<theme>_<kind>.rejected.jsonl`` or, if ``strict``, fail the job
     before anything is written.
     """
-    themes = theme_list(themes)
-    parsed = read_dumps(spark, root, themes, kind, parse_and_normalize)
+    themes, store = theme_list(themes), Store(spark, root)
+    parsed = _each(kinds, lambda kind: read_dumps(spark, root, themes, kind, parse_and_normalize))
     if strict:
-        require_no_rejects(parsed)
-    write_rejects(parsed, root, themes, kind)
-    table = RecordTable(spark, root, kind)
-    table.load(records_of(parsed), load_id)
-    return table
+        side_by_side(require_no_rejects, parsed.values())
+    side_by_side(lambda kind: write_rejects(parsed[kind], root, themes, kind), parsed)
+    store.load({kind: records_of(lines) for kind, lines in parsed.items()}, load_id)
+    return store.tables()
+
+
+def load_together(
+    records: Mapping[RecordKind, DataFrame], root: str, load_id: str | None = None
+) -> Tables:
+    """Load cleaned records that are at hand as a DataFrame for each kind."""
+    store = Store(next(iter(records.values())).sparkSession, root)
+    store.load({kind: normalize_cleaned(rows, kind) for kind, rows in records.items()}, load_id)
+    return store.tables()
 
 
 def load_records(
     records: DataFrame, root: str, kind: RecordKind, load_id: str | None = None
 ) -> RecordTable:
-    """Load cleaned records that are at hand as a DataFrame."""
-    table = RecordTable(records.sparkSession, root, kind)
-    table.load(normalize_cleaned(records, kind), load_id)
-    return table
+    """The same for a single kind."""
+    load_together({kind: records}, root, load_id)
+    return RecordTable(records.sparkSession, root, kind)
 
 
-def load_delivery(lines: DataFrame, root: str, kind: RecordKind, load_id: str) -> RecordTable:
+def load_delivery(lines: Mapping[RecordKind, DataFrame], root: str, load_id: str) -> Tables:
     """Clean a delivery of raw lines from any themes and add the records not seen before.
 
     Malformed lines go to ``<root>/rejected/<kind>.<load_id>.jsonl``.
     """
-    parsed = materialize(parse_and_clean(lines, kind))
-    rejects = rejects_of(parsed)
-    path = f"{root}/rejected/{kind.name}.{folder_name(load_id)}.jsonl"
-    write_file(rejects.hint("rebalance"), path, object_format(rejects.columns))
-    return load_records(records_of(parsed), root, kind, load_id)
+
+    def clean(kind: RecordKind) -> DataFrame:
+        parsed = materialize(parse_and_clean(lines[kind], kind))
+        rejects = rejects_of(parsed)
+        path = f"{root}/rejected/{kind.name}.{folder_name(load_id)}.jsonl"
+        write_file(rejects.hint("rebalance"), path, object_format(rejects.columns))
+        return records_of(parsed)
+
+    return load_together(_each(lines, clean), root, load_id)
+
+
+def preview_load(records: DataFrame, table: RecordTable) -> DataFrame:
+    """What loading ``records`` would do to each theme, without changing the table.
+
+    Each of the ``offered_rows`` is one of the ``erased_rows``, which may not come back, of the
+    ``repeated_rows``, whose id an earlier line has, of the ``known_rows`` or of the ``new_rows``.
+    """
+    narrow = materialize(records.select("line_no", "theme", "id", "author"))
+    permitted = table.permitted(narrow)
+    firsts, _ = table.offer(permitted.drop("author"))
+    steps = (narrow, permitted, firsts, firsts.where(~F.col("is_reserve")))
+    passed = [rows.select("theme", F.lit(step).alias("step")) for step, rows in enumerate(steps)]
+    offered, allowed, distinct, new = (F.count_if(F.col("step") == step) for step in range(4))
+    themes = reduce(DataFrame.union, passed).groupBy("theme")
+    return themes.agg(
+        offered.alias("offered_rows"),
+        (offered - allowed).alias("erased_rows"),
+        (allowed - distinct).alias("repeated_rows"),
+        (distinct - new).alias("known_rows"),
+        new.alias("new_rows"),
+    )
+
+
+def _each(kinds: Kinds, read: Callable[[RecordKind], DataFrame]) -> dict[RecordKind, DataFrame]:
+    kinds = [kinds] if isinstance(kinds, RecordKind) else list(kinds)
+    return dict(zip(kinds, side_by_side(read, kinds)))

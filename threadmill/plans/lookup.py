@@ -10,49 +10,64 @@ from pyspark.sql import functions as F
 
 from threadmill.operators import activity
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.schemas import COMMENTS, KINDS, RecordKind
+from threadmill.schemas import COMMENTS, RecordKind
 from threadmill.scratch import materialize
 from threadmill.sources.archive import for_both_kinds
-from threadmill.sources.record_table import RecordTable
+from threadmill.sources.layout import Themes, theme_list
+from threadmill.sources.store import Store
+
+# Up to this many names become a filter of the scan, which tests them against its Bloom filters.
+MOST_NAMES_IN_FILTER = 500
 
 
 def query_table(
-    spark: SparkSession, root: str, sql: str, args: Mapping[str, Any] | Sequence[Any] = ()
+    spark: SparkSession,
+    root: str,
+    sql: str,
+    args: Mapping[str, Any] | Sequence[Any] = (),
+    themes: Themes | None = None,
 ) -> DataFrame:
     """Run ``sql`` with the stored tables as the session's views ``comments`` and ``posts``.
 
     ``args`` are bound to its ``:name`` or ``?`` markers as values and never become SQL text.
+    With ``themes``, the views have only those, and the files of other shelves are never opened.
+    A test of ``author`` for given names skips the row groups that have none of them.
     """
-    for kind in KINDS:
-        RecordTable(spark, root, kind).read().createOrReplaceTempView(kind.table)
+    themes = None if themes is None else theme_list(themes)
+    for kind, table in Store(spark, root).tables().items():
+        table.read(themes).createOrReplaceTempView(kind.table)
     return spark.sql(sql, args=dict(args) if isinstance(args, Mapping) else list(args))
 
 
 def author_history(requests: DataFrame, root: str) -> DataFrame:
     """Everything stored by the requested authors; ``content`` is a body or a title."""
-    names = _requested_names(requests)
+    rows = _requested_rows(requests, root)
 
     def history(kind: RecordKind) -> DataFrame:
         content = F.col("body" if kind is COMMENTS else "title").alias("content")
-        rows = _rows_by(names, root, kind)
-        return rows.select("line_no", "theme", "author", "id", "created_utc", "score", content)
+        origin = ("line_no", "theme", "author", "id")
+        return rows[kind].select(*origin, "created_utc", "score", content)
 
     return for_both_kinds(history)
 
 
 def author_stats_lookup(requests: DataFrame, root: str) -> DataFrame:
     """Answer each request with its author's counts over all themes, or with zeros."""
-    names = _requested_names(requests)
-    comments, posts = (_rows_by(names, root, kind) for kind in KINDS)
+    comments, posts = _requested_rows(requests, root).values()
     stats = activity.author_stats(comments, posts, activity.OVER_ALL_THEMES)
     return activity.attach_user_stats(requests, stats, "request_id").drop("num_posts")
 
 
-def _requested_names(requests: DataFrame) -> DataFrame:
-    """Saved, so that a short list is known to be short and the tables are not shuffled."""
-    return materialize(activity.drop_null_authors(requests).select("author").distinct())
+def _requested_rows(requests: DataFrame, root: str) -> dict[RecordKind, DataFrame]:
+    """Each table's rows by the requested authors. A list too long for a filter is joined."""
+    names = materialize(activity.drop_null_authors(requests).select("author").distinct())
+    listed = [row.author for row in names.limit(MOST_NAMES_IN_FILTER + 1).collect()]
 
+    def chosen(stored: DataFrame) -> DataFrame:
+        if len(listed) <= MOST_NAMES_IN_FILTER:
+            return stored.where(F.col("author").isin(listed))
+        hot = hot_keys(stored, "author")
+        return lookup_join(stored, names, "author", hot=hot, spread_by="line_no")
 
-def _rows_by(names: DataFrame, root: str, kind: RecordKind) -> DataFrame:
-    stored = RecordTable(names.sparkSession, root, kind).read()
-    return lookup_join(stored, names, "author", hot=hot_keys(stored, "author"), spread_by="line_no")
+    tables = Store(requests.sparkSession, root).tables()
+    return {kind: chosen(table.read()) for kind, table in tables.items()}

@@ -6,6 +6,7 @@ Every route can be stopped and started again, and picks up dumps that arrived or
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,17 @@ from threadmill.filesystem import FileSystem, replacing
 from threadmill.operators import activity
 from threadmill.plans.counts import SUMMARY_FILE, write_counts
 from threadmill.plans.ingest import IngestedDumps, ingest_dumps
-from threadmill.plans.load import load_records
+from threadmill.plans.load import load_together
 from threadmill.plans.samples import write_head_samples
 from threadmill.schemas import COMMENTS, KINDS, RecordKind
 from threadmill.scratch import materialize
 from threadmill.session import side_by_side
 from threadmill.sources.archive import for_both_kinds
+from threadmill.sources.batches import Batch
 from threadmill.sources.jsonl import write_cleaned
 from threadmill.sources.layout import themes_of
 from threadmill.sources.parquet import cluster_by_theme
-from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 from threadmill.sources.tsv import read_tsv, save_tsv, write_tsv
 
 
@@ -36,7 +38,7 @@ def dumps_to_user_summary(
     ``counts/posts``, all as Parquet with a ``theme`` column.
     """
     ingested = ingest_dumps(spark, folder, root)
-    version = "".join(batch.name for batch in ingested.batches()[-1:])
+    version = ingested.version()
 
     def counts(kind: RecordKind) -> DataFrame:
         count = activity.comment_counts if kind is COMMENTS else activity.post_counts
@@ -58,7 +60,7 @@ def dumps_to_stored_tables(
 ) -> DataFrame:
     """Ingest, load and summarise the stored tables into ``<root>/stored_user_summary.tsv``."""
     load_ingested(spark, ingest_dumps(spark, folder, root), root)
-    comments, posts = (RecordTable(spark, root, kind).read() for kind in KINDS)
+    comments, posts = (table.read() for table in Store(spark, root).tables().values())
     summary = materialize(activity.user_summary_stored(activity.author_stats(comments, posts)))
     path = f"{root}/stored_user_summary.tsv"
     write_tsv(summary, path, order=activity.PER_THEME, single_file=single_file)
@@ -93,16 +95,15 @@ def sync_dumps(spark: SparkSession, folder: str, root: str) -> DataFrame:
     ``action`` is ``new``, ``replaced``, ``unchanged`` or ``damaged``. ``added_rows`` and
     ``stored_rows`` are counted in the tables afterwards. No stored row is ever updated.
     """
-    before = {kind: RecordTable(spark, root, kind).load_ids() for kind in KINDS}
-    load_ingested(spark, ingested := ingest_dumps(spark, folder, root), root)
+    before, ingested = Store(spark, root).tables(), ingest_dumps(spark, folder, root)
+    fresh = [batch.number for batch in load_ingested(spark, ingested, root)]
+    after = Store(spark, root).tables()
 
     def count(kind: RecordKind) -> DataFrame:
-        rows = RecordTable(spark, root, kind).read(with_load_id=True).groupBy("theme")
-        added = F.count_if(~F.col("load_id").isin(before[kind]))
+        rows = after[kind].read(with_load_id=True).groupBy("theme")
+        added = F.count_if(~F.col("load_id").isin(before[kind].load_ids()))
         return rows.agg(added.alias("added_rows"), F.count("*").alias("stored_rows"))
 
-    settled = set.intersection(*map(set, before.values()))
-    fresh = [batch.number for batch in ingested.batches() if batch.name not in settled]
     is_news = F.col("batch").isin(fresh) | (F.col("status") == "damaged")
     files = ingested.attempts().where(F.col("kind").isNotNull())
     log = files.join(for_both_kinds(count), ["kind", "theme"], "left").select(
@@ -113,16 +114,18 @@ def sync_dumps(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return activity.zero_fill(log, ["added_rows", "stored_rows"])
 
 
-def load_ingested(spark: SparkSession, ingested: IngestedDumps, root: str) -> None:
-    """Load each ingested batch under its own name, so that none is ever loaded twice."""
+def load_ingested(spark: SparkSession, ingested: IngestedDumps, root: str) -> list[Batch]:
+    """Load each ingested batch under its own name, and return those that were still to be loaded.
 
-    def load(kind: RecordKind) -> None:
-        loaded = set(RecordTable(spark, root, kind).load_ids())
-        for batch in ingested.batches():
-            if batch.name not in loaded:
-                load_records(ingested.records(kind, [batch]), root, kind, batch.name)
-
-    side_by_side(load, KINDS)
+    None is ever loaded twice, and one that has been withdrawn stays out.
+    """
+    states = [table.state for table in Store(spark, root).tables().values()]
+    done = set.intersection(*({*state.loads, *state.withdrawn} for state in states))
+    due = [batch for batch in ingested.batches() if batch.name not in done]
+    for batch in due:
+        records = side_by_side(partial(ingested.records, batches=[batch]), KINDS)
+        load_together(dict(zip(KINDS, records)), root, batch.name)
+    return due
 
 
 def _write_once(

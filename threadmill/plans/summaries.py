@@ -13,7 +13,7 @@ from threadmill.schemas import COMMENTS, SUBMISSIONS
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import read_cleaned
 from threadmill.sources.layout import Themes, in_theme_folder, theme_list
-from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 from threadmill.sources.theme_files import write_theme_files
 from threadmill.sources.tsv import tsv_format
 
@@ -42,12 +42,8 @@ def summarize_stored(
 ) -> DataFrame:
     """Summarise every author of the themes from the stored, de-duplicated tables."""
     themes = theme_list(themes)
-    stats = materialize(
-        activity.author_stats(
-            RecordTable(spark, root, COMMENTS).read(themes),
-            RecordTable(spark, root, SUBMISSIONS).read(themes),
-        )
-    )
+    comments, posts = (table.read(themes) for table in Store(spark, root).tables().values())
+    stats = materialize(activity.author_stats(comments, posts))
     summary = activity.user_summary_stored(stats)
     totals = activity.dataset_totals(stats, count_null_author=True)
     return write_stamped_summary(summary, totals, root, themes, single_file)

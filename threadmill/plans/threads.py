@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from threadmill.functions.ids import post_key
 from threadmill.functions.predicates import has_link
 from threadmill.graph.reading_order import reading_order
-from threadmill.schemas import KINDS
 from threadmill.scratch import materialize
 from threadmill.sources.jsonl import object_format
 from threadmill.sources.layout import paths_for
-from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 from threadmill.sources.theme_files import write_theme_files
 
 _WRITTEN = "thread_id place depth id author content created_utc score selftext".split()
 
 
-def export_threads(spark: SparkSession, root: str) -> DataFrame:
+def export_threads(spark: SparkSession, root: str, single_file: bool = True) -> DataFrame:
     """Replace each theme's ``<theme>_threads.jsonl`` and return its rows with their ``theme``.
 
     A thread starts with its post, at place and depth 0, if that is stored. Its comments follow
     from place 1. Rows without an id, and comments that name no post, belong to no thread.
     """
-    comments, posts = (RecordTable(spark, root, kind).read_in_order() for kind in KINDS)
+    comments, posts = (table.read_in_order() for table in Store(spark, root).tables().values())
     paths = paths_for(comments.select("theme").union(posts.select("theme")), root, "threads.jsonl")
     comments = comments.where(F.col("id").isNotNull() & has_link())
     replies = comments.join(reading_order(comments), "line_no").withColumns(
@@ -34,5 +33,6 @@ def export_threads(spark: SparkSession, root: str) -> DataFrame:
         {"thread_id": post_key(), "content": F.col("title"), "place": F.lit(0), "depth": F.lit(0)}
     )
     rows = materialize(replies.select("theme", *_WRITTEN).union(heads.select("theme", *_WRITTEN)))
-    write_theme_files(rows, root, paths, object_format(_WRITTEN), ["thread_id", "place"])
+    text = object_format(_WRITTEN)
+    write_theme_files(rows, root, paths, text, ["thread_id", "place"], single_file)
     return rows

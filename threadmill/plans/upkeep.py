@@ -1,38 +1,74 @@
-"""Jobs that rewrite the stored tables: compaction, and erasing authors who ask for it.
+"""Jobs that rewrite the stored tables: compaction, withdrawing a delivery and erasing authors.
 
-Each returns the superseded folders that it did not delete, because an earlier run wrote them.
-Readers no longer see those, and deleting them is left to the store's owner.
+None deletes what an earlier run wrote. Each returns such folders instead: readers no longer see
+them, and deleting them is left to the store's owner.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadmill.filesystem import FileSystem
 from threadmill.functions.predicates import is_user
-from threadmill.schemas import KINDS
-from threadmill.session import side_by_side
+from threadmill.operators.activity import zero_fill
+from threadmill.schemas import RecordKind
+from threadmill.sources.archive import for_both_kinds
+from threadmill.sources.layout import store_path
 from threadmill.sources.names import read_names
-from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
+
 
+def compact_tables(spark: SparkSession, root: str, settle: bool = False) -> list[str]:
+    """Merge each table's loads into files of even size, keeping every row and every load id.
+
+    ``settle`` also frees the blocked copies that are kept in case a delivery is withdrawn.
+    """
+    store = Store(spark, root)
+    store.compact(settle)
+    return store.leftovers()
 
-def compact_tables(spark: SparkSession, root: str) -> list[str]:
-    """Merge each table's loads into files of even size, keeping every row and every load id."""
-    tables = [RecordTable(spark, root, kind) for kind in KINDS]
-    side_by_side(RecordTable.compact, tables)
-    return [folder for table in tables for folder in table.retired_folders()]
+
+def withdraw_delivery(spark: SparkSession, root: str, load_id: str) -> list[str]:
+    """Take a load back out of both tables, so that the later copies it blocked take its place.
+
+    A corrected delivery can then be loaded under the same name. It comes after all other loads.
+    """
+    store = Store(spark, root)
+    store.withdraw(load_id)
+    return store.leftovers()
 
 
 def erase_authors(spark: SparkSession, root: str, names_file: str) -> list[str]:
-    """Erase the named authors' rows, and keep later loads from adding them or their ids again.
+    """Erase the named authors' rows, and keep later jobs from adding or publishing them again.
 
-    Both tables are written before either is switched, each by one rename. The erasure is complete
-    only once the returned folders, which may still hold such rows, have been deleted.
+    Both tables switch together. Returns everything below ``root`` that can still hold such rows:
+    superseded batches, ingested dumps, theme folders and other outputs. The erasure is complete
+    only once those have been deleted; what the jobs write anew is free of the erased rows.
     """
-    authors = read_names(spark, names_file).where(is_user()).select("author")
-    tables = [RecordTable(spark, root, kind) for kind in KINDS]
-    with ExitStack() as pending:
-        for table in tables:
-            pending.enter_context(table.erasing(authors))
-    return [folder for table in tables for folder in table.retired_folders()]
+    store = Store(spark, root)
+    store.erase(read_names(spark, names_file).where(is_user()))
+    names = FileSystem(spark, root).names_in(root, hidden=True)
+    outside = (f"{root.rstrip('/')}/{name}" for name in names)
+    return [*store.leftovers(), *(path for path in outside if path != store_path(root))]
+
+
+def delivery_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every load of each table, with the ``themes`` and ``stored_rows`` that it accounts for.
+
+    ``status`` is ``loaded``, ``settled`` if it can no longer be withdrawn, or ``withdrawn``.
+    """
+    tables = Store(spark, root).tables()
+
+    def log(kind: RecordKind) -> DataFrame:
+        state = tables[kind].state
+        groups = {"withdrawn": state.withdrawn, "loaded": state.loads, "settled": state.settled}
+        status = {name: label for label, names in groups.items() for name in names}
+        columns = [pa.array(values, pa.string()) for values in (status.keys(), status.values())]
+        loads = spark.createDataFrame(pa.table(columns, ["load_id", "status"]))
+        figures = F.count_distinct("theme").alias("themes"), F.count("*").alias("stored_rows")
+        counts = tables[kind].read(with_load_id=True).groupBy("load_id").agg(*figures)
+        return zero_fill(loads.join(counts, "load_id", "left"), ["themes", "stored_rows"])
+
+    return for_both_kinds(log)

@@ -15,22 +15,22 @@ from threadmill.operators import dedup
 from threadmill.operators.activity import zero_fill
 from threadmill.operators.cleaning import clean_lines
 from threadmill.operators.normalizing import normalize_cleaned
-from threadmill.plans import lookup, threads
+from threadmill.plans import lookup, threads, upkeep
 from threadmill.plans.latest import merge_delivery
-from threadmill.plans.load import load_delivery, load_records
+from threadmill.plans.load import load_delivery, load_records, load_together, preview_load
+from threadmill.plans.period import read_extract, retrieve_period
 from threadmill.plans.refresh import SavedSummary
 from threadmill.plans.reports import run_report
 from threadmill.plans.summaries import summarize_stored
-from threadmill.plans.upkeep import erase_authors
 from threadmill.queries import sql_parts as sql
 from threadmill.queries import users
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
 from threadmill.scratch import materialize, scratch_path
-from threadmill.session import side_by_side
 from threadmill.sources.archive import Archive, for_both_kinds
 from threadmill.sources.layout import themes_of
 from threadmill.sources.names import read_names
 from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 from threadmill.sources.tsv import read_tsv, write_tsv
 
 _COMMENTS = sql.stored_table(COMMENTS)
@@ -82,18 +82,17 @@ USER_SUMMARY_TABLES_SQL = f"""
 
 def append_new_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cleaned tables, add what is new in the raw delivery, and list all stored rows."""
-    archive, root = Archive(spark, folder), scratch_path(spark)
+    tables = Store(spark, _store_with_delivery(Archive(spark, folder))).tables()
 
-    def load_both(kind: RecordKind) -> DataFrame:
-        load_records(archive.cleaned(kind), root, kind, load_id="1")
-        stored = load_delivery(archive.raw(kind), root, kind, load_id="2").read(with_load_id=True)
+    def listed(kind: RecordKind) -> DataFrame:
+        stored = tables[kind].read(with_load_id=True)
         return stored.select(
             F.col("load_id").cast("int").alias("delivery"),
             *("line_no", "theme", "id", "author"),
             F.col(kind.text_field).alias("content"),
         )
 
-    return for_both_kinds(load_both)
+    return for_both_kinds(listed)
 
 
 def _deliveries(kind: RecordKind) -> str:
@@ -110,21 +109,58 @@ APPEND_NEW_DELIVERY_SQL = sql.both_kinds(
 )
 
 
+def preview_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: how many records of the raw delivery are new, stored already or repeated."""
+    archive = Archive(spark, folder)
+    tables = Store(spark, _new_store(archive)).tables()
+    return for_both_kinds(
+        lambda kind: preview_load(clean_lines(archive.raw(kind), kind), tables[kind])
+    )
+
+
+PREVIEW_DELIVERY_SQL = sql.both_kinds(
+    lambda kind: f"""
+    SELECT theme, count(*) AS offered_rows, CAST(0 AS BIGINT) AS erased_rows,
+        count(id) - count(DISTINCT id) AS repeated_rows,
+        count(DISTINCT id) FILTER (is_known) AS known_rows,
+        offered_rows - repeated_rows - known_rows AS new_rows
+    FROM {sql.cleaned_records(kind)}
+    LEFT JOIN (SELECT DISTINCT theme, id, true AS is_known FROM forum_{kind.table})
+        USING (theme, id)
+    GROUP BY theme"""
+)
+
+
+def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The themes and rows that each load accounts for: the cleaned tables, then the raw ones."""
+    archive = Archive(spark, folder)
+    return upkeep.delivery_log(spark, folder if archive.is_store else _store_with_delivery(archive))
+
+
+DELIVERY_LOG_SQL = f"""
+    SELECT kind, CAST(delivery AS VARCHAR) AS load_id, 'loaded' AS status,
+        count(DISTINCT theme) AS themes, count(line_no) AS stored_rows
+    FROM ({sql.both_kinds(lambda _kind: "SELECT unnest([1, 2]) AS delivery")})
+    LEFT JOIN ({APPEND_NEW_DELIVERY_SQL}) USING (kind, delivery)
+    GROUP BY kind, delivery"""
+
+
 def reload_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: what readers see after a stopped, a restarted and a repeated load."""
-    archive, root = Archive(spark, folder), scratch_path(spark)
+    archive, store = Archive(spark, folder), Store(spark, scratch_path(spark))
+    delivery = {kind: normalize_cleaned(archive.cleaned(kind), kind) for kind in KINDS}
+    with suppress(InterruptedError), store.loading(delivery, "initial"):
+        raise InterruptedError("stop between writing and committing")
+    runs = [store.tables()]
+    for load_id in ("initial", "repeat"):
+        store.load(delivery, load_id)
+        runs.append(store.tables())
 
-    def drill(kind: RecordKind) -> DataFrame:
-        rows, table = normalize_cleaned(archive.cleaned(kind), kind), RecordTable(spark, root, kind)
-        with suppress(InterruptedError), table.loading(rows, "initial"):
-            raise InterruptedError("stop between writing and committing")
-        views = [table.read()]
-        for load_id in ("initial", "repeat"):
-            table.load(rows, load_id)
-            views.append(table.read())
-        return _visible_rows(views, rows.select("theme").distinct())
+    def seen(kind: RecordKind) -> DataFrame:
+        views = [tables[kind].read() for tables in runs]
+        return _visible_rows(views, delivery[kind].select("theme").distinct())
 
-    return for_both_kinds(drill)
+    return for_both_kinds(seen)
 
 
 def _visible_rows(views: list[DataFrame], themes: DataFrame) -> DataFrame:
@@ -269,6 +305,38 @@ def export_threads(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("theme", "thread_id", "place", "depth", "id", "author", "content")
 
 
+def retrieve_study_period(
+    spark: SparkSession, folder: str, start: int = 1_672_531_200, end: int = 1_688_169_600
+) -> DataFrame:
+    """Write out a period, by default the first half of 2023, with all that it answers."""
+    output = scratch_path(spark)
+    retrieve_period(spark, _loaded_store(Archive(spark, folder)), None, (start, end), output)
+
+    def written(kind: RecordKind) -> DataFrame:
+        content = F.col("body" if kind is COMMENTS else "title").alias("content")
+        rows = read_extract(spark, output, kind)
+        return rows.select("line_no", "theme", "id", "author", "created_utc", content, "in_period")
+
+    return for_both_kinds(written)
+
+
+_IN_PERIOD = "(created_utc >= 1672531200 AND created_utc < 1688169600) IS TRUE AS in_period"
+RETRIEVE_STUDY_PERIOD_SQL = f"""
+    WITH RECURSIVE comments AS (SELECT *, {_IN_PERIOD} FROM {_COMMENTS}),
+    posts AS (SELECT *, {_IN_PERIOD} FROM {_POSTS}),
+    taken AS (
+        SELECT line_no, theme, link_id, parent_id FROM comments WHERE in_period
+        UNION SELECT parent.line_no, parent.theme, parent.link_id, parent.parent_id
+        FROM taken JOIN comments parent
+          ON parent.theme = taken.theme AND 't1_' || parent.id = taken.parent_id)
+    SELECT 'comments' AS kind, line_no, theme, id, author, created_utc, body AS content, in_period
+    FROM comments SEMI JOIN taken USING (line_no)
+    UNION ALL
+    SELECT 'submissions', line_no, theme, id, author, created_utc, title, in_period FROM posts
+    WHERE in_period OR EXISTS (
+        FROM taken WHERE taken.theme = posts.theme AND taken.link_id = 't3_' || posts.id)"""
+
+
 def erase_requested_authors(spark: SparkSession, folder: str) -> DataFrame:
     """A drill on a copy: erase the requested authors, load the raw delivery, and count the rows."""
     archive = Archive(spark, folder)
@@ -280,10 +348,11 @@ def erase_requested_authors(spark: SparkSession, folder: str) -> DataFrame:
 
     delivery = {kind: materialize(clean_lines(archive.raw(kind), kind)) for kind in KINDS}
     counts = [count("before", RecordTable.read), count("offered", lambda t: delivery[t.kind])]
-    erase_authors(spark, root, archive.path("author_lookups"))
+    upkeep.erase_authors(spark, root, archive.path("author_lookups"))
     counts.append(count("kept", RecordTable.read))
     counts.append(count("permitted", lambda table: table.permitted(delivery[table.kind])))
-    counts.append(count("after", lambda t: load_records(delivery[t.kind], root, t.kind).read()))
+    load_together(delivery, root)
+    counts.append(count("after", RecordTable.read))
 
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     return stacked.groupBy("kind", "theme").agg(
@@ -320,5 +389,11 @@ def _loaded_store(archive: Archive) -> str:
 
 def _new_store(archive: Archive) -> str:
     root = scratch_path(archive.spark)
-    side_by_side(lambda kind: load_records(archive.cleaned(kind), root, kind), KINDS)
+    load_together({kind: archive.cleaned(kind) for kind in KINDS}, root, load_id="1")
+    return root
+
+
+def _store_with_delivery(archive: Archive) -> str:
+    root = _new_store(archive)
+    load_delivery({kind: archive.raw(kind) for kind in KINDS}, root, load_id="2")
     return root

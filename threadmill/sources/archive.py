@@ -27,8 +27,9 @@ from threadmill.filesystem import FileSystem
 from threadmill.operators.normalizing import as_cleaned
 from threadmill.schemas import COMMENTS, KINDS, LINE_SCHEMA, SUBMISSIONS, RecordKind
 from threadmill.session import side_by_side
-from threadmill.sources.layout import table_path
+from threadmill.sources.layout import store_path
 from threadmill.sources.record_table import RecordTable
+from threadmill.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,11 @@ class Archive:
         files = FileSystem(self.spark, self.folder)
         if files.exists(self.cleaned_path(COMMENTS)):
             return False
-        return any(files.exists(table_path(self.folder, kind)) for kind in KINDS)
+        return files.exists(store_path(self.folder))
 
     def cleaned(self, kind: RecordKind) -> DataFrame:
         if self.is_store:
-            return as_cleaned(RecordTable(self.spark, self.folder, kind).read_in_order(), kind)
+            return as_cleaned(self._stored[kind].read_in_order(), kind)
         return self._read(self.cleaned_path(kind), kind.cleaned_schema)
 
     def raw(self, kind: RecordKind) -> DataFrame:
@@ -71,6 +72,10 @@ class Archive:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    @cached_property
+    def _stored(self) -> dict[RecordKind, RecordTable]:
+        return Store(self.spark, self.folder).tables()
+
     def _read(self, path: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 

@@ -71,16 +71,15 @@ class BatchFolder:
 
     def commit(self, name: str) -> AbstractContextManager[str]:
         """Yield a path to write to, which becomes the next batch if the block succeeds."""
-        if not re.fullmatch(_NAME, name) or name.startswith(_SNAPSHOT):
-            raise ValueError(f"{name!r} must match {_NAME} and not start with {_SNAPSHOT!r}")
+        require_batch_name(name)
         return self._commit(name)
 
     @contextmanager
     def snapshot(self) -> Iterator[str]:
         """As :meth:`commit`, for content that takes the place of all batches so far.
 
-        Those that this run wrote are then deleted. Those of earlier runs are kept, out of every
-        reader's sight, and :meth:`retired` lists them.
+        Those that this run wrote are then deleted. Those of earlier runs are kept in ``_replaced``,
+        out of every reader's sight.
         """
         with self._commit(f"{_SNAPSHOT}{unique_name()}") as staged:
             yield staged
@@ -93,11 +92,6 @@ class BatchFolder:
             self.files.remove(batch.path)
             _WRITTEN_BY_THIS_RUN.remove(batch)
 
-    def retired(self) -> list[str]:
-        """The folders of superseded batches that are still kept."""
-        folder = f"{self.path}/{REPLACED_FOLDER}"
-        return [f"{folder}/{name}" for name in self.files.names_in(folder)]
-
     def read(
         self, schema: StructType | str, part: str = "", batches: Sequence[Batch] | None = None
     ) -> DataFrame:
@@ -126,6 +120,12 @@ class BatchFolder:
         _WRITTEN_BY_THIS_RUN.add(batch)
 
 
+def require_batch_name(name: str) -> None:
+    """Raise ``ValueError`` unless ``name`` can be part of a batch's folder name."""
+    if not re.fullmatch(_NAME, name) or name.startswith(_SNAPSHOT):
+        raise ValueError(f"{name!r} must match {_NAME} and not start with {_SNAPSHOT!r}")
+
+
 def batch_number() -> Column:
     """The number of the batch that a row of :meth:`BatchFolder.read` belongs to."""
     return _from_folder_name(1).cast("bigint")

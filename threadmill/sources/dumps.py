@@ -1,8 +1,8 @@
-"""A theme's raw dump: ``<theme>_<kind>`` or, where only that exists, ``<theme>_<kind>.zst``."""
+"""Raw dumps. A theme's is ``<theme>_<kind>`` or, where only that exists, the same with ``.zst``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from threadmill.sources.zst import DumpFile, is_status_row, read_zst
 
 
 class DamagedDumpError(ValueError):
-    """A compressed dump that was asked for by theme cannot be decompressed to its end."""
+    """A compressed dump that was asked for by name cannot be decompressed to its end."""
 
 
 def read_dumps(
@@ -43,6 +43,28 @@ def read_dumps(
     return reduce(lambda plain, packed: plain.drop(RUN).unionByName(packed), parts)
 
 
+def read_sources(
+    spark: SparkSession, sources: Sequence[str], prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """As :func:`read_dumps`, for files of any name. ``source_no``, from 0, replaces the theme."""
+    if not sources or len(set(sources)) < len(sources):
+        raise ValueError("name at least one source, and each only once")
+    scans, compressed, parts = [], [], []
+    for path in sources:
+        if not (files := FileSystem(spark, path)).exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
+        if path.endswith(".zst"):
+            compressed.append(DumpFile(files.uri(path), files.size(path), theme=path))
+        else:
+            scans.append(scan_lines(spark, [path], F.lit(path)))
+    if scans:
+        parts.append(number_lines(prepare(reduce(DataFrame.union, scans))).drop(RUN))
+    if compressed:
+        parts.append(_require_undamaged(materialize(prepare(read_zst(spark, compressed)))))
+    number = F.array_position(F.lit(list(sources)), F.col("theme")) - 1
+    return reduce(DataFrame.unionByName, parts).withColumn("source_no", number).drop("theme")
+
+
 def _find_dumps(
     files: FileSystem, paths: Mapping[str, str], kind: RecordKind
 ) -> tuple[list[str], list[DumpFile]]:

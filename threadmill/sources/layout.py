@@ -93,6 +93,11 @@ def rejected_paths(root: str, themes: Themes, kind: RecordKind) -> dict[str, str
     return theme_paths(root, themes, f"{kind.name}.rejected.jsonl")
 
 
+def store_path(root: str) -> str:
+    """The folder of both stored tables."""
+    return f"{root.rstrip('/')}/tables"
+
+
 def table_path(root: str, kind: RecordKind) -> str:
     """The stored table of a kind. All themes share it."""
-    return f"{root.rstrip('/')}/tables/{kind.table}"
+    return f"{store_path(root)}/{kind.table}"

@@ -1,153 +1,180 @@
-"""The stored comments and posts tables: typed, append-only, each id once per theme."""
+"""Reading the stored comments and posts tables: typed, with each id once per theme."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from threadmill.filesystem import unique_name
-from threadmill.operators.dedup import dedup_first, new_rows_only
+from threadmill.operators.dedup import first_by
 from threadmill.operators.skew import small_side
 from threadmill.schemas import RecordKind
-from threadmill.sources.batches import BatchFolder, batch_name, batch_number
+from threadmill.scratch import materialize
+from threadmill.sources import table_layout as layout
+from threadmill.sources.batches import batch_name, batch_number
+from threadmill.sources.buckets import Buckets
 from threadmill.sources.layout import Themes, table_path, theme_list
-from threadmill.sources.parquet import cluster_by_theme
+from threadmill.sources.manifest import ERASURES, Manifest, StoredBatch, TableState
 
-_MAX_THEMES_IN_FILTER = 10_000
-# A snapshot states each row's load in these columns. Elsewhere the folder's name tells it.
 _LOAD_FIELDS = [StructField("load_id", StringType()), StructField("load_no", LongType())]
-_ERASED_AUTHORS, _ERASED_IDS = "_erased/authors", "_erased/ids"
+# Many small loads can add up to more than their few buckets' tasks should compare.
+_MOST_IDS_PER_TASK = 32 * layout.ROWS_PER_BUCKET
 
 
 class RecordTable:
-    """The stored table of one kind below ``root``. The first load creates it.
+    """The stored table of one kind below ``root``, as it is now or as of a given ``state``.
 
-    Every load is one batch of plain Parquet, so other tools can read the folder directly.
     Besides the record's fields, a row has its ``theme`` and the ``line_no`` it was loaded from.
     """
 
-    def __init__(self, spark: SparkSession, root: str, kind: RecordKind) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, kind: RecordKind, state: TableState | None = None
+    ) -> None:
         self.kind = kind
-        self._loads = BatchFolder(spark, table_path(root, kind))
+        self._spark, self._root, self._state = spark, root, state
+        self._path = table_path(root, kind)
+
+    @property
+    def state(self) -> TableState:
+        return self._state or Manifest(self._spark, self._root).read()[self.kind]
 
     def load_ids(self) -> list[str]:
-        """The names of the completed loads, oldest first."""
-        return self._loads.names()
+        """The names of the completed loads that have not been withdrawn, oldest first."""
+        return self.state.loads
 
     def read(self, themes: Themes | None = None, with_load_id: bool = False) -> DataFrame:
         """The rows of all loads completed so far, for the given themes or for all."""
-        if with_load_id:
-            rows = self._with_loads().drop("load_no")
-        else:
-            rows = self._loads.read(self.kind.stored_schema)
-        return rows if themes is None else rows.where(rows.theme.isin(theme_list(themes)))
+        return self.read_with_loads(themes).drop("load_no", *[] if with_load_id else ["load_id"])
+
+    def read_with_loads(self, themes: Themes | None = None) -> DataFrame:
+        """The same with ``load_id`` and the rising ``load_no``. Only the themes' shelves are read."""
+        if themes is None:
+            return self._scan(_folders(self.state.batches))
+        themes = theme_list(themes)
+        rows = self._scan(_folders(self.state.batches, set(map(layout.shelf_of, themes))))
+        return rows.where(rows.theme.isin(themes))
 
     def read_in_order(self) -> DataFrame:
         """All rows, with a ``line_no`` that is unique in the table and rises from load to load.
 
         The lines of each load and theme are shifted to a range of their own. Numbers too far apart
-        for that are not those of files, and are left as they are.
+        for that are not those of files, and the rows are then sorted into the same order instead.
         """
-        rows, keys = self._with_loads(), ["load_no", "theme"]
+        rows, keys = self.read_with_loads(), ["load_no", "theme"]
         line = F.col("line_no").cast("decimal(28,0)")
-        ranges = rows.groupBy(*keys).agg(
+        spans = rows.groupBy(*keys).agg(
             (F.max(line) - F.min(line) + 1).alias("span"), F.max(line).alias("last")
         )
-        fits = F.sum("span").over(Window.partitionBy()) < 2**62
-        shift = F.when(fits, F.sum("span").over(Window.orderBy(*keys)) - F.col("last")).otherwise(0)
-        shifted = rows.join(small_side(ranges.select(*keys, shift.alias("shift"))), keys)
-        renumbered = shifted.withColumn("line_no", (line + F.col("shift")).cast("bigint"))
-        return renumbered.select(self.kind.stored_schema.names)
-
-    def load(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add the first line of each id that is not stored yet, and every row without an id.
-
-        ``rows`` are in stored form. Repeating a ``load_id`` does nothing, which makes a retry
-        safe even for rows without an id.
-        """
-        if load_id is None or load_id not in self._loads:
-            with self.loading(rows, load_id):
-                pass
-
-    @contextmanager
-    def loading(self, rows: DataFrame, load_id: str | None = None) -> Iterator[DataFrame]:
-        """Write a load and yield the rows it would add; commit only if the block succeeds."""
-        with self._loads.commit(load_id or unique_name()) as staged:
-            self.additions(rows).write.parquet(staged)
-            yield rows.sparkSession.read.schema(self.kind.stored_schema).parquet(staged)
-
-    def additions(self, rows: DataFrame) -> DataFrame:
-        """What a load writes. Whole rows are shuffled once; clustering is left to compaction."""
-        unseen = self._unseen(self.permitted(rows.to(self.kind.stored_schema)))
-        return unseen.sortWithinPartitions("theme", "author")
+        end = F.sum("span").over(Window.partitionBy("load_no").orderBy("theme"))
+        ranges = small_side(spans.withColumn("end", end))
+        stride, last_load = (int(n or 0) for n in ranges.agg(*map(F.max, ("end", "load_no"))).first())
+        if stride * last_load < 2**63:
+            shifted = (F.col("load_no") - 1) * stride + F.col("end") + line - F.col("last")
+            rows = rows.join(ranges, keys).withColumn("line_no", shifted.cast("bigint"))
+        else:
+            in_order = rows.orderBy(*keys, "line_no")
+            rows = materialize(in_order.withColumn("line_no", F.monotonically_increasing_id()))
+        return rows.select(self.kind.stored_schema.names)
+
+    def contents(self, batches: Sequence[StoredBatch] | None = None) -> DataFrame:
+        """The stored rows of the batches and, marked ``is_reserve``, the copies that they blocked."""
+        batches = self.state.batches if batches is None else batches
+        reserves = [f"{batch.folder}/{layout.RESERVE}" for batch in batches if batch.has_reserve]
+        stored = self._scan(_folders(batches)).withColumn("is_reserve", F.lit(False))
+        return stored.union(self._scan(reserves).withColumn("is_reserve", F.lit(True)))
+
+    def erasures(self) -> tuple[DataFrame, DataFrame]:
+        """Each erased ``author``, and the ``theme`` and ``id`` of each erased record."""
+        folders = [f"{folder}/{ERASURES}" for folder in [self.state.erasures] if folder]
+        authors = self._parquet([f"{folder}/authors" for folder in folders], "author string")
+        return authors, self._parquet([f"{f}/ids" for f in folders], "theme string, id string")
 
     def permitted(self, rows: DataFrame) -> DataFrame:
         """The rows that are neither by an erased author nor a copy of an erased record."""
-        if not self._has_erasures():
+        if not self.state.erasures:
             return rows
-        authors, ids = self._erasures()
-        by_others = rows.join(small_side(authors), "author", "left_anti")
-        return by_others.join(small_side(ids), ["theme", "id"], "left_anti").select(rows.columns)
-
-    def compact(self) -> None:
-        """Replace all loads by one batch, clustered by theme, whose files follow its size."""
-        with self._loads.snapshot() as staged:
-            cluster_by_theme(self._with_loads(), "author").write.parquet(staged)
-            if self._has_erasures():
-                self._write_erasures(staged, *self._erasures())
-
-    @contextmanager
-    def erasing(self, authors: DataFrame) -> Iterator[None]:
-        """Write the table without the rows of each ``author``; commit if the block succeeds."""
-        earlier_authors, earlier_ids = self._erasures()
-        rows, names = self._with_loads(), small_side(authors.union(earlier_authors).distinct())
-        ids = rows.join(names, "author", "left_semi").select("theme", "id").dropna()
-        kept = rows.join(names, "author", "left_anti").select(rows.columns)
-        with self._loads.snapshot() as staged:
-            cluster_by_theme(kept, "author").write.parquet(staged)
-            self._write_erasures(staged, names, ids.union(earlier_ids))
-            yield
-
-    def retired_folders(self) -> list[str]:
-        """Superseded batches of earlier runs, which are kept but no longer read."""
-        return self._loads.retired()
-
-    def _with_loads(self) -> DataFrame:
-        rows = self._loads.read(StructType([*self.kind.stored_schema, *_LOAD_FIELDS]))
+        return without_erased(rows, *map(small_side, self.erasures()))
+
+    def offer(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """What a load of ``rows`` would write, and how many they are.
+
+        That is the first line of each id in a theme and every row without an id, marked
+        ``is_reserve`` if the id is stored already. Copies are reduced before the shuffle.
+        """
+        ends = (pick(name) for name in ("theme", "id") for pick in (F.min, F.max))
+        extents = rows.groupBy(layout.shelf()).agg(F.count("*").alias("rows"), *ends).collect()
+        count = sum(extent.rows for extent in extents)
+        offered = first_by(layout.with_keys(rows), layout.KEYS, "line_no")
+        offered = offered.withColumn("is_reserve", F.lit(False))
+        for buckets, known in self._known_ids(extents, layout.buckets_for(self._spark, count)):
+            marks = known.withColumn("is_known", F.lit(True))
+            compared = buckets.arrange(offered).join(marks, layout.KEYS, "left")
+            offered = compared.withColumn("is_reserve", F.coalesce("is_known", "is_reserve"))
+            offered = offered.drop("is_known")
+        return offered, count
+
+    def _known_ids(self, extents: list[Row], own: Buckets) -> Iterator[tuple[Buckets, DataFrame]]:
+        """The stored keys that a load can repeat, in groups that are each arranged in one way.
+
+        Batches at least as large as the load stay where they lie, and the load comes to their
+        buckets. The keys of smaller ones are fewer than the load's rows, so those move instead.
+        Ids grow with time, so the scans skip most earlier loads by their Parquet statistics.
+        """
+        ranges = {extent.shelf: _within(*extent[2:]) for extent in extents if None not in extent}
+        groups, moving = defaultdict(list), []
+        for batch in self.state.batches:
+            if ranges and _folders([batch], ranges):
+                groups[batch.buckets].append(batch)
+        is_nearby = reduce(or_, ranges.values(), F.lit(False))
+        for count, batches in list(groups.items()):
+            if count < own.count or sum(b.rows for b in batches) > count * _MOST_IDS_PER_TASK:
+                moving += groups.pop(count)
+        if moving:
+            rows = self._scan(_folders(moving, ranges)).where(is_nearby)
+            size = sum(b.rows for b in moving) if all(b.buckets for b in moving) else rows.count()
+            buckets = max(own, layout.buckets_for(self._spark, size), key=lambda b: b.count)
+            keys = rows.select("theme", "id", F.when(F.isnotnull("id"), 0).cast("bigint"))
+            yield buckets, buckets.arrange(keys.toDF(*layout.KEYS))
+        for count, batches in sorted(groups.items()):
+            buckets, folders = Buckets(count, layout.KEYS), _folders(batches, ranges)
+            keys = buckets.read(self._spark, self._path, folders, layout.KEY_SCHEMA)
+            yield buckets, keys.where(is_nearby)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._parquet(folders, StructType([*self.kind.stored_schema, *_LOAD_FIELDS]))
+        # Plain batches, found in a store without a manifest, state their load in their name.
         origin = {"load_id": batch_name(), "load_no": batch_number()}
         return rows.withColumns({name: F.coalesce(name, value) for name, value in origin.items()})
 
-    def _has_erasures(self) -> bool:
-        oldest = self._loads.batches()[:1]
-        return any(self._loads.files.exists(f"{batch.path}/{_ERASED_AUTHORS}") for batch in oldest)
+    def _parquet(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        rows = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # Telling Spark that there is nothing lets it drop whole joins against an empty table.
+        return rows if paths else rows.where(F.lit(False))
 
-    def _erasures(self) -> tuple[DataFrame, DataFrame]:
-        oldest = self._loads.batches()[:1]
-        authors = self._loads.read("author string", _ERASED_AUTHORS, oldest)
-        return authors, self._loads.read("theme string, id string", _ERASED_IDS, oldest)
 
-    @staticmethod
-    def _write_erasures(staged: str, authors: DataFrame, ids: DataFrame) -> None:
-        authors.write.parquet(f"{staged}/{_ERASED_AUTHORS}")
-        ids.hint("rebalance").write.parquet(f"{staged}/{_ERASED_IDS}")
+def without_erased(rows: DataFrame, authors: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have none of the ``authors`` and none of the themes' ``ids``."""
+    by_others = rows.join(authors, "author", "left_anti")
+    return by_others.join(ids, ["theme", "id"], "left_anti").select(rows.columns)
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """Compare only with the stored rows of the same themes and the same range of ids.
 
-        Ids grow with time, so the scan skips most earlier loads by their Parquet statistics.
-        """
-        if not self._loads.batches():
-            return dedup_first(rows)
-        extents = rows.groupBy("theme").agg(F.min("id"), F.max("id")).dropna()
-        found = extents.limit(_MAX_THEMES_IN_FILTER + 1).collect()
-        if not found:
-            return dedup_first(rows)
-        if len(found) > _MAX_THEMES_IN_FILTER:
-            return new_rows_only(rows, self.read())
-        themes, lowest, highest = zip(*found)
-        nearby = self.read(themes).where(F.col("id").between(min(lowest), max(highest)))
-        return new_rows_only(rows, nearby)
+def _folders(batches: Sequence[StoredBatch], shelves: Collection[int] | None = None) -> list[str]:
+    """The fewest folders that hold the batches' stored rows on the given shelves, or on all."""
+    folders = []
+    for batch in batches:
+        wanted = [number for number in batch.shelves if shelves is None or number in shelves]
+        if not batch.buckets or wanted and wanted == batch.shelves:
+            folders.append(batch.folder)
+        else:
+            folders += (f"{batch.folder}/shelf={number}" for number in wanted)
+    return folders
+
+
+def _within(first_theme: str, last_theme: str, first_id: str, last_id: str) -> Column:
+    return F.col("theme").between(first_theme, last_theme) & F.col("id").between(first_id, last_id)

@@ -19,10 +19,12 @@ def texts(spark, sample_archive):
     return dict(tuples(queries.read_table(spark, sample_archive, "documents"), "doc_id", "text"))
 
 
-@pytest.mark.parametrize("name", ["similar_documents", "archived_pages"])
+@pytest.mark.parametrize(
+    "name", ["similar_documents", "archived_pages", "deduplicated_lines", "ranked_documents"]
+)
 def test_query_matches_its_sql(spark, sample_archive, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "benchmark"):
             connection.read_parquet(f"{sample_archive}/{table}.parquet").create_view(table)
         expected = connection.sql(getattr(queries, f"{name.upper()}_SQL"))
         found = getattr(queries, name)(spark, sample_archive)

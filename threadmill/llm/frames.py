@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import string
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize_measured
+from threadmill.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 2**25
 _STRIPES = 512
@@ -17,6 +23,12 @@ def text_or_empty(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with only A-Z lower-cased. Plain ``lower`` does that far faster for ASCII text."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}
@@ -38,6 +50,11 @@ def broadcast_within(rows: DataFrame, most_bytes: int) -> DataFrame:
     return F.broadcast(rows) if most_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def saved_small(rows: DataFrame) -> DataFrame:
+    """Save and measure ``rows``, and broadcast them if they are small."""
+    return broadcast_within(*_saved_with_size(rows))
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -46,20 +63,41 @@ def balanced_join(
     The lookup is saved and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that
     both sides are shuffled, with the rows of heavy keys salted by their ``spread_by`` column.
     """
-    saved, size = materialize_measured(lookup, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    saved, size = _saved_with_size(lookup)
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(saved), key, how)
     return lookup_join(rows, saved, key, hot=hot_keys(rows, key), spread_by=spread_by, how=how)
 
 
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The unchanged rows whose ``key`` is not in the one-column table ``unwanted``."""
+    """The unchanged rows whose ``key`` is not in the one-column table ``unwanted``.
+
+    Only copies of one row share such a key. No salt can tell those apart, so it is left to adaptive
+    execution to split their partition.
+    """
     name, mark = unused_name(rows, "key"), unused_name(rows, "unwanted")
     marks = unwanted.toDF(name).distinct().withColumn(mark, F.lit(True))
-    marked = balanced_join(rows.withColumn(name, key), marks, name, spread_by=name, how="left")
+    marked = rows.withColumn(name, key).join(saved_small(marks), name, "left")
     return marked.where(F.col(mark).isNull()).drop(name, mark)
 
 
+def for_each_block(
+    queries: DataFrame, block_bytes: int, answer: Callable[[Broadcast], DataFrame]
+) -> DataFrame:
+    """All answers to ``queries``, which are broadcast in turn as Arrow tables of bounded size.
+
+    Each block's answers are saved before the next is sent. No queries give one empty block.
+    """
+    saved, size = _saved_with_size(queries)
+    block_count, found = max(1, math.ceil(size / block_bytes)), []
+    for number in range(block_count):
+        block = saved.where(F.pmod(F.xxhash64("*"), F.lit(block_count)) == number)
+        shared = queries.sparkSession.sparkContext.broadcast(block.toArrow())
+        found.append(materialize(answer(shared)))
+        shared.destroy()
+    return reduce(DataFrame.union, found)
+
+
 def number_within(saved: DataFrame, group: str, order_by: list[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0, in a hashed order of ``order_by``.
 
@@ -77,3 +115,8 @@ def number_within(saved: DataFrame, group: str, order_by: list[str], name: str)
         .withColumn(name, F.col(before) + in_stripe - 1)
         .drop(stripe, before)
     )
+
+
+def _saved_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    saved, size = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return saved, size or 0

@@ -22,6 +22,7 @@ from threadmill.llm import (
     decontamination,
     html_extraction,
     language_id,
+    lexical_search,
     neighbours,
     packing,
     sharding,
@@ -30,6 +31,7 @@ from threadmill.llm import (
     warc,
 )
 from threadmill.llm.jaccard_join import JaccardJoin
+from threadmill.llm.line_dedup import drop_repeated_lines
 from threadmill.scratch import scratch_path
 
 SEQUENCE_TOKENS = 2048
@@ -37,6 +39,7 @@ END_OF_DOCUMENT_ID = 1
 SHARD_COUNT = 40
 ROW_OVERHEAD_BYTES = 16
 QUERY_EVERY = 50
+HITS_PER_ITEM = 50
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -188,3 +191,53 @@ ARCHIVED_PAGES_SQL = """
     FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
               if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload), NULL) AS first
           FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once each shared line stays only in its first holder."""
+    kept = drop_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+DEDUPLICATED_LINES_SQL = rf"""
+    WITH lines AS (
+        SELECT doc_id, unnest(own) AS line, generate_subscripts(own, 1) AS position
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS own FROM documents)),
+    keyed AS (
+        SELECT *, translate(regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g'),
+            '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS key
+        FROM lines),
+    judged AS (
+        SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS is_dropped
+        FROM keyed)
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT is_dropped), ''))
+            AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5."""
+    index = lexical_search.build_index(read_table(spark, sf_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, sf_dir, "benchmark"), HITS_PER_ITEM)
+
+
+_TERMS = f"""unnest(regexp_extract_all(translate(text,
+    '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{lexical_search.TERM}')) AS term"""
+RANKED_DOCUMENTS_SQL = f"""
+    WITH postings AS (
+        SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+            count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY doc_id, term),
+    corpus AS (SELECT count(DISTINCT doc_id) AS texts, sum(tf) AS terms FROM postings),
+    scores AS (
+        SELECT item_id, doc_id, CAST(sum(
+            CAST(floor(1000 * ln((2 * texts + 2) / (2 * df + 1))) AS BIGINT)
+            * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * texts // terms)))
+        ) AS BIGINT) AS score
+        FROM (SELECT DISTINCT item_id, {_TERMS} FROM benchmark) JOIN postings USING (term), corpus
+        GROUP BY item_id, doc_id)
+    SELECT item_id,
+        CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank,
+        doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= {HITS_PER_ITEM}"""

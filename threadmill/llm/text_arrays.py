@@ -33,6 +33,20 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
         yield from (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, and where each text's start and the last one's end."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    counts = lists.value_lengths().fill_null(0).to_numpy()
+    return lists.flatten(), np.append(0, np.cumsum(counts))
+
+
+def places_within(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of the given sizes: each member's group, and its place there from 0."""
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    return groups, np.arange(len(groups)) - (np.cumsum(sizes) - sizes)[groups]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -20,7 +20,7 @@ ROUTED = [
 NAMELESS = [{"subreddit": name} for name in (None, 7, "", "_a", "../a", "é", "a\n", "a" * 101)]
 
 
-def test_lines_keep_their_text_and_order_across_plain_and_compressed_files(spark, tmp_path, settings):
+def test_lines_keep_text_and_order_across_plain_and_compressed_files(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
     many = [json.dumps({"subreddit": ["cooking", "0.-_"][n % 2], "id": n}) for n in range(1_500)]
     sources = [tmp_path / name for name in ("march", "april.zst", "may")]

@@ -168,7 +168,8 @@ def test_lines_too_far_apart_to_shift_are_still_unique_and_in_order(spark, tmp_p
 def test_a_store_without_a_manifest_takes_further_loads(spark, tmp_path):
     rows = comments(spark, [{"id": "a"}])
     rows.write.parquet(str(tmp_path / "tables/comments/batch=000001-old"))
-    table = load_records(comments(spark, [{"id": "a"}, {"id": "b"}]), str(tmp_path), COMMENTS, "new")
+    later = comments(spark, [{"id": "a"}, {"id": "b"}])
+    table = load_records(later, str(tmp_path), COMMENTS, "new")
     found = tuples(table.read("demo", with_load_id=True), "id", "load_id")
     assert sorted(found) == [("a", "old"), ("b", "new")]
 

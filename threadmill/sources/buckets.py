@@ -45,7 +45,7 @@ class Buckets:
         with _registered(rows.sparkSession, path, schema, layout, options) as name:
             rows.write.insertInto(name)
 
-    def read(self, spark: SparkSession, base: str, folders: Sequence[str], schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, base: str, folders: list[str], schema: str) -> DataFrame:
         """All files below the given ``folders`` of ``base``, one partition per bucket."""
         layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
         pattern = f"{base}/{{{','.join(folders)}}}"

@@ -52,7 +52,7 @@ class RecordTable:
         return self.read_with_loads(themes).drop("load_no", *[] if with_load_id else ["load_id"])
 
     def read_with_loads(self, themes: Themes | None = None) -> DataFrame:
-        """The same with ``load_id`` and the rising ``load_no``. Only the themes' shelves are read."""
+        """The same with ``load_id`` and the rising ``load_no``, from the themes' shelves."""
         if themes is None:
             return self._scan(_folders(self.state.batches))
         themes = theme_list(themes)
@@ -72,7 +72,8 @@ class RecordTable:
         )
         end = F.sum("span").over(Window.partitionBy("load_no").orderBy("theme"))
         ranges = small_side(spans.withColumn("end", end))
-        stride, last_load = (int(n or 0) for n in ranges.agg(*map(F.max, ("end", "load_no"))).first())
+        highest = ranges.agg(F.max("end"), F.max("load_no")).first()
+        stride, last_load = (int(value or 0) for value in highest)
         if stride * last_load < 2**63:
             shifted = (F.col("load_no") - 1) * stride + F.col("end") + line - F.col("last")
             rows = rows.join(ranges, keys).withColumn("line_no", shifted.cast("bigint"))
@@ -82,7 +83,7 @@ class RecordTable:
         return rows.select(self.kind.stored_schema.names)
 
     def contents(self, batches: Sequence[StoredBatch] | None = None) -> DataFrame:
-        """The stored rows of the batches and, marked ``is_reserve``, the copies that they blocked."""
+        """The batches' stored rows and, marked ``is_reserve``, the copies that they blocked."""
         batches = self.state.batches if batches is None else batches
         reserves = [f"{batch.folder}/{layout.RESERVE}" for batch in batches if batch.has_reserve]
         stored = self._scan(_folders(batches)).withColumn("is_reserve", F.lit(False))

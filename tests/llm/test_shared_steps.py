@@ -60,6 +60,16 @@ def test_arrays_are_summed_through_several_levels(spark, monkeypatch):
     assert (total[0], total[-1], total.sum()) == (501, 500, 1_001)
 
 
+def test_the_tasks_of_a_sum_follow_the_size_of_its_input(spark, monkeypatch):
+    def count_tasks(total, _batch):
+        total[0] = 1
+
+    rows = spark.range(1_200, numPartitions=12)
+    assert totals.sum_over(rows, count_tasks, (1,), np.int64) == [4]
+    monkeypatch.setattr(totals, "_BYTES_PER_TASK", 1_600)
+    assert totals.sum_over(rows, count_tasks, (1,), np.int64) == [6]
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, like_a_cluster, monkeypatch):
     rows = spark.range(9).withColumn("key", F.col("id") % 3)
     lookup = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("value"))

@@ -50,9 +50,15 @@ def broadcast_within(rows: DataFrame, most_bytes: int) -> DataFrame:
     return F.broadcast(rows) if most_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def saved_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Save ``rows``, and measure their bytes as JSON on the way."""
+    saved, size = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return saved, size or 0
+
+
 def saved_small(rows: DataFrame) -> DataFrame:
     """Save and measure ``rows``, and broadcast them if they are small."""
-    return broadcast_within(*_saved_with_size(rows))
+    return broadcast_within(*saved_with_size(rows))
 
 
 def balanced_join(
@@ -63,7 +69,7 @@ def balanced_join(
     The lookup is saved and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that
     both sides are shuffled, with the rows of heavy keys salted by their ``spread_by`` column.
     """
-    saved, size = _saved_with_size(lookup)
+    saved, size = saved_with_size(lookup)
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(saved), key, how)
     return lookup_join(rows, saved, key, hot=hot_keys(rows, key), spread_by=spread_by, how=how)
@@ -88,7 +94,7 @@ def for_each_block(
 
     Each block's answers are saved before the next is sent. No queries give one empty block.
     """
-    saved, size = _saved_with_size(queries)
+    saved, size = saved_with_size(queries)
     block_count, found = max(1, math.ceil(size / block_bytes)), []
     for number in range(block_count):
         block = saved.where(F.pmod(F.xxhash64("*"), F.lit(block_count)) == number)
@@ -115,8 +121,3 @@ def number_within(saved: DataFrame, group: str, order_by: list[str], name: str)
         .withColumn(name, F.col(before) + in_stripe - 1)
         .drop(stripe, before)
     )
-
-
-def _saved_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    saved, size = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return saved, size or 0

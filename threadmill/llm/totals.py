@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.workers import map_batches
-from threadmill.session import shuffle_partitions
 
 _SCHEMA = "start bigint, cells binary"
 _BLOCK_CELLS = 2**16
 _FAN_IN = 128
-_PARTITIONS_PER_TASK = 16
+_BYTES_PER_TASK = 2**27
 
 
 def sum_over(
@@ -27,8 +26,9 @@ def sum_over(
 ) -> np.ndarray:
     """Start from zeros and let ``add`` add every batch of ``rows`` to the array, in place.
 
-    Each task fills an array of its own, so tasks are made long. Their arrays are cut into blocks
-    and summed in a tree of shuffles; only the one final array is collected.
+    Each task fills an array of its own, so small partitions are put together, to about 128 MB of
+    input a task. The arrays are cut into blocks and summed in a tree of shuffles; only the one
+    final array is collected.
     """
 
     def add_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,9 +43,8 @@ def sum_over(
         cells = sum(np.frombuffer(block.as_buffer(), dtype) for block in blocks["cells"])
         return pa.table({"start": blocks["start"][:1], "cells": [cells.tobytes()]})
 
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    width = max(cores, shuffle_partitions(spark) // _PARTITIONS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    width = max(cores, min(math.ceil(_input_bytes(rows) / _BYTES_PER_TASK), _FAN_IN**3))
     blocks = map_batches(rows.coalesce(width), add_rows, _SCHEMA)
     while True:
         width = math.ceil(width / _FAN_IN)
@@ -58,3 +57,9 @@ def sum_over(
     for start, cells in blocks.collect():
         total.ravel()[start : start + _BLOCK_CELLS] = np.frombuffer(cells, dtype)
     return total
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` come from. Spark takes an unknown one to be huge."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from pydoc_data.topics import topics
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +15,8 @@ from hypothesis import strategies as st
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, assert_extras_unchanged, frame, prose, with_clashing_columns
 from threadmill.llm import decontamination, queries
-from threadmill.llm.latent_space import right_singular_vectors
+from threadmill.llm.latent_space import Stretches, rarities, right_singular_vectors
+from threadmill.llm.leak_rules import LeakRules, common_subsequence, heaviest_subsequence
 
 ITEMS = "item_id bigint, text string, answer string"
 WORDS = st.lists(st.integers(0, 4), max_size=70)
@@ -25,7 +29,23 @@ def test_common_subsequence_equals_the_table_method(first, second):
         above, row = row, [0]
         for place, other in enumerate(second):
             row.append(above[place] + 1 if word == other else max(above[place + 1], row[-1]))
-    assert decontamination.common_subsequence(first, second) == row[-1]
+    assert common_subsequence(first, second) == row[-1]
+
+
+def heaviest_by_table(first, weights, second):
+    row = [0] * (len(second) + 1)
+    for word, weight in zip(first, weights):
+        above, row = row, [0]
+        for place, other in enumerate(second):
+            row.append(max(above[place] + weight * (word == other), above[place + 1], row[-1]))
+    return row[-1]
+
+
+@given(WORDS, WORDS)
+def test_the_heaviest_subsequence_equals_the_table_method(first, second):
+    weights = [3**word for word in first]
+    found = heaviest_subsequence(*map(np.array, (first, weights, second)))
+    assert found == heaviest_by_table(first, weights, second)
 
 
 def test_one_product_gives_the_leading_singular_vectors():
@@ -44,8 +64,7 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark, sample
     assert quoted == set(tuples(leaks, "doc_id", "item_id"))
 
 
-def test_copies_and_rewordings_are_found_and_lookalikes_are_not(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+def test_copies_and_rewordings_are_found_and_lookalikes_are_not(spark):
     rng = random.Random(0)
     story, question, short = prose(rng, 50), prose(rng, 40), prose(rng, 7)
     eastern = "".join(chr(0x4E00 + rng.randrange(900)) for _ in range(20))
@@ -71,7 +90,10 @@ def test_copies_and_rewordings_are_found_and_lookalikes_are_not(spark, monkeypat
     clean = [within(loose), within(story[::-1]), within(["forty", "two"]), *ODD_TEXTS]
     rows = [*enumerate([*(text for _, text in planted), *clean]), (0, planted[0][1])]
     docs = with_clashing_columns(frame(spark, rows), "item_id", "cosine")
-    leaks = decontamination.find_leaks(docs, frame(spark, items, ITEMS), answer="answer")
+    benchmark = frame(spark, items, ITEMS)
+    with pytest.warns(decontamination.SkippedItemsWarning) as caught:
+        leaks = decontamination.find_leaks(docs, benchmark, answer="answer", block_bytes=700)
+    assert sorted(n for own in caught for n in getattr(own.message, "item_ids", ())) == [5, 6, 7]
     expected = [(0, 1), *((key, item) for key, (item, _) in enumerate(planted))]
     assert sorted(tuples(leaks, "doc_id", "item_id")) == expected
 
@@ -98,10 +120,11 @@ def test_rewordings_at_the_limits_are_found_whatever_their_cosine(spark, answer)
     benchmark = frame(spark, items, ITEMS)
     leaks = decontamination.find_leaks(frame(spark, rows), benchmark, answer="answer")
     assert set(tuples(leaks, "doc_id", "item_id", "common_words")) == expected
-    assert -1 <= min(row.cosine for row in leaks.collect()) < 0.5
+    assert -1 <= min(row.cosine for row in leaks.where("found_by = 'clue'").collect()) < 0.5
 
 
-def test_leaks_equal_those_of_trying_every_window(spark):
+@pytest.mark.parametrize("min_weight", [0, 15])
+def test_leaks_equal_those_of_trying_every_window(spark, min_weight):
     # Made-up texts of so few different words that many windows are close to a limit by chance.
     rng = random.Random(2)
     vocabulary = [f"w{number:02}" for number in range(24)]
@@ -110,22 +133,88 @@ def test_leaks_equal_those_of_trying_every_window(spark):
     docs = [rng.choices(vocabulary, k=rng.randrange(200)) for _ in range(60)]
     docs += [[*prose(rng, size), *items[-1][size : size + 13]] for size in range(16)]
 
-    expected = {}
+    rows, expected = frame(spark, enumerate(map(" ".join, docs))), {}
+    space, hashes = decontamination.fit_latent_space(rows), Stretches.of(pa.array(vocabulary)).words
+    weight = dict(zip(vocabulary, rarities(space, hashes).tolist()))
+
+    def weighs(wanted, window, answer):
+        weights = [weight[word] for word in wanted]
+        found = heaviest_by_table(wanted, weights, window) + sum(map(weight.get, answer))
+        return found >= min(min_weight, 0.8 * sum(weights))
+
     for item, (wanted, answer) in enumerate(zip(items, answers)):
         width = len(wanted) + len(answer) + 2 * (16 + len(wanted) // 4)
         quotations = [" ".join(wanted[n : n + 13]) for n in range(len(wanted) - 12)]
         for doc, words in enumerate(docs):
             for window in (words[start : start + width] for start in range(len(words))):
-                common, text = decontamination.common_subsequence(wanted, window), " ".join(window)
+                common, text = common_subsequence(wanted, window), " ".join(window)
                 needed = 0.4 if " ".join(answer or wanted[-5:]) in text else 0.6
-                if common / len(wanted) >= needed or any(run in text for run in quotations):
+                given_answer = answer if needed == 0.4 else []
+                overlaps = common / len(wanted) >= needed and weighs(wanted, window, given_answer)
+                if overlaps or any(run in text for run in quotations):
                     expected[doc, item] = max(expected.get((doc, item), 0), common)
     benchmark = zip(range(len(items)), map(" ".join, items), map(" ".join, answers))
-    rows = frame(spark, enumerate(map(" ".join, docs)))
-    leaks = decontamination.find_leaks(rows, frame(spark, benchmark, ITEMS), answer="answer")
+    rules = LeakRules(min_weight=min_weight)
+    leaks = decontamination.find_leaks(rows, frame(spark, benchmark, ITEMS), rules, "answer")
     assert {(row.doc_id, row.item_id): row.common_words for row in leaks.collect()} == expected
 
 
+def test_the_latent_search_alone_finds_rewordings(spark, sample_archive, monkeypatch):
+    # Made-up rewordings: a quarter of an item's words are replaced by words of the document.
+    rng, benchmark = random.Random(3), queries.read_table(spark, sample_archive, "benchmark")
+    items, rows, planted = tuples(benchmark, "item_id", "text"), [], set()
+    docs, rules = queries.read_table(spark, sample_archive, "documents"), LeakRules(use_clues=False)
+    for key, text in tuples(docs, "doc_id", "text"):
+        if key % 3 == 0:
+            words, (item, original) = text.split(), rng.choice(items)
+            copy, place = original.split(), rng.randrange(len(words))
+            for changed in rng.sample(range(len(copy)), len(copy) // 4):
+                copy[changed] = rng.choice(words)
+            text = " ".join([*words[:place], *copy, *words[place:]])
+            planted.add((key, item))
+        rows.append((key, text))
+
+    def recall():
+        leaks = decontamination.find_leaks(frame(spark, rows), benchmark, rules)
+        found = set(tuples(leaks.where("found_by = 'cosine'"), "doc_id", "item_id"))
+        return len(planted & found) / len(planted)
+
+    assert recall() >= 0.9
+    nothing = np.zeros_like(decontamination.fit_latent_space(frame(spark, [])))
+    monkeypatch.setattr(decontamination, "fit_latent_space", lambda _texts: nothing)
+    assert recall() == 0
+
+
+def test_short_questions_flag_their_copies_but_no_unrelated_prose(spark):
+    items = [
+        (0, "What is the capital of France?", "Paris"),
+        (1, "What is the name of the largest planet?", None),
+        (2, "Which of the following is not a type of rock?", None),
+        (3, "How many of the players are in a team?", "11"),
+        (4, "Who wrote Hamlet?", "William Shakespeare"),
+        (5, "Quixotic zebras juggle velvet marmalade", None),
+    ]
+    # Made-up leaks, one for each item, and then lookalikes.
+    leaks = ["The capital of France is Paris.", "So what is the name of our largest planet, then?"]
+    leaks += [text for _, text, _ in items[2:4]]
+    leaks += ["Q: who wrote Hamlet? A: It was William Shakespeare.", f"Say: {items[5][1]}!"]
+    clean = ["What matters is the size of your garden.", "Who wrote Hamlet? Nobody knows."]
+    docs = frame(spark, enumerate([*leaks, *clean, *topics.values()]))
+    found = decontamination.find_leaks(docs, frame(spark, items, ITEMS), answer="answer")
+    assert sorted(tuples(found, "doc_id", "item_id")) == [(n, n) for n in range(6)]
+
+
+def test_a_benchmark_of_five_megabytes_takes_one_search(spark, monkeypatch):
+    rng = random.Random(4)
+    items = [(key, rng.randbytes(280).hex(" ", 7), None) for key in range(9_000)]
+    assert sum(len(text) for _, text, _ in items) > 5 * 2**20
+    monkeypatch.setattr(decontamination, "map_batches", Mock(wraps=decontamination.map_batches))
+    docs = frame(spark, [items[0][:2], items[-1][:2]]).coalesce(1)
+    found = decontamination.find_leaks(docs, frame(spark, items, ITEMS))
+    assert sorted(tuples(found, "item_id", "found_by")) == [(0, "cosine"), (8_999, "cosine")]
+    assert decontamination.map_batches.call_count == 1
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     item = " ".join(prose(random.Random(0), 30))
     rows = [(1, item), (1, "shares a key"), (None, item), (None, "no key"), (2, None)]

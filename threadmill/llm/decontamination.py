@@ -1,60 +1,39 @@
 """Finding benchmark items in training documents, whether copied or reworded.
 
-Every document is searched for clues that no leak can lack: an item's rare words, its answer or a
-quotation. The passages of those that have one are compared by cosine, in a latent semantic space,
-with the passages of the benchmark. A close passage nominates its surroundings, and so does a clue,
-since a rewording of the telling words can have any cosine. The longest common subsequence with the
-item, and the presence of its answer, then decide. No text is shuffled.
+Every passage of every document is compared by cosine, in a latent semantic space, with every
+passage of the benchmark. A close passage nominates its surroundings. Because a rewording of the
+telling words can have any cosine, clues that no leak can lack nominate as well: an item's rare
+words, its answer or a quotation. The common subsequence with the item, and the presence of its
+answer, then decide. No text is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import warnings
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from difflib import SequenceMatcher
-from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.clues import Clue, ClueIndex, run_hashes
-from threadmill.llm.frames import text_or_empty, without_keys
-from threadmill.llm.latent_space import PASSAGE_WORDS, Stretches, fit_latent_space, rarities
+from threadmill.llm.frames import for_each_block, text_or_empty, without_keys
+from threadmill.llm.item_index import EVIDENCE, ItemIndex
+from threadmill.llm.latent_space import Stretches, fit_latent_space
+from threadmill.llm.leak_rules import Items, LeakRules
 from threadmill.llm.text_arrays import slices
 from threadmill.llm.workers import map_batches
-from threadmill.scratch import materialize, materialize_measured
 
-# The benchmark is searched for in blocks of about this much text, each broadcast in turn.
-BLOCK_BYTES = 2**20
-_CLOSING_WORDS = 5
-_EVIDENCE = (
-    "cosine double, common_words bigint, longest_run bigint, item_words bigint, "
-    "answer_found boolean"
-)
+# The benchmark text that one scan searches for. A task needs about twenty times that in memory.
+BLOCK_BYTES = 2**23
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    """When a document holds an item.
+class SkippedItemsWarning(UserWarning):
+    """The ``item_ids`` have no answer and so few and common words that any text may hold them."""
 
-    Within some window, ``min_overlap`` of the item's words must occur in order, or
-    ``min_overlap_with_answer`` if its answer stands there word for word. A window is as long as
-    the item and its answer, plus a passage and a quarter of the item on either side. Windows around
-    passages of ``min_cosine`` are looked at first, but a leak is found whatever its cosine.
-    A quotation of ``min_run`` consecutive words is enough however long the item is.
-    Items of fewer than ``min_item_words`` cannot be told from chance and match nothing.
-    """
-
-    min_cosine: float = 0.5
-    min_overlap: float = 0.6
-    min_overlap_with_answer: float = 0.4
-    min_run: int = 13
-    min_item_words: int = 6
+    def __init__(self, item_ids: list) -> None:
+        super().__init__(f"{len(item_ids)} item(s) are too short to search, such as {item_ids[:5]}")
+        self.item_ids = item_ids
 
 
 def find_leaks(
@@ -64,30 +43,44 @@ def find_leaks(
     answer: str | None = None,
     key: str = "doc_id",
     text: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document row and item found in it: ``key``, ``item_id`` and the best evidence.
 
+    ``found_by`` is ``cosine`` if the latent search found the leak, and ``clue`` if only a clue did.
     ``benchmark`` has ``item_id`` and ``text``. Where it has no ``answer``, an item's closing words
-    stand for it. Case and punctuation are ignored. Null and empty texts on either side match
-    nothing, repeated rows and null keys are reported like any other, an overlap exactly at a limit
-    counts, and other columns are ignored. An empty table on either side gives no rows.
+    stand for it. Items that cannot be searched are named by a :class:`SkippedItemsWarning`. The
+    corpus is searched once for every ``block_bytes`` of items, so give that what memory allows.
+
+    Case and punctuation are ignored. Null and empty texts on either side match nothing, very long
+    ones are searched whole, repeated rows and null keys are reported like any other, an overlap
+    exactly at a limit counts, and other columns are ignored. An empty table gives no rows.
     """
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    answers = text_or_empty(answer) if answer else F.lit("")
-    items, size = materialize_measured(
-        benchmark.select("item_id", text_or_empty("text").alias("text"), answers.alias("answer")),
-        F.sum(F.octet_length(F.to_json(F.struct("*")))),
-    )
-    space = context.broadcast(fit_latent_space(texts))
-    block_count, found = math.ceil((size or 1) / BLOCK_BYTES), []
-    for number in range(block_count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count)) == number)
-        shared = context.broadcast(block.distinct().toArrow())
-        found.append(materialize(_search(texts, items, shared, space, rules)))
-        shared.destroy()
+    answers = (text_or_empty(answer) if answer else F.lit("")).alias("answer")
+    items = benchmark.select("item_id", text_or_empty("text").alias("text"), answers).distinct()
+    fields = {"key": texts.dtypes[0][1], "item_id": items.dtypes[0][1], **EVIDENCE}
+    space = docs.sparkSession.sparkContext.broadcast(fit_latent_space(texts))
+
+    def scan(block: Broadcast) -> DataFrame:
+        is_searchable = Items(block.value, space.value, rules).is_searchable
+        if skipped := block.value["item_id"].filter(~is_searchable).to_pylist():
+            warnings.warn(SkippedItemsWarning(skipped), stacklevel=4)
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex(Items(block.value, space.value, rules), space.value)
+            item_ids = block.value["item_id"].combine_chunks()
+            for part in (batch[own] for batch in batches for own in slices(batch["text"])):
+                if leaks := index.leaks_in(Stretches.of(part["text"])):
+                    rows, found, *evidence = map(pa.array, zip(*leaks))
+                    ids = [part["key"].take(rows), item_ids.take(found)]
+                    yield pa.record_batch([*ids, *evidence], list(fields))
+
+        return map_batches(texts, search, ", ".join(map(" ".join, fields.items())))
+
+    leaks = for_each_block(items, block_bytes, scan)
     space.destroy()
-    return reduce(DataFrame.union, found).withColumnRenamed("key", key)
+    return leaks.withColumnRenamed("key", key)
 
 
 def decontaminate(
@@ -97,162 +90,10 @@ def decontaminate(
     answer: str | None = None,
     key: str = "doc_id",
     text: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The unchanged rows in whose text :func:`find_leaks` finds no item."""
     identity = F.concat_ws(":", F.col(key).cast("string"), F.xxhash64(text).cast("string"))
     identified = docs.select(identity.alias("row"), F.col(text).alias("text"))
-    leaks = find_leaks(identified, benchmark, rules, answer, key="row")
+    leaks = find_leaks(identified, benchmark, rules, answer, "row", block_bytes=block_bytes)
     return without_keys(docs, identity, leaks.select("row"))
-
-
-def common_subsequence(first: list[int], second: list[int]) -> int:
-    """The length of the longest common subsequence, with a bit for each word of ``first``."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(first):
-        places[word] = places.get(word, 0) | 1 << place
-    unmatched = everything = (1 << len(first)) - 1
-    for matches in filter(None, map(places.get, second)):
-        usable = unmatched & matches
-        unmatched = (unmatched + usable | unmatched - usable) & everything
-    return len(first) - unmatched.bit_count()
-
-
-def _search(
-    texts: DataFrame, items: DataFrame, block: Broadcast, space: Broadcast, rules: LeakRules
-) -> DataFrame:
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, item_ids = _ItemIndex(block.value, space.value, rules), block.value["item_id"]
-        names = ["key", "item_id", *(field.split()[0] for field in _EVIDENCE.split(", "))]
-        for batch in batches:
-            for part in slices(batch["text"]):
-                if leaks := index.leaks_in(Stretches.of(batch["text"][part])):
-                    rows, found, *evidence = map(pa.array, zip(*leaks))
-                    ids = [batch["key"][part].take(rows), item_ids.take(found).combine_chunks()]
-                    yield pa.record_batch([*ids, *evidence], names)
-
-    key_type, item_type = (rows.dtypes[0][1] for rows in (texts, items))
-    return map_batches(texts, search, f"key {key_type}, item_id {item_type}, {_EVIDENCE}")
-
-
-class _ItemIndex:
-    """The passages of one block of items, ready to be compared with those of documents."""
-
-    def __init__(self, items: pa.Table, space: np.ndarray, rules: LeakRules) -> None:
-        self._space, self._rules = space, rules
-        self._items = Stretches.of(items["text"].combine_chunks())
-        self._answers = Stretches.of(items["answer"].combine_chunks())
-        nothing = (np.zeros(0, int), space[:0])
-        rows, vectors = map(np.concatenate, zip(nothing, *self._items.passages(space)))
-        self._owners, self._offsets = self._items.locate(rows)
-        lengths = np.diff(self._items.first_words)[self._owners]
-        # An item shorter than a passage can make up only part of one, so less is asked of it.
-        self._attainable = np.sqrt(np.minimum(lengths / PASSAGE_WORDS, 1))
-        scales = (lengths >= rules.min_item_words) / self._attainable
-        self._vectors = np.ascontiguousarray(vectors.T * scales, np.float32)
-        clues = defaultdict(list)
-        for item in range(len(items)):
-            for size, clue in self._clues_to(item):
-                clues[size].append(clue)
-        self._clues = [ClueIndex(*of_size) for of_size in clues.items()]
-
-    def leaks_in(self, docs: Stretches) -> list[tuple]:
-        regions = defaultdict(list)
-        for clues in self._clues:
-            for doc, item, low, high in clues.regions(docs):
-                # No window has more evidence than the whole region around it.
-                if bound := self._check(docs.words_of(doc)[low:high], item):
-                    regions[doc].append((item, low, high, bound))
-        return [
-            (doc, item, cosine, *evidence)
-            for doc, own in regions.items()
-            for item, (*evidence, cosine) in self._best_evidence(docs, doc, own).items()
-        ]
-
-    def _best_evidence(self, docs: Stretches, doc: int, regions: list[tuple]) -> dict:
-        words, best = docs.words_of(doc), {}
-        for (_, item, start), cosine in self._candidates(docs.excerpt(doc, 0, len(words))).items():
-            slack, width = self._window(item)
-            if evidence := self._check(words[max(start - slack, 0) : start - slack + width], item):
-                best[item] = max(best.get(item, ()), (*evidence, cosine))
-        for item, low, high, bound in regions:
-            if better := self._best_window(words[low:high], item, best.get(item, ())[:-1], bound):
-                evidence, start, end = better
-                window = docs.excerpt(doc, low + start, low + end)
-                best[item] = (*evidence, self._cosine(window, item))
-        return best
-
-    def _candidates(self, docs: Stretches) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each document, item and word at which that item would start."""
-        candidates = {}
-        for rows, vectors in docs.passages(self._space):
-            scores = vectors @ self._vectors
-            promising = np.flatnonzero(scores.max(axis=1, initial=0) >= self._rules.min_cosine)
-            if not len(promising):
-                continue
-            hits, passages = np.nonzero(scores[promising] >= self._rules.min_cosine)
-            cosines = scores[promising[hits], passages] * self._attainable[passages]
-            texts, offsets = docs.locate(rows[promising[hits]])
-            places = np.stack([texts, self._owners[passages], offsets - self._offsets[passages]])
-            for place, cosine in zip(map(tuple, places.T.tolist()), cosines.tolist()):
-                candidates[place] = max(candidates.get(place, 0), min(round(cosine, 4), 1.0))
-        return candidates
-
-    def _window(self, item: int) -> tuple[int, int]:
-        """The words that a window has to spare on either side of an item, and its whole width."""
-        length = len(self._items.words_of(item))
-        slack = PASSAGE_WORDS + length // 4
-        return slack, length + len(self._answers.words_of(item)) + 2 * slack
-
-    def _answer(self, item: int) -> np.ndarray:
-        answer = self._answers.words_of(item)
-        return answer if len(answer) else self._items.words_of(item)[-_CLOSING_WORDS:]
-
-    def _clues_to(self, item: int) -> Iterator[tuple[int, Clue]]:
-        """For each rule, a run length and a clue that every window accepted by that rule has."""
-        rules, wanted, (_, width) = self._rules, self._items.words_of(item), self._window(item)
-        if len(wanted) < max(rules.min_item_words, 1):
-            return
-        # A window may lack only ``spare`` words, so it has ``least`` of any ``spare + least``.
-        needed = int(np.sum(np.arange(len(wanted)) / len(wanted) < rules.min_overlap))
-        spare, least = len(wanted) - needed, needed // 3 + 1
-        rarest = wanted[np.argsort(-rarities(self._space, wanted))[: spare + least]]
-        yield 1, Clue(item, rarest, least, width)
-        opening = self._answer(item)[:_CLOSING_WORDS]
-        yield len(opening), Clue(item, run_hashes(opening, len(opening)), 1, width)
-        if len(wanted) >= rules.min_run:
-            yield rules.min_run, Clue(item, run_hashes(wanted, rules.min_run), 1, width)
-
-    def _best_window(
-        self, region: np.ndarray, item: int, known: tuple, bound: tuple
-    ) -> tuple | None:
-        """The evidence, start and end of the region's best window, if that beats ``known``."""
-        if bound <= known:
-            return None
-        (_, width), best = self._window(item), None
-        # A window loses nothing by moving on to its first word of the item or the answer.
-        telling = np.append(self._items.words_of(item), self._answer(item))
-        for start in np.flatnonzero(np.isin(region, telling)).tolist():
-            window = region[start : start + width]
-            if (evidence := self._check(window, item) or ()) > known:
-                known, best = evidence, (evidence, start, start + len(window))
-            if known == bound or start + width >= len(region):
-                break
-        return best
-
-    def _cosine(self, window: Stretches, item: int) -> float:
-        own = slice(*np.searchsorted(self._owners, [item, item + 1]))
-        passages = self._vectors[:, own] * self._attainable[own]
-        scores = (vectors @ passages for _, vectors in window.passages(self._space))
-        return min(round(max(float(part.max(initial=-1)) for part in scores), 4), 1.0)
-
-    def _check(self, around: np.ndarray, item: int) -> tuple | None:
-        rules, wanted = self._rules, self._items.words_of(item)
-        common = common_subsequence(wanted.tolist(), around.tolist())
-        has_answer = self._answer(item).tobytes() in around.tobytes()
-        needed = min(rules.min_overlap, rules.min_overlap_with_answer if has_answer else math.inf)
-        overlaps = common / len(wanted) >= needed
-        if not overlaps and common < rules.min_run:
-            return None
-        matcher = SequenceMatcher(None, wanted.tolist(), around.tolist(), autojunk=False)
-        run = matcher.find_longest_match().size
-        return (common, run, len(wanted), has_answer) if overlaps or run >= rules.min_run else None

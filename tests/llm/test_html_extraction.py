@@ -8,6 +8,8 @@ import re
 from functools import reduce
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import tuples
 from tests.llm.corpus import assert_extras_unchanged, frame, prose, with_clashing_columns
@@ -16,9 +18,11 @@ from threadmill.llm.html_tokens import tokenize
 from threadmill.llm.main_slots import main_blocks
 
 PAGES = "page_id bigint, url string, html string"
+TOKENS = st.sampled_from("<p> <div> </div> <li> <h2> </h2> a b".split())
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}
-        </h1><p>{noise}</header>{body}<aside>{noise}</aside><form>{noise}</form><section
+        </h1><p class=byline>{noise}</header>
+        {body}<aside>{noise}</aside><form>{noise}</form><section
         id=comments>{replies}</section></article></main><footer>{noise}</footer>""",
     "nameless": """<div class=a>{menu}</div><div class=b>We use cookies on this site.</div><div
         class=c><div class=d><h1>{title}</h1>{body}<div class=e>Tell your friends</div></div>
@@ -34,6 +38,48 @@ TEMPLATES = {
 }
 
 
+# Articles in ordinary markup. A capital in braces is a kept text, and a small letter is dropped.
+NOTICE = "<div class=x>" + "These made-up terms never change. " * 40 + "</div>"
+STEP = "<div><h4>{H}</h4><p>{P}</div>"
+LAYOUTS = {
+    "open comments": '<article class="post comments-open"><h2>{H}</h2>{B}</article>',
+    "advertising topic": "<div class=category-digital-advertising><h2>{H}</h2>{B}</div>",
+    "sidebar layout": """<div class="layout right-sidebar"><div class=m><h2>{H}</h2>{B}</div>
+        <div class=sidebar><p>{p}</div></div>""",
+    "chapter names": """<div class=m><h1>{H}</h1>{B}<section id=related-work><h2>{F}</h2>{B}
+        </section><section id=market-share>{B}</section><h2 id=social-impact>{H}</h2>{B}</div>""",
+    "lead": "<article><header><h1>{H}</h1><p>{P}</p></header>{B}<footer>{p}</footer></article>",
+    "lead in a box": "<div class=m><header><h1>{H}</h1><p>{P}</header><div class=n>{B}</div></div>",
+    "two boxes": "<h2>{H}</h2><div class=m><p>{P}</div><div class=n>{B}{B}</div>",
+    "title in first box": "<div class=m><h2>{H}</h2><p>{P}</div><div class=n>{B}{B}{B}</div>",
+    "steps": "<article><h1>{H}</h1>{B}<div class=m><h3>{F}</h3><p>{P}</p>{S}</div></article>",
+    "long notice": "<div class=m><h2>{H}</h2>{B}</div>" + NOTICE,
+    "notice inside": "<article><h1>{H}</h1>{B}" + NOTICE.replace("x>", "x><p>") + "</article>",
+    "related links": "<div><h1>{H}</h1>{B}<h3>More</h3><ul><li><a href=/>{p}</a></ul></div>",
+    "long comments": "<div><h2>{H}</h2>{B}</div><div id=comments>" + "<p>{p}" * 30 + "</div>",
+    "unclosed boxes": "<div>" * 101 + "<div class=ad>{p}</div><div class=m><h1>{H}</h1>{B}</div>",
+    "huge menu": "<ul>"
+    + "".join(f"<li class=i{n}><a href=/>item {n}</a>" for n in range(1_100))
+    + "</ul><div class=m><h1>{H}</h1>{B}<div class=x>A notice that never changes.</div></div>",
+}
+
+
+def article_in(rng, layout):
+    kept = []
+
+    def fill(match):
+        if (kind := match[1]) in "BS":
+            repeats = "<p>{P}</p>" * rng.randint(2, 5) if kind == "B" else STEP * rng.randrange(5)
+            return re.sub(r"\{(\w)\}", fill, repeats)
+        size = 3 if kind == "H" else rng.randint(15, 40)
+        text = "A usual heading" if kind == "F" else " ".join(prose(rng, size))
+        kept.extend([text] * kind.isupper())
+        return text
+
+    around = f"<nav><a href=/>home</a></nav><div class=ad>{{p}}</div>{layout}<footer>{{p}}</footer>"
+    return re.sub(r"\{(\w)\}", fill, around), " ".join(kept)
+
+
 def page_of(rng, template):
     def words(count):
         return " ".join(prose(rng, count))
@@ -53,7 +99,45 @@ def page_of(rng, template):
 
 def alone(page):
     tokens, blocks = tokenize(page)
-    return " ".join(blocks[number] for number in main_blocks(tokens))
+    return " ".join(blocks[number] for number in main_blocks(tokens, blocks))
+
+
+def wrapper_of(pages):
+    def align(known, page):
+        return wrappers.widened(wrappers.generalise(known, page))
+
+    inferred = reduce(align, (tokenize(page)[0] for page in pages))
+    return wrappers.from_json(wrappers.to_json(inferred))
+
+
+def through(wrapper, page):
+    tokens, blocks = tokenize(page)
+    return " ".join(blocks[n] for n in main_blocks(wrappers.generalise(wrapper, tokens), blocks))
+
+
+def accepts(wrapper, page):
+    """A plain matcher: the places that a sequence of parts can reach in a list of siblings."""
+
+    def reached(parts, siblings, places):
+        for part in parts:
+            found, fresh = set(), places
+            while fresh := once(part, siblings, fresh) - found:
+                found |= fresh
+                fresh = fresh if part.is_repeated else set()
+            places = found | places if part.is_optional else found
+        return places
+
+    def once(part, siblings, places):
+        if part.is_group:
+            return reached(part.parts, siblings, places)
+        return {at + 1 for at in places if at < len(siblings) and matches(part, siblings[at])}
+
+    def matches(part, element):
+        if part.label != element.label or part.text not in (wrappers.VARIES, element.text):
+            return part.label == wrappers.ANYTHING
+        return len(element.parts) in reached(part.parts, element.parts, {0})
+
+    return matches(wrapper, tokenize(page)[0])
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -79,31 +163,69 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<div class='has-sidebar'><p>story</p><div id=sidebar>links</div></div>", "story"),
         ("<h1>a</h1><section><h2>b</h2><p>long</section><section><h2>c</h2><p>d", "a b long c d"),
         ("<article><h1>a</h1><p>the story<article><p>reply</article></article>", "a the story"),
-        ("<div>" * 3_000 + "deep", "deep"),
+        ("<div class=a>first</div><div class=b>other</div><nav>menu</nav>", "first"),
+        ("<div>" * 30_000 + "<aside>advert</aside>deep", "deep"),
         ("<p>" + "long " * 200_000, "long " * 199_999 + "long"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_page_without_a_wrapper(page, text):
     assert alone(page) == text
 
 
-def test_a_pruned_wrapper_loses_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_PARTS", 5)
-    page, text = page_of(random.Random(0), TEMPLATES["semantic"])
-    wrapper, (tokens, blocks) = wrappers.bounded(tokenize(page)[0]), tokenize(page)
-    assert len(list(wrapper.walk())) == 5
-    assert " ".join(blocks[n] for n in main_blocks(wrappers.generalise(wrapper, tokens))) == text
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_ordinary_markup_gives_exactly_its_article(name):
+    rng = random.Random(0)
+    pages, articles = zip(*(article_in(rng, LAYOUTS[name]) for _ in range(12)))
+    wrapper = wrapper_of(pages)
+    assert [through(wrapper, page) for page in pages] == list(articles)
+    assert all(accepts(wrapper, page) for page in pages) and not accepts(wrapper, "<p>another site")
+
 
+def test_only_the_wrapper_can_tell_a_nameless_notice_from_the_article():
+    page, article = article_in(random.Random(0), LAYOUTS["notice inside"])
+    assert alone(page).startswith(f"{article} These made-up terms")
 
-def test_each_host_gets_a_wrapper_that_finds_its_articles(spark, like_a_cluster, monkeypatch):
+
+def test_a_repeated_group_may_be_of_any_length():
+    record = "".join(f"<div class=f{n}>x</div>" for n in range(9))
+    fields = "".join(f"<div f{n}>#fixed</>" for n in range(9))
+    assert wrapper_of([record, record * 3]).pattern() == f"<html>({fields})+</>"
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(TOKENS), min_size=1))
+def test_a_wrapper_accepts_every_page_that_it_came_from(streams):
+    pages = ["".join(stream * times) for stream in streams for times in (1, 3)]
+    wrapper = wrapper_of(pages)
+    assert all(accepts(wrapper, page) for page in pages)
+    assert set("".join(through(wrapper, page) for page in pages)) <= set("ab ")
+
+
+def test_parts_of_single_pages_become_wildcards_and_lose_no_text(monkeypatch):
+    monkeypatch.setattr(wrappers, "SPARE_PARTS", 0)
+    rng = random.Random(0)
+    layout = "<div class=m><h1>{H}</h1>{B}<h2 id=c%d>{H}</h2>" + NOTICE + "<pre>{P}</pre></div>"
+    pages, articles = zip(*(article_in(rng, layout % n) for n in range(300)))
+    wrapper = wrapper_of(pages)
+    assert len(list(wrapper.walk())) < 200 and "(#any)*" in wrapper.pattern()
+    assert all(accepts(wrapper, page) for page in pages)
+    assert [through(wrapper, page) for page in pages] == list(articles)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
+def test_each_host_gets_a_wrapper_that_finds_its_articles(
+    spark, like_a_cluster, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(html_extraction, "hot_keys", lambda _rows, _key: {"nameless": 5})
     monkeypatch.setattr(html_extraction, "_HOSTS_IN_MEMORY", 2)
     rng = random.Random(0)
     cases = [(f"http://{host}/", *page_of(rng, TEMPLATES[host])) for host in [*TEMPLATES] * 25]
     cases += [("http://copies/", *page_of(rng, TEMPLATES["numbered"]))] * 5
     cases += [(None, "<p>no host", "no host"), ("http://tables/", None, ""), ("odd", "", "")]
     cases += [("http://tables/", "<article><p>another layout</article>", "another layout")]
-    cases += [("http://deep/", "<div>" * 500 + word, word) for word in ("one", "two")]
+    cases += [("http://deep/", "<div>" * 2_000 + word, word) for word in ("one", "two")]
     rows = [(key, url, page) for key, (url, page, _) in enumerate(cases)]
     pages = with_clashing_columns(frame(spark, rows, PAGES), "host", "text")
 
@@ -114,6 +236,7 @@ def test_each_host_gets_a_wrapper_that_finds_its_articles(spark, like_a_cluster,
     found = extracted.orderBy("page_id").collect()
     assert [row.text for row in found] == [text for *_, text in cases]
     assert_extras_unchanged(extracted, found[0])
+    assert "Join" not in extracted._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_sample_pages_give_their_articles(spark, sample_archive):

@@ -1,7 +1,7 @@
 """The main text of web pages, through a wrapper inferred for each host.
 
 Every page takes part in the inference, yet no host's pages meet: each task aligns the pages it
-reads, and only wrappers of bounded size are shuffled and aligned with one another.
+reads, and only wrappers, each a few times the size of a page, are shuffled and aligned in turn.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.frames import balanced_join, text_or_empty, unused_name
+from threadmill.llm.frames import MAX_BROADCAST_BYTES, saved_with_size, text_or_empty, unused_name
 from threadmill.llm.html_tokens import tokenize
 from threadmill.llm.main_slots import main_blocks
 from threadmill.llm.url_filter import url_host
-from threadmill.llm.wrappers import Part, bounded, from_json, generalise, to_json
+from threadmill.llm.workers import limit_batches, map_batches
+from threadmill.llm.wrappers import Part, from_json, generalise, to_json, widened
+from threadmill.operators.skew import SALT, hot_keys, replicate, scatter
 
 _SCHEMA = "host string, pages bigint, pattern string, wrapper string"
 _HOSTS_IN_MEMORY = 128
@@ -54,25 +56,63 @@ def extract_main_text(
     """Add ``text``: the blocks of each page's article, decoded, in order, joined by single spaces.
 
     A page that its host's wrapper does not match extends that wrapper for itself, and a page
-    without one is its own wrapper, so none is cut short. Null, empty and textless HTML give an
-    empty text. Of equally good regions the first and innermost wins. Repeated rows are each
-    extracted, and a column named ``text`` is replaced.
+    without one is its own wrapper, so none is cut short, however long or deeply nested. Null, empty
+    and textless HTML give an empty text. Of equally good regions the first and innermost wins.
+    Repeated rows are each extracted, no pages give no rows, and a ``text`` column is replaced.
+
+    Wrappers that are measured to be small are broadcast. Otherwise the pages are shuffled by host,
+    with large hosts salted, and each wrapper travels once ahead of each group of its pages.
     """
+    saved, size = saved_with_size(wrappers.select("host", "wrapper"))
+    if size > MAX_BROADCAST_BYTES:
+        return _extract_in_groups(pages, saved, url, html)
+    stored = pages.sparkSession.sparkContext.broadcast(dict(saved.collect()))
 
     @F.arrow_udf("string")
-    def extract(sources: pa.Array, stored: pa.Array) -> pa.Array:
-        load, texts = lru_cache(_HOSTS_IN_MEMORY)(from_json), []
-        for source, wrapper in zip(sources, stored):
-            page, blocks = tokenize(source.as_py())
-            matched = generalise(load(wrapper.as_py()), page) if wrapper.is_valid else page
-            texts.append(" ".join(blocks[number] for number in main_blocks(matched)))
-        return pa.array(texts, pa.string())
-
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    lookup = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
-    hosted = pages.withColumn(host, url_host(text_or_empty(url)))
-    joined = balanced_join(hosted, lookup, host, spread_by=url, how="left")
-    return joined.withColumn("text", extract(text_or_empty(html), wrapper)).drop(host, wrapper)
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        load = lru_cache(_HOSTS_IN_MEMORY)(from_json)
+        for hosts, sources in batches:
+            known = map(stored.value.get, hosts.to_pylist())
+            texts = (_main_text(page, own and load(own)) for page, own in zip(sources, known))
+            yield pa.array(texts, pa.string())
+
+    limit_batches(pages.sparkSession)
+    return pages.withColumn("text", extract(url_host(text_or_empty(url)), text_or_empty(html)))
+
+
+def _extract_in_groups(pages: DataFrame, wrappers: DataFrame, url: str, html: str) -> DataFrame:
+    hosted = pages.select(
+        url_host(text_or_empty(url)).alias("host"),
+        F.xxhash64(url, html).alias("spread"),
+        F.struct("*").alias("page"),
+    )
+    hot, text = hot_keys(hosted, "host"), unused_name(pages, "text")
+    salted = scatter(hosted, "host", hot, "spread").drop("spread")
+    both = salted.unionByName(replicate(wrappers, "host", hot), allowMissingColumns=True)
+    groups = both.repartition("host", SALT).sortWithinPartitions("host", F.isnull("wrapper"))
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = {}
+        for batch in batches:
+            hosts, texts = batch["host"].to_pylist(), []
+            for host, stored, page in zip(hosts, batch["wrapper"], batch["html"]):
+                if stored.is_valid:
+                    current = {host: from_json(stored.as_py())}
+                else:
+                    texts.append(_main_text(page, current.get(host)))
+            own = batch["page"].filter(batch["wrapper"].is_null())
+            yield pa.record_batch({"page": own, text: pa.array(texts, pa.string())})
+
+    rows = groups.withColumn("html", text_or_empty(f"page.{html}"))
+    schema = rows.select("page", F.col("wrapper").alias(text)).schema
+    extracted = map_batches(rows, extract, schema).select("page.*", text)
+    return extracted.withColumn("text", F.col(text)).drop(*{text} - {"text"})
+
+
+def _main_text(source: pa.Scalar, wrapper: Part | None) -> str:
+    page, blocks = tokenize(source.as_py())
+    matched = generalise(wrapper, page) if wrapper else page
+    return " ".join(blocks[number] for number in main_blocks(matched, blocks))
 
 
 def _pairs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:
@@ -87,7 +127,7 @@ def _per_host(samples: Iterable[tuple[str, Part]]) -> Iterator[pa.RecordBatch]:
     done = []
     for host, sample in samples:
         known = wrappers.pop(host, None)
-        wrappers[host] = bounded(generalise(known, sample) if known else sample)
+        wrappers[host] = widened(generalise(known, sample)) if known else sample
         if len(wrappers) > _HOSTS_IN_MEMORY:
             done.append((oldest := next(iter(wrappers)), wrappers.pop(oldest)))
         if len(done) == _HOSTS_IN_MEMORY:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 
 from threadmill.llm.wrappers import TEXT, Part
 
@@ -42,7 +43,6 @@ _ENDS = {
     "option": {"option"},
 }
 _WITHIN_PARAGRAPH = {"button", "label", "select", "option", "span"}
-_DEEPEST = 100
 
 
 def tokenize(page: str) -> tuple[Part, list[str]]:
@@ -56,7 +56,7 @@ def tokenize(page: str) -> tuple[Part, list[str]]:
             reader.add_tag(match["tag"].lower(), match["rest"], bool(match["end"]))
     reader.add_text(page[done:])
     reader.end_block()
-    identity = _digest(max(reader.texts, key=len, default=""))
+    identity = _digest("\n".join(reader.texts))
     for leaf in reader.leaves:
         leaf.page = identity
     return reader.open[0], reader.texts
@@ -66,7 +66,7 @@ class _Reader:
     def __init__(self) -> None:
         self.open, self.tags = [Part("html", is_present=True)], [""]
         self.texts, self.leaves, self._pieces = [], [], []
-        self._in_link, self._linked = False, 0
+        self._in_link, self._linked, self._open_tags = False, 0, Counter()
 
     def add_text(self, source: str) -> None:
         if "&" in source:
@@ -104,25 +104,26 @@ class _Reader:
     def _open(self, tag: str, attributes: str) -> None:
         ended = _ENDS.get(tag, ())
         while self.tags[-1] in ended or self.tags[-1] == "p" and tag not in _WITHIN_PARAGRAPH:
-            del self.open[-1], self.tags[-1]
-        # As in a browser, elements beyond a great depth add their content to their ancestor.
-        element = parent = self.open[-1]
-        if len(self.open) < _DEEPEST:
-            # Boxes without a name can be told apart only by what they start with.
-            if not parent.parts and parent.label in ("div", "td", "section"):
-                parent.label += f"/{tag}"
-            element = Part(_label(tag, attributes) if attributes else tag, is_present=True)
-            parent.parts.append(element)
-        self.open.append(element)
+            self._close_innermost()
+        # Boxes without a name can be told apart only by what they start with.
+        if not (parent := self.open[-1]).parts and parent.label in ("div", "td", "section"):
+            parent.label += f"/{tag}"
+        parent.parts.append(Part(_label(tag, attributes) if attributes else tag, is_present=True))
+        self.open.append(parent.parts[-1])
         self.tags.append(tag)
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        if tag in self.tags[-_DEEPEST:]:
-            while self.tags.pop() != tag:
+        if self._open_tags[tag]:
+            while self._close_innermost() != tag:
                 pass
-            del self.open[len(self.tags) :]
             self._in_link = False
 
+    def _close_innermost(self) -> str:
+        self.open.pop()
+        self._open_tags[self.tags[-1]] -= 1
+        return self.tags.pop()
+
 
 def _label(tag: str, source: str) -> str:
     """The tag and the names that its author gave it, without the numbers that differ by page."""

@@ -1,143 +1,260 @@
 """Which of a wrapper's text slots hold the article.
 
 The wrapper tells what one page cannot: which texts are fixed parts of the site's template, which
-slots hold links, and where the varying prose usually lies. The markup's own names help out.
+slots hold links, and where the varying prose usually lies. The box with the most of that is the
+host's *main slot*. Names such as ``sidebar`` lower a box's score, but nothing around the main slot
+is furniture, whatever it is called. The article runs from its headline to its last box of prose.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
+from threadmill.llm import page_names
 from threadmill.llm.wrappers import TEXT, VARIES, Part
 
-# Elements that hold other blocks, elements that are page furniture, and the words in ids, classes
-# and roles that commonly name furniture or an article.
 _BOXES = {"html", "main", "article", "section", "div", "td", "form", "center"}
-_FURNITURE_TAGS = set("aside button dialog footer form header label menu nav select".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?:ads?|advert\w*|alert|banner"
-    r"|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|footer|header"
-    r"|hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
-    r"|related|replies|reply|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
-)
-_ARTICLE_NAMES = re.compile(r"article|body|content|entry|post|story|text")
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6", "th", "dt", "caption"}
+_PROSE = {*_SUBHEADINGS, *"article blockquote dl figure h1 li main p pre table".split()}
+# The ranks of a headline, and what one at the top of a box multiplies the box's score by.
+_RANKS, _UNTITLED = {"h1": 1, "h2": 2}, 3
+_TITLE_BONUS = {1: 3, 2: 2, _UNTITLED: 1}
 _LEAST_TEMPLATE_SIGHTINGS = 3
 _MENU_LINK_SHARE = 0.8
-_HEADLINE_BONUS = 3
-
-
-class _Region(NamedTuple):
-    declared: int
-    score: float
-    box: Part
-    siblings: list[Part]
-
-
-def main_blocks(wrapper: Part) -> list[int]:
-    """The article's blocks, in order, given a wrapper that has been generalised with the page."""
-    return sorted(_Layout(wrapper).main_blocks())
-
-
-class _Layout:
-    def __init__(self, root: Part) -> None:
-        self._root, self._regions = root, []
-        self._weigh(root, [root], is_in_main=False, follows_headline=False)
-
-    def main_blocks(self) -> Iterator[int]:
-        # A box is listed after those within it, so the tighter one wins a tie.
-        declared, _, box, siblings = max(self._regions, key=lambda region: region[:2])
-        continues = _ARTICLE_NAMES.search(box.label)
-        has_headline = any(part.tag == "h1" for part in box.walk())
-        for part in siblings:
-            is_headline = not has_headline and _is_headline(part)
-            if part is box or is_headline or continues and part.label == box.label:
-                yield from self._blocks(part, is_declared=declared > 0)
-
-    def _weigh(
-        self, part: Part, siblings: list[Part], is_in_main: bool, follows_headline: bool
-    ) -> float:
-        """The varying, unlinked text within a part. Text in an inner box counts half."""
-        if part.label == TEXT:
-            return 0 if self._is_template(part) else part.chars - part.linked
-        tag = part.tag
-        is_in_main = is_in_main or tag == "main"
-        prose, headline_at = 0.0, None
-        inner_parts = [inner for inner in part.parts if not self._is_furniture(inner)]
-        for place, inner in enumerate(inner_parts):
-            headline_at = place if _is_headline(inner) else headline_at
-            weight = self._weigh(inner, inner_parts, is_in_main, headline_at == place - 1)
-            prose += weight / 2 if _is_box(inner) else weight
-        if _is_box(part) and part.is_present:
-            is_titled = headline_at is not None or follows_headline
-            is_article = tag == "article" and (is_titled or not part.is_repeated)
-            score = prose / part.seen * (_HEADLINE_BONUS if is_titled else 1)
-            self._regions.append(_Region(2 * is_article or is_in_main, score, part, siblings))
-        return prose
-
-    def _blocks(self, part: Part, is_declared: bool) -> Iterator[int]:
-        # Where the markup says that this is the article, a plain paragraph is never template.
-        is_trusted = is_declared and " " not in part.label and part.tag != "div"
-        comments = _reader_comments(part)
-        for inner in part.parts:
-            if inner.label == TEXT:
-                yield from inner.blocks if is_trusted or not self._is_template(inner) else ()
-            elif not inner.is_present or inner in comments:
-                continue
-            elif not self._is_furniture(inner) and not _is_menu(inner):
-                yield from self._blocks(inner, is_declared)
-            elif part.tag == "article":
-                headlines = (own for own in inner.parts if own.tag == "h1")
-                yield from (block for own in headlines for block in self._blocks(own, is_declared))
-
-    def _is_template(self, text: Part) -> bool:
-        is_usual = text.seen >= max(_LEAST_TEMPLATE_SIGHTINGS, self._root.seen / 4)
-        return is_usual and text.text != VARIES and text.page == VARIES
-
-    def _is_furniture(self, part: Part) -> bool:
-        tag, names = part.tag, part.label.partition(" ")[2]
-        is_named = names and not tag.startswith("(") and _FURNITURE_NAMES.search(names)
-        if not (tag in _FURNITURE_TAGS or is_named):
-            return False
-        # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-        holds_article = any(inner.tag in ("h1", "main") for inner in part.walk())
-        return not (holds_article and _is_box(part) and 2 * _prose(part) > _prose(self._root))
-
-
-def _is_box(part: Part) -> bool:
-    """Whether a part holds blocks, and is not just a paragraph, a chapter or a headline."""
-    if part.tag not in _BOXES:
-        return False
-    tags = {inner.tag for inner in part.parts}
-    is_paragraph = part.is_repeated and tags <= {TEXT}
-    is_chapter = part.tag == "section" and "p" in tags and not tags.isdisjoint({"h2", "h3"})
-    return not (is_paragraph or is_chapter and "h1" not in tags or _is_headline(part))
+_SUSPECT_CREDIT = 0.3
+_SEQUEL_SHARE = 0.25
+
+
+def main_blocks(wrapper: Part, texts: list[str]) -> list[int]:
+    """The article among a page's ``texts``, given a wrapper that was generalised with the page."""
+    nodes = _nodes_of(wrapper)
+    for node in reversed(nodes):
+        node.measure(wrapper.seen)
+        node.judge()
+    _clear_main_slot(nodes)
+    # Of equal scores the first box wins, and within it the innermost.
+    boxes = [node for node in _without_furniture(nodes[0]) if node.is_box]
+    core = max(boxes, key=lambda box: (box.declared(), box.score(), -box.end, box.start))
+    return _kept_blocks(_article(core), core, texts)
+
+
+class _Node:
+    """An element or text of the wrapper, with totals over all the pages that were seen."""
+
+    def __init__(self, part: Part, parent: _Node | None, in_repeat: bool, start: int) -> None:
+        self.part, self.parent, self.children = part, parent, []
+        self.start = self.end = start
+        self.tag, self.names = part.tag, part.label.partition(" ")[2]
+        self.is_repeated = part.is_repeated or in_repeat
+        self.in_article = bool(parent) and (parent.in_article or parent.tag == "article")
+        self.in_main = self.tag == "main" or bool(parent) and parent.in_main
+        # The headline that this node starts with, has among its children, and directly follows.
+        self.opening = self.title = self.title_before = _UNTITLED
+        self.is_box = self.is_headline = False
+        self.credit = 1.0
+
+    def measure(self, pages: int) -> None:
+        """Add up the children that are not furniture.
+
+        ``prose`` is varying, unlinked text. ``weight`` is the same, but an inner box counts half.
+        """
+        if self.tag == TEXT:
+            part = self.part
+            is_usual = part.seen >= max(_LEAST_TEMPLATE_SIGHTINGS, pages / 4)
+            self.was_different = part.text == VARIES
+            self.varies = self.was_different or not is_usual or part.page != VARIES
+            self.chars, self.linked = part.chars, part.linked
+            self.prose = self.weight = (part.chars - part.linked) * self.varies
+            return
+        self.chars = self.linked = self.prose = self.weight = 0
+        varying, latest = [], _UNTITLED
+        for child in self.children:
+            self.end = child.end
+            if child.credit == 1:
+                self.chars, self.linked = self.chars + child.chars, self.linked + child.linked
+                self.prose += child.prose
+                self.weight += child.weight * (child.part.is_present / 2 if child.is_box else 1)
+                if child.varies:
+                    child.title_before = latest
+                    latest = child.opening if child.is_headline else _UNTITLED
+                    self.title = latest if latest == 1 or not varying else self.title
+                    varying.append(child)
+        self.varies = bool(varying)
+        self.was_different = self.varies and varying[0].was_different
+        if varying:
+            self.opening = _RANKS.get(self.tag, varying[0].opening)
+            wraps = self.tag in ("div", "section", "hgroup") and len(varying) == 1
+            self.is_headline = self.tag in _RANKS or wraps and varying[0].is_headline
+
+    def judge(self) -> None:
+        """Tell whether this is a box of blocks, and how far it looks like furniture."""
+        tag = self.tag
+        if not self.names and (tag == TEXT or tag in _PROSE and tag not in _BOXES):
+            return
+        tags = {child.tag for child in self.children}
+        is_chapter = "p" in tags and "h1" not in tags and not tags.isdisjoint({"h2", "h3"})
+        is_paragraph = self.is_repeated and tags <= {TEXT}
+        is_part = is_paragraph or self.is_headline or is_chapter and tag == "section"
+        self.is_box = tag in _BOXES and not is_part or not self.parent
+        is_prose = tag in _PROSE or is_chapter or tag == "section" and "p" in tags
+        is_list = tag in ("div", "section", "ul", "ol") and not self.is_headline
+        if tag in page_names.FURNITURE_TAGS or "hidden" in self.names.split():
+            self.credit = 0
+        elif (tag == "header" or "header" in self.names) and self._heads_the_article():
+            self.is_headline, self.is_box = self.opening != _UNTITLED, self.is_box and "p" in tags
+        elif tag == "header":
+            self.credit = 0
+        elif tag == "form" or is_list and self.linked > _MENU_LINK_SHARE * self.chars:
+            self.credit = _SUSPECT_CREDIT
+        else:
+            self.credit = page_names.credit(self.names, is_prose) if tag not in _RANKS else 1
+
+    def score(self) -> float:
+        bonus = _TITLE_BONUS[min(self.title, self.title_before)]
+        return self.weight / self.part.seen * bonus
+
+    def declared(self) -> int:
+        """2 for what the markup calls the page's article, and 1 for a box in its main part."""
+        is_article = self.tag == "article" and (self.title == 1 or not self.is_repeated)
+        return 2 * is_article or self.in_main
+
+    def paragraphs(self) -> int:
+        return sum(1 + child.is_repeated for child in self.children if child.tag == "p")
+
+    def blocks(self) -> list[int]:
+        return [block for part in self.part.walk() for block in part.blocks]
+
+    def _heads_the_article(self) -> bool:
+        is_titled = self.opening != _UNTITLED
+        return self.in_article or is_titled and (self.in_main or self.was_different)
 
 
-def _is_headline(part: Part) -> bool:
-    is_wrapping = part.tag in ("div", "section") and len(part.parts) == 1
-    return part.tag == "h1" or is_wrapping and _is_headline(part.parts[0])
+def _nodes_of(wrapper: Part) -> list[_Node]:
+    """Each node before its children. The members of a group are children of the group's parent."""
+    nodes, waiting = [], [(wrapper, None, False)]
+    while waiting:
+        part, parent, in_repeat = waiting.pop()
+        if not (is_group := part.is_group):
+            nodes.append(node := _Node(part, parent, in_repeat, len(nodes)))
+            if parent:
+                parent.children.append(node)
+            parent = node
+        waiting += [(inner, parent, is_group) for inner in reversed(part.parts)]
+    return nodes
 
 
-def _reader_comments(body: Part) -> list[Part]:
-    """Articles within an article, and lists of records that some pages have after their prose."""
-    found = [part for part in body.parts if body.tag == part.tag == "article"]
-    feeds = []
-    for part in reversed(body.parts):
-        if part.tag == "p":
-            return found + feeds if part.is_repeated else found
-        records = (own for own in part.parts if own.is_repeated and len(own.parts) > 1)
-        if any(_is_box(own) and (own.is_optional or part.is_optional) for own in records):
-            feeds.append(part)
-    return found
+def _clear_main_slot(nodes: list[_Node]) -> None:
+    """Find the host's main slot, and take back the doubts about it and about all around it."""
+    credits, best, best_score = {None: 1.0}, None, 0.0
+    for node in nodes:
+        credit = credits[node] = node.credit * credits[node.parent]
+        if node.is_box and (score := credit * node.score()) > best_score:
+            is_story = min(node.title, node.title_before) != _UNTITLED or node.paragraphs() > 1
+            if is_story or credit == 1 or node.credit > _SUSPECT_CREDIT and not node.is_repeated:
+                best, best_score = node, score
+    is_doubted = credits[best] < 1
+    while best and is_doubted:
+        best.credit = 1
+        best.measure(nodes[0].part.seen)
+        best = best.parent
 
 
-def _is_menu(part: Part) -> bool:
-    if part.tag not in ("div", "section", "ul", "ol"):
+def _without_furniture(root: _Node) -> Iterator[_Node]:
+    waiting = [root]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += [child for child in node.children if child.credit == 1 and child.part.is_present]
+
+
+def _article(core: _Node) -> list[_Node]:
+    """The best box, the headline above it if it lacks one, and the boxes that continue them."""
+    pieces, node, rank = [core], core, min(core.title, core.opening)
+    while node.parent:
+        siblings = [own for own in node.parent.children if own is node or own.credit == 1]
+        first = place = siblings.index(node)
+        for before in reversed(range(place)):
+            if siblings[before].opening < rank and (node is core or siblings[before].is_headline):
+                first, rank = before, siblings[before].opening
+        has_headline = first < place and (siblings[first].is_headline or core.tag != "article")
+        pieces += [siblings[first]] * has_headline
+        if (node is core or has_headline) and core.tag not in ("article", "main"):
+            others = siblings if rank == _UNTITLED else siblings[first + 1 :]
+            sequels = (own for own in others if _continues(own, core, has_headline))
+            pieces += (own for own in sequels if own is not node)
+        if rank != _UNTITLED:
+            break
+        node = node.parent
+    return pieces
+
+
+def _continues(node: _Node, core: _Node, shares_headline: bool) -> bool:
+    if not node.prose:
+        return shares_headline and node.tag in _SUBHEADINGS
+    is_long = node.prose / node.part.seen >= _SEQUEL_SHARE * core.prose / core.part.seen
+    is_prose = node.paragraphs() > 0 or node.tag in _PROSE and node.tag not in _BOXES
+    if shares_headline:
+        return is_long or is_prose
+    is_twin = node.part.label == core.part.label and page_names.ARTICLE_NAME.search(core.names)
+    return is_long and is_prose and not node.is_repeated or bool(is_twin)
+
+
+def _kept_blocks(pieces: list[_Node], core: _Node, texts: list[str]) -> list[int]:
+    """The blocks of the pieces, without furniture, fixed texts, comments and their headings."""
+    kept, headings, waiting = set(), {}, list(pieces)
+    while waiting:
+        node = waiting.pop()
+        if not node.part.is_present or node is not core and _is_reader_comments(node, texts):
+            continue
+        if node.tag != TEXT:
+            is_unit = (node.tag == "div" or node.names) and node.tag not in _SUBHEADINGS
+            if node.varies or not (is_unit and core.varies):
+                waiting += [child for child in node.children if child.credit == 1]
+        elif node.parent.tag in _SUBHEADINGS:
+            headings |= dict.fromkeys(node.part.blocks, node.varies)
+        # Where the markup says that this is the article, a plain paragraph is never template.
+        elif node.varies or core.declared() and node.parent.tag != "div":
+            kept.update(node.part.blocks)
+    if headings:
+        last_kept = max(kept, default=-1)
+        last = max(block for piece in pieces for block in piece.blocks())
+        for block, varies in sorted(headings.items(), reverse=True):
+            if block + 1 in kept or varies and (block < last_kept or block == last or not kept):
+                kept.add(block)
+    return sorted(kept)
+
+
+def _is_reader_comments(node: _Node, texts: list[str]) -> bool:
+    """Whether this is an article within an article, or signed or announced records after the prose.
+
+    Records that are neither, such as the steps of a recipe, are part of the article.
+    """
+    if node.tag == "article":
+        return node.in_article
+    if node.tag not in ("div", "section", "ul", "ol"):
+        return False
+    records = [own for own in (node, *node.children) if _is_record(own)]
+    later_tags = (own.tag for own in node.parent.children if own.start > node.start)
+    if not records or "p" in later_tags:
+        return False
+    if any(page_names.STEP_NAME.search(own.names) for own in (node, *records)):
         return False
-    return _prose(part) < (1 - _MENU_LINK_SHARE) * sum(inner.chars for inner in part.walk())
+    first = min(node.blocks(), default=0)
+    captions = (text for text in texts[max(first - 1, 0) : first + 1] if text.count(" ") < 4)
+    if any(map(page_names.COMMENTS_HEADING.search, captions)):
+        return True
+    return any(_is_signed(record, node, texts) for record in records)
 
 
-def _prose(part: Part) -> int:
-    return sum(inner.chars - inner.linked for inner in part.walk())
+def _is_record(node: _Node) -> bool:
+    return node.is_repeated and len(node.children) > 1 and (node.is_box or node.tag == "li")
+
+
+def _is_signed(record: _Node, feed: _Node, texts: list[str]) -> bool:
+    """Whether a record names its author, or starts with one word that can only be a name."""
+    if any(page_names.AUTHOR_NAME.search(part.label) for part in record.part.walk()):
+        return True
+    opening, is_occasional = record.children[0], record.part.is_optional or feed.part.is_optional
+    if not (record.is_box and is_occasional) or opening.tag in ("h2", "h3"):
+        return False
+    names = [texts[block] for block in opening.blocks()]
+    return bool(names) and all(" " not in name and name[0].isalpha() for name in names)

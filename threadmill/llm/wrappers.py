@@ -2,25 +2,30 @@
 
 A page is a wrapper that matches only itself. Aligning two wrappers gives one that matches both:
 differing texts become a slot, differing numbers of a run become a repeated group, and whatever
-else one side lacks becomes optional. There is no alternation.
+else one side lacks becomes optional. There is no alternation. Nothing here is recursive, so pages
+may nest to any depth.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import reduce
 from itertools import groupby
+from operator import attrgetter
+from typing import TypeVar
 
-TEXT = "#text"
+TEXT, ANYTHING = "#text", "#any"
 VARIES = 0
-MAX_PARTS = 2000
-_LONGEST_GROUP = 4
+# Room for rare parts that every wrapper has, however small its pages are.
+SPARE_PARTS = 200
 _STORED = ("label", "is_optional", "is_repeated", "seen", "chars", "linked", "text", "page")
 
+Item = TypeVar("Item")
+
 
 @dataclass(eq=False)
 class Part:
@@ -28,6 +33,7 @@ class Part:
 
     ``text`` and ``page`` are digests of the one text, and the one page, seen there, or ``VARIES``.
     ``is_present`` and ``blocks`` tell what the page being extracted has there, and are not stored.
+    ``unaligned`` holds the lists of inner parts that an alignment has yet to turn into ``parts``.
     """
 
     label: str
@@ -41,11 +47,16 @@ class Part:
     parts: list[Part] = field(default_factory=list)
     is_present: bool = False
     blocks: list[int] = field(default_factory=list)
+    unaligned: tuple[list[Part], ...] = ()
 
     @property
     def tag(self) -> str:
         return self.label.partition(" ")[0].partition("/")[0]
 
+    @property
+    def is_group(self) -> bool:
+        return self.label.startswith("(")
+
     def walk(self) -> Iterator[Part]:
         """This part and all within it, each before its own parts."""
         waiting = [self]
@@ -55,76 +66,95 @@ class Part:
 
     def pattern(self) -> str:
         """The expression in readable form."""
-        inner = "".join(part.pattern() for part in self.parts)
-        if self.label == TEXT:
-            inner = "#slot" if self.text == VARIES else "#fixed"
-        elif not self.label.startswith("("):
-            inner = f"<{self.label}>{inner}</>"
-        suffix = [["", "+"], ["?", "*"]][self.is_optional][self.is_repeated]
-        return f"({inner}){suffix}" if suffix else inner
+        written, waiting = [], [self]
+        while waiting:
+            if isinstance(part := waiting.pop(), str):
+                written.append(part)
+                continue
+            start, end = ("", "") if part.is_group else (f"<{part.label}>", "</>")
+            if part.label in (TEXT, ANYTHING):
+                leaves = {ANYTHING: ANYTHING, TEXT: "#slot" if part.text == VARIES else "#fixed"}
+                start, end = leaves[part.label], ""
+            if suffix := [["", "+"], ["?", "*"]][part.is_optional][part.is_repeated]:
+                start, end = f"({start}", f"{end}){suffix}"
+            waiting += [end, *reversed(part.parts), start]
+        return "".join(written)
 
 
 def generalise(first: Part, second: Part) -> Part:
     """A wrapper that matches what two wrappers with one label match. Neither is changed."""
-    return Part(
-        first.label,
-        first.is_optional or second.is_optional,
-        first.is_repeated or second.is_repeated,
-        first.seen + second.seen,
-        first.chars + second.chars,
-        first.linked + second.linked,
-        first.text if first.text == second.text else VARIES,
-        first.page if first.page == second.page else VARIES,
-        _align(first.parts, second.parts) if first.parts or second.parts else [],
-        first.is_present or second.is_present,
-        first.blocks + second.blocks,
-    )
+    waiting = [wrapper := _merged(first, second)]
+    while waiting:
+        if (part := waiting.pop()).unaligned:
+            part.parts, part.unaligned = _in_pairs(_align, list(part.unaligned)), ()
+            waiting += part.parts
+    return wrapper
 
 
-def bounded(wrapper: Part) -> Part:
-    """The wrapper without its least seen parts, if it has more than ``MAX_PARTS``.
+def widened(wrapper: Part) -> Part:
+    """The wrapper with wildcards for its rarest parts, once it is many times the size of a page.
 
-    A page that has such a part gets it back, as an optional one, when it is aligned.
+    Parts that only single pages have would otherwise pile up without end. It still matches every
+    page, and what a quarter of the pages have is never given up, however large the template is.
     """
     parts = list(wrapper.walk())
-    if len(parts) > MAX_PARTS:
-        kept = set(sorted(parts, key=lambda part: -min(part.seen, wrapper.seen))[:MAX_PARTS])
-        for part in kept:
-            part.parts = [inner for inner in part.parts if inner in kept]
+    sightings = [min(part.seen, wrapper.seen) for part in parts]
+    room = SPARE_PARTS + 4 * sum(sightings) // wrapper.seen
+    if len(parts) > 2 * room:
+        rare = sorted(sightings, reverse=True)[room]
+        for part in parts:
+            runs, part.parts = groupby(part.parts, lambda inner: inner.seen <= rare), []
+            for is_rare, run in runs:
+                part.parts += [Part(ANYTHING, True, True, seen=0)] if is_rare else run
     return wrapper
 
 
 def to_json(wrapper: Part) -> str:
-    """The stored form of a wrapper."""
-
-    def fields(part: Part) -> list:
-        return [*(getattr(part, name) for name in _STORED), [*map(fields, part.parts)]]
-
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    """The stored form of a wrapper: its parts in order, each with the number of its own."""
+    rows = [[*attrgetter(*_STORED)(part), len(part.parts)] for part in wrapper.walk()]
+    return json.dumps(rows, separators=(",", ":"))
 
 
 def from_json(stored: str) -> Part:
     """The wrapper that :func:`to_json` stored."""
+    done = []
+    for *fields, count in reversed(json.loads(stored)):
+        done.append(Part(*fields, [done.pop() for _ in range(count)]))
+    return done[0]
 
-    def part(fields: list) -> Part:
-        return Part(*fields[:-1], [*map(part, fields[-1])])
 
-    return part(json.loads(stored))
+def _merged(first: Part, second: Part) -> Part:
+    """One part for two, whose inner parts are still to be aligned."""
+    rows = (first.unaligned or (first.parts,)) + (second.unaligned or (second.parts,))
+    return Part(
+        first.label,
+        first.is_optional or second.is_optional,
+        first.is_repeated or second.is_repeated,
+        first.seen + second.seen,
+        first.chars + second.chars,
+        first.linked + second.linked,
+        first.text if first.text == second.text else VARIES,
+        first.page if first.page == second.page else VARIES,
+        [],
+        first.is_present or second.is_present,
+        first.blocks + second.blocks,
+        () if first.label == TEXT else rows,
+    )
 
 
-def _labels(parts: list[Part]) -> list[str]:
-    return [part.label for part in parts]
+def _labels(parts: list[Part]) -> tuple[str, ...]:
+    return tuple([part.label for part in parts])
 
 
 def _align(first: list[Part], second: list[Part]) -> list[Part]:
     for resolve in (_fold_runs, _fold_groups):
         if _labels(first) == _labels(second):
-            return [*map(generalise, first, second)]
+            return [*map(_merged, first, second)]
         first, second = resolve(first, second)
-    aligned = []
-    for kind, i, j, k, m in SequenceMatcher(None, _labels(first), _labels(second)).get_opcodes():
+    aligned, matcher = [], SequenceMatcher(None, _labels(first), _labels(second), autojunk=False)
+    for kind, i, j, k, m in matcher.get_opcodes():
         if kind == "equal":
-            aligned += map(generalise, first[i:j], second[k:m])
+            aligned += map(_merged, first[i:j], second[k:m])
         else:
             aligned += (_flagged(part, "is_optional") for part in first[i:j] + second[k:m])
     return aligned
@@ -144,39 +174,51 @@ def _fold_runs(first: list[Part], second: list[Part]) -> list[list[Part]]:
 
 def _fold_groups(first: list[Part], second: list[Part]) -> list[list[Part]]:
     """Turn each sequence of labels that follows itself, on either side, into a repeated group."""
-    known = {part.label for part in first + second if part.label.startswith("(")}
-    for labels in (_labels(first), _labels(second)):
-        for size in range(2, _LONGEST_GROUP + 1):
-            for at in range(len(labels) - 2 * size + 1):
-                body = labels[at : at + size]
-                if body == labels[at + size : at + 2 * size] and len(set(body)) == size:
-                    known.add(_group_label(body))
+    groups = ((*part.unaligned, part.parts)[0] for part in first + second if part.is_group)
+    known = defaultdict(list)
+    for body in (*map(_labels, groups), *_squares(_labels(first)), *_squares(_labels(second))):
+        if body not in known[body[0]]:
+            known[body[0]].append(body)
     return [_fold_known(parts, known) if known else parts for parts in (first, second)]
 
 
-def _fold_known(parts: list[Part], known: set[str]) -> list[Part]:
+def _squares(labels: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
+    """The sequences, of any length, that follow themselves and do not repeat their first label."""
+    latest, done = {}, 0
+    for again, label in enumerate(labels):
+        start, latest[label] = latest.get(label, -1), again
+        end = 2 * again - start
+        if done <= start < again - 1 and labels[end - 1 : end] == labels[again - 1 : again]:
+            if (body := labels[start:again]) == labels[again:end]:
+                yield body
+                done = end
+                while labels[done : done + len(body)] == body:
+                    done += len(body)
+
+
+def _fold_known(parts: list[Part], known: dict[str, list[tuple[str, ...]]]) -> list[Part]:
     labels, folded, at = _labels(parts), [], 0
     while at < len(parts):
-        bodies = (labels[at : at + size] for size in range(2, _LONGEST_GROUP + 1))
-        body, run = next((body for body in bodies if _group_label(body) in known), None), []
+        fitting = (own for own in known.get(labels[at], ()) if labels[at : at + len(own)] == own)
+        body, run = next(fitting, None), []
         while body and labels[at : at + len(body)] == body:
             inner = parts[at : (at := at + len(body))]
-            run.append(Part(_group_label(body), seen=inner[0].seen, parts=inner))
+            run.append(Part(f"({'|'.join(body)})", seen=inner[0].seen, unaligned=(inner,)))
             run[-1].is_present = any(part.is_present for part in inner)
         folded.append(_repetition(run) if run else parts[at])
         at += not run
     return folded
 
 
-def _group_label(labels: list[str]) -> str:
-    return f"({'|'.join(labels)})"
+def _repetition(run: list[Part]) -> Part:
+    return _flagged(_in_pairs(_merged, run), "is_repeated")
 
 
-def _repetition(run: list[Part]) -> Part:
-    # Merging in pairs keeps a run of many thousand parts from being copied again and again.
-    while len(run) > 1:
-        run = [reduce(generalise, run[at : at + 2]) for at in range(0, len(run), 2)]
-    return _flagged(run[0], "is_repeated")
+def _in_pairs(join: Callable[[Item, Item], Item], items: list[Item]) -> Item:
+    """As ``reduce``, but many thousand items are not copied again and again."""
+    while len(items) > 2:
+        items = [reduce(join, items[at : at + 2]) for at in range(0, len(items), 2)]
+    return reduce(join, items)
 
 
 def _flagged(part: Part, flag: str) -> Part:

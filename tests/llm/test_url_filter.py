@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import tuples
 from tests.llm.corpus import assert_extras_unchanged, frame, with_clashing_columns
 from threadmill.llm import url_filter
-from threadmill.llm.queries import URL_RULES
+from threadmill.llm.queries import URL_RULES, url_verdicts
 
 LABELLED = "url string, is_bad boolean"
 # Made-up URLs, each with its host, path, rule and verdict.
@@ -91,6 +91,42 @@ def test_rules_are_as_long_as_it_takes_to_tell_bad_urls_apart(spark, filler):
     assert set(tuples(judged, "is_bad", "verdict")) == {(True, "block"), (False, "allow")}
 
 
+def test_a_wide_url_is_one_item_to_fp_growth(spark, monkeypatch):
+    # A made-up URL of forty words, each of which is harmless by itself.
+    words = ["q" * size for size in range(1, 41)]
+    rows = [(f"http://x.test/{path}", path not in words) for path in [*words, "/".join(words)]]
+    seen, fit = [], url_filter.FPGrowth.fit
+
+    def watched(miner, baskets):
+        seen.extend(len(row["items"]) for row in baskets.collect())
+        return fit(miner, baskets)
+
+    monkeypatch.setattr(url_filter.FPGrowth, "fit", watched)
+    mined = url_filter.mine_rules(frame(spark, rows * 12, LABELLED))
+    assert seen == [1] * 10 and mined.count() == 40 * 39 // 2
+    judged = url_filter.judge_urls(frame(spark, [("http://y/qq/qqq/q",)], "url string"), mined)
+    assert tuples(judged, "verdict", "mined_rule") == [("block", "path:qq & path:qqq")]
+
+
+def test_a_listed_host_may_have_any_number_of_labels(spark):
+    host = f"{'a.' * 300}test"
+    rules = url_filter.listed_rules(url_filter.rule_list(spark, [("block", host, "/")]))
+    urls = frame(spark, [(f"http://b.{host}/",), (f"http://{host[2:]}/",)], "url string")
+    assert sorted(tuples(url_filter.judge_urls(urls, rules), "verdict")) == [("allow",), ("block",)]
+
+
+def test_the_query_blocks_by_a_rule_mined_from_planted_labels(spark, tmp_path):
+    sites = ["free-bets", "free-maps", "old-bets", "old-maps"]
+    pages = [(n, f"http://{sites[n % 4]}.net/en/{n}") for n in range(100)]
+    labels = [(n, 1, int(n % 4 == 0)) for n in range(60)]
+    frame(spark, pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    schema = "doc_id long, quality int, toxic int"
+    frame(spark, labels, schema).write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    expected = [(n, None, "site:free-bets.net") for n in range(0, 100, 4)]
+    assert sorted(tuples(blocked, "page_id", "rule", "mined_rule")) == expected
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     empty = frame(spark, [], LABELLED)
     assert url_filter.judge_urls(empty, url_filter.mine_rules(empty)).isEmpty()

@@ -15,15 +15,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.aggregates import total
 from threadmill.llm.frames import balanced_join, unused_name
 from threadmill.scratch import materialize, materialize_counted, materialize_measured
+from threadmill.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _MOST_DNS_LABELS = 127
-# FP-growth lists every subset of a frequent basket, so wider ones are combined token by token.
-_WIDEST_TREE_BASKET = 12
 
 
 def url_host(url: Column) -> Column:
@@ -36,10 +36,10 @@ def url_path(url: Column) -> Column:
     return _part(url, 2)
 
 
-def url_tokens(url: Column) -> Column:
-    """The host and its parent domains, and the words of the host, the path and the query."""
+def url_tokens(url: Column, labels: int = _MOST_DNS_LABELS) -> Column:
+    """The host's domains of up to so many ``labels``, and the words of host, path and query."""
     host = url_host(url)
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(_MOST_DNS_LABELS)))
+    depths = F.sequence(F.lit(1), F.least(_label_count(host), F.lit(labels)))
     last_labels = partial(F.call_function, "substring_index", host, F.lit("."))
     domains = F.transform(depths, lambda count: last_labels(-count))
     words = (
@@ -85,36 +85,41 @@ def mine_rules(
     A rule is a combination of any number of tokens that ``min_support`` of the bad URLs,
     and at least ``min_count``, hold. Its ``strength`` is the share of bad URLs among all that hold
     it, at least ``min_confidence``. A rule that extends another is redundant and is pruned.
-    Repeated rows count each time, and no bad rows give no rules.
+    URLs may be of any length. Repeated rows count each time, and no bad rows give no rules.
+
+    FP-growth lists every subset of a frequent basket. Tokens that the same bad URLs hold, as the
+    words of one site's links, are therefore one item to it, and a rule that it finds with such an
+    item is afterwards shortened to the tokens that it needs.
     """
-    totals = [F.sum(name).alias(name) for name in ("urls", "bad")]
-    baskets, bad_count = materialize_measured(
+    baskets, (url_count, bad_count) = materialize_measured(
         labelled.select("url", "is_bad")
         .dropna()
         .groupBy(url_tokens(F.col("url")).alias("held"))
         .agg(F.count("*").alias("urls"), F.count_if("is_bad").alias("bad")),
-        F.sum("bad"),
+        F.array(total("urls"), total("bad")),
     )
-    least = max(min_count, math.ceil(min_support * (bad_count or 0)), 1)
+    least = max(min_count, math.ceil(min_support * bad_count), 1)
+    bad_holders = F.bit_xor(F.when(F.col("bad") > 0, F.xxhash64("held")))
     tokens = materialize(
         baskets.withColumn("token", F.explode("held"))
         .groupBy("token")
-        .agg(*totals)
+        .agg(F.sum("urls").alias("urls"), F.sum("bad").alias("bad"), bad_holders.alias("item"))
         .where(F.col("bad") >= least)
     )
     confidence = F.col("bad") / F.col("urls")
     is_rule = (F.col("bad") >= least) & (confidence >= min_confidence)
-    # A token that is a rule by itself could only be part of redundant longer ones.
-    candidates = (
-        _frequent_combinations(baskets, tokens.where(~is_rule), least, is_rule)
-        .union(tokens.where(is_rule).select(F.array("token")))
-        .withColumn("token", F.explode("tokens"))
-        .join(tokens, "token")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+    # A token that is a rule by itself, or that every good URL holds, is in no minimal longer rule.
+    useful = tokens.where(~is_rule & (F.col("urls") - F.col("bad") < url_count - bad_count))
+    mined, merged = materialize_measured(
+        _counted(baskets, _frequent_itemsets(baskets, useful, least)).where(is_rule),
+        F.count_if("is_merged"),
     )
-    counted = _lookup(baskets, candidates).groupBy("anchor", "tokens").agg(*totals)
-    confident = materialize(counted.where(is_rule))
+    alone = {"anchor": F.col("token"), "tokens": F.array("token")}
+    found = [tokens.where(is_rule).withColumns(alone), mined.where(~F.col("is_merged"))]
+    if merged:
+        found += _shortened(baskets, mined.where("is_merged"), useful, is_rule)
+    rules = (own.select("anchor", "tokens", "urls", "bad") for own in found)
+    confident = materialize(reduce(DataFrame.union, rules).distinct())
     extensions = _lookup(confident.select(F.col("tokens").alias("held")), confident).where(
         F.size("tokens") < F.size("held")
     )
@@ -135,12 +140,16 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame
 
     ``rules`` is a union of listed and mined rules. The longest listed ``rule`` decides, blocking
     on a tie. Without one, a URL is blocked if a mined rule fits; the most confident is named.
-    A null URL, or one without ``://``, has an empty host and path. Repeated rows are each judged,
-    and columns with the added names are replaced.
+    Of equally confident ones, that is the last in the order of their names. A null URL, or one
+    without ``://``, has an empty host and path. Very long URLs are judged whole, repeated rows are
+    each judged, no rows give no rows, and columns with the added names are replaced.
     """
+    labels = F.array_max(F.transform(F.array_append("tokens", F.col("anchor")), _label_count))
+    rules, most_labels = materialize_measured(rules, F.max(labels))
+    held = url_tokens(F.col("url"), most_labels or 1)
     key, found = unused_name(rows, "address"), unused_name(rows, "found")
     keyed = rows.withColumn(key, F.coalesce(F.col(url).cast("string"), F.lit("")))
-    urls = keyed.select(F.col(key).alias("url")).withColumn("held", url_tokens(F.col("url")))
+    urls = keyed.select(F.col(key).alias("url")).withColumn("held", held)
     ranked = F.struct("strength", "verdict", "name")
     best = F.struct(
         F.max(F.when(F.col("is_listed"), ranked)).alias("listed"),
@@ -168,6 +177,10 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, group)
 
 
+def _label_count(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _tagged(tag: str, values: Column) -> Column:
     return F.transform(values, lambda value: F.concat(F.lit(f"{tag}:"), value))
 
@@ -179,60 +192,67 @@ def _lookup(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return found.where(F.forall("tokens", lambda token: F.array_contains("held", token)))
 
 
-def _frequent_combinations(
-    baskets: DataFrame, frequent: DataFrame, least: int, is_rule: Column
-) -> DataFrame:
-    """Sorted ``tokens`` that include every minimal rule made of ``frequent`` tokens.
+def _counted(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add the ``urls`` that hold each candidate's ``tokens``, and the ``bad`` ones among them.
 
-    Such a rule is held by half of ``least`` bad URLs among the narrow baskets, or the wide ones.
+    Few baskets can meet many candidates, so they are spread over all tasks however small they are.
     """
+    spread = baskets.repartition(shuffle_partitions(baskets.sparkSession), "held")
+    totals = (F.sum(name).alias(name) for name in ("urls", "bad"))
+    return _lookup(spread, candidates).groupBy(*candidates.columns).agg(*totals)
+
+
+def _frequent_itemsets(baskets: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
+    """The sorted ``tokens`` and the ``anchor`` of every set of items that ``least`` bad URLs hold."""
     entries = baskets.where("bad > 0").select(
         F.xxhash64("held").alias("basket"), "bad", F.explode("held").alias("token")
     )
-    is_narrow = F.size("items") <= _WIDEST_TREE_BASKET
-    reduced, (narrow_count, wide_count) = materialize_measured(
-        balanced_join(entries, frequent.select("token"), "token", spread_by="basket")
+    reduced, count = materialize_measured(
+        balanced_join(entries, frequent.select("token", "item"), "token", spread_by="basket")
         .groupBy("basket", "bad")
-        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .groupBy("items")
         # Further copies of a basket could not make anything more than frequent.
         .agg(F.least(F.sum("bad"), F.lit(least)).alias("copies")),
-        F.array(*(F.sum(F.when(side, F.col("copies"))) for side in (is_narrow, ~is_narrow))),
+        total("copies"),
+    )
+    itemsets = reduced.limit(0)
+    if count >= least:
+        width = shuffle_partitions(baskets.sparkSession)
+        transactions = reduced.select("items", F.explode(F.sequence(F.lit(1), "copies")))
+        miner = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=width)
+        itemsets = miner.fit(transactions).freqItemsets
+    members = itemsets.select("items", F.explode("items").alias("item"))
+    return (
+        balanced_join(members, frequent, "item", spread_by="items")
+        .groupBy("items")
+        .agg(
+            F.sort_array(F.collect_list("token")).alias("tokens"),
+            F.min(F.struct("urls", "token"))["token"].alias("anchor"),
+        )
+        .select("anchor", "tokens", (F.size("tokens") > F.size("items")).alias("is_merged"))
     )
-    half = math.ceil(least / 2)
-
-    found = [reduced.select(F.col("items").alias("tokens")).limit(0)]
-    if (wide_count or 0) >= half:
-        wide = reduced.where(~is_narrow).withColumnRenamed("items", "held")
-        found += _grown_rules(baskets, wide, frequent, least, is_rule)
-    if (narrow_count or 0) >= half:
-        narrow = reduced.where(is_narrow).select("items", F.explode(F.sequence(F.lit(1), "copies")))
-        mined = FPGrowth(minSupport=(half - 0.5) / narrow_count).fit(narrow).freqItemsets
-        found.append(mined.select(F.sort_array("items")))
-    return reduce(DataFrame.union, found)
 
 
-def _grown_rules(
-    baskets: DataFrame, wide: DataFrame, frequent: DataFrame, least: int, is_rule: Column
+def _shortened(
+    baskets: DataFrame, rules: DataFrame, frequent: DataFrame, is_rule: Column
 ) -> Iterator[DataFrame]:
-    """The ``tokens`` of the rules in ``wide`` baskets, one length after another until none is left.
+    """The minimal rules within ``rules``, one length after another until none is left.
 
-    Every part of a minimal rule is frequent without being a rule. Each of its tokens also shuts out
-    some good URL that the others let in, or the rule would be as confident without that token.
-    Only such combinations are extended, so tokens that always go together are never combined.
+    No part of a minimal rule is a rule. Each of its tokens also shuts out some good URL that the
+    others let in, or the rule would be as confident without it. Only such parts are extended.
     """
     good, rarest = (F.col("urls") - F.col("bad")).alias("good"), F.struct("urls", "token")
-    anchor = F.col("rarest")["token"].alias("anchor")
+    anchor, whole = F.col("rarest")["token"].alias("anchor"), rules.select("tokens").toDF("held")
     growing = frequent.select(F.array("token").alias("tokens"), rarest.alias("rarest"), good)
     parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     while True:
         longer, count = materialize_counted(
-            _lookup(wide, growing.select("tokens", anchor))
+            _lookup(whole, growing.select("tokens", anchor))
             .withColumn("next", F.explode("held"))
             .where(F.col("next") > F.element_at("tokens", -1))
-            .groupBy(F.array_append("tokens", F.col("next")).alias("tokens"))
-            .agg(F.sum("copies").alias("copies"))
-            .where(2 * F.col("copies") >= least)
+            .select(F.array_append("tokens", F.col("next")).alias("tokens"))
+            .distinct()
             .withColumn("part", F.explode(parts))
             .join(growing.withColumnRenamed("tokens", "part"), "part")
             .groupBy("tokens")
@@ -245,11 +265,7 @@ def _grown_rules(
         )
         if not count:
             return
-        counted = materialize(
-            _lookup(baskets, longer.select("*", anchor))
-            .groupBy("tokens", "rarest", "good_before")
-            .agg(F.sum("urls").alias("urls"), F.sum("bad").alias("bad"))
-            .where((F.col("bad") >= least) & (good < F.col("good_before")))
-        )
-        yield counted.where(is_rule).select("tokens")
+        counted = _counted(baskets, longer.select("*", anchor))
+        counted = materialize(counted.where(good < F.col("good_before")))
+        yield counted.where(is_rule)
         growing = counted.where(~is_rule).select("tokens", "rarest", good)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.builders import tuples
 from tests.llm.corpus import frame, with_clashing_columns
-from threadmill.llm import hnsw
+from threadmill.llm import frames, hnsw
 from threadmill.llm.neighbours import build_index, nearest_neighbours
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -35,7 +37,7 @@ def test_recall_scores_and_ties_over_shards_and_blocks(spark, like_a_cluster):
     vectors[::3] = vectors[0]
     rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
     asked = rows.where("vec_id % 50 = 0")
-    found = nearest_neighbours(build_index(rows), asked, beam=40, block_rows=50).toPandas()
+    found = nearest_neighbours(build_index(rows), asked, beam=40, block_bytes=30_000).toPandas()
     cosines = unit(vectors) @ unit(vectors[::50]).T
     assert np.allclose(found.score, cosines[found.vec_id, found.query_id // 50], rtol=0, atol=1e-14)
 
@@ -46,6 +48,17 @@ def test_recall_scores_and_ties_over_shards_and_blocks(spark, like_a_cluster):
     assert ranked[0].tolist() == [3, 6, 9, 12, 15]
 
 
+def test_blocks_of_queries_go_to_the_index_and_only_results_are_shuffled(spark, monkeypatch):
+    rows = frame(spark, enumerate(np.random.default_rng(0).random((90, 4)).tolist()), VECTORS)
+    index = build_index(rows, shard_bytes=1_500)
+    monkeypatch.setattr(frames, "materialize", saving := Mock(wraps=frames.materialize))
+    assert nearest_neighbours(index, rows, block_bytes=6_000).count() == 450
+    assert index.count() == 11 and saving.call_count == 2
+    for call in saving.call_args_list:
+        plan = call.args[0]._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange \w+\((\w+)", plan) == ["query_id"] and "Join" not in plan
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1e300, 0]), (2, [1e-300, 1e-300]), (3, [-1, 0]), (3, [-1, 0]), (4, [1, 2, 3])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]

@@ -20,8 +20,6 @@ def build_layers(vectors: np.ndarray, degree: int, beam: int, seed: int) -> list
     Links that later nodes make fill each row up to twice that.
     """
     levels = np.random.default_rng(seed).geometric(1 - 1 / degree, len(vectors)) - 1
-    # Some node must lie on the bottom layer alone, so that a stored graph shows its row width.
-    levels[-1] = 0
     sizes = [np.count_nonzero(levels >= level) for level in range(levels.max() + 1)]
     layers = [np.full((size, 2 * degree), NO_NODE, np.int32) for size in sizes]
     for start in range(0, len(vectors), BATCH):

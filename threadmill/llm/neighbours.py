@@ -1,30 +1,37 @@
 """Approximate nearest neighbours by cosine, from one small-world graph per shard.
 
 Rows are dealt to shards of bounded size by a hash of their id, so no cluster of vectors can
-overload one. Each block of queries visits every shard, and the shards' results are merged.
+overload one. Blocks of queries are sent to the shards where they lie, and the shards' results are
+merged. The index is never shuffled or copied.
 
-The index is a table with one row per node: ``dimension``, ``shard``, ``node``, the ``ids`` that
-share its ``vector``, and its ``neighbours`` on all its layers as one flat array.
+It is a table with one row per shard, of flat arrays: the nodes' ``vectors``, the ``ids`` that share
+each and where they start, and the ``neighbours`` on all layers with the ``layer_sizes``.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm import hnsw
-from threadmill.llm.frames import balanced_join
-from threadmill.scratch import materialize, materialize_counted
-
-_INDEX_SCHEMA = (
-    "dimension int, shard int, node int, ids array<bigint>, vector array<double>, "
-    "neighbours array<int>"
-)
+from threadmill.llm.frames import for_each_block
+from threadmill.llm.workers import map_batches
+from threadmill.scratch import materialize
+
+_ARRAYS = {
+    "vectors": np.float64,
+    "ids": np.int64,
+    "first_ids": np.int32,
+    "layer_sizes": np.int32,
+    "neighbours": np.int32,
+}
 _FEWEST_SHARDS = 8
 
 
@@ -32,43 +39,42 @@ def build_index(
     rows: DataFrame,
     degree: int = 16,
     beam: int = 48,
-    shard_rows: int = 20_000,
+    shard_bytes: int = 2**26,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """Index every row that has an integer ``key`` and a direction; other columns are ignored.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, takes no part.
-    Equal vectors in a shard are one node, and a repeated row is indexed once.
+    Equal vectors in a shard are one node, a repeated row is indexed once, and no rows give no
+    shards. A shard takes about ``shard_bytes``, which are 100,000 vectors of 64 dimensions.
     """
 
     def build(shard_key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        members = members.sort_by("id")
         distinct, node_of = np.unique(_matrix(members["vector"]), axis=0, return_inverse=True)
         shuffled = np.random.default_rng(0).permutation(len(distinct))
-        ids = [{} for _ in distinct]
-        for node, member in zip(node_of.tolist(), members["id"].to_pylist()):
-            ids[node][member] = None
+        nodes, ids = np.unique([np.argsort(shuffled)[node_of], members["id"].to_numpy()], axis=1)
         layers = hnsw.build_layers(_unit(distinct[shuffled]), degree, beam, shard_key[1].as_py())
-        nodes = np.arange(len(distinct), dtype=np.int32)
-        links = [np.concatenate([layer[n] for layer in layers if n < len(layer)]) for n in nodes]
-        columns = [pa.repeat(value, len(nodes)) for value in shard_key]
-        columns += [nodes, [list(ids[node]) for node in shuffled], list(distinct[shuffled]), links]
-        return pa.table(columns, [field.split()[0] for field in _INDEX_SCHEMA.split(", ")])
+        first_ids = np.searchsorted(nodes, np.arange(len(distinct) + 1))
+        arrays = distinct[shuffled], ids, first_ids, list(map(len, layers)), np.vstack(layers)
+        flat = ([np.asarray(own, kind).tobytes()] for own, kind in zip(arrays, _ARRAYS.values()))
+        return pa.table([pa.repeat(shard_key[0], 1), *flat], ["dimension", *_ARRAYS])
 
-    shard_count = max(_FEWEST_SHARDS, math.ceil(rows.count() / shard_rows))
+    size = rows.agg(F.sum(8 * (F.array_size(vector) + degree + 2))).first()[0] or 0
+    shard_count = max(_FEWEST_SHARDS, math.ceil(size / shard_bytes))
     shard = F.pmod(F.xxhash64("id"), F.lit(shard_count)).cast("int")
     sharded = _usable(rows, key, vector).withColumn("shard", shard)
     shards = sharded.repartitionById(shard_count, "shard").groupBy("dimension", "shard")
-    return materialize(shards.applyInArrow(build, _INDEX_SCHEMA))
+    schema = ", ".join(["dimension int", *(f"{name} binary" for name in _ARRAYS)])
+    return materialize(shards.applyInArrow(build, schema))
 
 
 def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     count: int = 5,
-    beam: int = 160,
-    block_rows: int = 20_000,
+    beam: int | None = None,
+    block_bytes: int = 2**26,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -77,42 +83,47 @@ def nearest_neighbours(
     A query never finds its own id or a vector of another length. The score is the cosine of the
     original vectors in double precision, and ties go to the smaller id. Queries that could not be
     indexed have no rows, repeated ones are answered once, and an empty index gives no rows.
+    The ``beam`` of a search is by default twice the square root of its shard's nodes.
     """
 
-    def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        originals, layers = _matrix(nodes["vector"]), _layers(nodes["neighbours"])
-        units, ids = _unit(originals), nodes["ids"].to_numpy(zero_copy_only=False)
-        found = {"query_id": [], "id": [], "score": []}
-        for batch in block.to_batches(hnsw.BATCH):
-            targets = _matrix(batch["vector"])
-            beams = hnsw.search(units, layers, _unit(targets), max(beam, count + 1))
-            for query_id, target, near in zip(batch["id"].to_pylist(), targets, beams):
-                near = near[near != hnsw.NO_NODE]
-                scores = _cosines(originals[near], target)
-                # One more than needed, for the query's own row, and all that tie with the last.
-                for place in np.flatnonzero(scores >= np.sort(scores)[-count - 1 :][0]):
-                    members = ids[near[place]][: count + 1].tolist()
-                    found["query_id"] += [query_id] * len(members)
-                    found["id"] += members
-                    found["score"] += [scores[place]] * len(members)
-        return pa.table(found)
-
-    asked, query_count = materialize_counted(_usable(queries, key, vector).distinct())
-    block = F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(query_count / block_rows))))
-    asked = asked.withColumn("block", block)
-    shards, blocks = index.select("dimension", "shard"), asked.select("dimension", "block")
-    visits = ("dimension", "shard", "block")
-    hosts = balanced_join(index, blocks.distinct(), "dimension", spread_by="node").groupBy(*visits)
-    guests = balanced_join(asked, shards.distinct(), "dimension", spread_by="id").groupBy(*visits)
-    found = hosts.cogroup(guests).applyInArrow(search, "query_id bigint, id bigint, score double")
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.where(F.col("id") != F.col("query_id")).withColumn("rank", rank)
-    nearest = ranked.where(F.col("rank") <= count)
+    def answer(block: Broadcast) -> DataFrame:
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                own = block.value.filter(pc.field("dimension") == shard["dimension"][0])
+                yield from _search_shard(shard, own, count, beam)
+
+        found = map_batches(index, search, "query_id bigint, id bigint, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        ranked = found.where(F.col("id") != F.col("query_id")).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= count)
+
+    nearest = for_each_block(_usable(queries, key, vector).distinct(), block_bytes, answer)
     return nearest.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
+def _search_shard(
+    shard: pa.RecordBatch, queries: pa.Table, count: int, beam: int | None
+) -> Iterator[pa.RecordBatch]:
+    vectors, ids, first_ids, sizes, neighbours = (
+        np.frombuffer(shard[name][0].as_buffer(), kind) for name, kind in _ARRAYS.items()
+    )
+    originals, width = vectors.reshape(sizes[0], -1), beam or max(64, 2 * math.isqrt(sizes[0]))
+    units, layers = _unit(originals), np.split(neighbours.reshape(sum(sizes), -1), sizes.cumsum())
+    for batch in filter(len, queries.combine_chunks().to_batches(hnsw.BATCH)):
+        targets, found = _matrix(batch["vector"]), {"query_id": [], "id": [], "score": []}
+        beams = hnsw.search(units, layers[:-1], _unit(targets), max(width, count + 1))
+        for query_id, target, near in zip(batch["id"].to_pylist(), targets, beams):
+            near = near[near != hnsw.NO_NODE]
+            scores = _cosines(originals[near], target)
+            # One more than needed, for the query's own row, and all that tie with the last.
+            for place in np.flatnonzero(scores >= np.sort(scores)[-count - 1 :][0]):
+                members = ids[first_ids[near[place]] : first_ids[near[place] + 1]][: count + 1]
+                found["query_id"] += [query_id] * len(members)
+                found["id"] += members.tolist()
+                found["score"] += [scores[place]] * len(members)
+        yield pa.record_batch(found)
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     typed = rows.select(
         F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")
@@ -136,14 +147,3 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _cosines(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
     lengths = np.sqrt((rows * rows).sum(axis=1)) * np.sqrt((target * target).sum())
     return (rows * target).sum(axis=1) / lengths
-
-
-def _layers(neighbours: pa.ChunkedArray) -> list[np.ndarray]:
-    """Cut the nodes' flat arrays back into layers. The last node has a single row's worth."""
-    flat = pc.list_flatten(neighbours).to_numpy()
-    lengths = pc.list_value_length(neighbours).to_numpy()
-    starts, width = np.cumsum(lengths) - lengths, lengths[-1]
-    return [
-        flat[starts[lengths > below, None] + below + np.arange(width)]
-        for below in range(0, lengths[0], width)
-    ]

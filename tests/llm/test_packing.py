@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import zlib
 from collections import defaultdict
+from itertools import combinations_with_replacement, permutations
 from pathlib import Path
 
 import numpy as np
@@ -70,13 +73,69 @@ def test_every_piece_is_planned_once_with_little_padding(window, scale):
     assert histogram @ np.arange(window + 1) > 0.98 * window * sum(n for _, n in layouts)
 
 
+def test_small_plans_against_trying_every_packing():
+    def fewest(lengths):
+        def in_turn(order):
+            rooms = [0]
+            for length in order:
+                rooms[-1:] = [rooms[-1] - length] if length <= rooms[-1] else [0, 8 - length]
+            return len(rooms) - 1
+
+        return min(map(in_turn, set(permutations(lengths))))
+
+    for lengths in combinations_with_replacement(range(1, 9), 5):
+        layouts = packing_plan.plan_windows(np.bincount(lengths, minlength=9))
+        assert 0 <= sum(windows for _, windows in layouts) - fewest(lengths) <= 1
+        kept, loose = packing_plan.dissolve_emptiest(layouts, 8, min_fill=1)
+        whole = [length for own, windows in kept for length in [*own.elements()] * windows]
+        assert sorted([*whole, *loose.elements()]) == list(lengths)
+        used = sum(windows for _, windows in kept) + math.ceil(sum(loose.elements()) / 8)
+        assert used == math.ceil(sum(lengths) / 8)
+
+
+@pytest.mark.parametrize("length", ["1100", "700", "700 + id % 801"])
+def test_lengths_that_do_not_fit_together_are_cut_to_fill_the_sequences(spark, length):
+    pieces = spark.range(3_000).selectExpr("id doc_id", "0L start", f"bigint({length}) length")
+    placed = packing.pack_pieces(pieces).toPandas()
+    for owner, position in (("sequence_id", "offset"), ("doc_id", "start")):
+        placed = placed.sort_values([owner, position])
+        assert (placed.groupby(owner).length.cumsum() - placed.length == placed[position]).all()
+    assert placed.groupby("doc_id").length.sum().tolist() == pieces.toPandas().length.tolist()
+    filled = placed.groupby("sequence_id").length.sum()
+    assert filled.index.tolist() == list(range(len(filled))) and len(placed) < 3_000 + len(filled)
+    assert filled.max() <= 2_048 and filled.mean() >= 0.99 * 2_048
+
+
+def test_cut_pieces_have_their_own_ids_and_checksums(spark, vocabulary, encode):
+    rng = random.Random(0)
+    texts = {key: " ".join(rng.choices("abcdef", k=39)) for key in [None, *range(10)]}
+    docs = with_clashing_columns(frame(spark, [*texts.items(), (3, texts[3])]), "owner", "whole")
+    placed = packing.pack_pieces(packing.tokenize_pieces(docs, vocabulary, 1, 64), 64)
+
+    def ids_of(piece):
+        ids = np.array([*encode(texts[piece.doc_id]), 1], "<u4")
+        return ids[piece.start :][: piece.length].tobytes()
+
+    assert all(piece.ids == ids_of(piece) for piece in placed.collect())
+    layout = packing.checksummed_layout(docs, vocabulary, 1, 64).collect()
+    assert all(piece.ids_crc32 == zlib.crc32(ids_of(piece)) for piece in layout)
+    assert sum(piece.length for piece in layout) == 12 * 40 and len(layout) > 12
+
+
+def test_a_sequence_is_padded_unless_it_ends_at_a_power_of_two(spark):
+    rows = [(size, 0, size, bytes(4 * size)) for size in (1, 3, 32, 33, 64)]
+    placed = frame(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    sequences = packing.assemble_sequences(placed, pad_id=7, window=64).orderBy("sequence_id")
+    assert [len(row.ids) // 4 for row in sequences.collect()] == [1, 64, 32, 64, 64]
+
+
 def test_documents_come_back_out_of_their_sequences(spark, like_a_cluster, vocabulary, encode):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, rng.randrange(60))) for _ in range(150))]
     rows = [*enumerate(texts), (None, "no key"), (3, texts[3])]
     docs = with_clashing_columns(frame(spark, rows), "start", "length")
     pieces = packing.tokenize_pieces(docs, vocabulary, end_id=1, window=64)
-    placed = packing.pack_pieces(with_clashing_columns(pieces, "offset", "slot"), window=64)
+    placed = packing.pack_pieces(with_clashing_columns(pieces, "offset", "slot"), 64, min_fill=0)
     assembled = packing.assemble_sequences(placed, pad_id=7, window=64)
     sequences = {row.sequence_id: row for row in assembled.collect()}
     assert sorted(sequences) == list(range(len(sequences)))
@@ -91,7 +150,8 @@ def test_documents_come_back_out_of_their_sequences(spark, like_a_cluster, vocab
     cut = [(k, at, len(ids), ids[at:][:64]) for k, ids in whole for at in range(0, len(ids), 64)]
     assert sorted(found, key=str) == sorted(cut, key=str)
     for number, size in used.items():
-        assert np.frombuffer(sequences[number].ids, "<u4")[size:].tolist() == [7] * (64 - size)
+        padding = np.frombuffer(sequences[number].ids, "<u4")[size:].tolist()
+        assert padding == [7] * (64 - size) * (size.bit_count() > 1)
     assert_extras_unchanged(placed, piece)
 
 

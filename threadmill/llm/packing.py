@@ -1,8 +1,9 @@
 """Packing tokenised documents into training sequences of one length, with little padding.
 
-Documents are cut only where they are longer than a sequence. Spark counts the pieces of each
-length, a plan is solved on those counts, and every piece finds its place in the plan from its
-number among the pieces of its length.
+Documents are cut where they are longer than a sequence. Spark counts the pieces of each length, a
+plan is solved on those counts, and every piece finds its place in the plan from its number among
+the pieces of its length. Where the lengths do not fit together, the pieces of the emptiest
+sequences are laid end to end instead, and each is cut at most once more.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.byte_bpe import Encoder, merge_ranks
-from threadmill.llm.frames import number_within, text_or_empty, unused_name
-from threadmill.llm.packing_plan import Layout, plan_windows
+from threadmill.llm.frames import number_within, saved_small, text_or_empty, unused_name
+from threadmill.llm.packing_plan import Layout, dissolve_emptiest, plan_windows
 from threadmill.llm.text_arrays import slices
 from threadmill.llm.workers import map_batches
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, materialize_measured
 
 _ENCODED_BYTES = 2**22
 
@@ -64,13 +65,20 @@ def tokenize_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, window: int = 2048, depth: int = 3, key: str = "doc_id"
+    pieces: DataFrame,
+    window: int = 2048,
+    depth: int = 3,
+    min_fill: float = 0.99,
+    key: str = "doc_id",
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing such columns.
 
     ``pieces`` needs ``key``, ``start`` and a ``length`` from 1 to ``window``; any other length,
     null included, is an error. Ids and offsets are gapless from 0 and do not depend on
     partitioning. Repeated pieces each get a place, and no pieces give no rows.
+
+    If whole pieces would fill less than ``min_fill`` of the sequences, some are cut in two. Each
+    half is a row with its own ``start``, ``length`` and, if there is that binary column, ``ids``.
     """
     rows = pieces.drop("sequence_id", "offset")
     content, number, slot = (unused_name(rows, stem) for stem in ("content", "number", "slot"))
@@ -82,7 +90,8 @@ def pack_pieces(
         if length is None:
             raise ValueError(f"{count} pieces do not have a length from 1 to {window}")
         histogram[length] = count
-    slots = _slots(saved.sparkSession, plan_windows(histogram, depth))
+    plan = dissolve_emptiest(plan_windows(histogram, depth), window, min_fill)
+    slots = _slots(saved.sparkSession, *plan)
 
     numbered = number_within(saved, "length", [key, "start", content], number)
     place, nth = F.col(slot), F.col(number) - F.col(slot)["first_piece"]
@@ -93,26 +102,82 @@ def pack_pieces(
     }
     # Every layout uses up a length or a combination, so the window bounds the number of slots.
     placed = numbered.join(F.broadcast(slots.select(F.struct("*").alias(slot))), is_own)
-    return placed.withColumns(position).drop(content, number, slot)
+    return _cut_at_borders(placed.withColumns(position).drop(content, number, slot), window)
+
+
+def checksummed_layout(
+    docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048, key: str = "doc_id"
+) -> DataFrame:
+    """The packed pieces of ``docs``, with the ``ids_crc32`` of each in place of its ids.
+
+    Ids take more room than the text, so none are saved or shuffled here. The few documents of which
+    the plan cuts a piece are encoded a second time instead.
+    """
+    checksum = F.crc32("ids")
+    whole = F.struct(F.col(key).alias("key"), "start", "length", checksum.alias("crc"))
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return tokenize_pieces(rows, tokenizer_file, end_id, window, key).withColumn("whole", whole)
+
+    is_cut = F.col("length") < F.col("whole.length")
+    placed = pack_pieces(encoded(docs).drop("ids"), window, key=key)
+    placed, cuts = materialize_measured(placed, F.count_if(is_cut))
+    layout = placed.where(~is_cut).withColumn("ids_crc32", F.col("whole.crc"))
+    if cuts:
+        owners = saved_small(placed.where(is_cut).select(key).distinct().toDF("owner"))
+        again = encoded(docs.join(owners, docs[key].eqNullSafe(owners["owner"]), "left_semi"))
+        halves = placed.where(is_cut).join(again.select("whole", "ids").distinct(), "whole")
+        sliced = halves.withColumn("ids", _ids_from(F.col("start") - F.col("whole.start")))
+        layout = layout.unionByName(sliced.withColumn("ids_crc32", checksum).drop("ids"))
+    return layout.drop("whole")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per sequence: its padded ``ids``, ``n_tokens``, and the ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids``, ``n_tokens``, and the ``offsets`` of its pieces.
+
+    The ids are padded to ``window``, unless their number is a power of two already.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), pieces.alias("pieces")
     )
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
-    padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
+    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
+    padded = F.rpad(joined, (4 * size).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select(
         "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids")
     )
 
 
-def _slots(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
-    """For each length in each layout: which run of that length's pieces goes where."""
+def _cut_at_borders(placed: DataFrame, window: int) -> DataFrame:
+    """Carry offsets beyond the window over to later sequences, and cut the pieces that span two."""
+    skipped = F.col(name := unused_name(placed, "skipped"))
+    room = window - F.col("offset") % window
+    cuts = F.when(F.col("length") > room, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    position = F.col("offset") + skipped
+    parts = placed.withColumn(name, F.explode(cuts)).withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": F.least(F.col("length") - skipped, window - position % window),
+            "sequence_id": F.col("sequence_id") + F.call_function("div", position, F.lit(window)),
+            "offset": position % window,
+        }
+    )
+    has_ids = ("ids", "binary") in placed.dtypes
+    return (parts.withColumn("ids", _ids_from(skipped)) if has_ids else parts).drop(name)
+
+
+def _ids_from(skipped: Column) -> Column:
+    return F.substr("ids", (4 * skipped + 1).cast("int"), (4 * F.col("length")).cast("int"))
+
+
+def _slots(spark: SparkSession, layouts: list[Layout], loose: Counter[int]) -> DataFrame:
+    """For each length in each layout: which run of that length's pieces goes where.
+
+    The ``loose`` pieces come last, as if in one sequence of any length.
+    """
     slots, served, sequence = [], Counter(), 0
-    for lengths, windows in layouts:
+    for lengths, windows in [*layouts, (loose, 1)]:
         offset = 0
         for length, count in lengths.items():
             slots.append((length, served[length], windows * count, count, sequence, offset))

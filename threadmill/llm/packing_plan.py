@@ -38,6 +38,28 @@ def plan_windows(histogram: np.ndarray, depth: int = 3) -> list[Layout]:
     return [*layouts, *_pack_greedily(left)]
 
 
+def dissolve_emptiest(
+    layouts: list[Layout], window: int, min_fill: float
+) -> tuple[list[Layout], Counter[int]]:
+    """The layouts that stay, and the pieces to lay end to end and cut so as to reach ``min_fill``.
+
+    As few windows as possible are given up, those with the most padding first.
+    """
+    kept = sorted(layouts, key=lambda layout: -_tokens(layout[0]))
+    total = sum(_tokens(lengths) * count for lengths, count in kept)
+    windows, loose = sum(count for _, count in kept), Counter()
+    allowed = max(-(-total // window), int(total / window / min_fill)) if min_fill else windows
+    excess = (windows - allowed) * window
+    while excess > 0:
+        lengths, count = kept.pop()
+        padding = window - _tokens(lengths)
+        taken = min(count, -(-excess // padding))
+        loose.update({length: taken * pieces for length, pieces in lengths.items()})
+        kept += [(lengths, count - taken)] * (taken < count)
+        excess -= taken * padding
+    return kept, loose
+
+
 def solve_repeats(combinations: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Non-negative repeats of rows of bins that come closest to ``wanted`` pieces in each bin.
 
@@ -100,6 +122,10 @@ def _pack_greedily(left: np.ndarray) -> Iterator[Layout]:
         yield lengths, _take(lengths, int(left.max()), left)
 
 
+def _tokens(lengths: Counter[int]) -> int:
+    return sum(length * count for length, count in lengths.items())
+
+
 def _take(lengths: Counter[int], most: int, left: np.ndarray) -> int:
     windows = min(most, *(int(left[length]) // count for length, count in lengths.items()))
     for length, count in lengths.items():

@@ -62,13 +62,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    pieces = packing.tokenize_pieces(docs, vocabulary, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS).select(
+    return packing.checksummed_layout(docs, vocabulary, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids, padded with the end of a document."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = packing.tokenize_pieces(docs, vocabulary, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    placed = packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return packing.assemble_sequences(placed, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The layout of all documents in sequences of 2,048 tokens."""
     return sequence_layout(read_table(spark, sf_dir, "documents"))

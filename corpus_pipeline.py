@@ -6,32 +6,58 @@ corpus tables. Its result is written as Parquet in the shared folder and read ba
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.llm.decontamination import decontaminate
 from threadmill.llm.jaccard_join import drop_near_duplicates
 from threadmill.llm.language_id import keep_identified, train_language_model
-from threadmill.llm.queries import read_table, sequence_layout
+from threadmill.llm.queries import read_table, sequence_layout, training_sequences
 from threadmill.scratch import materialize, release
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language of the labelled ones fits with even odds."""
-    return keep_identified(docs, train_language_model(docs), min_score=0.5)
+    """Drop the documents that are in none of the languages of the labelled ones.
+
+    Null, empty and letterless texts go, and so do unknown scripts, encoded data and noise. A text
+    that two languages fit equally stays. Very long texts are scored whole, and a null ``lang`` only
+    keeps a row from teaching. Texts without a single label among them are a ``ValueError``, since
+    all would be dropped.
+    """
+    model = train_language_model(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document with a text has a lang, so no language can be learned")
+    return keep_identified(docs, model)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by 80% similarity in five-word shingles."""
+    """Keep one row of each group linked by 80% similarity in five-word shingles of whole texts.
+
+    That is the row with the smallest ``doc_id``, and a single copy if the row is repeated. Null and
+    empty texts are similar to nothing and stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, copied or reworded."""
+    """Drop the documents that hold a benchmark item, copied or reworded, anywhere in their text.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay, an overlap
+    exactly at the limit is a leak, and an empty benchmark drops nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    A null or empty text is its end-of-document token alone, and a long one is many pieces. Repeated
+    rows and null ids are each placed. Pieces of equal length go by a hash of their content.
+    """
     return sequence_layout(docs)
 
 
@@ -44,14 +70,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``.
+    """Apply all stages to the ``documents`` in ``sf_dir``, and return the layout of the sequences.
 
-    Null, empty and letterless texts go in the first stage, and repeated rows in the second. Nulls
-    in other columns, and any extra columns, pass unchanged up to the last. No documents, or none
-    with a language label, give no rows.
+    Null, empty and letterless texts go in the first stage, and repeated rows in the second, where
+    ties go to the smallest id. Every stage takes very long texts whole. Nulls in other columns, and
+    any extra columns, pass unchanged up to the last. No documents give no rows.
     """
+    return _apply(spark, sf_dir, STAGES)
+
+
+def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As :func:`run`, but return what a trainer reads: one row of token ids for each sequence."""
+    return training_sequences(_apply(spark, sf_dir, STAGES[:-1]))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
         release(*previous)
         previous = [docs]

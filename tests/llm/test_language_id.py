@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
+import math
 import random
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -42,6 +45,47 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark):
     assert tuples(kept, "text", "score") == [(texts[3], "extra")] * 2
 
 
+def test_scores_are_those_of_plain_naive_bayes(spark):
+    def ngrams(text):
+        for start in range(len(text) + 1):
+            state = 0
+            for character in f" {text}   "[start : start + 4]:
+                state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+                yield state >> 15
+
+    rng, alphabets = random.Random(0), {"x": "aab", "y": "abb", "z": "abc"}
+    labelled = [(0, " ".join(prose(rng, 40, alphabets[name])), name) for name in "xxxyyz"]
+    counts = {name: Counter() for name in alphabets}
+    for _, text, name in labelled:
+        counts[name].update(ngrams(text))
+    known = sum(counts.values(), Counter())
+
+    def posteriors(text):
+        odds = {}
+        for name, own in counts.items():
+            total = own.total() + 0.1 * 2**17
+            evidence = sum(math.log((own[n] + 0.1) / total) for n in ngrams(text) if known[n])
+            odds[name] = "xxxyyz".count(name) * math.exp(evidence / 4)
+        return {name: own / sum(odds.values()) for name, own in odds.items()}
+
+    docs = frame(spark, enumerate(" ".join(prose(rng, 2, "aaaaaabbbbbbcd")) for _ in range(50)))
+    model = language_id.train_language_model(frame(spark, labelled, LABELLED))
+    for row in language_id.identify_languages(docs, model).collect():
+        language, score = max(posteriors(row.text).items(), key=lambda item: item[1])
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_junk_goes_although_it_is_labelled_and_every_clean_text_stays(spark, sample_archive):
+    rng = random.Random(0)
+    # Made-up texts in no language of the sample.
+    junk = ["今天天气很好，我们去公园散步吧。", "هذا نص تجريبي باللغة العربية", "Это просто проба пера."]
+    junk += [base64.b64encode(rng.randbytes(600)).decode(), " ".join(prose(rng, 80)), "asdf jkl;"]
+    clean = queries.read_table(spark, sample_archive, "documents").select("doc_id", "text", "lang")
+    docs = clean.union(frame(spark, [(-1, text, "en") for text in junk], LABELLED))
+    kept = language_id.keep_identified(docs, language_id.train_language_model(docs))
+    assert sorted(tuples(kept, "doc_id")) == sorted(tuples(clean, "doc_id"))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = frame(spark, [(1, "same words", "b"), (2, "same words", "a")], LABELLED)
     found = language_id.identify_languages(docs, language_id.train_language_model(docs))
@@ -58,3 +102,5 @@ def test_the_number_of_languages_is_bounded(spark):
     docs = frame(spark, [(n, "word", str(n)) for n in range(300)], LABELLED)
     with pytest.raises(ValueError, match="more than 256"):
         language_id.train_language_model(docs)
+    with pytest.raises(ValueError, match="more than 2 "):
+        language_id.train_language_model(docs.limit(3), max_languages=2)

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpus import frame, prose, with_clashing_columns
+from threadmill.llm.queries import tokenizer_file
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -35,6 +40,27 @@ def test_each_stage_drops_its_own_cases_and_no_clean_document(spark, tmp_path):
     assert set(kept[3]) == set(kept[2]) and kept[3].count(2) > 5
 
 
+def test_the_sequences_decode_to_the_documents_that_the_layout_places(spark, tmp_path):
+    rng = random.Random(1)
+    first, second, item = (" ".join(prose(rng, n, "abcdef")) for n in (300, 200, 30))
+    texts = [first, second, first, f"leaked: {item}", "Это просто проба пера."]
+    write_tables(spark, tmp_path, [(key, text, "xx") for key, text in enumerate(texts)], item)
+    layout = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(piece.doc_id for piece in layout) == [0, 1]
+
+    (sequence,) = corpus_pipeline.sequences(spark, str(tmp_path)).collect()
+    ids = np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens]
+    decode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode
+    assert {decode(own[:-1]) for own in np.split(ids, sequence.offsets[1:])} == {first, second}
+    assert sequence.n_tokens == sum(piece.length for piece in layout)
+
+
+def test_texts_without_any_label_are_an_error(spark, tmp_path):
+    write_tables(spark, tmp_path, [(1, "some words", None)], "an item")
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.run(spark, str(tmp_path))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], "an item that is in no document")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -20,41 +20,50 @@ from threadmill.llm.totals import sum_over
 from threadmill.llm.workers import limit_batches
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
+_FIELDS = ["lang_pred", "score", "fit"]
 _ORDERS = 4
 _BUCKET_BITS = 17
 # One column beyond the buckets takes the n-grams that run past the end of a text.
 _NOWHERE = 2**_BUCKET_BITS
 _BATCH_CHARS = 2**15
+_LEAST_SPAN = 1.0
 _GOLDEN_RATIO = 0x9E3779B1
 _LETTERS_ONLY = bytes(b if b > 0x7F or chr(b).isalpha() else SPACE for b in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted languages, their log-priors, and one row of n-gram log-probabilities for each."""
+    """Sorted languages, their log-priors, and one row of n-gram log-probabilities for each.
+
+    ``typical`` is the mean log-probability that each language gives to new text of its own.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    typical: np.ndarray
 
 
 def train_language_model(
-    labelled: DataFrame, text: str = "text", label: str = "lang", smoothing: float = 0.1
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "lang",
+    smoothing: float = 0.1,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from the whole text of every row that has both a label and a letter.
 
     Repeated rows count each time. Without such a row the model knows no language. More than
-    ``MAX_LANGUAGES`` labels are an error, which bounds the model at 128 MiB.
+    ``max_languages`` labels are an error, which bounds the model at half a MiB for each.
     """
     examples = labelled.select(
         F.col(label).cast("string").alias("label"), text_or_empty(text).alias("text")
     ).dropna()
-    labels = examples.select("label").distinct().limit(MAX_LANGUAGES + 1)
+    labels = examples.select("label").distinct().limit(max_languages + 1)
     languages = sorted(row.label for row in labels.collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has more than {MAX_LANGUAGES} distinct values")
+    if len(languages) > max_languages:
+        raise ValueError(f"{label} has more than {max_languages} distinct values")
 
     def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         labels = batch["label"].to_numpy(zero_copy_only=False)
@@ -70,13 +79,16 @@ def train_language_model(
     counts = sum_over(examples, count, (len(languages), _NOWHERE + 2), np.int64)
     learned = np.flatnonzero(counts[:, -1])
     documents, ngrams = counts[learned, -1], counts[learned, :_NOWHERE]
-    smoothed = ngrams + smoothing
+    totals = (ngrams + smoothing).sum(axis=1, keepdims=True)
+    own = np.log((ngrams + smoothing) / totals)
     log_probabilities = np.zeros((len(learned), _NOWHERE + 1), np.float32)
-    # An n-gram that no language has is no evidence; smoothing alone would favour rare languages.
-    is_known = ngrams.any(axis=0)
-    log_probabilities[:, :-1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)) * is_known
-    log_priors = np.log(documents / documents.sum())
-    return LanguageModel([languages[row] for row in learned], log_priors, log_probabilities)
+    # An n-gram that no language has tells none apart; smoothing alone would favour rare languages.
+    log_probabilities[:, :-1] = np.where(ngrams.any(axis=0), own, own.min(initial=0))
+    # Leaving each n-gram out of its own count makes the training text stand for new text.
+    left_out = np.log((np.maximum(ngrams - 1, 0) + smoothing) / totals)
+    typical = (ngrams * left_out).sum(axis=1) / ngrams.sum(axis=1)
+    names, log_priors = [languages[row] for row in learned], np.log(documents / documents.sum())
+    return LanguageModel(names, log_priors, log_probabilities, typical)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -86,7 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     letter, and any text under a model without languages give ``und`` and 0. Of equally likely
     languages the first in sorted order wins.
     """
-    return with_fields(docs, _prediction(docs, model, text))
+    return with_fields(docs, _prediction(docs, model, text).dropFields("fit"))
 
 
 def keep_identified(
@@ -94,37 +106,52 @@ def keep_identified(
     model: LanguageModel,
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
+    min_fit: float = 0.65,
     text: str = "text",
 ) -> DataFrame:
-    """The unchanged rows that are in one of ``languages`` (default: any) with ``min_score``."""
+    """The unchanged rows that are in one of ``languages`` (default: any) with ``min_score``.
+
+    The score only compares the known languages, and is near 1 for any long text. The *fit* asks
+    whether the best of them is any good: it is the text's mean log-probability, on a scale from 0
+    for random n-grams to 1 for that language's own. Unknown scripts, encoded data and keyboard
+    noise fall short of ``min_fit``. Null, empty and letterless texts go too.
+    """
     name = unused_name(docs, "prediction")
     wanted = list(model.languages if languages is None else languages)
-    is_accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
+    language, score, fit = (F.col(name)[field] for field in _FIELDS)
+    is_accepted = language.isin(wanted) & (score >= min_score) & (fit >= min_fit)
     return docs.withColumn(name, _prediction(docs, model, text)).where(is_accepted).drop(name)
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(*(F.lit(v).alias(n) for n, v in zip(_FIELDS, (UNDETERMINED, 0.0, 0.0))))
     limit_batches(docs.sparkSession)
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
+    random = model.log_probabilities[:, :-1].mean(axis=1, dtype=float)
+    # A language learned from a few words is hardly told from noise, so its scale is kept wide.
+    spans = np.maximum(model.typical - random, _LEAST_SPAN)
+    typical = model.typical
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
         evidence = np.zeros((len(log_priors), len(texts)))
-        has_letters = np.zeros(len(texts), bool)
+        positions = np.zeros(len(texts))
         for owners, starts, buckets in _ngram_batches(texts):
-            has_letters[owners] = True
+            np.add.at(positions, owners, np.diff(starts, append=buckets.shape[1]) - _ORDERS + 1)
             for total, weights in zip(evidence, matrix.value):
                 by_position = weights.take(buckets).sum(axis=0)
                 np.add.at(total, owners, np.add.reduceat(by_position, starts, dtype=np.float64))
         # Each character lies in n-grams of every order, which would count its evidence many times.
         logits = evidence.T / _ORDERS + log_priors
         scores = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(has_letters, logits.argmax(axis=1), len(log_priors))
-        fields = [pa.array(names).take(best), pa.array(scores * has_letters)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+        best, has_letters = logits.argmax(axis=1), positions > 0
+        means = evidence[best, np.arange(len(texts))] / np.maximum(_ORDERS * positions, 1)
+        fits = 1 - (typical[best] - means) / spans[best]
+        found = pa.array(names).take(np.where(has_letters, best, len(log_priors)))
+        columns = [found, scores * has_letters, fits * has_letters]
+        return pa.StructArray.from_arrays(columns, _FIELDS)
 
     return predict(text_or_empty(text))
 

@@ -31,7 +31,8 @@ def exhaustive(rows, queries, count, k1=20, b=50):
 
     docs = [(key, own) for key, text in rows if key is not None and (own := terms(text))]
     total, holders = sum(own.total() for _, own in docs), Counter(t for _, own in docs for t in own)
-    weights = {t: int(1000 * math.log((2 * len(docs) + 2) / (2 * n + 1))) for t, n in holders.items()}
+    odds = {term: (2 * len(docs) + 2) / (2 * count + 1) for term, count in holders.items()}
+    weights = {term: math.floor(1000 * math.log(own)) for term, own in odds.items()}
     norms = [k1 * (100 - b + b * own.total() * len(docs) // total) for _, own in docs]
     for item, text in set(queries):
         asked, scored = terms(text).keys(), []

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import zlib
 
 import duckdb
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models
 
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
+from tests.llm.corpus import frame
 from threadmill.llm import queries
+from threadmill.llm.token_counts import UnigramVocabulary
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +49,33 @@ def test_the_layout_holds_every_id_with_little_padding(spark, sample_archive, te
     assert filled.max() <= 2_048 and filled.mean() > 0.98 * 2_048
 
 
+def test_the_token_counts_are_those_of_whole_tokenizers(spark, sample_archive, texts):
+    path = queries.tokenizer_file("piece_bpe_32k.model")
+    model, scores = SentencePieceProcessor(path), UnigramVocabulary.from_sentencepiece(path).scores
+    fallback = [(name, 0.0) for name in ["<unk>", *(f"<0x{byte:02X}>" for byte in range(256))]]
+    unigram = models.Unigram([*fallback, *scores.items()], unk_id=0, byte_fallback=True)
+    expected = [
+        (key, len(unigram.tokenize(model.normalize(text))), len(model.encode(text)))
+        for key, text in texts.items()
+    ]
+    found = queries.document_token_counts(spark, sample_archive)
+    assert_same_rows(tuples(found, "doc_id", "n_tokens", "model_tokens"), expected)
+
+
+def test_revisits_of_random_payloads_refer_to_the_first_page(spark, tmp_path):
+    rng, first, expected = random.Random(0), {}, []
+    choices = [None, "", *("é" * size for size in (49, 50, 51, 3 * 2**19))]
+    pages = [(key, None, rng.choice(choices)) for key in rng.sample(range(-99, 99), 40)]
+    for key, _, html in sorted(pages):
+        payload = (html or "").encode()
+        original = first.setdefault(payload, key) if len(payload) >= 100 else key
+        record = ("response", None) if original == key else ("revisit", original)
+        expected.append((key, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    rows = frame(spark, pages, "page_id bigint, url string, html string")
+    rows.write.parquet(f"{tmp_path}/pages.parquet")
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), expected)
+
+
 def test_the_shard_manifest_describes_every_text(spark, sample_archive, texts):
     manifest = queries.document_shards(spark, sample_archive).collect()
     contents = {key: text.encode() for key, text in texts.items()}

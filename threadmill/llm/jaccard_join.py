@@ -51,7 +51,7 @@ class JaccardJoin:
     shingle; a null or wordless text has none and links with nothing. A similarity exactly at the
     threshold links. ``key`` is an integer: rows that repeat one are a single document, linked
     through any of its texts, and a row without one links with nothing. Other columns are ignored.
-    Shingles are compared by 64-bit hash.
+    Shingles are compared by 64-bit hash. Very long texts count whole, and no rows give no rows.
     """
 
     def __init__(

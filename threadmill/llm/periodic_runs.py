@@ -63,7 +63,7 @@ def find_runs(
 
 
 def runs_in(words: pa.Array, offsets: np.ndarray, min_length: int, min_exponent: int) -> np.ndarray:
-    """The starts, ends and periods of all runs among the words of texts that start at ``offsets``."""
+    """The starts, ends and periods of all runs in the texts whose words start at ``offsets``."""
     encoded = words.dictionary_encode()
     # A symbol of its own before and after each text stops every extension there.
     separators = len(encoded.dictionary) + np.arange(len(offsets))

@@ -89,7 +89,7 @@ class Shard:
         blocks, self.size = array("blocks", _BLOCK), len(self.keys)
         counts = -(-rows["holders"][row].values.to_numpy() // BLOCK_POSTINGS)
         self.list_maxima = np.maximum.reduceat(blocks["maximum"], np.cumsum(counts) - counts)
-        # Each list has a range of its own on one line, so that one search finds a block of any list.
+        # Each list has a range of its own on one line, so one search finds a block of any list.
         origins = np.repeat(np.arange(len(counts)) * self.size, counts)
         self._firsts = np.append(origins + blocks["first"], len(counts) * self.size)
         self._lasts, self._maxima = origins + blocks["last"], np.append(blocks["maximum"], 0)
@@ -134,7 +134,7 @@ def _impacts(counts: np.ndarray, norms: np.ndarray) -> np.ndarray:
 
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits a byte, highest first. The top bit says that more follow. Also each one's width."""
+    """The bytes and each value's width: seven bits a byte, and a top bit if lower ones follow."""
     widths = np.ones(len(values), np.uint8)
     for shift in range(7, 32, 7):
         widths += values >> shift > 0

@@ -39,7 +39,7 @@ def assign_shards(
     """Add each row's shard as ``name``, replacing a column of that name. Nothing is shuffled.
 
     An integer key is used as it is and any other is hashed first. Rows with equal keys share a
-    shard, and a null key is in shard 0. No other column is looked at.
+    shard, and a null key is in shard 0. No other column is looked at, and no rows give no rows.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")

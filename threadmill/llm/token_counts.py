@@ -63,7 +63,8 @@ def count_tokens(
 
     Scores add up in double precision. Of equal scores the one with the longest last piece wins,
     as in the unigram models of SentencePiece and Hugging Face. Null and empty texts have 0
-    tokens, repeated rows are each counted, and columns with the added names are replaced.
+    tokens, repeated rows are each counted, an empty table stays empty, and columns with the added
+    names are replaced.
 
     ``audit`` also adds ``model_tokens``, the count that the vocabulary's own model gives. The two
     differ if that model merges pieces (BPE) instead of choosing the best segmentation.

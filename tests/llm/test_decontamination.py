@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, assert_extras_unchanged, frame, prose, with_clashing_columns
 from threadmill.llm import decontamination, queries
-from threadmill.llm.latent_space import Stretches, rarities, right_singular_vectors
+from threadmill.llm.latent_space import Stretches, add_to_terms, rarities, right_singular_vectors
 from threadmill.llm.leak_rules import LeakRules, common_subsequence, heaviest_subsequence
 
 ITEMS = "item_id bigint, text string, answer string"
@@ -48,6 +48,14 @@ def test_the_heaviest_subsequence_equals_the_table_method(first, second):
     assert found == heaviest_by_table(first, weights, second)
 
 
+def test_adding_by_terms_is_the_product_with_the_transposed_matrix():
+    rng = np.random.default_rng(0)
+    terms, product = rng.zipf(1.3, (900, 8)) % 500, np.zeros((500, 3), np.float32)
+    vectors = rng.choice([-120, 120, 120], (900, 3)).astype(np.int8)
+    add_to_terms(product, terms, vectors)
+    assert (product == np.array([np.bincount(row, None, 500) for row in terms]).T @ vectors).all()
+
+
 def test_one_product_gives_the_leading_singular_vectors():
     rng = np.random.default_rng(0)
     matrix = (rng.standard_normal((500, 4)) * [8, 4, 2, 1]) @ rng.standard_normal((4, 60))

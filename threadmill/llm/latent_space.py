@@ -1,9 +1,9 @@
 """A latent semantic space for short passages, by randomised SVD of their TF-IDF matrix.
 
 The matrix ``A`` has one row for every ``STRIDE`` words of the corpus and one column per hashed
-term. It is never stored. Tasks multiply their own rows by a Gaussian matrix ``G`` and back, which
+term. It is never stored. Tasks multiply their own rows by a random matrix ``G`` and back, which
 adds up to ``A'AG``; the right singular vectors follow from that product of fixed size (Halko,
-Martinsson and Tropp, 2011).
+Martinsson and Tropp, 2011). ``G`` holds signs, scaled so that ``AG`` is exact in single bytes.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _TERM_BITS = 15
 # One term beyond the hashed ones, of weight zero, pads the last stretch of each text.
 _PADDING = 2**_TERM_BITS
 _EMBEDDED_ROWS = 512
+_SUMMED_ROWS = 64
+_MULTIPLIED_BYTES, _MULTIPLIED_ROWS = 2**23, 3 * 2**15
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else SPACE for b in range(256))
 
 
@@ -87,7 +89,8 @@ class Stretches:
             rows = np.arange(start, min(start + _EMBEDDED_ROWS, len(self.terms)))
             rows = rows[is_first[rows] | ~is_first[rows + 1]]
             # The only row of a short text is added to itself, which keeps its direction.
-            vectors = sums[rows - start] + sums[rows - start + ~is_first[rows + 1]]
+            vectors = sums.take(rows - start, axis=0)
+            vectors += sums.take(rows - start + ~is_first[rows + 1], axis=0)
             yield rows, _unit(vectors)
 
 
@@ -103,20 +106,21 @@ def fit_latent_space(
     texts = docs.select(text_or_empty(text).alias("text"))
     weights = _inverse_frequencies(texts)
     gaussian = np.random.default_rng(0).standard_normal((_PADDING + 1, rank + common), np.float32)
-    probe = docs.sparkSession.sparkContext.broadcast(gaussian * weights[:, None])
+    levels = np.ceil(weights / weights.max() * (127 // STRIDE))
+    weighted_signs = np.copysign(levels[:, None], gaussian).astype(np.int8)
+    probe = docs.sparkSession.sparkContext.broadcast(weighted_signs)
 
     def multiply(product: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in slices(batch["text"]):
-            all_terms = Stretches.of(batch["text"][part]).terms
-            for start in range(0, len(all_terms), 16 * _EMBEDDED_ROWS):
-                terms = all_terms[start : start + 16 * _EMBEDDED_ROWS]
-                for total, column in zip(product, _row_sums(probe.value, terms).T.copy()):
-                    np.add.at(total, terms.ravel(), column.repeat(STRIDE))
+        for some in (batch["text"][part] for part in slices(batch["text"], _MULTIPLIED_BYTES)):
+            rows = np.vstack([Stretches.of(some[part]).terms for part in slices(some)])
+            for terms in np.split(rows, range(_MULTIPLIED_ROWS, len(rows), _MULTIPLIED_ROWS)):
+                add_to_terms(product, terms, _row_sums(probe.value, terms))
 
-    product = sum_over(texts, multiply, gaussian.T.shape, np.float32).T
+    product = sum_over(texts, multiply, gaussian.shape, np.float32)
     product *= weights[:, None]
     probe.destroy()
-    directions = right_singular_vectors(product, gaussian)[:, common:]
+    signs = weighted_signs / np.append(weights[:-1], np.float32(1))[:, None]
+    directions = right_singular_vectors(product, signs)[:, common:]
     # Unseen terms, and dimensions beyond the rank of the corpus, keep their random coordinates.
     space, filled = gaussian[:, :rank], directions.shape[1]
     is_seen = product.any(axis=1, keepdims=True)
@@ -129,12 +133,26 @@ def rarities(space: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.linalg.norm(space[words >> (64 - _TERM_BITS)], axis=1)
 
 
-def right_singular_vectors(product: np.ndarray, gaussian: np.ndarray) -> np.ndarray:
+def add_to_terms(product: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add the vector of each row of ``terms`` to the row of ``product`` of each of its terms.
+
+    Terms that occur equally often are summed in one step, which is far faster than scattering.
+    """
+    occurring = terms.ravel().astype(np.uint16)
+    rows, counts = np.argsort(occurring, kind="stable") // STRIDE, np.bincount(occurring, None, 1)
+    starts, by_count = np.cumsum(counts) - counts, np.argsort(counts, kind="stable")
+    for alike in np.split(by_count, np.flatnonzero(np.diff(counts[by_count])) + 1):
+        if count := counts[alike[0]]:
+            own = vectors.take(rows[starts[alike] + np.arange(count)[:, None]], axis=0)
+            product[alike] += own.sum(axis=0, dtype=np.min_scalar_type(-128 * count))
+
+
+def right_singular_vectors(product: np.ndarray, random: np.ndarray) -> np.ndarray:
     """The leading right singular vectors of ``A``, as columns, from ``A'AG`` and ``G``.
 
     ``G'A'AG`` gives the ``W`` that makes ``Q = AGW`` orthonormal, and then ``A'Q = A'AGW``.
     """
-    projected = product @ _whitening(gaussian.T @ product)
+    projected = product @ _whitening(random.T @ product)
     return projected @ _whitening(projected.T @ projected)
 
 
@@ -156,10 +174,13 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _row_sums(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    parts = np.split(terms, range(64, len(terms), 64))
-    return np.concatenate([vectors.take(part.T, axis=0).sum(axis=0) for part in parts])
+    sums = np.empty((len(terms), vectors.shape[1]), vectors.dtype)
+    for start in range(0, len(terms), _SUMMED_ROWS):
+        part = slice(start, start + _SUMMED_ROWS)
+        np.add.reduce(vectors.take(terms[part].T, axis=0), out=sums[part])
+    return sums
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    return vectors / np.maximum(lengths, 1e-30)[:, None]
+    return vectors * (1 / np.maximum(lengths, 1e-30))[:, None]

@@ -75,9 +75,11 @@ class Items:
         """
         rules, wanted = self.rules, self.texts.words_of(item)
         has_answer = self.answer(item).tobytes() in around.tobytes()
-        if len(wanted) < rules.min_item_words:
-            is_copy = has_answer and wanted.tobytes() in around.tobytes()
-            return (*[len(wanted)] * 3, True) if is_copy else None
+        is_long = len(wanted) >= rules.min_item_words
+        if (is_long or has_answer) and wanted.tobytes() in around.tobytes():
+            return *[len(wanted)] * 3, has_answer
+        if not is_long:
+            return None
         common = common_subsequence(wanted.tolist(), around.tolist())
         needed = min(rules.min_overlap, rules.min_overlap_with_answer if has_answer else math.inf)
         overlaps = common / len(wanted) >= needed and self._weighs(around, item, common, has_answer)

@@ -117,7 +117,7 @@ def test_the_lines_of_a_dominant_file_are_spread_over_all_tasks(spark, tmp_path)
 
 def test_reporting_route_resumes_and_reuses_finished_stages(spark, tmp_path, monkeypatch):
     folder, root = download(tmp_path / "dumps"), tmp_path / "root"
-    fail_on_call(monkeypatch, "save_tsv", 1)
+    fail_on_call(monkeypatch, "write_tsv", 1)
     with pytest.raises(InterruptedError):
         routes.dumps_to_user_summary(spark, folder, str(root))
     finished = set(root.rglob("*.parquet"))

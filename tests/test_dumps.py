@@ -57,11 +57,11 @@ def download(folder: Path, dumps=DUMPS) -> str:
 def fail_on_call(monkeypatch, name: str, call: int) -> None:
     original, calls = getattr(routes, name), []
 
-    def failing(*args):
+    def failing(*args, **options):
         calls.append(args)
         if len(calls) == call:
             raise InterruptedError
-        return original(*args)
+        return original(*args, **options)
 
     monkeypatch.setattr(routes, name, failing)
 

@@ -203,7 +203,7 @@ def _counted(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _frequent_itemsets(baskets: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
-    """The sorted ``tokens`` and the ``anchor`` of every set of items that ``least`` bad URLs hold."""
+    """The sorted ``tokens`` and the ``anchor`` of every itemset that ``least`` bad URLs hold."""
     entries = baskets.where("bad > 0").select(
         F.xxhash64("held").alias("basket"), "bad", F.explode("held").alias("token")
     )

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, VariantType
 
 from threadmill.functions.json_text import as_written, is_one_value
 from threadmill.functions.numbers import whole_number

@@ -23,7 +23,7 @@ from threadmill.sources.manifest import ERASURES, Manifest, StoredBatch, TableSt
 
 _LOAD_FIELDS = [StructField("load_id", StringType()), StructField("load_no", LongType())]
 # Many small loads can add up to more than their few buckets' tasks should compare.
-_MOST_IDS_PER_TASK = 32 * layout.ROWS_PER_BUCKET
+_MOST_IDS_PER_TASK, _MOST_FILES_PER_TASK = 32 * layout.ROWS_PER_BUCKET, 4 * layout.SHELVES
 
 
 class RecordTable:
@@ -133,7 +133,7 @@ class RecordTable:
                 groups[batch.buckets].append(batch)
         is_nearby = reduce(or_, ranges.values(), F.lit(False))
         for count, batches in list(groups.items()):
-            if count < own.count or sum(b.rows for b in batches) > count * _MOST_IDS_PER_TASK:
+            if count < own.count or self._overloads(count, batches):
                 moving += groups.pop(count)
         if moving:
             rows = self._scan(_folders(moving, ranges)).where(is_nearby)
@@ -146,6 +146,13 @@ class RecordTable:
             keys = buckets.read(self._spark, self._path, folders, layout.KEY_SCHEMA)
             yield buckets, keys.where(is_nearby)
 
+    def _overloads(self, buckets: int, batches: Sequence[StoredBatch]) -> bool:
+        """Whether a task per bucket would have too many ids, or many files while cores are idle."""
+        has_idle_cores = buckets < self._spark.sparkContext.defaultParallelism
+        if has_idle_cores and sum(len(batch.shelves) for batch in batches) > _MOST_FILES_PER_TASK:
+            return True
+        return sum(batch.rows for batch in batches) > buckets * _MOST_IDS_PER_TASK
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         rows = self._parquet(folders, StructType([*self.kind.stored_schema, *_LOAD_FIELDS]))
         # Plain batches, found in a store without a manifest, state their load in their name.
@@ -166,11 +173,14 @@ def without_erased(rows: DataFrame, authors: DataFrame, ids: DataFrame) -> DataF
 
 
 def _folders(batches: Sequence[StoredBatch], shelves: Collection[int] | None = None) -> list[str]:
-    """The fewest folders that hold the batches' stored rows on the given shelves, or on all."""
+    """The folders that hold the batches' stored rows on the given shelves, or on all.
+
+    Spark lists each folder by a task of its own, so a batch is taken whole if most of it is wanted.
+    """
     folders = []
     for batch in batches:
         wanted = [number for number in batch.shelves if shelves is None or number in shelves]
-        if not batch.buckets or wanted and wanted == batch.shelves:
+        if not batch.buckets or 2 * len(wanted) > len(batch.shelves):
             folders.append(batch.folder)
         else:
             folders += (f"{batch.folder}/shelf={number}" for number in wanted)

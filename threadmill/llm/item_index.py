@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from threadmill.llm.clues import Clue, ClueIndex, run_hashes
+from threadmill.llm.cosine_screen import CosineScreen
 from threadmill.llm.latent_space import PASSAGE_WORDS, Stretches, rarities
 from threadmill.llm.leak_rules import CLOSING_WORDS, Items
 
@@ -36,6 +37,10 @@ class ItemIndex:
         lengths = np.maximum(items.lengths[self._owners], rules.min_item_words)
         self._needed = rules.min_cosine * np.sqrt(np.minimum(lengths / PASSAGE_WORDS, 1))
         self._needed[~items.is_searchable[self._owners]] = np.inf
+        self._screens = {
+            first: CosineScreen(self._vectors[first : first + _PASSAGES_AT_ONCE])
+            for first in range(0, len(self._vectors), _PASSAGES_AT_ONCE)
+        }
         clues = defaultdict(list)
         for item in np.flatnonzero(items.is_searchable & rules.use_clues).tolist():
             for size, clue in self._clues_to(item):
@@ -67,14 +72,15 @@ class ItemIndex:
         """The best cosine for each document, item and word at which that item would start."""
         candidates = {}
         for rows, vectors in docs.passages(self._space):
-            for first in range(0, len(self._vectors), _PASSAGES_AT_ONCE):
-                tile = slice(first, first + _PASSAGES_AT_ONCE)
-                scores, needed = self._vectors[tile] @ vectors.T, self._needed[tile]
-                promising = np.flatnonzero(scores.max(axis=1, initial=0) >= needed)
-                if not len(promising):
+            for first, screen in self._screens.items():
+                needed = self._needed[first : first + _PASSAGES_AT_ONCE]
+                promising = first + np.flatnonzero(screen.bounds(vectors) >= needed)
+                scores, needed = self._vectors[promising] @ vectors.T, self._needed[promising]
+                close = np.flatnonzero(scores.max(axis=1, initial=0) >= needed)
+                if not len(close):
                     continue
-                hits, columns = np.nonzero(scores[promising] >= needed[promising, None])
-                passages, cosines = first + promising[hits], scores[promising[hits], columns]
+                hits, columns = np.nonzero(scores[close] >= needed[close, None])
+                passages, cosines = promising[close[hits]], scores[close[hits], columns]
                 texts, offsets = docs.locate(rows[columns])
                 starts = offsets - self._offsets[passages]
                 places = np.stack([texts, self._owners[passages], starts], axis=1)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from threadmill.llm.latent_space import Stretches
+from threadmill.llm.text_arrays import places_within
 
 _FILTER_BITS = 20
 _HITS_AT_ONCE = 2**18
@@ -15,13 +16,19 @@ _HITS_AT_ONCE = 2**18
 
 @dataclass(frozen=True)
 class Clue:
-    """``item`` may be wherever ``width`` words in a row hold its ``hashes`` ``least`` times."""
+    """``item`` may be wherever ``width`` words in a row hold ``least`` of its ``hashes``."""
 
     item: int
     hashes: np.ndarray
     least: int
     width: int
 
+    @property
+    def variety(self) -> int:
+        """The fewest different hashes among any ``least``, since the item may repeat some."""
+        counts = np.sort(np.unique(self.hashes, return_counts=True)[1])[::-1]
+        return int(np.searchsorted(np.cumsum(counts), self.least)) + 1
+
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive words, whatever their order."""
@@ -34,8 +41,8 @@ class ClueIndex:
 
     def __init__(self, size: int, clues: Sequence[Clue]) -> None:
         self._size = size
-        self._items, self._least, self._widths = np.array(
-            [(clue.item, clue.least, clue.width) for clue in clues]
+        self._items, self._least, self._variety, self._widths = np.array(
+            [(clue.item, clue.least, clue.variety, clue.width) for clue in clues]
         ).T
         hashes = [np.unique(clue.hashes) for clue in clues]
         self._hashes = np.concatenate(hashes)
@@ -45,25 +52,29 @@ class ClueIndex:
 
     def regions(self, docs: Stretches) -> Iterator[list[int]]:
         """Document, item, first word and end of regions that cover every window with a clue."""
-        for clues, places in self._hits(run_hashes(docs.words, self._size)):
-            lasts = np.arange(len(clues)) + self._least[clues] - 1
-            firsts = np.flatnonzero(lasts < len(clues))
-            firsts = firsts[clues[lasts[firsts]] == clues[firsts]]
-            clues, starts, ends = clues[firsts], places[firsts], places[lasts[firsts]] + self._size
-            fits = ends - starts <= self._widths[clues]
-            clues, starts, ends = clues[fits], starts[fits], ends[fits]
+        hashes = run_hashes(docs.words, self._size)
+        for clues, places in self._hits(hashes):
+            lasts = np.arange(len(clues)) + self._least.take(clues) - 1
+            ends = places.take(lasts, mode="clip") + self._size
+            fits = (ends - places <= self._widths.take(clues)) & (lasts < len(clues))
+            firsts = np.flatnonzero(fits & (clues.take(lasts, mode="clip") == clues))
+            clues, starts, ends = clues[firsts], places[firsts], ends[firsts]
 
             texts = np.searchsorted(docs.first_words, starts, side="right") - 1
             lows = np.maximum(ends - self._widths[clues] - docs.first_words[texts], 0)
             highs = starts + self._widths[clues] - docs.first_words[texts]
             opens = np.ones(len(clues), bool)
             opens[1:] = (np.diff(clues) != 0) | (np.diff(texts) != 0) | (lows[1:] >= highs[:-1])
-            merged = texts[opens], self._items[clues[opens]], lows[opens], highs[np.roll(opens, -1)]
-            yield from np.stack(merged, axis=1).tolist()
+            closes = np.roll(opens, -1)
+            merged = texts[opens], self._items[clues[opens]], lows[opens], highs[closes]
+            owners, steps = places_within(lasts[firsts[closes]] + 1 - firsts[opens])
+            variety = _count_distinct(owners, hashes[places[firsts[opens][owners] + steps]])
+            yield from np.stack(merged, axis=1)[variety >= self._variety[clues[opens]]].tolist()
 
     def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each clue with each place of one of its hashes, in order, a few clues at a time."""
-        places = np.flatnonzero(self._may_occur[hashes >> (64 - _FILTER_BITS)])
+        slots = (hashes >> (64 - _FILTER_BITS)).view(np.int64)
+        places = np.flatnonzero(self._may_occur.take(slots))
         places = places[np.argsort(hashes[places])]
         firsts = np.searchsorted(hashes[places], self._hashes)
         counts = np.searchsorted(hashes[places], self._hashes, side="right") - firsts
@@ -74,3 +85,10 @@ class ClueIndex:
                 found = places[shifts + np.arange(len(shifts))]
                 pairs = np.repeat(self._owners[entries], sizes) * len(hashes) + found
                 yield np.divmod(np.sort(pairs), len(hashes))
+
+
+def _count_distinct(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The number of different ``values`` in each of the ``groups``, which rise from 0."""
+    values, is_new = values[np.lexsort((values, groups))], np.ones(len(values), bool)
+    is_new[1:] = (values[1:] != values[:-1]) | (groups[1:] != groups[:-1])
+    return np.bincount(groups[is_new])

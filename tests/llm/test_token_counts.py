@@ -30,7 +30,7 @@ def test_ties_and_unknown_runs_count_as_in_the_tokenizer(spark, extra):
     # Scores are proportional to length, so that segmentations of different counts tie.
     scores = {piece: -float(len(piece)) for piece in ["a", "b", " ", "ab", "bba", "aaab", extra]}
     model = Unigram([("<unk>", 0.0), *scores.items()], 0, False)
-    texts = all_texts("ab ?", 6)
+    texts = [*all_texts("ab ?", 6), "".join(random.Random(0).choices("aaabb?", k=50_000))]
     expected = [len(model.tokenize(text)) for text in texts]
     assert counts_of(spark, texts, UnigramVocabulary(scores)) == expected
 

@@ -1,14 +1,13 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
 An Aho-Corasick automaton lists every vocabulary piece in a text. Viterbi's recurrence then keeps,
-for each position, only the best score and the number of pieces behind it: no lattice is built and
-no path is traced back.
+for each position that a piece can still start from, only the best score and the number of pieces
+behind it: no lattice is built and no path is traced back.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from operator import itemgetter
@@ -113,6 +112,7 @@ class _PieceCounter:
         self._byte_fallback = byte_fallback
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, True)
         self._characters = {piece for piece in scores if len(piece) == 1}
+        self._longest = max(map(len, scores))
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, False))
@@ -120,19 +120,20 @@ class _PieceCounter:
 
     def count(self, text: str) -> int:
         # Matches come by their last character and longest first, so a strict comparison is the
-        # tie rule. The lists end with the state before the text, which index -1 reaches.
+        # tie rule. The lists are rings, whose last place starts as the state before the text.
         matches = self._automaton.iter(text)
         if not self._characters.issuperset(text):
             gaps = ((at, self._unknown) for at, c in enumerate(text) if c not in self._characters)
             matches = heapq.merge(matches, gaps, key=itemgetter(0))
-        best, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
-        last_unknown = None
+        size = self._longest + 1
+        best, counts, reached, last_unknown = [0.0] * size, [0] * size, -1, None
         for last, (length, score, is_unknown) in matches:
-            before = last - length
-            if (score := score + best[before]) > best[last]:
-                tokens = 1
+            before, here = (last - length) % size, last % size
+            score += best[before]
+            if last > reached or score > best[here]:
+                tokens, reached = 1, last
                 if is_unknown:
-                    is_new_run, last_unknown = last_unknown != before, last
+                    is_new_run, last_unknown = last_unknown != last - 1, last
                     tokens = len(text[last].encode()) if self._byte_fallback else int(is_new_run)
-                best[last], counts[last] = score, counts[before] + tokens
-        return counts[len(text) - 1]
+                best[here], counts[here] = score, counts[before] + tokens
+        return counts[reached % size]

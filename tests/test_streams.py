@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import comments, forget_last_commit, tuples
+from tests.builders import comments, forget_last_commit, posts, tuples
 from tests.comparison import assert_matches_sql
 from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.operators.parsing import records_of, rejects_of
@@ -96,6 +96,27 @@ def test_early_comments(spark, mixed_archive, deliver):
     assert_matches_sql(result, streams.STREAM_EARLY_COMMENTS_SQL, mixed_archive)
 
 
+def test_early_comments_keep_their_salts_on_a_larger_cluster(spark, tmp_path, settings):
+    output = str(tmp_path / "output")
+
+    def arrive(comment_ids, post_ids, **options):
+        replies = [{"id": str(own), "link_id": "t3_p", "created_utc": 200} for own in comment_ids]
+        heads = [{"id": own, "created_utc": 100} for own in post_ids]
+        inputs = []
+        for name, rows in {"c": comments(spark, replies), "p": posts(spark, heads)}.items():
+            rows.write.parquet(str(tmp_path / name), mode="append")
+            inputs.append(parquet_stream(spark, str(tmp_path / name), rows.schema))
+        early_comments.start_early_comments(*inputs, output, **options).awaitTermination()
+
+    arrive([0], ["p"])
+    settings({"spark.sql.shuffle.partitions": "400"})
+    arrive(range(1, 40), [])
+    found = early_comments.read_early_comments(spark, output).collect()
+    assert sorted(int(row.comment_id) for row in found) == list(range(40))
+    with pytest.raises(ValueError, match="with 4 salts, not 20"):
+        arrive([], [], salts=20)
+
+
 def test_sessions(spark, mixed_archive, deliver):
     output = deliver(sessions.start_user_sessions, "forum_comments")
     result = sessions.sessions_table(spark, output).read()

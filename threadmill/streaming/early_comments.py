@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadmill.filesystem import FileSystem, replacing
 from threadmill.functions.ids import POST_PREFIX, post_key
 from threadmill.functions.times import HOUR, is_dated, period_number
 from threadmill.streaming.duplicates import first_occurrences
-from threadmill.streaming.runner import start_appending
+from threadmill.streaming.runner import checkpoint_of, start_appending, state_partitions
 
 _SCHEMA = "post_id string, comment_id string, delay_seconds bigint"
+_FEWEST_SALTS = 4
 
 
 def start_early_comments(
     comments: DataFrame,
     posts: DataFrame,
     output: str,
-    salts: int = 4,
+    salts: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each comment written within an hour of its post to ``output``, once.
 
     The join key holds the clock hour and one of ``salts`` salts besides the thread, so the
     state of a huge thread is spread over the tasks. A post waits under every salt of its own
-    hour and the next. ``salts`` must stay the same for the life of the checkpoint.
+    hour and the next, so by default their number is the square root of that of the tasks. It is
+    kept with the output: a restart uses it on a cluster of any size, and refuses another.
     """
+    salts = _lasting_salts(comments.sparkSession, output, salts)
     is_usable = F.col("id").isNotNull() & is_dated()
     hour = period_number(HOUR)
     on_posts = comments.where(is_usable & F.col("link_id").startswith(POST_PREFIX))
@@ -60,3 +66,19 @@ def start_early_comments(
 def read_early_comments(spark: SparkSession, output: str) -> DataFrame:
     """The matches committed so far."""
     return spark.read.schema(_SCHEMA).parquet(output)
+
+
+def _lasting_salts(spark: SparkSession, output: str, wanted: int | None) -> int:
+    """The salts of the first start. Under further ones, comments would miss the waiting posts."""
+    if wanted is not None and wanted < 1:
+        raise ValueError("salts must be at least 1")
+    files, path = FileSystem(spark, output), f"{output}/_salts"
+    if not files.exists(path):
+        # A checkpoint that does not state its salts is taken to have the fewest.
+        tasks = 1 if files.exists(checkpoint_of(output)) else state_partitions(spark)
+        with replacing(spark, path) as draft:
+            files.write_text(draft, str(wanted or max(_FEWEST_SALTS, math.isqrt(tasks))))
+    salts = int(files.read_text(path))
+    if wanted not in (None, salts):
+        raise ValueError(f"{output} was started with {salts} salts, not {wanted}")
+    return salts

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from threadmill.filesystem import FileSystem
-from threadmill.session import is_local
+from threadmill.session import is_local, shuffle_partitions
 from threadmill.sources.keyed_table import KeyedTable
 
 BATCH_BYTES = 2**36
@@ -71,10 +71,20 @@ def start_upserting(updates: DataFrame, table: KeyedTable, interval: str | None)
         return start_batches(updates, merge, table.path, interval, mode="update")
 
 
-def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+def checkpoint_of(output: str) -> str:
     """The checkpoint is hidden in the output, so that the two cannot get out of step."""
+    return f"{output}/_checkpoint"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a new stream would divide its state among."""
+    with _state_defaults(spark):
+        return shuffle_partitions(spark)
+
+
+def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
 
 
 @contextmanager

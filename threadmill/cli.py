@@ -21,8 +21,10 @@ from threadmill.plans.period import retrieve_period
 from threadmill.plans.reports import ReportUsageError, run_report
 from threadmill.plans.split import split_mixed_dumps
 from threadmill.plans.threads import export_threads
+from threadmill.plans.verify import DamagedStoreError, require_sound, verify_tables
 from threadmill.queries.catalog import named_queries
 from threadmill.schemas import KINDS, RecordKind
+from threadmill.scratch import materialize
 from threadmill.session import build_session
 from threadmill.sources.archive import for_both_kinds
 from threadmill.sources.dumps import DamagedDumpError
@@ -43,6 +45,7 @@ _ROUTES = {
 _USER_ERRORS = (
     AnalysisException,
     DamagedDumpError,
+    DamagedStoreError,
     FileNotFoundError,
     MalformedLineError,
     MissingFieldsError,
@@ -127,6 +130,13 @@ def _loads(spark: SparkSession, args: Namespace) -> None:
     _deliver(upkeep.delivery_log(spark, args.root), args)
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """check the stored tables for lost files and for repeated, misplaced or erased rows"""
+    report = materialize(verify_tables(spark, args.root))
+    _deliver(report.orderBy("is_sound", "kind", "batch"), args)
+    require_sound(report)
+
+
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
     """take a load back out of the stored tables, restoring the later copies that it blocked"""
     for folder in upkeep.withdraw_delivery(spark, args.root, args.load):
@@ -194,6 +204,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(lookup.query_table(spark, args.root, args.text, dict(args.arg), args.theme), args)
 
 
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """retrieve the themes' stored comments and posts by their ids"""
+    references = spark.read.text(args.references).select(F.trim("value").alias("reference"))
+    requests = references.withColumn("theme", F.explode(F.lit(args.themes)))
+    _deliver(lookup.records_by_id(requests, args.root), args)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """run a named query over the stored tables or an archive of Parquet tables"""
     report = named_queries()[args.name].run
@@ -224,11 +241,13 @@ def _parser() -> ArgumentParser:
     command(_preview, "root", "themes", "--output", "--single-file")
     command(_sample, "root", "themes", "--kind", "--size")
     command(_sql, "root", "text", "--arg", "--theme", "--output", "--single-file")
+    command(_fetch, "root", "references", "themes", "--output", "--single-file")
     command(_period, "root", "start", "end", "--to", "--theme", "--single-file")
     command(_ingest, "dumps", "root", "--then", "--single-file")
     command(_sync, "dumps", "root", "--output", "--single-file")
     command(_watch, "dumps", "root", "--interval")
     command(_loads, "root", "--output", "--single-file")
+    command(_verify, "root", "--output", "--single-file")
     command(_withdraw, "root", "load")
     command(_compact, "root", "--settle")
     command(_erase, "root", "names")
@@ -260,6 +279,7 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "name": {"choices": named_queries(), "metavar": "name", "help": "see the reports command"},
         "archive": {"help": "the root of the stored tables, or a folder written by archive"},
         "names": {"help": "a file with one author on each line"},
+        "references": {"help": "a file with t1_<comment id> or t3_<post id> on each line"},
         "--authors": {"help": "only the authors in this file, one on each line"},
         "--kind": {"choices": kinds, "help": "only this kind instead of both"},
         "--strict": {**switch, "help": "fail on a malformed line instead of setting it aside"},

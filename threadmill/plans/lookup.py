@@ -1,4 +1,4 @@
-"""Retrieve from the stored tables: free SQL, and batches of requests for single authors."""
+"""Retrieve from the stored tables: free SQL, and batches of requests for authors or records."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.ids import COMMENT_PREFIX, POST_PREFIX
 from threadmill.operators import activity
 from threadmill.operators.skew import hot_keys, lookup_join
 from threadmill.schemas import COMMENTS, RecordKind
@@ -42,13 +43,24 @@ def query_table(
 def author_history(requests: DataFrame, root: str) -> DataFrame:
     """Everything stored by the requested authors; ``content`` is a body or a title."""
     rows = _requested_rows(requests, root)
+    return for_both_kinds(lambda kind: _listing(rows[kind], kind))
 
-    def history(kind: RecordKind) -> DataFrame:
-        content = F.col("body" if kind is COMMENTS else "title").alias("content")
-        origin = ("line_no", "theme", "author", "id")
-        return rows[kind].select(*origin, "created_utc", "score", content)
 
-    return for_both_kinds(history)
+def records_by_id(requests: DataFrame, root: str) -> DataFrame:
+    """The stored record that each ``theme`` and ``reference`` names, listed as in a history.
+
+    A reference is an id as ``parent_id`` and ``link_id`` cite it: ``t1_`` for a comment and ``t3_``
+    for a post. Null, unknown and unprefixed ones find nothing, and repeated ones find a single row.
+    """
+    tables = Store(requests.sparkSession, root).tables()
+    wanted, reference = materialize(requests.select("theme", "reference")), F.col("reference")
+
+    def found(kind: RecordKind) -> DataFrame:
+        prefix = COMMENT_PREFIX if kind is COMMENTS else POST_PREFIX
+        ids = wanted.withColumn("id", F.substr(reference, F.lit(len(prefix) + 1)))
+        return _listing(tables[kind].read_ids(ids.where(reference.startswith(prefix))), kind)
+
+    return for_both_kinds(found)
 
 
 def author_stats_lookup(requests: DataFrame, root: str) -> DataFrame:
@@ -58,6 +70,11 @@ def author_stats_lookup(requests: DataFrame, root: str) -> DataFrame:
     return activity.attach_user_stats(requests, stats, "request_id").drop("num_posts")
 
 
+def _listing(rows: DataFrame, kind: RecordKind) -> DataFrame:
+    content = F.col("body" if kind is COMMENTS else "title").alias("content")
+    return rows.select("line_no", "theme", "author", "id", "created_utc", "score", content)
+
+
 def _requested_rows(requests: DataFrame, root: str) -> dict[RecordKind, DataFrame]:
     """Each table's rows by the requested authors. A list too long for a filter is joined."""
     names = materialize(activity.drop_null_authors(requests).select("author").distinct())

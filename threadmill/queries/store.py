@@ -22,6 +22,7 @@ from threadmill.plans.period import read_extract, retrieve_period
 from threadmill.plans.refresh import SavedSummary
 from threadmill.plans.reports import run_report
 from threadmill.plans.summaries import summarize_stored
+from threadmill.plans.verify import FAULTS, verify_tables
 from threadmill.queries import sql_parts as sql
 from threadmill.queries import users
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
@@ -145,6 +146,26 @@ DELIVERY_LOG_SQL = f"""
     GROUP BY kind, delivery"""
 
 
+def verify_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and the faults of each batch, after loading the cleaned tables and the raw ones."""
+    archive = Archive(spark, folder)
+    report = verify_tables(spark, folder if archive.is_store else _store_with_delivery(archive))
+    return report.withColumn("batch", F.regexp_extract("batch", r"\d+", 0).cast("int"))
+
+
+VERIFY_STORED_TABLES_SQL = sql.both_kinds(
+    lambda kind: f"""
+    SELECT delivery AS batch, count(*) FILTER (NOT is_blocked) AS stored_rows,
+        count(*) FILTER (is_blocked) AS reserve_rows,
+        {", ".join(f"CAST(0 AS BIGINT) AS {fault}" for fault in FAULTS)}, true AS is_sound
+    FROM (SELECT delivery, id IS NOT NULL
+              AND delivery > min(delivery) OVER (PARTITION BY theme, id) AS is_blocked
+          FROM {_deliveries(kind)}
+          QUALIFY id IS NULL OR line_no = min(line_no) OVER (PARTITION BY delivery, theme, id))
+    GROUP BY delivery"""
+)
+
+
 def reload_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: what readers see after a stopped, a restarted and a repeated load."""
     archive, store = Archive(spark, folder), Store(spark, scratch_path(spark))
@@ -251,6 +272,24 @@ AUTHOR_STATS_LOOKUP_SQL = f"""
         (SELECT count(DISTINCT id) AS num_posts_unique FROM {_POSTS} WHERE author = request.author)
     """
 
+
+def answered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored comments and posts that the comments of the raw delivery answer, fetched by id."""
+    archive = Archive(spark, folder)
+    replies = clean_lines(archive.raw(COMMENTS), COMMENTS)
+    requests = replies.select("theme", F.col("parent_id").alias("reference"))
+    return lookup.records_by_id(requests, _loaded_store(archive))
+
+
+ANSWERED_RECORDS_SQL = sql.both_kinds(
+    lambda kind: f"""
+    SELECT line_no, theme, author, id, created_utc, score,
+        {"body" if kind is COMMENTS else "title"} AS content
+    FROM {sql.stored_table(kind)} stored SEMI JOIN {sql.cleaned_records(COMMENTS)} reply
+      ON reply.theme = stored.theme
+     AND reply.parent_id = '{"t1_" if kind is COMMENTS else "t3_"}' || stored.id"""
+)
+
 _CONTESTED_THREADS = """
     SELECT p.theme, p.id AS post_id, p.title, c.comment_count, c.commenters, c.controversial_count
     FROM posts p

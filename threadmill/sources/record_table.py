@@ -14,13 +14,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from threadmill.operators.dedup import first_by
 from threadmill.operators.skew import small_side
 from threadmill.schemas import RecordKind
-from threadmill.scratch import materialize
+from threadmill.scratch import materialize, materialize_measured
 from threadmill.sources import table_layout as layout
 from threadmill.sources.batches import batch_name, batch_number
 from threadmill.sources.buckets import Buckets
 from threadmill.sources.layout import Themes, table_path, theme_list
 from threadmill.sources.manifest import ERASURES, Manifest, StoredBatch, TableState
 
+# Up to this many ids become a filter of the scan, which opens only the files that may have them.
+MOST_IDS_IN_FILTER = 500
+
 _LOAD_FIELDS = [StructField("load_id", StringType()), StructField("load_no", LongType())]
 # Many small loads can add up to more than their few buckets' tasks should compare.
 _MOST_IDS_PER_TASK, _MOST_FILES_PER_TASK = 32 * layout.ROWS_PER_BUCKET, 4 * layout.SHELVES
@@ -59,6 +62,24 @@ class RecordTable:
         rows = self._scan(_folders(self.state.batches, set(map(layout.shelf_of, themes))))
         return rows.where(rows.theme.isin(themes))
 
+    def read_ids(self, requests: DataFrame) -> DataFrame:
+        """The stored row of each requested ``theme`` and ``id``, once. Nulls match nothing.
+
+        Each of a few ids costs one file of every batch. A longer list goes to the buckets of the
+        batches that are larger than it, so that their rows are not shuffled.
+        """
+        wanted = requests.select("theme", "id").dropna().distinct()
+        keys, (count, shelves) = materialize_measured(
+            wanted.withColumn("spread", F.lit(0).cast("bigint")),
+            F.struct(F.count("*"), F.collect_set(layout.shelf())),
+        )
+        if count <= MOST_IDS_IN_FILTER:
+            found = self._from_files_of(keys, shelves)
+        else:
+            found = self._from_buckets(keys, shelves, layout.buckets_for(self._spark, count))
+        names = self.kind.stored_schema.names
+        return reduce(DataFrame.union, (rows.select(names) for rows in [self._scan([]), *found]))
+
     def read_in_order(self) -> DataFrame:
         """All rows, with a ``line_no`` that is unique in the table and rises from load to load.
 
@@ -127,14 +148,8 @@ class RecordTable:
         Ids grow with time, so the scans skip most earlier loads by their Parquet statistics.
         """
         ranges = {extent.shelf: _within(*extent[2:]) for extent in extents if None not in extent}
-        groups, moving = defaultdict(list), []
-        for batch in self.state.batches:
-            if ranges and _folders([batch], ranges):
-                groups[batch.buckets].append(batch)
         is_nearby = reduce(or_, ranges.values(), F.lit(False))
-        for count, batches in list(groups.items()):
-            if count < own.count or self._overloads(count, batches):
-                moving += groups.pop(count)
+        moving, groups = self._moving_and_staying(ranges, own)
         if moving:
             rows = self._scan(_folders(moving, ranges)).where(is_nearby)
             size = sum(b.rows for b in moving) if all(b.buckets for b in moving) else rows.count()
@@ -146,6 +161,46 @@ class RecordTable:
             keys = buckets.read(self._spark, self._path, folders, layout.KEY_SCHEMA)
             yield buckets, keys.where(is_nearby)
 
+    def _from_files_of(self, keys: DataFrame, shelves: Collection[int]) -> Iterator[DataFrame]:
+        groups = self._by_buckets(shelves)
+        places = (layout.place_of_row(F.lit(count)).alias(str(count)) for count in groups if count)
+        listed = keys.select("id", *places).collect()
+        for count, batches in groups.items():
+            is_near = F.col("id").isin([key.id for key in listed])
+            if count:
+                is_near &= layout.place_of_file().isin([key[str(count)] for key in listed])
+            rows = self._scan(_folders(batches, shelves)).where(is_near)
+            yield rows.join(F.broadcast(keys), ["theme", "id"], "left_semi")
+
+    def _from_buckets(
+        self, keys: DataFrame, shelves: Collection[int], own: Buckets
+    ) -> Iterator[DataFrame]:
+        moving, groups = self._moving_and_staying(shelves, own)
+        yield self._scan(_folders(moving, shelves)).join(keys, ["theme", "id"], "left_semi")
+        schema = f"{self.kind.stored_schema.toNullable().toDDL()}, spread bigint"
+        for count, batches in groups.items():
+            buckets = Buckets(count, layout.KEYS)
+            rows = buckets.read(self._spark, self._path, _folders(batches, shelves), schema)
+            yield rows.join(buckets.arrange(keys), layout.KEYS, "left_semi")
+
+    def _by_buckets(self, shelves: Collection[int]) -> dict[int, list[StoredBatch]]:
+        """The batches that may have rows on the ``shelves``, by their number of buckets."""
+        groups = defaultdict(list)
+        for batch in self.state.batches:
+            if shelves and _folders([batch], shelves):
+                groups[batch.buckets].append(batch)
+        return groups
+
+    def _moving_and_staying(
+        self, shelves: Collection[int], own: Buckets
+    ) -> tuple[list[StoredBatch], dict[int, list[StoredBatch]]]:
+        """Which of those to shuffle for a join with keys that fill ``own``, and which to visit."""
+        groups, moving = self._by_buckets(shelves), []
+        for count, batches in list(groups.items()):
+            if count < own.count or self._overloads(count, batches):
+                moving += groups.pop(count)
+        return moving, groups
+
     def _overloads(self, buckets: int, batches: Sequence[StoredBatch]) -> bool:
         """Whether a task per bucket would have too many ids, or many files while cores are idle."""
         has_idle_cores = buckets < self._spark.sparkContext.defaultParallelism

@@ -171,4 +171,5 @@ class _Draft:
             for name, listed in zip(("authors", "ids"), erasures or self._table.erasures()):
                 listed.hint("rebalance").write.parquet(f"{self._path}/{ERASURES}/{name}")
             state = replace(state, erasures=batch.folder)
+            batch = replace(batch, size=FileSystem(rows.sparkSession, self._path).size(self._path))
         return replace(state, batches=[*(b for b in state.batches if b.folder not in gone), batch])

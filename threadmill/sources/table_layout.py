@@ -3,7 +3,8 @@
 * A **shelf** is a folder for a sixteenth of all themes. A request for a theme opens only that one,
   where a folder per theme would leave tens of thousands of tiny files with every load.
 * Each shelf has a file per **bucket** of theme and id, so a load finds the ids that are stored
-  already without shuffling them. A theme of any size is spread over all buckets.
+  already without shuffling them, and a request for one id opens one file. A theme of any size is
+  spread over all buckets.
 * Files are sorted by theme and author and have a **Bloom filter** on the author, so Parquet skips
   the row groups of other themes and authors.
 """
@@ -29,6 +30,7 @@ RESERVE = "_reserve/rows"
 ROWS_PER_BUCKET = 1_000_000
 # A smaller batch still gets up to this many buckets, so that it is not written by a single task.
 _FEW_BUCKETS, _FEWEST_ROWS_PER_BUCKET = 8, 20_000
+_SHELF_AND_BUCKET = r"/shelf=(\d+)/[^/]*_(\d+)\.[^/]*\z"
 _PARQUET_OPTIONS = {
     "parquet.bloom.filter.enabled#author": "true",
     # Parquet writes no filter for a column that has a dictionary.
@@ -54,6 +56,20 @@ def with_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spread", F.when(F.isnull("id"), F.col("line_no")).otherwise(0))
 
 
+def place_of_row(buckets: Column) -> Column:
+    """Where a row with its ``KEYS`` belongs among so many ``buckets``: bucket and shelf in one."""
+    return F.pmod(F.hash(*KEYS), buckets) * SHELVES + shelf()
+
+
+def place_of_file() -> Column:
+    """The same for the file that a scanned row lies in. A filter on it leaves others unopened."""
+    shelf_number, bucket = (
+        F.regexp_extract("_metadata.file_path", _SHELF_AND_BUCKET, group).try_cast("bigint")
+        for group in (1, 2)
+    )
+    return bucket * SHELVES + shelf_number
+
+
 def buckets_for(spark: SparkSession, rows: int) -> Buckets:
     """The buckets of a batch: a power of two that follows its size, up to the session's shuffle."""
     wanted = max(1, rows / ROWS_PER_BUCKET, min(_FEW_BUCKETS, rows / _FEWEST_ROWS_PER_BUCKET))
@@ -72,4 +88,5 @@ def write_batch(rows: DataFrame, count: int, path: str, loads: list[str]) -> Sto
     if has_reserve := files.exists(f"{written}/is_reserve=true"):
         files.rename(f"{written}/is_reserve=true", f"{path}/{RESERVE}")
     shelves = sorted(int(name.removeprefix("shelf=")) for name in files.names_in(path))
-    return StoredBatch(path.rpartition("/")[2], loads, count, buckets.count, shelves, has_reserve)
+    folder = path.rpartition("/")[2]
+    return StoredBatch(folder, loads, count, buckets.count, shelves, has_reserve, files.size(path))

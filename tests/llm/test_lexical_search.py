@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashing_columns
 from threadmill.llm import lexical_search, max_score, postings
+from threadmill.scratch import release
 
 ITEMS = "item_id bigint, text string"
 
@@ -77,6 +78,20 @@ def test_shards_windows_pilots_and_blocks_give_the_exhaustive_result(
     assert_same_rows(found.collect(), exhaustive(rows, queries, count, k1, b))
 
 
+def test_a_saved_index_is_searched_alone_and_can_be_replaced(spark, tmp_path):
+    rng, path = random.Random(0), str(tmp_path / "index")
+    with pytest.raises(FileNotFoundError):
+        lexical_search.open_index(spark, path)
+    queries = [(size, zipf_text(rng, size)) for size in range(1, 9)]
+    for rows in ([], [(key, zipf_text(rng, key % 30)) for key in range(300)]):
+        built = lexical_search.build_index(frame(spark, rows), shard_bytes=2_000)
+        lexical_search.save_index(built, path)
+        release(built.shards)
+        opened = lexical_search.open_index(spark, path)
+        found = lexical_search.search(opened, frame(spark, queries, ITEMS), 5)
+        assert_same_rows(found.collect(), exhaustive(rows, queries, 5))
+
+
 def test_block_maxima_spare_blocks_that_list_bounds_alone_would_decode():
     rng = random.Random(0)
     texts = pa.array(zipf_text(rng, rng.randrange(5, 200)) for _ in range(20_000))

@@ -8,6 +8,7 @@ merged. The result is that of scoring every document.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmill.filesystem import FileSystem, replacing
 from threadmill.llm.frames import ascii_lower, balanced_join, for_each_block, text_or_empty
 from threadmill.llm.max_score import BestHits, search_shard
 from threadmill.llm.postings import SHARD_SCHEMA, Shard, TermCounts, shard_row, split_terms
@@ -30,6 +32,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The shards of one task in this many are searched first, to give all others a score to beat.
 _TASKS_PER_PILOT = 256
 _COUNTED_BYTES = 2**21
+_DESCRIPTION = "_index.json"
 _HITS = "query bigint, key bigint, score bigint"
 
 
@@ -78,6 +81,23 @@ def build_index(
     return LexicalIndex(shards, documents, pilots > 0)
 
 
+def save_index(index: LexicalIndex, path: str) -> None:
+    """Keep the index at ``path`` for later applications. It appears there whole or not at all."""
+    spark = index.shards.sparkSession
+    description = json.dumps({"documents": index.documents, "has_pilots": index.has_pilots})
+    with replacing(spark, path) as staged:
+        index.shards.write.parquet(staged)
+        FileSystem(spark, staged).write_text(f"{staged}/{_DESCRIPTION}", description)
+
+
+def open_index(spark: SparkSession, path: str) -> LexicalIndex:
+    """The index that :func:`save_index` left at ``path``. Searching it needs none of the texts."""
+    files, description = FileSystem(spark, path), f"{path}/{_DESCRIPTION}"
+    if not files.exists(description):
+        raise FileNotFoundError(f"{path} is not a saved index")
+    return LexicalIndex(spark.read.parquet(path), **json.loads(files.read_text(description)))
+
+
 def search(
     index: LexicalIndex,
     queries: DataFrame,

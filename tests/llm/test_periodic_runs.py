@@ -76,3 +76,17 @@ def test_an_empty_table_has_no_runs_and_a_single_period_is_refused(spark):
     assert periodic_runs.find_runs(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least twice"):
         periodic_runs.find_runs(frame(spark, []), min_exponent=1)
+
+
+def test_kept_spacing_loses_only_the_dropped_words_and_the_space_before_them(spark):
+    rng, gaps = random.Random(0), ["", " ", "  ", "\n\n", "\t", "\r\n", "\v\f"]
+    looping = (rng.choices(["a", "é", "b\xa0"], k=rng.randint(1, 3)) * 7 for _ in range(200))
+    texts = ["".join(word + rng.choice(gaps) for word in words) for words in looping]
+    texts += [*ODD_TEXTS, " \n", "  One line.\n\nAnother.\n", "Hi.\n" + "no " * 50_000 + "\nBye"]
+    docs = frame(spark, list(enumerate(texts)))
+    rows = periodic_runs.find_runs(docs, keep_spacing=True).orderBy("doc_id").collect()
+    for row in rows:
+        gone = {n for start, size, period in row.runs for n in range(start + period, start + size)}
+        pieces = re.findall(r"\s*\S+|\s+", row.text or "", re.ASCII)
+        assert row.collapsed == "".join(own for n, own in enumerate(pieces) if n not in gone)
+    assert sum(bool(row.runs) for row in rows) > 50 and rows[-1].collapsed == "Hi.\nno \nBye"

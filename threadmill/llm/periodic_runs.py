@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.frames import text_or_empty, with_fields
 from threadmill.llm.recompression import BACKWARD, FORWARD, Grammar
-from threadmill.llm.text_arrays import places_within, slices, split_words
+from threadmill.llm.text_arrays import SPACE, places_within, slices, split_words, utf8
 from threadmill.llm.workers import limit_batches
 
 _RUN_FIELDS = ["start", "length", "period"]
@@ -30,7 +30,11 @@ _POINTS_AT_ONCE = 2**19
 
 
 def find_runs(
-    docs: DataFrame, min_length: int = 6, min_exponent: int = 4, text: str = "text"
+    docs: DataFrame,
+    min_length: int = 6,
+    min_exponent: int = 4,
+    text: str = "text",
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """Add each whole text's ``n_words``, its ``runs`` and the text with those ``collapsed``.
 
@@ -38,11 +42,12 @@ def find_runs(
     neighbouring word extends, of at least ``min_length`` words and ``min_exponent`` times its
     smallest ``period``. Runs are listed by their ``start``, counted from 0, and then by period.
     Collapsing drops each word that some run holds after its first period, and joins the others by
-    single spaces.
+    single spaces. With ``keep_spacing`` a dropped word takes only the white space before it along,
+    so lines and paragraphs survive and a text without runs stays exactly as it is.
 
-    Null, empty and blank texts have no words and no runs, and collapse to an empty text. Memory is
-    linear in the longest text. Repeated rows are each searched, an empty table gives no rows, and
-    columns with the added names are replaced.
+    Null, empty and blank texts have no words and no runs, and collapse to an empty text, or to
+    their white space if that is kept. Memory is linear in the longest text. Repeated rows are each
+    searched, an empty table gives no rows, and columns with the added names are replaced.
     """
     if min_exponent < 2:
         raise ValueError("a run has its period at least twice")
@@ -55,7 +60,9 @@ def find_runs(
             firsts = np.searchsorted(starts, offsets)
             fields = [starts - np.repeat(offsets[:-1], np.diff(firsts)), ends - starts, periods]
             runs = pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, _RUN_FIELDS))
-            columns = [np.diff(offsets), runs, _without(words, offsets, starts + periods, ends)]
+            stays = _outside(len(words), starts + periods, ends)
+            collapsed = _cut_down(texts, stays) if keep_spacing else _joined(words, offsets, stays)
+            columns = [np.diff(offsets), runs, collapsed]
             yield pa.StructArray.from_arrays(columns, ["n_words", "runs", "collapsed"])
 
     limit_batches(docs.sparkSession)
@@ -104,9 +111,25 @@ def _with_smallest_period(runs: np.ndarray) -> np.ndarray:
     return runs[:, np.diff(runs[:2], prepend=-1).any(axis=0)]
 
 
-def _without(words: pa.Array, offsets: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> pa.Array:
-    """The texts without the words from each of ``lows`` up to its end in ``highs``."""
-    opened, closed = (np.bincount(ends, minlength=len(words) + 1) for ends in (lows, highs))
-    stays = np.cumsum(opened - closed)[:-1] == 0
+def _outside(count: int, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Which of ``count`` words lie in no range from one of ``lows`` up to its end in ``highs``."""
+    opened, closed = (np.bincount(ends, minlength=count + 1) for ends in (lows, highs))
+    return np.cumsum(opened - closed)[:-1] == 0
+
+
+def _joined(words: pa.Array, offsets: np.ndarray, stays: np.ndarray) -> pa.Array:
+    """The words that stay of each text, joined by single spaces."""
     kept = pa.ListArray.from_arrays(np.append(0, np.cumsum(stays))[offsets], words.filter(stays))
     return pc.binary_join(kept, pa.scalar(" ", words.type))
+
+
+def _cut_down(texts: pa.Array, stays: np.ndarray) -> pa.Array:
+    """The texts without the other words and the white space before them. First words all stay."""
+    data, offsets = utf8(texts)
+    in_word = (data != SPACE) & ((data < 0x09) | (data > 0x0D))
+    closes = np.append(~in_word, True)
+    closes[offsets] = True
+    word_ends = np.flatnonzero(in_word & closes[1:]) + 1
+    kept = np.repeat(np.append(stays, True), np.diff(word_ends, prepend=0, append=len(data)))
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(kept))[offsets]), pa.py_buffer(data[kept])]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(texts.type)

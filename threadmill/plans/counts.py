@@ -40,9 +40,10 @@ class UserFile:
             StructField(heading, StringType() if name == "author" else LongType())
             for name, heading in self.headings.items()
         ]
-        rows = read_tsv(spark, theme_paths(root, themes, self.suffix).values(), StructType(fields))
+        paths, theme = theme_paths(root, themes, self.suffix), scanned_theme(spark, root)
+        rows = read_tsv(spark, paths.values(), StructType(fields), [theme.alias("theme")])
         columns = (F.col(heading).alias(name) for name, heading in self.headings.items())
-        return rows.select(scanned_theme(spark, root).alias("theme"), *columns)
+        return rows.select("theme", *columns)
 
 
 @dataclass(frozen=True)

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.functions.numbers import real_text
+from threadmill.session import split_bytes
 from threadmill.sources.theme_files import Order, TextFormat, write_file
+from threadmill.sources.tsv_blocks import read_in_blocks
 
 # Spark's defaults would trim spaces, escape quotes with a backslash and lose a NUL beside a quote.
 _DIALECT = {
@@ -28,12 +30,26 @@ _DIALECT = {
 }
 
 
-def read_tsv(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:
-    """Read files whose header must match ``schema``. A row that does not fit fails the job."""
+def read_tsv(
+    spark: SparkSession,
+    paths: str | Iterable[str],
+    schema: StructType,
+    origin: Sequence[Column] = (),
+) -> DataFrame:
+    """Read files whose header must match ``schema``. A row that does not fit fails the job.
+
+    Many tasks read a file that is too large for one. ``origin`` are further columns, made from the
+    file's ``_metadata``; they come first.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).csv(
+    rows = spark.read.schema(schema).csv(
         paths, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
+    is_large = F.col("_metadata.file_size") > split_bytes(spark)
+    if rows.where(is_large).isEmpty():
+        return rows.select(*origin, "*")
+    large = read_in_blocks(spark.read.text(paths, lineSep="\n").where(is_large), schema, origin)
+    return rows.where(~is_large).select(*origin, "*").union(large)
 
 
 def tsv_format(headings: Mapping[str, str]) -> TextFormat:

@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from tests.builders import comments, objects_of, posts
+from tests.builders import comments, generated, objects_of, posts
 from tests.comparison import assert_same_rows
+from tests.costs import measured
 from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.graph import reading_order
 from threadmill.plans.load import load_records
@@ -51,6 +52,16 @@ def test_order_with_loops_orphans_and_ties(spark, like_a_cluster, monkeypatch, l
     assert_same_rows(found.collect(), sum(map(walk, threads), []))
 
 
+def test_a_large_thread_is_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(reading_order, "LARGE_THREAD", 1_000)
+    parent = "if(n < 3, null, concat('t1_', n % 3))"
+    rows = generated(spark, 9_000, line_no="xxhash64(n)", link_id="'p'", parent_id=parent)
+    with measured(spark) as cost:
+        found = reading_order.reading_order(rows.withColumn("created_utc", rows.line_no))
+        assert found.select("place").distinct().count() == 9_000
+    assert cost["resultSize"] < 3_000_000
+
+
 def test_a_thread_file_starts_with_the_post(spark, tmp_path):
     replies = [
         {"id": "b", "link_id": "t3_p", "parent_id": "t1_a", "body": "second"},

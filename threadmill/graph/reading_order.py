@@ -2,7 +2,9 @@
 
 A thread of ordinary size is walked within one task. A larger one is never brought together: its
 walk is written down as a linked list of steps into and out of comments (an Euler tour), and the
-list is ranked by pointer doubling. Both ways give the same order.
+list is ranked by pointer doubling. Both ways give the same order. The tables of a large thread
+are always joined by a shuffle: they compress so well that Spark would otherwise broadcast them,
+whole, in every step.
 """
 
 from __future__ import annotations
@@ -55,13 +57,14 @@ def _without_loops(nodes: DataFrame) -> DataFrame:
     lines = nodes.select(F.col("id").alias("parent"), F.col("line_no").alias("above"))
     hot = hot_keys(nodes, "parent")
     linked, count = materialize_counted(
-        lookup_join(nodes, lines, "parent", hot=hot, spread_by="line_no", how="left")
+        lookup_join(nodes, lines.hint("merge"), "parent", hot=hot, spread_by="line_no", how="left")
     )
     # After more steps up than there are comments, exactly the members of loops are still reached.
     far = _double(linked.select(F.col("line_no").alias("key"), "above"), count.bit_length())
     looped = far.select(F.col("above").alias("line_no"), F.lit(True).alias("in_loop")).distinct()
     parent = F.when(F.col("in_loop").isNull(), F.col("above")).alias("parent")
-    return linked.join(looped, "line_no", "left").select("thread", parent, "created_utc", "line_no")
+    marked = linked.join(looped.hint("merge"), "line_no", "left")
+    return marked.select("thread", parent, "created_utc", "line_no")
 
 
 def _euler_tour(forest: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def _euler_tour(forest: DataFrame) -> DataFrame:
     is_sibling = (F.col("elder.thread") == F.col("thread")) & F.equal_null("elder.parent", "parent")
     before_entry = F.when(is_sibling, step("elder.line_no", False)).otherwise(step("parent", True))
     before_exit = F.coalesce(step("youngest", False), step("line_no", True))
-    related = materialize(rows.join(elders, "row", "left").join(youngest, "line_no", "left"))
+    with_elder = rows.join(elders.hint("merge"), "row", "left")
+    related = materialize(with_elder.join(youngest.hint("merge"), "line_no", "left"))
     entries = related.select(step("line_no", True), before_entry, F.lit(1).cast("bigint"), F.lit(1))
     exits = related.select(step("line_no", False), before_exit, F.lit(0), F.lit(-1))
     return entries.union(exits).toDF("key", "above", "place", "depth")
@@ -109,7 +113,9 @@ def _double(links: DataFrame, most_steps: int) -> DataFrame:
             break
         onward = links.select(F.col("key").alias("above"), F.struct("*").alias("onward"))
         hot = hot_keys(links, "above", moving)
-        joined = lookup_join(links, onward, "above", hot=hot, spread_by="key", how="left")
+        joined = lookup_join(
+            links, onward.hint("merge"), "above", hot=hot, spread_by="key", how="left"
+        )
         jumped = joined.withColumns({"above": F.col("onward.above"), **sums}).select(links.columns)
         jumped, moving = materialize_measured(jumped, F.count("above"))
         release(links)

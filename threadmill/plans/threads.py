@@ -26,13 +26,14 @@ def export_threads(spark: SparkSession, root: str, single_file: bool = True) ->
     comments, posts = (table.read_in_order() for table in Store(spark, root).tables().values())
     paths = paths_for(comments.select("theme").union(posts.select("theme")), root, "threads.jsonl")
     comments = comments.where(F.col("id").isNotNull() & has_link())
-    replies = comments.join(reading_order(comments), "line_no").withColumns(
+    replies = comments.join(reading_order(comments).hint("merge"), "line_no").withColumns(
         {"thread_id": F.col("link_id"), "content": F.col("body"), "selftext": F.lit(None)}
     )
     heads = posts.where(F.col("id").isNotNull()).withColumns(
         {"thread_id": post_key(), "content": F.col("title"), "place": F.lit(0), "depth": F.lit(0)}
     )
-    rows = materialize(replies.select("theme", *_WRITTEN).union(heads.select("theme", *_WRITTEN)))
+    columns = ["theme", *_WRITTEN]
+    rows = materialize(replies.select(columns).union(heads.select(columns)), dense=True)
     text = object_format(_WRITTEN)
     write_theme_files(rows, root, paths, text, ["thread_id", "place"], single_file)
     return rows

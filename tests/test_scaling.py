@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import comments, generated, tuples
 from tests.comparison import assert_same_rows
+from tests.costs import measured
 from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.analytics.affinity import co_commenter_pairs, similar_users
 from threadmill.graph.network import replies_between_users
-from threadmill.operators import overlap, skew
+from threadmill.operators import overlap, skew, within_tile
 from threadmill.operators.cleaning import clean_lines
 from threadmill.operators.runs import runs_of
 from threadmill.operators.skew import hot_keys, lookup_join
@@ -167,3 +168,25 @@ def test_a_thread_with_everybody_in_it_proposes_no_pairs(spark):
     link = F.expr("if(n = 0, 'standing', concat(greatest(id, 1), '-', n))")
     rows = users.select(F.col("id").cast("string").alias("author"), link.alias("link_id"))
     assert tuples(co_commenter_pairs(rows)) == [("0", "1", 5, 5, 5)]
+
+
+def test_users_who_meet_too_rarely_are_never_shuffled(spark):
+    # Five sets of parallel lines through a grid of users: 2.6 million pairs meet once each.
+    users = spark.range(101**2).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    link = F.expr("concat(n, '-', (id + n * (id div 101)) % 101)")
+    rows = users.select(F.col("id").cast("string").alias("author"), link.alias("link_id"))
+    with measured(spark) as cost:
+        assert tuples(co_commenter_pairs(rows)) == []
+    assert cost["shuffleWriteRecords"] < 500_000
+
+
+@pytest.mark.parametrize("rows_per_tile", [300, 10_000])
+def test_overlaps_are_exact_with_threads_set_aside_and_lists_cut(
+    spark, post_sets, monkeypatch, rows_per_tile
+):
+    monkeypatch.setattr(overlap, "_ROWS_PER_TILE", rows_per_tile)
+    monkeypatch.setattr(overlap, "_LINKS_PER_ROW", 4)
+    monkeypatch.setattr(within_tile, "_SMALL_CROWD", 1)
+    monkeypatch.setattr(within_tile, "_MEETINGS_AT_ONCE", 50)
+    expected = [pair for pair in all_overlaps(post_sets) if pair[2] >= 5]
+    assert_same_rows(co_commenter_pairs(visits_of(spark, post_sets)).collect(), expected)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.operators import within_tile
 from threadmill.operators.skew import hot_keys, lookup_join
-from threadmill.scratch import materialize, materialize_counted
+from threadmill.scratch import materialize_counted
 from threadmill.session import shuffle_partitions
 
-_PAIR = ["author_a", "author_b", "posts_a", "posts_b"]
+cloudpickle.register_pickle_by_value(within_tile)
+
+_PAIRS = "author_a string, author_b string, shared_posts bigint, posts_a bigint, posts_b bigint"
 _ROWS_PER_TILE = 500
+# A task holds two groups of users. A smaller input still gets a few, so that all cores have tiles.
+_VISITS_PER_GROUP, _FEW_GROUPS = 4_000_000, 16
+_LINKS_PER_ROW = 2_000
 
 
 def users_sharing_posts(
@@ -26,27 +34,20 @@ def users_sharing_posts(
     overlap that two users with the given numbers of posts need, and ``least_for_user`` the
     smallest overlap that one such user can need with anybody.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A user who needs ``k`` common
-    posts sets aside up to ``k - 1`` of their most crowded threads. Any qualifying pair still
-    meets in a thread that both have kept, so only kept threads propose pairs, and the threads
-    set aside are then looked up for the proposed pairs alone. A thread that everybody visits is
-    set aside by everybody.
+    Users are hashed into groups, and one task gets the posts of every two groups, a tile. It finds
+    the whole overlap of its pairs, so the many that meet too rarely are never shuffled or saved.
+
+    A tile uses prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A user who needs ``k`` common
+    posts sets aside up to ``k - 1`` of their most crowded threads. They still meet every partner in
+    a thread that they have kept, so only kept threads propose pairs, and the threads set aside are
+    then looked up for the proposed pairs alone. A thread that everybody visits is set aside by
+    everybody.
     """
-    marked = _mark_kept_visits(visits, least_for_user)
-    needed = least_for_pair(F.col("posts_a"), F.col("posts_b"))
-    within_reach = F.col("shared_posts") + F.col("aside_a") >= needed
-    proposed, count = materialize_counted(
-        _meetings(marked.where("kept"), needed)
-        .groupBy(*_PAIR, "aside_a")
-        .agg(F.count("*").alias("shared_posts"))
-        .where(within_reach)
-        .drop("aside_a")
-    )
     pairs = (
-        proposed.unionByName(_meetings_set_aside(proposed, count, marked))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared_posts").alias("shared_posts"))
-        .where(F.col("shared_posts") >= needed)
+        _in_tiles(visits, least_for_user)
+        .groupBy("tile")
+        .applyInArrow(within_tile.count_shared_posts, _PAIRS)
+        .where(F.col("shared_posts") >= least_for_pair(F.col("posts_a"), F.col("posts_b")))
     )
     a = F.struct(F.col("author_a").alias("author"), F.col("posts_a").alias("posts"))
     b = F.struct(F.col("author_b").alias("author"), F.col("posts_b").alias("posts"))
@@ -95,53 +96,40 @@ def pairs_within(rows: DataFrame, group: str, member: str) -> DataFrame:
     return side("a", "row", "column").join(side("b", "column", "row"), [group, "row", "column"])
 
 
-def _mark_kept_visits(visits: DataFrame, least_for_user: Callable[[Column], Column]) -> DataFrame:
-    """Add each thread's ``crowd``, each user's figures and whether the visit is ``kept``.
+def _in_tiles(visits: DataFrame, least_for_user: Callable[[Column], Column]) -> DataFrame:
+    """Each user's ``links`` for the ``tile`` of their own ``group`` and each ``other`` one.
 
-    A user keeps the threads up to their ``crowd_limit``. The limit comes from a histogram of
-    crowd sizes, so even a user who is in every thread has only a short list to sort.
+    A visit goes only to the groups that have somebody in its thread. The list of a user who is in
+    very many threads is cut into several rows.
     """
     visits, count = materialize_counted(visits)
-    crowds = visits.groupBy("link_id").agg(F.count("*").alias("crowd"))
-    sized = lookup_join(
-        visits, crowds, "link_id", hot=hot_keys(visits, "link_id", count), spread_by="author"
+    groups = max(1, min(_FEW_GROUPS, count // _ROWS_PER_TILE), math.ceil(count / _VISITS_PER_GROUP))
+    users = (
+        visits.groupBy("author")
+        .agg(F.count("*").alias("posts"))
+        .withColumn("least", least_for_user(F.col("posts")).cast("bigint"))
+        .where(F.col("posts") >= F.col("least"))
     )
-    user = Window.partitionBy("author")
-    more_crowded = F.sum("count").over(user.orderBy(F.desc("crowd"))) - F.col("count")
-    least = least_for_user(F.col("posts"))
-    limits = (
-        sized.groupBy("author", "crowd")
-        .count()
-        .withColumns({"posts": F.sum("count").over(user), "aside": more_crowded})
-        .where((F.col("aside") < least) & (F.col("posts") >= least))
-        .groupBy("author", "posts")
-        .agg(F.min("crowd").alias("crowd_limit"), F.max("aside").alias("aside"))
+    group = F.pmod(F.xxhash64("author"), F.lit(groups)).cast("int")
+    threads = (
+        visits.groupBy("link_id")
+        .agg(F.count("*").alias("crowd"), F.sort_array(F.collect_set(group)).alias("groups"))
+        .where(F.col("crowd") > 1)
     )
-    shared = sized.where(F.col("crowd") > 1)
-    marked = lookup_join(
-        shared, limits, "author", hot=hot_keys(visits, "author", count), spread_by="link_id"
+    hot_users, hot_threads = (hot_keys(visits, key, count) for key in ("author", "link_id"))
+    active = lookup_join(visits, users, "author", hot=hot_users, spread_by="link_id")
+    shared = lookup_join(active, threads, "link_id", hot=hot_threads, spread_by="author")
+    piece = F.pmod(F.xxhash64("link_id"), F.ceil(F.col("posts") / _LINKS_PER_ROW))
+    lists = shared.groupBy("author", "posts", "least", piece).agg(
+        F.collect_list(F.struct("link_id", "groups")).alias("visits")
     )
-    return materialize(marked.withColumn("kept", F.col("crowd") <= F.col("crowd_limit")))
-
 
-def _meetings(kept: DataFrame, needed: Column) -> DataFrame:
-    """One row per thread that two users both kept. User ``a`` has the lower crowd limit."""
-    visits = kept.select("link_id", "author", "posts", "aside", "crowd_limit")
-    limit_a, limit_b = F.col("crowd_limit_a"), F.col("crowd_limit_b")
-    in_order = (limit_a < limit_b) | (limit_a == limit_b) & (F.col("author_a") < F.col("author_b"))
-    pairs = pairs_within(visits, "link_id", "author")
-    return pairs.where(in_order & (F.least("posts_a", "posts_b") >= needed))
-
-
-def _meetings_set_aside(proposed: DataFrame, count: int, marked: DataFrame) -> DataFrame:
-    """One row per proposed pair and thread that ``a`` set aside and ``b`` visited.
-
-    Since ``a`` has the lower limit, these are all the common threads that both did not keep.
-    """
-    aside = marked.where(~F.col("kept")).select(F.col("author").alias("author_a"), "link_id")
-    hot = hot_keys(proposed, "author_a", count)
-    questions = lookup_join(proposed, aside, "author_a", hot=hot, spread_by="author_b")
-    visits = marked.select(F.col("author").alias("author_b"), "link_id")
-    return questions.join(visits, ["author_b", "link_id"], "left_semi").select(
-        *_PAIR, F.lit(1).alias("shared_posts")
+    others = F.explode(F.array_distinct(F.flatten("visits.groups")))
+    low, high = F.least("group", "other"), F.greatest("group", "other")
+    tile = (F.shiftright(high * (high + 1), 1) + low).alias("tile")
+    met = F.filter("visits", lambda visit: F.array_contains(visit["groups"], F.col("other")))
+    tiled = lists.withColumns({"group": group, "other": others}).select(
+        tile, "group", "other", "author", "posts", "least", met["link_id"].alias("links")
     )
+    tasks = max(shuffle_partitions(visits.sparkSession), count * groups // _VISITS_PER_GROUP)
+    return tiled.repartitionById(min(tasks, groups * (groups + 1) // 2), "tile")

@@ -51,3 +51,13 @@ def test_large_and_small_count_files_keep_their_themes(spark, tmp_path):
         write_lines(tmp_path / theme / f"{theme}_user_post_count.tsv", rows)
     expected = [(theme, f"u{n}", n) for theme, size in sizes.items() for n in range(size)]
     assert_same_rows(POST_COUNT_FILE.read(spark, str(tmp_path), sizes).collect(), expected)
+
+
+def test_an_extract_of_raw_lines_is_one_file_that_many_tasks_read(spark, tmp_path):
+    blank, target = dict.fromkeys(COMMENTS.field_names), tmp_path / "out.tsv"
+    rows = [(str(n), 'say\n"x"' if n % 9 == 0 else "y" * 30, n / 2) for n in range(900)]
+    lines = [blank | dict(zip(("id", "body", "ups"), row)) for row in rows]
+    extract_to_tsv(spark, str(write_lines(tmp_path / "raw", [*lines, "{"])), str(target), COMMENTS)
+    found = read_tsv(spark, str(target), COMMENTS.cleaned_schema[2:])
+    assert_same_rows(tuples(found, "id", "body", "ups"), rows)
+    assert target.is_file() and largest_share(found) < 0.5

@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import all_texts, generated, lines_of, parts_of, tsv_of, tuples, write_lines
+from tests.costs import measured
 from threadmill.filesystem import FileSystem
 from threadmill.operators import activity
+from threadmill.plans.counts import POST_COUNT_FILE
 from threadmill.plans.summaries import write_stamped_summary
-from threadmill.sources.layout import folder_name, folder_of_theme
+from threadmill.sources import theme_files
+from threadmill.sources.jsonl import line_format
+from threadmill.sources.layout import folder_name, folder_of_theme, theme_paths
 from threadmill.sources.parts import Publication, TaskFiles
-from threadmill.sources.tsv import read_tsv, write_tsv
+from threadmill.sources.tsv import read_tsv, tsv_format, write_tsv
 
 
 class DyingFiles(TaskFiles):
@@ -100,3 +104,31 @@ def test_tasks_name_and_publish_the_summaries(spark, tmp_path, monkeypatch):
     assert collected == []
     assert len(list(tmp_path.glob("%5F*/user_summary_5comments_1posts_5users.tsv"))) == 60
     assert len(tsv_of(tmp_path / "none/user_summary_0comments_0posts_0users.tsv")) == 1
+
+
+def test_many_small_files_cost_neither_a_part_nor_a_task_each(spark, tmp_path):
+    rows = generated(spark, 600, theme="string(n % 300)", author="md5(string(n))", post_count="n")
+    root, themes = str(tmp_path), list(map(str, range(300)))
+    with measured(spark) as cost:
+        POST_COUNT_FILE.write(rows, root, themes, ["line_no"], single_file=True)
+        found = tuples(POST_COUNT_FILE.read(spark, root, themes))
+    assert sorted(found) == sorted(tuples(rows, "theme", "author", "post_count"))
+    assert cost["numCompleteTasks"] < 100 and cost["outputBytes"] < 10_000
+
+
+@pytest.mark.parametrize("is_tsv", [True, False])
+def test_small_files_have_the_bytes_that_spark_writes(spark, tmp_path, monkeypatch, is_tsv):
+    texts = [None, "", "long" * 100_000, *all_texts('\t\n\r"\\ #\0\uffffé', 3)]
+    cells = [(str(n % 7), text, n) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(cells, "theme string, author string, n int")
+    text = tsv_format({"author": "Author", "n": "#n"}) if is_tsv else line_format("author")
+
+    def written(many_files: int) -> dict[str, bytes]:
+        monkeypatch.setattr(theme_files, "MANY_FILES", many_files)
+        root = tmp_path / str(many_files)
+        paths = theme_paths(str(root), map(str, range(8)), "out")
+        theme_files.write_theme_files(rows, str(root), paths, text, [F.desc("n")], True)
+        return {path.name: path.read_bytes() for path in root.glob("*/*_out")}
+
+    direct = written(0)
+    assert len(direct) == 8 and direct == written(100)

@@ -12,6 +12,7 @@ from threadmill.functions.json_text import as_written, is_one_value
 from threadmill.functions.numbers import whole_number
 from threadmill.operators.parsing import is_blank, parse_or_fail, rejects_of
 from threadmill.schemas import Field, RecordKind, ValueType
+from threadmill.session import listing_in_bulk
 from threadmill.sources.layout import Themes, cleaned_paths, rejected_paths
 from threadmill.sources.positions import RUN, number_lines, scanned_theme, with_block_position
 from threadmill.sources.theme_files import Order, TextFormat, write_file, write_theme_files
@@ -23,7 +24,8 @@ _MEDIA = "media"
 
 def scan_lines(spark: SparkSession, paths: Iterable[str], theme: Column) -> DataFrame:
     """``theme``, ``json_line`` and the block position of every line. Only LF ends a line."""
-    scan = spark.read.text(list(paths), lineSep="\n")
+    with listing_in_bulk(spark):
+        scan = spark.read.text(list(paths), lineSep="\n")
     return with_block_position(scan.select(theme.alias("theme"), F.col("value").alias("json_line")))
 
 
@@ -68,7 +70,7 @@ def scan_cleaned(
 
 def line_format(line: Column | str) -> TextFormat:
     """One line per row, written as it is."""
-    return TextFormat([line], DataFrameWriter.text)
+    return TextFormat([line], DataFrameWriter.text, line=lambda text: F.concat_ws("", text))
 
 
 def object_format(columns: Sequence[str]) -> TextFormat:
@@ -123,7 +125,9 @@ def _chosen(kind: RecordKind, field_names: Sequence[str] | None) -> list[Field]:
 
 
 def _record_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    return spark.read.schema("json_line string").text(list(paths), lineSep="\n").where(~is_blank())
+    with listing_in_bulk(spark):
+        scan = spark.read.schema("json_line string").text(list(paths), lineSep="\n")
+    return scan.where(~is_blank())
 
 
 def _parse_cleaned(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:

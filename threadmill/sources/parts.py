@@ -43,19 +43,21 @@ class Publication:
     even_if_empty: bool
     retired: str
 
-    def publish(self, files: TaskFiles | FileSystem, folder: str, target: str) -> None:
-        """Put the content of ``folder``, which is missing if it has no rows, at ``target``."""
+    def publish(
+        self, files: TaskFiles | FileSystem, folder: str, target: str, lines: bytes | None = None
+    ) -> None:
+        """Put the content of ``folder`` at ``target`` or, if that is missing, any ``lines``."""
         ready, marker = f"{folder}.ready", f"{folder}.prepared"
         if not files.exists(marker):
             if not files.exists(ready):
-                if not (self.even_if_empty or files.exists(folder) or files.exists(target)):
+                if not (self.even_if_empty or lines or files.exists(folder) or files.exists(target)):
                     return
-                files.rename(self._content(files, folder), ready)
+                files.rename(self._content(files, folder, lines or b""), ready)
             files.write_text(marker, "")
         if files.exists(ready):
             self._swap(files, ready, target)
 
-    def _content(self, files: TaskFiles | FileSystem, folder: str) -> str:
+    def _content(self, files: TaskFiles | FileSystem, folder: str, lines: bytes) -> str:
         """The folder with its parts side by side, or the one file that holds them all."""
         for run in (name for name in files.names_in(folder) if "=" in name):
             for name in files.names_in(f"{folder}/{run}"):
@@ -66,7 +68,7 @@ class Publication:
         draft = f"{folder}.{uuid.uuid4().hex}"
         if not parts:
             parts = [f"{folder}/part-00000"]
-            files.write_text(draft, self.header)
+            files.write_text(draft, self.header.encode() + lines)
             files.rename(draft, parts[0])
         if not self.single_file:
             return folder
@@ -111,10 +113,10 @@ class TaskFiles:
         with self._store.open_input_stream(path, compression=None) as stream:
             return stream.read(size)
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str | bytes) -> None:
         self._store.create_dir(posixpath.dirname(path))
         with self._store.open_output_stream(path, compression=None) as stream:
-            stream.write(text.encode())
+            stream.write(text.encode() if isinstance(text, str) else text)
 
     def join(self, parts: Sequence[str], target: str, header_bytes: int) -> None:
         with self._store.open_output_stream(target, compression=None) as output:

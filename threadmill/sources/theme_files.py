@@ -3,6 +3,9 @@
 Rows are sorted by range, so that many tasks write the parts of a large file. Other tasks then
 take a file each: they join the bytes of its parts, if it is to be a plain file, and move it into
 place. Neither rows nor the list of files pass through the process that runs the job.
+
+Spark's writer spends far longer on opening and committing a small file than on its rows. Where
+themes are many, the lines of the small ones therefore go straight to the tasks that publish them.
 """
 
 from __future__ import annotations
@@ -13,10 +16,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import REPLACED_FOLDER, FileSystem, unique_name
+from threadmill.operators.skew import small_side
+from threadmill.scratch import materialize_counted
 from threadmill.sources import parts, zst_decoder
 from threadmill.sources.layout import ThemePaths
 from threadmill.sources.positions import RUN
@@ -26,16 +31,24 @@ cloudpickle.register_pickle_by_value(zst_decoder)
 
 Order = Sequence[Column | str]
 
+MANY_FILES = 64
+SMALL_FILE_BYTES = 2**18
+
 _THEME_KEY = "theme_key"
+_FILES_PER_TASK = 256
 
 
 @dataclass(frozen=True)
 class TextFormat:
-    """How rows become text: the columns to write, the writer, and the line that heads each part."""
+    """How rows become text: the columns to write, the writer, and the line that heads each part.
+
+    ``line`` makes of the columns the text that the writer would give a row, without its line feed.
+    """
 
     columns: Sequence[Column | str]
     save: Callable[[DataFrameWriter, str], None]
     header: str = ""
+    line: Callable[..., Column] | None = None
 
 
 def write_file(
@@ -65,9 +78,13 @@ def write_theme_files(
     """
     spark = rows.sparkSession
     if isinstance(paths, DataFrame):
-        targets = paths.repartition(spark.sparkContext.defaultParallelism, "theme")
+        targets, count = materialize_counted(paths)
+        targets = _by_theme(targets, count)
     else:
-        targets = _table(spark, theme=list(paths), path=list(paths.values()))
+        targets, count = _table(spark, theme=list(paths), path=list(paths.values())), len(paths)
+    if count > MANY_FILES and text.line and order and _is_open_to_tasks(spark, root):
+        rows, small = _split_off_small(rows, text, order, count)
+        targets = _by_theme(targets, count).join(small.hint("merge"), "theme", "left")
     with FileSystem(spark, root).staging_folder(root) as staging:
         # A digest is a safe folder name whatever the theme is called.
         keyed = rows.withColumn(_THEME_KEY, F.md5("theme"))
@@ -76,10 +93,46 @@ def write_theme_files(
         jobs = targets.select(
             F.concat(written, F.md5("theme")).alias("folder"),
             F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("target"),
+            _lines_of(targets),
         )
         _publish(jobs, root, _publication(text, single_file, even_if_empty))
 
 
+def _split_off_small(
+    rows: DataFrame, text: TextFormat, order: Order, themes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the large themes, and each other ``theme`` with the bytes of its ``lines``."""
+    line = F.concat(text.line(*text.columns), F.lit("\n"))
+    sizes = rows.groupBy("theme").agg(F.sum(F.octet_length(line)).alias("size"))
+    large = small_side(sizes.where(F.col("size") > SMALL_FILE_BYTES).select("theme"))
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(*order))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))
+    small = (
+        _by_theme(rows.join(large, "theme", "left_anti"), themes)
+        .select("theme", place.alias("place"), line.alias("line"))
+        .groupBy("theme")
+        .agg(F.array_join(in_order["line"], "").cast("binary").alias("lines"))
+    )
+    return rows.join(large, "theme", "left_semi"), small
+
+
+def _by_theme(rows: DataFrame, themes: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, themes // _FILES_PER_TASK), "theme")
+
+
+def _lines_of(jobs: DataFrame) -> Column:
+    return F.col("lines") if "lines" in jobs.columns else F.lit(b"").alias("lines")
+
+
+def _is_open_to_tasks(spark: SparkSession, root: str) -> bool:
+    try:
+        zst_decoder.locate(FileSystem(spark, root).uri(root))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _save(rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order) -> None:
     """Write a folder of ordered parts for each value of ``keys``.
 
@@ -100,7 +153,7 @@ def _publish(jobs: DataFrame, root: str, publication: parts.Publication) -> None
     finishes the work, a partition of the list at a time.
     """
     files = FileSystem(jobs.sparkSession, root)
-    uri = files.uri(root)
+    uri, jobs = files.uri(root), jobs.select("folder", "target", _lines_of(jobs))
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,13 +161,13 @@ def _publish(jobs: DataFrame, root: str, publication: parts.Publication) -> None
                 store, base = zst_decoder.locate(uri)
                 for job in batch.to_pylist():
                     paths = (posixpath.join(base, job[name]) for name in ("folder", "target"))
-                    publication.publish(parts.TaskFiles(store), *paths)
+                    publication.publish(parts.TaskFiles(store), *paths, job["lines"])
             except (pa.ArrowException, OSError) as error:
                 yield pa.record_batch({"obstacle": [repr(error)]})
 
     if jobs.mapInArrow(publish, "obstacle string").collect():
-        for job in jobs.toLocalIterator():
-            publication.publish(files, *(posixpath.join(root, path) for path in job))
+        for *paths, lines in jobs.toLocalIterator():
+            publication.publish(files, *(posixpath.join(root, path) for path in paths), lines)
 
 
 def _publication(text: TextFormat, single_file: bool, even_if_empty: bool) -> parts.Publication:

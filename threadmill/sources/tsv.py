@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.functions.numbers import real_text
-from threadmill.session import split_bytes
+from threadmill.session import listing_in_bulk, split_bytes
 from threadmill.sources.theme_files import Order, TextFormat, write_file
 from threadmill.sources.tsv_blocks import read_in_blocks
 
@@ -42,20 +42,23 @@ def read_tsv(
     file's ``_metadata``; they come first.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    rows = spark.read.schema(schema).csv(
-        paths, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
+    with listing_in_bulk(spark):
+        rows = spark.read.schema(schema).csv(
+            paths, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
+        )
     is_large = F.col("_metadata.file_size") > split_bytes(spark)
     if rows.where(is_large).isEmpty():
         return rows.select(*origin, "*")
-    large = read_in_blocks(spark.read.text(paths, lineSep="\n").where(is_large), schema, origin)
+    with listing_in_bulk(spark):
+        lines = spark.read.text(paths, lineSep="\n")
+    large = read_in_blocks(lines.where(is_large), schema, origin)
     return rows.where(~is_large).select(*origin, "*").union(large)
 
 
 def tsv_format(headings: Mapping[str, str]) -> TextFormat:
     """Write the columns that are the keys of ``headings`` under its values."""
     columns = [F.col(name).alias(heading) for name, heading in headings.items()]
-    return TextFormat(columns, save_tsv, _header(headings.values()))
+    return TextFormat(columns, save_tsv, _header(headings.values()), _line)
 
 
 def write_tsv(
@@ -83,6 +86,11 @@ def save_tsv(writer: DataFrameWriter, path: str) -> None:
     writer.csv(path, emptyValue="", **_DIALECT)
 
 
+def _line(*cells: Column | str) -> Column:
+    options = {name: str(value) for name, value in _DIALECT.items()}
+    return F.to_csv(F.struct(*cells), {**options, "emptyValue": ""})
+
+
 def _header(headings: Iterable[str]) -> str:
     line = io.StringIO()
     csv.writer(line, delimiter="\t", lineterminator="\n").writerow(headings)

@@ -50,3 +50,14 @@ def test_the_copies_of_a_hot_id_never_meet_in_a_bucket(spark, tmp_path):
         table = load_records(rows.union(rows.where(F.col("line_no") == 3)), str(tmp_path), COMMENTS)
     assert sorted(tuples(table.read(), "line_no")) == [(0,), (1,), (2,), (3,), (4,)]
     assert cost["shuffleWriteRecords"] < 1_000
+
+
+def test_a_short_period_leaves_the_other_rows_where_they_lie(
+    spark, tmp_path, long_comments, like_a_cluster
+):
+    root, output = str(tmp_path), str(tmp_path / "out")
+    load_records(long_comments, root, COMMENTS)
+    with measured(spark) as cost:
+        retrieve_period(spark, root, None, (9, 10), output)
+    assert tuples(read_extract(spark, output, COMMENTS), "id") == list(zip("01249"))
+    assert cost["shuffleWriteBytes"] < 0.5 * TEXT_BYTES

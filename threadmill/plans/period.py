@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from threadmill.functions.ids import COMMENT_PREFIX, answers_a_comment, post_key
 from threadmill.graph.trees import with_ancestors
+from threadmill.operators.skew import small_side
 from threadmill.schemas import COMMENTS, KINDS, SUBMISSIONS, RecordKind
 from threadmill.scratch import materialize
 from threadmill.session import side_by_side
@@ -40,7 +41,7 @@ def retrieve_period(
         for table in Store(spark, root).tables().values()
     )
     extract = {COMMENTS: materialize(_with_parents(comments))}
-    links = extract[COMMENTS].select("theme", "link_id").distinct()
+    links = small_side(extract[COMMENTS].select("theme", "link_id").distinct())
     earlier = posts.where(~F.col("in_period") & F.isnotnull("id")).withColumn("link_id", post_key())
     answered = earlier.join(links, links.columns, "left_semi").drop("link_id")
     extract[SUBMISSIONS] = materialize(posts.where("in_period").unionByName(answered))
@@ -76,7 +77,7 @@ def _with_parents(comments: DataFrame) -> DataFrame:
             "parent_id": F.concat(F.lit(COMMENT_PREFIX), parent),
         }
     )
-    needed = with_ancestors(nodes, inside.select(parent)).toDF("node")
+    needed = small_side(with_ancestors(nodes, inside.select(parent)).toDF("node"))
     context = outside.withColumn("node", own).join(needed, "node", "left_semi")
     return inside.unionByName(context.drop("node"))
 

@@ -61,3 +61,14 @@ def test_a_short_period_leaves_the_other_rows_where_they_lie(
         retrieve_period(spark, root, None, (9, 10), output)
     assert tuples(read_extract(spark, output, COMMENTS), "id") == list(zip("01249"))
     assert cost["shuffleWriteBytes"] < 0.5 * TEXT_BYTES
+
+
+def test_erasing_more_ids_than_are_broadcast_shuffles_the_text_once(
+    spark, tmp_path, long_comments, like_a_cluster, monkeypatch
+):
+    monkeypatch.setattr("threadmill.operators.skew.MAX_BROADCAST_ROWS", 5)
+    table = load_records(long_comments, str(tmp_path), COMMENTS)
+    with measured(spark) as cost:
+        Store(spark, str(tmp_path)).erase(comments(spark, [{"author": "7"}]))
+    assert sorted(tuples(table.read(), "line_no")) == [(n,) for n in range(ROWS) if n % 50 != 7]
+    assert cost["shuffleWriteBytes"] < 1.5 * TEXT_BYTES

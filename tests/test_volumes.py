@@ -72,3 +72,11 @@ def test_erasing_more_ids_than_are_broadcast_shuffles_the_text_once(
         Store(spark, str(tmp_path)).erase(comments(spark, [{"author": "7"}]))
     assert sorted(tuples(table.read(), "line_no")) == [(n,) for n in range(ROWS) if n % 50 != 7]
     assert cost["shuffleWriteBytes"] < 1.5 * TEXT_BYTES
+
+
+def test_loading_files_moves_their_text_less_than_three_times(spark, tmp_path, long_comments):
+    write_cleaned(long_comments, str(tmp_path), "demo", COMMENTS, single_file=True)
+    with measured(spark) as cost:
+        table = load_cleaned(spark, str(tmp_path), "demo", COMMENTS)[COMMENTS]
+    assert sorted(tuples(table.read(), "id", "body")) == sorted(tuples(long_comments, "id", "body"))
+    assert cost["shuffleWriteBytes"] < 1.5 * TEXT_BYTES and cost["outputBytes"] < 1.4 * TEXT_BYTES

@@ -48,7 +48,7 @@ def number_lines(rows: DataFrame) -> DataFrame:
     the join hold one row per block, not per line. Where that side is broadcast, the rows also get
     their ``RUN``, with which they can be written in line order without a shuffle.
     """
-    saved = materialize(rows)
+    saved = materialize(rows, dense=True)
     blocks = saved.groupBy("theme", *_BLOCK).agg(
         F.count("*").alias("lines"), F.min("_row").alias("first_row")
     )

@@ -61,3 +61,13 @@ def test_an_extract_of_raw_lines_is_one_file_that_many_tasks_read(spark, tmp_pat
     found = read_tsv(spark, str(target), COMMENTS.cleaned_schema[2:])
     assert_same_rows(tuples(found, "id", "body", "ups"), rows)
     assert target.is_file() and largest_share(found) < 0.5
+
+
+def test_a_sorted_plain_file_is_read_by_many_tasks_with_its_types(spark, tmp_path):
+    ups = "array(double('nan'), double('inf'), double('-inf'), 1e300, n / 8, null)[n % 6]"
+    rows = generated(spark, 1_500, score="n % 7 - 3", ups=ups, is_self="n % 2 = 0")
+    path = str(tmp_path / "sorted.tsv")
+    write_tsv(rows, path, order=[F.desc("score"), "line_no"], single_file=True)
+    found = read_tsv(spark, path, rows.schema)
+    assert repr(sorted(tuples(found))) == repr(tuples(rows))
+    assert largest_share(found) < 0.5

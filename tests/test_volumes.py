@@ -80,3 +80,12 @@ def test_loading_files_moves_their_text_less_than_three_times(spark, tmp_path, l
         table = load_cleaned(spark, str(tmp_path), "demo", COMMENTS)[COMMENTS]
     assert sorted(tuples(table.read(), "id", "body")) == sorted(tuples(long_comments, "id", "body"))
     assert cost["shuffleWriteBytes"] < 1.5 * TEXT_BYTES and cost["outputBytes"] < 1.4 * TEXT_BYTES
+
+
+def test_splitting_saves_a_dense_copy_of_its_input(spark, tmp_path, long_comments):
+    records = [{"subreddit": "a", "body": row.body} for row in long_comments.collect()]
+    source = write_lines(tmp_path / "mixed", records)
+    with measured(spark) as cost:
+        split_mixed_dumps(spark, str(source), str(tmp_path), COMMENTS)
+    assert lines_of(tmp_path / "a/a_comments") == lines_of(source)
+    assert cost["outputBytes"] < 1.75 * source.stat().st_size

@@ -6,11 +6,13 @@ nothing of the package but the decoder's ``locate``, and is sent to executors to
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
-import shutil
 import uuid
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -29,6 +31,22 @@ def part_order(name: str) -> tuple[int, str]:
     return int(number[1]) if number else -1, name
 
 
+def parts_in(files: TaskFiles | FileSystem, folder: str) -> list[str]:
+    """The paths of a folder's parts in order, once those of its runs lie side by side."""
+    for run in (name for name in files.names_in(folder) if "=" in name):
+        for name in files.names_in(f"{folder}/{run}"):
+            files.rename(f"{folder}/{run}/{name}", f"{folder}/part-{run.split('=')[1]}-{name}")
+        files.remove(f"{folder}/{run}")
+    return [f"{folder}/{name}" for name in sorted(files.names_in(folder), key=part_order)]
+
+
+def size_and_crc(chunks: Iterable[bytes]) -> tuple[int, int]:
+    size = crc = 0
+    for chunk in chunks:
+        size, crc = size + len(chunk), zlib.crc32(chunk, crc)
+    return size, crc
+
+
 @dataclass(frozen=True)
 class Publication:
     """How the folders of one write become files.
@@ -47,7 +65,7 @@ class Publication:
         self, files: TaskFiles | FileSystem, folder: str, target: str, lines: bytes | None = None
     ) -> None:
         """Put the content of ``folder`` at ``target`` or, if that is missing, any ``lines``."""
-        ready, marker = f"{folder}.ready", f"{folder}.prepared"
+        ready, marker = _ready_path(folder), f"{folder}.prepared"
         if not files.exists(marker):
             if not files.exists(ready):
                 if not (self.even_if_empty or lines or files.exists(folder) or files.exists(target)):
@@ -59,11 +77,7 @@ class Publication:
 
     def _content(self, files: TaskFiles | FileSystem, folder: str, lines: bytes) -> str:
         """The folder with its parts side by side, or the one file that holds them all."""
-        for run in (name for name in files.names_in(folder) if "=" in name):
-            for name in files.names_in(f"{folder}/{run}"):
-                files.rename(f"{folder}/{run}/{name}", f"{folder}/part-{run.split('=')[1]}-{name}")
-            files.remove(f"{folder}/{run}")
-        parts = [f"{folder}/{name}" for name in sorted(files.names_in(folder), key=part_order)]
+        parts = parts_in(files, folder)
         # Each attempt has a file of its own, so a retried task never meets a half-written one.
         draft = f"{folder}.{uuid.uuid4().hex}"
         if not parts:
@@ -74,10 +88,10 @@ class Publication:
             return folder
         if len(parts) == 1:
             return parts[0]
-        files.join(parts, draft, self._header_bytes(files, parts[0]))
+        files.join(parts, draft, self.header_bytes(files, parts[0]))
         return draft
 
-    def _header_bytes(self, files: TaskFiles | FileSystem, part: str) -> int:
+    def header_bytes(self, files: TaskFiles | FileSystem, part: str) -> int:
         """The length of the header as Spark wrote it. Quoting at most triples a heading."""
         if not self.header:
             return 0
@@ -96,6 +110,37 @@ class Publication:
             raise
 
 
+class SharedDraft:
+    """The local file to which several tasks write the parts of ``folder``.
+
+    A repeated task writes the same bytes to the same place. Each step tells whether it succeeded.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self._path, self._ready = f"{folder}.shared", _ready_path(folder)
+
+    def write(self, offset: int, chunks: Iterable[bytes]) -> bool:
+        with suppress(OSError):
+            with open(os.open(self._path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                file.seek(offset)
+                file.writelines(chunks)
+            return True
+        return False
+
+    def holds(self, offset: int, size: int, crc: int) -> bool:
+        with suppress(OSError), open(self._path, "rb") as file:
+            file.seek(offset)
+            lengths = (min(left, _COPY_BYTES) for left in range(size, 0, -_COPY_BYTES))
+            return size_and_crc(map(file.read, lengths)) == (size, crc)
+        return False
+
+    def finish(self) -> bool:
+        if not os.path.exists(self._ready):
+            with suppress(OSError):
+                os.rename(self._path, self._ready)
+        return os.path.exists(self._ready)
+
+
 class TaskFiles:
     """What a publication needs of the session's file system, on an Arrow one that tasks can use."""
 
@@ -105,6 +150,9 @@ class TaskFiles:
     def exists(self, path: str) -> bool:
         return self._store.get_file_info(path).type != pyarrow.fs.FileType.NotFound
 
+    def size(self, path: str) -> int:
+        return self._store.get_file_info(path).size
+
     def names_in(self, folder: str) -> list[str]:
         entries = self._store.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
         return sorted(e.base_name for e in entries if not e.base_name.startswith(("_", ".")))
@@ -113,6 +161,12 @@ class TaskFiles:
         with self._store.open_input_stream(path, compression=None) as stream:
             return stream.read(size)
 
+    def chunks(self, path: str, skip: int) -> Iterator[bytes]:
+        with self._store.open_input_stream(path, compression=None) as stream:
+            stream.read(skip)
+            while chunk := stream.read(_COPY_BYTES):
+                yield chunk
+
     def write_text(self, path: str, text: str | bytes) -> None:
         self._store.create_dir(posixpath.dirname(path))
         with self._store.open_output_stream(path, compression=None) as stream:
@@ -121,9 +175,7 @@ class TaskFiles:
     def join(self, parts: Sequence[str], target: str, header_bytes: int) -> None:
         with self._store.open_output_stream(target, compression=None) as output:
             for number, path in enumerate(parts):
-                with self._store.open_input_stream(path, compression=None) as part:
-                    part.read(header_bytes if number else 0)
-                    shutil.copyfileobj(part, output, _COPY_BYTES)
+                output.writelines(self.chunks(path, header_bytes if number else 0))
 
     def rename(self, source: str, target: str) -> None:
         if self.exists(target):
@@ -140,6 +192,10 @@ class TaskFiles:
         self._store.delete_dir(folder)
 
 
+def _ready_path(folder: str) -> str:
+    return f"{folder}.ready"
+
+
 def _checksum_file(path: str) -> str:
     folder, name = posixpath.split(path)
     return f"{folder}/.{name}.crc"

@@ -2,7 +2,8 @@
 
 Rows are sorted by range, so that many tasks write the parts of a large file. Other tasks then
 take a file each: they join the bytes of its parts, if it is to be a plain file, and move it into
-place. Neither rows nor the list of files pass through the process that runs the job.
+place. The parts of a large plain file are joined by many tasks where the file system allows it.
+No rows, and only the names of those large files, pass through the process that runs the job.
 
 Spark's writer spends far longer on opening and committing a small file than on its rows. Where
 themes are many, the lines of the small ones therefore go straight to the tasks that publish them.
@@ -23,6 +24,7 @@ from threadmill.filesystem import REPLACED_FOLDER, FileSystem, unique_name
 from threadmill.operators.skew import small_side
 from threadmill.scratch import materialize_counted
 from threadmill.sources import parts, zst_decoder
+from threadmill.sources.joining import bytes_per_task, join_in_tasks
 from threadmill.sources.layout import ThemePaths
 from threadmill.sources.positions import RUN
 
@@ -154,20 +156,47 @@ def _publish(jobs: DataFrame, root: str, publication: parts.Publication) -> None
     """
     files = FileSystem(jobs.sparkSession, root)
     uri, jobs = files.uri(root), jobs.select("folder", "target", _lines_of(jobs))
+    share_large = publication.single_file and uri.startswith("file:")
+    if not _publish_in_tasks(jobs, uri, publication, share_large):
+        for *paths, lines in jobs.toLocalIterator():
+            publication.publish(files, *(posixpath.join(root, path) for path in paths), lines)
+
+
+def _publish_in_tasks(
+    jobs: DataFrame, uri: str, publication: parts.Publication, share_large: bool
+) -> bool:
+    """Whether tasks could do all ``jobs``. If ``share_large``, many of them join a large file."""
+    spark = jobs.sparkSession
+    limit = bytes_per_task(spark)
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def undone(folder: str = "", target: str = "", size: int = 0, obstacle: str = ""):
+            fields = {"folder": folder, "target": target, "size": size, "obstacle": obstacle}
+            return pa.RecordBatch.from_pylist([fields])
+
         for batch in batches:
             try:
                 store, base = zst_decoder.locate(uri)
+                files = parts.TaskFiles(store)
                 for job in batch.to_pylist():
-                    paths = (posixpath.join(base, job[name]) for name in ("folder", "target"))
-                    publication.publish(parts.TaskFiles(store), *paths, job["lines"])
+                    folder, target = (posixpath.join(base, job[k]) for k in ("folder", "target"))
+                    size = sum(map(files.size, parts.parts_in(files, folder))) if share_large else 0
+                    if size > limit:
+                        yield undone(folder, target, size)
+                    else:
+                        publication.publish(files, folder, target, job["lines"])
             except (pa.ArrowException, OSError) as error:
-                yield pa.record_batch({"obstacle": [repr(error)]})
-
-    if jobs.mapInArrow(publish, "obstacle string").collect():
-        for *paths, lines in jobs.toLocalIterator():
-            publication.publish(files, *(posixpath.join(root, path) for path in paths), lines)
+                yield undone(obstacle=repr(error))
+
+    schema = "folder string, target string, size bigint, obstacle string"
+    if not (left := jobs.mapInArrow(publish, schema).collect()):
+        return True
+    done = not any(job.obstacle for job in left)
+    if large := [job for job in left if job.size]:
+        join_in_tasks(spark, {job.folder: job.size for job in large}, publication)
+        joined = _table(spark, folder=[j.folder for j in large], target=[j.target for j in large])
+        done &= _publish_in_tasks(joined.select("*", _lines_of(joined)), uri, publication, False)
+    return done
 
 
 def _publication(text: TextFormat, single_file: bool, even_if_empty: bool) -> parts.Publication:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.builders import generated, lines_of, tsv_of, write_lines
 from threadmill import COMMENTS
@@ -92,3 +93,19 @@ def test_a_faulty_shared_write_still_gives_the_whole_file(spark, tmp_path, monke
     rows, path = generated(spark, 600, text="sha2(string(n), 512)"), tmp_path / "out.tsv"
     write_tsv(rows, str(path), ["text"], ["line_no"], single_file=True)
     assert happened.exists() and lines_of(path) == ["text", *(row.text for row in rows.collect())]
+
+
+def test_what_a_task_joins_does_not_grow_with_a_sorted_range(spark, tmp_path, settings, most_read):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows, path = generated(spark, 200_000, score="n % 7"), tmp_path / "sorted.tsv"
+    write_tsv(rows, str(path), ["line_no"], [F.desc("score"), "line_no"], single_file=True)
+    in_order = sorted(range(200_000), key=lambda n: -(n % 7))
+    assert lines_of(path) == ["line_no", *map(str, in_order)]
+    assert path.is_file() and most_read() < 0.2 * path.stat().st_size
+
+
+@pytest.mark.parametrize("ending", ["-c{:03}.csv", ".c{:03}.txt"])
+def test_over_a_thousand_parts_of_one_task_keep_their_order(ending):
+    name = "part-{:05}-0a1b2c3d-c123-4e5f-8a9b-c12345678901" + ending
+    names = [name.format(task, count) for task in (0, 1) for count in (0, 101, 999, 1_000, 10_000)]
+    assert sorted(reversed(names), key=parts.part_order) == names

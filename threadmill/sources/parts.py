@@ -22,13 +22,15 @@ if TYPE_CHECKING:
     from threadmill.filesystem import FileSystem
 
 _COPY_BYTES = 2**20
+# Spark counts the parts of one task as c000, c001 and so on, and c999 is followed by c1000.
+_COUNT_IN_TASK = re.compile(r"(?<=[-.]c)[0-9]+(?=\.[^-]*\Z)")
 _FIRST_RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+")*+\n')
 
 
 def part_order(name: str) -> tuple[int, str]:
     """The key that sorts the parts of a file: by number, however long, and then by name."""
     number = re.match(r"part-([0-9]+)", name)
-    return int(number[1]) if number else -1, name
+    return int(number[1]) if number else -1, _COUNT_IN_TASK.sub(lambda n: n[0].zfill(9), name)
 
 
 def parts_in(files: TaskFiles | FileSystem, folder: str) -> list[str]:

@@ -38,6 +38,8 @@ SMALL_FILE_BYTES = 2**18
 
 _THEME_KEY = "theme_key"
 _FILES_PER_TASK = 256
+# A sort leaves a part per task, however long. Parts that will be joined are cut, to be shared out.
+_PARTS_TO_JOIN = {"maxRecordsPerFile": 25_000}
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def write_file(
     """Replace ``path`` by a folder of ordered parts or, if ``single_file``, by a plain file."""
     spark, (root, name) = rows.sparkSession, posixpath.split(path.rstrip("/"))
     with FileSystem(spark, path).staging_folder(root) as staging:
-        _save(rows, f"{staging}/output", text, [], order)
+        _save(rows, f"{staging}/output", text, [], order, single_file)
         job = _table(spark, folder=[f"{posixpath.basename(staging)}/output"], target=[name])
         _publish(job, root or ".", _publication(text, single_file, even_if_empty=True))
 
@@ -90,7 +92,7 @@ def write_theme_files(
     with FileSystem(spark, root).staging_folder(root) as staging:
         # A digest is a safe folder name whatever the theme is called.
         keyed = rows.withColumn(_THEME_KEY, F.md5("theme"))
-        _save(keyed, f"{staging}/output", text, [_THEME_KEY], order)
+        _save(keyed, f"{staging}/output", text, [_THEME_KEY], order, single_file)
         written = F.lit(f"{posixpath.basename(staging)}/output/{_THEME_KEY}=")
         jobs = targets.select(
             F.concat(written, F.md5("theme")).alias("folder"),
@@ -135,7 +137,9 @@ def _is_open_to_tasks(spark: SparkSession, root: str) -> bool:
     return True
 
 
-def _save(rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order) -> None:
+def _save(
+    rows: DataFrame, path: str, text: TextFormat, keys: list[str], order: Order, to_join: bool
+) -> None:
     """Write a folder of ordered parts for each value of ``keys``.
 
     Rows that still have their ``RUN`` from the scan need no shuffle to be in line order.
@@ -145,7 +149,8 @@ def _save(rows: DataFrame, path: str, text: TextFormat, keys: list[str], order:
         rows = rows.sortWithinPartitions(*keys, *order)
     elif order:
         rows = rows.orderBy(*keys, *order)
-    text.save(rows.select(*keys, *text.columns).write.partitionBy(*keys), path)
+    writer = rows.select(*keys, *text.columns).write.partitionBy(*keys)
+    text.save(writer.options(**_PARTS_TO_JOIN) if to_join else writer, path)
 
 
 def _publish(jobs: DataFrame, root: str, publication: parts.Publication) -> None:

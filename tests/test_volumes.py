@@ -89,3 +89,17 @@ def test_splitting_saves_a_dense_copy_of_its_input(spark, tmp_path, long_comment
         split_mixed_dumps(spark, str(source), str(tmp_path), COMMENTS)
     assert lines_of(tmp_path / "a/a_comments") == lines_of(source)
     assert cost["outputBytes"] < 1.75 * source.stat().st_size
+
+
+def test_splitting_writes_its_text_in_full_only_to_the_themes_files(
+    spark, tmp_path, like_a_cluster
+):
+    unset = dict.fromkeys(f"setting_{n}" for n in range(50))
+    records = [{"subreddit": "ab"[n % 2], "id": n, **unset} for n in range(ROWS)]
+    source = write_lines(tmp_path / "mixed", records)
+    with measured(spark) as cost:
+        split_mixed_dumps(spark, str(source), str(tmp_path), COMMENTS)
+    for start, file in enumerate([tmp_path / "a/a_comments", tmp_path / "b/b_comments"]):
+        assert file.is_file() and lines_of(file) == lines_of(source)[start::2]
+    # Spark counts what is written on the way, but not the joined files.
+    assert cost["shuffleWriteBytes"] + cost["outputBytes"] < 0.3 * source.stat().st_size

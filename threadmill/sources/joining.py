@@ -30,21 +30,21 @@ _MOST_BYTES_PER_TASK = 2**24
 
 
 def bytes_per_task(spark: SparkSession) -> int:
-    """How much of a file's parts one task should join."""
+    """How much of a file's text one task should join."""
     return min(split_bytes(spark), _MOST_BYTES_PER_TASK)
 
 
 def join_in_tasks(
     spark: SparkSession, sizes: Mapping[str, int], publication: parts.Publication
 ) -> None:
-    """Make a file ready to be published of each folder, given with the size of its parts."""
+    """Make a file ready to be published of each folder, given with the weight of its parts."""
     files, share = parts.TaskFiles(pyarrow.fs.LocalFileSystem()), bytes_per_task(spark)
     *first_tasks, tasks = accumulate((size // share + 1 for size in sizes.values()), initial=0)
 
     def deal(file: Fields) -> Iterator[Fields]:
         paths = parts.parts_in(files, file["folder"])
         header = publication.header_bytes(files, paths[0])
-        starts = accumulate(map(files.size, paths), initial=0)
+        starts = accumulate(map(files.weight, paths), initial=0)
         for number, (path, start) in enumerate(zip(paths, starts)):
             task = file["first_task"] + start // share
             yield {"task": task, "number": number, "path": path, "skip": header if number else 0}

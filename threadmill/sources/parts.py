@@ -55,7 +55,7 @@ class Publication:
 
     Every part starts with a header record, unless ``header`` is empty; ``header`` itself is the
     content of a file without rows. ``retired`` gives the place of a replaced file, relative to its
-    folder, when it is formatted with the file's name.
+    folder, when it is formatted with the file's name. Parts of a ``single_file`` may be gzipped.
     """
 
     header: str
@@ -88,7 +88,7 @@ class Publication:
             files.rename(draft, parts[0])
         if not self.single_file:
             return folder
-        if len(parts) == 1:
+        if len(parts) == 1 and not parts[0].endswith(".gz"):
             return parts[0]
         files.join(parts, draft, self.header_bytes(files, parts[0]))
         return draft
@@ -152,19 +152,22 @@ class TaskFiles:
     def exists(self, path: str) -> bool:
         return self._store.get_file_info(path).type != pyarrow.fs.FileType.NotFound
 
-    def size(self, path: str) -> int:
-        return self._store.get_file_info(path).size
+    def weight(self, path: str) -> int:
+        """The bytes of text in a part. Gzip notes them modulo 4 GB, so this only divides work."""
+        with self._store.open_input_file(path) as part:
+            noted = part.read_at(4, part.size() - 4) if path.endswith(".gz") else b""
+            return max(part.size(), int.from_bytes(noted, "little"))
 
     def names_in(self, folder: str) -> list[str]:
         entries = self._store.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
         return sorted(e.base_name for e in entries if not e.base_name.startswith(("_", ".")))
 
     def head(self, path: str, size: int) -> bytes:
-        with self._store.open_input_stream(path, compression=None) as stream:
+        with self._store.open_input_stream(path, compression="detect") as stream:
             return stream.read(size)
 
     def chunks(self, path: str, skip: int) -> Iterator[bytes]:
-        with self._store.open_input_stream(path, compression=None) as stream:
+        with self._store.open_input_stream(path, compression="detect") as stream:
             stream.read(skip)
             while chunk := stream.read(_COPY_BYTES):
                 yield chunk

@@ -39,7 +39,12 @@ SMALL_FILE_BYTES = 2**18
 _THEME_KEY = "theme_key"
 _FILES_PER_TASK = 256
 # A sort leaves a part per task, however long. Parts that will be joined are cut, to be shared out.
-_PARTS_TO_JOIN = {"maxRecordsPerFile": 25_000}
+# They are also compressed, so that the text is written in full only once, to the file itself.
+_PARTS_TO_JOIN = {
+    "maxRecordsPerFile": 25_000,
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+}
 
 
 @dataclass(frozen=True)
@@ -185,8 +190,8 @@ def _publish_in_tasks(
                 files = parts.TaskFiles(store)
                 for job in batch.to_pylist():
                     folder, target = (posixpath.join(base, job[k]) for k in ("folder", "target"))
-                    size = sum(map(files.size, parts.parts_in(files, folder))) if share_large else 0
-                    if size > limit:
+                    to_share = parts.parts_in(files, folder) if share_large else []
+                    if (size := sum(map(files.weight, to_share))) > limit:
                         yield undone(folder, target, size)
                     else:
                         publication.publish(files, folder, target, job["lines"])

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_METRICS = "numCompleteTasks resultSize shuffleWriteBytes shuffleWriteRecords outputBytes".split()
+_METRICS = (
+    "numCompleteTasks resultSize inputRecords shuffleWriteBytes shuffleWriteRecords outputBytes"
+).split()
 
 
 @contextmanager

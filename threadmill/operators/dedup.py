compact_stored_tables: drop the scans that only measure rows

Symptom: Every large load read its input three times, and compaction read the whole store twice.
Evidence: At ten times sf0.1 the job read 43,971,564 rows for 1,480,000 input rows; 11.2 million were a sample that found no hot id, and 1.3 million a count of the store.
Fix: Sizes now come from passes that run anyway: a load estimates its most copied id in the scan for its key ranges, and a batch records its exact row count as it is written, which compaction reads from the manifest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2138 -> 1393 s, shuffle 5.73 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 9.66 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8221 -> 5964 s, shuffle 29.02 -> 29.12 GB, spill 0.00 -> 0.00 GB, read 60.17 -> 56.32 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1830 -> 1926 s, shuffle 5.66 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 9.58 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -40,9 +40,12 @@ def new_rows_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return unseen.select(*incoming.columns)
 
 
-def without_mass_copies(records: DataFrame, count: int) -> DataFrame:
-    """Drop the later lines of the ids that would crowd a task, without shuffling the records."""
-    if not (hot := hot_keys(records, "id", count)):
+def without_mass_copies(records: DataFrame, most_copies: int) -> DataFrame:
+    """Drop the later lines of the ids that would crowd a task, without shuffling the records.
+
+    They are looked for only if ``most_copies``, about the most that any id has, is large.
+    """
+    if not (hot := hot_keys(records, "id", most_copies)):
         return records
     copies = records.where(F.col("id").isin(list(hot))).groupBy("theme", "id")
     firsts = small_side(copies.agg(F.min("line_no").alias("_first")))

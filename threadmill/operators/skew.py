@@ -32,7 +32,8 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys
     """The heaviest values of ``key``, estimated from a sample of that one column.
 
     They only steer how work is divided, never a result. A value that is not among them is small
-    or holds less than one row in ``MAX_HOT_KEYS``. A known small ``row_count`` saves the scan.
+    or holds less than one row in ``MAX_HOT_KEYS``. A known small ``row_count``, of all rows or of
+    the heaviest value alone, saves the scan.
     """
     if row_count is not None and row_count < HOT_KEY_ROWS:
         return {}
@@ -50,6 +51,20 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys
     return {value: min(math.ceil(n / _ROWS_PER_SALT), most) for value, n in heaviest.collect()}
 
 
+def sampled(key: str) -> Column:
+    """``key`` in as many rows as :func:`hot_keys` samples, and null in the others."""
+    return F.when(F.rand(seed=0) < _SAMPLE_FRACTION, F.col(key))
+
+
+def heaviest_rows(sample: str) -> Column:
+    """An aggregate over a :func:`sampled` column: about how many rows its heaviest value has.
+
+    It needs no grouping by the key, so it can share a scan with other aggregates.
+    """
+    top = F.expr(f"approx_top_k({sample}, 1) FILTER (WHERE {sample} IS NOT NULL)")
+    return (F.coalesce(F.get(top, 0)["count"], F.lit(0)) / _SAMPLE_FRACTION).cast("bigint")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

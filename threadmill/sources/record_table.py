@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from threadmill.operators.dedup import first_by, without_mass_copies
-from threadmill.operators.skew import small_side
+from threadmill.operators.skew import heaviest_rows, sampled, small_side
 from threadmill.schemas import RecordKind
 from threadmill.scratch import materialize, materialize_measured
 from threadmill.sources import table_layout as layout
@@ -110,6 +110,13 @@ class RecordTable:
         stored = self._scan(_folders(batches)).withColumn("is_reserve", F.lit(False))
         return stored.union(self._scan(reserves).withColumn("is_reserve", F.lit(True)))
 
+    def count_contents(self) -> int:
+        """How many rows :meth:`contents` has at most. The manifest knows, but for plain batches."""
+        batches = self.state.batches
+        if all(batch.buckets for batch in batches):
+            return sum(batch.rows for batch in batches)
+        return self.contents().count()
+
     def erasures(self) -> tuple[DataFrame, DataFrame]:
         """Each erased ``author``, and the ``theme`` and ``id`` of each erased record."""
         folders = [f"{folder}/{ERASURES}" for folder in [self.state.erasures] if folder]
@@ -129,11 +136,11 @@ class RecordTable:
         ``is_reserve`` if the id is stored already. The shuffle that brings copies together is the
         one into the load's buckets. Ids with very many copies are reduced before it.
         """
-        ends = (pick(name) for name in ("theme", "id") for pick in (F.min, F.max))
-        extents = rows.groupBy(layout.shelf()).agg(F.count("*").alias("rows"), *ends).collect()
+        extents = _extents(rows)
         count = sum(extent.rows for extent in extents)
+        most_copies = max((extent.most_copies for extent in extents), default=0)
         own = layout.buckets_for(self._spark, count)
-        arranged = own.arrange(layout.with_keys(without_mass_copies(rows, count)))
+        arranged = own.arrange(layout.with_keys(without_mass_copies(rows, most_copies)))
         offered = first_by(arranged, layout.KEYS, "line_no").withColumn("is_reserve", F.lit(False))
         for buckets, known in self._known_ids(extents, own):
             marks = known.withColumn("is_known", F.lit(True))
@@ -149,7 +156,7 @@ class RecordTable:
         buckets. The keys of smaller ones are fewer than the load's rows, so those move instead.
         Ids grow with time, so the scans skip most earlier loads by their Parquet statistics.
         """
-        ranges = {extent.shelf: _within(*extent[2:]) for extent in extents if None not in extent}
+        ranges = {extent.shelf: _within(*extent[3:]) for extent in extents if None not in extent}
         is_nearby = reduce(or_, ranges.values(), F.lit(False))
         moving, groups = self._moving_and_staying(ranges, own)
         if moving:
@@ -244,5 +251,13 @@ def _folders(batches: Sequence[StoredBatch], shelves: Collection[int] | None = N
     return folders
 
 
+def _extents(rows: DataFrame) -> list[Row]:
+    """Each shelf's ``rows``, ``most_copies`` of an id and ranges of themes and ids, in one scan."""
+    keys = rows.select(layout.shelf(), "theme", "id", sampled("id").alias("sampled_id"))
+    sizes = F.count("*").alias("rows"), heaviest_rows("sampled_id").alias("most_copies")
+    ends = (pick(name) for name in ("theme", "id") for pick in (F.min, F.max))
+    return keys.groupBy("shelf").agg(*sizes, *ends).collect()
+
+
 def _within(first_theme: str, last_theme: str, first_id: str, last_id: str) -> Column:
     return F.col("theme").between(first_theme, last_theme) & F.col("id").between(first_id, last_id)

@@ -161,7 +161,9 @@ class _Draft:
 
     def compact(self, settle: bool) -> TableState:
         rows = self._table.contents().where(~F.col("is_reserve") | F.lit(not settle))
-        state = self._rewrite(self._state.batches, with_keys(rows), rows.count(), self._state.loads)
+        shrinks = settle and any(batch.has_reserve for batch in self._state.batches)
+        count = rows.count() if shrinks else self._table.count_contents()
+        state = self._rewrite(self._state.batches, with_keys(rows), count, self._state.loads)
         return replace(state, settled=state.loads) if settle else state
 
     def _rewrite(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.filesystem import FileSystem
@@ -79,10 +79,14 @@ def buckets_for(spark: SparkSession, rows: int) -> Buckets:
 
 
 def write_batch(rows: DataFrame, count: int, path: str, loads: list[str]) -> StoredBatch:
-    """Write up to ``count`` rows with their ``KEYS``; those marked ``is_reserve`` are hidden."""
-    spark, written = rows.sparkSession, f"{path}.written"
+    """Write up to ``count`` rows with their ``KEYS``; those marked ``is_reserve`` are hidden.
+
+    They are counted as they are written, so that a later rewrite needs no scan to choose buckets.
+    """
+    spark, written, tally = rows.sparkSession, f"{path}.written", Observation()
     buckets, files = buckets_for(spark, count), FileSystem(spark, path)
-    shelved = buckets.arrange(rows).withColumn("shelf", shelf())
+    counted = buckets.arrange(rows).observe(tally, F.count("*").alias("rows"))
+    shelved = counted.withColumn("shelf", shelf())
     buckets.write(shelved, written, ["is_reserve", "shelf"], ["theme", "author"], _PARQUET_OPTIONS)
 
     files.write_text(f"{written}/is_reserve=false/_SUCCESS", "")
@@ -90,5 +94,5 @@ def write_batch(rows: DataFrame, count: int, path: str, loads: list[str]) -> Sto
     if has_reserve := files.exists(f"{written}/is_reserve=true"):
         files.rename(f"{written}/is_reserve=true", f"{path}/{RESERVE}")
     shelves = sorted(int(name.removeprefix("shelf=")) for name in files.names_in(path))
-    folder = path.rpartition("/")[2]
+    folder, count = path.rpartition("/")[2], tally.get["rows"]
     return StoredBatch(folder, loads, count, buckets.count, shelves, has_reserve, files.size(path))

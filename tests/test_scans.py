@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import comments, generated, tuples
+from tests.builders import comments, generated, lines, tuples, write_archive
 from tests.costs import measured
 from threadmill import COMMENTS
 from threadmill.plans.load import load_records
+from threadmill.queries.store import erase_requested_authors
 from threadmill.scratch import materialize
 from threadmill.sources import table_layout
 from threadmill.sources.store import Store
@@ -59,3 +64,29 @@ def test_compaction_chooses_its_buckets_for_the_rows_that_remain(spark, tmp_path
     for settle, expected in ((False, (20, 2)), (True, (10, 1))):
         Store(spark, root).compact(settle)
         assert [(batch.rows, batch.buckets) for batch in table.state.batches] == [expected]
+
+
+def test_an_erasure_drill_counts_odd_rows_without_needless_scans(spark, tmp_path):
+    odd = [
+        {"id": "a", "author": "ann"},
+        {"id": "a", "author": "bob"},
+        {"id": None, "author": "ann"},
+        {"id": None, "author": None},
+        {"id": "z", "author": "ann", "theme": "emptied"},
+    ]
+    plain = [{"id": str(n), "author": "bob"} for n in range(1_000)]
+    folder = write_archive(tmp_path, forum_comments=odd + plain)
+    later = [{"id": "a", "author": "bob"}, {"author": "ann"}, {"id": "0"}, {"id": "new"}, {}]
+    lines(spark, map(json.dumps, later)).write.parquet(f"{folder}/raw_comments.parquet")
+    lines(spark, []).write.parquet(f"{folder}/raw_posts.parquet")
+    requests = {"request_id": [1, 2, 3, 4], "author": ["ann", "ann", None, ""]}
+    pq.write_table(pa.table(requests), f"{folder}/author_lookups.parquet")
+
+    with measured(spark) as cost:
+        counts = tuples(erase_requested_authors(spark, folder))
+    assert sorted(counts) == [
+        ("comments", "demo", 1_003, 2, 2, 1_003),
+        ("comments", "emptied", 1, 1, 0, 0),
+    ]
+    # Two scans each to load, to erase and to count, and one of the stored ids by the later load.
+    assert cost["inputRecords"] < 7.5 * len(plain)

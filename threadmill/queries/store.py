@@ -6,7 +6,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.aggregates import total
@@ -381,18 +381,25 @@ def erase_requested_authors(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     root = _new_store(archive)
 
-    def count(name: str, rows_of: Callable[[RecordTable], DataFrame]) -> DataFrame:
-        rows = for_both_kinds(lambda kind: rows_of(RecordTable(spark, root, kind)).select("theme"))
-        return materialize(rows.groupBy("kind", "theme").agg(F.count("*").alias(name)))
+    def marked(rows_of: Callable[[RecordTable], DataFrame], **marks: Column) -> DataFrame:
+        columns = ["theme", *(mark.alias(name) for name, mark in marks.items())]
+        return for_both_kinds(lambda kind: rows_of(RecordTable(spark, root, kind)).select(columns))
 
     delivery = {kind: materialize(clean_lines(archive.raw(kind), kind)) for kind in KINDS}
-    counts = [count("before", RecordTable.read), count("offered", lambda t: delivery[t.kind])]
+    # The erasure frees the files of these rows, so their count has to be saved.
+    first_stored = marked(RecordTable.read).groupBy("kind", "theme")
+    before = materialize(first_stored.agg(F.count("*").alias("before")))
     upkeep.erase_authors(spark, root, archive.path("author_lookups"))
-    counts.append(count("kept", RecordTable.read))
-    counts.append(count("permitted", lambda table: table.permitted(delivery[table.kind])))
-    load_together(delivery, root)
-    counts.append(count("after", RecordTable.read))
-
+    load_together(delivery, root, load_id="2")
+
+    # A load only adds rows, so one scan shows what the erasure kept and what is stored now.
+    one, is_kept = F.lit(1), F.col("load_id") != "2"
+    counts = [
+        before,
+        marked(lambda table: delivery[table.kind], offered=one),
+        marked(lambda table: table.permitted(delivery[table.kind]), permitted=one),
+        marked(lambda table: table.read(with_load_id=True), kept=is_kept.cast("int"), after=one),
+    ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     return stacked.groupBy("kind", "theme").agg(
         total("before").alias("stored_before"),

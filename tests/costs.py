@@ -23,6 +23,12 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         yield totals
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    totals.update(cost_of_group(spark, tag))
+
+
+def cost_of_group(spark: SparkSession, tag: str) -> Counter:
+    """The same totals for the finished jobs of a group, such as one run of a stream."""
+    context, totals = spark.sparkContext, Counter()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
@@ -30,3 +36,4 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(store.lastStageAttempt, known):
         totals.update({name: getattr(stage, name)() for name in _METRICS})
+    return totals

@@ -13,6 +13,7 @@ import pytest
 
 from tests.builders import comments, forget_last_commit, posts, tuples
 from tests.comparison import assert_matches_sql
+from tests.costs import cost_of_group
 from threadmill import COMMENTS, SUBMISSIONS
 from threadmill.operators.parsing import records_of, rejects_of
 from threadmill.queries import sql_parts, streams
@@ -117,6 +118,37 @@ def test_early_comments_keep_their_salts_on_a_larger_cluster(spark, tmp_path, se
         arrive([], [], salts=20)
 
 
+def match_arrivals(spark, folder, replies, heads):
+    """Add made-up ``(id, link_id, time)`` comments and ``(id, time)`` posts, and catch up."""
+    arrivals = {
+        "c": comments(spark, (dict(zip(("id", "link_id", "created_utc"), row)) for row in replies)),
+        "p": posts(spark, (dict(zip(("id", "created_utc"), row)) for row in heads)),
+    }
+    inputs = []
+    for name, rows in arrivals.items():
+        rows.coalesce(1).write.parquet(str(folder / name), mode="append")
+        inputs.append(parquet_stream(spark, str(folder / name), rows.schema))
+    query = early_comments.start_early_comments(*inputs, str(folder / "output"))
+    query.awaitTermination()
+    return query
+
+
+def test_early_comments_are_shuffled_once_and_mass_copies_not_at_all(spark, tmp_path):
+    replies = [(str(n), "t3_other", 200) for n in range(1_000)] + [("hot", "t3_p", 200)] * 5_000
+    query = match_arrivals(spark, tmp_path, replies, [("p", 100)] * 5_000)
+    assert 1_000 < cost_of_group(spark, str(query.runId))["shuffleWriteRecords"] < 1_100
+
+
+def test_repeated_and_odd_rows_give_each_early_comment_once(spark, tmp_path):
+    last = 2**32 - 1
+    replies = [("c", "t3_p", 7_199), ("c", "t3_p", 7_200), ("", "t3_", last), ("d", "t3_p", 3_598)]
+    replies += [(None, "t3_p", 3_600), ("e", None, 3_600), ("f", "t3_p", None), ("g", "p", 3_600)]
+    match_arrivals(spark, tmp_path, replies, [("p", 3_599), (None, last), ("p", None)])
+    match_arrivals(spark, tmp_path, replies, [("p", 3_599), ("p", 3_600), ("", last)])
+    found = early_comments.read_early_comments(spark, str(tmp_path / "output")).collect()
+    assert sorted(map(tuple, found)) == [("", "", 0), ("p", "c", 3_599), ("p", "c", 3_600)]
+
+
 def test_sessions(spark, mixed_archive, deliver):
     output = deliver(sessions.start_user_sessions, "forum_comments")
     result = sessions.sessions_table(spark, output).read()

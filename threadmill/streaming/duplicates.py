@@ -14,10 +14,15 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     On a stream, ``dropDuplicates`` shuffles every copy of a row to one task, and Spark allows
     no aggregate in front of it. So each task first drops the copies within its own batches.
     """
+    return fewer_copies(rows).dropDuplicates()
+
+
+def fewer_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once per Arrow batch, which takes neither a shuffle nor any state."""
 
     def within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(within_task, rows.schema).dropDuplicates()
+    return rows.mapInArrow(within_task, rows.schema)

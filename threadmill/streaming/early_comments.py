@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill.filesystem import FileSystem, replacing
 from threadmill.functions.ids import POST_PREFIX, post_key
 from threadmill.functions.times import HOUR, is_dated, period_number
-from threadmill.streaming.duplicates import first_occurrences
+from threadmill.streaming.duplicates import fewer_copies, first_occurrences
 from threadmill.streaming.runner import checkpoint_of, start_appending, state_partitions
 
 _SCHEMA = "post_id string, comment_id string, delay_seconds bigint"
@@ -31,36 +31,32 @@ def start_early_comments(
     state of a huge thread is spread over the tasks. A post waits under every salt of its own
     hour and the next, so by default their number is the square root of that of the tasks. It is
     kept with the output: a restart uses it on a cluster of any size, and refuses another.
+
+    Comments are shuffled once, into the join. Copies of them that get that far give equal matches,
+    which are dropped afterwards. Posts are made distinct first, so that copies never multiply.
     """
     salts = _lasting_salts(comments.sparkSession, output, salts)
     is_usable = F.col("id").isNotNull() & is_dated()
-    hour = period_number(HOUR)
     on_posts = comments.where(is_usable & F.col("link_id").startswith(POST_PREFIX))
-    replies = first_occurrences(on_posts.select("link_id", "id", "created_utc")).select(
-        "link_id",
-        hour.alias("hour"),
-        F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
-        F.col("id").alias("comment_id"),
-        F.col("created_utc").alias("written"),
+    replies = fewer_copies(on_posts.select("link_id", "id", "created_utc")).select(
+        "link_id", F.col("id").alias("comment_id"), F.col("created_utc").alias("written")
     )
-    heads = (
-        first_occurrences(posts.where(is_usable).select("id", "created_utc"))
-        .select(
-            post_key().alias("link_id"),
-            F.explode(F.array(hour, hour + 1)).alias("hour"),
-            F.col("id").alias("post_id"),
-            F.col("created_utc").alias("posted"),
-        )
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # A slot is an hour and a salt in one number.
+    first_slot = period_number(HOUR) * salts
+    heads = first_occurrences(posts.where(is_usable).select("id", "created_utc")).select(
+        "id",
+        F.col("created_utc").alias("posted"),
+        F.explode(F.sequence(first_slot, first_slot + 2 * salts - 1)).alias("slot"),
     )
+    # Keys that are expressions of the join are not shuffled along with the rows.
+    own_slot = period_number(HOUR, "written") * salts + F.pmod(F.hash("comment_id"), F.lit(salts))
     delay = F.col("written") - F.col("posted")
     matches = (
-        replies.join(heads, ["link_id", "hour", "salt"])
+        replies.join(heads, (F.col("link_id") == post_key()) & (own_slot == F.col("slot")))
         .where(delay.between(0, HOUR))
-        .select("post_id", "comment_id", delay.alias("delay_seconds"))
-        .dropDuplicates()
+        .select(F.col("id").alias("post_id"), "comment_id", delay.alias("delay_seconds"))
     )
-    return start_appending(matches, output, interval)
+    return start_appending(first_occurrences(matches), output, interval)
 
 
 def read_early_comments(spark: SparkSession, output: str) -> DataFrame:
